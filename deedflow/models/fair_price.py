@@ -1,97 +1,101 @@
 """A fair price for a property, from the market level of the day, where it lies and what kind it is.
 
-This is a ridge regression of log prices on hashed categories. Sales that agree in all categories are averaged
-first, so the solver iterates over those cells and not over the sales, and scoring needs no join.
+The logarithm of a price is the market level plus one premium per factor. Factors are fitted in turn, each as the
+mean of what the earlier ones leave unexplained, drawn towards zero where it rests on few sales. That takes one
+narrow aggregation per factor, and the fitted model is a set of ordinary tables.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.functions.general import clamp
 from deedflow.models.market_level import MarketLevel
 from deedflow.operators.markets import priced_sales
+from deedflow.scaling.joins import lookup_join
 from deedflow.scaling.quantiles import median, summarise
-from deedflow.sources.storage import checkpointed, read_note, write_note
-
-_SIZE_BAND = "IF(area > 0, string(floor(2 * ln(area))), 'unknown')"
-_CATEGORIES = {
-    "_locality": "locality",
-    "_street": "concat_ws('|', locality, street_name)",
-    "_post_code": "string(post_code)",
-    "_zoning": "upper(zoning)",
-    "_use": "concat_ws('|', nature_of_property, primary_purpose)",
-    "_size": f"concat(IF(unit_number IS NULL, 'plot ', 'unit '), {_SIZE_BAND})",
+from deedflow.schema import STREET
+from deedflow.session import run_together
+from deedflow.sources.storage import checkpointed, read_note, write_note, write_table
+
+# Each factor with the columns that it depends on, from the broadest to the finest.
+FACTORS = {
+    "locality": ("locality",),
+    "kind": ("primary_purpose", "is_unit", "is_numbered", "size_band"),
+    "zoning": ("zoning",),
+    "street": STREET,
 }
 
-# A category with this many sales gets half of the effect that they suggest.
-_HALF_TRUST_SALES = 4
-# Gifts and typing slips count as if they lay this far from the market level, on the log scale.
-_MAX_DEPARTURE = 2.0
-_SOLVER_STEPS = 25
-_MIN_HASH_BITS, _MAX_HASH_BITS = 14, 20
+# A value with this many sales gets half of the premium that they suggest.
+_HALF_TRUST_SALES = 3
+# Gifts and typing slips count as if they lay only this far from the expected price, on the log scale.
+_MAX_SURPRISE = 1.5
 # Keeps a prediction finite and positive for a date that is centuries off.
 _MAX_LOG_PRICE = 700.0
 
 
-def _with_features(rows: DataFrame, slots: int) -> DataFrame:
-    return FeatureHasher(numFeatures=slots, inputCols=list(_CATEGORIES), outputCol="features").transform(rows)
+def with_traits(sales: DataFrame) -> DataFrame:
+    """Add what both record layouts tell about a property's kind: ``is_unit``, ``is_numbered`` and ``size_band``."""
+    return sales.selectExpr(
+        "*",
+        "unit_number IS NOT NULL AS is_unit",
+        "house_number IS NOT NULL AS is_numbered",
+        "floor(2 * ln(area)) AS size_band",
+    )
 
 
-def _with_categories(sales: DataFrame) -> DataFrame:
-    return sales.withColumns({name: F.expr(category) for name, category in _CATEGORIES.items()})
+def _add_premium(sales: DataFrame, premiums: DataFrame, factor: str, sale_id: str) -> DataFrame:
+    keys = FACTORS[factor]
+    joined = lookup_join(sales, premiums.select(*keys, "premium"), keys, "left", spread_by=[sale_id], match_nulls=True)
+    return joined.withColumn("_level", F.expr("_level + coalesce(premium, 0)")).drop("premium")
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """The market level, and how far above or below it each kind of property sells."""
+    """The market level, and for each factor a table of how far above or below it each value sells."""
 
     market: MarketLevel
-    premiums: LinearRegressionModel
+    premiums: Mapping[str, DataFrame]
 
     @classmethod
-    def fit(cls, sales: DataFrame) -> "PriceModel":
+    def fit(cls, sales: DataFrame, factors: Sequence[str] = tuple(FACTORS)) -> "PriceModel":
         """Learn from all sales that have a date and a positive price."""
         market = MarketLevel.fit(sales)
-        departure = clamp(F.log("purchase_price") - market.on("contract_date"), -_MAX_DEPARTURE, _MAX_DEPARTURE)
-        observed = (
-            _with_categories(priced_sales(sales))
-            .groupBy(*_CATEGORIES)
-            .agg(F.avg(departure).alias("label"), F.count("*").alias("weight"))
-        )
-        # One sale of an unknown property at the market level anchors the fit, even where there is no other.
-        anchor = sales.sparkSession.sql("SELECT 0D AS label, 1L AS weight")
-        cells = checkpointed(observed.unionByName(anchor, allowMissingColumns=True))
-        [(n_cells, n_sales)] = cells.agg(F.count("*"), F.sum("weight")).collect()
-        slots = 1 << min(max(n_cells.bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
-        ridge = LinearRegression(
-            weightCol="weight",
-            regParam=_HALF_TRUST_SALES / n_sales,
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=_SOLVER_STEPS,
-        )
-        return cls(market, ridge.fit(_with_features(cells, slots)))
-
-    def predict(self, sales: DataFrame, day: Column | str = "contract_date") -> DataFrame:
+        explained = with_traits(priced_sales(sales)).withColumn("_level", market.on("contract_date"))
+        surprise = clamp(F.expr("ln(purchase_price) - _level"), -_MAX_SURPRISE, _MAX_SURPRISE)
+        figures = F.count("*").alias("n_sales"), (F.sum(surprise) / (F.count("*") + _HALF_TRUST_SALES)).alias("premium")
+        premiums = {}
+        for previous, factor in zip([None, *factors], factors):
+            if previous:
+                explained = _add_premium(explained, premiums[previous], previous, "sale_id")
+            premiums[factor] = checkpointed(explained.groupBy(*FACTORS[factor]).agg(*figures))
+        return cls(market, premiums)
+
+    def predict(self, sales: DataFrame, day: Column | str = "contract_date", sale_id: str = "sale_id") -> DataFrame:
         """Add ``predicted_price`` as of ``day``. It is never null and does not depend on the sale's own price."""
-        scored = self.premiums.transform(_with_features(_with_categories(sales), self.premiums.numFeatures))
-        log_price = clamp(self.market.on(day) + F.col("prediction"), -_MAX_LOG_PRICE, _MAX_LOG_PRICE)
-        return scored.withColumn("predicted_price", F.exp(log_price)).drop(*_CATEGORIES, "features", "prediction")
+        explained = with_traits(sales).withColumn("_level", self.market.on(day))
+        for factor, premiums in self.premiums.items():
+            explained = _add_premium(explained, premiums, factor, sale_id)
+        price = f"exp(greatest(least(_level, {_MAX_LOG_PRICE}D), -{_MAX_LOG_PRICE}D))"
+        return explained.selectExpr(*sales.columns, f"{price} AS predicted_price")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a folder, in place of an earlier one."""
-        self.premiums.write().overwrite().save(f"{path}/premiums")
+        run_together(spark, [partial(write_table, table, f"{path}/{name}") for name, table in self.premiums.items()])
         write_note(spark, f"{path}/market.json", self.market.to_json())
+        write_note(spark, f"{path}/factors.txt", "\n".join(self.premiums))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PriceModel":
         """Read a stored model."""
-        market = MarketLevel.from_json(read_note(spark, f"{path}/market.json"))
-        return cls(market, LinearRegressionModel.load(f"{path}/premiums"))
+        factors = read_note(spark, f"{path}/factors.txt").split()
+        if not factors:
+            raise FileNotFoundError(f"No price model is stored in {path}")
+        tables = run_together(spark, [partial(spark.read.parquet, f"{path}/{factor}") for factor in factors])
+        return cls(MarketLevel.from_json(read_note(spark, f"{path}/market.json")), dict(zip(factors, tables)))
 
 
 def prediction_errors(scored: DataFrame, baseline_price: float | None) -> DataFrame:

@@ -9,57 +9,50 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.general import clamp
-from deedflow.models.market_level import MarketLevel
+from deedflow.models.fair_price import PriceModel, with_traits
 from deedflow.scaling.joins import lookup_join
 from deedflow.sources.storage import checkpointed
 
 VACANT_PURPOSE = "Vacant Land"
 
-_KIND = "IF(unit_number IS NULL, 'plot', 'unit')"
-_CLUES = {
-    "_kind": _KIND,
-    "_numbered": "string(house_number IS NOT NULL)",
-    "_zoning": "coalesce(upper(zoning), '')",
-    "_size": "IF(area > 0, string(floor(2 * ln(area))), 'unknown')",
-    "_cheapness": "coalesce(string(floor(8 * (departure - coalesce(local_departure, 0)))), 'unknown')",
-}
+# What the classifier sees. The strongest clue is a price far below the usual one for the locality and the time.
+_CLUES = ["is_unit", "is_numbered", "size_band", "zoning", "price_band"]
+_BANDS_PER_LOG_UNIT, _MAX_LOG_RATIO = 5, 3
 
-_MAX_DEPARTURE = 3.0
-_HALF_TRUST_SALES = 3
-_HASH_SLOTS = 1 << 14
-_SOLVER_STEPS = 20
+_HASH_SLOTS = 1 << 12
+_SOLVER_STEPS = 15
+_RIDGE_SALES = 5
 _SCORE_DECIMALS = 4
 
 
 def _with_clues(sales: DataFrame) -> DataFrame:
-    """Add the categories that the model sees. The strongest is a price far below the locality's usual one."""
-    departure = F.log("purchase_price") - MarketLevel.fit(sales).on("contract_date")
-    known = F.when(F.isnotnull("contract_date"), clamp(departure, -_MAX_DEPARTURE, _MAX_DEPARTURE))
-    priced = sales.withColumn("departure", known)
-    local = priced.groupBy("locality").agg(
-        F.round(F.sum("departure") / (F.count("departure") + _HALF_TRUST_SALES), 6).alias("local_departure")
-    )
-    placed = lookup_join(priced, checkpointed(local), ["locality"], "left", spread_by=["sale_id"])
-    return placed.withColumns({name: F.expr(clue) for name, clue in _CLUES.items()})
+    priced = PriceModel.fit(sales, ["locality"]).predict(sales)
+    ratio = clamp(F.expr("ln(purchase_price / predicted_price)"), -_MAX_LOG_RATIO, _MAX_LOG_RATIO)
+    band = F.when(F.isnotnull("contract_date"), F.floor(ratio * _BANDS_PER_LOG_UNIT))
+    described = with_traits(priced).withColumn("price_band", band)
+    return described.withColumns({clue: F.expr(f"coalesce(string({clue}), 'unknown')") for clue in _CLUES})
 
 
 def score_vacant_land(sales: DataFrame, train_before: date) -> DataFrame:
-    """Learn from the sales with a purpose dated before ``train_before``, and give every other sale a ``vacant_score``.
+    """Learn from the sales with a purpose dated before ``train_before``, and give every other a ``vacant_score``.
 
-    ``is_vacant`` is the truth where the sale has a purpose.
+    ``is_vacant`` is the truth where the sale has a purpose. The logistic regression works on the combinations of
+    clues that occur, weighted by their sales, and not on the sales themselves.
     """
     described = _with_clues(sales).withColumn("is_vacant", F.col("primary_purpose") == VACANT_PURPOSE)
-    is_training = F.isnotnull("is_vacant") & (F.col("contract_date") < train_before).eqNullSafe(True)
-    observed = described.where(is_training).groupBy(*_CLUES, F.col("is_vacant").cast("double").alias("label")).count()
+    labelled = described.withColumn("label", F.when(F.col("contract_date") < train_before, F.expr("double(is_vacant)")))
+    cells = checkpointed(labelled.groupBy(*_CLUES, "label").count())
     # One imagined sale of each kind keeps the fit defined when the training rows lack a kind.
     imagined = sales.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 1L AS count")
-    cells = checkpointed(observed.unionByName(imagined, allowMissingColumns=True))
-    [(n_sales,)] = cells.agg(F.sum("count")).collect()
+    training = cells.where("label IS NOT NULL").unionByName(imagined, allowMissingColumns=True)
+    [(n_sales,)] = training.agg(F.sum("count")).collect()
 
-    hasher = FeatureHasher(numFeatures=_HASH_SLOTS, inputCols=list(_CLUES), outputCol="features")
-    learner = LogisticRegression(weightCol="count", regParam=1 / n_sales, standardization=False, maxIter=_SOLVER_STEPS)
-    scored = learner.fit(hasher.transform(cells)).transform(hasher.transform(described.where(~is_training)))
-    return scored.select("sale_id", "is_vacant", vector_to_array("probability")[1].alias("vacant_score"))
+    hasher = FeatureHasher(numFeatures=_HASH_SLOTS, inputCols=_CLUES, outputCol="features")
+    learner = LogisticRegression(weightCol="count", regParam=_RIDGE_SALES / n_sales, maxIter=_SOLVER_STEPS)
+    scored = learner.fit(hasher.transform(training)).transform(hasher.transform(cells.where("label IS NULL")))
+    scores = checkpointed(scored.select(*_CLUES, vector_to_array("probability")[1].alias("vacant_score")))
+    held_out = lookup_join(labelled.where("label IS NULL"), scores, _CLUES, "left", spread_by=["sale_id"])
+    return held_out.select("sale_id", "is_vacant", "vacant_score")
 
 
 def ranking_quality(scores: DataFrame) -> DataFrame:

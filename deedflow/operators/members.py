@@ -10,8 +10,8 @@ from deedflow.scaling.ordered import number_rows
 from deedflow.schema import MEMBER
 from deedflow.sources.storage import checkpointed
 
-# A member's fingerprint has 240 bits, held as four numbers of 15 hexadecimal digits.
-_FINGERPRINT_WORDS, _WORD_DIGITS = 4, 15
+# A fingerprint is four 64-bit numbers, each made from a quarter of the digits of SHA-256 digests.
+_FINGERPRINT_WORDS, _WORD_DIGITS = 4, 16
 
 
 def check_trailers(lines: DataFrame) -> DataFrame:
@@ -39,9 +39,9 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     apart, yet adds up across tasks, so no member has to be gathered.
     """
     placed = number_rows(lines.select(*MEMBER, "line_id", "line"), MEMBER, ["line_id"], "place")
-    hashed = placed.withColumn("digest", computed_once(F.expr("sha2(concat(place, ':', line), 256)")))
+    hashed = placed.withColumn("digest", computed_once(F.expr("binary(sha2(concat(place, ':', line), 256))")))
     words = (
-        f"bit_xor(bigint(conv(substr(digest, {word * _WORD_DIGITS + 1}, {_WORD_DIGITS}), 16, 10)))"
+        f"bit_xor(xxhash64(substr(digest, {word * _WORD_DIGITS + 1}, {_WORD_DIGITS})))"
         for word in range(_FINGERPRINT_WORDS)
     )
     return hashed.groupBy(*MEMBER).agg(

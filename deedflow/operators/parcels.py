@@ -6,9 +6,12 @@ A description names one or more plans, each with its lots, in a short or a long
     LOT 12 PLAN 34567    LOTS 1, 2, 5-8 & PT 9 SEC 3 DP 34567 EXCL "STOCK ROUTE"
 """
 
+from string import digits
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.functions.general import computed_once
 from deedflow.functions.text import blank_to_null, strip
 
 _PART = r"(?:PT|PART)\b\.?\s*+(?:OF\s++)?"
@@ -20,17 +23,29 @@ _CLAUSE = (
     rf"(?<![0-9A-Z/])({_LOTS})(?:(?:(?:\s*+/|[\s,]++SEC(?:TION)?\b\.?)\s*+([0-9]++[A-Z]?|[A-Z])\b)?"
     rf"(?:\s*+/{{1,2}}\s*+|[\s,]++(?:IN\s++)?(?={_PLAN_WORD}))({_PLAN_WORD})?\s*+([0-9]++))?"
 )
-_LOTS_GROUP, _SECTION_GROUP, _PLAN_WORD_GROUP, _PLAN_GROUP = 1, 2, 3, 4
 
-_LOT_NAME = r"\b([0-9]+[A-Z]?|[A-Z])\b.*"
+_LOT_PREFIX = rf"^(?:{_PART})?(?:LOTS?\s++)?"
 # Lot numbers have at most four digits; anything longer with a dash is kept as one name.
-_LOT_RANGE = r"^([0-9]{1,4})\s*(?:-|TO)\s*([0-9]{1,4})\z"
-_EXCLUSION = r"(?s)\bEXCL(?:UDING|UDES)?\b\.?(.*)"
+_LOT_RANGE = r"^([0-9]{1,4})\s*-\s*([0-9]{1,4})\z"
+_EXCLUSION = r"\bEXCL(?:UDING|UDES)?\b\.?"
+
 
+def _plans(text: Column) -> Column:
+    """An array with the lots, section, plan word and plan number of each clause that names a plan."""
+    clauses = F.regexp_extract_all(text, F.lit(_CLAUSE), 0)
+    parts = F.transform(clauses, lambda clause: F.split(F.regexp_replace(clause, _CLAUSE, "$1;$2;$3;$4"), ";"))
+    return F.filter(parts, lambda clause: clause[3] != "")
 
-def _expand_range(name: Column) -> Column:
-    first, last = (blank_to_null(F.regexp_extract(name, _LOT_RANGE, end)).cast("int") for end in (1, 2))
-    return F.when(first < last, F.sequence(first, last).cast("array<string>")).otherwise(F.array(name))
+
+def _lots_named(item: Column) -> Column:
+    """The lots that one item of a list stands for: itself, or all of a range. Plain numbers skip the patterns."""
+    name = F.regexp_replace(item, _LOT_PREFIX, "")
+    first, last = (F.regexp_extract(name, _LOT_RANGE, end).try_cast("int") for end in (1, 2))
+    return (
+        F.when(F.btrim(item, F.lit(digits)) == "", F.array(item))
+        .when(item.contains("-") & (first < last), F.sequence(first, last).cast("array<string>"))
+        .otherwise(F.array(name))
+    )
 
 
 def split_parcels(sales: DataFrame) -> DataFrame:
@@ -41,29 +56,23 @@ def split_parcels(sales: DataFrame) -> DataFrame:
     whose parcel columns are null; a missing one gives none.
     """
     carried = [name for name in sales.columns if name != "legal_description"]
-    text = F.upper("legal_description")
-
-    def group(clause: Column, number: int) -> Column:
-        return blank_to_null(F.regexp_extract(clause, _CLAUSE, number))
-
-    def read_clause(clause: Column) -> Column:
-        is_strata = group(clause, _PLAN_WORD_GROUP).startswith("S")
-        return F.struct(
-            group(clause, _LOTS_GROUP).alias("lots"),
-            group(clause, _SECTION_GROUP).alias("section"),
-            F.when(is_strata, "strata").otherwise("deposited").alias("plan_kind"),
-            group(clause, _PLAN_GROUP).alias("plan"),
-        )
-
-    clauses = F.regexp_extract_all(F.regexp_replace(text, _EXCLUSION, ""), F.lit(_CLAUSE), 0)
+    halves = F.col("halves")
     plans = (
         sales.where("legal_description IS NOT NULL")
-        .withColumn("excluded", blank_to_null(F.btrim(strip(F.regexp_extract(text, _EXCLUSION, 1)), F.lit('"'))))
-        .select(*carried, "excluded", F.inline_outer(F.filter(F.transform(clauses, read_clause), lambda c: c.plan.isNotNull())))
+        .withColumn("halves", computed_once(F.split(F.upper("legal_description"), _EXCLUSION, 2)))
+        .withColumn("excluded", blank_to_null(F.btrim(strip(F.get(halves, 1)), F.lit('"'))))
+        .withColumn("clause", F.explode_outer(_plans(halves[0])))
+        .selectExpr(
+            *carried,
+            "excluded",
+            "split(replace(replace(replace(clause[0], '&', ','), 'AND', ','), 'TO', '-'), ',') AS items",
+            "nullif(clause[1], '') AS section",
+            "CASE WHEN clause[2] LIKE 'S%' THEN 'strata' WHEN clause IS NOT NULL THEN 'deposited' END AS plan_kind",
+            "clause[3] AS plan",
+        )
     )
-    items = plans.withColumn("item", F.explode_outer(F.array_distinct(F.split("lots", r"\s*(?:,|&|\bAND\b)\s*"))))
-    lots = items.withColumn("lot", F.explode(_expand_range(F.regexp_extract("item", _LOT_NAME, 0))))
-    return lots.selectExpr(
+    items = plans.withColumn("item", F.explode_outer("items")).withColumn("item", F.trim("item"))
+    return items.withColumn("lot", F.explode_outer(_lots_named(F.col("item")))).selectExpr(
         *carried,
         "concat(lot, '/', coalesce(section, ''), '/', IF(plan_kind = 'strata', 'SP', 'DP'), plan) AS parcel_id",
         "lot",

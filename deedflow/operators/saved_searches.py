@@ -16,10 +16,13 @@ from deedflow.scaling.joins import lookup_join
 from deedflow.scaling.ordered import first_rows
 from deedflow.scaling.quantiles import median, summarise
 from deedflow.schema import SALE_COLUMNS
+from deedflow.sources.storage import checkpointed
 
 # The first criterion is the locality, which the index has already applied to a candidate.
 _REMAINING_STEPS = list(enumerate(CRITERIA, start=1))[1:]
 
+_BAND_SCALE = 25
+
 _PASSES = {
     Rule.ONE_OF: "coalesce(array_size({setting}), 0) = 0 OR array_contains({setting}, {column}) IS TRUE",
     Rule.NONE_OF: "array_contains({setting}, {column}) IS NOT TRUE",
@@ -50,7 +53,8 @@ def _candidates(sales: DataFrame, searches: DataFrame, sale_id: str) -> DataFram
 
 def match_searches(sales: DataFrame, searches: DataFrame, sale_id: str = "sale_id") -> DataFrame:
     """One row per search and sale that meets it: ``search_id`` and the columns of ``sales``."""
-    meets_all = reduce(and_, (_passes(criterion) for _, criterion in _REMAINING_STEPS))
+    bounds_first = sorted(CRITERIA[1:], key=lambda criterion: criterion.rule in (Rule.ONE_OF, Rule.NONE_OF))
+    meets_all = reduce(and_, map(_passes, bounds_first))
     return _candidates(sales, searches, sale_id).where(meets_all).selectExpr("search_id", *sales.columns)
 
 
@@ -75,8 +79,24 @@ def trend_per_search(sales: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def dearest_per_search(sales: DataFrame, searches: DataFrame, count: int = TOP_SALES) -> DataFrame:
-    """The ``count`` most expensive matches of every search, with their ``position``; ties go to the smaller id."""
-    matches = fill_missing(match_searches(sales, searches))
+    """The ``count`` most expensive matches of every search, with their ``position``; ties go to the smaller id.
+
+    Sorting all matches would be the main cost. So a first pass only counts them in price bands, which gives each
+    search a price that ``count`` matches reach, and the second pass sorts just the matches from that price on.
+    """
+    bands = (
+        match_searches(sales.where("purchase_price > 0"), searches)
+        .groupBy("search_id", F.floor(F.sqrt("purchase_price") / _BAND_SCALE).alias("band"))
+        .agg(F.count("*").alias("n_sales"), F.min("purchase_price").alias("least"))
+    )
+    floors = (
+        bands.withColumn("reached", F.sum("n_sales").over(Window.partitionBy("search_id").orderBy(F.desc("band"))))
+        .where(F.col("reached") >= count)
+        .groupBy("search_id")
+        .agg(F.max("least").alias("floor"))
+    )
+    raised = searches.join(floors, "search_id", "left").withColumn("price_min", F.coalesce("floor", "price_min"))
+    matches = fill_missing(match_searches(sales, checkpointed(raised.drop("floor"))))
     return first_rows(matches, ["search_id"], [F.desc("purchase_price"), "sale_id"], count)
 
 

@@ -1,61 +1,77 @@
 """A stored table of sales whose legal descriptions stay right as more lines arrive, in any order."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deedflow.operators.legal import last_legal_lines
+from deedflow.operators.legal import last_legal_lines, legal_lines
+from deedflow.operators.records import sale_records
 from deedflow.scaling.joins import lookup_join, salted_join
 from deedflow.schema import LEGAL_KEY
 from deedflow.sources.batch_tables import BatchTable, RevisedTable
 from deedflow.sources.storage import checkpointed
 
+# The legal key as parsed. It is kept apart because cleaning turns empty ids into null, while empty keys match.
+_KEY = [f"key_{name}" for name in LEGAL_KEY]
+_KEY_SCHEMA = ", ".join(f"{name} string" for name in _KEY)
+
+
+def _with_key(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", *(f"{name} AS {copy}" for name, copy in zip(LEGAL_KEY, _KEY)))
+
 
 class DescribedSales:
-    """Sales, each with the last legal description for its key among all batches so far.
+    """Sales, each with the last legal description for its key among the lines of all batches so far.
 
     ``order_schema`` declares the columns that identify a line and give the reading order, and ``sale_schema`` the
-    sales' other columns: at least the legal key and ``legal_description``. The table adds ``legal_line``, which
-    holds the order columns of the winning line.
+    sales' other columns, ``legal_description`` among them. The table adds ``legal_line``, which holds the order
+    columns of the winning line.
     """
 
     def __init__(self, spark: SparkSession, folder: str, order_schema: str, sale_schema: str) -> None:
         self._order = StructType.fromDDL(order_schema).names
-        legal_schema = ", ".join(f"{name} string" for name in (*LEGAL_KEY, "legal_description"))
-        self._legal = BatchTable(spark, f"{folder}/legal_lines", f"{order_schema}, {legal_schema}")
+        line_schema = f"{order_schema}, {_KEY_SCHEMA}"
+        self._legal = BatchTable(spark, f"{folder}/legal_lines", f"{line_schema}, legal_description string")
         self._sales = RevisedTable(
-            spark, f"{folder}/sales", f"{order_schema}, {sale_schema}, legal_line struct<{order_schema}>", order_schema
+            spark, f"{folder}/sales", f"{line_schema}, {sale_schema}, legal_line struct<{order_schema}>", order_schema
         )
 
-    def add(self, batch: int, sales: DataFrame, legal: DataFrame) -> None:
-        """Store a batch's sales, and revise the stored sales whose description its legal lines override."""
-        self._legal.write(batch, last_legal_lines(legal, self._order))
+    def add(self, batch: int, lines: DataFrame, to_sales: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the sales of a batch of lines, and revise the stored sales whose description it overrides.
+
+        ``to_sales`` turns the parsed records into the rows to store.
+        """
+        self._legal.write(batch, last_legal_lines(_with_key(legal_lines(lines)), self._order, _KEY))
         new_legal = self._legal.read([batch])
+        sales = to_sales(_with_key(sale_records(lines)))
         earlier = self._legal.batches(before=batch)
         if not earlier:
             self._sales.write(batch, self._describe(sales, new_legal))
             return
 
-        sales = checkpointed(sales)
-        wanted = checkpointed(sales.select(*LEGAL_KEY).distinct())
-        old_legal = lookup_join(self._legal.read(earlier), wanted, LEGAL_KEY, "left_semi", spread_by=self._order)
-        added = self._describe(sales, last_legal_lines(old_legal.unionByName(new_legal), self._order))
+        wanted = checkpointed(sales.select(*_KEY).distinct())
+        old_legal = lookup_join(self._legal.read(earlier), wanted, _KEY, "left_semi", spread_by=self._order)
+        added = self._describe(sales, last_legal_lines(old_legal.unionByName(new_legal), self._order, _KEY))
         revised = self._revise(self._sales.read(before=batch), new_legal)
         self._sales.write(batch, added.unionByName(revised, allowMissingColumns=True))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The sales as they stand, or as they stood before a batch."""
-        return self._sales.read(before).drop("batch")
+        return self._sales.read(before).drop("batch", *_KEY)
 
     def _as_lookup(self, legal: DataFrame) -> DataFrame:
-        return legal.select(*LEGAL_KEY, F.struct(*self._order).alias("found_line"), F.col("legal_description").alias("found"))
+        return legal.selectExpr(*_KEY, f"struct({', '.join(self._order)}) AS found_line", "legal_description AS found")
 
     def _describe(self, sales: DataFrame, legal: DataFrame) -> DataFrame:
-        joined = salted_join(sales, self._as_lookup(legal), LEGAL_KEY, "left", spread_by=self._order)
-        return joined.withColumns({"legal_description": F.coalesce("found", "legal_description"), "legal_line": F.col("found_line")})
+        joined = salted_join(sales, self._as_lookup(legal), _KEY, "left", spread_by=self._order)
+        return joined.withColumns(
+            {"legal_description": F.coalesce("found", "legal_description"), "legal_line": F.col("found_line")}
+        )
 
     def _revise(self, stored: DataFrame, legal: DataFrame) -> DataFrame:
-        joined = lookup_join(stored, self._as_lookup(legal), LEGAL_KEY, "inner", spread_by=self._order)
+        joined = lookup_join(stored, self._as_lookup(legal), _KEY, "inner", spread_by=self._order)
         return joined.where("legal_line IS NULL OR found_line > legal_line").withColumns(
             {"legal_description": F.col("found"), "legal_line": F.col("found_line"), "replaces": self._sales.address()}
         )

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.text import blank_to_null
 from deedflow.operators.cleaning import DateRules, clean_records, conform
-from deedflow.operators.legal import legal_lines
-from deedflow.operators.records import sale_records
 from deedflow.plans.described_sales import DescribedSales
 from deedflow.scaling.joins import lookup_join
 from deedflow.schema import LINE_ORIGIN, LINE_ORIGIN_SCHEMA, SALE_SCHEMA
@@ -52,7 +50,7 @@ class IncrementalExtraction:
             files.sparkSession,
             [
                 lambda: self._rejects.write(run_no, block_rejects(blocks)),
-                lambda: self._sales.add(run_no, clean_records(sale_records(lines), rules), legal_lines(lines)),
+                lambda: self._sales.add(run_no, lines, lambda records: clean_records(records, rules)),
             ],
         )
         sizes = archives.selectExpr("source_path", "0 AS size").union(blocks.selectExpr("source_path", "array_size(lines)"))

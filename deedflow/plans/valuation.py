@@ -32,7 +32,7 @@ def price_new_sales(history: DataFrame, feed: DataFrame, output: str, baseline_y
     # A contract date that cannot be right says less about the market than the day of publication.
     is_plausible = F.col("contract_date").between(EARLIEST_CONTRACT, F.col("release_date"))
     day = F.when(is_plausible, F.col("contract_date")).otherwise(F.col("release_date"))
-    predicted = PriceModel.load(spark, f"{output}/model").predict(feed, day)
+    predicted = PriceModel.load(spark, f"{output}/model").predict(feed, day, sale_id="feed_id")
     prices = write_table(predicted.select("feed_id", "purchase_price", "predicted_price").distinct(), f"{output}/prices")
     report_figures(spark, f"{output}/errors.json", prediction_errors(prices, baseline_price).first().asDict())
     return prices

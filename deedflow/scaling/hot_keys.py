@@ -8,6 +8,7 @@ keys that share such a lane are split too, which does them no harm.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -24,6 +25,7 @@ _MIN_LANES, _MAX_LANES = 1 << 10, 1 << 17
 _PIECES_PER_SHARE = 4
 _MAX_SLICES = 1 << 17
 _DRAWS_PER_SLICE = 32
+_VARIETY_ERROR = 0.15
 
 
 def _lane(keys: Sequence[str], lane_count: int) -> Column:
@@ -58,17 +60,30 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotKeys:
-    """Find every key with more than ``limit`` rows; by default, with more than one shuffle partition's share."""
+def _lane_count(spark: SparkSession) -> int:
+    return min(max(_shuffle_partitions(spark) * _LANES_PER_PARTITION, _MIN_LANES), _MAX_LANES)
+
+
+def _hot_keys(keys: Sequence[str], lane_count: int, rows_by_lane: Mapping[int, int], limit: int) -> HotKeys:
+    largest_first = dict(sorted(rows_by_lane.items(), key=itemgetter(1), reverse=True))
+    return HotKeys(tuple(keys), lane_count, largest_first, math.ceil(limit / _PIECES_PER_SHARE))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find every key with more rows than one shuffle partition's share."""
     spark = rows.sparkSession
-    partitions = _shuffle_partitions(spark)
-    lane_count = min(max(partitions * _LANES_PER_PARTITION, _MIN_LANES), _MAX_LANES)
+    lane_count = _lane_count(spark)
     counts = dict(rows.groupBy(_lane(keys, lane_count).alias("lane")).count().collect())
-    if limit is None:
-        limit = max(MIN_HOT_ROWS.of(spark), sum(counts.values()) // partitions)
-    largest_first = sorted((lane for lane in counts if counts[lane] > limit), key=counts.get, reverse=True)
-    piece_rows = math.ceil(limit / _PIECES_PER_SHARE)
-    return HotKeys(tuple(keys), lane_count, {lane: counts[lane] for lane in largest_first}, piece_rows)
+    limit = max(MIN_HOT_ROWS.of(spark), sum(counts.values()) // _shuffle_partitions(spark))
+    return _hot_keys(keys, lane_count, {lane: count for lane, count in counts.items() if count > limit}, limit)
+
+
+def find_varied_keys(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], limit: int) -> HotKeys:
+    """Find every key with more than about ``limit`` distinct values in one of ``columns``."""
+    lane_count = _lane_count(rows.sparkSession)
+    variety = (F.approx_count_distinct(column, _VARIETY_ERROR) for column in columns)
+    lanes = rows.groupBy(_lane(keys, lane_count).alias("lane")).agg(F.count("*"), *variety).collect()
+    return _hot_keys(keys, lane_count, {lane: count for lane, count, *values in lanes if max(values) > limit}, limit)
 
 
 @dataclass(frozen=True)

@@ -34,6 +34,8 @@ def first_rows(
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """Each key's row with the greatest ``order``, followed by ``aggregates`` over all of the key's rows."""
+    if not aggregates:
+        return first_rows(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
     others = [name for name in rows.columns if name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"), *aggregates)
     row = [f"_latest.{name}" if name in others else name for name in rows.columns]

@@ -1,8 +1,9 @@
 """Exact quantiles per group, in bounded memory.
 
-Spark's ``percentile`` keeps every distinct value of a group in one task. That is right for small groups. For a
-large one, its values are first counted in slices, which shows the narrow bracket that each quantile lies in.
-Moving all other values to the edge of a bracket changes no quantile, and leaves few distinct values to keep.
+Spark's ``percentile`` counts each value before the shuffle, and then keeps a group's distinct values in one task.
+That is right for any number of rows with few distinct values. The values of any other group are first counted in
+slices, which shows the narrow bracket that each quantile lies in. Moving all other values to the edge of a bracket
+changes no quantile, and leaves few distinct values to keep.
 """
 
 from collections import defaultdict
@@ -12,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedflow.scaling.hot_keys import SLICE, HotKeys, find_hot_keys, slice_hot_keys
+from deedflow.scaling.hot_keys import SLICE, HotKeys, find_varied_keys, slice_hot_keys
 from deedflow.scaling.joins import lookup_join
 from deedflow.settings import MAX_GROUP_VALUES
 from deedflow.sources.storage import checkpointed
@@ -37,7 +38,7 @@ def summarise(rows: DataFrame, keys: Sequence[str], **figures: Column | Quantile
         shares[quantile.column].append(quantile.share)
 
     limit = MAX_GROUP_VALUES.of(rows.sparkSession)
-    large = find_hot_keys(rows, keys, limit) if shares else None
+    large = find_varied_keys(rows, keys, list(shares), limit) if shares else None
     narrowed = rows
     for column in shares:
         if large:

@@ -11,9 +11,19 @@ from deedflow.functions.general import computed_once
 from deedflow.schema import SALE_COLUMNS, SALE_FIELDS, SALE_SCHEMA, SaleField
 from deedflow.sources.storage import replacing
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
-
-# A compressed file is read by one task, so none may grow large.
+_DIALECT = {
+    "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then swallow.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
+}
+
+# Level three compresses these files almost as well as the default, in a third of the time.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+
+# A file is read back by one task, so none may grow large.
 _ROWS_PER_FILE = 1_000_000
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -40,8 +50,8 @@ def _written_form(field: SaleField) -> str:
 def write_sales_csv(sales: DataFrame, path: str, *, compressed: bool = False) -> None:
     """Write the 20 sale columns as a folder of CSV files, in place of an earlier run's."""
     published = sales.selectExpr(*(f"{_written_form(field)} AS `{field.header}`" for field in SALE_FIELDS))
-    writer = replacing(published).options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(path, header=True, quoteAll=True, emptyValue="", compression="gzip" if compressed else "none")
+    writer = replacing(published).options(**_DIALECT, **(_GZIP if compressed else {}), maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.csv(path, header=True, quoteAll=True, emptyValue="")
 
 
 def read_sales_csv(spark: SparkSession, paths: Sequence[str], base_path: str | None = None) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators.cleaning import DateRules, clean_records
-from deedflow.operators.legal import described_records, legal_lines
-from deedflow.operators.records import sale_records
+from deedflow.operators.legal import described_records
 from deedflow.plans.described_sales import DescribedSales
 from deedflow.schema import LEGAL_KEY, LINE_ORIGIN, LINE_ORIGIN_SCHEMA, SALE_SCHEMA
 from deedflow.session import run_together
@@ -45,8 +44,7 @@ class LegalJoin(StreamJob):
         self._sales = DescribedSales(spark, folder, "line_id bigint", schema)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        current = sale_records(rows).where("layout = 'current'")
-        self._sales.add(batch, current.select("line_id", *LEGAL_KEY, "legal_description"), legal_lines(rows))
+        self._sales.add(batch, rows, lambda records: records.where("layout = 'current'"))
 
     def result(self) -> DataFrame:
         return self._sales.read().selectExpr("line_id", *LEGAL_KEY, "legal_line.line_id AS legal_line_id", "legal_description")
