@@ -101,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deedflow", description="Jobs for bulk property-sale records.")
     commands = parser.add_subparsers(title="commands", dest="command", required=True)
 
-    def add(name: str, run: Callable[[SparkSession, argparse.Namespace], None], **paths: str) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable[..., None], **paths: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for path, meaning in paths.items():
             command.add_argument(path, help=meaning)

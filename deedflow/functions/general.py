@@ -1,5 +1,7 @@
 """Expressions that are not tied to a column or a format."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,3 +23,9 @@ def signed_log(number: Column | str) -> Column:
 def clamp(number: Column, low: float, high: float) -> Column:
     """``number`` limited to the range from ``low`` to ``high``; null stays null."""
     return F.when(number < low, low).when(number > high, high).otherwise(number)
+
+
+def number_for(key: Column, numbers: Mapping[int, float]) -> Column:
+    """The number that a small constant table holds for ``key``; null if it holds none."""
+    entries = ", ".join(f"{known}, {number!r}D" for known, number in numbers.items())
+    return F.try_element_at(F.expr(f"CAST(map({entries}) AS map<int, double>)"), key)

@@ -18,6 +18,12 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def possible_white_space(text: Column | str) -> Column:
+    """The white space that ``text`` could hold. For ASCII text it is a short list, which is quicker to trim by."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, "".join(filter(str.isascii, WHITE_SPACE))).otherwise(WHITE_SPACE)
+
+
 def blank_to_null(text: Column | str) -> Column:
     """Turn empty text into null."""
     return F.nullif(text, F.lit(""))

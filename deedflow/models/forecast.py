@@ -36,7 +36,8 @@ def forecast_medians(sales: DataFrame, last_known: date, months: int = MONTHS_AH
     origin = F.lit(last_known)
     departure = clamp(F.log("purchase_price") - market.on("contract_date"), -_MAX_DEPARTURE, _MAX_DEPARTURE)
     weight = F.pow(0.5, F.datediff(origin, "contract_date") / (DAYS_PER_YEAR * _HALF_LIFE_YEARS))
-    localities = known.groupBy("locality").agg((F.sum(weight * departure) / (F.sum(weight) + _PRIOR_WEIGHT)).alias("distance"))
+    distance = F.sum(weight * departure) / (F.sum(weight) + _PRIOR_WEIGHT)
+    localities = known.groupBy("locality").agg(distance.alias("distance"))
 
     years_ahead = F.datediff("month_end", F.lit(last_known + timedelta(days=15))) / DAYS_PER_YEAR
     level = market.on(origin) + market.growth * years_ahead + F.col("distance")
@@ -46,8 +47,7 @@ def forecast_medians(sales: DataFrame, last_known: date, months: int = MONTHS_AH
 
 def backtest_forecast(sales: DataFrame, last_known: date, months: int = MONTHS_AHEAD) -> DataFrame:
     """The forecast from ``last_known`` beside the ``actual_median`` that followed; null for a month without sales."""
-    followed = priced_sales(sales, "locality").where(
-        F.col("contract_date").between(last_known + timedelta(days=1), F.last_day(F.add_months(F.lit(last_known), months)))
-    )
+    horizon = F.last_day(F.add_months(F.lit(last_known), months))
+    followed = priced_sales(sales, "locality").where(F.col("contract_date").between(last_known + timedelta(1), horizon))
     actual = monthly_figures(followed, ["locality"], actual_median=median("purchase_price"))
     return forecast_medians(sales, last_known, months).join(actual, ["locality", "month_end"], "left")

@@ -7,9 +7,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.functions.general import number_for
 from deedflow.operators.markets import priced_sales
 from deedflow.operators.properties import pair_resales
 from deedflow.schema import STREET
@@ -58,15 +59,16 @@ def fit_street_premiums(sales: DataFrame) -> DataFrame:
     street_years = priced_sales(sales, *STREET).groupBy(*STREET, "contract_year").agg(
         F.count("*").alias("n_sales"), F.sum(F.log("purchase_price")).alias("log_prices")
     )
-    streets = checkpointed(
-        street_years.groupBy(*STREET).agg(
-            F.sum("n_sales").alias("n_sales"), F.collect_list(F.struct("contract_year", "n_sales", "log_prices")).alias("years")
-        )
-    )
-    [(years,)] = streets.select(F.explode("years.contract_year").alias("year")).agg(F.sort_array(F.collect_set("year"))).collect()
-    effects = ", ".join(f"{year}, {effect!r}D" for year, effect in zip(years, _year_effects(streets, years))) or "0, 0D"
-    remaining = f"aggregate(years, 0D, (total, y) -> total + y.log_prices - y.n_sales * map({effects})[y.contract_year])"
-    return streets.selectExpr(*STREET, "n_sales", f"exp({remaining} / (n_sales + 1)) AS premium")
+    per_year = F.collect_list(F.struct("contract_year", "n_sales", "log_prices")).alias("years")
+    streets = checkpointed(street_years.groupBy(*STREET).agg(F.sum("n_sales").alias("n_sales"), per_year))
+    years = sorted(year for (year,) in streets.select(F.explode("years.contract_year")).distinct().collect())
+    effects = dict(zip(years, _year_effects(streets, years)))
+
+    def add_remaining(total: Column, year: Column) -> Column:
+        return total + year.log_prices - year.n_sales * number_for(year.contract_year, effects)
+
+    street_effect = F.aggregate("years", F.lit(0.0), add_remaining) / (F.col("n_sales") + 1)
+    return streets.select(*STREET, "n_sales", F.exp(street_effect).alias("premium"))
 
 
 def _year_effects(streets: DataFrame, years: Sequence[int]) -> list[float]:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.calendar import DAYS_PER_YEAR
+from deedflow.functions.general import number_for
 from deedflow.operators.markets import priced_sales
 from deedflow.scaling.quantiles import median, summarise
 
@@ -48,8 +49,7 @@ class MarketLevel:
     def on(self, day: Column | str) -> Column:
         """The level on a day: on the line for a year without sales, and the mean level for an unknown day."""
         years_on = F.coalesce(F.year(day) + F.dayofyear(day) / DAYS_PER_YEAR - self.mean_year, F.lit(0.0))
-        entries = ", ".join(f"{year}, {departure!r}D" for year, departure in (self.departures or {0: 0.0}).items())
-        departure = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.year(day)), F.lit(0.0))
+        departure = F.coalesce(number_for(F.year(day), self.departures), F.lit(0.0))
         return self.mean_level + self.growth * years_on + departure
 
     def to_json(self) -> str:

@@ -2,59 +2,100 @@
 
 A price is compared with the fair price of its property. Market prices scatter around that; a part share or a
 slipped digit moves the scatter by a known factor, and a gift lies anywhere far below. The share of each cause and
-the width of the scatter are fitted to a histogram of all sales, and Bayes' rule then scores each one.
+the width of the scatter are fitted to a histogram of the sales, and Bayes' rule then scores each one.
 """
 
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.general import clamp
 from deedflow.models.fair_price import PriceModel
 from deedflow.scaling.joins import lookup_join
-from deedflow.schema import HAS_SALE_KEY, SALE_KEY
+from deedflow.schema import DWELLING
 from deedflow.sources.storage import checkpointed
 
-# Each cause that scales a market price, with its factor.
+# Each cause that scales a fair price: its factor, and its assumed share of the sales before any is seen. The second
+# is vacant land that was not recorded as such, which occurs only among sales without a purpose.
 _SCALED_CAUSES = (
-    ("market", 1.0),
-    ("part_share", 1 / 2),
-    ("part_share", 1 / 3),
-    ("part_share", 1 / 4),
-    ("mistyped", 1 / 10),
-    ("mistyped", 10.0),
-    ("mistyped", 100.0),
+    ("market", 1.0, 0.96),
+    ("market", 0.4, 0.0),
+    ("part_share", 1 / 2, 0.01),
+    ("part_share", 1 / 3, 0.005),
+    ("part_share", 1 / 4, 0.005),
+    ("mistyped", 1 / 10, 0.004),
+    ("mistyped", 10.0, 0.005),
+    ("mistyped", 100.0, 0.001),
 )
-_CAUSES = np.array([cause for cause, _ in _SCALED_CAUSES] + ["gift"])
-_GIFTS_BELOW = 1 / 20
+_UNRECORDED_LAND, _LAND_SHARE = 1, 0.1
+_GIFTS_BELOW, _GIFT_SHARE = 1 / 20, 0.01
+_CAUSES = np.array([cause for cause, _, _ in _SCALED_CAUSES] + ["gift"])
+_ASSUMED_SHARES = np.array([share for _, _, share in _SCALED_CAUSES] + [_GIFT_SHARE])
+_ASSUMED_SALES = 100
 
 # The histogram of log(price / fair price): bins per unit, and its half width.
 _BINS_PER_UNIT, _REACH = 50, 8
-_CENTRES = np.arange(-_REACH * _BINS_PER_UNIT, _REACH * _BINS_PER_UNIT + 1) / _BINS_PER_UNIT
+_BINS = np.arange(-_REACH * _BINS_PER_UNIT, _REACH * _BINS_PER_UNIT + 1)
 
 # Market prices follow Student's t, so that an unusual house is not taken for an error too readily.
 _DEGREES_OF_FREEDOM = 8
 _MIN_SCATTER = 0.05
 _FITTING_STEPS = 100
-# The fit starts from, and is drawn towards, this many imagined sales of which nine in ten are market sales.
-_PRIOR_SALES = 100 * np.where(_CAUSES == "market", 0.9, 0.1 / (len(_CAUSES) - 1))
 
 
-def _cause_chances(histogram: np.ndarray) -> dict[str, np.ndarray]:
-    """Fit the mixture by expectation maximisation and return each cause's probability in each bin."""
-    gaps = _CENTRES - np.log([[factor] for _, factor in _SCALED_CAUSES])
-    gifts = _CENTRES < math.log(_GIFTS_BELOW)
-    sales, scatter = _PRIOR_SALES, 0.2
+def _fit_mixture(histogram: np.ndarray, imagined_sales: np.ndarray) -> np.ndarray:
+    """Each cause's probability in each bin, by expectation maximisation drawn towards ``imagined_sales`` per cause."""
+    centres = _BINS / _BINS_PER_UNIT
+    gaps = centres - np.log([[factor] for _, factor, _ in _SCALED_CAUSES])
+    sales, scatter = imagined_sales, 0.2
     for _ in range(_FITTING_STEPS):
         closeness = (_DEGREES_OF_FREEDOM + 1) / (_DEGREES_OF_FREEDOM + (gaps / scatter) ** 2)
-        shapes = np.vstack([closeness ** ((_DEGREES_OF_FREEDOM + 1) / 2), gifts])
+        shapes = np.vstack([closeness ** ((_DEGREES_OF_FREEDOM + 1) / 2), centres < math.log(_GIFTS_BELOW)])
         chances = sales[:, None] * shapes / shapes.sum(axis=1, keepdims=True)
         chances /= chances.sum(axis=0)
-        sales = chances @ histogram + _PRIOR_SALES
-        scatter = max(math.sqrt((chances[:-1] * closeness * gaps**2 @ histogram).sum() / sales[:-1].sum()), _MIN_SCATTER)
-    return {cause: chances[_CAUSES == cause].sum(axis=0) for cause in dict.fromkeys(_CAUSES.tolist())}
+        seen = chances @ histogram
+        squares = ((chances[:-1] * closeness * gaps**2) @ histogram).sum()
+        sales, scatter = seen + imagined_sales, max(math.sqrt(squares / max(seen[:-1].sum(), 1)), _MIN_SCATTER)
+    return chances
+
+
+def _score_bins(binned: DataFrame) -> DataFrame:
+    """The score and likely cause of each bin, for sales with and without a purpose: a table of fixed size."""
+    counts = {(known, at): count for known, at, count in binned.groupBy("has_purpose", "bin").count().collect()}
+    histograms = {known: np.array([counts.get((known, at), 0) for at in _BINS]) for known in (True, False)}
+    chances = {True: _fit_mixture(histograms[True], _ASSUMED_SALES * _ASSUMED_SHARES)}
+    # Without a purpose, land cannot be told from a part share, so the sales with one say how common those are.
+    learnt = chances[True] @ histograms[True] + _ASSUMED_SALES * _ASSUMED_SHARES
+    learnt[_UNRECORDED_LAND] = _LAND_SHARE * learnt.sum()
+    chances[False] = _fit_mixture(histograms[False], learnt)
+
+    names = np.unique(_CAUSES)
+    tables = [
+        pa.table(
+            {
+                "has_purpose": np.full(len(_BINS), known),
+                "bin": _BINS,
+                "non_market_score": ((_CAUSES != "market") @ by_cause).clip(0, 1),
+                "likely_cause": names[((names[:, None] == _CAUSES) @ by_cause).argmax(axis=0)],
+            }
+        )
+        for known, by_cause in chances.items()
+    ]
+    return binned.sparkSession.createDataFrame(pa.concat_tables(tables))
+
+
+def _with_dwelling_counts(sales: DataFrame) -> DataFrame:
+    """Add ``n_dwellings``. Without a dealing number, equal locality, day and price are taken for one dealing."""
+    dealt = sales.withColumn(
+        "dealing", F.expr("coalesce(dealing_number, concat(locality, '|', contract_date, '|', purchase_price))")
+    )
+    dwellings = dealt.where("property_id IS NOT NULL").select("dealing", *DWELLING).distinct()
+    joint = dwellings.groupBy("dealing").agg(F.count("*").alias("n_dwellings")).where("n_dwellings > 1")
+    counted = lookup_join(dealt, checkpointed(joint), ["dealing"], "left", spread_by=["sale_id"])
+    return counted.fillna({"n_dwellings": 1})
 
 
 def score_non_market_sales(sales: DataFrame) -> DataFrame:
@@ -63,26 +104,17 @@ def score_non_market_sales(sales: DataFrame) -> DataFrame:
     The cause is ``market``, ``part_share``, ``mistyped`` or ``gift``, or ``no_price`` for a missing or non-positive
     price, which scores 1. A dealing's price is first divided among its ``n_dwellings``, since every row repeats it.
     """
-    dwellings = sales.where(HAS_SALE_KEY).select(*SALE_KEY).distinct()
-    joint = checkpointed(dwellings.groupBy("dealing_number").agg(F.count("*").alias("n_dwellings")).where("n_dwellings > 1"))
-    expected = lookup_join(PriceModel.fit(sales).predict(sales), joint, ["dealing_number"], "left", spread_by=["sale_id"])
+    expected = PriceModel.fit(sales).predict(_with_dwelling_counts(sales))
     gap = clamp(F.expr("ln(purchase_price / n_dwellings / predicted_price)"), -_REACH, _REACH)
+    facts = ["sale_id", "purchase_price", "n_dwellings", "predicted_price"]
     binned = checkpointed(
-        expected.fillna({"n_dwellings": 1}).select(
-            "sale_id",
-            "purchase_price",
-            "n_dwellings",
-            F.col("predicted_price").alias("expected_price"),
-            F.rint((gap + _REACH) * _BINS_PER_UNIT).cast("int").alias("bin"),
+        expected.select(
+            *facts,
+            F.isnotnull("primary_purpose").alias("has_purpose"),
+            F.rint(gap * _BINS_PER_UNIT).cast("bigint").alias("bin"),
         )
     )
-    counts = dict(binned.groupBy("bin").count().collect())
-    chances = _cause_chances(np.array([counts.get(number, 0) for number in range(len(_CENTRES))]))
-    scores = ",".join(f"{1 - chance:.6f}" for chance in chances["market"])
-    causes = ",".join(np.array(list(chances))[np.argmax(list(chances.values()), axis=0)])
-    return binned.withColumns(
-        {
-            "non_market_score": F.expr(f"coalesce(get(CAST(split('{scores}', ',') AS array<double>), bin), 1D)"),
-            "likely_cause": F.expr(f"coalesce(get(split('{causes}', ','), bin), 'no_price')"),
-        }
-    ).drop("bin")
+    scored = binned.join(F.broadcast(_score_bins(binned)), ["has_purpose", "bin"], "left")
+    return scored.select(*facts, "non_market_score", "likely_cause").fillna(
+        {"non_market_score": 1.0, "likely_cause": "no_price"}
+    )

@@ -7,6 +7,7 @@ known after each delay; the share still missing is then taken of the volume expe
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +42,15 @@ def nowcast_volume(sales: DataFrame, as_of: date, months: int = RECENT_MONTHS) -
         .groupBy("age", F.expr(f"IF(published <= DATE '{as_of}', greatest(age - {seen_ago}, 0), NULL) AS delay"))
         .count()
     )
-    reported, final = np.zeros((span, span)), np.zeros(span, dtype=np.int64)
+    reported, final = np.zeros((span, span), dtype=np.int64), np.zeros(span, dtype=np.int64)
     for age, delay, count in triangle.collect():
         final[age] += count
         if delay is not None:
             reported[age, delay] = count
 
-    rows = zip(range(months), reported.sum(axis=1).astype(np.int64).tolist(), final.tolist(), _complete(reported).tolist())
-    recent = sales.sparkSession.createDataFrame(list(rows), "age int, n_known bigint, n_final bigint, n_estimated double")
-    return recent.selectExpr(f"last_day(add_months(DATE '{as_of}', -age)) AS month_end", "n_known", "n_final", "n_estimated")
+    figures = {"n_known": reported.sum(axis=1), "n_final": final, "n_estimated": _complete(reported)}
+    recent = sales.sparkSession.createDataFrame(pa.table({"age": np.arange(span), **figures})[:months])
+    return recent.selectExpr(f"last_day(add_months(DATE '{as_of}', -int(age))) AS month_end", *figures)
 
 
 def _complete(reported: np.ndarray) -> np.ndarray:
@@ -57,7 +58,10 @@ def _complete(reported: np.ndarray) -> np.ndarray:
     ages = np.arange(len(reported))
     known, cumulative = reported.sum(axis=1), reported.cumsum(axis=1)
     # Of the sales known one month later, the share known at each delay, among the months old enough to tell.
-    steps = [(cumulative[delay + 1 :, delay].sum() + 1) / (cumulative[delay + 1 :, delay + 1].sum() + 1) for delay in ages[:-1]]
+    steps = [
+        (cumulative[delay + 1 :, delay].sum() + 1) / (cumulative[delay + 1 :, delay + 1].sum() + 1)
+        for delay in ages[:-1]
+    ]
     completeness = np.cumprod([1.0, *reversed(steps)])[::-1]
 
     exposure = np.bincount(ages % 12, completeness) * known.sum() / completeness.sum()

@@ -42,11 +42,13 @@ def segment_localities(sales: DataFrame, segments: int = SEGMENTS, min_sales: in
         return profiles.withColumn("segment", F.lit(0))
 
     standardised = [
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, (mean, deviation) in zip(_TRAITS, spreads)
+        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(_TRAITS, spreads)
     ]
     points = traits.withColumn("features", array_to_vector(F.array(*standardised)))
     starts = [
-        KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, tol=_SETTLED_MOVE, predictionCol="segment") for seed in range(_STARTS)
+        KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, tol=_SETTLED_MOVE, predictionCol="segment")
+        for seed in range(_STARTS)
     ]
     fitted = run_together(sales.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(fitted, key=lambda model: model.summary.trainingCost)

@@ -64,8 +64,8 @@ def _find_slips(names: DataFrame, place: Sequence[str], dominance: float) -> Dat
 
     Every pattern is reduced to its commonest name before the join, so no pairs of names are ever listed.
     """
-    patterns = names.where(F.length("name") >= _MIN_LETTERS_FOR_SLIP).withColumn("edit", F.explode(_edit_patterns("name")))
-    patterns = checkpointed(patterns.withColumn("pattern", F.xxhash64(*place, "edit")).drop("edit"))
+    edits = names.where(F.length("name") >= _MIN_LETTERS_FOR_SLIP).withColumn("edit", F.explode(_edit_patterns("name")))
+    patterns = checkpointed(edits.withColumn("pattern", F.xxhash64(*place, "edit")).drop("edit"))
     leaders = (
         patterns.where(F.col("n_sales") >= dominance)
         .groupBy("pattern")
@@ -75,7 +75,9 @@ def _find_slips(names: DataFrame, place: Sequence[str], dominance: float) -> Dat
     return rivals.where(F.col("meant.n_sales") >= dominance * F.col("n_sales")).select(*place, "name", "meant")
 
 
-def _choose_spellings(spellings: DataFrame, scope: Sequence[str], evidence: Sequence[str], dominance: float) -> DataFrame:
+def _choose_spellings(
+    spellings: DataFrame, scope: Sequence[str], evidence: Sequence[str], dominance: float
+) -> DataFrame:
     """Map each ``spelling`` in a ``scope`` to the commonest spelling of the name that it stands for.
 
     ``spellings`` also has ``name``, ``n_sales`` and the ``evidence`` columns, in which a slip must agree with the
@@ -83,12 +85,11 @@ def _choose_spellings(spellings: DataFrame, scope: Sequence[str], evidence: Sequ
     """
     name = [*scope, "name"]
     totals = spellings.groupBy(*name, "spelling").agg(F.sum("n_sales").alias("n_sales"))
-    names = checkpointed(
-        totals.groupBy(*name).agg(
-            F.sum("n_sales").alias("n_sales"), F.expr("min_by(spelling, struct(-n_sales, length(spelling), spelling)) AS canonical")
-        )
-    )
-    seen = names.join(spellings.select(*name, *evidence).dropna(subset=evidence).distinct(), name) if evidence else names
+    commonest = F.expr("min_by(spelling, struct(-n_sales, length(spelling), spelling)) AS canonical")
+    names = checkpointed(totals.groupBy(*name).agg(F.sum("n_sales").alias("n_sales"), commonest))
+    seen = names
+    if evidence:
+        seen = names.join(spellings.select(*name, *evidence).dropna(subset=evidence).distinct(), name)
     slips = _find_slips(seen.drop("canonical"), [*scope, *evidence], dominance)
     meant = slips.groupBy(*name).agg(F.max("meant")["name"].alias("meant"))
     corrected = totals.join(meant, name, "left").withColumn("name", F.coalesce("meant", "name"))
@@ -130,6 +131,8 @@ def respell_addresses(sales: DataFrame, spellings: DataFrame) -> DataFrame:
     """Rewrite ``locality`` and ``street_name`` by a stored result of :func:`canonical_spellings`."""
     changes = spellings.where("is_respelt").drop("n_sales", "is_respelt")
     joined = lookup_join(sales, changes, ["locality", "street_name"], "left", spread_by=["sale_id"], match_nulls=True)
-    return joined.withColumns(
-        {"locality": F.coalesce("canonical_locality", "locality"), "street_name": F.coalesce("canonical_street", "street_name")}
-    ).selectExpr(*sales.columns)
+    respelt = {
+        "locality": F.coalesce("canonical_locality", "locality"),
+        "street_name": F.coalesce("canonical_street", "street_name"),
+    }
+    return joined.withColumns(respelt).selectExpr(*sales.columns)

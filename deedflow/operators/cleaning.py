@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.coercion import from_compact_date, to_number, to_whole_number
 from deedflow.functions.general import computed_once
 from deedflow.functions.text import blank_to_null, title_case
-from deedflow.schema import SALE_FIELDS
+from deedflow.schema import SALE_FIELDS, TEXT_COLUMNS
 
 # The first day of the published series, and the area type that stands for hectares.
 EARLIEST_CONTRACT = date(1990, 1, 1)
@@ -36,7 +36,7 @@ class DateRules:
     drop_early: bool = True
 
     def fault(self) -> Column:
-        """Why a sale is dropped for its typed ``contract_date``: ``no_date``, ``future_date``, ``early_date`` or null."""
+        """Why a sale is dropped for its ``contract_date``: ``no_date``, ``future_date``, ``early_date`` or null."""
         day = F.col("contract_date")
         return (
             F.when(day.isNull() & self.drop_future, "no_date")
@@ -77,7 +77,7 @@ def clean_records(records: DataFrame, rules: DateRules) -> DataFrame:
     """Apply every cleaning step to the sale columns, and turn their empty text into null. Other columns stay."""
     dated = filter_dates(type_dates(records), rules)
     tidy = dated.transform(type_numbers).transform(area_in_square_metres).transform(title_case_names)
-    return tidy.withColumns({field.name: blank_to_null(field.name) for field in SALE_FIELDS if field.type == "string"})
+    return tidy.withColumns({name: blank_to_null(name) for name in TEXT_COLUMNS})
 
 
 def conform(sales: DataFrame, *leading: str) -> DataFrame:

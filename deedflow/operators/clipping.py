@@ -28,9 +28,10 @@ def clip_outliers_by_year(
     sales: DataFrame, deviations: float = OUTLIER_DEVIATIONS, bands_per_log_unit: int = BANDS_PER_LOG_UNIT
 ) -> DataFrame:
     """Per contract year: its sales, how many survive the clipping, how often it removed any, and their prices."""
-    prices = checkpointed(
-        dated(sales).groupBy(F.year("contract_date").alias("contract_year"), F.col("purchase_price").alias("price")).count()
-    )
+    if deviations <= 1:
+        raise ValueError("Clipping at one deviation or less could remove every price of a year.")
+    by_year = dated(sales).selectExpr("year(contract_date) AS contract_year", "purchase_price AS price")
+    prices = checkpointed(by_year.groupBy("contract_year", "price").count())
 
     def advance(remaining: DataFrame) -> DataFrame:
         bands = _bands(remaining, bands_per_log_unit).groupBy("contract_year")

@@ -38,7 +38,8 @@ def compare_in_street(sales: DataFrame, count: int = COMPARABLES) -> DataFrame:
         # Only a day's last sales can be comparables, so a hot street's window needs just those.
         busy = priced.where(hot.is_hot())
         day_ends = first_rows(busy, _STREET_DAY, [F.desc("sale_id")], count)
-        per_day = _with_earlier_sales(day_ends, count).where("position = 1").drop("sale_id", "purchase_price", "position")
+        one_a_day = _with_earlier_sales(day_ends, count).where("position = 1")
+        per_day = one_a_day.select(*_STREET_DAY, "prices", "latest_comparable_id")
         compared = _with_earlier_sales(priced.where(~hot.is_hot()), count).unionByName(
             salted_join(busy, per_day, _STREET_DAY, "inner", spread_by=["sale_id"])
         )
@@ -71,4 +72,6 @@ def most_similar_sales(feed: DataFrame, history: DataFrame, count: int = COMPARA
         candidate_id="sale_id",
         count=count,
     )
-    return pairs.selectExpr("feed_id", "sale_id", f"distance / {DAYS_UNIT} AS distance", "purchase_price AS comparable_price")
+    return pairs.selectExpr(
+        "feed_id", "sale_id", f"distance / {DAYS_UNIT} AS distance", "purchase_price AS comparable_price"
+    )

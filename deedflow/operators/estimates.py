@@ -13,6 +13,7 @@ from deedflow.scaling.ordered import first_rows
 QUANTILE_SKETCH_SIZE = 2000
 DISTINCT_SKETCH_BITS = 14
 
+PRICE_RANGE = {"price_p10": 0.1, "price_median": 0.5, "price_p90": 0.9}
 TRAILING_YEARS = 5
 BUSY_STREET_SHARE = 0.0005
 CHART_SALES_PER_YEAR = 200
@@ -37,13 +38,12 @@ def estimate_price_ranges(sales: DataFrame) -> DataFrame:
         F.sum("n_sales").alias("n_sales"),
         F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
-    return merged.withColumn("prices", F.kll_sketch_get_quantile_double("sketch", F.lit([0.1, 0.5, 0.9]))).selectExpr(
-        "level", "locality", "contract_year", "n_sales", "prices[0] AS price_p10", "prices[1] AS price_median", "prices[2] AS price_p90"
-    )
+    estimates = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(share)) for name, share in PRICE_RANGE.items()}
+    return merged.withColumns(estimates).select("level", "locality", "contract_year", "n_sales", *estimates)
 
 
 def estimate_traded_properties(sales: DataFrame) -> DataFrame:
-    """Per locality and year with sales, about how many different properties were sold then and in the last five years."""
+    """Per locality and year with sales, about how many different properties were sold in it and in the last five."""
     identified = _by_year(sales.where("locality IS NOT NULL AND property_id IS NOT NULL"))
     # The id is hashed first because the sketch would pass over empty text.
     sketches = identified.groupBy("locality", "contract_year").agg(
@@ -67,9 +67,8 @@ def busiest_streets(sales: DataFrame, share: float = BUSY_STREET_SHARE) -> DataF
     A first pass adds the sales into a fixed number of counters by a hash of their street. No street has more sales
     than its counter, so the second pass has to count, and to shuffle, only the streets of the few full counters.
     """
-    streets = sales.where("locality IS NOT NULL AND street_name IS NOT NULL").select(
-        "locality", "street_name", F.pmod(F.xxhash64("locality", "street_name"), F.lit(_STREET_COUNTERS)).alias("counter")
-    )
+    counter = F.pmod(F.xxhash64("locality", "street_name"), F.lit(_STREET_COUNTERS))
+    streets = sales.where("locality IS NOT NULL AND street_name IS NOT NULL").withColumn("counter", counter)
     counters = streets.groupBy("counter").count().toArrow().to_pandas()
     total = int(counters["count"].sum())
     enough = math.ceil(Fraction(str(share)) * total)

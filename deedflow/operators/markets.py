@@ -22,7 +22,7 @@ def priced_sales(sales: DataFrame, *required: str) -> DataFrame:
 
 
 def year_medians(sales: DataFrame) -> DataFrame:
-    """The median price of each ``contract_year`` as ``year_median``. With one row a year, it can always be broadcast."""
+    """Each ``contract_year`` with its ``year_median`` price. With one row a year, it can always be broadcast."""
     return checkpointed(summarise(sales, ["contract_year"], year_median=median("purchase_price")))
 
 
@@ -91,7 +91,7 @@ def zone_rates(sales: DataFrame, zone_codes: DataFrame) -> DataFrame:
 
 
 def roll_up_districts(sales: DataFrame, districts: DataFrame) -> DataFrame:
-    """Count, total and median price per district and year, per district, and overall, for sales with a district code."""
+    """Count, total and median price per ``district_code`` and year, per district, and overall."""
     prices = checkpointed(sales.selectExpr("district_code", "year(contract_date) AS contract_year", "purchase_price"))
     levels = ["level", "district_code", "contract_year"]
     at_each_level = prices.selectExpr(
@@ -102,7 +102,11 @@ def roll_up_districts(sales: DataFrame, districts: DataFrame) -> DataFrame:
         "purchase_price",
     )
     totals = summarise(
-        at_each_level, levels, n_sales=F.count("*"), total_price=F.sum("purchase_price"), median_price=median("purchase_price")
+        at_each_level,
+        levels,
+        n_sales=F.count("*"),
+        total_price=F.sum("purchase_price"),
+        median_price=median("purchase_price"),
     )
     named = totals.join(districts, "district_code", "left")
     return named.select(*levels, "district_name", "n_sales", "total_price", "median_price")

@@ -62,15 +62,20 @@ def pair_resales(sales: DataFrame) -> DataFrame:
     )
 
 
+def _local_medians(priced: DataFrame, year: int) -> DataFrame:
+    """For each locality with sales in ``year``: each year's median as ``local_then``, and that one as ``local_now``."""
+    located = priced.where("locality IS NOT NULL")
+    medians = summarise(located, ["locality", "contract_year"], local_then=median("purchase_price"))
+    in_year = F.when(F.col("contract_year") == year, F.col("local_then"))
+    return medians.withColumn("local_now", F.max(in_year).over(Window.partitionBy("locality"))).dropna()
+
+
 def index_last_prices(sales: DataFrame, year: int) -> DataFrame:
     """Move each dwelling's last price up to ``year`` with its locality's median, or the market's if it has none."""
     priced = priced_sales(sales).where(F.col("contract_year") <= year)
     market = year_medians(priced)
     market_now = market.where(F.col("contract_year") == year).select("year_median").scalar()
-
-    local_now = F.max(F.when(F.col("contract_year") == year, F.col("local_then"))).over(Window.partitionBy("locality"))
-    local = summarise(priced.dropna(subset=["locality"]), ["locality", "contract_year"], local_then=median("purchase_price"))
-    local = checkpointed(local.withColumn("local_now", local_now).dropna(subset=["local_now"]))
+    local = checkpointed(_local_medians(priced, year))
 
     narrow = priced.select("sale_id", *DWELLING, "locality", "contract_date", "contract_year", "purchase_price")
     last_sales = latest_rows(narrow.where("property_id IS NOT NULL"), DWELLING, ["contract_date", "sale_id"])
@@ -104,7 +109,13 @@ def zoning_periods(sales: DataFrame) -> DataFrame:
         next_start="contract_date",
     )
     return periods.selectExpr(
-        "property_id", "int(run_no) AS period_no", "zoning", "first_seen", "last_seen", "n_sales", "next_start AS replaced_on"
+        "property_id",
+        "int(run_no) AS period_no",
+        "zoning",
+        "first_seen",
+        "last_seen",
+        "n_sales",
+        "next_start AS replaced_on",
     )
 
 
@@ -127,5 +138,7 @@ def cluster_property_ids(sales: DataFrame) -> DataFrame:
         .join(roots.withColumnRenamed("node", "property_id"), "property_id", "left")
         .selectExpr("property_id", "coalesce(root, property_id) AS cluster_id", "n_sales")
     )
-    clusters = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"), F.sum("n_sales").alias("cluster_sales"))
+    clusters = members.groupBy("cluster_id").agg(
+        F.count("*").alias("cluster_size"), F.sum("n_sales").alias("cluster_sales")
+    )
     return salted_join(members, clusters, ["cluster_id"], "inner", spread_by=["property_id"]).drop("n_sales")

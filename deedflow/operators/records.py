@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.coercion import day_first_to_compact
 from deedflow.functions.general import computed_once
-from deedflow.functions.text import strip
+from deedflow.functions.text import possible_white_space, strip
 from deedflow.schema import SALE_FIELDS, SaleField
 
 # The fewest fields, tag included, that a usable line of each kind has.
@@ -59,10 +59,12 @@ def name_fields(classified: DataFrame) -> DataFrame:
     Both layouts are read in one pass, and their contract dates come out in the same form.
     """
 
-    def raw(field: SaleField) -> Column:
-        return F.expr(f"get(fields, IF(layout = 'archived', {field.archived or 'NULL'}, {field.current or 'NULL'}))")
+    def stripped(field: SaleField) -> str:
+        position = f"IF(layout = 'archived', {field.archived or 'NULL'}, {field.current or 'NULL'})"
+        return f"btrim(get(fields, {position}), _padding) AS {field.name}"
 
-    named = classified.withColumns({field.name: strip(raw(field)) for field in _RECORD_FIELDS})
+    padded = classified.withColumn("_padding", computed_once(possible_white_space("line")))
+    named = padded.selectExpr(*classified.columns, *map(stripped, _RECORD_FIELDS))
     written = F.col("contract_date")
     return named.withColumn(
         "contract_date", F.when(F.col("layout") == "archived", day_first_to_compact(written)).otherwise(written)

@@ -1,6 +1,7 @@
 """Many searches at once, from a table with a ``search_id`` and one column per setting of a search.
 
-Searches are indexed by locality, so a sale is tested only against those that name its locality or name none.
+Searches are indexed by place: by their localities, or else by their post codes. A sale is tested only against the
+searches for its own place and the few that name no place, so the work grows with the matches and not with all pairs.
 """
 
 from functools import reduce
@@ -19,9 +20,23 @@ from deedflow.schema import SALE_COLUMNS
 from deedflow.sources.storage import checkpointed
 
 # The first criterion is the locality, which the index has already applied to a candidate.
-_REMAINING_STEPS = list(enumerate(CRITERIA, start=1))[1:]
+_AFTER_LOCALITY = CRITERIA[1:]
 
-_BAND_SCALE = 25
+# A wider range of post codes is not listed code by code, but filed as "anywhere".
+_MAX_INDEXED_POST_CODES = 200
+
+# Steps of this size in the square root of the price make bands 50,000 wide around a million.
+_ROOT_PRICE_STEP = 25
+
+# In the index, '=' starts a locality, '#' starts a post code, and '*' is anywhere.
+_SALE_PLACES = "array(concat('=', locality), concat('#', post_code), '*')"
+_BY_LOCALITY = """
+    WHEN array_size(localities) > 0 THEN transform(array_distinct(array_compact(localities)), name -> concat('=', name))
+"""
+_BY_POST_CODE = f"""
+    WHEN bigint(post_code_max) - post_code_min BETWEEN 0 AND {_MAX_INDEXED_POST_CODES}
+    THEN transform(sequence(post_code_min, post_code_max), code -> concat('#', code))
+"""
 
 _PASSES = {
     Rule.ONE_OF: "coalesce(array_size({setting}), 0) = 0 OR array_contains({setting}, {column}) IS TRUE",
@@ -35,42 +50,60 @@ def _passes(criterion: Criterion) -> Column:
     return F.expr(_PASSES[criterion.rule].format(setting=criterion.setting, column=criterion.column))
 
 
-def _candidates(sales: DataFrame, searches: DataFrame, sale_id: str) -> DataFrame:
-    """Each sale beside the settings of every search whose localities admit it."""
-    zero_is_off = {
-        setting: F.expr(f"nullif({setting}, 0)")
-        for setting, column, rule in CRITERIA
-        if rule in (Rule.AT_LEAST, Rule.AT_MOST) and column != "contract_date"
-    }
-    # A locality is filed as '=name' and "anywhere" as '*', which no locality can be mistaken for.
-    named = "transform(array_distinct(array_compact(localities)), name -> concat('=', name))"
-    index = searches.withColumns(zero_is_off).withColumn(
-        "place", F.expr(f"explode(IF(array_size(localities) > 0, {named}, array('*')))")
+def _is_bound(criterion: Criterion) -> bool:
+    return criterion.rule in (Rule.AT_LEAST, Rule.AT_MOST)
+
+
+def _candidates(sales: DataFrame, searches: DataFrame, sale_id: str, *filings: str) -> DataFrame:
+    """Each sale beside the settings of every search that the first fitting of ``filings`` puts at its place."""
+    numbers = [criterion.setting for criterion in filter(_is_bound, CRITERIA) if criterion.column != "contract_date"]
+    index = (
+        searches.withColumns({setting: F.expr(f"nullif({setting}, 0)") for setting in numbers})
+        .withColumn("place", F.expr(f"explode(CASE {' '.join(filings)} ELSE array('*') END)"))
+        .drop("localities")
     )
-    places = sales.withColumn("place", F.expr("explode(array(concat('=', locality), '*'))"))
-    return lookup_join(places, index.drop("localities"), ["place"], "inner", spread_by=[sale_id])
+    places = sales.withColumn("place", F.explode(F.expr(_SALE_PLACES)))
+    return lookup_join(places, index, ["place"], "inner", spread_by=[sale_id])
 
 
 def match_searches(sales: DataFrame, searches: DataFrame, sale_id: str = "sale_id") -> DataFrame:
     """One row per search and sale that meets it: ``search_id`` and the columns of ``sales``."""
-    bounds_first = sorted(CRITERIA[1:], key=lambda criterion: criterion.rule in (Rule.ONE_OF, Rule.NONE_OF))
-    meets_all = reduce(and_, map(_passes, bounds_first))
-    return _candidates(sales, searches, sale_id).where(meets_all).selectExpr("search_id", *sales.columns)
+    cheapest_first = sorted(_AFTER_LOCALITY, key=_is_bound, reverse=True)
+    meets_all = reduce(and_, map(_passes, cheapest_first))
+    candidates = _candidates(sales, searches, sale_id, _BY_LOCALITY, _BY_POST_CODE)
+    return candidates.where(meets_all).selectExpr("search_id", *sales.columns)
 
 
 def summarise_searches(sales: DataFrame, searches: DataFrame) -> DataFrame:
-    """One row per search, even without matches: its counts, median price and area, mean price and latest contract."""
-    figures = summarise(
-        fill_missing(match_searches(sales, searches)),
-        ["search_id"],
-        n_sales=F.count("*"),
-        n_zero_price=F.count_if(F.col("purchase_price") == 0),
-        median_price=median("purchase_price"),
-        median_area=median("area"),
-        mean_price=F.avg("purchase_price"),
-        last_contract=F.max("contract_date"),
+    """One row per search, even without matches: its counts, median price and area, mean price and latest contract.
+
+    A sale can match many searches, so the matches are passed over only once, to count each price and each area.
+    """
+    values = fill_missing(match_searches(sales, searches)).selectExpr(
+        "search_id", "contract_date", "stack(2, true, purchase_price, false, area) AS (is_price, value)"
+    )
+    tallies = values.groupBy("search_id", "is_price", "value").agg(
+        F.count("*").alias("repeats"), F.max("contract_date").alias("last_contract")
+    )
+    measures = summarise(
+        checkpointed(tallies),
+        ["search_id", "is_price"],
+        "repeats",
+        n_sales=F.sum("repeats"),
+        n_zero=F.expr("sum(IF(value = 0, repeats, 0))"),
+        middle=median("value"),
+        total=F.expr("sum(value * repeats)"),
+        last_contract=F.max("last_contract"),
+    )
+    every_search = measures.unionByName(searches.select("search_id"), allowMissingColumns=True)
+    return every_search.groupBy("search_id").agg(
+        F.expr("coalesce(max(n_sales), 0) AS n_sales"),
+        F.expr("max(IF(is_price, n_zero, 0)) AS n_zero_price"),
+        F.expr("max(middle) FILTER (WHERE is_price) AS median_price"),
+        F.expr("max(middle) FILTER (WHERE NOT is_price) AS median_area"),
+        F.expr("max(total / n_sales) FILTER (WHERE is_price) AS mean_price"),
+        F.expr("max(last_contract) AS last_contract"),
     )
-    return searches.select("search_id").join(figures, "search_id", "left").fillna(0, ["n_sales", "n_zero_price"])
 
 
 def trend_per_search(sales: DataFrame, searches: DataFrame) -> DataFrame:
@@ -86,7 +119,7 @@ def dearest_per_search(sales: DataFrame, searches: DataFrame, count: int = TOP_S
     """
     bands = (
         match_searches(sales.where("purchase_price > 0"), searches)
-        .groupBy("search_id", F.floor(F.sqrt("purchase_price") / _BAND_SCALE).alias("band"))
+        .groupBy("search_id", F.floor(F.sqrt("purchase_price") / _ROOT_PRICE_STEP).alias("band"))
         .agg(F.count("*").alias("n_sales"), F.min("purchase_price").alias("least"))
     )
     floors = (
@@ -102,23 +135,21 @@ def dearest_per_search(sales: DataFrame, searches: DataFrame, count: int = TOP_S
 
 def filter_funnel(sales: DataFrame, searches: DataFrame) -> DataFrame:
     """Per search and step, the sales that the step's setting removes and those left. Step 0 is the whole table."""
-    failed_step = F.coalesce(*(F.when(~_passes(criterion), step) for step, criterion in _REMAINING_STEPS), F.lit(0))
-    stopped = _candidates(sales, searches, "sale_id").groupBy("search_id", failed_step.alias("step_no")).count()
+    failures = (F.when(~_passes(criterion), step) for step, criterion in enumerate(_AFTER_LOCALITY, start=2))
+    failed_step = F.coalesce(*failures, F.lit(0))
+    # Other steps come before the post code and have to see the sales that it removes, so it cannot be indexed.
+    candidates = _candidates(sales, searches, "sale_id", _BY_LOCALITY)
+    stopped = candidates.groupBy("search_id", failed_step.alias("step_no")).count()
 
     names = F.lit(["all", *(criterion.setting for criterion in CRITERIA)])
     steps = searches.select("search_id", F.posexplode(names).alias("step_no", "setting"))
-    search = Window.partitionBy("search_id")
-    candidates = F.sum("count").over(search)
-    n_removed = (
-        F.when(F.col("step_no") == 0, 0)
-        .when(F.col("step_no") == 1, F.col("n_rows") - candidates)
-        .otherwise(F.col("count"))
-    )
+    search, step, n_rows = Window.partitionBy("search_id"), F.col("step_no"), sales.count()
+    n_removed = F.when(step == 0, 0).when(step == 1, n_rows - F.sum("count").over(search)).otherwise(F.col("count"))
     return (
         steps.join(stopped, ["search_id", "step_no"], "left")
         .fillna(0, ["count"])
-        .withColumn("n_rows", sales.agg(F.count("*")).scalar())
         .withColumn("n_removed", n_removed)
-        .withColumn("n_kept", F.col("n_rows") - F.sum("n_removed").over(search.orderBy("step_no")))
-        .selectExpr("search_id", "step_no", "setting", "n_kept", "n_removed", f"n_kept * {len(SALE_COLUMNS)} AS n_cells")
+        .withColumn("n_kept", n_rows - F.sum("n_removed").over(search.orderBy("step_no")))
+        .withColumn("n_cells", F.col("n_kept") * len(SALE_COLUMNS))
+        .select("search_id", "step_no", "setting", "n_kept", "n_removed", "n_cells")
     )

@@ -33,7 +33,10 @@ def with_price_trend(sales: DataFrame, keys: Sequence[str] = (), length: int = T
     def trend(series: WindowSpec) -> dict[str, Column]:
         first_day = F.lag("contract_date", length - 1).over(series)
         mean = F.avg("purchase_price").over(series.rowsBetween(1 - length, 0))
-        return {"trend_price": F.when(first_day.isNotNull(), mean), "window_days": F.datediff("contract_date", first_day)}
+        return {
+            "trend_price": F.when(first_day.isNotNull(), mean),
+            "window_days": F.datediff("contract_date", first_day),
+        }
 
     return with_trailing(dated(sales), keys, ["contract_date", "sale_id"], length - 1, trend)
 
@@ -99,7 +102,8 @@ def monthly_volume(sales: DataFrame) -> DataFrame:
 
 def monthly_median_and_mean(sales: DataFrame) -> DataFrame:
     """Every month's ``median_price`` and ``mean_price``."""
-    return add_empty_months(monthly_figures(sales, median_price=median("purchase_price"), mean_price=F.avg("purchase_price")))
+    months = monthly_figures(sales, median_price=median("purchase_price"), mean_price=F.avg("purchase_price"))
+    return add_empty_months(months)
 
 
 def data_cutoff() -> Column:

@@ -48,7 +48,9 @@ def report_area(sales: DataFrame, output: str, search: Search, run_date: date) -
     return dict(zip(views, run_together(sales.sparkSession, [partial(write, *view) for view in views.items()])))
 
 
-def report_export(spark: SparkSession, csv_path: str, output: str, search: Search, run_date: date) -> dict[str, DataFrame]:
+def report_export(
+    spark: SparkSession, csv_path: str, output: str, search: Search, run_date: date
+) -> dict[str, DataFrame]:
     """:func:`report_area` for exported CSV files. Lines that are not well-formed go to ``malformed_lines``."""
     export = load_export(spark, csv_path)
     views, malformed = run_together(

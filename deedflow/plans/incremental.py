@@ -53,8 +53,8 @@ class IncrementalExtraction:
                 lambda: self._sales.add(run_no, lines, lambda records: clean_records(records, rules)),
             ],
         )
-        sizes = archives.selectExpr("source_path", "0 AS size").union(blocks.selectExpr("source_path", "array_size(lines)"))
-        self.manifest.write(run_no, sizes.groupBy("source_path").agg(F.sum("size").alias("n_lines")))
+        unpacked = blocks.groupBy("source_path").agg(F.sum(F.array_size("lines")).alias("n_lines"))
+        self.manifest.write(run_no, archives.select("source_path").join(unpacked, "source_path", "left").fillna(0))
         return n_archives
 
     def sales(self) -> DataFrame:

@@ -34,9 +34,8 @@ class MergedSales:
         self.table = RevisedTable(spark, path, schema, "row_id bigint")
 
     def _newest(self, rows: DataFrame, action: str, row_id: str) -> DataFrame:
-        labelled = rows.selectExpr(
-            f"'{action}' AS action", f"{row_id} AS row_id", *self._columns, f"IF({HAS_SALE_KEY}, NULL, {row_id}) AS own_id"
-        )
+        own_id = f"IF({HAS_SALE_KEY}, NULL, {row_id}) AS own_id"
+        labelled = rows.selectExpr(f"'{action}' AS action", f"{row_id} AS row_id", *self._columns, own_id)
         return latest_rows(labelled, [*SALE_KEY, "own_id"], ["row_id"]).drop("own_id")
 
     def load_history(self, history: DataFrame) -> None:
@@ -54,7 +53,9 @@ class MergedSales:
 
         arrivals = checkpointed(arrivals).withColumn("identity", _identity())
         stored = self.table.read().select(
-            _identity().alias("identity"), F.col("action").alias("stored_action"), self.table.address().alias("replaces")
+            _identity().alias("identity"),
+            F.col("action").alias("stored_action"),
+            self.table.address().alias("replaces"),
         )
         # Picking out the few stored rows that the release touches spares the table a shuffle.
         rivals = lookup_join(stored, arrivals.select("identity"), ["identity"], "left_semi", spread_by=["replaces"])

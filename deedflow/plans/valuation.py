@@ -33,13 +33,17 @@ def price_new_sales(history: DataFrame, feed: DataFrame, output: str, baseline_y
     is_plausible = F.col("contract_date").between(EARLIEST_CONTRACT, F.col("release_date"))
     day = F.when(is_plausible, F.col("contract_date")).otherwise(F.col("release_date"))
     predicted = PriceModel.load(spark, f"{output}/model").predict(feed, day, sale_id="feed_id")
-    prices = write_table(predicted.select("feed_id", "purchase_price", "predicted_price").distinct(), f"{output}/prices")
+    one_per_row = predicted.select("feed_id", "purchase_price", "predicted_price").distinct()
+    prices = write_table(one_per_row, f"{output}/prices")
     report_figures(spark, f"{output}/errors.json", prediction_errors(prices, baseline_price).first().asDict())
     return prices
 
 
 def find_vacant_land(sales: DataFrame, output: str, train_before: date) -> DataFrame:
-    """Score the sales that are not trained on. ``output`` receives ``scores`` and, for those with a purpose, ``quality.json``."""
+    """Score the sales that are not trained on.
+
+    ``output`` receives ``scores`` and ``quality.json``, which is measured on the scored sales that have a purpose.
+    """
     scores = write_table(score_vacant_land(sales, train_before), f"{output}/scores")
     report_figures(sales.sparkSession, f"{output}/quality.json", ranking_quality(scores).first().asDict())
     return scores

@@ -23,7 +23,9 @@ EXTRACT_STAGE_COUNTS_SQL = f"""
         count(*) FILTER (day < DATE '1990-01-01') AS n_early,
         count(*) FILTER (day BETWEEN DATE '1990-01-01' AND DATE '2024-03-04') AS n_exported
     FROM dat_lines
-    LEFT JOIN (SELECT line_id, layout, {compact_date_sql("contract_date")} AS day FROM ({UNION_LAYOUTS_SQL})) USING (line_id)
+    LEFT JOIN (
+        SELECT line_id, layout, {compact_date_sql("contract_date")} AS day FROM ({UNION_LAYOUTS_SQL})
+    ) USING (line_id)
     GROUP BY ALL
 """
 
@@ -55,8 +57,9 @@ QUARANTINE_BAD_RECORDS_SQL = f"""
         line
     FROM (SELECT *, string_split(line, ';') AS f FROM dat_lines WHERE line[:2] IN ('B;', 'C;'))
     LEFT JOIN ({COERCE_DATES_SQL}) AS dates USING (line_id)
-    LEFT JOIN (SELECT DISTINCT [district_code, property_id, sale_counter] AS key FROM ({CURRENT_SALES_SQL})) AS sale_keys
-        ON f[2:4] = sale_keys.key
+    LEFT JOIN (
+        SELECT DISTINCT [district_code, property_id, sale_counter] AS key FROM ({CURRENT_SALES_SQL})
+    ) AS sale_keys ON f[2:4] = sale_keys.key
     WHERE reason IS NOT NULL
 """
 
@@ -68,7 +71,9 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _READABLE_SQL = " UNION ALL ".join(
-    f"SELECT line_id, '{name}' AS field, coalesce({name}, '') AS text, {typed(name)} IS NOT NULL AS is_valid FROM records"
+    f"""
+    SELECT line_id, '{name}' AS field, coalesce({name}, '') AS text, {typed(name)} IS NOT NULL AS is_valid FROM records
+    """
     for name, typed in {
         "contract_date": compact_date_sql,
         "settlement_date": compact_date_sql,
@@ -79,7 +84,8 @@ _READABLE_SQL = " UNION ALL ".join(
 )
 FIELD_COERCION_REPORT_SQL = f"""
     WITH records AS ({UNION_LAYOUTS_SQL}), cells AS (
-        SELECT *, text <> '' AND NOT is_valid AS is_invalid, count(*) OVER (PARTITION BY source_path, field, text) AS repeats
+        SELECT *, text <> '' AND NOT is_valid AS is_invalid,
+            count(*) OVER (PARTITION BY source_path, field, text) AS repeats
         FROM ({_READABLE_SQL}) JOIN dat_lines USING (line_id)
     )
     SELECT source_path, field, count(*) FILTER (text = '') AS n_blank, count(*) FILTER (is_invalid) AS n_invalid,

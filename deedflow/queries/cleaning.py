@@ -24,14 +24,15 @@ from deedflow.queries.records import (
     parse_sale_records,
     union_layouts,
 )
-from deedflow.schema import SALE_FIELDS
+from deedflow.schema import TEXT_COLUMNS
 from deedflow.sources.tables import read_table
 
 
 def number_sql(text: str) -> str:
     """DuckDB's form of a finite decimal number read from ``text``."""
     number = f"try_cast({text} AS DOUBLE)"
-    return rf"if(regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite({number}), {number}, NULL)"
+    is_decimal = rf"regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
+    return f"if({is_decimal} AND isfinite({number}), {number}, NULL)"
 
 
 def whole_number_sql(text: str) -> str:
@@ -46,7 +47,8 @@ def compact_date_sql(text: str) -> str:
 
 _DATES_SQL = ", ".join(f"{compact_date_sql(name)} AS {name}" for name in ("contract_date", "settlement_date"))
 _NUMBERS_SQL = f"""
-    {whole_number_sql("post_code")} AS post_code, {number_sql("area")} AS area, {number_sql("purchase_price")} AS purchase_price
+    {whole_number_sql("post_code")} AS post_code, {number_sql("area")} AS area,
+    {number_sql("purchase_price")} AS purchase_price
 """
 _SQUARE_METRES_SQL = "if(area_type = 'H', area * 10000, area) AS area"
 _TITLES_SQL = ", ".join(
@@ -55,7 +57,7 @@ _TITLES_SQL = ", ".join(
         lambda word: upper(word[1]) || lower(word[2:])), '') AS {name}"""
     for name in TITLE_CASED
 )
-BLANKS_AS_NULL_SQL = ", ".join(f"nullif({field.name}, '') AS {field.name}" for field in SALE_FIELDS if field.type == "string")
+BLANKS_AS_NULL_SQL = ", ".join(f"nullif({name}, '') AS {name}" for name in TEXT_COLUMNS)
 
 
 def cleaned_sql(records: str) -> str:

@@ -41,9 +41,12 @@ def release_select(spark: SparkSession, data_dir: str) -> DataFrame:
 STAGE_DUE_RELEASES_SQL = f"""
     WITH expected AS (
         SELECT folder, unnest((SELECT list(due) FROM ({_DUE_SQL}) AS due), recursive := true)
-        FROM (SELECT DISTINCT split_part(source_path, '/', 1) AS folder FROM release_archives WHERE source_path LIKE '%/%')
+        FROM (
+            SELECT DISTINCT split_part(source_path, '/', 1) AS folder FROM release_archives WHERE source_path LIKE '%/%'
+        )
     )
-    SELECT folder, release_name, kind, count(source_path) AS n_files, coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes
+    SELECT folder, release_name, kind, count(source_path) AS n_files,
+        coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes
     FROM expected LEFT JOIN ({ARCHIVE_SCAN_SQL}) ON source_path[:-5] = folder || '/' || release_name
     GROUP BY ALL
 """

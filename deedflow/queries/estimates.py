@@ -9,7 +9,12 @@ from deedflow.models.indices import fit_repeat_sales_index, fit_street_premiums
 from deedflow.models.non_market import score_non_market_sales
 from deedflow.models.nowcast import nowcast_volume
 from deedflow.models.segments import segment_localities
-from deedflow.operators.estimates import busiest_streets, estimate_price_ranges, estimate_traded_properties, sample_years
+from deedflow.operators.estimates import (
+    busiest_streets,
+    estimate_price_ranges,
+    estimate_traded_properties,
+    sample_years,
+)
 from deedflow.plans.valuation import find_vacant_land, price_new_sales
 from deedflow.queries.presets import RUN_DATE
 from deedflow.queries.searches import filled_sales

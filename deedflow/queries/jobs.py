@@ -57,7 +57,7 @@ def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the archives that had arrived by the new year, then only the later ones, and describe each one's yield."""
+    """Extract the archives that had arrived by the new year, then only the later ones, and show each one's yield."""
     files = read_table(spark, data_dir, "release_archives")
     extraction = IncrementalExtraction(spark, scratch_path(spark, "incremental"))
     extraction.run(files.where(F.col("modified_at") < FIRST_INCREMENTAL_RUN), DATE_RULES)

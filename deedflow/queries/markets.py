@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators.cleaning import filter_dates, type_dates, type_numbers
-from deedflow.operators.markets import fit_growth, local_outliers, rank_growth, reporting_lags, roll_up_districts, zone_rates
+from deedflow.operators.markets import (
+    fit_growth,
+    local_outliers,
+    rank_growth,
+    reporting_lags,
+    roll_up_districts,
+    zone_rates,
+)
 from deedflow.queries.cleaning import cleaned_sql, compact_date_sql
 from deedflow.queries.presets import DATE_RULES
 from deedflow.queries.records import UNION_LAYOUTS_SQL, union_layouts
 from deedflow.sources.tables import read_table
 
 PRICED_SALES_SQL = """
-    SELECT *, year(contract_date)::INT AS contract_year FROM sale_history WHERE purchase_price > 0 AND contract_date IS NOT NULL
+    SELECT *, year(contract_date)::INT AS contract_year
+    FROM sale_history WHERE purchase_price > 0 AND contract_date IS NOT NULL
 """
 
 LOCALITY_PRICE_OUTLIERS_SQL = f"""
@@ -81,8 +89,7 @@ def zone_price_per_sqm(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTRICT_YEAR_ROLLUP_SQL = f"""
     SELECT level, district_code, contract_year, district_name, n_sales, total_price, median_price
     FROM (
-        SELECT CASE grouping(district_code, contract_year) WHEN 0 THEN 'district_year' WHEN 1 THEN 'district' ELSE 'total' END
-                AS level,
+        SELECT ['district_year', 'district', NULL, 'total'][grouping(district_code, contract_year) + 1] AS level,
             district_code, contract_year, count(*) AS n_sales, sum(purchase_price) AS total_price,
             median(purchase_price) AS median_price
         FROM (SELECT *, year(contract_date)::INT AS contract_year FROM ({cleaned_sql(UNION_LAYOUTS_SQL)}))
@@ -103,8 +110,9 @@ PUBLISHED_SALES_SQL = f"""
     FROM sale_history WHERE contract_date IS NOT NULL AND published IS NOT NULL
 """
 REPORTING_LAG_PROFILE_SQL = f"""
-    SELECT year(contract_date)::INT AS contract_year, count(*) AS n_sales, median(published - contract_date) AS lag_median,
-        quantile_cont(published - contract_date, 0.9) AS lag_p90, count(*) FILTER (published - contract_date > 90) AS n_late,
+    SELECT year(contract_date)::INT AS contract_year, count(*) AS n_sales,
+        median(published - contract_date) AS lag_median, quantile_cont(published - contract_date, 0.9) AS lag_p90,
+        count(*) FILTER (published - contract_date > 90) AS n_late,
         median(settlement_date - contract_date) AS settlement_median
     FROM ({PUBLISHED_SALES_SQL}) GROUP BY ALL
 """

@@ -118,7 +118,8 @@ _SCALED_AREA_SQL = "(area - median(area) OVER ()) / 1000 + median(area) OVER ()
 _ADDRESS_SQL = "house_number || ' ' || street_name || ', ' || locality AS address_label"
 
 PRICE_SIZE_POINTS_SQL = f"""
-    SELECT sale_id, contract_date, purchase_price, zoning, area, {_SCALED_AREA_SQL}, {_ADDRESS_SQL} FROM ({FILLED_SALES_SQL})
+    SELECT sale_id, contract_date, purchase_price, zoning, area, {_SCALED_AREA_SQL}, {_ADDRESS_SQL}
+    FROM ({FILLED_SALES_SQL})
 """
 
 

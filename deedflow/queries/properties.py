@@ -37,7 +37,8 @@ def dedupe_republished_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MULTI_PROPERTY_DEALINGS_SQL = """
-    SELECT sale_id, dealing_number, count(*) OVER dealing AS n_dwellings, max(purchase_price) OVER dealing AS dealing_price,
+    SELECT sale_id, dealing_number, count(*) OVER dealing AS n_dwellings,
+        max(purchase_price) OVER dealing AS dealing_price,
         if(bool_and(coalesce(area > 0, false)) OVER dealing, 'area', 'equal') AS basis,
         dealing_price * if(basis = 'area', area / sum(area) OVER dealing, 1 / n_dwellings) AS allocated_price
     FROM (
@@ -62,7 +63,8 @@ REPEAT_SALE_PAIRS_SQL = f"""
         FROM ({PRICED_SALES_SQL}) WHERE property_id IS NOT NULL
         QUALIFY sale_id = max(sale_id) OVER (PARTITION BY property_id, unit_number, contract_date)
     )
-    WINDOW dwelling AS (PARTITION BY property_id, unit_number ORDER BY contract_date) QUALIFY previous_sale_id IS NOT NULL
+    WINDOW dwelling AS (PARTITION BY property_id, unit_number ORDER BY contract_date)
+    QUALIFY previous_sale_id IS NOT NULL
 """
 
 
@@ -145,7 +147,8 @@ PROPERTY_IDENTITY_CLUSTERS_SQL = """
         UNION
         SELECT linked, origin FROM reached JOIN links USING (property_id) WHERE origin < linked
     )
-    SELECT property_id, cluster_id, count(*) OVER cluster AS cluster_size, (sum(n) OVER cluster)::BIGINT AS cluster_sales
+    SELECT property_id, cluster_id, count(*) OVER cluster AS cluster_size,
+        (sum(n) OVER cluster)::BIGINT AS cluster_sales
     FROM (SELECT property_id, min(origin) AS cluster_id FROM reached GROUP BY ALL)
     JOIN (SELECT property_id, count(*) AS n FROM sale_history GROUP BY ALL) USING (property_id)
     WINDOW cluster AS (PARTITION BY cluster_id)

@@ -69,7 +69,8 @@ ARCHIVED_FIELDS_SQL = r"""
     NULL::VARCHAR AS property_name, f[6] AS unit_number, f[7] AS house_number, f[8] AS street_name, f[9] AS locality,
     f[10] AS post_code, f[14] AS area, f[15] AS area_type,
     coalesce(
-        if(regexp_full_match(f[11], '\d\d?/\d\d?/\d{4}'), strftime(try_strptime(f[11], '%d/%m/%Y'), '%Y%m%d'), NULL), f[11]
+        if(regexp_full_match(f[11], '\d\d?/\d\d?/\d{4}'), strftime(try_strptime(f[11], '%d/%m/%Y'), '%Y%m%d'), NULL),
+        f[11]
     ) AS contract_date,
     NULL::VARCHAR AS settlement_date, f[12] AS purchase_price, f[18] AS zoning, NULL::VARCHAR AS nature_of_property,
     NULL::VARCHAR AS primary_purpose, NULL::VARCHAR AS strata_lot_number, NULL::VARCHAR AS dealing_number,

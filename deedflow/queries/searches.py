@@ -17,7 +17,8 @@ _EXCLUSIONS_SQL = """
 
 BUYER_CONDITION_SQL = " AND ".join((_PLACES_SQL, _RANGES_SQL, _PERIOD_SQL, _EXCLUSIONS_SQL))
 FILLED_COLUMNS_SQL = """
-    * REPLACE (coalesce(zoning, 'None') AS zoning, coalesce(area, 0) AS area, coalesce(purchase_price, 0) AS purchase_price)
+    * REPLACE (
+        coalesce(zoning, 'None') AS zoning, coalesce(area, 0) AS area, coalesce(purchase_price, 0) AS purchase_price)
 """
 
 
@@ -39,7 +40,8 @@ SEARCH_RANGE_SQL = f"SELECT * FROM sale_history WHERE {_RANGES_SQL}"
 
 def search_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply only the buyer's bounds on area, post code and price."""
-    return _search_by(spark, data_dir, "area_min", "area_max", "post_code_min", "post_code_max", "price_min", "price_max")
+    bounds = "area_min", "area_max", "post_code_min", "post_code_max", "price_min", "price_max"
+    return _search_by(spark, data_dir, *bounds)
 
 
 SEARCH_DATES_SQL = f"SELECT * FROM sale_history WHERE {_PERIOD_SQL}"
@@ -83,7 +85,8 @@ def area_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TABLE_COUNTS_SQL = f"""
-    SELECT count(*) AS n_rows, count(*) * 20 AS n_cells, count(*) FILTER ({BUYER_CONDITION_SQL}) AS n_kept FROM sale_history
+    SELECT count(*) AS n_rows, count(*) * 20 AS n_cells, count(*) FILTER ({BUYER_CONDITION_SQL}) AS n_kept
+    FROM sale_history
 """
 
 
@@ -133,7 +136,9 @@ SEARCH_MATCHES_SQL = f"""
     SELECT {FILLED_COLUMNS_SQL} FROM (FROM sale_history JOIN saved_searches ON {MEETS_SEARCH_SQL})
 """
 
-_FAILED_STEP_SQL = " ".join(f"WHEN ({test}) IS NOT TRUE THEN {step}" for step, test in enumerate(_SETTINGS_SQL.values(), 1))
+_FAILED_STEP_SQL = " ".join(
+    f"WHEN ({condition}) IS NOT TRUE THEN {step}" for step, condition in enumerate(_SETTINGS_SQL.values(), 1)
+)
 SEARCH_FILTER_FUNNEL_SQL = f"""
     WITH steps AS (
         SELECT search_id, unnest(range(14))::INT AS step_no, unnest({["all", *_SETTINGS_SQL]}) AS setting,
@@ -173,7 +178,8 @@ def saved_search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SAVED_SEARCH_TOP_SALES_SQL = f"""
-    SELECT search_id, (row_number() OVER (PARTITION BY search_id ORDER BY purchase_price DESC, sale_id))::INT AS position,
+    SELECT search_id,
+        (row_number() OVER (PARTITION BY search_id ORDER BY purchase_price DESC, sale_id))::INT AS position,
         sale_id, locality, contract_date, purchase_price
     FROM ({SEARCH_MATCHES_SQL}) QUALIFY position <= 5
 """

@@ -20,10 +20,12 @@ from deedflow.sources.tables import read_table, read_table_spread
 def _trend_per_key_sql(sales: str, key: str) -> str:
     return f"""
         WITH months AS (
-            SELECT {key}, date_trunc('month', contract_date) AS month, count(*) AS n, median(purchase_price) AS median_price
+            SELECT {key}, date_trunc('month', contract_date) AS month, count(*) AS n,
+                median(purchase_price) AS median_price
             FROM ({sales}) WHERE contract_date IS NOT NULL AND {key} IS NOT NULL GROUP BY ALL
         ), calendar AS (
-            SELECT {key}, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM months GROUP BY 1
+            SELECT {key}, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
+            FROM months GROUP BY 1
         )
         SELECT {key}, last_day(month) AS month_end, coalesce(n, 0) AS n_sales, median_price,
             if(count(median_price) OVER recent = 6, median(median_price) OVER recent, NULL) AS rolling_median_price,
@@ -49,7 +51,8 @@ PRICE_TREND_SQL = f"""
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the price level with a trailing mean over 45 sales in date order."""
-    return with_price_trend(filled_sales(spark, data_dir).select("sale_id", "contract_date", "purchase_price")).drop("window_days")
+    prices = filled_sales(spark, data_dir).select("sale_id", "contract_date", "purchase_price")
+    return with_price_trend(prices).drop("window_days")
 
 
 LOCALITY_PRICE_TREND_SQL = f"""
@@ -106,7 +109,8 @@ def monthly_sales_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 MONTHLY_MEDIAN_MEAN_SQL = f"""
     SELECT month_end, median_price, mean_price FROM ({monthly_trend_sql(FILLED_SALES_SQL)})
     LEFT JOIN (
-        SELECT last_day(contract_date) AS month_end, avg(purchase_price) AS mean_price FROM ({FILLED_SALES_SQL}) GROUP BY ALL
+        SELECT last_day(contract_date) AS month_end, avg(purchase_price) AS mean_price
+        FROM ({FILLED_SALES_SQL}) GROUP BY ALL
     ) USING (month_end)
 """
 
@@ -129,7 +133,8 @@ SAVED_SEARCH_MONTHLY_TREND_SQL = _trend_per_key_sql(SEARCH_MATCHES_SQL, "search_
 
 def saved_search_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly price and volume series, with six-month trends, for every saved search."""
-    return trend_per_search(read_table_spread(spark, data_dir, "sale_history"), read_table(spark, data_dir, "saved_searches"))
+    history = read_table_spread(spark, data_dir, "sale_history")
+    return trend_per_search(history, read_table(spark, data_dir, "saved_searches"))
 
 
 AREA_MONTHLY_TREND_SQL = monthly_trend_sql(AREA_SEARCH_SQL)

@@ -44,7 +44,9 @@ _UNQUOTED_SQL = ", ".join(
     f"""nullif(replace(f[{place}][2:-2], '""', '"'), '') AS {name}""" for place, name in enumerate(SALE_COLUMNS, 1)
 )
 _ISO_DATES_SQL = ", ".join(
-    rf"if(regexp_full_match({name}, '\d{{4}}-\d\d-\d\d') AND {name} >= '0001', try_cast({name} AS DATE), NULL) AS {name}"
+    rf"""
+    if(regexp_full_match({name}, '\d{{4}}-\d\d-\d\d') AND {name} >= '0001', try_cast({name} AS DATE), NULL) AS {name}
+    """
     for name in ("contract_date", "settlement_date")
 )
 LOAD_EXPORT_CSV_SQL = f"""
@@ -72,7 +74,9 @@ def _history_and_all_sales(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 LATEST_SNAPSHOT_SQL = f"""
     SELECT DATE '2027-01-04' AS snapshot_date, * REPLACE ({BLANKS_AS_NULL_SQL})
-    FROM (SELECT * EXCLUDE (sale_id) FROM sale_history UNION ALL SELECT * EXCLUDE (feed_id, release_date) FROM weekly_feed)
+    FROM (
+        SELECT * EXCLUDE (sale_id) FROM sale_history UNION ALL SELECT * EXCLUDE (feed_id, release_date) FROM weekly_feed
+    )
 """
 
 
@@ -123,14 +127,15 @@ _SALE_SQL = """
         if(property_id IS NULL OR dealing_number IS NULL, row(from_feed, row_id), NULL)
 """
 _HISTORY_ROWS_SQL = "SELECT false AS from_feed, * RENAME (sale_id AS row_id) FROM sale_history"
-FEED_ROWS_SQL = "SELECT DISTINCT true AS from_feed, * EXCLUDE (release_date) RENAME (feed_id AS row_id) FROM weekly_feed"
+FEED_ROWS_SQL = """
+    SELECT DISTINCT true AS from_feed, * EXCLUDE (release_date) RENAME (feed_id AS row_id) FROM weekly_feed
+"""
 
 
 def merged_sql(rows: str) -> str:
     """DuckDB's form of the newest version of each sale among the history and feed rows of the query ``rows``."""
     return f"""
-        SELECT CASE WHEN NOT from_feed THEN 'kept' WHEN bool_and(from_feed) OVER ({_SALE_SQL}) THEN 'inserted' ELSE 'updated' END
-                AS action,
+        SELECT if(from_feed, if(bool_and(from_feed) OVER ({_SALE_SQL}), 'inserted', 'updated'), 'kept') AS action,
             * EXCLUDE (from_feed)
         FROM ({rows}) QUALIFY row_number() OVER ({_SALE_SQL} ORDER BY from_feed DESC, row_id DESC) = 1
     """
@@ -178,8 +183,9 @@ def refresh_monthly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SALE_REVISION_HISTORY_SQL = """
-    SELECT feed_id, property_id, unit_number, dealing_number, (row_number() OVER sale)::INT AS version_no, purchase_price,
-        area, contract_date, settlement_date, release_date AS valid_from, lead(release_date) OVER sale AS valid_to
+    SELECT feed_id, property_id, unit_number, dealing_number, (row_number() OVER sale)::INT AS version_no,
+        purchase_price, area, contract_date, settlement_date, release_date AS valid_from,
+        lead(release_date) OVER sale AS valid_to
     FROM (
         SELECT *, row(purchase_price, area, contract_date, settlement_date) AS content
         FROM (SELECT DISTINCT * FROM weekly_feed WHERE property_id IS NOT NULL AND dealing_number IS NOT NULL)

@@ -26,7 +26,8 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_LEGAL_JOIN_SQL = f"""
-    SELECT sale.line_id, district_code, property_id, sale_counter, legal.line_id AS legal_line_id, legal.legal_description
+    SELECT sale.line_id, district_code, property_id, sale_counter, legal.line_id AS legal_line_id,
+        legal.legal_description
     FROM ({CURRENT_SALES_SQL}) AS sale
     LEFT JOIN ({LEGAL_LAST_WINS_SQL}) AS legal USING (district_code, property_id, sale_counter)
 """
@@ -79,7 +80,8 @@ STREAM_OUTLIER_ALERTS_SQL = f"""
     SELECT feed_id, locality, purchase_price, baseline_sales, (purchase_price - mean) / deviation AS z_score
     FROM (SELECT {FILLED_COLUMNS_SQL} FROM ({_DELIVERED_SQL}))
     JOIN (
-        SELECT locality, count(*) AS baseline_sales, avg(purchase_price) AS mean, stddev_pop(purchase_price) AS deviation
+        SELECT locality, count(*) AS baseline_sales, avg(purchase_price) AS mean,
+            stddev_pop(purchase_price) AS deviation
         FROM ({FILLED_SALES_SQL}) WHERE contract_date >= DATE '2021-01-01'
         GROUP BY ALL HAVING min(purchase_price) < max(purchase_price)
     ) USING (locality)
@@ -112,13 +114,18 @@ def stream_locality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_LATE_REPORTS_SQL = f"""
-    SELECT window_start, window_start + 28 AS window_end, count(*) AS n_rows, count(*) - count(contract_date) AS n_undated,
-        count(*) FILTER (release_date - contract_date > 90) AS n_late, max(release_date - contract_date)::INT AS max_lag_days
-    FROM (SELECT *, date_trunc('week', release_date)::DATE - unnest([0, 7, 14, 21]) AS window_start FROM ({_DELIVERED_SQL}))
+    SELECT window_start, window_start + 28 AS window_end, count(*) AS n_rows, count(*) - count(lag_days) AS n_undated,
+        count(*) FILTER (lag_days > 90) AS n_late, max(lag_days)::INT AS max_lag_days
+    FROM (
+        SELECT date_trunc('week', release_date)::DATE - unnest([0, 7, 14, 21]) AS window_start,
+            release_date - contract_date AS lag_days
+        FROM ({_DELIVERED_SQL})
+    )
     GROUP BY ALL
 """
 
 
 def stream_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch, in sliding four-week windows, how many sales are published and how many come over 90 days late."""
-    return LateReports(spark, scratch_path(spark, "late_reports")).catch_up(stream_table(spark, data_dir, "weekly_feed"))
+    job = LateReports(spark, scratch_path(spark, "late_reports"))
+    return job.catch_up(stream_table(spark, data_dir, "weekly_feed"))

@@ -5,23 +5,20 @@ A subject searches its own tile first. The farthest neighbour found there bounds
 visits just those other tiles that reach within the bound. Inside a task, a k-d tree avoids comparing all pairs.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedflow.scaling.hot_keys import SLICE, Slicing, find_hot_keys
 from deedflow.scaling.joins import SALT, copy_to_salts, lookup_join, salt
+from deedflow.scaling.kd_tree import nearest_points
 from deedflow.scaling.ordered import combined_position, first_rows
 from deedflow.sources.storage import checkpointed
 
-_LEAF_POINTS = 16
-_SUBJECTS_PER_STEP = 4096
-
 
 def nearest_neighbours(
     subjects: DataFrame, candidates: DataFrame, keys: Sequence[str], *, subject_id: str, candidate_id: str, count: int
@@ -79,80 +76,19 @@ def _search_tiles(
     subjects: DataFrame, candidates: DataFrame, tile: Sequence[str], subject_id: str, candidate_id: str, count: int
 ) -> DataFrame:
     """The nearest candidates within each subject's tile. A tile with too many subjects is searched by several tasks."""
-    subject_columns = subjects.columns
-    candidate_columns = [name for name in candidates.columns if name not in subject_columns]
-    schema = StructType([*subjects.schema, *(candidates.schema[name] for name in candidate_columns)]).add("distance", "double")
-
-    def search(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or offered.empty:
-            return pd.DataFrame()
-        offered = offered.sort_values(candidate_id)
-        subject, candidate, distance = nearest_points(
-            asking[["x", "y"]].to_numpy(float), offered[["x", "y"]].to_numpy(float), count
-        )
-        return pd.DataFrame(
-            {name: asking[name].to_numpy()[subject] for name in subject_columns}
-            | {name: offered[name].to_numpy()[candidate] for name in candidate_columns}
-            | {"distance": distance}
-        )
-
-    crowded = find_hot_keys(subjects, tile)
-    if crowded:
-        subjects, candidates, tile = salt(subjects, crowded, [subject_id]), copy_to_salts(candidates, crowded), [*tile, SALT]
-    return subjects.groupBy(*tile).cogroup(candidates.groupBy(*tile)).applyInPandas(search, schema)
-
-
-def _build_tree(points: np.ndarray, leaf_points: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Halve the points along their wider side again and again.
-
-    Returns the point numbers in each leaf, and each level's boxes as low and high corners. The children of node i
-    are 2i and 2i + 1. To fill the leaves evenly, some points are repeated under numbers from ``len(points)`` on.
-    """
-    depth = max(0, math.floor(math.log2(len(points) / leaf_points)))
-    nodes = np.arange(math.ceil(len(points) / 2**depth) * 2**depth)[None, :]
-    levels = []
-    while True:
-        held = points[nodes % len(points)]
-        low, high = held.min(axis=1), held.max(axis=1)
-        levels.append((low, high))
-        if len(levels) > depth:
-            return nodes, levels
-        along_wider_side = held[np.arange(len(nodes)), :, np.argmax(high - low, axis=1)]
-        halves = np.argpartition(along_wider_side, nodes.shape[1] // 2, axis=1)
-        nodes = np.take_along_axis(nodes, halves, axis=1).reshape(2 * len(nodes), -1)
-
-
-def nearest_points(subjects: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Subject numbers, point numbers and distances of the ``count`` points nearest to each subject."""
-    leaves, levels = _build_tree(points, max(_LEAF_POINTS, 2 * count))
-    count = min(count, len(points))
-
-    def to_box(subject, node, low, high):
-        return np.linalg.norm(subjects[subject] - np.clip(subjects[subject], low[node], high[node]), axis=-1)
-
-    def to_leaf_points(subject, leaf):
-        distance = np.linalg.norm(subjects[subject, None] - points[leaves[leaf] % len(points)], axis=-1)
-        return np.where(leaves[leaf] < len(points), distance, np.inf)
-
-    def search(subject):
-        # Following the nearer child down to one leaf gives a first bound; then all boxes within it are opened.
-        node = np.zeros_like(subject)
-        for boxes in levels[1:]:
-            node = 2 * node + (to_box(subject, 2 * node + 1, *boxes) < to_box(subject, 2 * node, *boxes))
-        reach = np.sort(to_leaf_points(subject, node), axis=1)[:, count - 1]
-
-        node = np.zeros_like(subject)
-        for boxes in levels[1:]:
-            subject, reach, node = subject.repeat(2), reach.repeat(2), (2 * node[:, None] + (0, 1)).ravel()
-            near = to_box(subject, node, *boxes) <= reach
-            subject, reach, node = subject[near], reach[near], node[near]
-
-        distance = to_leaf_points(subject, node)
-        pair, slot = np.nonzero(distance <= reach[:, None])
-        subject, point, distance = subject[pair], leaves[node[pair], slot], distance[pair, slot]
-        nearest_first = np.lexsort((point, distance, subject))
-        kept = nearest_first[np.arange(len(subject)) - np.searchsorted(subject, subject) < count]
-        return subject[kept], point[kept], distance[kept]
-
-    steps = np.array_split(np.arange(len(subjects)), math.ceil(len(subjects) / _SUBJECTS_PER_STEP))
-    return tuple(np.concatenate(parts) for parts in zip(*map(search, steps)))
+    extras = [field for field in candidates.schema if field.name not in subjects.columns]
+    subject_names, extra_names = subjects.columns, [field.name for field in extras]
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        points = (np.array([table["x"], table["y"]], dtype=float) for table in (asking, offered))
+        subject, candidate, distance = nearest_points(*points, offered[candidate_id].to_numpy(), count)
+        pairs = asking.select(subject_names).take(subject)
+        for name in extra_names:
+            pairs = pairs.append_column(name, offered[name].take(candidate))
+        return pairs.append_column("distance", pa.array(distance))
+
+    schema = StructType([*subjects.schema, *extras]).add("distance", "double")
+    if crowded := find_hot_keys(subjects, tile):
+        subjects, candidates = salt(subjects, crowded, [subject_id]), copy_to_salts(candidates, crowded)
+        tile = [*tile, SALT]
+    return subjects.groupBy(*tile).cogroup(candidates.groupBy(*tile)).applyInArrow(search, schema)

@@ -31,8 +31,14 @@ def median(column: str) -> Quantile:
     return Quantile(column, 0.5)
 
 
-def summarise(rows: DataFrame, keys: Sequence[str], **figures: Column | Quantile) -> DataFrame:
-    """Group by ``keys`` and compute the named figures, each an aggregate expression or an exact :class:`Quantile`."""
+def summarise(
+    rows: DataFrame, keys: Sequence[str], frequency: str | None = None, /, **figures: Column | Quantile
+) -> DataFrame:
+    """Group by ``keys`` and compute the named figures, each an aggregate expression or an exact :class:`Quantile`.
+
+    If ``frequency`` names a column, a row counts that many times in the quantiles.
+    """
+    weight = F.col(frequency) if frequency else F.lit(1)
     shares = defaultdict(list)
     for quantile in sorted({figure for figure in figures.values() if isinstance(figure, Quantile)}):
         shares[quantile.column].append(quantile.share)
@@ -42,7 +48,7 @@ def summarise(rows: DataFrame, keys: Sequence[str], **figures: Column | Quantile
     narrowed = rows
     for column in shares:
         if large:
-            brackets = _brackets(rows, large, column, shares[column], limit)
+            brackets = _brackets(rows.withColumn("_weight", weight), large, column, shares[column], limit)
             narrowed = _narrow(narrowed, brackets, keys, column, len(shares[column]))
         else:
             narrowed = narrowed.withColumn(f"_narrow_{column}", F.col(column))
@@ -51,7 +57,7 @@ def summarise(rows: DataFrame, keys: Sequence[str], **figures: Column | Quantile
         if not isinstance(figure, Quantile):
             return figure
         wanted = shares[figure.column]
-        return F.percentile(f"_narrow_{figure.column}", wanted)[wanted.index(figure.share)]
+        return F.percentile(f"_narrow_{figure.column}", wanted, weight)[wanted.index(figure.share)]
 
     return narrowed.groupBy(*keys).agg(*(aggregate(figure).alias(name) for name, figure in figures.items()))
 
@@ -59,11 +65,11 @@ def summarise(rows: DataFrame, keys: Sequence[str], **figures: Column | Quantile
 def _brackets(rows: DataFrame, large: HotKeys, column: str, shares: Sequence[float], limit: int) -> DataFrame:
     """For each group with over ``limit`` values, two of them that enclose each quantile."""
     keys = large.keys
-    values = rows.where(large.is_hot()).select(*keys, column).dropna(subset=[column])
+    values = rows.where(large.is_hot()).select(*keys, column, "_weight").dropna(subset=[column])
     slices = (
         slice_hot_keys(values, large, F.col(column))
         .groupBy(*keys, SLICE)
-        .agg(F.count("*").alias("_size"), F.min(column).alias("_least"), F.max(column).alias("_greatest"))
+        .agg(F.sum("_weight").alias("_size"), F.min(column).alias("_least"), F.max(column).alias("_greatest"))
     )
     group = Window.partitionBy(*keys)
     ranked = slices.withColumns(

@@ -38,6 +38,7 @@ SALE_FIELDS = (
 )
 
 SALE_COLUMNS = tuple(field.name for field in SALE_FIELDS)
+TEXT_COLUMNS = tuple(field.name for field in SALE_FIELDS if field.type == "string")
 SALE_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in SALE_FIELDS)
 
 # Where a line of an archive came from. Sorting by these columns gives the reading order.

@@ -14,7 +14,8 @@ CONCURRENT_JOBS = 4
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Streams remember every id that they have delivered, which belongs on disk and not on the heap.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # State that no watermark trims belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

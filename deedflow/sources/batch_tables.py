@@ -15,7 +15,7 @@ from deedflow.scaling.joins import fits_broadcast
 from deedflow.sources.storage import empty_table, finished_partitions, replacing
 
 
-@dataclass(frozen=True)
+@dataclass
 class BatchTable:
     """A table of the rows of all batches. Reading adds the column ``batch``."""
 

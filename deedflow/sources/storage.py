@@ -20,7 +20,7 @@ _SUCCESS_MARK = "_SUCCESS"
 
 
 def _locate(context: SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
-    located = context._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(context._jsc.hadoopConfiguration()), located
 
 
@@ -77,6 +77,16 @@ def report_figures(spark: SparkSession, path: str, figures: Mapping[str, float |
     write_note(spark, path, text + "\n")
 
 
+@cache
+def _own_folder(context: SparkContext, parent: str) -> str:
+    """A folder that this application makes under a name of its own, and that goes when the application ends."""
+    folder = f"{parent}/deedflow-{uuid.uuid4().hex}"
+    file_system, located = _locate(context, folder)
+    file_system.mkdirs(located)
+    file_system.deleteOnExit(located)
+    return folder
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
@@ -84,22 +94,13 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="deedflow-"))
+        context.setCheckpointDir(shared or _own_folder(context, f"file:{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 
-@cache
-def _scratch_root(context: SparkContext, checkpoint_folder: str) -> str:
-    root = f"{checkpoint_folder}/scratch-{uuid.uuid4().hex}"
-    file_system, located = _locate(context, root)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
-    return root
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in shared storage. It lies in a folder that this application makes, and removes when it ends."""
-    return f"{_scratch_root(spark.sparkContext, _checkpoint_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new path in shared storage, for files that are needed only while the application runs."""
+    return f"{_own_folder(spark.sparkContext, _checkpoint_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

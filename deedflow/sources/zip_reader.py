@@ -15,7 +15,17 @@ BLOCK_BYTES = 1 << 20
 IN_MEMORY_BYTES = 64 << 20
 
 # The ways in which the standard library reports a malformed, encrypted or unsupported ZIP.
-_DAMAGE = (BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, ValueError, RuntimeError, OverflowError)
+_DAMAGE = (
+    BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 
 class Block(NamedTuple):

@@ -4,13 +4,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from deedflow.operators.prices import is_outlier, spread_of, z_score
 from deedflow.operators.saved_searches import match_searches
 from deedflow.operators.search import CRITERIA, fill_missing
 from deedflow.scaling.joins import lookup_join
 from deedflow.sources.batch_tables import BatchTable
-from deedflow.streaming.job import StreamJob, first_deliveries
+from deedflow.streaming.job import StreamJob, not_yet_landed
+
+_SEARCH_ALERT_SCHEMA = (
+    "search_id bigint, feed_id bigint, release_date date, locality string, contract_date date, purchase_price double"
+)
+_OUTLIER_ALERT_SCHEMA = "feed_id bigint, locality string, purchase_price double, baseline_sales bigint, z_score double"
+_BASELINE_SCHEMA = "locality string, baseline_sales bigint, spread struct<mean double, deviation double>"
 
 
 class SearchAlerts(StreamJob):
@@ -19,18 +26,15 @@ class SearchAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, searches: DataFrame) -> None:
         super().__init__(spark, folder)
         self._searches = searches
-        self.alerts = BatchTable(
-            spark,
-            f"{folder}/alerts",
-            "search_id bigint, feed_id bigint, release_date date, locality string, contract_date date, purchase_price double",
-        )
+        self.alerts = BatchTable(spark, f"{folder}/alerts", _SEARCH_ALERT_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         searched = dict.fromkeys(criterion.column for criterion in CRITERIA)
-        return first_deliveries(stream.select("feed_id", "release_date", *searched))
+        return stream.select("feed_id", "release_date", *searched)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.alerts.write(batch, match_searches(rows, self._searches, sale_id="feed_id"))
+        new = not_yet_landed(rows, batch, self.alerts)
+        self.alerts.write(batch, match_searches(new, self._searches, sale_id="feed_id"))
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("batch")
@@ -44,22 +48,23 @@ class OutlierAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, since: date) -> None:
         super().__init__(spark, folder)
-        self.alerts = BatchTable(
-            spark, f"{folder}/alerts", "feed_id bigint, locality string, purchase_price double, baseline_sales bigint, z_score double"
-        )
-        self._baselines = BatchTable(
-            spark, f"{folder}/baselines", "locality string, baseline_sales bigint, spread struct<mean double, deviation double>"
-        )
+        self.alerts = BatchTable(spark, f"{folder}/alerts", _OUTLIER_ALERT_SCHEMA)
+        self._baselines = BatchTable(spark, f"{folder}/baselines", _BASELINE_SCHEMA)
+        self._recent_sales = fill_missing(history.where(F.col("contract_date") >= since))
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         if not self._baselines.batches():
-            recent = fill_missing(history.where(F.col("contract_date") >= since)).groupBy("locality")
-            self._baselines.write(0, recent.agg(F.count("*").alias("baseline_sales"), spread_of("purchase_price").alias("spread")))
+            figures = F.count("*").alias("baseline_sales"), spread_of("purchase_price").alias("spread")
+            self._baselines.write(0, self._recent_sales.groupBy("locality").agg(*figures))
+        return super().start(stream, every)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(fill_missing(stream.select("feed_id", "locality", "purchase_price")))
+        return fill_missing(stream.select("feed_id", "locality", "purchase_price"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         placed = lookup_join(rows, self._baselines.read_last(), ["locality"], "inner", spread_by=["feed_id"])
-        self.alerts.write(batch, placed.withColumn("z_score", z_score("purchase_price", F.col("spread"))).where(is_outlier()))
+        scored = placed.withColumn("z_score", z_score("purchase_price", F.col("spread"))).drop("spread")
+        self.alerts.write(batch, not_yet_landed(scored.where(is_outlier()), batch, self.alerts))
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("batch")

@@ -10,7 +10,8 @@ from deedflow.schema import LEGAL_KEY, LINE_ORIGIN, LINE_ORIGIN_SCHEMA, SALE_SCH
 from deedflow.session import run_together
 from deedflow.sources.archives import REJECTS_SCHEMA, block_lines, block_rejects, unpack
 from deedflow.sources.batch_tables import BatchTable
-from deedflow.streaming.job import StreamJob, first_deliveries
+from deedflow.sources.storage import checkpointed
+from deedflow.streaming.job import StreamJob, not_yet_landed
 
 
 class ArchiveIngest(StreamJob):
@@ -47,11 +48,12 @@ class LegalJoin(StreamJob):
         self._sales.add(batch, rows, lambda records: records.where("layout = 'current'"))
 
     def result(self) -> DataFrame:
-        return self._sales.read().selectExpr("line_id", *LEGAL_KEY, "legal_line.line_id AS legal_line_id", "legal_description")
+        sales = self._sales.read().withColumn("legal_line_id", F.col("legal_line.line_id"))
+        return sales.select("line_id", *LEGAL_KEY, "legal_line_id", "legal_description")
 
 
 class FeedLanding(StreamJob):
-    """Lands each feed row once: in ``accepted``, or in ``quarantine`` if its contract date is missing or cannot be right."""
+    """Lands each feed row once: in ``accepted``, or in ``quarantine`` if its contract date is missing or impossible."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -61,15 +63,12 @@ class FeedLanding(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         fault = DateRules(run_date=F.col("release_date")).fault()
-        return first_deliveries(stream).withColumn("status", F.coalesce(fault, F.lit("accepted")))
+        return stream.withColumn("status", F.coalesce(fault, F.lit("accepted")))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            self.accepted.write(batch, rows.where("status = 'accepted'"))
-            self.quarantine.write(batch, rows.where("status <> 'accepted'"))
-        finally:
-            rows.unpersist()
+        new = checkpointed(not_yet_landed(rows, batch, self.accepted, self.quarantine))
+        self.accepted.write(batch, new.where("status = 'accepted'"))
+        self.quarantine.write(batch, new.where("status <> 'accepted'"))
 
     def result(self) -> DataFrame:
         return self.accepted.read().unionByName(self.quarantine.read()).drop("batch")

@@ -1,10 +1,16 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from deedflow.scaling.joins import lookup_join
+from deedflow.sources.batch_tables import BatchTable
+from deedflow.sources.storage import checkpointed
+
 
 class StreamJob(ABC):
     """A stream that keeps tables in ``folder`` current. Its checkpoint lies there too.
@@ -43,6 +49,18 @@ class StreamJob(ABC):
         return self.result()
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Drop redelivered feed rows. They may come any time later, so there is no watermark and every id is kept."""
-    return feed.dropDuplicates(["feed_id"])
+def not_yet_landed(rows: DataFrame, batch: int, *tables: BatchTable) -> DataFrame:
+    """One copy of each feed row of a batch whose ``feed_id`` is in no earlier batch of ``tables``.
+
+    A row may be delivered again at any time, so no watermark could ever let a state store forget an id. The tables
+    hold those ids already, and only the parts of them within the batch's range of ids are read.
+    """
+    arrivals = rows.distinct()
+    earlier = [table.read(batches).select("feed_id") for table in tables if (batches := table.batches(before=batch))]
+    if not earlier:
+        return arrivals
+    arrivals = checkpointed(arrivals)
+    [(least, greatest)] = arrivals.agg(F.min("feed_id"), F.max("feed_id")).collect()
+    in_range = reduce(DataFrame.union, earlier).where(F.col("feed_id").between(least, greatest))
+    landed = lookup_join(in_range, arrivals.select("feed_id"), ["feed_id"], "left_semi", spread_by=["feed_id"])
+    return arrivals.join(landed, "feed_id", "left_anti")

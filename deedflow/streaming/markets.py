@@ -1,5 +1,9 @@
 """Streams that keep market figures current as the weekly feed arrives, late rows and corrections included."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +14,7 @@ from deedflow.plans.merged_sales import MergedSales
 from deedflow.plans.monthly_market import MARKET_COLUMNS, MonthlyMarket
 from deedflow.scaling.ordered import first_rows
 from deedflow.sources.batch_tables import BatchTable
-from deedflow.streaming.job import StreamJob, first_deliveries
+from deedflow.streaming.job import StreamJob
 
 
 class MarketStream(StreamJob):
@@ -42,8 +46,8 @@ class LocalityTrend(StreamJob):
         self._trends = BatchTable(
             spark,
             f"{folder}/trends",
-            "locality string, n_window int, window_start date, window_end date, latest_feed_id bigint, trend_price double, "
-            "sales array<struct<contract_date date, feed_id bigint, purchase_price double>>",
+            """locality string, n_window int, window_start date, window_end date, latest_feed_id bigint,
+            trend_price double, sales array<struct<contract_date date, feed_id bigint, purchase_price double>>""",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -68,10 +72,17 @@ class LocalityTrend(StreamJob):
         return self._trends.read_last().drop("sales")
 
 
+def _drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a row's copies before the shuffle, which a stream's ``dropDuplicates`` does not do by itself."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["feed_id"], return_index=True)[1])
+
+
 class LateReports(StreamJob):
     """Counts the rows published, and those published late, in four-week windows that start on every Monday.
 
-    There are only 52 windows a year, so all stay open for late rows and each batch writes them all.
+    There is no watermark: the state keeps every feed id, and all windows stay open for late rows. With only 52
+    windows a year, each batch writes them all.
     """
 
     output_mode = "complete"
@@ -86,11 +97,14 @@ class LateReports(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         lags = stream.selectExpr(
-            "feed_id", "CAST(release_date AS timestamp_ntz) AS released", "datediff(release_date, contract_date) AS lag_days"
+            "feed_id",
+            "CAST(release_date AS timestamp_ntz) AS released",
+            "datediff(release_date, contract_date) AS lag_days",
         )
         # Windows are counted from 1970-01-01, a Thursday.
         four_weeks = F.window("released", windowDuration="28 days", slideDuration="7 days", startTime="4 days")
-        counts = first_deliveries(lags).groupBy(four_weeks).agg(
+        once = lags.mapInArrow(_drop_local_copies, lags.schema).dropDuplicates(["feed_id"])
+        counts = once.groupBy(four_weeks).agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.isnull("lag_days")).alias("n_undated"),
             F.count_if(F.col("lag_days") > REPORTING_DELAY_DAYS).alias("n_late"),

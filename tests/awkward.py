@@ -16,6 +16,8 @@ TRICKY_TEXT = ["", " padded ", '"The Sheds"', 'a","b', '"', "back\\", '\\"', "No
 BAD_NUMBERS = ["", "1,250,000", "12d", "NaN", "Infinity", "1e999", "0x10", "١٢", ".", "1 2", "-"]
 ODD_NUMBERS = [".5", "640.", "+7", "-3", "1e3", "2771.0", "2771.5", "3000000000", "0", "1E-2"]
 BAD_DATES = ["", "20230230", "2023011", "2023-01-05", "00000101", "20231301", "٢٠٢٣٠١٠١", "31/02/1995", "1/1/95"]
+ODD_PRICES = [0.0, None, -1.5, 5e4, 5e6] * 4 + [12345678.25, 9e7]
+TRAILERS = ["Z;", "Z;9;2;", "Z;9; 2", "Z;1;" + "9" * 19]
 EDGE_DATES = ["19891231", "19900101", "20240304", "20240305", "20240229", "99991231"]
 
 
@@ -46,7 +48,7 @@ def _sale(rng):
         "area_type": rng.choice(["M", "H", None]),
         "contract_date": _mostly(rng, day, [day] * 20 + [date(1989, 12, 31), date(1990, 1, 1)]),
         "settlement_date": _mostly(rng, after, [None]),
-        "purchase_price": _mostly(rng, rng.randrange(200, 900) * 1000.0, [0.0, None, -1.5, 5e4, 5e6] * 4 + [12345678.25, 9e7]),
+        "purchase_price": _mostly(rng, rng.randrange(200, 900) * 1000.0, ODD_PRICES),
         "zoning": _hot(rng, "R2", "R2", "A", "B2", "r2", "None", "", None),
         "nature_of_property": rng.choice(["R", "V", None]),
         "primary_purpose": _hot(rng, "Residence", "Vacant Land", "Shop", "Service Stations", "", None),
@@ -95,7 +97,7 @@ def _raw_line(rng):
     archived = [key[0], tag, "x", key[1], "", *place, day_first, price, rng.choice(["LOT 8", ""]), *area, "", "", "A"]
     sale = rng.choice([current] * 6 + [archived] * 3 + [current[:-1], archived[:-1], archived + [""] * 7])
     legal = [*map(pad, key), "x", pad(rng.choice(["", "LOT 1 ", f"PLAN {rng.randrange(99)}"]))]
-    other = ["", "B", "B;", "C;", "b;1;2", f"{BOM}B;1", "A;HEAD", "D;1;2;3;4;5", "Z;", "Z;9;2;", "Z;9; 2", "Z;1;" + "9" * 19]
+    other = ["", "B", "B;", "C;", "b;1;2", f"{BOM}B;1", "A;HEAD", "D;1;2;3;4;5", *TRAILERS]
     return rng.choice(
         [";".join(["B", *map(pad, sale)])] * 5
         + [";".join(["C", *_mostly(rng, legal, [legal[:-1], [*legal, ""]])])] * 4
@@ -111,7 +113,7 @@ def _dat_lines(rng):
     # Members are read side by side, so the ids of one member's lines are not consecutive.
     placed.sort(key=lambda entry: entry[1] + 20 * entry[0])
     rows = [
-        {"line_id": 5 * order, "source_path": f"data/{2020 + number % 3}.zip", "member_no": number, "line_no": at, "line": line}
+        dict(line_id=5 * order, source_path=f"data/{2020 + number % 3}.zip", member_no=number, line_no=at, line=line)
         for order, (number, at, line) in enumerate(placed)
     ]
     return rng.sample(rows, len(rows))
@@ -124,9 +126,11 @@ def _export_lines(rng, history):
     lines = [quoted(field.header for field in SALE_FIELDS)] * 2
     for sale in history:
         edit = rng.choice([*BAD_NUMBERS, *ODD_NUMBERS, " 5", "2023-02-30", "2023-1-5", "2023-01-05 ", "0000-01-01"])
-        edited = sale | _mostly(rng, {}, [{name: edit} for name in ("post_code", "area", "purchase_price", "contract_date")])
+        edits = [{name: edit} for name in ("post_code", "area", "purchase_price", "contract_date")]
+        edited = sale | _mostly(rng, {}, edits)
         line = quoted(edited[name] for name in SALE_COLUMNS)
-        lines.append(_mostly(rng, line, ["", line[:-1], line[:60], line + ',""', line + " ", line.replace('"', "", 2), "x" + line]))
+        malformed = ["", line[:-1], line[:60], line + ',""', line + " ", line.replace('"', "", 2), "x" + line]
+        lines.append(_mostly(rng, line, malformed))
     return [{"line_id": at, "file_name": "export.csv", "line_no": at, "line": line} for at, line in enumerate(lines, 1)]
 
 
@@ -149,10 +153,16 @@ def _archives(rng):
         "north/20231016.zip": zip_of({"w.dat": week + member()}),
         "north/20231023.zip": b"",
         "north/20231332.zip": zip_of({"w.dat": week}),
-        "north/2022.Zip": zip_of({"sub/a.dat": member(), "notes.txt": b"\xff", "w.ZIP": deep, "empty.dat": b"", "e.dat": b"\n\n"}),
-        "north/2021.zip": zip_of({f"{at}.dat": member(60) for at in range(4)} | {"x.zip": b"junk", "last.dat": member(400)}),
+        "north/2022.Zip": zip_of(
+            {"sub/a.dat": member(), "notes.txt": b"\xff", "w.ZIP": deep, "empty.dat": b"", "e.dat": b"\n\n"}
+        ),
+        "north/2021.zip": zip_of(
+            {f"{at}.dat": member(60) for at in range(4)} | {"x.zip": b"junk", "last.dat": member(400)}
+        ),
         "north/2020.zip": with_wrong_checksum({"first.dat": not_utf8, "bad.dat": b"MARKER\xff", "last.dat": member()}),
-        "north/2019.zip": zip_of({"w.zip": with_wrong_checksum({"a.dat": member(), "b.dat": b"MARKER"}), "c.dat": member()}),
+        "north/2019.zip": zip_of(
+            {"w.zip": with_wrong_checksum({"a.dat": member(), "b.dat": b"MARKER"}), "c.dat": member()}
+        ),
         "north/2018.zip": with_wrong_checksum({"notes.txt": b"MARKER", "a.dat": f"{BOM}B;1\nend".encode()}),
         "north/2017.zip": zip_of({"a.dat": member()})[:200],
         "north/2016.zip": zip_of({}),

@@ -84,7 +84,8 @@ def test_areas_are_drawn_towards_their_median(spark):
 
 
 def test_an_even_count_averages_the_middle_two(spark):
-    assert_same_rows(daily_medians(sales_of(spark, purchase_price=[100.0, 201.0], contract_date=DAY)), [(DAY, 2, 150.5)])
+    sales = sales_of(spark, purchase_price=[100.0, 201.0], contract_date=DAY)
+    assert_same_rows(daily_medians(sales), [(DAY, 2, 150.5)])
 
 
 def test_the_trend_starts_with_the_45th_sale(spark, both_routes):

@@ -4,9 +4,9 @@ import io
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from datetime import date
 from zipfile import ZipFile
 
+import pandas as pd
 import pytest
 
 from deedflow.queries import downloads, jobs, streams
@@ -66,7 +66,7 @@ class Folders:
     def __init__(self, data_dir):
         self.data_dir = data_dir
         self.tables = duckdb_over(data_dir)
-        listed = f"SELECT source_path, content FROM release_archives SEMI JOIN ({downloads.ARCHIVE_SCAN_SQL}) USING (source_path)"
+        listed = f"SELECT source_path, content FROM release_archives NATURAL JOIN ({downloads.ARCHIVE_SCAN_SQL})"
         self.archives = {path: _unpack(content) for path, content in sorted(self.tables.sql(listed).fetchall())}
 
     def lines(self, paths=None, outer_suffix=""):
@@ -103,7 +103,8 @@ def test_lines(spark, folders, query, outer_suffix):
 def test_rejects(spark, folders):
     wanted = []
     for path, archive in folders.archives.items():
-        wanted += [(path, at, "bad_encoding", entry) for at, (entry, lines) in enumerate(archive.members) if lines is None]
+        skipped = [(at, entry) for at, (entry, lines) in enumerate(archive.members) if lines is None]
+        wanted += [(path, at, "bad_encoding", entry) for at, entry in skipped]
         wanted += [(path, len(archive.members), *archive.damage)] if archive.damage else []
     assert_same_rows(downloads.ingest_rejects(spark, folders.data_dir).drop("detail"), wanted)
 
@@ -113,14 +114,19 @@ def test_inventory(spark, folders):
     for path, size in folders.tables.sql("SELECT source_path, size_bytes FROM release_archives").fetchall():
         archive = folders.archives.get(path, Unpacked())
         decoded = sum(lines is not None for _, lines in archive.members)
-        states = {"ignored": path not in folders.archives, "damaged": archive.damage, "partial": decoded < len(archive.members)}
+        applies = {
+            "ignored": path not in folders.archives,
+            "damaged": archive.damage,
+            "partial": decoded < len(archive.members),
+        }
+        status = next(filter(applies.get, applies), "ok")
         tags = Counter(line[:2] for line in archive.lines())
-        wanted.append((path, next(filter(states.get, states), "ok"), size, decoded, tags.total(), tags["B;"], tags["C;"]))
+        wanted.append((path, status, size, decoded, tags.total(), tags["B;"], tags["C;"]))
     assert_same_rows(downloads.archive_inventory(spark, folders.data_dir), wanted)
 
 
 def test_superseded_weeklies(spark, folders):
-    days = {f"{date.fromordinal(day):%Y%m%d}" for day in range(date(2020, 1, 1).toordinal(), date(2025, 1, 1).toordinal())}
+    days = set(pd.date_range("1989-01-01", "2024-12-31").strftime("%Y%m%d"))
     wanted = []
     for path, archive in folders.archives.items():
         yearly = [other for name, other in folders.archives.items() if name[:-4] == path[:-8]]
@@ -138,14 +144,16 @@ def test_extraction(spark, folders, query):
 
 def test_refresh_reports_on_due_releases_only(spark, folders):
     due = [path for path, _ in folders.tables.sql(downloads.RELEASE_SELECT_SQL).fetchall()]
-    series = monthly_trend_sql(f"SELECT {FILLED_COLUMNS_SQL} FROM (FROM ({CONFORM_SCHEMA_SQL}) WHERE {BUYER_CONDITION_SQL})")
+    kept = f"FROM ({CONFORM_SCHEMA_SQL}) WHERE {BUYER_CONDITION_SQL}"
+    series = monthly_trend_sql(f"SELECT {FILLED_COLUMNS_SQL} FROM ({kept})")
     assert_same_rows(jobs.refresh_and_report(spark, folders.data_dir), folders.over_lines(series, due))
 
 
 def test_incremental_extraction_ends_as_a_full_one(spark, folders):
     yields = f"""
         SELECT source_path, if(modified_at < TIMESTAMPTZ '2024-01-01 00:00:00+00', 1, 2) AS run_no,
-            coalesce(any_value(n_lines), 0) AS n_lines, count(line_no) AS n_sales, count(legal_description) AS n_described,
+            coalesce(any_value(n_lines), 0) AS n_lines, count(line_no) AS n_sales,
+            count(legal_description) AS n_described,
             coalesce(sum(length(legal_description)), 0)::BIGINT AS legal_chars
         FROM release_archives SEMI JOIN ({downloads.ARCHIVE_SCAN_SQL}) USING (source_path)
         LEFT JOIN (SELECT source_path, count(*) AS n_lines FROM dat_lines GROUP BY ALL) USING (source_path)

@@ -29,7 +29,8 @@ def test_price_quantiles_are_within_one_percent_in_rank(spark, data_dir):
         SELECT locality, contract_year, list(purchase_price ORDER BY purchase_price) FROM ({DATED_SQL})
         WHERE locality IS NOT NULL GROUP BY CUBE (locality, contract_year) HAVING count(*) > 0
     """)
-    found = {(row.locality, row.contract_year): row for row in estimates.approx_price_quantiles(spark, data_dir).collect()}
+    rows = estimates.approx_price_quantiles(spark, data_dir).collect()
+    found = {(row.locality, row.contract_year): row for row in rows}
     for locality, year, prices in groups.fetchall():
         row, size = found.pop((locality, year)), len(prices)
         level = "_".join(name for name, key in (("locality", locality), ("year", year)) if key is not None)
@@ -42,8 +43,8 @@ def test_price_quantiles_are_within_one_percent_in_rank(spark, data_dir):
 
 def test_distinct_properties_are_close(spark, data_dir):
     exact = duckdb_over(data_dir).sql(f"""
-        SELECT locality, contract_year, count(*), count(DISTINCT property_id), list_unique(flatten(list(list(property_id))
-            OVER (PARTITION BY locality ORDER BY contract_year RANGE 4 PRECEDING)))
+        SELECT locality, contract_year, count(*), count(DISTINCT property_id), list_unique(flatten(
+            list(list(property_id)) OVER (PARTITION BY locality ORDER BY contract_year RANGE 4 PRECEDING)))
         FROM ({DATED_SQL}) WHERE locality IS NOT NULL AND property_id IS NOT NULL GROUP BY 1, 2
     """)
     found = {row[:2]: row[2:] for row in estimates.approx_distinct_properties(spark, data_dir).collect()}
@@ -84,12 +85,13 @@ def test_nearest_comparables_are_the_true_nearest(spark, data_dir):
     tables.sql(f"""
         CREATE TABLE pairs AS
         SELECT feed_id, sale_id,
-            sqrt((ln(subject.area / past.area) / 0.2) ^ 2 + ((subject.contract_date - past.contract_date) / 365) ^ 2) AS distance,
+            sqrt((ln(subject.area / past.area) / 0.2) ^ 2 + ((subject.contract_date - past.contract_date) / 365) ^ 2)
+                AS distance,
             past.purchase_price AS comparable_price
         FROM (SELECT DISTINCT * FROM weekly_feed WHERE area > 0 AND contract_date IS NOT NULL) AS subject
         JOIN (FROM ({PRICED_SALES_SQL}) WHERE area > 0) AS past USING (locality)
     """)
-    nearest = "SELECT feed_id, distance FROM pairs QUALIFY row_number() OVER (PARTITION BY feed_id ORDER BY distance) <= 5"
+    nearest = "SELECT feed_id, unnest(min(distance, 5)) AS distance FROM pairs GROUP BY feed_id"
     assert_same_rows(tables.sql("SELECT feed_id, distance FROM found"), tables.sql(nearest))
     assert_same_rows(tables.sql("FROM found"), tables.sql("FROM pairs SEMI JOIN found USING (feed_id, sale_id)"))
 
@@ -120,4 +122,5 @@ def test_the_repeat_sales_index_is_the_least_squares_fit(spark, data_dir):
 def test_years_not_connected_to_the_first_have_no_index(spark):
     days = [pd.Timestamp(year, 1, 1).date() for year in (2000, 2003, 2001, 2002)]
     sales = sales_of(spark, property_id=["a", "a", "b", "b"], contract_date=days, purchase_price=[1.0, 2.0, 1.0, 3.0])
-    assert_same_rows(fit_repeat_sales_index(sales), [(2000, 1, 100.0), (2001, 1, None), (2002, 1, None), (2003, 1, 200.0)])
+    wanted = [(2000, 1, 100.0), (2001, 1, None), (2002, 1, None), (2003, 1, 200.0)]
+    assert_same_rows(fit_repeat_sales_index(sales), wanted)

@@ -51,7 +51,8 @@ def test_slips_are_merged_and_different_places_are_not(spark, both_routes):
     localities, streets, post_codes, meant = map(list, zip(*rows))
     sales = sales_of(spark, locality=localities, street_name=streets, post_code=post_codes)
     respelt = respell_addresses(sales, checkpointed(canonical_spellings(sales)))
-    assert_same_rows(respelt.select("sale_id", "locality", "street_name"), [(at, *to) for at, to in enumerate(meant, 1)])
+    wanted = [(sale_id, *address) for sale_id, address in enumerate(meant, 1)]
+    assert_same_rows(respelt.select("sale_id", "locality", "street_name"), wanted)
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
@@ -60,8 +61,8 @@ def test_every_written_address_is_mapped_once(spark, request, tables):
     mapped = canonical_addresses(spark, data_dir).where(
         "isnull(locality) = isnull(canonical_locality) AND isnull(street_name) = isnull(canonical_street)"
     )
-    written = duckdb_over(data_dir).sql("SELECT locality, street_name, count(*) AS n_sales FROM sale_history GROUP BY ALL")
-    assert_same_rows(mapped.select("locality", "street_name", "n_sales"), written)
+    written = "SELECT locality, street_name, count(*) AS n_sales FROM sale_history GROUP BY ALL"
+    assert_same_rows(mapped.select("locality", "street_name", "n_sales"), duckdb_over(data_dir).sql(written))
 
 
 def test_both_forms_of_description_give_the_same_parcel_ids(spark):
@@ -79,5 +80,7 @@ def test_a_very_long_description_is_read_to_its_end(spark):
 
 def test_every_ordinary_description_is_understood(spark, medium_dir):
     counts = legal_description_parcels(spark, medium_dir).groupBy("sale_id").agg(F.count("parcel_id").alias("lots"))
-    wanted = "SELECT sale_id, len(regexp_split_to_array(legal_description, '[,&]')) AS lots FROM sale_history WHERE lots > 0"
+    wanted = """
+        SELECT sale_id, len(regexp_split_to_array(legal_description, '[,&]')) AS lots FROM sale_history WHERE lots > 0
+    """
     assert_same_rows(counts, duckdb_over(medium_dir).sql(wanted))

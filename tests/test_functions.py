@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from deedflow.functions.calendar import due_releases, provisional_cutoff
-from deedflow.functions.coercion import day_first_to_compact, from_compact_date, from_iso_date, to_number, to_whole_number
+from deedflow.functions.coercion import (
+    day_first_to_compact,
+    from_compact_date,
+    from_iso_date,
+    to_number,
+    to_whole_number,
+)
 from deedflow.functions.text import WHITE_SPACE, strip, title_case
 from tests.awkward import BOM
 
@@ -66,7 +72,8 @@ def test_conversions_are_strict(spark, convert, valid, invalid):
 
 def test_only_real_day_first_dates_are_rewritten(spark):
     others = ["31/02/1995", "5/3/95", "5/3/0000", "19950305", "", None]
-    assert evaluate(spark, day_first_to_compact, ["5/3/1995", "05/03/0995", *others]) == ["19950305", "09950305", *others]
+    rewritten = evaluate(spark, day_first_to_compact, ["5/3/1995", "05/03/0995", *others])
+    assert rewritten == ["19950305", "09950305", *others]
 
 
 @pytest.mark.parametrize(

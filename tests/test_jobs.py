@@ -17,7 +17,6 @@ from deedflow.plans.merged_sales import MergedSales, split_releases
 from deedflow.plans.monthly_market import MonthlyMarket
 from deedflow.queries.presets import DATE_RULES, RUN_DATE
 from deedflow.queries.stored import UPSERT_WEEKLY_FEED_SQL, locality_months_sql
-from deedflow.sources.batch_tables import BatchTable
 from deedflow.sources.sales_csv import read_sales_csv
 from deedflow.sources.snapshots import read_latest_snapshot, snapshot_dates
 from deedflow.sources.tables import read_table
@@ -88,7 +87,12 @@ def test_the_report_writes_every_view(spark, tmp_path):
 
 
 def test_refresh_goes_on_after_a_stop_in_any_stage(spark, tmp_path, monkeypatch):
-    stages = [(refresh_job, "stage_releases"), (Extraction, "run"), (refresh_job, "publish_snapshot"), (refresh_job, "report_area")]
+    stages = [
+        (refresh_job, "stage_releases"),
+        (Extraction, "run"),
+        (refresh_job, "publish_snapshot"),
+        (refresh_job, "report_area"),
+    ]
     started = []
 
     def stopping_once(name, run_stage):
@@ -118,15 +122,19 @@ def test_refresh_goes_on_after_a_stop_in_any_stage(spark, tmp_path, monkeypatch)
 
 
 def test_incremental_runs_survive_a_stop_and_unpack_each_archive_once(spark, tmp_path, monkeypatch):
-    first = {"m/2021.zip": archive(sale_line(1), legal_line(1, "OLD"), sale_line(2), legal_line(2, "STAYS"), legal_line(3, "EARLY"))}
-    later = {"z/2022.zip": archive(legal_line(1, "NEW"), sale_line(3)), "a/2020.zip": archive(legal_line(2, "LOSES")), "a/1.zip": b""}
+    descriptions = legal_line(1, "OLD"), legal_line(2, "STAYS"), legal_line(3, "EARLY")
+    first = {"m/2021.zip": archive(sale_line(1), sale_line(2), *descriptions)}
+    later = {
+        "z/2022.zip": archive(legal_line(1, "NEW"), sale_line(3)),
+        "a/2020.zip": archive(legal_line(2, "LOSES")),
+        "a/2019.zip": b"",
+    }
     all_files = files_of(spark, first | later)
     extraction = incremental.IncrementalExtraction(spark, str(tmp_path))
     assert extraction.run(files_of(spark, first), DATE_RULES) == 1
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        write = BatchTable.write
-        patch.setattr(BatchTable, "write", lambda table, *batch: stop() if table is extraction.manifest else write(table, *batch))
+        patch.setattr(extraction.manifest, "write", stop)
         extraction.run(all_files, DATE_RULES)
     assert column(extraction.sales(), "legal_description", "property_id") == ["OLD", "STAYS"]
 

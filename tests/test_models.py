@@ -31,8 +31,9 @@ def test_fair_prices_beat_the_last_median_and_ignore_the_asked_prices(spark, med
     feed = read_table(spark, medium_dir, "weekly_feed")
     prices = price_new_sales(history, feed, f"{tmp_path}/a", 2023)
     scored = prices.where("purchase_price > 0").toPandas()
-    [(last_median,)] = history.where("year(contract_date) = 2023 AND purchase_price > 0").agg(F.median("purchase_price")).collect()
-    error, baseline = (median_log_error(guess, scored.purchase_price) for guess in (scored.predicted_price, last_median))
+    last_median = history.where("year(contract_date) = 2023 AND purchase_price > 0").toPandas().purchase_price.median()
+    error = median_log_error(scored.predicted_price, scored.purchase_price)
+    baseline = median_log_error(last_median, scored.purchase_price)
     assert error <= 0.7 * baseline
     reported = json.loads((tmp_path / "a/errors.json").read_text())
     assert reported == pytest.approx({"n_scored": len(scored), "model_error": error, "baseline_error": baseline})
@@ -78,15 +79,21 @@ def test_the_forecast_beats_repeating_the_last_month(spark, medium_dir, history)
         SELECT locality, last_day(contract_date) AS month_end, median(purchase_price) AS actual_median
         FROM ({PRICED_SALES_SQL}) WHERE locality IS NOT NULL GROUP BY ALL
     """
-    last_known = f"SELECT locality, arg_max(actual_median, month_end) AS repeated FROM ({months}) WHERE month_end <= '2022-06-30' GROUP BY 1"
+    last_known = f"""
+        SELECT locality, arg_max(actual_median, month_end) AS repeated
+        FROM ({months}) WHERE month_end <= '2022-06-30' GROUP BY locality
+    """
+    followed = f"""
+        FROM ({months}) SEMI JOIN ({last_known}) USING (locality) WHERE month_end BETWEEN '2022-07-31' AND '2023-06-30'
+    """
     tables = duckdb_over(medium_dir)
-    followed = f"FROM ({months}) SEMI JOIN ({last_known}) USING (locality) WHERE month_end BETWEEN '2022-07-31' AND '2023-06-30'"
     assert_same_rows(found.drop("forecast_price").dropna(), tables.sql(followed))
 
     rows = found.toPandas().merge(tables.sql(last_known).df(), how="outer")
     assert set(rows.groupby("locality").forecast_price.count()) == {12}
     rows = rows.dropna()
-    assert median_log_error(rows.forecast_price, rows.actual_median) <= 0.95 * median_log_error(rows.repeated, rows.actual_median)
+    error, baseline = (median_log_error(guess, rows.actual_median) for guess in (rows.forecast_price, rows.repeated))
+    assert error <= 0.95 * baseline
 
     known = history.where(F.col("contract_date") <= estimates.FORECAST_ORIGIN)
     assert_same_rows(forecast_medians(known, estimates.FORECAST_ORIGIN), found.drop("actual_median"))
@@ -95,7 +102,8 @@ def test_the_forecast_beats_repeating_the_last_month(spark, medium_dir, history)
 def test_the_nowcast_closes_most_of_the_gap_without_later_rows(spark, medium_dir, history):
     found = estimates.provisional_volume_nowcast(spark, medium_dir)
     counts = duckdb_over(medium_dir).sql(f"""
-        SELECT last_day(contract_date) AS month_end, count(*) FILTER (year(published) <= 2019) AS n_known, count(*) AS n_final
+        SELECT last_day(contract_date) AS month_end, count(*) FILTER (year(published) <= 2019) AS n_known,
+            count(*) AS n_final
         FROM ({PUBLISHED_SALES_SQL}) WHERE contract_date BETWEEN '2019-07-01' AND '2019-12-31' GROUP BY ALL
     """)
     assert_same_rows(found.drop("n_estimated"), counts)
@@ -108,7 +116,8 @@ def test_the_nowcast_closes_most_of_the_gap_without_later_rows(spark, medium_dir
 def test_planted_gifts_shares_and_slips_are_found(history):
     planted = history.withColumn("factor", F.expr("coalesce(get(array(0.0001, 0.25, 10), int(sale_id % 70)), 1)"))
     scores = score_non_market_sales(planted.withColumn("purchase_price", F.expr("purchase_price * factor")))
-    rows = scores.join(planted.selectExpr("sale_id", "double(factor)"), "sale_id").where("purchase_price > 0").toPandas()
+    factors = planted.selectExpr("sale_id", "double(factor)")
+    rows = scores.join(factors, "sale_id").where("purchase_price > 0").toPandas()
     flagged = (rows.non_market_score > 0.5).groupby(rows.factor).mean()
     assert flagged[0.0001] > 0.99 and flagged[10] > 0.9 and flagged[0.25] > 0.7 and flagged[1] < 0.05
     causes = rows.groupby("factor").likely_cause.agg(lambda causes: causes.mode()[0])
@@ -118,21 +127,25 @@ def test_planted_gifts_shares_and_slips_are_found(history):
 @pytest.mark.parametrize(
     ("query", "size", "condition"),
     [
-        (estimates.offer_price_model, "SELECT count(DISTINCT feed_id) FROM weekly_feed", "predicted_price BETWEEN 1 AND 1e9"),
+        (estimates.offer_price_model, "count(DISTINCT feed_id) FROM weekly_feed", "predicted_price BETWEEN 1 AND 1e9"),
         (
             estimates.vacant_land_scores,
-            "SELECT count(*) FROM sale_history WHERE (primary_purpose IS NOT NULL AND year(contract_date) < 2020) IS NOT TRUE",
+            "count(*) FROM sale_history WHERE (primary_purpose IS NOT NULL AND year(contract_date) < 2020) IS NOT TRUE",
             "vacant_score BETWEEN 0 AND 1",
         ),
-        (estimates.non_market_sale_scores, "SELECT count(*) FROM sale_history", "non_market_score BETWEEN 0 AND 1"),
-        (estimates.locality_segments, "SELECT count(DISTINCT locality) FROM sale_history", "segment BETWEEN 0 AND 5"),
-        (estimates.monthly_median_forecast, "SELECT 12 * count(DISTINCT locality) FROM sale_history", "forecast_price BETWEEN 1 AND 1e9"),
-        (estimates.provisional_volume_nowcast, "SELECT 6", "n_estimated BETWEEN n_known AND 1000"),
+        (estimates.non_market_sale_scores, "count(*) FROM sale_history", "non_market_score BETWEEN 0 AND 1"),
+        (estimates.locality_segments, "count(DISTINCT locality) FROM sale_history", "segment BETWEEN 0 AND 5"),
+        (
+            estimates.monthly_median_forecast,
+            "12 * count(DISTINCT locality) FROM sale_history",
+            "forecast_price BETWEEN 1 AND 1e9",
+        ),
+        (estimates.provisional_volume_nowcast, "6", "n_estimated BETWEEN n_known AND 1000"),
     ],
-    ids=lambda value: getattr(value, "__name__", ""),
+    ids=["fair_price", "vacant_land", "non_market", "segments", "forecast", "nowcast"],
 )
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_odd_tables_get_whole_and_sane_results(spark, request, split_everything, tables, query, size, condition):
     data_dir = request.getfixturevalue(tables)
-    [(wanted,)] = duckdb_over(data_dir).sql(size).fetchall()
+    [(wanted,)] = duckdb_over(data_dir).sql(f"SELECT {size}").fetchall()
     assert tuple(query(spark, data_dir).selectExpr("count(*)", f"count_if({condition})").first()) == (wanted, wanted)

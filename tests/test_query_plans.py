@@ -41,11 +41,13 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_dir, query):
 
 
 @pytest.mark.parametrize(
-    "query", [searches.saved_search_summary, searches.search_filter_funnel, prices.price_outliers, prices.price_size_points]
+    "query",
+    [series.saved_search_monthly_trend, searches.search_filter_funnel, prices.price_outliers, prices.price_size_points],
 )
 def test_no_join_lacks_a_key(spark, small_dir, both_routes, query):
     assert not re.search("Cartesian|NestedLoop", physical_plan(query(spark, small_dir)))
 
 
 def test_a_long_series_is_not_sorted_in_one_task(spark, small_dir, split_everything):
-    assert re.search(r"Window \[.*avg\(purchase_price#\d+\) windowspecdefinition\(_slice", physical_plan(series.price_trend(spark, small_dir)))
+    plan = physical_plan(series.price_trend(spark, small_dir))
+    assert re.search(r"Window \[.*avg\(purchase_price#\d+\) windowspecdefinition\(_slice", plan)

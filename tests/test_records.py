@@ -38,7 +38,8 @@ def lines(spark):
 
 
 def clean(lines, rules, **options):
-    return {sale.property_id: sale for sale in clean_records(described_records(lines, ["line_id"], **options), rules).collect()}
+    records = described_records(lines, ["line_id"], **options)
+    return {sale.property_id: sale for sale in clean_records(records, rules).collect()}
 
 
 def test_clean_values(lines):

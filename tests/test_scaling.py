@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from deedflow.scaling.components import component_roots
 from deedflow.scaling.hot_keys import SLICE, find_hot_keys, find_varied_keys, slice_hot_keys
 from deedflow.scaling.joins import SALT, lookup_join, salt, salted_join
-from deedflow.scaling.neighbours import nearest_points
+from deedflow.scaling.kd_tree import nearest_points
 from deedflow.scaling.ordered import collapse_runs, combined_position, number_rows, with_trailing
 from deedflow.scaling.quantiles import Quantile, summarise
+from deedflow.settings import MAX_BROADCAST_BYTES
 from tests.support import assert_same_rows, column, physical_plan, session_settings
 
 ROWS = 6000
@@ -76,7 +77,7 @@ def test_salted_join_refuses_keys_that_hash_differently(spark, skewed, split_eve
 @pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, limit, join):
     lookup = spark.range(2).selectExpr("string(id) AS key", "repeat('x', 200) AS text")
-    with session_settings(spark, {"spark.deedflow.maxBroadcastBytes": limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with session_settings(spark, {MAX_BROADCAST_BYTES.key: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
         assert join in physical_plan(lookup_join(skewed, lookup, ["key"], "left", spread_by=["id"]))
 
 
@@ -103,7 +104,8 @@ def test_runs_continue_across_slices(skewed, both_routes):
             continue
         if last:
             last["next"] = row.id
-        wanted.append({"key": row.key, "no": last["no"] + 1 if last else 1, "label": row.label, "rows": 1, "next": None})
+        number = last["no"] + 1 if last else 1
+        wanted.append({"key": row.key, "no": number, "label": row.label, "rows": 1, "next": None})
     runs = collapse_runs(skewed, ["key"], ORDER, ["label"], F.count("*"), next_start="id")
     assert_same_rows(runs, [run.values() for run in wanted])
 
@@ -132,7 +134,7 @@ def test_components_of_a_long_chain_and_a_hub(spark, split_everything):
 def test_tree_search_equals_comparing_all_pairs(size, decimals):
     rng = np.random.default_rng(size)
     points, subjects = rng.normal(size=(size, 2)).round(decimals), rng.normal(scale=4, size=(200, 2)).round(decimals)
-    subject, point, distance = nearest_points(subjects, points, 5)
+    subject, point, distance = nearest_points(subjects.T, points.T, np.arange(size), 5)
     all_pairs = np.linalg.norm(subjects[:, None] - points, axis=-1)
     assert len(set(zip(subject, point))) == len(subject)
     np.testing.assert_allclose(distance, all_pairs[subject, point])

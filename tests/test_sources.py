@@ -44,7 +44,8 @@ def test_large_members_are_streamed_without_breaking_lines_or_letters(monkeypatc
     monkeypatch.setattr(zip_reader, "IN_MEMORY_BYTES", 0)
     text = f"{BOM}a\r\n\r\n青松{LINE_SEPARATOR}é\r\rlong line\nend"
     inner = zip_of({"cut.dat": "fine\n青".encode()[:-1], "a.dat": text})
-    skipped, *blocks, damage = read_blocks(zip_of({"w.zip": inner, "x.zip": with_wrong_checksum({"a.dat": b"1\n2\nMARKER"})}))
+    damaged = with_wrong_checksum({"a.dat": b"1\n2\nMARKER"})
+    skipped, *blocks, damage = read_blocks(zip_of({"w.zip": inner, "x.zip": damaged}))
     numbered = [pair for block in blocks for pair in enumerate(block.lines, block.first_line_no)]
     assert numbered == list(enumerate(text.splitlines(), 1))
     assert (skipped.member_no, skipped.reason, damage.member_no, damage.reason) == (1, "bad_encoding", 3, "bad_entry")
@@ -75,17 +76,20 @@ def test_an_archive_shared_between_tasks_gives_the_same_blocks(spark, awkward_di
 
 
 def test_copies_keep_their_bytes_and_stay_inside_the_target(spark, tmp_path):
-    contents = {"a/_1.zip": b"\x00\xff", "a/2.gz": b"not compressed", "../3.zip": b"", "/4.zip": b"4", "b c/5%20.zip": b"5"}
+    contents = {"a/_1.zip": b"\x00\xff", "a/2.gz": b"plain", "../3.zip": b"", "/4.zip": b"4", "b c/5%20.zip": b"5"}
     target = tmp_path / "target é"
     for _ in range(2):
         copy_files(files_of(spark, contents), str(target))
     assert list(tmp_path.iterdir()) == [target]
     assert sorted(path.read_bytes() for path in target.rglob("*") if path.is_file()) == sorted(contents.values())
-    assert_same_rows(list_files(spark, str(target)).drop("location"), [(path, len(data)) for path, data in contents.items()])
+    listed = list_files(spark, str(target)).drop("location")
+    assert_same_rows(listed, [(path, len(data)) for path, data in contents.items()])
 
 
 def test_csv_has_the_published_form(spark, tmp_path):
-    sales = sales_of(spark, property_id="", property_name=' "A", \\', purchase_price=[12e6], area=0.5, contract_date=date(2020, 1, 2))
+    sales = sales_of(
+        spark, property_id="", property_name=' "A", \\', purchase_price=[12e6], area=0.5, contract_date=date(2020, 1, 2)
+    )
     publish_snapshot(sales, str(tmp_path), date(2024, 3, 4))
     [part] = tmp_path.glob("snapshot_date=2024-03-04/*.csv.gz")
     values = {"property_name": ' "A", \\', "purchase_price": "12000000.0", "area": "0.5", "contract_date": "2020-01-02"}

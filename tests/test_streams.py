@@ -1,6 +1,7 @@
 """Each stream ends with the same table whatever the arrival order, the batch sizes and the stops."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -45,12 +46,12 @@ def run_with_a_stop_and_a_late_file(new_job, source_dir, table, tmp_path):
     ],
 )
 def test_revised_tables(spark, awkward_dir, tmp_path, job_type, table, sql):
-    job = run_with_a_stop_and_a_late_file(lambda folder: job_type(spark, folder), awkward_dir, table, tmp_path)
+    job = run_with_a_stop_and_a_late_file(partial(job_type, spark), awkward_dir, table, tmp_path)
     assert_same_rows(job.result(), duckdb_over(awkward_dir).sql(sql))
 
 
 def test_feed_landing(spark, awkward_dir, tmp_path):
-    job = run_with_a_stop_and_a_late_file(lambda folder: FeedLanding(spark, folder), awkward_dir, "weekly_feed", tmp_path)
+    job = run_with_a_stop_and_a_late_file(partial(FeedLanding, spark), awkward_dir, "weekly_feed", tmp_path)
     assert_same_rows(job.result(), duckdb_over(awkward_dir).sql(streams.STREAM_DEDUPE_FEED_SQL))
     assert set(column(job.accepted.read(), "status")) == {"accepted"}
     assert "accepted" not in column(job.quarantine.read(), "status")
