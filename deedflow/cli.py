@@ -1,7 +1,8 @@
-"""The command line: one command for each batch job."""
+"""The command line: one command for each job."""
 
 import argparse
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -13,22 +14,45 @@ from deedflow.operators.search import CRITERIA, Rule, Search
 from deedflow.plans.area_report import report_export
 from deedflow.plans.extraction import Extraction
 from deedflow.plans.incremental import IncrementalExtraction
+from deedflow.plans.merged_sales import MergedSales
+from deedflow.plans.monthly_market import MonthlyMarket
 from deedflow.plans.refresh import refresh
 from deedflow.plans.staging import stage_releases
+from deedflow.queries import all_queries
 from deedflow.schema import SALE_FIELDS
 from deedflow.session import build_session
 from deedflow.sources.raw_files import list_files
 from deedflow.sources.sales_csv import read_sales_csv, write_sales_csv
 from deedflow.sources.snapshots import publish_snapshot
+from deedflow.sources.storage import write_table
+from deedflow.sources.tables import read_table, stream_table
+from deedflow.streaming.alerts import OutlierAlerts, SearchAlerts
+from deedflow.streaming.ingest import ArchiveIngest, FeedLanding, LegalJoin
+from deedflow.streaming.markets import LateReports, LocalityTrend, MarketStream
 
 _MONTHS_SHOWN = 12
+_BASELINE_YEARS = 3
 _PARSERS = {"int": int, "double": float, "date": date.fromisoformat}
 _RULE_WORDS = {Rule.ONE_OF: "one of", Rule.NONE_OF: "none of", Rule.AT_LEAST: "at least", Rule.AT_MOST: "at most"}
-_SOURCE_HELP = "a folder of download folders, or a .parquet table of source_path, size_bytes and content"
 
+# Each streaming job with the table that it follows.
+_STREAMS = {
+    "archives": (ArchiveIngest, "release_archives"),
+    "legal": (LegalJoin, "dat_lines"),
+    "feed": (FeedLanding, "weekly_feed"),
+    "market": (MarketStream, "weekly_feed"),
+    "trend": (LocalityTrend, "weekly_feed"),
+    "late-reports": (LateReports, "weekly_feed"),
+    "search-alerts": (SearchAlerts, "weekly_feed"),
+    "outlier-alerts": (OutlierAlerts, "weekly_feed"),
+}
 
-def _files(spark: SparkSession, source: str) -> DataFrame:
-    return spark.read.parquet(source) if source.endswith(".parquet") else list_files(spark, source)
+
+def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.source.endswith(".parquet"):
+        return spark.read.parquet(args.source)
+    parent, name = posixpath.split(args.source.rstrip("/"))
+    return list_files(spark, parent or ".", [name]) if args.flat else list_files(spark, args.source)
 
 
 def _date_rules(args: argparse.Namespace) -> DateRules:
@@ -45,7 +69,7 @@ def _show_last_months(monthly: DataFrame) -> None:
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the releases that are due into the data folders."""
-    coverage = stage_releases(_files(spark, args.source), args.target, args.run_date)
+    coverage = stage_releases(_files(spark, args), args.target, args.run_date)
     missing = coverage.where("n_files = 0").select("folder", "release_name")
     print(f"{missing.count()} due releases are missing")
     missing.orderBy("folder", "release_name").show(truncate=False)
@@ -54,15 +78,7 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn archives into the clean sales table as CSV, with tables of rejects and counts."""
     archived_tag = LETTER_OR_DIGIT_TAG if args.digit_tags else LETTER_TAG
-    Extraction(spark, args.output).run(_files(spark, args.source), _date_rules(args), archived_tag)
-
-
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Extract only the archives that earlier runs have not taken, into a stored table."""
-    extraction = IncrementalExtraction(spark, args.folder)
-    extraction.run(_files(spark, args.source), _date_rules(args))
-    if args.export:
-        write_sales_csv(extraction.sales(), f"{args.folder}/export")
+    Extraction(spark, args.output).run(_files(spark, args), _date_rules(args), archived_tag)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,17 +94,65 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage, extract, publish and report in one run, which resumes after a stop."""
-    _show_last_months(refresh(_files(spark, args.source), args.folder, _search(args), _date_rules(args)))
+    _show_last_months(refresh(_files(spark, args), args.folder, _search(args), _date_rules(args)))
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Extract only the archives that earlier runs have not taken, into a stored table."""
+    extraction = IncrementalExtraction(spark, args.folder)
+    extraction.run(_files(spark, args), _date_rules(args))
+    if args.export:
+        write_sales_csv(extraction.sales(), f"{args.folder}/export")
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge weekly feed rows into the stored sales table, and bring its monthly medians up to date."""
+    sales = MergedSales(spark, f"{args.folder}/sales")
+    if args.history:
+        sales.load_history(spark.read.parquet(args.history))
+    sales.merge(spark.read.parquet(args.feed))
+    if args.compact:
+        sales.table.compact()
+    MonthlyMarket(spark, f"{args.folder}/months", sales).refresh()
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on what has arrived since its last run."""
+    job_type, table = _STREAMS[args.job]
+    inputs = []
+    if job_type is ArchiveIngest:
+        inputs = [DateRules(args.run_date)]
+    elif job_type is SearchAlerts:
+        inputs = [read_table(spark, args.tables, "saved_searches")]
+    elif job_type is OutlierAlerts:
+        inputs = [read_table(spark, args.tables, "sale_history"), date(args.run_date.year - _BASELINE_YEARS, 1, 1)]
+    job_type(spark, args.folder, *inputs).catch_up(stream_table(spark, args.tables, table))
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run ready-made queries with their preset settings, and write each result as Parquet."""
+    for name in args.names:
+        write_table(all_queries()[name](spark, args.tables), f"{args.output}/{name}")
 
 
-def _add_date_options(command: argparse.ArgumentParser) -> None:
+def _source_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("source", help="a folder of download folders, or a .parquet table of files with their content")
+    command.add_argument("--flat", action="store_true", help="the source is itself the one download folder")
+
+
+def _run_date_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+
+
+def _date_rule_options(command: argparse.ArgumentParser) -> None:
+    _run_date_option(command)
     group = command.add_argument_group("contract dates")
     group.add_argument("--earliest", type=date.fromisoformat, default=EARLIEST_CONTRACT, help="default: %(default)s")
     group.add_argument("--keep-early", action="store_true", help="keep sales dated before the earliest date")
     group.add_argument("--keep-future", action="store_true", help="keep sales that are undated or after the run date")
 
 
-def _add_search_options(command: argparse.ArgumentParser) -> None:
+def _search_options(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("search")
     types = {field.name: field.type for field in SALE_FIELDS}
     for setting, column, rule in CRITERIA:
@@ -101,31 +165,50 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deedflow", description="Jobs for bulk property-sale records.")
     commands = parser.add_subparsers(title="commands", dest="command", required=True)
 
-    def add(name: str, run: Callable[..., None], **paths: str) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable[..., None], *option_sets: Callable[..., None]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for path, meaning in paths.items():
-            command.add_argument(path, help=meaning)
-        command.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
         command.set_defaults(run=run)
+        for add_options in option_sets:
+            add_options(command)
         return command
 
-    add("stage", _stage, source=_SOURCE_HELP, target="the folder of the data folders")
+    command = add("stage", _stage, _source_options, _run_date_option)
+    command.add_argument("target", help="the folder of the data folders")
+
+    command = add("extract", _extract, _source_options, _date_rule_options)
+    command.add_argument("output", help="receives sales, rejects and stage_counts")
+    command.add_argument("--digit-tags", action="store_true", help="also read archived sales tagged like REGNET1")
+
+    command = add("publish", _publish, _run_date_option)
+    command.add_argument("sales", help="exported CSV files or a .parquet table")
+    command.add_argument("location", help="the folder of snapshots")
+
+    command = add("report", _report, _run_date_option, _search_options)
+    command.add_argument("sales", help="exported CSV files")
+    command.add_argument("output", help="receives one table per view")
 
-    extract = add("extract", _extract, source=_SOURCE_HELP, output="receives sales, rejects and stage_counts")
-    extract.add_argument("--digit-tags", action="store_true", help="also read archived sales tagged like REGNET1")
-    _add_date_options(extract)
+    command = add("refresh", _refresh, _source_options, _date_rule_options, _search_options)
+    command.add_argument("folder", help="receives the outputs of all stages")
 
-    ingest = add("ingest", _ingest, source=_SOURCE_HELP, folder="holds the manifest and the stored table")
-    ingest.add_argument("--export", action="store_true", help="also write the whole table as CSV to FOLDER/export")
-    _add_date_options(ingest)
+    command = add("ingest", _ingest, _source_options, _date_rule_options)
+    command.add_argument("folder", help="holds the manifest and the stored table")
+    command.add_argument("--export", action="store_true", help="also write the whole table as CSV to FOLDER/export")
 
-    add("publish", _publish, sales="exported CSV files or a .parquet table", location="the folder of snapshots")
+    command = add("merge", _merge)
+    command.add_argument("feed", help="a Parquet table of feed rows")
+    command.add_argument("folder", help="holds the tables sales and months")
+    command.add_argument("--history", help="a Parquet table of sales with which to start a new table")
+    command.add_argument("--compact", action="store_true", help="afterwards rewrite the table without replaced rows")
 
-    _add_search_options(add("report", _report, sales="exported CSV files", output="receives one table per view"))
+    command = add("stream", _stream, _run_date_option)
+    command.add_argument("job", choices=_STREAMS)
+    command.add_argument("tables", help="the folder of the input tables")
+    command.add_argument("folder", help="holds the job's tables and its checkpoint")
 
-    whole_run = add("refresh", _refresh, source=_SOURCE_HELP, folder="receives the outputs of all stages")
-    _add_date_options(whole_run)
-    _add_search_options(whole_run)
+    command = add("query", _query)
+    command.add_argument("tables", help="the folder of the input tables")
+    command.add_argument("output", help="receives one folder per query")
+    command.add_argument("names", nargs="+", choices=all_queries(), metavar="name", help="%(choices)s")
     return parser
 
 

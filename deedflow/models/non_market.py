@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.general import clamp
 from deedflow.models.fair_price import PriceModel
+from deedflow.operators.series import add_empty_months, monthly_figures
 from deedflow.scaling.joins import lookup_join
+from deedflow.scaling.quantiles import median
 from deedflow.schema import DWELLING
 from deedflow.sources.storage import checkpointed
 
@@ -106,7 +108,7 @@ def score_non_market_sales(sales: DataFrame) -> DataFrame:
     """
     expected = PriceModel.fit(sales).predict(_with_dwelling_counts(sales))
     gap = clamp(F.expr("ln(purchase_price / n_dwellings / predicted_price)"), -_REACH, _REACH)
-    facts = ["sale_id", "purchase_price", "n_dwellings", "predicted_price"]
+    facts = ["sale_id", "contract_date", "purchase_price", "n_dwellings", "predicted_price"]
     binned = checkpointed(
         expected.select(
             *facts,
@@ -118,3 +120,16 @@ def score_non_market_sales(sales: DataFrame) -> DataFrame:
     return scored.select(*facts, "non_market_score", "likely_cause").fillna(
         {"non_market_score": 1.0, "likely_cause": "no_price"}
     )
+
+
+def market_only_medians(scores: DataFrame, max_score: float = 0.5) -> DataFrame:
+    """From :func:`score_non_market_sales`, each month's median price with and without the doubtful sales."""
+    market_price = F.when(F.col("non_market_score") <= max_score, F.expr("purchase_price / n_dwellings"))
+    months = monthly_figures(
+        scores.withColumn("market_price", market_price),
+        n_sales=F.count("*"),
+        n_market_sales=F.count("market_price"),
+        median_price=median("purchase_price"),
+        market_median_price=median("market_price"),
+    )
+    return add_empty_months(months).fillna({"n_market_sales": 0})

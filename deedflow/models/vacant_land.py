@@ -1,58 +1,77 @@
-"""Telling vacant land from built-on land by what the archived layout records, since it has no purpose."""
+"""Telling vacant land from built-on land by what the archived layout records, since it has no purpose.
+
+This is a logistic regression on a few clues, each with a fixed, small number of values. Spark counts the sales for
+each combination of values, and those counts are all that the fit needs, so it takes one pass over the sales.
+"""
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedflow.functions.general import clamp
+from deedflow.functions.general import clamp, number_for
 from deedflow.models.fair_price import PriceModel, with_traits
-from deedflow.scaling.joins import lookup_join
-from deedflow.sources.storage import checkpointed
 
 VACANT_PURPOSE = "Vacant Land"
 
-# What the classifier sees. The strongest clue is a price far below the usual one for the locality and the time.
-_CLUES = ["is_unit", "is_numbered", "size_band", "zoning", "price_band"]
-_BANDS_PER_LOG_UNIT, _MAX_LOG_RATIO = 5, 3
+_CLUES = ["is_unit", "is_numbered", "size_band", "zoning_slot", "price_band"]
+_UNKNOWN = -99
+_MAX_SIZE_BAND = 32
+_ZONING_SLOTS = 64
+_PRICE_BANDS_PER_LOG_UNIT, _MAX_PRICE_BAND = 5, 15
 
-_HASH_SLOTS = 1 << 12
-_SOLVER_STEPS = 15
-_RIDGE_SALES = 5
+_RIDGE_PENALTY = 1.0
+_NEWTON_STEPS = 25
 _SCORE_DECIMALS = 4
 
 
 def _with_clues(sales: DataFrame) -> DataFrame:
-    priced = PriceModel.fit(sales, ["locality"]).predict(sales)
-    ratio = clamp(F.expr("ln(purchase_price / predicted_price)"), -_MAX_LOG_RATIO, _MAX_LOG_RATIO)
-    band = F.when(F.isnotnull("contract_date"), F.floor(ratio * _BANDS_PER_LOG_UNIT))
-    described = with_traits(priced).withColumn("price_band", band)
-    return described.withColumns({clue: F.expr(f"coalesce(string({clue}), 'unknown')") for clue in _CLUES})
+    """Add the clues as whole numbers. The strongest is a price far below the usual one for the locality and time."""
+    priced = with_traits(PriceModel.fit(sales, ["locality"]).predict(sales))
+    ratio = F.when(F.isnotnull("contract_date"), F.expr("ln(purchase_price / predicted_price)"))
+    clues = {
+        "is_unit": F.col("is_unit"),
+        "is_numbered": F.col("is_numbered"),
+        "size_band": clamp(F.col("size_band"), 0, _MAX_SIZE_BAND),
+        "zoning_slot": F.pmod(F.xxhash64("zoning"), F.lit(_ZONING_SLOTS)),
+        "price_band": clamp(F.floor(ratio * _PRICE_BANDS_PER_LOG_UNIT), -_MAX_PRICE_BAND, _MAX_PRICE_BAND),
+    }
+    return priced.withColumns({name: clue.cast("int") for name, clue in clues.items()}).fillna(_UNKNOWN, _CLUES)
+
+
+def _fit_log_odds(cells: pd.DataFrame) -> dict[str, dict[int, float]]:
+    """What each value of each clue adds to the log odds of vacant land, by Newton's method with a ridge penalty."""
+    terms = [(clue, value) for clue in _CLUES for value in np.unique(cells[clue]).tolist()]
+    design = np.array([cells[clue] == value for clue, value in terms], dtype=float).reshape(len(terms), len(cells))
+    n_sales, n_vacant, weights = cells.n_sales.to_numpy(), cells.n_vacant.to_numpy(), np.zeros(len(terms))
+    for _ in range(_NEWTON_STEPS):
+        chance = (1 + np.tanh(weights @ design / 2)) / 2
+        slope = design @ (n_vacant - n_sales * chance) - _RIDGE_PENALTY * weights
+        curvature = (design * n_sales * chance * (1 - chance)) @ design.T + _RIDGE_PENALTY * np.eye(len(terms))
+        step = np.linalg.solve(curvature, slope)
+        # A long step is shortened, since Newton's method can overshoot far from the optimum.
+        weights += step / np.abs(step).max(initial=1.0)
+
+    log_odds = {clue: {} for clue in _CLUES}
+    for (clue, value), weight in zip(terms, weights.tolist()):
+        log_odds[clue][value] = weight
+    return log_odds
 
 
 def score_vacant_land(sales: DataFrame, train_before: date) -> DataFrame:
     """Learn from the sales with a purpose dated before ``train_before``, and give every other a ``vacant_score``.
 
-    ``is_vacant`` is the truth where the sale has a purpose. The logistic regression works on the combinations of
-    clues that occur, weighted by their sales, and not on the sales themselves.
+    ``is_vacant`` is the truth where the sale has a purpose.
     """
     described = _with_clues(sales).withColumn("is_vacant", F.col("primary_purpose") == VACANT_PURPOSE)
-    labelled = described.withColumn("label", F.when(F.col("contract_date") < train_before, F.expr("double(is_vacant)")))
-    cells = checkpointed(labelled.groupBy(*_CLUES, "label").count())
-    # One imagined sale of each kind keeps the fit defined when the training rows lack a kind.
-    imagined = sales.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 1L AS count")
-    training = cells.where("label IS NOT NULL").unionByName(imagined, allowMissingColumns=True)
-    [(n_sales,)] = training.agg(F.sum("count")).collect()
-
-    hasher = FeatureHasher(numFeatures=_HASH_SLOTS, inputCols=_CLUES, outputCol="features")
-    learner = LogisticRegression(weightCol="count", regParam=_RIDGE_SALES / n_sales, maxIter=_SOLVER_STEPS)
-    scored = learner.fit(hasher.transform(training)).transform(hasher.transform(cells.where("label IS NULL")))
-    scores = checkpointed(scored.select(*_CLUES, vector_to_array("probability")[1].alias("vacant_score")))
-    held_out = lookup_join(labelled.where("label IS NULL"), scores, _CLUES, "left", spread_by=["sale_id"])
-    return held_out.select("sale_id", "is_vacant", "vacant_score")
+    is_training = (F.isnotnull("is_vacant") & (F.col("contract_date") < train_before)).eqNullSafe(True)
+    counts = F.count("*").alias("n_sales"), F.count_if("is_vacant").alias("n_vacant")
+    cells = described.where(is_training).groupBy(*_CLUES).agg(*counts).toArrow().to_pandas().sort_values(_CLUES)
+    terms = (F.coalesce(number_for(F.col(clue), values), F.lit(0.0)) for clue, values in _fit_log_odds(cells).items())
+    score = 1 / (1 + F.exp(-sum(terms)))
+    return described.where(~is_training).select("sale_id", "is_vacant", score.alias("vacant_score"))
 
 
 def ranking_quality(scores: DataFrame) -> DataFrame:

@@ -49,13 +49,13 @@ def _plain(spelling: str) -> Column:
 
 
 def _edit_patterns(name: str) -> Column:
-    """Patterns that two names share exactly if they differ by at most one changed, added, lost or swapped letter."""
+    """Hashes of patterns that two names share exactly if one letter is changed, added, lost or swapped between them."""
+    head, pair = f"left({name}, at)", f"substr({name}, at + 1, 2)"
     return F.expr(
         f"""flatten(transform(sequence(0, length({name})), at -> array(
-            concat(left({name}, at), '?', substr({name}, at + 1)),
-            concat(left({name}, at), '?', substr({name}, at + 2)),
-            concat(left({name}, at), '~', least(substr({name}, at + 1, 2), reverse(substr({name}, at + 1, 2))),
-                   substr({name}, at + 3)))))"""
+            xxhash64(concat({head}, '?', substr({name}, at + 1))),
+            xxhash64(concat({head}, '?', substr({name}, at + 2))),
+            xxhash64(concat({head}, '~', least({pair}, reverse({pair})), substr({name}, at + 3))))))"""
     )
 
 
@@ -91,7 +91,9 @@ def _choose_spellings(
     if evidence:
         seen = names.join(spellings.select(*name, *evidence).dropna(subset=evidence).distinct(), name)
     slips = _find_slips(seen.drop("canonical"), [*scope, *evidence], dominance)
-    meant = slips.groupBy(*name).agg(F.max("meant")["name"].alias("meant"))
+    meant = checkpointed(slips.groupBy(*name).agg(F.max("meant")["name"].alias("meant")))
+    # A name that is itself a slip corrects no other, so the spellings that are chosen never change again.
+    meant = meant.join(meant.select(*scope, F.col("name").alias("meant")), [*scope, "meant"], "left_anti")
     corrected = totals.join(meant, name, "left").withColumn("name", F.coalesce("meant", "name"))
     return corrected.join(names.drop("n_sales"), name).select(*scope, "spelling", "canonical")
 

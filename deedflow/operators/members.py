@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.general import computed_once
 from deedflow.operators.records import is_sale_line
-from deedflow.scaling.joins import salted_join
+from deedflow.scaling.joins import with_key_figures
 from deedflow.scaling.ordered import number_rows
 from deedflow.schema import MEMBER
 from deedflow.sources.storage import checkpointed
@@ -55,13 +55,9 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
 def find_repeated_members(lines: DataFrame) -> DataFrame:
     """The members whose lines all equal those of a member read earlier, each with that original."""
     members = checkpointed(_fingerprints(lines))
-    originals = (
-        members.groupBy("fingerprint")
-        .agg(F.min(F.struct("first_line_id", *MEMBER)).alias("original"), F.count("*").alias("deliveries"))
-        .where("deliveries > 1")
-    )
+    original = {"original": F.min(F.struct("first_line_id", *MEMBER))}
     return (
-        salted_join(members, originals, ["fingerprint"], "inner", spread_by=["first_line_id"])
+        with_key_figures(members, ["fingerprint"], original, spread_by=["first_line_id"])
         .where("first_line_id <> original.first_line_id")
         .selectExpr(
             *MEMBER,

@@ -7,7 +7,7 @@ from deedflow.functions.calendar import DAYS_PER_YEAR
 from deedflow.operators.markets import priced_sales, year_medians
 from deedflow.scaling.components import component_roots
 from deedflow.scaling.hot_keys import find_hot_keys
-from deedflow.scaling.joins import lookup_join, salted_join
+from deedflow.scaling.joins import lookup_join, with_key_figures
 from deedflow.scaling.ordered import collapse_runs, latest_rows
 from deedflow.scaling.quantiles import median, summarise
 from deedflow.schema import DWELLING, HAS_SALE_KEY, SALE_KEY, STREET
@@ -21,21 +21,23 @@ _ADDRESS = (*STREET, "house_number")
 def split_joint_dealings(sales: DataFrame) -> DataFrame:
     """Share the price of each dealing that covers several dwellings: by area if all have one, else equally."""
     keyed = sales.where(HAS_SALE_KEY).select("sale_id", *SALE_KEY, "area", "purchase_price")
-    dwellings = latest_rows(keyed, SALE_KEY, ["sale_id"])
-    dealings = dwellings.groupBy("dealing_number").agg(
-        F.count("*").alias("n_dwellings"),
-        F.max("purchase_price").alias("dealing_price"),
-        F.expr("IF(count_if(area > 0) = count(*), sum(area), NULL) AS total_area"),
-    )
     hot = find_hot_keys(keyed, ["dealing_number"])
-    joint = salted_join(dwellings, dealings.where("n_dwellings > 1"), hot.keys, "inner", spread_by=["sale_id"], hot=hot)
+    # Without a hot dealing, one shuffle by dealing serves both steps.
+    dwellings = latest_rows(keyed if hot else keyed.repartition("dealing_number"), SALE_KEY, ["sale_id"])
+    figures = {
+        "n_dwellings": F.count("*"),
+        "dealing_price": F.max("purchase_price"),
+        "total_area": F.sum("area"),
+        "by_area": F.bool_and(F.expr("(area > 0) IS TRUE")),
+    }
+    joint = with_key_figures(dwellings, hot.keys, figures, spread_by=["sale_id"], hot=hot).where("n_dwellings > 1")
     return joint.selectExpr(
         "sale_id",
         "dealing_number",
         "n_dwellings",
         "dealing_price",
-        "IF(total_area IS NULL, 'equal', 'area') AS basis",
-        "IF(total_area IS NULL, dealing_price / n_dwellings, dealing_price * (area / total_area)) AS allocated_price",
+        "IF(by_area, 'area', 'equal') AS basis",
+        "IF(by_area, dealing_price * (area / total_area), dealing_price / n_dwellings) AS allocated_price",
     )
 
 
@@ -124,12 +126,7 @@ def cluster_property_ids(sales: DataFrame) -> DataFrame:
     sightings = checkpointed(sales.where("property_id IS NOT NULL").groupBy("property_id", *_ADDRESS).count())
     addressed = sightings.dropna(subset=_ADDRESS)
     # Linking every id at an address to the least one there connects them all, without listing their pairs.
-    shared = (
-        addressed.groupBy(*_ADDRESS)
-        .agg(F.min("property_id").alias("other"), F.count("*").alias("n_ids"))
-        .where("n_ids > 1")
-    )
-    links = salted_join(addressed, shared, _ADDRESS, "inner", spread_by=["property_id"])
+    links = with_key_figures(addressed, _ADDRESS, {"other": F.min("property_id")}, spread_by=["property_id"])
     roots = component_roots(links.selectExpr("property_id AS node", "other").where("node <> other"))
 
     members = checkpointed(
@@ -138,7 +135,5 @@ def cluster_property_ids(sales: DataFrame) -> DataFrame:
         .join(roots.withColumnRenamed("node", "property_id"), "property_id", "left")
         .selectExpr("property_id", "coalesce(root, property_id) AS cluster_id", "n_sales")
     )
-    clusters = members.groupBy("cluster_id").agg(
-        F.count("*").alias("cluster_size"), F.sum("n_sales").alias("cluster_sales")
-    )
-    return salted_join(members, clusters, ["cluster_id"], "inner", spread_by=["property_id"]).drop("n_sales")
+    sizes = {"cluster_size": F.count("*"), "cluster_sales": F.sum("n_sales")}
+    return with_key_figures(members, ["cluster_id"], sizes, spread_by=["property_id"]).drop("n_sales")

@@ -99,13 +99,13 @@ def fill_missing(sales: DataFrame) -> DataFrame:
     return sales.fillna({name: value for name, value in FILL_VALUES.items() if name in sales.columns})
 
 
-def count_search(sales: DataFrame, search: Search) -> DataFrame:
-    """One row with the size of the table, in rows and in cells, and the rows that ``search`` keeps."""
-    return sales.agg(
+def search_counts(search: Search) -> list[Column]:
+    """Aggregates for the size of a table, in rows and in cells, and for the rows that ``search`` keeps."""
+    return [
         F.count("*").alias("n_rows"),
         (F.count("*") * len(SALE_COLUMNS)).alias("n_cells"),
-        F.count_if(search.condition()).alias("n_kept"),
-    )
+        F.count(F.when(search.condition(), True)).alias("n_kept"),
+    ]
 
 
 def count_categories(sales: DataFrame) -> DataFrame:

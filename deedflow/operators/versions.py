@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deedflow.scaling.ordered import collapse_runs, latest_rows
 from deedflow.schema import HAS_SALE_KEY, SALE_COLUMNS, SALE_KEY
+from deedflow.sources.storage import checkpointed
 
 # These columns describe a publication and not the sale, so they differ between copies.
 _PUBLICATION_COLUMNS = ("sale_counter", "download_datetime")
@@ -28,7 +29,7 @@ def version_history(feed: DataFrame) -> DataFrame:
     """One row per version of each keyed sale of the feed, valid from its release until that of the next version."""
     published = feed.where(HAS_SALE_KEY).select("feed_id", "release_date", *SALE_KEY, *VERSIONED_COLUMNS).distinct()
     versions = collapse_runs(
-        published,
+        checkpointed(published),
         SALE_KEY,
         ["feed_id"],
         VERSIONED_COLUMNS,

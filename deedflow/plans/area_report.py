@@ -4,11 +4,12 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators.prices import chart_points, count_price_bands, dearest_sales, find_outliers, zero_priced
-from deedflow.operators.search import Search, count_categories, count_search, fill_missing, search_sales
+from deedflow.operators.search import Search, count_categories, fill_missing, search_counts, search_sales
 from deedflow.operators.series import daily_medians, mark_provisional, monthly_trend, with_price_trend
 from deedflow.session import run_together
 from deedflow.sources.sales_csv import load_export
@@ -21,11 +22,12 @@ def _sales_view(sales: DataFrame) -> DataFrame:
 
 
 def report_area(sales: DataFrame, output: str, search: Search, run_date: date) -> dict[str, DataFrame]:
-    """Search ``sales`` once, write each view of the result to its folder under ``output``, and return them by name.
+    """Read ``sales`` once, write each view of the search to its folder under ``output``, and return them by name.
 
     Sales without a ``sale_id``, which breaks ties, get one that follows the order in which they are read.
     """
-    found = search_sales(sales, search)
+    counts = Observation()
+    found = search_sales(sales.observe(counts, *search_counts(search)), search)
     if "sale_id" not in sales.columns:
         found = found.select(F.monotonically_increasing_id().alias("sale_id"), "*")
     found = scratch_table(found, "found")
@@ -34,7 +36,7 @@ def report_area(sales: DataFrame, output: str, search: Search, run_date: date) -
         "sales": lambda: _sales_view(filled),
         "monthly": lambda: mark_provisional(monthly_trend(filled), run_date),
         "daily": lambda: daily_medians(filled),
-        "counts": lambda: count_search(sales, search),
+        "counts": lambda: sales.sparkSession.createDataFrame(pa.Table.from_pylist([counts.get])),
         "categories": lambda: count_categories(found),
         "outliers": lambda: find_outliers(filled),
         "zero_price_sales": lambda: zero_priced(filled),

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from deedflow.operators.legal import last_legal_lines, legal_lines
 from deedflow.operators.records import sale_records
 from deedflow.scaling.joins import lookup_join, salted_join
+from deedflow.scaling.ordered import latest_rows
 from deedflow.schema import LEGAL_KEY
 from deedflow.sources.batch_tables import BatchTable, RevisedTable
 from deedflow.sources.storage import checkpointed
@@ -54,7 +55,7 @@ class DescribedSales:
         wanted = checkpointed(sales.select(*_KEY).distinct())
         old_legal = lookup_join(self._legal.read(earlier), wanted, _KEY, "left_semi", spread_by=self._order)
         added = self._describe(sales, last_legal_lines(old_legal.unionByName(new_legal), self._order, _KEY))
-        revised = self._revise(self._sales.read(before=batch), new_legal)
+        revised = self._revise(self._sales.versions(before=batch), new_legal)
         self._sales.write(batch, added.unionByName(revised, allowMissingColumns=True))
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -72,6 +73,7 @@ class DescribedSales:
 
     def _revise(self, stored: DataFrame, legal: DataFrame) -> DataFrame:
         joined = lookup_join(stored, self._as_lookup(legal), _KEY, "inner", spread_by=self._order)
-        return joined.where("legal_line IS NULL OR found_line > legal_line").withColumns(
+        in_force = latest_rows(joined, self._order, ["batch"])
+        return in_force.where("legal_line IS NULL OR found_line > legal_line").withColumns(
             {"legal_description": F.col("found"), "legal_line": F.col("found_line"), "replaces": self._sales.address()}
         )

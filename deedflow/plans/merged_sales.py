@@ -52,13 +52,14 @@ class MergedSales:
             return
 
         arrivals = checkpointed(arrivals).withColumn("identity", _identity())
-        stored = self.table.read().select(
+        stored = self.table.versions().select(
             _identity().alias("identity"),
             F.col("action").alias("stored_action"),
             self.table.address().alias("replaces"),
         )
         # Picking out the few stored rows that the release touches spares the table a shuffle.
-        rivals = lookup_join(stored, arrivals.select("identity"), ["identity"], "left_semi", spread_by=["replaces"])
+        touched = lookup_join(stored, arrivals.select("identity"), ["identity"], "left_semi", spread_by=["replaces"])
+        rivals = latest_rows(touched, ["identity"], ["replaces.batch"])
         winners = (
             arrivals.join(rivals, "identity", "left")
             .where("stored_action IS NULL OR stored_action = 'kept' OR row_id > replaces.row_id")

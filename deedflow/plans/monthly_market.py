@@ -44,13 +44,19 @@ class MonthlyMarket:
         else:
             self._figures.write(pending[-1], self._moved_figures(sales, pending))
 
+    def _touched_months(self, batches: Sequence[int]) -> DataFrame:
+        """The months of the sales that the batches added or replaced."""
+        added = self._sales.log.read(batches)
+        earlier = self._sales.versions(before=batches[0]).withColumn("replaces", self._sales.address())
+        addresses = added.select("replaces").where("replaces IS NOT NULL")
+        withdrawn = lookup_join(earlier, addresses, ["replaces"], "left_semi", spread_by=["row_id"])
+        months = added.unionByName(withdrawn).selectExpr("locality", "last_day(contract_date) AS month_end")
+        return months.dropna().distinct()
+
     def _moved_figures(self, sales: DataFrame, batches: Sequence[int]) -> DataFrame:
-        month_end = F.last_day("contract_date")
-        changed = self._sales.log.read(batches).drop("replaces").unionByName(self._sales.replaced_in(batches))
-        touched = checkpointed(changed.select("locality", month_end.alias("month_end")).dropna().distinct())
-        affected = lookup_join(
-            sales.withColumn("month_end", month_end), touched, _GROUP, "left_semi", spread_by=MARKET_COLUMNS
-        )
+        touched = checkpointed(self._touched_months(batches))
+        by_month = sales.withColumn("month_end", F.last_day("contract_date"))
+        affected = lookup_join(by_month, touched, _GROUP, "left_semi", spread_by=MARKET_COLUMNS)
         after = monthly_medians(checkpointed(fill_missing(affected)), ["locality"])
         before = self._figures.read().select(
             *_GROUP,

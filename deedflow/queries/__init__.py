@@ -4,3 +4,23 @@ They run the operators and jobs on the tables of :mod:`deedflow.sources.tables`
 :mod:`deedflow.queries.presets`, and write only to scratch space. Where SQL can state a result, a constant beside
 the query does so for DuckDB, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_QUERY_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package, by the name of its function."""
+    modules = (importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and function.__annotations__ == _QUERY_SIGNATURE
+    }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.models.forecast import backtest_forecast
 from deedflow.models.indices import fit_repeat_sales_index, fit_street_premiums
-from deedflow.models.non_market import score_non_market_sales
+from deedflow.models.non_market import market_only_medians, score_non_market_sales
 from deedflow.models.nowcast import nowcast_volume
 from deedflow.models.segments import segment_localities
 from deedflow.operators.estimates import (
@@ -74,6 +74,11 @@ def non_market_sale_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_non_market_sales(read_table_spread(spark, data_dir, "sale_history"))
 
 
+def market_only_monthly_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each month's median moves once gifts, part shares and slips are left out and dealings are split."""
+    return market_only_medians(non_market_sale_scores(spark, data_dir))
+
+
 def locality_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the localities into six market segments, so that a buyer can find areas like the one they want."""
     return segment_localities(read_table(spark, data_dir, "sale_history"))

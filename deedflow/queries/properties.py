@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedflow.operators.addresses import canonical_spellings
+from deedflow.operators.addresses import canonical_spellings, respell_addresses
 from deedflow.operators.cleaning import conform
 from deedflow.operators.comparables import compare_in_street, most_similar_sales
 from deedflow.operators.parcels import split_parcels
@@ -13,9 +13,11 @@ from deedflow.operators.properties import (
     split_joint_dealings,
     zoning_periods,
 )
+from deedflow.operators.search import fill_missing, search_sales
 from deedflow.operators.versions import latest_versions
 from deedflow.queries.markets import PRICED_SALES_SQL
-from deedflow.queries.presets import RUN_DATE
+from deedflow.queries.presets import BUYER_SEARCH, RUN_DATE
+from deedflow.sources.storage import checkpointed
 from deedflow.sources.tables import read_table, read_table_spread
 
 DEDUPE_REPUBLISHED_SALES_SQL = """
@@ -165,6 +167,12 @@ def canonical_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical_spellings(read_table(spark, data_dir, "sale_history"))
 
 
+def respelt_area_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the buyer's search on corrected addresses, so that it also finds the sales filed under a typing slip."""
+    sales = read_table(spark, data_dir, "sale_history")
+    return fill_missing(search_sales(respell_addresses(sales, checkpointed(canonical_spellings(sales))), BUYER_SEARCH))
+
+
 def legal_description_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break legal descriptions into one row per lot, section and plan, to follow land through subdivisions."""
     sales = read_table_spread(spark, data_dir, "sale_history")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators.saved_searches import dearest_per_search, filter_funnel, summarise_searches
-from deedflow.operators.search import Search, count_categories, count_search, fill_missing, search_sales
+from deedflow.operators.search import Search, count_categories, fill_missing, search_counts, search_sales
 from deedflow.queries.presets import BUYER_SEARCH
 from deedflow.sources.tables import read_table, read_table_spread
 
@@ -92,7 +92,7 @@ TABLE_COUNTS_SQL = f"""
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size of the table and the number of sales that the buyer's search keeps."""
-    return count_search(read_table(spark, data_dir, "sale_history"), BUYER_SEARCH)
+    return read_table(spark, data_dir, "sale_history").agg(*search_counts(BUYER_SEARCH))
 
 
 _CATEGORIES_SQL = """

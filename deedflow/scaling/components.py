@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.scaling.joins import salted_join
+from deedflow.scaling.joins import with_key_figures
 from deedflow.sources.storage import scratch_table
 
 NODES_PER_CONTRACTION = 500_000
@@ -23,7 +23,9 @@ def component_roots(edges: DataFrame, nodes_per_contraction: int = NODES_PER_CON
     Roots have no row of their own. A task holds about ``nodes_per_contraction`` nodes in memory.
     """
     while True:
-        contracted = edges.mapInArrow(lambda batches: _contract(batches, nodes_per_contraction), edges.schema)
+        # Sorting brings neighbours together, and makes a retried task contract its edges in the same way.
+        ordered = edges.sortWithinPartitions("other", "node")
+        contracted = ordered.mapInArrow(lambda batches: _contract(batches, nodes_per_contraction), edges.schema)
         edges = scratch_table(contracted.distinct(), "edges")
         if _is_star_forest(edges):
             return edges.withColumnRenamed("other", "root")
@@ -66,15 +68,16 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return nodes.where("least < node AND degree > 1").isEmpty()
 
 
+def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+    return with_key_figures(edges, ["node"], {"least": F.min("other")}, spread_by=["other"])
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least node around it."""
-    least = _both_ways(edges).groupBy("other").agg(F.least(F.min("node"), "other").alias("least"))
-    joined = salted_join(edges, least, ["other"], "inner", spread_by=["node"])
-    return joined.selectExpr("node", "least AS other")
+    larger = _with_least_neighbour(_both_ways(edges)).where("other > node")
+    return larger.selectExpr("other AS node", "least(least, node) AS other")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
-    joined = salted_join(edges, least, ["node"], "inner", spread_by=["other"])
-    return joined.selectExpr("IF(other = least, node, other) AS node", "least AS other")
+    """Link each node and its smaller neighbours to the least of them. Edges point from the larger node."""
+    return _with_least_neighbour(edges).selectExpr("IF(other = least, node, other) AS node", "least AS other")

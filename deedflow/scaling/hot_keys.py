@@ -15,6 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow.functions.general import number_for
 from deedflow.settings import MIN_HOT_ROWS
 
 SLICE = "_slice"
@@ -28,8 +29,8 @@ _DRAWS_PER_SLICE = 32
 _VARIETY_ERROR = 0.15
 
 
-def _lane(keys: Sequence[str], lane_count: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(lane_count)) if keys else F.lit(0)
+def _lane(keys: Sequence[str], lane_count: int) -> str:
+    return f"int(pmod(xxhash64({', '.join(keys)}), {lane_count}))" if keys else "int(0)"
 
 
 @dataclass(frozen=True)
@@ -46,13 +47,13 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """Whether a row's key is hot."""
-        return _lane(self.keys, self.lane_count).isin(*self.rows_by_lane)
+        return F.expr(f"{_lane(self.keys, self.lane_count)} IN ({', '.join(map(str, self.rows_by_lane))})")
 
     def pieces(self) -> Column:
         """Into how many pieces a row's key has to be split; 1 for an ordinary key."""
-        counts = [math.ceil(rows / self.piece_rows) for rows in self.rows_by_lane.values()]
-        by_lane = F.map_from_arrays(F.lit(list(self.rows_by_lane)), F.lit(counts))
-        return F.when(self.is_hot(), by_lane[_lane(self.keys, self.lane_count).cast("int")]).otherwise(1)
+        counts = {lane: math.ceil(rows / self.piece_rows) for lane, rows in self.rows_by_lane.items()}
+        lane = F.expr(_lane(self.keys, self.lane_count))
+        return F.when(self.is_hot(), number_for(lane, counts).cast("int")).otherwise(1)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
@@ -73,7 +74,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find every key with more rows than one shuffle partition's share."""
     spark = rows.sparkSession
     lane_count = _lane_count(spark)
-    counts = dict(rows.groupBy(_lane(keys, lane_count).alias("lane")).count().collect())
+    counts = dict(rows.groupBy(F.expr(_lane(keys, lane_count))).count().collect())
     limit = max(MIN_HOT_ROWS.of(spark), sum(counts.values()) // _shuffle_partitions(spark))
     return _hot_keys(keys, lane_count, {lane: count for lane, count in counts.items() if count > limit}, limit)
 
@@ -82,7 +83,7 @@ def find_varied_keys(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
     """Find every key with more than about ``limit`` distinct values in one of ``columns``."""
     lane_count = _lane_count(rows.sparkSession)
     variety = (F.approx_count_distinct(column, _VARIETY_ERROR) for column in columns)
-    lanes = rows.groupBy(_lane(keys, lane_count).alias("lane")).agg(F.count("*"), *variety).collect()
+    lanes = rows.groupBy(F.expr(_lane(keys, lane_count))).agg(F.count("*"), *variety).collect()
     return _hot_keys(keys, lane_count, {lane: count for lane, count, *values in lanes if max(values) > limit}, limit)
 
 

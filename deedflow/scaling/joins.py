@@ -3,9 +3,9 @@
 Only joins that keep no unmatched lookup rows are possible: inner, left, left_semi and left_anti.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -59,6 +59,23 @@ def salted_join(
     return join_on(salt(rows, hot, spread_by), copy_to_salts(lookup, hot), [*keys, SALT], how, match_nulls).drop(SALT)
 
 
+def with_key_figures(
+    rows: DataFrame,
+    keys: Sequence[str],
+    figures: Mapping[str, Column],
+    *,
+    spread_by: Sequence[str],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Add aggregates over all rows of the row's key: by a window, or if a key is hot by aggregating and joining."""
+    if hot is None:
+        hot = find_hot_keys(rows, keys)
+    if not hot:
+        return rows.withColumns({name: figure.over(Window.partitionBy(*keys)) for name, figure in figures.items()})
+    totals = rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+    return salted_join(rows, totals, keys, "inner", spread_by=spread_by, match_nulls=True, hot=hot)
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure ``lookup`` and say whether it is small enough to send to every executor."""
     sizes = [str(_ROW_BYTES + _FIELD_BYTES * len(lookup.columns))] + [

@@ -56,6 +56,7 @@ class RevisedTable:
         self._ids = StructType.fromDDL(id_schema).names
         self._address_type = f"struct<batch bigint, {id_schema}>"
         self.log = BatchTable(spark, path, f"{schema}, replaces {self._address_type}")
+        self._compacted = BatchTable(spark, f"{path}/compacted", f"{schema}, written_in bigint")
 
     def address(self) -> Column:
         """What identifies a row that was read from the table."""
@@ -69,16 +70,35 @@ class RevisedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows in force, with their ``batch``; with ``before``, as they stood before that batch."""
-        batches = self.log.batches(before)
-        rows = self.log.read(batches).drop("replaces")
-        return self._join_replacements(rows, batches[1:], "left_anti") if batches[1:] else rows
-
-    def replaced_in(self, batches: Sequence[int]) -> DataFrame:
-        """The rows that the given batches replaced."""
-        earlier = self.log.read(self.log.batches(before=max(batches))).drop("replaces")
-        return self._join_replacements(earlier, batches, "left_semi")
-
-    def _join_replacements(self, rows: DataFrame, batches: Sequence[int], how: str) -> DataFrame:
-        replaced = self.log.read(batches).select("replaces").where("replaces.batch IS NOT NULL")
+        rows, revising = self._stored(before)
+        if not revising:
+            return rows
+        replaced = self.log.read(revising).select("replaces").where("replaces.batch IS NOT NULL")
         replaced = F.broadcast(replaced) if fits_broadcast(replaced) else replaced
-        return rows.join(replaced, self.address() == F.col("replaces"), how)
+        return rows.join(replaced, self.address() == F.col("replaces"), "left_anti")
+
+    def versions(self, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but replaced rows may be included too.
+
+        To look up a few rows, it is cheaper to pick them from here and then keep the greatest ``batch`` of each.
+        """
+        return self._stored(before)[0]
+
+    def compact(self) -> None:
+        """Write the rows in force once more, so that readers need not sort out the replacements made so far.
+
+        Do this between runs, when those have become too many to broadcast.
+        """
+        newest = self.log.batches()[-1:]
+        if newest != self._compacted.batches()[-1:]:
+            self._compacted.write(*newest, self.read().withColumnRenamed("batch", "written_in"))
+
+    def _stored(self, before: int | None) -> tuple[DataFrame, list[int]]:
+        """The last compaction's rows with those of later batches, and the batches that may replace some of them."""
+        base = self._compacted.batches(before)[-1:]
+        later = [batch for batch in self.log.batches(before) if not base or batch > base[0]]
+        rows = self.log.read(later).drop("replaces")
+        if not base:
+            return rows, later[1:]
+        compacted = self._compacted.read(base).drop("batch").withColumnRenamed("written_in", "batch")
+        return compacted.unionByName(rows), later

@@ -9,7 +9,7 @@ import math
 import re
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Any
 from urllib.parse import quote
 
@@ -27,8 +27,8 @@ _COPY_BYTES = 8 << 20
 # Unfinished copies wait here, so a data folder never shows half a file.
 _INCOMING = "_incoming"
 
-# Folder names that would lead out of the target are stored under these names instead.
-_STORED_FOLDER = {"": "%", ".": "%2E", "..": "%2E%2E"}
+# Folder names that would lead out of the target, or are taken, are stored under these names instead.
+_STORED_FOLDER = {"": "%", ".": "%2E", "..": "%2E%2E", _INCOMING: "%5Fincoming"}
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
@@ -43,12 +43,16 @@ def open_file(file: dict[str, Any]) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files directly inside the folders of ``root``. The listing is fixed once, so retries see the same files."""
+def list_files(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
+    """The files directly inside the given folders of ``root``, by default inside all of them.
+
+    The listing is made once and kept, so a retried task sees the same files.
+    """
     uri = qualified(spark, root).rstrip("/")
-    file_system, path = _resolve(uri)
-    children = file_system.get_file_info(fs.FileSelector(path))
-    folders = [child.base_name for child in children if not child.is_file and child.base_name != _INCOMING]
+    if folders is None:
+        file_system, path = _resolve(uri)
+        children = file_system.get_file_info(fs.FileSelector(path))
+        folders = [child.base_name for child in children if not child.is_file and child.base_name != _INCOMING]
     given_name = {stored: given for given, stored in _STORED_FOLDER.items()}
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """The session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,6 +20,8 @@ SPLIT_EVERYTHING = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
+QUERIES_AT_ONCE = 6
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,7 +29,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -68,3 +71,34 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in TABLE_SCHEMAS})
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """Start the queries of all of a module's tests that use ``result``. On small tables they mostly wait."""
+
+    def run(query, data_dir, settings):
+        session = spark.newSession()
+        with session_settings(session, settings):
+            return query(session, data_dir).toArrow()
+
+    def start(query, tables, **_):
+        settings = SPLIT_EVERYTHING if tables == "awkward" else {}
+        return pool.submit(run, query, request.getfixturevalue(f"{tables}_dir"), settings)
+
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {test: start(**test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_queries, query, tables):
+    """The rows of the test's ``query`` on its ``tables``. On the awkward ones it runs with every key split."""
+    return running_queries[request.node].result()
+
+
+@pytest.fixture
+def data_dir(request, tables):
+    """The folder of the test's ``tables``: small, medium, awkward or empty."""
+    return request.getfixturevalue(f"{tables}_dir")

@@ -4,11 +4,13 @@ import io
 import math
 import zipfile
 from contextlib import contextmanager
+from itertools import product
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,6 +43,11 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+def results_of(*queries, ordinary="small"):
+    """Run a test with the ``result`` of each query on ordinary, awkward and empty tables."""
+    return pytest.mark.parametrize(("query", "tables"), list(product(queries, [ordinary, "awkward", "empty"])))
+
+
 def arrow_table(name, rows):
     """Rows of an input table, given as dicts in which absent columns are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))

@@ -13,7 +13,7 @@ from deedflow.queries import downloads, jobs, streams
 from deedflow.queries.cleaning import CLEAN_SALE_RECORDS_SQL, CONFORM_SCHEMA_SQL
 from deedflow.queries.searches import BUYER_CONDITION_SQL, FILLED_COLUMNS_SQL
 from deedflow.queries.series import monthly_trend_sql
-from tests.support import arrow_table, assert_same_rows, duckdb_over
+from tests.support import arrow_table, assert_same_rows, duckdb_over, results_of
 
 LINE_BREAK = re.compile("\r\n|[\n\r\x0b\x0c\x1c-\x1e\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}]")
 
@@ -64,7 +64,6 @@ class Folders:
     """The archives of a data folder, unpacked without Spark."""
 
     def __init__(self, data_dir):
-        self.data_dir = data_dir
         self.tables = duckdb_over(data_dir)
         listed = f"SELECT source_path, content FROM release_archives NATURAL JOIN ({downloads.ARCHIVE_SCAN_SQL})"
         self.archives = {path: _unpack(content) for path, content in sorted(self.tables.sql(listed).fetchall())}
@@ -85,31 +84,29 @@ class Folders:
         return self.tables.sql(sql).to_arrow_table()
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])
-def folders(request):
-    if request.param == "awkward_dir":
-        request.getfixturevalue("split_everything")
-    return Folders(request.getfixturevalue(request.param))
+@pytest.fixture
+def folders(data_dir):
+    return Folders(data_dir)
 
 
-@pytest.mark.parametrize(
-    ("query", "outer_suffix"),
-    [(downloads.unzip_release_lines, ""), (downloads.zip_lines, ".dat"), (downloads.nested_zip_lines, ".zip")],
-)
-def test_lines(spark, folders, query, outer_suffix):
-    assert_same_rows(query(spark, folders.data_dir), folders.lines(outer_suffix=outer_suffix))
+@results_of(downloads.unzip_release_lines, downloads.zip_lines, downloads.nested_zip_lines, ordinary="medium")
+def test_lines(query, folders, result):
+    outer_suffix = {downloads.zip_lines: ".dat", downloads.nested_zip_lines: ".zip"}.get(query, "")
+    assert_same_rows(result, folders.lines(outer_suffix=outer_suffix))
 
 
-def test_rejects(spark, folders):
+@results_of(downloads.ingest_rejects, ordinary="medium")
+def test_rejects(folders, result):
     wanted = []
     for path, archive in folders.archives.items():
         skipped = [(at, entry) for at, (entry, lines) in enumerate(archive.members) if lines is None]
         wanted += [(path, at, "bad_encoding", entry) for at, entry in skipped]
         wanted += [(path, len(archive.members), *archive.damage)] if archive.damage else []
-    assert_same_rows(downloads.ingest_rejects(spark, folders.data_dir).drop("detail"), wanted)
+    assert_same_rows(result.drop_columns("detail"), wanted)
 
 
-def test_inventory(spark, folders):
+@results_of(downloads.archive_inventory, ordinary="medium")
+def test_inventory(folders, result):
     wanted = []
     for path, size in folders.tables.sql("SELECT source_path, size_bytes FROM release_archives").fetchall():
         archive = folders.archives.get(path, Unpacked())
@@ -122,10 +119,11 @@ def test_inventory(spark, folders):
         status = next(filter(applies.get, applies), "ok")
         tags = Counter(line[:2] for line in archive.lines())
         wanted.append((path, status, size, decoded, tags.total(), tags["B;"], tags["C;"]))
-    assert_same_rows(downloads.archive_inventory(spark, folders.data_dir), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_superseded_weeklies(spark, folders):
+@results_of(downloads.supersede_weekly_releases, ordinary="medium")
+def test_superseded_weeklies(folders, result):
     days = set(pd.date_range("1989-01-01", "2024-12-31").strftime("%Y%m%d"))
     wanted = []
     for path, archive in folders.archives.items():
@@ -134,22 +132,24 @@ def test_superseded_weeklies(spark, folders):
             known = {line for other in yearly for line in other.lines()}
             covered = [line in known for line in archive.lines() if line.startswith("B;")]
             wanted.append((path, len(covered), sum(covered), bool(covered) and all(covered)))
-    assert_same_rows(downloads.supersede_weekly_releases(spark, folders.data_dir), wanted)
+    assert_same_rows(result, wanted)
 
 
-@pytest.mark.parametrize("query", [jobs.clean_sales, jobs.extract_clean_sales])
-def test_extraction(spark, folders, query):
-    assert_same_rows(query(spark, folders.data_dir), folders.over_lines(CONFORM_SCHEMA_SQL))
+@results_of(jobs.clean_sales, jobs.extract_clean_sales, ordinary="medium")
+def test_extraction(folders, result):
+    assert_same_rows(result, folders.over_lines(CONFORM_SCHEMA_SQL))
 
 
-def test_refresh_reports_on_due_releases_only(spark, folders):
+@results_of(jobs.refresh_and_report, ordinary="medium")
+def test_refresh_reports_on_due_releases_only(folders, result):
     due = [path for path, _ in folders.tables.sql(downloads.RELEASE_SELECT_SQL).fetchall()]
     kept = f"FROM ({CONFORM_SCHEMA_SQL}) WHERE {BUYER_CONDITION_SQL}"
     series = monthly_trend_sql(f"SELECT {FILLED_COLUMNS_SQL} FROM ({kept})")
-    assert_same_rows(jobs.refresh_and_report(spark, folders.data_dir), folders.over_lines(series, due))
+    assert_same_rows(result, folders.over_lines(series, due))
 
 
-def test_incremental_extraction_ends_as_a_full_one(spark, folders):
+@results_of(jobs.incremental_archive_ingest, ordinary="medium")
+def test_incremental_extraction_ends_as_a_full_one(folders, result):
     yields = f"""
         SELECT source_path, if(modified_at < TIMESTAMPTZ '2024-01-01 00:00:00+00', 1, 2) AS run_no,
             coalesce(any_value(n_lines), 0) AS n_lines, count(line_no) AS n_sales,
@@ -159,10 +159,11 @@ def test_incremental_extraction_ends_as_a_full_one(spark, folders):
         LEFT JOIN (SELECT source_path, count(*) AS n_lines FROM dat_lines GROUP BY ALL) USING (source_path)
         LEFT JOIN ({SALES_WITH_ORIGIN_SQL}) USING (source_path) GROUP BY ALL
     """
-    assert_same_rows(jobs.incremental_archive_ingest(spark, folders.data_dir), folders.over_lines(yields))
+    assert_same_rows(result, folders.over_lines(yields))
 
 
-def test_streamed_archives_are_each_handled_alone(spark, folders):
+@results_of(streams.stream_archive_ingest)
+def test_streamed_archives_are_each_handled_alone(folders, result):
     alone = (folders.over_lines(SALES_WITH_ORIGIN_SQL, [path]) for path in folders.archives)
     wanted = [row.values() for sales in alone for row in sales.to_pylist()]
-    assert_same_rows(streams.stream_archive_ingest(spark, folders.data_dir), wanted)
+    assert_same_rows(result, wanted)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 
 from deedflow.models.indices import fit_repeat_sales_index
 from deedflow.operators.estimates import sample_years
@@ -12,25 +13,22 @@ from deedflow.queries import estimates
 from deedflow.queries.markets import PRICED_SALES_SQL
 from deedflow.queries.properties import REPEAT_SALE_PAIRS_SQL, nearest_comparables
 from deedflow.queries.searches import FILLED_SALES_SQL, filled_sales
-from tests.support import assert_same_rows, duckdb_over, sales_of
+from tests.support import assert_same_rows, duckdb_over, results_of, sales_of
 
 DATED_SQL = f"SELECT *, year(contract_date) AS contract_year FROM ({FILLED_SALES_SQL}) WHERE contract_date IS NOT NULL"
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    if request.param == "awkward_dir":
-        request.getfixturevalue("split_everything")
-    return request.getfixturevalue(request.param)
+def as_rows(result):
+    return [Row(**row) for row in result.to_pylist()]
 
 
-def test_price_quantiles_are_within_one_percent_in_rank(spark, data_dir):
+@results_of(estimates.approx_price_quantiles, ordinary="medium")
+def test_price_quantiles_are_within_one_percent_in_rank(data_dir, result):
     groups = duckdb_over(data_dir).sql(f"""
         SELECT locality, contract_year, list(purchase_price ORDER BY purchase_price) FROM ({DATED_SQL})
         WHERE locality IS NOT NULL GROUP BY CUBE (locality, contract_year) HAVING count(*) > 0
     """)
-    rows = estimates.approx_price_quantiles(spark, data_dir).collect()
-    found = {(row.locality, row.contract_year): row for row in rows}
+    found = {(row.locality, row.contract_year): row for row in as_rows(result)}
     for locality, year, prices in groups.fetchall():
         row, size = found.pop((locality, year)), len(prices)
         level = "_".join(name for name, key in (("locality", locality), ("year", year)) if key is not None)
@@ -41,30 +39,33 @@ def test_price_quantiles_are_within_one_percent_in_rank(spark, data_dir):
     assert not found
 
 
-def test_distinct_properties_are_close(spark, data_dir):
+@results_of(estimates.approx_distinct_properties, ordinary="medium")
+def test_distinct_properties_are_close(data_dir, result):
     exact = duckdb_over(data_dir).sql(f"""
         SELECT locality, contract_year, count(*), count(DISTINCT property_id), list_unique(flatten(
             list(list(property_id)) OVER (PARTITION BY locality ORDER BY contract_year RANGE 4 PRECEDING)))
         FROM ({DATED_SQL}) WHERE locality IS NOT NULL AND property_id IS NOT NULL GROUP BY 1, 2
     """)
-    found = {row[:2]: row[2:] for row in estimates.approx_distinct_properties(spark, data_dir).collect()}
+    found = {row[:2]: row[2:] for row in as_rows(result)}
     for locality, year, n_sales, *counts in exact.fetchall():
         assert found.pop((locality, year)) == (n_sales, *(pytest.approx(count, rel=0.05, abs=2) for count in counts))
     assert not found
 
 
-def test_busiest_streets_are_exact(spark, data_dir):
+@results_of(estimates.approx_busiest_streets, ordinary="medium")
+def test_busiest_streets_are_exact(data_dir, result):
     exact = duckdb_over(data_dir).sql("""
         SELECT locality, street_name, count(*) AS n_sales, (sum(count(*)) OVER ())::BIGINT AS total_sales
         FROM sale_history WHERE locality IS NOT NULL AND street_name IS NOT NULL
         GROUP BY 1, 2 QUALIFY 2000 * n_sales >= total_sales
     """)
-    assert_same_rows(estimates.approx_busiest_streets(spark, data_dir), exact)
+    assert_same_rows(result, exact)
 
 
-def test_the_chart_sample_looks_like_each_year(spark, data_dir):
+@results_of(estimates.chart_sample, ordinary="medium")
+def test_the_chart_sample_looks_like_each_year(data_dir, result):
     sales = duckdb_over(data_dir).sql(DATED_SQL).df()
-    sample = estimates.chart_sample(spark, data_dir).toPandas()
+    sample = result.to_pandas()
     assert sample.sale_id.is_unique and sample.weight.sum() == pytest.approx(len(sales))
     for _, year in sales.groupby("contract_year"):
         drawn = year[year.sale_id.isin(sample.sale_id)]
@@ -79,9 +80,10 @@ def test_the_chart_sample_does_not_depend_on_stored_order(spark, medium_dir):
     assert_same_rows(sample_years(sales.repartition(5), 20), sample_years(sales, 20))
 
 
-def test_nearest_comparables_are_the_true_nearest(spark, data_dir):
+@results_of(nearest_comparables, ordinary="medium")
+def test_nearest_comparables_are_the_true_nearest(data_dir, result):
     tables = duckdb_over(data_dir)
-    tables.register("found", nearest_comparables(spark, data_dir).toArrow())
+    tables.register("found", result)
     tables.sql(f"""
         CREATE TABLE pairs AS
         SELECT feed_id, sale_id,
@@ -96,17 +98,19 @@ def test_nearest_comparables_are_the_true_nearest(spark, data_dir):
     assert_same_rows(tables.sql("FROM found"), tables.sql("FROM pairs SEMI JOIN found USING (feed_id, sale_id)"))
 
 
-def test_street_premiums_solve_the_whole_ridge_problem(spark, data_dir):
+@results_of(estimates.street_price_premiums, ordinary="medium")
+def test_street_premiums_solve_the_whole_ridge_problem(data_dir, result):
     sales = duckdb_over(data_dir).sql(f"FROM ({PRICED_SALES_SQL}) WHERE locality || street_name IS NOT NULL").df()
     streets = sales.groupby(["locality", "street_name"])
     design = np.hstack([pd.get_dummies(streets.ngroup()), pd.get_dummies(sales.contract_year)]).astype(float)
     penalty = np.diag(np.arange(design.shape[1]) < streets.ngroups)
     effects = np.linalg.solve(design.T @ design + penalty, design.T @ np.log(sales.purchase_price))
     wanted = [(*street, size, math.exp(effect)) for (street, size), effect in zip(streets.size().items(), effects)]
-    assert_same_rows(estimates.street_price_premiums(spark, data_dir), wanted)
+    assert_same_rows(result, wanted)
 
 
-def test_the_repeat_sales_index_is_the_least_squares_fit(spark, data_dir):
+@results_of(estimates.repeat_sales_index, ordinary="medium")
+def test_the_repeat_sales_index_is_the_least_squares_fit(data_dir, result):
     pairs = duckdb_over(data_dir).sql(f"""
         SELECT year(contract_date - days_held) AS bought, year(contract_date) AS sold, ln(price_ratio) AS gain
         FROM ({REPEAT_SALE_PAIRS_SQL}) WHERE bought < sold
@@ -116,7 +120,7 @@ def test_the_repeat_sales_index_is_the_least_squares_fit(spark, data_dir):
     design = (sold[:, None] == years).astype(int) - (bought[:, None] == years)
     levels = [0, *np.linalg.lstsq(design[:, 1:], gain, rcond=None)[0]]
     wanted = zip(years.tolist(), abs(design).sum(axis=0).tolist(), 100 * np.exp(levels))
-    assert_same_rows(estimates.repeat_sales_index(spark, data_dir), list(wanted))
+    assert_same_rows(result, list(wanted))
 
 
 def test_years_not_connected_to_the_first_have_no_index(spark):

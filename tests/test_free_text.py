@@ -1,13 +1,14 @@
 """Addresses and legal descriptions. The names and their typing slips are made up."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from deedflow.operators.addresses import canonical_spellings, respell_addresses
 from deedflow.operators.parcels import split_parcels
-from deedflow.queries.properties import canonical_addresses, legal_description_parcels
+from deedflow.queries.presets import BUYER_SEARCH
+from deedflow.queries.properties import canonical_addresses, legal_description_parcels, respelt_area_search
+from deedflow.queries.searches import area_search
 from deedflow.sources.storage import checkpointed
-from tests.support import assert_same_rows, duckdb_over, sales_of
+from tests.support import assert_same_rows, column, duckdb_over, results_of, sales_of
 
 # Locality, street, post code and number of sales, with the address that is meant if it is another.
 SPELLINGS = [
@@ -55,14 +56,22 @@ def test_slips_are_merged_and_different_places_are_not(spark, both_routes):
     assert_same_rows(respelt.select("sale_id", "locality", "street_name"), wanted)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-def test_every_written_address_is_mapped_once(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    mapped = canonical_addresses(spark, data_dir).where(
-        "isnull(locality) = isnull(canonical_locality) AND isnull(street_name) = isnull(canonical_street)"
-    )
+@results_of(canonical_addresses, ordinary="medium")
+def test_every_written_address_is_mapped_once_and_for_good(data_dir, result):
     written = "SELECT locality, street_name, count(*) AS n_sales FROM sale_history GROUP BY ALL"
-    assert_same_rows(mapped.select("locality", "street_name", "n_sales"), duckdb_over(data_dir).sql(written))
+    assert_same_rows(result.select(["locality", "street_name", "n_sales"]), duckdb_over(data_dir).sql(written))
+    mapping = {row[:2]: row[2:4] for row in zip(*result.to_pydict().values())}
+    for address, chosen in mapping.items():
+        assert [part is None for part in address] == [part is None for part in chosen]
+        assert mapping.get(chosen, chosen) == chosen
+
+
+def test_the_respelt_search_finds_more_of_the_same_area(spark, medium_dir):
+    plain, respelt = (set(column(query(spark, medium_dir), "sale_id")) for query in (area_search, respelt_area_search))
+    assert plain < respelt
+    gained = f"SELECT locality FROM sale_history WHERE sale_id IN {sorted(respelt - plain)}"
+    edits = f"list_min([levenshtein(locality, wanted) FOR wanted IN {list(BUYER_SEARCH.localities)}])"
+    assert duckdb_over(medium_dir).sql(f"SELECT DISTINCT {edits} FROM ({gained})").fetchall() == [(1,)]
 
 
 def test_both_forms_of_description_give_the_same_parcel_ids(spark):

@@ -17,6 +17,7 @@ from deedflow.plans.merged_sales import MergedSales, split_releases
 from deedflow.plans.monthly_market import MonthlyMarket
 from deedflow.queries.presets import DATE_RULES, RUN_DATE
 from deedflow.queries.stored import UPSERT_WEEKLY_FEED_SQL, locality_months_sql
+from deedflow.queries.streams import STREAM_OUTLIER_ALERTS_SQL
 from deedflow.sources.sales_csv import read_sales_csv
 from deedflow.sources.snapshots import read_latest_snapshot, snapshot_dates
 from deedflow.sources.tables import read_table
@@ -156,7 +157,9 @@ def test_merging_in_any_order_and_twice_gives_the_same_tables(spark, awkward_dir
     sales.load_history(history)
     sales.merge(middle)
     market.refresh()
-    for releases in (newest, oldest, feed):
+    sales.merge(oldest)
+    sales.table.compact()
+    for releases in (newest, feed):
         sales.load_history(history)
         sales.merge(releases)
     market.refresh()
@@ -179,7 +182,7 @@ def test_the_commands_one_by_one_equal_a_refresh(spark, tmp_path, capsys):
     search = "--localities", "Velmoor", "Ashkettle", "--price-max", "600000", "--start-date", "2023-01-01"
     run("stage", "mirror", "data")
     assert "40 due releases are missing" in capsys.readouterr().out
-    run("extract", "data", "extract")
+    run("extract", "data/north", "extract", "--flat")
     run("publish", "extract/sales", "snapshots")
     run("report", "snapshots/snapshot_date=2024-03-04", "report", *search)
     run("refresh", "mirror", "whole", *search)
@@ -189,3 +192,16 @@ def test_the_commands_one_by_one_equal_a_refresh(spark, tmp_path, capsys):
     assert column(monthly, "median_price") == [500_000]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/whole/report/monthly"), monthly)
     assert read_sales_csv(spark, [f"{tmp_path}/stored/export"]).count() == 4
+
+
+def test_the_commands_for_tables(spark, small_dir, tmp_path):
+    feed, history = (f"{small_dir}/{name}.parquet" for name in ("weekly_feed", "sale_history"))
+    main(["merge", feed, f"{tmp_path}/merged", "--history", history, "--compact"])
+    main(["stream", "outlier-alerts", small_dir, f"{tmp_path}/stream", "--run-date", "2024-03-04"])
+    main(["query", small_dir, str(tmp_path), "top_sales"])
+
+    tables = duckdb_over(small_dir)
+    assert_same_rows(MergedSales(spark, f"{tmp_path}/merged/sales").read(), tables.sql(UPSERT_WEEKLY_FEED_SQL))
+    alerts = spark.read.parquet(f"{tmp_path}/stream/alerts").drop("batch")
+    assert_same_rows(alerts, tables.sql(STREAM_OUTLIER_ALERTS_SQL))
+    assert spark.read.parquet(f"{tmp_path}/top_sales").count() == 5

@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedflow.models.forecast import forecast_medians
-from deedflow.models.non_market import score_non_market_sales
+from deedflow.models.non_market import market_only_medians, score_non_market_sales
 from deedflow.models.nowcast import nowcast_volume
 from deedflow.models.vacant_land import score_vacant_land
 from deedflow.plans.valuation import find_vacant_land, price_new_sales
 from deedflow.queries import estimates
 from deedflow.queries.markets import PRICED_SALES_SQL, PUBLISHED_SALES_SQL
 from deedflow.sources.tables import read_table
-from tests.support import assert_same_rows, duckdb_over
+from tests.support import assert_same_rows, duckdb_over, results_of
 
 
 @pytest.fixture
@@ -124,28 +124,41 @@ def test_planted_gifts_shares_and_slips_are_found(history):
     assert causes.to_dict() == {0.0001: "gift", 0.25: "part_share", 1: "market", 10: "mistyped"}
 
 
-@pytest.mark.parametrize(
-    ("query", "size", "condition"),
-    [
-        (estimates.offer_price_model, "count(DISTINCT feed_id) FROM weekly_feed", "predicted_price BETWEEN 1 AND 1e9"),
-        (
-            estimates.vacant_land_scores,
-            "count(*) FROM sale_history WHERE (primary_purpose IS NOT NULL AND year(contract_date) < 2020) IS NOT TRUE",
-            "vacant_score BETWEEN 0 AND 1",
-        ),
-        (estimates.non_market_sale_scores, "count(*) FROM sale_history", "non_market_score BETWEEN 0 AND 1"),
-        (estimates.locality_segments, "count(DISTINCT locality) FROM sale_history", "segment BETWEEN 0 AND 5"),
-        (
-            estimates.monthly_median_forecast,
-            "12 * count(DISTINCT locality) FROM sale_history",
-            "forecast_price BETWEEN 1 AND 1e9",
-        ),
-        (estimates.provisional_volume_nowcast, "6", "n_estimated BETWEEN n_known AND 1000"),
-    ],
-    ids=["fair_price", "vacant_land", "non_market", "segments", "forecast", "nowcast"],
-)
-@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
-def test_odd_tables_get_whole_and_sane_results(spark, request, split_everything, tables, query, size, condition):
-    data_dir = request.getfixturevalue(tables)
-    [(wanted,)] = duckdb_over(data_dir).sql(f"SELECT {size}").fetchall()
-    assert tuple(query(spark, data_dir).selectExpr("count(*)", f"count_if({condition})").first()) == (wanted, wanted)
+def test_market_medians_leave_doubtful_sales_out_and_split_dealings(spark):
+    january, february, march = date(2020, 1, 31), date(2020, 2, 29), date(2020, 3, 31)
+    scores = spark.createDataFrame(
+        [(january, 1.0, 1, 0.9), (january, 400.0, 1, 0.1), (january, 1200.0, 2, 0.5), (march, None, 1, 1.0)],
+        "contract_date date, purchase_price double, n_dwellings bigint, non_market_score double",
+    )
+    wanted = [(january, 3, 2, 400.0, 500.0), (february, 0, 0, None, None), (march, 1, 0, None, None)]
+    assert_same_rows(market_only_medians(scores), wanted)
+
+
+# Each model with the number of rows that it must return, and what must hold for every one.
+WHOLE_AND_SANE = {
+    estimates.offer_price_model: ("count(DISTINCT feed_id) FROM weekly_feed", "predicted_price BETWEEN 1 AND 1e9"),
+    estimates.vacant_land_scores: (
+        "count(*) FROM sale_history WHERE (primary_purpose IS NOT NULL AND year(contract_date) < 2020) IS NOT TRUE",
+        "vacant_score BETWEEN 0 AND 1",
+    ),
+    estimates.non_market_sale_scores: ("count(*) FROM sale_history", "non_market_score BETWEEN 0 AND 1"),
+    estimates.locality_segments: (
+        """count(locality) FROM (
+            SELECT locality FROM sale_history WHERE purchase_price > 0 AND area > 0 GROUP BY 1 HAVING count(*) >= 5)""",
+        "segment BETWEEN 0 AND 5",
+    ),
+    estimates.monthly_median_forecast: (
+        f"12 * count(DISTINCT locality) FROM ({PRICED_SALES_SQL}) WHERE contract_date <= '2022-06-30'",
+        "forecast_price BETWEEN 1 AND 1e9",
+    ),
+    estimates.provisional_volume_nowcast: ("6", "n_estimated BETWEEN n_known AND 1000"),
+}
+
+
+@results_of(*WHOLE_AND_SANE)
+def test_any_table_gets_a_whole_and_sane_result(query, data_dir, result):
+    size, condition = WHOLE_AND_SANE[query]
+    connection = duckdb_over(data_dir)
+    connection.register("found", result)
+    assert connection.sql(f"SELECT {size}").fetchall() == [(result.num_rows,)]
+    assert not connection.sql(f"FROM found WHERE ({condition}) IS NOT TRUE").fetchall()

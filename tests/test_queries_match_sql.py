@@ -1,35 +1,16 @@
 """Every query that has SQL beside it returns what that SQL returns."""
 
-import importlib
 import inspect
-import pkgutil
 
-import pytest
+from deedflow.queries import all_queries
+from tests.support import assert_same_rows, duckdb_over, results_of
 
-from deedflow import queries
-from tests.support import assert_same_rows, duckdb_over
 
+def sql_beside(query):
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
 
-def _queries_with_sql():
-    for found in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{found.name}")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and (sql := getattr(module, f"{name.upper()}_SQL", None)):
-                yield pytest.param(query, sql, id=name)
 
-
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-
-
-def test_on_ordinary_tables(spark, small_dir, query, sql):
-    assert_same_rows(query(spark, small_dir), duckdb_over(small_dir).sql(sql))
-
-
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, split_everything, query, sql):
-    wanted = duckdb_over(awkward_dir).sql(sql).to_arrow_table()
-    assert wanted.num_rows
-    assert_same_rows(query(spark, awkward_dir), wanted)
-
-
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_same_rows(query(spark, empty_dir), duckdb_over(empty_dir).sql(sql))
+@results_of(*filter(sql_beside, all_queries().values()))
+def test_query_equals_its_sql(query, tables, data_dir, result):
+    assert result.num_rows or tables == "empty"
+    assert_same_rows(result, duckdb_over(data_dir).sql(sql_beside(query)))
