@@ -37,8 +37,8 @@ def segment_localities(sales: DataFrame, segments: int = SEGMENTS, min_sales: in
     traits = checkpointed(
         profiles.withColumns({name: F.expr(trait) for name, trait in _TRAITS.items()}).sortWithinPartitions("locality")
     )
-    [(n_localities, *spreads)] = traits.agg(F.count("*"), *map(spread_of, _TRAITS)).collect()
-    if not n_localities:
+    [spreads] = traits.agg(*map(spread_of, _TRAITS)).collect()
+    if not any(spread.deviation for spread in spreads):
         return profiles.withColumn("segment", F.lit(0))
 
     standardised = [

@@ -7,11 +7,11 @@ the same post code for a locality, and the same locality, suffix and digits for
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.general import computed_once
-from deedflow.scaling.joins import lookup_join, salted_join
+from deedflow.scaling.joins import lookup_join
 from deedflow.sources.storage import checkpointed
 
 # How many times commoner a name must be than the one that it corrects.
@@ -62,17 +62,16 @@ def _edit_patterns(name: str) -> Column:
 def _find_slips(names: DataFrame, place: Sequence[str], dominance: float) -> DataFrame:
     """From ``place``, ``name`` and ``n_sales``, the names that are slips, each with the ``meant`` name and its count.
 
-    Every pattern is reduced to its commonest name before the join, so no pairs of names are ever listed.
+    No pairs of names are listed. A pattern leaves one letter open, so the alphabet bounds the names that share it.
     """
-    edits = names.where(F.length("name") >= _MIN_LETTERS_FOR_SLIP).withColumn("edit", F.explode(_edit_patterns("name")))
-    patterns = checkpointed(edits.withColumn("pattern", F.xxhash64(*place, "edit")).drop("edit"))
-    leaders = (
-        patterns.where(F.col("n_sales") >= dominance)
-        .groupBy("pattern")
-        .agg(F.max(F.struct("n_sales", "name")).alias("meant"))
+    long_enough = names.where(F.length("name") >= _MIN_LETTERS_FOR_SLIP)
+    commonest = F.max(F.struct("n_sales", "name")).over(Window.partitionBy("pattern", *place))
+    return (
+        long_enough.withColumn("pattern", F.explode(_edit_patterns("name")))
+        .withColumn("meant", commonest)
+        .where(F.col("meant.n_sales") >= dominance * F.col("n_sales"))
+        .select(*place, "name", "meant")
     )
-    rivals = salted_join(patterns, leaders, ["pattern"], "inner", spread_by=["name"])
-    return rivals.where(F.col("meant.n_sales") >= dominance * F.col("n_sales")).select(*place, "name", "meant")
 
 
 def _choose_spellings(
@@ -98,6 +97,19 @@ def _choose_spellings(
     return corrected.join(names.drop("n_sales"), name).select(*scope, "spelling", "canonical")
 
 
+def _with_street_parts(addresses: DataFrame) -> DataFrame:
+    """Add a street's ``name`` without its suffix, and the ``scope`` of locality, suffix and digits that it lies in."""
+    forms = (f"'{form}', '{short}'" for short, others in STREET_SUFFIXES.items() for form in (short, *others))
+    words = F.col("words")
+    last_word = F.when(words.contains(" "), F.substring_index(words, " ", -1))
+    suffix = F.try_element_at(F.expr(f"map({', '.join(forms)})"), last_word)
+    return (
+        addresses.withColumn("words", computed_once(_plain("street_name")))
+        .withColumn("name", F.when(suffix.isNull(), words).otherwise(F.regexp_replace(words, r" \S+\z", "")))
+        .withColumn("scope", F.struct("canonical_locality", suffix, F.regexp_replace(words, r"\P{N}+", "")))
+    )
+
+
 def canonical_spellings(sales: DataFrame, dominance: float = DOMINANCE) -> DataFrame:
     """One row per ``locality`` and ``street_name`` as written, nulls included, with the spelling to use for each."""
     written = checkpointed(sales.groupBy("locality", "street_name", "post_code").agg(F.count("*").alias("n_sales")))
@@ -108,15 +120,8 @@ def canonical_spellings(sales: DataFrame, dominance: float = DOMINANCE) -> DataF
     localities = _choose_spellings(localities, [], ["post_code"], dominance).toDF("locality", "canonical_locality")
     addresses = written.groupBy("locality", "street_name").agg(F.sum("n_sales").alias("n_sales"))
     addresses = lookup_join(addresses, checkpointed(localities), ["locality"], "left", spread_by=["street_name"])
+    addresses = checkpointed(_with_street_parts(addresses))
 
-    short_form = {form: suffix for suffix, others in STREET_SUFFIXES.items() for form in (suffix, *others)}
-    suffixes = F.expr("map({})".format(", ".join(f"'{form}', '{suffix}'" for form, suffix in short_form.items())))
-    suffix = F.when(F.col("words").contains(" "), F.try_element_at(suffixes, F.substring_index("words", " ", -1)))
-    addresses = checkpointed(
-        addresses.withColumn("words", computed_once(_plain("street_name")))
-        .withColumn("name", F.when(suffix.isNull(), F.col("words")).otherwise(F.regexp_replace("words", r" \S+\z", "")))
-        .withColumn("scope", F.struct("canonical_locality", suffix, F.regexp_replace("words", r"\P{N}+", "")))
-    )
     streets = addresses.where("street_name IS NOT NULL").withColumnRenamed("street_name", "spelling")
     streets = _choose_spellings(streets, ["scope"], [], dominance).toDF("scope", "street_name", "canonical_street")
     return addresses.join(streets, ["scope", "street_name"], "left").selectExpr(

@@ -30,6 +30,11 @@ _LOT_RANGE = r"^([0-9]{1,4})\s*-\s*([0-9]{1,4})\z"
 _EXCLUSION = r"\bEXCL(?:UDING|UDES)?\b\.?"
 
 
+def _halves(text: Column) -> Column:
+    """An array of the land that a description names and, if there is any, of the land that it excludes."""
+    return F.when(text.contains("EXCL"), F.split(text, _EXCLUSION, 2)).otherwise(F.array(text))
+
+
 def _plans(text: Column) -> Column:
     """An array with the lots, section, plan word and plan number of each clause that names a plan."""
     clauses = F.regexp_extract_all(text, F.lit(_CLAUSE), 0)
@@ -59,7 +64,7 @@ def split_parcels(sales: DataFrame) -> DataFrame:
     halves = F.col("halves")
     plans = (
         sales.where("legal_description IS NOT NULL")
-        .withColumn("halves", computed_once(F.split(F.upper("legal_description"), _EXCLUSION, 2)))
+        .withColumn("halves", computed_once(_halves(F.upper("legal_description"))))
         .withColumn("excluded", blank_to_null(F.btrim(strip(F.get(halves, 1)), F.lit('"'))))
         .withColumn("clause", F.explode_outer(_plans(halves[0])))
         .selectExpr(

@@ -41,7 +41,8 @@ class IncrementalExtraction:
             archives = lookup_join(archives, taken, ["source_path"], "left_anti", spread_by=["source_path"])
         n_archives = archives.count()
         log.info("Run %d has %d new archives", run_no, n_archives)
-        if not n_archives:
+        # The first run starts the tables even if it finds nothing; a later idle run leaves them untouched.
+        if run_no > 1 and not n_archives:
             return 0
 
         blocks = unpack(archives, keep=True)

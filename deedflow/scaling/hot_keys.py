@@ -103,16 +103,16 @@ class Slicing:
         """
         hot_rows = sum(hot.rows_by_lane.values())
         slices = min(math.ceil(hot_rows / hot.piece_rows), _MAX_SLICES)
-        positions = rows.where(hot.is_hot()).select(position.cast("double").alias("position")).dropna()
-        drawn = positions.sample(min(1.0, slices * _DRAWS_PER_SLICE / hot_rows), seed=0).toArrow()["position"]
-        cuts = np.quantile(drawn.to_numpy(), np.arange(1, slices) / slices, method="lower") if len(drawn) else [0.0]
+        positions = rows.where(hot.is_hot()).select(position.cast("double").alias("position"))
+        drawn = positions.sample(min(1.0, slices * _DRAWS_PER_SLICE / hot_rows), seed=0).toArrow()[0].to_numpy()
+        drawn = drawn[np.isfinite(drawn)]
+        cuts = np.quantile(drawn, np.arange(1, slices) / slices, method="lower") if len(drawn) else [0.0]
         return cls(hot, tuple(np.unique(cuts).tolist()))
 
     def assign(self, rows: DataFrame, position: Column, name: str = SLICE) -> DataFrame:
         """Add the number of the slice that holds ``position``; null for the rows of ordinary keys."""
         cutter = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_position", outputCol=name)
-        # Adding zero turns -0.0 into 0.0, which the search for the slice would tell apart.
-        placed = rows.withColumn("_position", F.when(self.hot.is_hot(), position.cast("double") + 0.0))
+        placed = rows.withColumn("_position", F.when(self.hot.is_hot(), position.cast("double")))
         return cutter.transform(placed).withColumn(name, F.col(name).cast("int")).drop("_position")
 
 

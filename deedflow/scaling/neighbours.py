@@ -1,7 +1,7 @@
 """Exact nearest neighbours in a plane, among the candidates that share a subject's key.
 
 The candidates of an ordinary key form one tile; those of a hot key are cut along ``x`` into tiles that fit a task.
-A subject searches its own tile first. The farthest neighbour found there bounds the search, and the subject then
+A subject searches a home tile first. The farthest neighbour found there bounds the search, and the subject then
 visits just those other tiles that reach within the bound. Inside a task, a k-d tree avoids comparing all pairs.
 """
 
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,25 +32,39 @@ def nearest_neighbours(
     if not hot:
         return _search_tiles(subjects, candidates, keys, subject_id, candidate_id, count)
 
-    # No cut can divide equal points, but more than ``count`` of them are never needed.
-    distinct_enough = first_rows(candidates.where(hot.is_hot()), [*keys, "x", "y"], [candidate_id], count, "_copy")
-    slicing = Slicing.fit(candidates, hot, combined_position(F.col("x"), F.col("y")))
-    tiled = candidates.where(~hot.is_hot()).unionByName(distinct_enough.drop("_copy"))
-    tiled, placed = (slicing.assign(rows, combined_position(F.col("x"), F.col("y"))) for rows in (tiled, subjects))
-    tiled, placed = checkpointed(tiled), checkpointed(placed)
-
+    position = combined_position(F.col("x"), F.col("y"))
+    slicing = Slicing.fit(candidates, hot, position)
     tile = [*keys, SLICE]
-    at_home = checkpointed(_search_tiles(placed, tiled, tile, subject_id, candidate_id, count))
-    hot_tiles = tiled.where(hot.is_hot())
-    visits = checkpointed(_visits(placed.where(hot.is_hot()), at_home, hot_tiles, slicing, subject_id, count))
+    # No cut can divide equal points, but more than ``count`` of them are never needed.
+    thinned = first_rows(candidates.where(hot.is_hot()), [*keys, "x", "y"], [candidate_id], count, "_copy")
+    hot_tiles = checkpointed(slicing.assign(thinned.drop("_copy"), position))
+    all_tiles = hot_tiles.unionByName(candidates.where(~hot.is_hot()), allowMissingColumns=True)
+    extent = ("count(*) AS _size", "min(x) AS _x0", "max(x) AS _x1", "min(y) AS _y0", "max(y) AS _y1")
+    boxes = checkpointed(hot_tiles.groupBy(*tile).agg(*map(F.expr, extent)))
+
+    homes = checkpointed(_home_tiles(boxes.where(F.col("_size") >= count), slicing))
+    placed = lookup_join(slicing.assign(subjects, position), homes, tile, "left", spread_by=[subject_id])
+    placed = checkpointed(placed.withColumn(SLICE, F.coalesce("_home", SLICE)).drop("_home"))
+    at_home = checkpointed(_search_tiles(placed, all_tiles, tile, subject_id, candidate_id, count))
+
+    visits = checkpointed(_visits(placed.where(hot.is_hot()), at_home, boxes, slicing, subject_id, count))
     found = at_home.unionByName(_search_tiles(visits, hot_tiles, tile, subject_id, candidate_id, count))
     return first_rows(found, [subject_id], ["distance", candidate_id], count, "_rank").drop(SLICE, "_rank")
 
 
+def _home_tiles(full_tiles: DataFrame, slicing: Slicing) -> DataFrame:
+    """For each key and slice, a tile close by that has enough of the key's candidates to give a bound."""
+    along = Window.partitionBy(*slicing.hot.keys).orderBy(SLICE)
+    first = F.when(F.row_number().over(along) == 1, 0).otherwise(F.col(SLICE))
+    last = F.coalesce(F.lead(SLICE).over(along) - 1, F.lit(len(slicing.cuts)))
+    served = full_tiles.select(*slicing.hot.keys, F.col(SLICE).alias("_home"), F.sequence(first, last).alias(SLICE))
+    return served.withColumn(SLICE, F.explode(SLICE))
+
+
 def _visits(
-    subjects: DataFrame, at_home: DataFrame, candidates: DataFrame, slicing: Slicing, subject_id: str, count: int
+    subjects: DataFrame, at_home: DataFrame, boxes: DataFrame, slicing: Slicing, subject_id: str, count: int
 ) -> DataFrame:
-    """Each subject once for every other tile that could hold a nearer candidate than its own tile gave."""
+    """Each subject once for every other tile that could hold a nearer candidate than its home tile gave."""
     bounds = (
         at_home.groupBy(subject_id)
         .agg(F.max("distance").alias("_reach"), F.count("*").alias("_found"))
@@ -62,11 +76,8 @@ def _visits(
         bounded = slicing.assign(bounded, combined_position(x + sign * F.floor(reach), y + sign * reach), name)
     in_range = F.expr(f"explode(sequence(coalesce(_from, 0), coalesce(_to, {len(slicing.cuts)})))")
     travelling = bounded.withColumn(SLICE, in_range).where(f"{SLICE} <> _home")
-
-    tile = [*slicing.hot.keys, SLICE]
-    boxes = candidates.groupBy(*tile).agg(*map(F.expr, ("min(x) _x0", "max(x) _x1", "min(y) _y0", "max(y) _y1")))
     return (
-        lookup_join(travelling, checkpointed(boxes), tile, "inner", spread_by=[subject_id])
+        lookup_join(travelling, boxes, [*slicing.hot.keys, SLICE], "inner", spread_by=[subject_id])
         .where("_reach IS NULL OR hypot(greatest(_x0 - x, x - _x1, 0), greatest(_y0 - y, y - _y1, 0)) < _reach")
         .select(*subjects.columns)
     )

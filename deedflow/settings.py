@@ -17,7 +17,7 @@ class Setting(NamedTuple):
 
 
 # A key with fewer rows than this is never split: one task handles it faster than a split would.
-MIN_HOT_ROWS = Setting("spark.deedflow.minHotRows", 20_000)
+MIN_HOT_ROWS = Setting("spark.deedflow.minHotRows", 5_000)
 
 # The most values of one group that an exact quantile holds in memory.
 MAX_GROUP_VALUES = Setting("spark.deedflow.maxGroupValues", 250_000)

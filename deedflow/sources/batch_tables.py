@@ -30,7 +30,8 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store the table's columns of ``rows`` as one batch."""
-        replacing(rows.selectExpr(*StructType.fromDDL(self.schema).names)).parquet(f"{self.path}/batch={batch}")
+        declared = rows.selectExpr(*StructType.fromDDL(self.schema).names)
+        replacing(declared, f"{self.path}/batch={batch}").save(format="parquet")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""

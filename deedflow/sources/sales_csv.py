@@ -50,8 +50,8 @@ def _written_form(field: SaleField) -> str:
 def write_sales_csv(sales: DataFrame, path: str, *, compressed: bool = False) -> None:
     """Write the 20 sale columns as a folder of CSV files, in place of an earlier run's."""
     published = sales.selectExpr(*(f"{_written_form(field)} AS `{field.header}`" for field in SALE_FIELDS))
-    writer = replacing(published).options(**_DIALECT, **(_GZIP if compressed else {}), maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(path, header=True, quoteAll=True, emptyValue="")
+    writer = replacing(published, path).options(**_DIALECT, **(_GZIP if compressed else {}))
+    writer.save(format="csv", header=True, quoteAll=True, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
 
 
 def read_sales_csv(spark: SparkSession, paths: Sequence[str], base_path: str | None = None) -> DataFrame:

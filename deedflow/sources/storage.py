@@ -36,9 +36,18 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a job's own output folder and marks it once it is complete."""
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose ``save`` replaces an earlier run's output at ``path``, and marks the folder once it is complete.
+
+    It refuses a path that holds anything but the files of such an output.
+    """
+    file_system, located = _locate(rows.sparkSession.sparkContext, path)
+    if file_system.exists(located):
+        _, output_files = _locate(rows.sparkSession.sparkContext, f"{path}/{{part-*,_*,.*}}")
+        if len(file_system.listStatus(located)) > len(file_system.globStatus(output_files)):
+            raise FileExistsError(f"{path} holds files that no earlier run wrote, so it is not replaced.")
+    marked = {"path": path, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.mode("overwrite").options(**marked)
 
 
 def finished_partitions(spark: SparkSession, root: str, column: str) -> list[str]:
@@ -111,7 +120,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier run's, and return the stored table."""
-    replacing(rows).parquet(path)
+    replacing(rows, path).save(format="parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

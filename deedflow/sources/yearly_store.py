@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow.sources.storage import replacing
 from deedflow.sources.tables import TABLE_SCHEMAS
 
 
@@ -28,7 +29,7 @@ class YearlyStore:
         """Replace one stored year with that year's rows of ``sales``. The old rows stay until the new are written."""
         rows = sales.where(F.col("contract_date").between(date(year, 1, 1), date(year, 12, 31)))
         if rows.isEmpty():
-            rows.write.parquet(f"{self.path}/contract_year={year}", mode="overwrite")
+            replacing(rows, f"{self.path}/contract_year={year}").save(format="parquet")
         else:
             self._by_year(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 

@@ -25,8 +25,9 @@ QUERIES_AT_ONCE = 6
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session in which a failed task is tried a second time, as on a cluster."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +29,17 @@ def stop(*_, **__):
     raise Stop
 
 
+def lost_once(rows):
+    """The same rows, from tasks whose first attempt dies after it has passed them on, as with a lost executor."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -15,13 +15,14 @@ from deedflow.plans.area_report import report_area
 from deedflow.plans.extraction import Extraction
 from deedflow.plans.merged_sales import MergedSales, split_releases
 from deedflow.plans.monthly_market import MonthlyMarket
+from deedflow.plans.staging import stage_releases
 from deedflow.queries.presets import DATE_RULES, RUN_DATE
 from deedflow.queries.stored import UPSERT_WEEKLY_FEED_SQL, locality_months_sql
 from deedflow.queries.streams import STREAM_OUTLIER_ALERTS_SQL
 from deedflow.sources.sales_csv import read_sales_csv
 from deedflow.sources.snapshots import read_latest_snapshot, snapshot_dates
 from deedflow.sources.tables import read_table
-from tests.support import Stop, assert_same_rows, column, duckdb_over, files_of, sales_of, stop, zip_of
+from tests.support import Stop, assert_same_rows, column, duckdb_over, files_of, lost_once, sales_of, stop, zip_of
 
 
 def sale_line(property_id, day="20230115", price=500_000):
@@ -57,6 +58,17 @@ def test_extraction_records_its_losses_and_a_rerun_replaces_it(spark, tmp_path):
     assert counted == {"n_lines": 4, "n_current": 4, "n_future": 1, "n_exported": 3}
 
 
+def test_lost_tasks_lose_and_double_nothing(spark, tmp_path):
+    files = lost_once(files_of(spark, RELEASES))
+    stage_releases(files, f"{tmp_path}/data", RUN_DATE)
+    staged = {f"north/{path.name}": path.read_bytes() for path in (tmp_path / "data/north").iterdir()}
+    assert staged == {path: RELEASES[path] for path in ("north/2022.zip", "north/2023.zip")}
+
+    extraction = Extraction(spark, f"{tmp_path}/extract")
+    extraction.run(files, DATE_RULES)
+    assert column(extraction.sales(), "property_id", "property_id") == ["1", "2", "4"]
+
+
 def test_no_csv_is_written_when_no_row_survives(spark, tmp_path):
     extraction = Extraction(spark, str(tmp_path))
     extraction.run(files_of(spark, {"north/2020.zip": archive(sale_line(1, "19800101"))}), DATE_RULES)

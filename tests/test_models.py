@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from deedflow.models.forecast import forecast_medians
 from deedflow.models.non_market import market_only_medians, score_non_market_sales
 from deedflow.models.nowcast import nowcast_volume
+from deedflow.models.segments import segment_localities
 from deedflow.models.vacant_land import score_vacant_land
 from deedflow.plans.valuation import find_vacant_land, price_new_sales
 from deedflow.queries import estimates
 from deedflow.queries.markets import PRICED_SALES_SQL, PUBLISHED_SALES_SQL
 from deedflow.sources.tables import read_table
-from tests.support import assert_same_rows, duckdb_over, results_of
+from tests.support import assert_same_rows, column, duckdb_over, results_of, sales_of
 
 
 @pytest.fixture
@@ -73,6 +74,12 @@ def test_segments_are_tight(spark, medium_dir):
     assert distances[np.arange(len(rows)), rows.segment].sum() <= 0.35 * (points**2).sum()
 
 
+@pytest.mark.parametrize("prices", [[1.0, 1.0, 1.0], [1.0, 1.0, 9.0], [1.0, 5.0, 9.0]])
+def test_there_are_no_more_segments_than_different_localities(spark, prices):
+    sales = sales_of(spark, locality=["a", "b", "c"] * 5, purchase_price=prices * 5, area=600.0)
+    assert len(set(column(segment_localities(sales), "segment"))) == len(set(prices))
+
+
 def test_the_forecast_beats_repeating_the_last_month(spark, medium_dir, history):
     found = estimates.monthly_median_forecast(spark, medium_dir)
     months = f"""

@@ -78,8 +78,8 @@ def test_an_archive_shared_between_tasks_gives_the_same_blocks(spark, awkward_di
 def test_copies_keep_their_bytes_and_stay_inside_the_target(spark, tmp_path):
     contents = {"a/_1.zip": b"\x00\xff", "a/2.gz": b"plain", "../3.zip": b"", "/4.zip": b"4", "b c/5%20.zip": b"5"}
     target = tmp_path / "target é"
-    for _ in range(2):
-        copy_files(files_of(spark, contents), str(target))
+    copy_files(files_of(spark, contents | {"a/2.gz": b"an earlier version"}), str(target))
+    copy_files(files_of(spark, contents), str(target))
     assert list(tmp_path.iterdir()) == [target]
     assert sorted(path.read_bytes() for path in target.rglob("*") if path.is_file()) == sorted(contents.values())
     listed = list_files(spark, str(target)).drop("location")
@@ -128,6 +128,15 @@ def test_readers_do_not_see_a_snapshot_that_was_not_finished(spark, tmp_path):
     assert column(read_latest_snapshot(spark, str(tmp_path)), "purchase_price") == [1.0]
 
 
+@pytest.mark.parametrize("target", ["own", "own/notes.txt"])
+def test_a_path_with_other_files_is_not_overwritten(spark, tmp_path, target):
+    (tmp_path / "own").mkdir()
+    (tmp_path / "own/notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_sales_csv(sales_of(spark, area=[1.0]), f"{tmp_path}/{target}")
+    assert (tmp_path / "own/notes.txt").read_text() == "keep"
+
+
 def test_replacing_a_year_touches_no_other(spark, tmp_path):
     days = [date(2021, 5, 1), date(2022, 12, 31), date(2023, 1, 1), None]
     store = YearlyStore(spark, f"{tmp_path}/sales")
