@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.general import clamp
 from deedflow.models.fair_price import PriceModel
-from deedflow.operators.series import add_empty_months, monthly_figures
+from deedflow.operators.series import complete_series, monthly_figures
 from deedflow.scaling.joins import lookup_join
 from deedflow.scaling.quantiles import median
 from deedflow.schema import DWELLING
@@ -132,4 +132,4 @@ def market_only_medians(scores: DataFrame, max_score: float = 0.5) -> DataFrame:
         median_price=median("purchase_price"),
         market_median_price=median("market_price"),
     )
-    return add_empty_months(months).fillna({"n_market_sales": 0})
+    return complete_series(months)

@@ -8,7 +8,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.general import clamp, number_for
@@ -74,16 +74,16 @@ def score_vacant_land(sales: DataFrame, train_before: date) -> DataFrame:
     return described.where(~is_training).select("sale_id", "is_vacant", score.alias("vacant_score"))
 
 
-def ranking_quality(scores: DataFrame) -> DataFrame:
-    """One row: the chance ``auc`` that a vacant sale outscores another one, among the scored sales with a purpose.
+def ranking_quality(scores: DataFrame) -> dict[str, float | None]:
+    """The chance ``auc`` that a vacant sale outscores another one, among the scored sales with a purpose.
 
-    Ties count half, and scores that agree to four decimals are ties, so at most 10,001 rows are ranked.
+    Ties count half, and scores that agree to four decimals are ties, so at most 10,001 counts are ranked.
     """
     levels = scores.groupBy(F.round("vacant_score", _SCORE_DECIMALS).alias("score")).agg(
         F.count_if("is_vacant").alias("vacant"), F.count_if(~F.col("is_vacant")).alias("other")
     )
-    return levels.withColumn("outscored", F.sum("other").over(Window.orderBy("score")) - F.col("other") / 2).selectExpr(
-        "sum(vacant) AS n_vacant",
-        "sum(other) AS n_other",
-        "try_divide(sum(vacant * outscored), double(sum(vacant)) * sum(other)) AS auc",
-    )
+    counts = levels.toArrow().sort_by("score")
+    vacant, other = counts["vacant"].to_numpy(), counts["other"].to_numpy()
+    n_vacant, n_other = int(vacant.sum()), int(other.sum())
+    auc = float(vacant @ (other.cumsum() - other / 2)) / (n_vacant * n_other) if n_vacant and n_other else None
+    return {"n_vacant": n_vacant, "n_other": n_other, "auc": auc}

@@ -1,13 +1,12 @@
 """Prices and volumes over time. Undated sales take no part, and missing prices are expected to be filled.
 
-With ``keys`` there is one series per key, else one for the table. Windows over months run after aggregation, so
-each holds twelve rows a year however many sales there are.
+With ``keys`` there is one series per key, else one for the table.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from deedflow.functions.calendar import REPORTING_DELAY_DAYS, provisional_cutoff
@@ -57,53 +56,59 @@ def monthly_medians(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return monthly_figures(sales, keys, n_sales=F.count("*"), median_price=median("purchase_price"))
 
 
-def add_empty_months(months: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add the months without sales between a series' first and last: ``n_sales`` is 0, other figures are null."""
-    following = F.lead("month_end").over(Window.partitionBy(*keys).orderBy("month_end"))
-    span = F.coalesce(F.months_between(following, "month_end").cast("int"), F.lit(1))
+def complete_series(
+    months: DataFrame, keys: Sequence[str] = (), length: int = TREND_MONTHS, **rolling_medians: str
+) -> DataFrame:
+    """Add the months without sales between a series' first and last, and the named rolling medians.
+
+    In an added month the counts, named ``n_...``, are 0 and the other figures null. Each rolling median is that of
+    the given figure over the last ``length`` months; it is null unless all of them have a value.
+
+    A series has only twelve entries a year however many sales there are, so it is worked on as one row of arrays.
+    """
     figures = [name for name in months.columns if name not in (*keys, "month_end")]
+
+    def every_month(figure: str) -> str:
+        gap = "coalesce(int(months_between(month.month_end, get(known, i - 1).month_end)) - 1, 0)"
+        empty_months = f"array_repeat({0 if figure.startswith('n_') else 'NULL'}, {gap})"
+        return f"flatten(transform(known, (month, i) -> concat({empty_months}, array(month.{figure})))) AS {figure}"
+
+    def rolling_median(figure: str) -> str:
+        recent = f"sort_array(slice({figure}, greatest(place + 2 - {length}, 1), {length}))"
+        middle = f"(get({recent}, {(length - 1) // 2}) + get({recent}, {length // 2})) / 2"
+        # Nulls sort first, so the first entry tells whether any value is missing.
+        return f"IF(place + 1 >= {length} AND get({recent}, 0) IS NOT NULL, {middle}, NULL)"
+
     return (
-        months.withColumn("span", span)
-        .withColumn("ahead", F.expr("explode(sequence(0, span - 1))"))
+        months.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("month_end", *figures))).alias("known"))
+        .selectExpr(*keys, "get(known, 0).month_end AS first_month", *map(every_month, figures))
+        .selectExpr("*", f"posexplode({figures[0]}) AS (place, _figure)")
         .selectExpr(
             *keys,
-            "last_day(add_months(month_end, ahead)) AS month_end",
-            *(f"IF(ahead = 0, {name}, {0 if name == 'n_sales' else 'NULL'}) AS {name}" for name in figures),
+            "last_day(add_months(first_month, place)) AS month_end",
+            *(f"{figure}[place] AS {figure}" for figure in figures),
+            *(f"{rolling_median(figure)} AS {name}" for name, figure in rolling_medians.items()),
         )
     )
 
 
-def with_rolling_medians(
-    months: DataFrame, keys: Sequence[str] = (), length: int = TREND_MONTHS, **sources: str
-) -> DataFrame:
-    """Add each named column as the median of its source over the last ``length`` rows; null unless all have a value.
-
-    The series must have a row for every month.
-    """
-    frame = Window.partitionBy(*keys).orderBy("month_end").rowsBetween(1 - length, 0)
-    values = {name: F.sort_array(F.collect_list(source).over(frame)) for name, source in sources.items()}
-    middle = "IF(array_size({0}) = {1}, ({0}[{2}] + {0}[{3}]) / 2, NULL)"
-    medians = {name: F.expr(middle.format(name, length, (length - 1) // 2, length // 2)) for name in sources}
-    return months.withColumns(values).withColumns(medians)
-
-
 def monthly_trend(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Every month's ``n_sales`` and ``median_price``, with the rolling median of each."""
-    months = add_empty_months(monthly_medians(sales, keys), keys)
-    return with_rolling_medians(months, keys, rolling_median_price="median_price", rolling_median_sales="n_sales")
+    months = monthly_medians(sales, keys)
+    return complete_series(months, keys, rolling_median_price="median_price", rolling_median_sales="n_sales")
 
 
 def monthly_volume(sales: DataFrame) -> DataFrame:
     """Every month's ``n_sales`` with their rolling median, and the table's ``data_cutoff`` on each row."""
-    months = add_empty_months(monthly_figures(sales, n_sales=F.count("*"), data_cutoff=data_cutoff()))
-    rolled = with_rolling_medians(months, rolling_median_sales="n_sales")
-    return rolled.withColumn("data_cutoff", F.max("data_cutoff").over(Window.partitionBy()))
+    months = complete_series(monthly_figures(sales, n_sales=F.count("*")), rolling_median_sales="n_sales")
+    return months.withColumn("data_cutoff", sales.agg(data_cutoff()).scalar())
 
 
 def monthly_median_and_mean(sales: DataFrame) -> DataFrame:
     """Every month's ``median_price`` and ``mean_price``."""
     months = monthly_figures(sales, median_price=median("purchase_price"), mean_price=F.avg("purchase_price"))
-    return add_empty_months(months)
+    return complete_series(months)
 
 
 def data_cutoff() -> Column:

@@ -45,5 +45,5 @@ def find_vacant_land(sales: DataFrame, output: str, train_before: date) -> DataF
     ``output`` receives ``scores`` and ``quality.json``, which is measured on the scored sales that have a purpose.
     """
     scores = write_table(score_vacant_land(sales, train_before), f"{output}/scores")
-    report_figures(sales.sparkSession, f"{output}/quality.json", ranking_quality(scores).first().asDict())
+    report_figures(sales.sparkSession, f"{output}/quality.json", ranking_quality(scores))
     return scores

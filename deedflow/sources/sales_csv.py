@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.coercion import from_iso_date, to_number, to_whole_number
 from deedflow.functions.general import computed_once
-from deedflow.schema import SALE_COLUMNS, SALE_FIELDS, SALE_SCHEMA, SaleField
+from deedflow.schema import SALE_COLUMNS, SALE_FIELDS, SaleField
 from deedflow.sources.storage import replacing
 
 _DIALECT = {
@@ -57,10 +57,13 @@ def write_sales_csv(sales: DataFrame, path: str, *, compressed: bool = False) ->
 def read_sales_csv(spark: SparkSession, paths: Sequence[str], base_path: str | None = None) -> DataFrame:
     """Read back what :func:`write_sales_csv` wrote. Every value returns unchanged, but empty text as null.
 
-    With ``base_path``, the folders named ``column=value`` below it add columns.
+    A file with another header or a malformed line is an error. With ``base_path``, the folders named
+    ``column=value`` below it add columns.
     """
-    reader = spark.read.schema(SALE_SCHEMA).options(**_DIALECT, **({"basePath": base_path} if base_path else {}))
-    return reader.csv(list(paths), header=True, multiLine=True, mode="FAILFAST")
+    schema = ", ".join(f"`{field.header}` {field.type}" for field in SALE_FIELDS)
+    reader = spark.read.schema(schema).options(**_DIALECT, **({"basePath": base_path} if base_path else {}))
+    published = reader.csv(list(paths), header=True, enforceSchema=False, multiLine=True, mode="FAILFAST")
+    return published.withColumnsRenamed({field.header: field.name for field in SALE_FIELDS})
 
 
 def load_export(spark: SparkSession, path: str) -> LoadedExport:
