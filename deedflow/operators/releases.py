@@ -9,7 +9,7 @@ from deedflow.functions.calendar import due_releases
 from deedflow.functions.coercion import from_compact_date
 from deedflow.operators.records import is_sale_line
 from deedflow.scaling.joins import lookup_join
-from deedflow.sources.archives import block_lines, is_archive, unpack
+from deedflow.sources.archives import archive_lines, is_archive, unpack
 from deedflow.sources.storage import checkpointed
 
 
@@ -57,7 +57,7 @@ def superseded_weeklies(files: DataFrame) -> DataFrame:
     )
 
     def sale_lines(archives: DataFrame) -> DataFrame:
-        return block_lines(unpack(archives)).where(is_sale_line()).withColumn("folder_year", folder_year)
+        return archive_lines(unpack(archives)).where(is_sale_line()).withColumn("folder_year", folder_year)
 
     weekly_lines = sale_lines(weeklies).groupBy("source_path", "folder_year", "line").count()
     yearly_lines = sale_lines(yearlies).select("folder_year", "line").distinct().withColumn("covered", F.lit(True))

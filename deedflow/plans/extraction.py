@@ -12,7 +12,7 @@ from deedflow.operators.legal import described_records
 from deedflow.operators.records import LETTER_TAG
 from deedflow.schema import LINE_ORIGIN, SALE_SCHEMA
 from deedflow.session import run_together
-from deedflow.sources.archives import block_lines, block_rejects, unpack
+from deedflow.sources.archives import archive_lines, archive_rejects, unpack
 from deedflow.sources.sales_csv import read_sales_csv, write_sales_csv
 from deedflow.sources.storage import empty_table, write_table
 
@@ -43,12 +43,12 @@ class Extraction:
 
     def run(self, files: DataFrame, rules: DateRules, archived_tag: str = LETTER_TAG) -> None:
         """Extract the archives among ``files``, in place of an earlier run. If no row survives, no CSV is written."""
-        blocks = unpack(files, keep=True)
-        lines = block_lines(blocks)
+        unpacked = unpack(files, keep=True)
+        lines = archive_lines(unpacked)
         *_, records = run_together(
             self.spark,
             [
-                lambda: write_table(block_rejects(blocks), self.rejects_path),
+                lambda: write_table(archive_rejects(unpacked), self.rejects_path),
                 lambda: write_table(count_stages(lines, rules, archived_tag), self.counts_path),
                 lambda: described_records(lines, LINE_ORIGIN, archived_tag=archived_tag),
             ],

@@ -11,7 +11,7 @@ from deedflow.plans.described_sales import DescribedSales
 from deedflow.scaling.joins import lookup_join
 from deedflow.schema import LINE_ORIGIN, LINE_ORIGIN_SCHEMA, SALE_SCHEMA
 from deedflow.session import run_together
-from deedflow.sources.archives import REJECTS_SCHEMA, block_lines, block_rejects, is_archive, unpack
+from deedflow.sources.archives import REJECTS_SCHEMA, archive_lines, archive_rejects, is_archive, unpack
 from deedflow.sources.batch_tables import BatchTable
 
 log = logging.getLogger(__name__)
@@ -45,17 +45,17 @@ class IncrementalExtraction:
         if run_no > 1 and not n_archives:
             return 0
 
-        blocks = unpack(archives, keep=True)
-        lines = block_lines(blocks)
+        unpacked = unpack(archives, keep=True)
+        lines = archive_lines(unpacked)
         run_together(
             files.sparkSession,
             [
-                lambda: self._rejects.write(run_no, block_rejects(blocks)),
+                lambda: self._rejects.write(run_no, archive_rejects(unpacked)),
                 lambda: self._sales.add(run_no, lines, lambda records: clean_records(records, rules)),
             ],
         )
-        unpacked = blocks.groupBy("source_path").agg(F.sum(F.array_size("lines")).alias("n_lines"))
-        self.manifest.write(run_no, archives.select("source_path").join(unpacked, "source_path", "left").fillna(0))
+        sizes = lines.groupBy("source_path").agg(F.count("*").alias("n_lines"))
+        self.manifest.write(run_no, archives.select("source_path").join(sizes, "source_path", "left").fillna(0))
         return n_archives
 
     def sales(self) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedflow.operators.releases import due_files, superseded_weeklies
 from deedflow.plans.staging import stage_releases
 from deedflow.queries.presets import RUN_DATE
-from deedflow.sources.archives import block_lines, block_rejects, is_archive, take_inventory, unpack
+from deedflow.sources.archives import archive_lines, archive_rejects, is_archive, take_inventory, unpack
 from deedflow.sources.storage import scratch_path, scratch_table
 from deedflow.sources.tables import read_table, read_table_spread
 
@@ -57,28 +57,28 @@ def stage_due_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_releases(read_table(spark, data_dir, "release_archives"), scratch_path(spark, "data"), RUN_DATE)
 
 
-def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def _unpacked(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack(read_table_spread(spark, data_dir, "release_archives"))
 
 
 def zip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the data files that lie directly in an archive, as in weekly releases."""
-    return block_lines(_blocks(spark, data_dir).where("entry_name ILIKE '%.dat'"))
+    return archive_lines(_unpacked(spark, data_dir).where("entry_name ILIKE '%.dat'"))
 
 
 def nested_zip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the data files that lie in a ZIP inside an archive, as in yearly releases."""
-    return block_lines(_blocks(spark, data_dir).where("entry_name ILIKE '%.zip'"))
+    return archive_lines(_unpacked(spark, data_dir).where("entry_name ILIKE '%.zip'"))
 
 
 def unzip_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack all archives into a staged table of lines, each with its archive, member and place."""
-    return scratch_table(block_lines(_blocks(spark, data_dir)), "lines")
+    return scratch_table(archive_lines(_unpacked(spark, data_dir)), "lines")
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of the members and archives that extraction has to skip, so they can be fetched again."""
-    return scratch_table(block_rejects(_blocks(spark, data_dir)), "rejects")
+    return scratch_table(archive_rejects(_unpacked(spark, data_dir)), "rejects")
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from deedflow.queries.searches import BUYER_CONDITION_SQL, FILLED_COLUMNS_SQL
 from deedflow.queries.series import monthly_trend_sql
 from deedflow.queries.stored import LOAD_EXPORT_CSV_SQL, export_folder
 from deedflow.schema import LINE_ORIGIN
-from deedflow.sources.archives import block_lines, is_archive, unpack
+from deedflow.sources.archives import archive_lines, is_archive, unpack
 from deedflow.sources.raw_files import copy_files, list_files
 from deedflow.sources.storage import scratch_path
 from deedflow.sources.tables import read_table, read_table_spread
@@ -26,7 +26,7 @@ FIRST_INCREMENTAL_RUN = datetime(2024, 1, 1, tzinfo=UTC)
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the table of archives straight into the clean sales table, for further work in Spark."""
-    lines = block_lines(unpack(read_table_spread(spark, data_dir, "release_archives"), keep=True))
+    lines = archive_lines(unpack(read_table_spread(spark, data_dir, "release_archives"), keep=True))
     return conform(clean_records(described_records(lines, LINE_ORIGIN), DATE_RULES))
 
 
@@ -58,7 +58,7 @@ def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the archives that had arrived by the new year, then only the later ones, and show each one's yield."""
-    files = read_table(spark, data_dir, "release_archives")
+    files = read_table_spread(spark, data_dir, "release_archives")
     extraction = IncrementalExtraction(spark, scratch_path(spark, "incremental"))
     extraction.run(files.where(F.col("modified_at") < FIRST_INCREMENTAL_RUN), DATE_RULES)
     extraction.run(files, DATE_RULES)

@@ -1,8 +1,8 @@
 """Release archives as tables of lines and of rejects.
 
 An archive is a file ``folder/name.zip``. Its members are its ``.dat`` entries and those of the ZIPs directly
-inside it. Unpacking gives *blocks*, each a bounded stretch of one member's lines or the report of a problem,
-from which lines, rejects and counts all follow without unpacking again.
+inside it. Unpacking gives one row for each line, each empty member and each problem, so lines, rejects and counts
+all follow without unpacking again.
 """
 
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from deedflow.scaling.joins import lookup_join
+from deedflow.schema import LINE_ORIGIN
 from deedflow.settings import ARCHIVE_PIECE_BYTES
 from deedflow.sources.raw_files import balance_listing, open_file
 from deedflow.sources.storage import checkpointed, scratch_table
@@ -44,7 +45,7 @@ def _is_damage() -> Column:
     return F.col("reason").isin(BAD_ARCHIVE, BAD_ENTRY)
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, weight = [], 0
     for file in (file for batch in batches for file in batch.to_pylist()):
         with open_file(file) as opened:
@@ -58,14 +59,22 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch(list(zip(*rows)), schema=_BLOCK_SCHEMA)
 
 
+def _unpack_pieces(pieces: DataFrame) -> DataFrame:
+    return (
+        pieces.mapInArrow(_read_blocks, from_arrow_schema(_BLOCK_SCHEMA))
+        .selectExpr("*", "posexplode_outer(lines) AS (offset, line)")
+        .withColumn("line_no", F.expr("first_line_no + offset"))
+        .select(*LINE_ORIGIN, "line", "reason", "entry_name", "detail", "piece")
+    )
+
+
 def unpack(files: DataFrame, *, keep: bool = False) -> DataFrame:
-    """Unpack the archives among ``files`` into blocks. Set ``keep`` if the blocks will be read more than once."""
+    """Unpack the archives among ``files``. Set ``keep`` if the result will be read more than once."""
     archives = files.where(is_archive())
     if "content" not in files.columns:
         return _unpack_listed(archives)
-    whole = archives.selectExpr("source_path", "content", "0 AS piece", "1 AS pieces")
-    blocks = whole.mapInArrow(_unpack_batches, from_arrow_schema(_BLOCK_SCHEMA)).drop("piece")
-    return scratch_table(blocks, "blocks") if keep else blocks
+    unpacked = _unpack_pieces(archives.selectExpr("source_path", "content", "0 AS piece", "1 AS pieces")).drop("piece")
+    return scratch_table(unpacked, "unpacked") if keep else unpacked
 
 
 def _unpack_listed(archives: DataFrame) -> DataFrame:
@@ -74,14 +83,13 @@ def _unpack_listed(archives: DataFrame) -> DataFrame:
     [(total, largest)] = archives.selectExpr("coalesce(sum(size_bytes), 0)", "coalesce(max(size_bytes), 0)").collect()
     shared = archives.withColumn("pieces", F.expr(f"greatest(1, int(ceil(size_bytes / {piece_bytes})))"))
     pieces = shared.withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
-    tasks = balance_listing(pieces, total, "source_path", "piece")
-    blocks = scratch_table(tasks.mapInArrow(_unpack_batches, from_arrow_schema(_BLOCK_SCHEMA)), "blocks")
-    return (_join_pieces(blocks) if largest > piece_bytes else blocks).drop("piece")
+    unpacked = scratch_table(_unpack_pieces(balance_listing(pieces, total, "source_path", "piece")), "unpacked")
+    return (_join_pieces(unpacked) if largest > piece_bytes else unpacked).drop("piece")
 
 
-def _join_pieces(blocks: DataFrame) -> DataFrame:
+def _join_pieces(unpacked: DataFrame) -> DataFrame:
     """Number members across the pieces of an archive, and drop the pieces that follow damage."""
-    pieces = blocks.groupBy("source_path", "piece").agg(
+    pieces = unpacked.groupBy("source_path", "piece").agg(
         F.max("member_no").alias("members"), F.count_if(_is_damage()).alias("damage")
     )
     earlier = Window.partitionBy("source_path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,32 +99,23 @@ def _join_pieces(blocks: DataFrame) -> DataFrame:
         F.coalesce(F.sum("members").over(earlier), F.lit(0)).cast("int").alias("members_before"),
         F.coalesce(F.sum("damage").over(earlier), F.lit(0)).alias("damage_before"),
     ).where("damage_before = 0")
-    reached = lookup_join(
-        blocks, checkpointed(offsets), ["source_path", "piece"], "inner", spread_by=["member_no", "first_line_no"]
-    )
-    return reached.withColumn("member_no", F.expr("member_no + members_before")).select(*blocks.columns)
+    reached = lookup_join(unpacked, checkpointed(offsets), ["source_path", "piece"], "inner", spread_by=LINE_ORIGIN)
+    return reached.withColumn("member_no", F.expr("member_no + members_before")).select(*unpacked.columns)
 
 
-def block_lines(blocks: DataFrame) -> DataFrame:
+def archive_lines(unpacked: DataFrame) -> DataFrame:
     """One row per line: ``source_path``, ``member_no``, ``line_no`` and ``line`` without its break."""
-    exploded = blocks.selectExpr("source_path", "member_no", "first_line_no", "posexplode(lines) AS (offset, line)")
-    return exploded.selectExpr("source_path", "member_no", "first_line_no + offset AS line_no", "line")
+    return unpacked.where("line IS NOT NULL").select(*LINE_ORIGIN, "line")
 
 
-def block_rejects(blocks: DataFrame) -> DataFrame:
+def archive_rejects(unpacked: DataFrame) -> DataFrame:
     """One row per member that is not UTF-8 and per archive that damage ended, to be fetched again."""
-    problems = blocks.where("reason IS NOT NULL")
+    problems = unpacked.where("reason IS NOT NULL")
     return problems.selectExpr("source_path", "member_no - 1 AS members_before", "reason", "entry_name", "detail")
 
 
 def take_inventory(files: DataFrame) -> DataFrame:
     """One row per file: whether it is ignored, damaged, partly readable or sound, and how much it holds."""
-    counts = {
-        "n_members": "int(first_line_no = 1)",
-        "n_lines": "array_size(lines)",
-        "n_sale_lines": "array_size(filter(lines, line -> startswith(line, 'B;')))",
-        "n_legal_lines": "array_size(filter(lines, line -> startswith(line, 'C;')))",
-    }
     status = (
         F.when(~is_archive(), "ignored")
         .when(F.bool_or(_is_damage()), "damaged")
@@ -126,6 +125,9 @@ def take_inventory(files: DataFrame) -> DataFrame:
     facts = files.select("source_path", "size_bytes").unionByName(unpack(files), allowMissingColumns=True)
     return facts.groupBy("source_path").agg(
         status.alias("status"),
-        F.max("size_bytes").alias("size_bytes"),
-        *(F.expr(f"coalesce(sum({count}), 0) AS {name}") for name, count in counts.items()),
+        F.expr("max(size_bytes) AS size_bytes"),
+        F.expr("count(member_no) FILTER (WHERE reason IS NULL AND coalesce(line_no, 1) = 1) AS n_members"),
+        F.expr("count(line) AS n_lines"),
+        F.expr("count_if(startswith(line, 'B;')) AS n_sale_lines"),
+        F.expr("count_if(startswith(line, 'C;')) AS n_legal_lines"),
     )

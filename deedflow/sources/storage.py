@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 log = logging.getLogger(__name__)
 
 _SUCCESS_MARK = "_SUCCESS"
+# Row groups of this size let many tasks share the reading of what one task wrote.
+_ROW_GROUP_BYTES = 16 << 20
 
 
 def _locate(context: SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
@@ -120,7 +122,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier run's, and return the stored table."""
-    replacing(rows, path).save(format="parquet")
+    replacing(rows, path).option("parquet.block.size", _ROW_GROUP_BYTES).save(format="parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -12,6 +12,7 @@ from zipfile import BadZipFile, ZipFile, ZipInfo
 BAD_ENCODING, BAD_ENTRY, BAD_ARCHIVE = "bad_encoding", "bad_entry", "bad_archive"
 
 BLOCK_BYTES = 1 << 20
+# Up to this size an archive, inner ZIP or member is read into memory at once.
 IN_MEMORY_BYTES = 64 << 20
 
 # The ways in which the standard library reports a malformed, encrypted or unsupported ZIP.

@@ -8,7 +8,7 @@ from deedflow.operators.legal import described_records
 from deedflow.plans.described_sales import DescribedSales
 from deedflow.schema import LEGAL_KEY, LINE_ORIGIN, LINE_ORIGIN_SCHEMA, SALE_SCHEMA
 from deedflow.session import run_together
-from deedflow.sources.archives import REJECTS_SCHEMA, block_lines, block_rejects, unpack
+from deedflow.sources.archives import REJECTS_SCHEMA, archive_lines, archive_rejects, unpack
 from deedflow.sources.batch_tables import BatchTable
 from deedflow.sources.storage import checkpointed
 from deedflow.streaming.job import StreamJob, not_yet_landed
@@ -24,13 +24,13 @@ class ArchiveIngest(StreamJob):
         self.rejects = BatchTable(spark, f"{folder}/rejects", REJECTS_SCHEMA)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        blocks = unpack(rows, keep=True)
+        unpacked = unpack(rows, keep=True)
 
         def write_sales() -> None:
-            records = described_records(block_lines(blocks), LINE_ORIGIN, within=["source_path"])
+            records = described_records(archive_lines(unpacked), LINE_ORIGIN, within=["source_path"])
             self.sales.write(batch, clean_records(records, self._rules))
 
-        run_together(self.spark, [write_sales, lambda: self.rejects.write(batch, block_rejects(blocks))])
+        run_together(self.spark, [write_sales, lambda: self.rejects.write(batch, archive_rejects(unpacked))])
 
     def result(self) -> DataFrame:
         return self.sales.read().drop("batch")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deedflow.scaling.components import component_roots
 from deedflow.scaling.hot_keys import SLICE, find_hot_keys, find_varied_keys, slice_hot_keys
-from deedflow.scaling.joins import SALT, lookup_join, salt, salted_join
+from deedflow.scaling.joins import SALT, lookup_join, salt, salted_join, with_key_figures
 from deedflow.scaling.kd_tree import nearest_points
 from deedflow.scaling.ordered import collapse_runs, combined_position, number_rows, with_trailing
 from deedflow.scaling.quantiles import Quantile, summarise
@@ -121,6 +121,17 @@ def test_quantiles_of_large_groups_are_exact(skewed, split_everything, keys):
     )
 
 
+def test_a_frequency_counts_like_repeated_rows(skewed, both_routes):
+    tallies = skewed.groupBy("key", F.expr("floor(value / 50) AS band")).count()
+    plain = skewed.groupBy("key").agg(F.expr("percentile(floor(value / 50), 0.3) AS low"))
+    assert_same_rows(summarise(tallies, ["key"], "count", low=Quantile("band", 0.3)), plain)
+
+
+def test_key_figures_equal_a_window(skewed, split_everything):
+    plain = skewed.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
+    assert_same_rows(with_key_figures(skewed, ["key"], {"total": F.sum("value")}, spread_by=["id"]), plain)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark, split_everything):
     chain = random.Random(0).sample(range(100, 400), 300)
     edges = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 800)), (1, 1), (3, 2), (2, 3)]

@@ -1,4 +1,7 @@
-"""Archives, CSV, snapshots and stored tables: round trips, reruns and stops."""
+"""Archives, CSV, snapshots and stored tables: round trips, reruns and stops.
+
+The archives, their damage and the odd text are made up.
+"""
 
 import csv
 import gzip
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from deedflow.schema import SALE_FIELDS
 from deedflow.sources import zip_reader
 from deedflow.sources.archives import unpack
-from deedflow.sources.batch_tables import BatchTable
+from deedflow.sources.batch_tables import BatchTable, RevisedTable
 from deedflow.sources.raw_files import copy_files, list_files
 from deedflow.sources.sales_csv import load_export, read_sales_csv, write_sales_csv
 from deedflow.sources.snapshots import publish_snapshot, read_latest_snapshot, snapshot_dates
@@ -68,7 +71,7 @@ def test_a_storage_failure_is_not_reported_as_damage():
         list(zip_reader.read_archive(Unreachable(), 1))
 
 
-def test_an_archive_shared_between_tasks_gives_the_same_blocks(spark, awkward_dir, tmp_path, split_everything):
+def test_an_archive_shared_between_tasks_gives_the_same_rows(spark, awkward_dir, tmp_path, split_everything):
     files = read_table(spark, awkward_dir, "release_archives").where("source_path LIKE 'north/20__.zip'")
     copy_files(files, str(tmp_path))
     spark.conf.set("spark.deedflow.archivePieceBytes", "1500")
@@ -119,6 +122,12 @@ def test_the_strict_loader_reads_every_exported_line_and_sets_others_aside(spark
     assert column(export.malformed, "line") == ['"1","2']
 
 
+def test_a_file_with_other_columns_is_not_taken_for_an_export(spark, tmp_path):
+    (tmp_path / "other.csv").write_text(",".join(field.header for field in reversed(SALE_FIELDS)) + "\n")
+    with pytest.raises(Exception, match="header"):
+        read_sales_csv(spark, [str(tmp_path)]).collect()
+
+
 def test_readers_do_not_see_a_snapshot_that_was_not_finished(spark, tmp_path):
     sales = sales_of(spark, purchase_price=[1.0])
     publish_snapshot(sales, str(tmp_path), date(2024, 3, 4))
@@ -163,6 +172,23 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert_same_rows(table.read(), [(1, 1.0, 2), (1, 1.0, 10)])
 
 
+def test_compaction_changes_no_row_and_later_batches_still_replace(spark, tmp_path, both_routes):
+    table = RevisedTable(spark, str(tmp_path), "sale_id bigint, purchase_price double", "sale_id bigint")
+
+    def double_price(batch, sale_id):
+        sale = table.read().where(F.col("sale_id") == sale_id)
+        table.write(batch, sale.withColumns({"purchase_price": sale.purchase_price * 2, "replaces": table.address()}))
+
+    table.write(0, sales_of(spark, purchase_price=[1.0, 5.0, 7.0]))
+    double_price(1, sale_id=1)
+    table.compact()
+    assert "Join" not in physical_plan(table.read())
+    double_price(2, sale_id=1)
+    double_price(3, sale_id=2)
+    assert_same_rows(table.read(), [(1, 4.0, 2), (2, 10.0, 3), (3, 7.0, 0)])
+    assert column(table.read(before=1), "purchase_price", "sale_id") == [1, 5, 7]
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_path(spark, "rows")
 

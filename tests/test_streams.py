@@ -1,5 +1,6 @@
 """Each stream ends with the same table whatever the arrival order, the batch sizes and the stops."""
 
+import os
 import shutil
 from functools import partial
 from pathlib import Path
@@ -15,6 +16,8 @@ from deedflow.streaming.ingest import ArchiveIngest, FeedLanding, LegalJoin
 from deedflow.streaming.markets import LateReports, LocalityTrend, MarketStream
 from tests.support import assert_same_rows, column, duckdb_over, stop
 
+LONG_AGO = 1_000_000_000
+
 
 def run_with_a_stop_and_a_late_file(new_job, source_dir, table, tmp_path):
     """Deliver two files in two batches, stop between the second's writes and its commit, then deliver an older file."""
@@ -30,7 +33,7 @@ def run_with_a_stop_and_a_late_file(new_job, source_dir, table, tmp_path):
     with pytest.raises(StreamingQueryException, match="Stop"):
         job.catch_up(stream_table(job.spark, str(inbox.parent), table, files_per_batch=1))
 
-    shutil.copy2(late, inbox)
+    os.utime(shutil.copy(late, inbox), (LONG_AGO, LONG_AGO))
     job = new_job(f"{tmp_path}/job")
     job.catch_up(stream_table(job.spark, str(inbox.parent), table, files_per_batch=1))
     return job
@@ -85,3 +88,14 @@ def test_archive_ingest(spark, awkward_dir, tmp_path):
     assert_same_rows(job.result(), at_once.catch_up(stream_table(spark, awkward_dir, "release_archives")))
     assert_same_rows(job.rejects.read().drop("batch"), at_once.rejects.read().drop("batch"))
     assert set(column(job.rejects.read(), "reason")) == {"bad_archive", "bad_entry", "bad_encoding"}
+
+
+def test_a_job_can_keep_running(spark, awkward_dir, tmp_path):
+    job = LocalityTrend(spark, str(tmp_path))
+    running = job.start(stream_table(spark, awkward_dir, "weekly_feed", files_per_batch=2), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert running.isActive
+        assert_same_rows(job.result(), duckdb_over(awkward_dir).sql(streams.STREAM_LOCALITY_TREND_SQL))
+    finally:
+        running.stop()
