@@ -7,8 +7,10 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextvars import ContextVar
 from functools import cache
+from typing import Self
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
@@ -20,6 +22,8 @@ _SUCCESS_MARK = "_SUCCESS"
 # Row groups of this size let many tasks share the reading of what one task wrote.
 _ROW_GROUP_BYTES = 16 << 20
 
+_open_scratch_folder: ContextVar[str | None] = ContextVar("open_scratch_folder", default=None)
+
 
 def _locate(context: SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
     located = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -110,8 +114,37 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in shared storage, for files that are needed only while the application runs."""
-    return f"{_own_folder(spark.sparkContext, _checkpoint_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new path in shared storage. It lasts as long as the open :class:`ScratchFolder`, or else the application."""
+    parent = _open_scratch_folder.get() or _own_folder(spark.sparkContext, _checkpoint_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+class ScratchFolder:
+    """A new folder of scratch space that can be given back before the application ends.
+
+    In a ``with`` block it receives every scratch table that the block makes, and is released when the block ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._context = spark.sparkContext
+        self._path = scratch_path(spark, label)
+
+    def table(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store ``rows`` in this folder."""
+        return write_table(rows, f"{self._path}/{name}")
+
+    def release(self) -> None:
+        """Remove the folder. Its tables must not be read afterwards."""
+        file_system, located = _locate(self._context, self._path)
+        file_system.delete(located, True)
+
+    def __enter__(self) -> Self:
+        self._outer = _open_scratch_folder.set(self._path)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _open_scratch_folder.reset(self._outer)
+        self.release()
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -131,6 +164,13 @@ def scratch_table(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
+def scratch_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns as a scratch table, and release the scratch tables that it made on the way."""
+    path = scratch_path(spark, label)
+    with ScratchFolder(spark, f"{label}-steps"):
+        return write_table(build(), path)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
