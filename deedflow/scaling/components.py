@@ -7,55 +7,69 @@ chain. Between passes each task contracts the edges that it happens to hold, whi
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.scaling.joins import with_key_figures
-from deedflow.sources.storage import scratch_table
+from deedflow.sources.storage import ScratchFolder
 
-NODES_PER_CONTRACTION = 500_000
+EDGES_PER_CONTRACTION = 1_000_000
 
 
-def component_roots(edges: DataFrame, nodes_per_contraction: int = NODES_PER_CONTRACTION) -> DataFrame:
+def component_roots(edges: DataFrame, edges_per_contraction: int = EDGES_PER_CONTRACTION) -> DataFrame:
     """From edges ``(node, other)``, the least node of each node's component, as ``(node, root)``.
 
-    Roots have no row of their own. A task holds about ``nodes_per_contraction`` nodes in memory.
+    Roots have no row of their own. A task holds about ``edges_per_contraction`` edges in memory, and scratch space
+    holds the tables of two passes at most.
     """
+    last_pass = None
     while True:
+        this_pass = ScratchFolder(edges.sparkSession, "components")
         # Sorting brings neighbours together, and makes a retried task contract its edges in the same way.
         ordered = edges.sortWithinPartitions("other", "node")
-        contracted = ordered.mapInArrow(lambda batches: _contract(batches, nodes_per_contraction), edges.schema)
-        edges = scratch_table(contracted.distinct(), "edges")
+        contracted = ordered.mapInArrow(lambda batches: _contract(batches, edges_per_contraction), edges.schema)
+        edges = this_pass.table(contracted.distinct(), "contracted")
+        if last_pass:
+            last_pass.release()
         if _is_star_forest(edges):
             return edges.withColumnRenamed("other", "root")
-        edges = _small_star(scratch_table(_large_star(edges), "edges"))
+        edges, last_pass = _small_star(this_pass.table(_large_star(edges), "large-star")), this_pass
 
 
-def _contract(batches: Iterator[pa.RecordBatch], max_nodes: int) -> Iterator[pa.RecordBatch]:
-    """Replace edges with links from each node to the least node that those edges connect it to."""
-    parent = {}
-
-    def root(node):
-        while node in parent:
-            parent[node] = parent.get(parent[node], parent[node])
-            node = parent[node]
-        return node
+def least_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the least node that the edges from ``left`` to ``right`` connect each one to."""
+    roots = np.arange(node_count)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+        left, right = roots[left], roots[right]
+        apart = left != right
+        left, right = left[apart], right[apart]
+    return roots
 
-    def links(schema):
-        nodes = list(parent)
-        return pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
 
+def _contract(batches: Iterator[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
+    """Contract a task's edges, ``max_edges`` at a time."""
+    held = None
     for batch in batches:
-        for node, other in zip(*batch.to_pydict().values()):
-            low, high = sorted((root(node), root(other)))
-            if low != high:
-                parent[high] = low
-            if len(parent) >= max_nodes:
-                yield links(batch.schema)
-                parent.clear()
-    if parent:
-        yield links(batch.schema)
+        held = pa.Table.from_batches([*(held.to_batches() if held else ()), batch])
+        while len(held) >= max_edges:
+            yield _as_stars(held[:max_edges])
+            held = held[max_edges:]
+    if held:
+        yield _as_stars(held)
+
+
+def _as_stars(edges: pa.Table) -> pa.RecordBatch:
+    """Replace edges with links from each node to the least node that those edges connect it to."""
+    nodes = pa.chunked_array(edges["node"].chunks + edges["other"].chunks).unique().sort()
+    roots = least_connected(len(nodes), *(pc.index_in(ends, nodes).to_numpy().astype(int) for ends in edges.columns))
+    linked = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(linked), nodes.take(roots[linked])], schema=edges.schema)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

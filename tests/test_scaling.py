@@ -135,7 +135,7 @@ def test_key_figures_equal_a_window(skewed, split_everything):
 def test_components_of_a_long_chain_and_a_hub(spark, split_everything):
     chain = random.Random(0).sample(range(100, 400), 300)
     edges = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 800)), (1, 1), (3, 2), (2, 3)]
-    roots = component_roots(spark.createDataFrame(edges, "node int, other int"), nodes_per_contraction=2)
+    roots = component_roots(spark.createDataFrame(edges, "node int, other int"), edges_per_contraction=2)
     wanted = [(node, 100) for node in range(101, 400)] + [(node, 500) for node in [*range(501, 800), 999]] + [(3, 2)]
     assert_same_rows(roots, wanted)
 
