@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from deedflow.scaling.hot_keys import HotKeys, find_hot_keys
 from deedflow.settings import MAX_BROADCAST_BYTES
@@ -81,7 +81,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     sizes = [str(_ROW_BYTES + _FIELD_BYTES * len(lookup.columns))] + [
         f"coalesce(octet_length(CAST({field.name} AS string)), 0)"
         for field in lookup.schema
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
     ]
     [(size,)] = lookup.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()
     return size <= MAX_BROADCAST_BYTES.of(lookup.sparkSession)
