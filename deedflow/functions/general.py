@@ -1,6 +1,6 @@
 """Expressions that are not tied to a column or a format."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once even if the body uses it for every element of an array."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def signed_log(number: Column | str) -> Column:
     """A logarithmic scale that keeps the order of all numbers, zero and negative ones included."""
     return F.signum(number) * F.log1p(F.abs(number))
