@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedflow.llm.documents import KEY, key_of, with_findings
+from deedflow.llm.documents import KEY, key_of, unused_name, with_findings
 from deedflow.llm.words import ALPHANUMERIC, RabinKarp, Words, in_blocks, lists_of, spread, text_blocks
 from deedflow.scaling.joins import lookup_join
 from deedflow.sources.storage import scratch_result, scratch_table
@@ -47,15 +47,6 @@ def find_contamination(
     ``contaminated``. Null and empty texts have no words, on either side. Repeated items count once, and an item with a
     null id marks words but is not listed. The package's rules cover ids, repeated rows, other columns and empty tables.
     """
-    if not 0 < min_containment <= 1:
-        raise ValueError("min_containment must be above 0 and at most 1.")
-
-    def findings() -> DataFrame:
-        item_windows = scratch_table(_item_windows(benchmark, window_words, shingle_words), "item-windows")
-        needed = F.ceil(F.round(F.size("shingles") * min_containment, 9))
-        windows = item_windows.drop("item_id").distinct().withColumn("needed", needed)
-        occurrences = _occurrences(docs.select(*key_of(), "text"), windows, window_words)
-        return _by_document(scratch_table(occurrences, "occurrences"), item_windows.select("window", "item_id"))
 
     def results(found: Column) -> dict[str, Column]:
         return {
@@ -66,7 +57,37 @@ def find_contamination(
             "contaminated": found.isNotNull(),
         }
 
-    return with_findings(docs, key_of(), scratch_result(docs.sparkSession, "contamination", findings), results)
+    findings = _contaminated(docs, benchmark, window_words, shingle_words, min_containment)
+    return with_findings(docs, key_of(), findings, results)
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    shingle_words: int = SHINGLE_WORDS,
+    min_containment: float = 1.0,
+) -> DataFrame:
+    """The rows in which :func:`find_contamination` finds nothing, with their own columns."""
+    name = unused_name(docs, "_clean")
+    findings = _contaminated(docs, benchmark, window_words, shingle_words, min_containment).select(*KEY)
+    return with_findings(docs, key_of(), findings, lambda found: {name: found.isNull()}).where(name).drop(name)
+
+
+def _contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int, min_containment: float
+) -> DataFrame:
+    if not 0 < min_containment <= 1:
+        raise ValueError("min_containment must be above 0 and at most 1.")
+
+    def findings() -> DataFrame:
+        item_windows = scratch_table(_item_windows(benchmark, window_words, shingle_words), "item-windows")
+        needed = F.ceil(F.round(F.size("shingles") * min_containment, 9))
+        windows = item_windows.drop("item_id").distinct().withColumn("needed", needed)
+        occurrences = _occurrences(docs.select(*key_of(), "text"), windows, window_words)
+        return _by_document(scratch_table(occurrences, "occurrences"), item_windows.select("window", "item_id"))
+
+    return scratch_result(docs.sparkSession, "contamination", findings)
 
 
 def _words(texts: pa.Array) -> Words:

@@ -75,10 +75,10 @@ def with_leaders(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def group_columns(found: Column, id_column: str) -> dict[str, Column]:
-    """``component_id`` and ``kept``, from a row of :func:`with_leaders`."""
+    """``component_id`` and ``kept``, from a row of :func:`with_leaders`. Without one, a row is a group of its own."""
     leader = found["leader"]
-    same_id = leader["id"] == found["id"]
+    same_id = leader["id"].eqNullSafe(found["id"])
     return {
         "component_id": F.when(same_id, F.col(id_column)).otherwise(leader["id"]),
-        "kept": same_id & (leader["version"] == found["version"]),
+        "kept": same_id & leader["version"].eqNullSafe(found["version"]),
     }

@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 
 from deedflow.llm import secret_scan
 from deedflow.llm.decontamination import find_contamination
+from deedflow.llm.embedding_dedup import find_similar_vectors
+from deedflow.llm.html_extraction import extract_main_text
+from deedflow.llm.line_dedup import drop_template_lines
+from deedflow.llm.minhash import MinHash
 from deedflow.llm.mixing import plan_mix, schedules_in_turn
+from deedflow.llm.near_dedup import find_near_duplicates
+from deedflow.llm.pii import fit_pii_model, redact_personal_data
+from deedflow.llm.pii_candidates import RULE_KINDS
+from deedflow.llm.pii_examples import made_up_examples
 from deedflow.llm.substring_dedup import remove_repeated_passages
+from deedflow.llm.toxicity import fit_toxicity, score_toxicity
 
 # Weights at the start, the middle and the end of training. Their means are 3, 1 and 2: the first source fades, the
 # second grows, and the third peaks halfway.
@@ -22,6 +31,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a row's ``doc_id`` is in the fifth that is kept for measuring a model. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a model may learn from."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words repeat an earlier passage, and a digest of the words that are left."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
@@ -59,6 +78,46 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of the article on each web page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that many documents share, and how many those were."""
+    cleaned = drop_template_lines(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.selectExpr("doc_id", "bigint(size(dropped_lines)) AS n_dropped", "text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that has seen nothing of the held-out ones."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, fit_toxicity(docs.where(~is_held_out()), training_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where its personal data is, and how much of it each strict rule finds."""
+    model = fit_pii_model(made_up_examples(spark))
+    redacted = redact_personal_data(read_corpus_table(spark, data_dir, "documents"), model)
+    spans = F.col("personal_data")
+    by_rule = F.filter(spans, lambda span: span["chance"].isNull())
+    return redacted.select("doc_id", *_span_summary(spans, by_rule, RULE_KINDS))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, how many others are nearly the same, and the group that they form."""
+    grouped = find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near copies by four-word shingles."""
+    grouped = find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), MinHash(shingle_words=4))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where its secrets are, and how many each pattern finds."""
     scanned = secret_scan.find_secrets(read_corpus_table(spark, data_dir, "documents"))

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.functions.general import let
+
 PATTERN_KINDS = ("assign", "access", "hex")
 ENTROPY_KIND = "entropy"
 WINDOW_CHARS = 20
@@ -103,7 +105,7 @@ def peak_entropy(token: Column, window_chars: int) -> Column:
         counts = F.transform(
             state["counts"], lambda count, at: count + (at == entering).cast("int") - (at == leaving).cast("int")
         )
-        return _let(
+        return let(
             state["total"] + F.when(entering == leaving, 0.0).otherwise(change),
             lambda total: _record(
                 counts=counts, total=total, least=F.least(state["least"], F.when(position >= window_chars - 1, total))
@@ -120,7 +122,7 @@ def peak_entropy(token: Column, window_chars: int) -> Column:
         return F.aggregate(positions, blank, lambda state, position: slide(symbols, state, position))["least"]
 
     symbols = F.transform(F.split(token, ""), lambda character: F.position(character, F.lit(_ALPHABET)))
-    return math.log2(window_chars) - _let(symbols, scan) / window_chars
+    return math.log2(window_chars) - let(symbols, scan) / window_chars
 
 
 def _random_looking(
@@ -151,7 +153,7 @@ def _matches(text: Column, pattern: str) -> Column:
         matches = F.zip_with(values, ends, lambda value, end: _record(value=value, end=end, bits=unmeasured))
         return F.when(F.size(values) > 0, matches).otherwise(F.array())
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
 def _running_sums(numbers: Column) -> Column:
@@ -161,7 +163,7 @@ def _running_sums(numbers: Column) -> Column:
         step = F.pow(F.lit(2), doubling).cast("int")
         return F.transform(sums, lambda total, at: total + F.zeroifnull(F.get(sums, at - step)))
 
-    return _let(
+    return let(
         numbers.cast("array<int>"),
         lambda start: F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(start)))), start, add_shifted),
     )
@@ -177,10 +179,5 @@ def _ranked(matches: Column, kind: str, rank: int) -> Column:
     return F.transform(matches, span)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def _record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
