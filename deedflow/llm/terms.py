@@ -1,6 +1,6 @@
 """Terms, the features of a text: its words and their stems. Also how to find those that go with a label."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import Self
 
 import numpy as np
@@ -11,29 +11,30 @@ from pyspark.sql import functions as F
 
 from deedflow.llm.words import ALPHANUMERIC, Words, in_blocks, run_starts
 
-# A term is a number of 48 bits. The lowest two give its form: 0 for a word, else which of these stems it is.
+# A term is a 64-bit hash whose lowest bit gives its form. Stems are the first bytes of a word, in several lengths.
+WORD, STEM = FORMS = (0, 1)
 STEM_BYTES = (4, 5, 6)
-FORMS = 1 + len(STEM_BYTES)
 
-_ROW_BITS = 16
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _SIEVE_SIZE = 1 << 20
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
 
-def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each form, every term in a block of texts and the row that it is in. Letter case is ignored."""
-    words = Words(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")), ALPHANUMERIC)
-    rows = np.repeat(np.arange(len(texts)), words.counts)
-    for form, (chosen, hashes) in enumerate([(slice(None), words.hashes()), *map(words.stem_hashes, STEM_BYTES)]):
-        yield (hashes.view(np.int64) >> _ROW_BITS) & -FORMS | form, rows[chosen]
-
+def _occurrences(texts: pa.Array, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of each text's different words, with the row of the text. Letter case is ignored.
 
-def _distinct(occurrences: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of term and row, ordered by term."""
-    pairs = np.sort(np.concatenate([terms << _ROW_BITS | rows for terms, rows in occurrences]))
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> _ROW_BITS, pairs & (2**_ROW_BITS - 1)
+    A stem so occurs once for every word of its family. A ``sieve`` passes only the words with a term that it marks.
+    """
+    words = Words(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")), ALPHANUMERIC)
+    rows, whole = np.repeat(np.arange(len(texts)), words.counts), words.hashes().view(np.int64)
+    stems = [(numbers, hashes.view(np.int64) | STEM) for numbers, hashes in map(words.stem_hashes, STEM_BYTES)]
+    numbers, terms = map(np.concatenate, zip((np.arange(len(rows)), whole & ~STEM), *stems))
+    passed = np.arange(len(rows)) if sieve is None else np.unique(numbers[sieve[terms & (_SIEVE_SIZE - 1)]])
+    word_in_row = whole[passed] + rows[passed]
+    order = np.argsort(word_in_row)
+    counted = np.zeros(len(rows), bool)
+    counted[passed[order[run_starts(word_in_row[order])]]] = True
+    return terms[counted[numbers]], rows[numbers[counted[numbers]]]
 
 
 class Vocabulary:
@@ -45,15 +46,14 @@ class Vocabulary:
     @classmethod
     def of_words(cls, words: str) -> Self:
         """The whole words of a text."""
-        terms, _ = next(_occurrences(pa.array([words])))
-        return cls(terms)
+        terms, _ = _occurrences(pa.array([words]))
+        return cls(terms[terms % 2 == WORD])
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a term's number and a row of the block that has the term."""
+        """The numbers of the terms in a block of texts and their rows, once for each different word with the term."""
         sieve = np.zeros(_SIEVE_SIZE, bool)
         sieve[self.terms % _SIEVE_SIZE] = True
-        sifted = ((terms, rows, sieve[terms & (_SIEVE_SIZE - 1)]) for terms, rows in _occurrences(texts))
-        terms, rows = _distinct((terms[likely], rows[likely]) for terms, rows, likely in sifted)
+        terms, rows = _occurrences(texts, sieve)
         known = np.isin(terms, self.terms)
         return np.searchsorted(self.terms, terms[known]), rows[known]
 
@@ -61,16 +61,16 @@ class Vocabulary:
 def telling_terms(examples: DataFrame, min_precision: float, min_evidence: float, max_terms: int) -> np.ndarray:
     """The terms that point most strongly to a ``label`` near 1 in the rows of ``examples``, strongest first.
 
-    The texts with the term must have a mean label of ``min_precision``, and their labels must be likelier under that
+    The term's occurrences must have a mean label of ``min_precision``, and their labels must be likelier under that
     mean than under the overall one by ``min_evidence`` nats.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, _BLOCK_BYTES):
-            terms, rows = _distinct(_occurrences(block["text"]))
-            firsts = run_starts(terms)
-            positive = np.add.reduceat(block["label"].to_numpy()[rows], firsts)
-            yield pa.record_batch({"term": terms[firsts], "n": np.diff(firsts, append=len(terms)), "yes": positive})
+            terms, rows = _occurrences(block["text"])
+            labelled = pa.table({"term": terms, "label": block["label"].take(rows)})
+            sums = labelled.group_by("term", use_threads=False).aggregate([("label", "count"), ("label", "sum")])
+            yield from sums.rename_columns(["term", "n", "yes"]).to_batches()
 
     def surprise(share: Column, expected: float) -> Column:
         return F.zeroifnull(share * F.log(F.try_divide(share, F.lit(expected))))
@@ -91,14 +91,14 @@ def telling_terms(examples: DataFrame, min_precision: float, min_evidence: float
 
 
 def explaining_terms(texts: DataFrame, ranked: np.ndarray) -> np.ndarray:
-    """Those of the ``ranked`` terms that are the strongest in some text. The others only keep such terms company."""
+    """Those of the ``ranked`` terms that are the strongest of their form in some text. The others only come along."""
     vocabulary, rank_of = Vocabulary(ranked), np.argsort(ranked)
 
     def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
             numbers, rows = vocabulary.find(block["text"])
-            best = np.full(len(block), len(ranked))
-            np.minimum.at(best, rows, rank_of[numbers])
+            best = np.full((len(block), len(FORMS)), len(ranked))
+            np.minimum.at(best, (rows, vocabulary.terms[numbers] % 2), rank_of[numbers])
             yield pa.record_batch({"rank": np.unique(best[best < len(ranked)])})
 
     ranks = texts.select("text").mapInArrow(strongest, "rank bigint").distinct().collect()

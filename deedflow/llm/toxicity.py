@@ -7,6 +7,7 @@ votes into a chance that the document is toxic, and a logistic regression is tra
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 from deedflow.functions.general import number_for
 from deedflow.llm.documents import with_derived
 from deedflow.llm.label_model import LabelModel
-from deedflow.llm.terms import FORMS, STEM_BYTES, Vocabulary, explaining_terms, telling_terms
-from deedflow.llm.words import lists_of, text_blocks
+from deedflow.llm.terms import STEM, WORD, Vocabulary, explaining_terms, telling_terms
+from deedflow.llm.words import lists_of, spread, text_blocks
 from deedflow.scaling.joins import lookup_join
 from deedflow.sources.storage import ScratchFolder, empty_table, scratch_table
 
 MAX_TRAINING_ROWS = 50_000
 MAX_TERMS = 5_000
+# The combinations of votes are collected, and this bounds how many there can be.
+MAX_VOTERS = 18
 THRESHOLD = 0.5
 
 # Common English words of abuse, by kind. Each list is one voter.
@@ -43,25 +46,36 @@ PATTERNS = {
 }
 
 _MIN_PRECISION = 0.7
-_MIN_LEXICON_EVIDENCE, _MIN_FEATURE_EVIDENCE = 5.0, 15.0
+_MIN_LEXICON_EVIDENCE, _MIN_FEATURE_EVIDENCE = 10.0, 15.0
+# One word with a telling stem may be innocent, so voters and features count such words, up to this many.
+_TELLING_HITS = 3
 # The penalty on the weights is worth this many training rows, and this share of it is L1.
 _PENALTY_ROWS, _L1_SHARE = 0.1, 0.9
 _OPTIMISER_STEPS = 40
 
 
+class Lexicon(NamedTuple):
+    """A voter that fires on a text whose different words have ``min_hits`` of its terms."""
+
+    terms: np.ndarray
+    min_hits: int = 1
+
+
 class Voters:
-    """Lexicons of terms and patterns. A text's votes are one number, with a bit for each voter in ``names``."""
+    """Lexicons and patterns. A text's votes are one number, with a bit for each voter in ``names``."""
 
-    def __init__(self, lexicons: Mapping[str, np.ndarray], patterns: Mapping[str, str]) -> None:
+    def __init__(self, lexicons: Mapping[str, Lexicon], patterns: Mapping[str, str]) -> None:
         self.names, self.lexicon_count = [*lexicons, *patterns], len(lexicons)
+        if len(self.names) > MAX_VOTERS:
+            raise ValueError(f"There can be {MAX_VOTERS} voters at most.")
         self._lexicons, self._patterns = list(lexicons.values()), list(patterns.values())
-        self.vocabulary = Vocabulary(np.concatenate(self._lexicons))
+        self.vocabulary = Vocabulary(np.concatenate([lexicon.terms for lexicon in self._lexicons]))
 
     def vote(self, texts: pa.Array, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The votes on a block of texts, given which of its ``rows`` have which ``terms`` of the lexicons."""
         votes = np.zeros(len(texts), np.int32)
-        for bit, lexicon in enumerate(self._lexicons):
-            votes[rows[np.isin(terms, lexicon)]] |= 1 << bit
+        for bit, (listed, min_hits) in enumerate(self._lexicons):
+            votes[np.bincount(rows[np.isin(terms, listed)], minlength=len(texts)) >= min_hits] |= 1 << bit
         for bit, pattern in enumerate(self._patterns, self.lexicon_count):
             votes[np.flatnonzero(pc.match_substring_regex(texts, pattern))] |= 1 << bit
         return votes
@@ -85,13 +99,13 @@ class Voters:
 
 @dataclass(frozen=True)
 class Features:
-    """The binary inputs of the classifier: the terms of a vocabulary that includes the voters', then the votes."""
+    """The binary inputs of the classifier: one, two and three hits of each term of a vocabulary, then the votes."""
 
     voters: Voters
     vocabulary: Vocabulary
 
     def __len__(self) -> int:
-        return len(self.vocabulary.terms) + len(self.voters.names)
+        return len(self.vocabulary.terms) * _TELLING_HITS + len(self.voters.names)
 
     def of(self, text: Column) -> Column:
         """The numbers of the features that each text has."""
@@ -105,7 +119,10 @@ class Features:
         numbers, rows = self.vocabulary.find(texts)
         votes = self.voters.vote(texts, self.vocabulary.terms[numbers], rows)
         voting_rows, voters = np.nonzero(self.voters.as_matrix(votes))
-        numbers, rows = np.append(numbers, voters + len(self.vocabulary.terms)), np.append(rows, voting_rows)
+        (numbers, rows), hits = np.unique([numbers, rows], axis=1, return_counts=True)
+        pair, level = spread(np.minimum(hits, _TELLING_HITS))
+        numbers = np.append(numbers[pair] * _TELLING_HITS + level, len(self) - len(self.voters.names) + voters)
+        rows = np.append(rows[pair], voting_rows)
         by_row = numbers[np.argsort(rows, kind="stable")].astype(np.int32)
         return lists_of(by_row, np.bincount(rows, minlength=len(texts)))
 
@@ -143,7 +160,7 @@ def fit_toxicity(
         texts = docs.select("doc_id", _readable_text())
         texts = lookup_join(texts, scratch_table(known, "labels"), ["doc_id"], "left", spread_by=["text"])
 
-        given = {name: Vocabulary.of_words(words).terms for name, words in lexicons.items()}
+        given = {name: Lexicon(Vocabulary.of_words(words).terms) for name, words in lexicons.items()}
         voters = Voters(given | _learned_lexicons(texts.dropna(subset=["label"]), max_terms), patterns)
         label_model, posteriors, row_count = _fit_label_model(texts, voters)
 
@@ -185,12 +202,13 @@ def _score(model: ToxicityModel) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def _learned_lexicons(labelled: DataFrame, max_terms: int) -> dict[str, np.ndarray]:
-    """One lexicon of words and one per length of stem, from the terms that best explain the toxic documents."""
+def _learned_lexicons(labelled: DataFrame, max_terms: int) -> dict[str, Lexicon]:
+    """Voters for the words and for the stems that best explain the toxic documents."""
     ranked = telling_terms(labelled, _MIN_PRECISION, _MIN_LEXICON_EVIDENCE, max_terms)
     terms = explaining_terms(labelled.where("label = 1"), ranked)
-    names = ["learned words", *(f"learned stems of {length}" for length in STEM_BYTES)]
-    return {name: terms[terms % FORMS == form] for form, name in enumerate(names)}
+    words, stems = (terms[terms % 2 == form] for form in (WORD, STEM))
+    by_hits = {f"learned stems, {hits} or more": Lexicon(stems, hits) for hits in range(1, _TELLING_HITS + 1)}
+    return {"learned words": Lexicon(words), **by_hits}
 
 
 def _fit_label_model(texts: DataFrame, voters: Voters) -> tuple[LabelModel, dict[int, float], int]:
