@@ -1,7 +1,7 @@
 """A generative model of how noisy, correlated voters respond to a hidden yes-or-no label (Ratner et al., 2016).
 
-Given the label, the voters form a tree (Chow and Liu, 1968) in which each depends on the voter that tells most about
-it. Voters that fire together for the same reason are so not counted twice. The model sees only how many rows have each
+Given the label, the voters form trees (Chow and Liu, 1968) in which each may depend on one that tells much about it.
+Voters that fire together for the same reason are so not counted twice. The model sees only how many rows have each
 combination of votes, a table whose size does not depend on the number of rows.
 """
 
@@ -15,6 +15,9 @@ _ITERATIONS = 50
 # that had been seen on two rows of each.
 _PRIOR_RATES = np.array([[0.99, 0.01], [0.7, 0.3]])
 _PRIOR_ROWS = 2.0
+# Weaker correlations are not modelled. They could stand in for the label itself, which would then be undetermined.
+_MIN_CORRELATION = 0.3
+_NO_PARENT = -1
 
 
 @dataclass(frozen=True)
@@ -23,7 +26,6 @@ class LabelModel:
 
     shares: np.ndarray
     joint: np.ndarray
-    parents: np.ndarray
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, first_guess: np.ndarray) -> Self:
@@ -36,17 +38,19 @@ class LabelModel:
             rows = weights.sum(axis=1) + _PRIOR_ROWS
             seen = np.einsum("yr,ria,rjb->yijab", weights, says, says, optimize=True)
             assumed = _PRIOR_ROWS * np.einsum("ya,yb->yab", _PRIOR_RATES, _PRIOR_RATES)[:, None, None]
-            joint = (seen + assumed) / rows.reshape(2, 1, 1, 1, 1)
-            model = cls(rows / rows.sum(), joint, _dependence_tree(joint, rows / rows.sum()))
+            model = cls(rows / rows.sum(), (seen + assumed) / rows.reshape(2, 1, 1, 1, 1))
             belief = model.posterior(votes)
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of a positive label for each row of 0/1 ``votes``."""
         given_parent = self.joint / self.joint.sum(axis=3, keepdims=True)
-        chances = self.shares[:, None] * self.joint[:, 0, 0].sum(axis=2)[:, votes[:, 0]]
-        for voter, parent in enumerate(self.parents[1:], 1):
-            chances = chances * given_parent[:, voter, parent, votes[:, voter], votes[:, parent]]
+        alone, chances = self.joint[:, :, 0].sum(axis=3), np.tile(self.shares[:, None], len(votes))
+        for voter, parent in enumerate(self.parents()):
+            if parent == _NO_PARENT:
+                chances *= alone[:, voter, votes[:, voter]]
+            else:
+                chances *= given_parent[:, voter, parent, votes[:, voter], votes[:, parent]]
         return chances[1] / chances.sum(axis=0)
 
     def firing_rates(self) -> np.ndarray:
@@ -65,14 +69,14 @@ class LabelModel:
         deviation = np.sqrt(self.shares @ (rates * (1 - rates)))
         return np.where(np.eye(len(deviation)), 1.0, covariance / np.outer(deviation, deviation))
 
-
-def _dependence_tree(joint: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the spanning tree, rooted at voter 0, with the most mutual information given the label."""
-    if_independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
-    information = np.einsum("y,yijab->ij", shares, joint * np.log(joint / if_independent))
-    parents, placed = np.zeros(len(information), int), np.arange(len(information)) == 0
-    while not placed.all():
-        outward = np.where(np.outer(placed, ~placed), information, -np.inf)
-        parent, voter = np.unravel_index(outward.argmax(), outward.shape)
-        parents[voter], placed[voter] = parent, True
-    return parents
+    def parents(self) -> np.ndarray:
+        """Each voter's parent in the forest of correlated voters with the most mutual information given the label."""
+        if_independent = self.joint.sum(axis=4, keepdims=True) * self.joint.sum(axis=3, keepdims=True)
+        information = np.einsum("y,yijab->ij", self.shares, self.joint * np.log(self.joint / if_independent))
+        information[abs(self.correlations()) < _MIN_CORRELATION] = 0
+        parents, placed = np.full(len(information), _NO_PARENT), np.arange(len(information)) == 0
+        while not placed.all():
+            outward = np.where(np.outer(placed, ~placed), information, -np.inf)
+            parent, voter = np.unravel_index(outward.argmax(), outward.shape)
+            parents[voter], placed[voter] = parent if outward.max() > 0 else _NO_PARENT, True
+        return parents
