@@ -6,7 +6,7 @@ There is a window per word, so they travel in packets of about twelve bytes a wi
 documents settles its own repeats first and sends each hash once, so a very common passage makes no bucket hot.
 
 Windows count as equal if they agree in the bucket and in 80 more bits of hash. Buckets do not grow with the corpus,
-so the chance that a given window is removed by mistake stays near 2^-59 at any size.
+so the chance that a given window is removed by mistake stays near 2^-60 at any size.
 """
 
 import math
@@ -22,9 +22,9 @@ from deedflow.llm.words import RabinKarp, Words, in_blocks, lists_of, run_starts
 from deedflow.sources.storage import scratch_table
 
 WINDOW_WORDS = 20
-BUCKET_TEXT_BYTES = 12 << 20
+BUCKET_TEXT_BYTES = 6 << 20
 
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 2 << 20
 # A window that its own block knows to be a repeat is "settled", and carries no hash.
 _WINDOW = np.dtype(
     [("hash", "i8"), ("check", "u2"), ("settled", "?"), ("id", "i8"), ("version", "i8"), ("start", "i4")]
@@ -147,18 +147,19 @@ def _merged(starts: Column, width: int) -> Column:
 
 def _cut_out(texts: pa.Array, bounds: pa.Array) -> pa.Array:
     """Cut each interval's words out of its text, with the white space that follows them."""
-    kept, n_words, n_removed = texts.cast(pa.binary()).to_pylist(), np.zeros(len(texts), int), np.zeros(len(texts), int)
-    for block in text_blocks(texts):
-        words = Words(texts[block])
-        n_words[block] = words.counts
-        for text in np.flatnonzero(bounds[block].is_valid()):
-            row, (begin, end) = block.start + text, words.text_starts[text : text + 2] - (0, 1)
-            edges = bounds[row].values.to_numpy()
-            word_starts = np.append(words.starts[words.first[text] : words.first[text + 1]], end)
-            stretches = np.r_[begin, word_starts[edges], end].reshape(-1, 2)
-            kept[row] = b"".join(words.data[start:stop] for start, stop in stretches.tolist())
-            n_removed[row] = edges[1::2].sum() - edges[0::2].sum()
+    return pa.concat_arrays([_cut_block(texts[block], bounds[block]) for block in text_blocks(texts)])
+
+
+def _cut_block(texts: pa.Array, bounds: pa.Array) -> pa.Array:
+    words, kept, n_removed = Words(texts), texts.cast(pa.binary()).to_pylist(), np.zeros(len(texts), np.int64)
+    for text in np.flatnonzero(bounds.is_valid()):
+        begin, end = words.text_starts[text], words.text_starts[text + 1] - 1
+        edges = bounds[text].values.to_numpy()
+        word_starts = np.append(words.starts[words.first[text] : words.first[text + 1]], end)
+        stretches = np.r_[begin, word_starts[edges], end].reshape(-1, 2)
+        kept[text] = b"".join(words.data[start:stop] for start, stop in stretches.tolist())
+        n_removed[text] = edges[1::2].sum() - edges[0::2].sum()
     intervals = pa.StructArray.from_arrays(list(bounds.flatten().to_numpy().reshape(-1, 2).T), ["start", "stop"])
     removed = lists_of(intervals, bounds.value_lengths().fill_null(0).to_numpy() // 2)
-    columns = {"text": pa.array(kept, pa.binary()), "n_words": n_words, "n_removed": n_removed, "removed": removed}
-    return pa.record_batch(columns).to_struct_array()
+    figures = {"n_words": words.counts, "n_removed": n_removed, "removed": removed}
+    return pa.record_batch({"text": pa.array(kept, pa.binary()), **figures}).to_struct_array()
