@@ -28,8 +28,16 @@ class LabelModel:
     joint: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, first_guess: np.ndarray) -> Self:
-        """Fit by expectation maximisation to ``counts`` of each row of ``votes``. Unknown ``labels`` are NaN."""
+    def fit(
+        cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, first_guess: np.ndarray, trust: float = 0.0
+    ) -> Self:
+        """Fit by expectation maximisation to ``counts`` of each row of ``votes``. Unknown ``labels`` are NaN.
+
+        Voters that seldom fire together cannot vouch for each other. So the belief in a combination of votes stays at
+        ``trust`` times the ``first_guess`` or above, a floor that fades as labelled rows with those votes come in.
+        """
+        combination = np.unique(votes, axis=0, return_inverse=True)[1]
+        floor = trust * first_guess / (1 + np.bincount(combination, counts * ~np.isnan(labels))[combination])
         says = np.eye(2)[votes]
         model, belief = None, first_guess
         for _ in range(_ITERATIONS):
@@ -39,7 +47,7 @@ class LabelModel:
             seen = np.einsum("yr,ria,rjb->yijab", weights, says, says, optimize=True)
             assumed = _PRIOR_ROWS * np.einsum("ya,yb->yab", _PRIOR_RATES, _PRIOR_RATES)[:, None, None]
             model = cls(rows / rows.sum(), (seen + assumed) / rows.reshape(2, 1, 1, 1, 1))
-            belief = model.posterior(votes)
+            belief = np.maximum(model.posterior(votes), floor)
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:

@@ -45,6 +45,7 @@ PATTERNS = {
     "shouting": r"([A-Z]{3,}[ ,.!]+){3}[A-Z]{3,}!",
 }
 
+_LEXICON_TRUST = 0.9
 _MIN_PRECISION = 0.7
 _MIN_LEXICON_EVIDENCE, _MIN_FEATURE_EVIDENCE = 10.0, 15.0
 # One word with a telling stem may be innocent, so voters and features count such words, up to this many.
@@ -217,7 +218,7 @@ def _fit_label_model(texts: DataFrame, voters: Voters) -> tuple[LabelModel, dict
     votes, labels, counts = (column.to_numpy() for column in tally.toArrow().sort_by("votes").columns)
     matrix = voters.as_matrix(votes)
     first_guess = np.where(matrix[:, : voters.lexicon_count].any(axis=1), 0.95, 0.01)
-    model = LabelModel.fit(matrix, counts, labels, first_guess)
+    model = LabelModel.fit(matrix, counts, labels, first_guess, _LEXICON_TRUST)
     return model, dict(zip(votes.tolist(), model.posterior(matrix).tolist())), int(counts.sum())
 
 
