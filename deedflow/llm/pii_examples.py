@@ -14,6 +14,9 @@ from deedflow.llm.pii_candidates import COUNTER_CUES, CUES, KINDS, Span, iban_re
 
 EXAMPLES = 4_000
 
+_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
+_SCHEMA = pa.schema({"text": pa.string(), "spans": pa.list_(_SPAN)})
+
 # Ways to write each kind. "#" is a digit, "N" a digit from 2 to 9, "~" a number up to 255 and "^" a hex digit.
 _FORMATS = {
     "ip": ("~.~.~.~", "~[.]~[.]~[.]~", "~.~.~[.]~", "2###:^^^^::^^^:^^", "2###:^^^:^^^^:^:^^^^:^^^^:^^^:^^^^"),
@@ -43,7 +46,7 @@ _PROSE = "and are but for from here in it later more not now of on see that the
 def made_up_examples(spark: SparkSession, count: int = EXAMPLES, seed: int = 0) -> DataFrame:
     """``count`` short texts, each with the ``spans`` of its personal data."""
     random = Random(seed)
-    return spark.createDataFrame(pa.Table.from_pylist([_example(random) for _ in range(count)]))
+    return spark.createDataFrame(pa.Table.from_pylist([_example(random) for _ in range(count)], _SCHEMA))
 
 
 def _example(random: Random) -> dict:
