@@ -40,19 +40,24 @@ def with_derived(rows: DataFrame, value: Column, columns: Callable[[Column], Map
 
 
 def with_findings(
-    rows: DataFrame, key: Sequence[Column], findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
+    rows: DataFrame,
+    key: Sequence[Column],
+    findings: DataFrame,
+    columns: Callable[[Column], Mapping[str, Column]],
+    *,
+    sparse: bool = True,
 ) -> DataFrame:
     """Add ``columns``, made from the row's entry in the stored table ``findings``, or from null if it has none.
 
-    The first columns of ``findings`` match the expressions in ``key``. If it is measured to be small, it is broadcast
-    and the rows stay where they are.
+    The first columns of ``findings`` match the expressions in ``key``. If it is ``sparse``, with entries only for the
+    exceptional rows, and is measured to be small, it is broadcast and the rows stay where they are.
     """
     name = unused_name(rows, "_found")
     found = F.col(name)
     entries = findings.select(F.struct(*findings.columns).alias(name))
     own = {unused_name(rows, f"_{field}"): field for field in findings.columns[: len(key)]}
     joined = rows.withColumns(dict(zip(own, key))).join(
-        F.broadcast(entries) if fits_broadcast(findings) else entries,
+        F.broadcast(entries) if sparse and fits_broadcast(findings) else entries,
         [F.col(column).eqNullSafe(found[field]) for column, field in own.items()],
         "left",
     )
