@@ -15,8 +15,8 @@ from deedflow.operators.markets import published_sales
 
 RECENT_MONTHS = 6
 
-# How far back the delays and the seasons are learnt.
-_HISTORY_MONTHS = 120
+# A month's say in the delays and the seasons halves over this many months.
+_PATTERN_HALF_LIFE_MONTHS = 60
 # A month's say in the current level of sales halves over this many months.
 _LEVEL_HALF_LIFE_MONTHS = 6
 # A season's factor is drawn towards 1 by this many imagined sales.
@@ -26,9 +26,9 @@ _SEASON_PRIOR_SALES = 50
 def nowcast_volume(sales: DataFrame, as_of: date, months: int = RECENT_MONTHS) -> DataFrame:
     """For the last ``months`` up to ``as_of``: the sales published by then, the estimated total, and the table's total.
 
-    Sales published after ``as_of`` count only in ``n_final``, so an earlier date makes this a backtest.
+    Sales published after ``as_of`` count only in ``n_final``, so an earlier date makes this a backtest. All earlier
+    months are learnt from, as one count per month and delay.
     """
-    span = max(months, _HISTORY_MONTHS)
 
     def months_before(day: str) -> str:
         return f"{as_of.year * 12 + as_of.month} - (year({day}) * 12 + month({day}))"
@@ -38,34 +38,32 @@ def nowcast_volume(sales: DataFrame, as_of: date, months: int = RECENT_MONTHS) -
     triangle = (
         published_sales(sales)
         .withColumn("age", F.expr(months_before("contract_date")))
-        .where(F.col("age").between(0, span - 1))
+        .where("age >= 0")
         .groupBy("age", F.expr(f"IF(published <= DATE '{as_of}', greatest(age - {seen_ago}, 0), NULL) AS delay"))
         .count()
     )
-    reported, final = np.zeros((span, span), dtype=np.int64), np.zeros(span, dtype=np.int64)
-    for age, delay, count in triangle.collect():
-        final[age] += count
-        if delay is not None:
-            reported[age, delay] = count
-
-    figures = {"n_known": reported.sum(axis=1), "n_final": final, "n_estimated": _complete(reported)}
+    age, delay, count = (column.to_numpy() for column in triangle.fillna(-1).toArrow().sort_by("age").columns)
+    span, seen = max(months, age.max(initial=0) + 1), delay >= 0
+    figures = {
+        "n_known": np.bincount(age, count * seen, span).astype(np.int64),
+        "n_final": np.bincount(age, count, span).astype(np.int64),
+        "n_estimated": _complete(age[seen], delay[seen], count[seen], span),
+    }
     recent = sales.sparkSession.createDataFrame(pa.table({"age": np.arange(span), **figures})[:months])
     return recent.selectExpr(f"last_day(add_months(DATE '{as_of}', -int(age))) AS month_end", *figures)
 
 
-def _complete(reported: np.ndarray) -> np.ndarray:
-    """From the sales of each month's age and delay, each month's estimated total."""
-    ages = np.arange(len(reported))
-    known, cumulative = reported.sum(axis=1), reported.cumsum(axis=1)
+def _complete(age: np.ndarray, delay: np.ndarray, count: np.ndarray, span: int) -> np.ndarray:
+    """From the ``count`` of sales of each month's age and delay, the estimated total of each of ``span`` months."""
+    ages, known = np.arange(span), np.bincount(age, count, span)
+    say = 0.5 ** (ages / _PATTERN_HALF_LIFE_MONTHS)
     # Of the sales known one month later, the share known at each delay, among the months old enough to tell.
-    steps = [
-        (cumulative[delay + 1 :, delay].sum() + 1) / (cumulative[delay + 1 :, delay + 1].sum() + 1)
-        for delay in ages[:-1]
-    ]
-    completeness = np.cumprod([1.0, *reversed(steps)])[::-1]
+    arriving = np.bincount(delay, count * say[age], span)
+    so_far = np.cumsum(arriving - known * say)[:-1] + 1
+    completeness = np.cumprod([1.0, *reversed(so_far / (so_far + arriving[1:]))])[::-1]
 
-    exposure = np.bincount(ages % 12, completeness) * known.sum() / completeness.sum()
-    season = ((np.bincount(ages % 12, known) + _SEASON_PRIOR_SALES) / (exposure + _SEASON_PRIOR_SALES))[ages % 12]
+    exposure = np.bincount(ages % 12, say * completeness) * (say @ known) / (say @ completeness)
+    season = ((np.bincount(ages % 12, say * known) + _SEASON_PRIOR_SALES) / (exposure + _SEASON_PRIOR_SALES))[ages % 12]
     recency = 0.5 ** (ages / _LEVEL_HALF_LIFE_MONTHS)
     level = recency @ known / (recency @ (completeness * season))
     return known + (1 - completeness) * season * level

@@ -27,9 +27,9 @@ _NEWTON_STEPS = 25
 _SCORE_DECIMALS = 4
 
 
-def _with_clues(sales: DataFrame) -> DataFrame:
+def _with_clues(sales: DataFrame, usual_prices: PriceModel) -> DataFrame:
     """Add the clues as whole numbers. The strongest is a price far below the usual one for the locality and time."""
-    priced = with_traits(PriceModel.fit(sales, ["locality"]).predict(sales))
+    priced = with_traits(usual_prices.predict(sales))
     ratio = F.when(F.isnotnull("contract_date"), F.expr("ln(purchase_price / predicted_price)"))
     clues = {
         "is_unit": F.col("is_unit"),
@@ -63,10 +63,11 @@ def _fit_log_odds(cells: pd.DataFrame) -> dict[str, dict[int, float]]:
 def score_vacant_land(sales: DataFrame, train_before: date) -> DataFrame:
     """Learn from the sales with a purpose dated before ``train_before``, and give every other a ``vacant_score``.
 
-    ``is_vacant`` is the truth where the sale has a purpose.
+    ``is_vacant`` is the truth where the sale has a purpose. A scored sale has no effect on the score of any other.
     """
-    described = _with_clues(sales).withColumn("is_vacant", F.col("primary_purpose") == VACANT_PURPOSE)
-    is_training = (F.isnotnull("is_vacant") & (F.col("contract_date") < train_before)).eqNullSafe(True)
+    is_training = (F.isnotnull("primary_purpose") & (F.col("contract_date") < train_before)).eqNullSafe(True)
+    usual_prices = PriceModel.fit(sales.where(is_training), ["locality"])
+    described = _with_clues(sales, usual_prices).withColumn("is_vacant", F.col("primary_purpose") == VACANT_PURPOSE)
     counts = F.count("*").alias("n_sales"), F.count_if("is_vacant").alias("n_vacant")
     cells = described.where(is_training).groupBy(*_CLUES).agg(*counts).toArrow().to_pandas().sort_values(_CLUES)
     terms = (F.coalesce(number_for(F.col(clue), values), F.lit(0.0)) for clue, values in _fit_log_odds(cells).items())

@@ -56,6 +56,13 @@ def test_vacant_land_outscores_other_sales_without_seeing_their_purposes(history
     assert_same_rows(blind.drop("is_vacant"), scores.drop("is_vacant"))
 
 
+def test_held_out_prices_have_no_effect_on_other_vacant_land_scores(history):
+    is_changed = "year(contract_date) >= 2020 AND sale_id % 2 = 0"
+    changed = history.withColumn("purchase_price", F.expr(f"IF({is_changed}, 3 * purchase_price, purchase_price)"))
+    before, after = (score_vacant_land(sales, date(2020, 1, 1)) for sales in (history, changed))
+    assert_same_rows(after.where("sale_id % 2 = 1"), before.where("sale_id % 2 = 1"))
+
+
 def test_segments_are_tight(spark, medium_dir):
     found = estimates.locality_segments(spark, medium_dir)
     traits = duckdb_over(medium_dir).sql("""
@@ -120,6 +127,13 @@ def test_the_nowcast_closes_most_of_the_gap_without_later_rows(spark, medium_dir
     assert_same_rows(blind.drop("n_final"), found.drop("n_final"))
 
 
+def test_the_nowcast_learns_from_months_of_any_age(spark):
+    old = {"contract_date": [date(1995, 12, 5)] * 400, "download_datetime": ["19951210", "19960110"] * 200}
+    recent = {"contract_date": [date(2019, 12, 5)] * 10, "download_datetime": ["20191210"] * 10}
+    sales = sales_of(spark, **{name: old[name] + recent[name] for name in old})
+    assert nowcast_volume(sales, estimates.NOWCAST_DATE, months=1).first().n_estimated > 10
+
+
 def test_planted_gifts_shares_and_slips_are_found(history):
     planted = history.withColumn("factor", F.expr("coalesce(get(array(0.0001, 0.25, 10), int(sale_id % 70)), 1)"))
     scores = score_non_market_sales(planted.withColumn("purchase_price", F.expr("purchase_price * factor")))
