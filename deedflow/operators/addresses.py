@@ -6,6 +6,7 @@ the same post code for a locality, and the same locality, suffix and digits for
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,8 +40,8 @@ STREET_SUFFIXES = {
     "way": ("wy",),
 }
 
-# In a name this short, one edit makes another word and not a slip.
-_MIN_LETTERS_FOR_SLIP = 5
+# The fewest letters of a name that corrects another. One edit to a shorter name makes another word and not a slip.
+MIN_MEANT_LETTERS = 5
 
 
 def _plain(spelling: str) -> Column:
@@ -59,15 +60,15 @@ def _edit_patterns(name: str) -> Column:
     )
 
 
-def _find_slips(names: DataFrame, place: Sequence[str], dominance: float) -> DataFrame:
+def _find_slips(names: DataFrame, place: Sequence[str], dominance: float, min_letters: int) -> DataFrame:
     """From ``place``, ``name`` and ``n_sales``, the names that are slips, each with the ``meant`` name and its count.
 
     No pairs of names are listed. A pattern leaves one letter open, so the alphabet bounds the names that share it.
     """
-    long_enough = names.where(F.length("name") >= _MIN_LETTERS_FOR_SLIP)
-    commonest = F.max(F.struct("n_sales", "name")).over(Window.partitionBy("pattern", *place))
+    long_enough = F.when(F.length("name") >= min_letters, F.struct("n_sales", "name"))
+    commonest = F.max(long_enough).over(Window.partitionBy("pattern", *place))
     return (
-        long_enough.withColumn("pattern", F.explode(_edit_patterns("name")))
+        names.withColumn("pattern", F.explode(_edit_patterns("name")))
         .withColumn("meant", commonest)
         .where(F.col("meant.n_sales") >= dominance * F.col("n_sales"))
         .select(*place, "name", "meant")
@@ -75,7 +76,7 @@ def _find_slips(names: DataFrame, place: Sequence[str], dominance: float) -> Dat
 
 
 def _choose_spellings(
-    spellings: DataFrame, scope: Sequence[str], evidence: Sequence[str], dominance: float
+    spellings: DataFrame, scope: Sequence[str], evidence: Sequence[str], dominance: float, min_letters: int
 ) -> DataFrame:
     """Map each ``spelling`` in a ``scope`` to the commonest spelling of the name that it stands for.
 
@@ -89,7 +90,7 @@ def _choose_spellings(
     seen = names
     if evidence:
         seen = names.join(spellings.select(*name, *evidence).dropna(subset=evidence).distinct(), name)
-    slips = _find_slips(seen.drop("canonical"), [*scope, *evidence], dominance)
+    slips = _find_slips(seen.drop("canonical"), [*scope, *evidence], dominance, min_letters)
     meant = checkpointed(slips.groupBy(*name).agg(F.max("meant")["name"].alias("meant")))
     # A name that is itself a slip corrects no other, so the spellings that are chosen never change again.
     meant = meant.join(meant.select(*scope, F.col("name").alias("meant")), [*scope, "meant"], "left_anti")
@@ -110,20 +111,23 @@ def _with_street_parts(addresses: DataFrame) -> DataFrame:
     )
 
 
-def canonical_spellings(sales: DataFrame, dominance: float = DOMINANCE) -> DataFrame:
+def canonical_spellings(
+    sales: DataFrame, dominance: float = DOMINANCE, min_meant_letters: int = MIN_MEANT_LETTERS
+) -> DataFrame:
     """One row per ``locality`` and ``street_name`` as written, nulls included, with the spelling to use for each."""
     written = checkpointed(sales.groupBy("locality", "street_name", "post_code").agg(F.count("*").alias("n_sales")))
 
     localities = written.where("locality IS NOT NULL").select(
         F.col("locality").alias("spelling"), _plain("locality").alias("name"), "post_code", "n_sales"
     )
-    localities = _choose_spellings(localities, [], ["post_code"], dominance).toDF("locality", "canonical_locality")
+    choose = partial(_choose_spellings, dominance=dominance, min_letters=min_meant_letters)
+    localities = choose(localities, [], ["post_code"]).toDF("locality", "canonical_locality")
     addresses = written.groupBy("locality", "street_name").agg(F.sum("n_sales").alias("n_sales"))
     addresses = lookup_join(addresses, checkpointed(localities), ["locality"], "left", spread_by=["street_name"])
     addresses = checkpointed(_with_street_parts(addresses))
 
     streets = addresses.where("street_name IS NOT NULL").withColumnRenamed("street_name", "spelling")
-    streets = _choose_spellings(streets, ["scope"], [], dominance).toDF("scope", "street_name", "canonical_street")
+    streets = choose(streets, ["scope"], []).toDF("scope", "street_name", "canonical_street")
     return addresses.join(streets, ["scope", "street_name"], "left").selectExpr(
         "locality",
         "street_name",

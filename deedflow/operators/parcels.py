@@ -3,7 +3,7 @@
 A description names one or more plans, each with its lots, in a short or a long form:
 
     12/34567    12/SP34567    12/3/34567 (lot, section, plan)
-    LOT 12 PLAN 34567    LOTS 1, 2, 5-8 & PT 9 SEC 3 DP 34567 EXCL "STOCK ROUTE"
+    LOT 12 PLAN 34567    LOTS 1, 2, 5-8 SEC 2 & PT 9 SEC 3 D.P. 34567 EXCL "STOCK ROUTE"
 """
 
 from string import digits
@@ -14,70 +14,106 @@ from pyspark.sql import functions as F
 from deedflow.functions.general import computed_once
 from deedflow.functions.text import blank_to_null, strip
 
-_PART = r"(?:PT|PART)\b\.?\s*+(?:OF\s++)?"
-_LOT = rf"(?:{_PART})?(?:LOTS?\s++)?(?:[0-9]++[A-Z]?|[A-Z])\b(?:\s*+(?:-|TO\b)\s*+[0-9]++\b)?"
-_LOTS = rf"{_LOT}(?:\s*+(?:,|&|AND\b)\s*+{_LOT})*+"
-_PLAN_WORD = r"(?:STRATA PLAN|DEPOSITED PLAN|PLAN|DP|SP)"
+_NAME = r"(?:[0-9]++[A-Z]?|[A-Z](?!\.[A-Z]))\b"
+_JOINER = r"\s*+(?:[,;&]|AND\b)\s*+"
+_LOT_WORD = r"(?:LOTS?|PT|PART)(?![A-Z])"
+_LOT_PREFIX = r"(?:(?:PT|PART)\b\.?\s*+(?:OF\s++)?)?(?:LOTS?(?:\s++|(?=[0-9])))?"
+_LOT = rf"(?<![0-9A-Z/]){_LOT_PREFIX}{_NAME}(?:\s*+(?:-|TO\b)\s*+[0-9]++\b)?"
+_BETWEEN_LOTS = rf"(?:{_JOINER}|\s++(?={_LOT_WORD}))"
+# A list of lots, and the section that they lie in.
+_SECTION = rf"({_LOT}(?:{_BETWEEN_LOTS}{_LOT})*+)(?:(?:\s*+/(?=\s*+\w++\s*+/)|[\s,]++SEC(?:TION)?\b\.?)\s*+({_NAME}))?"
+_PLAN_WORD = r"(?:STRATA PLAN|DEPOSITED PLAN|PLAN|[DS]\.? ?P\.?)"
+_PLAN = rf"(?:\s*+/{{1,2}}\s*+|[\s,]++(?:IN\s++)?(?={_PLAN_WORD}))({_PLAN_WORD})?\s*+([0-9]++)"
 # The plan is optional so that a long list of lots without one is passed over once, not once from each of its lots.
-_CLAUSE = (
-    rf"(?<![0-9A-Z/])({_LOTS})(?:(?:(?:\s*+/|[\s,]++SEC(?:TION)?\b\.?)\s*+([0-9]++[A-Z]?|[A-Z])\b)?"
-    rf"(?:\s*+/{{1,2}}\s*+|[\s,]++(?:IN\s++)?(?={_PLAN_WORD}))({_PLAN_WORD})?\s*+([0-9]++))?"
-)
+_CLAUSE = rf"({_SECTION}(?:{_BETWEEN_LOTS}{_SECTION})*+)(?:{_PLAN})?"
+# A clause's sections, plan word and plan number. The slash lets a section in the short form be found again.
+_CLAUSE_PARTS = "$1/|$6|$7"
 
-_LOT_PREFIX = rf"^(?:{_PART})?(?:LOTS?\s++)?"
-# Lot numbers have at most four digits; anything longer with a dash is kept as one name.
-_LOT_RANGE = r"^([0-9]{1,4})\s*-\s*([0-9]{1,4})\z"
-_EXCLUSION = r"\bEXCL(?:UDING|UDES)?\b\.?"
+_SHARE = r"\b[0-9]++/[0-9]++\s*+(?:SHARE|INTEREST)S?\b"
+# What is excluded runs to the end, unless it has no number and a further lot follows it.
+_EXCLUSION = rf'(?s)\bEXCL(?:UDING|UDES)?\b\.?(\s*+(?:"[^"]*+"|[^0-9,;&"]*?)(?={_JOINER}(?:{_LOT_WORD}|\w++/))|.*)'
+_LOT_RANGE = r"^([0-9]++)\s*+(?:-|TO)\s*+([0-9]++)\z"
+_LOTS_PER_ROW = 10_000
 
 
-def _halves(text: Column) -> Column:
-    """An array of the land that a description names and, if there is any, of the land that it excludes."""
-    return F.when(text.contains("EXCL"), F.split(text, _EXCLUSION, 2)).otherwise(F.array(text))
+def without_leading_zeros(number: Column | str) -> Column:
+    """A lot, section or plan number as it is usually written."""
+    return F.regexp_replace(number, "^0+(?=[0-9])", "")
+
+
+def with_each_number(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """One row for each whole number from ``first`` to ``last``, or one with null if they are null.
+
+    A range is expanded in two steps, so that no row ever holds a long one.
+    """
+    stretches = rows.withColumn(name, F.explode_outer(F.sequence(first, last, F.lit(_LOTS_PER_ROW))))
+    stretch_end = F.col(name) + F.least(last - F.col(name), F.lit(_LOTS_PER_ROW - 1))
+    return stretches.withColumn(name, F.explode_outer(F.sequence(name, stretch_end)))
+
+
+def _without(text: Column, word: str, pattern: str) -> Column:
+    """``text`` without the matches of ``pattern``, which is tried only where ``word`` occurs."""
+    return F.when(text.rlike(word), F.regexp_replace(text, pattern, " ")).otherwise(text)
 
 
 def _plans(text: Column) -> Column:
-    """An array with the lots, section, plan word and plan number of each clause that names a plan."""
+    """An array with the sections, plan word and plan number of each clause that names a plan."""
     clauses = F.regexp_extract_all(text, F.lit(_CLAUSE), 0)
-    parts = F.transform(clauses, lambda clause: F.split(F.regexp_replace(clause, _CLAUSE, "$1;$2;$3;$4"), ";"))
-    return F.filter(parts, lambda clause: clause[3] != "")
+    parts = F.transform(clauses, lambda clause: F.split(F.regexp_replace(clause, _CLAUSE, _CLAUSE_PARTS), r"\|"))
+    return F.filter(parts, lambda clause: clause[2] != "")
 
 
-def _lots_named(item: Column) -> Column:
-    """The lots that one item of a list stands for: itself, or all of a range. Plain numbers skip the patterns."""
-    name = F.regexp_replace(item, _LOT_PREFIX, "")
-    first, last = (F.regexp_extract(name, _LOT_RANGE, end).try_cast("int") for end in (1, 2))
+def _digit_count(text: Column) -> Column:
+    return F.length(text) - F.length(F.translate(text, digits, ""))
+
+
+def _clauses(sales: DataFrame) -> DataFrame:
+    """One row per ``clause`` of each description, with what it has ``excluded`` and whether it ``is_partly_read``."""
+    text, land, clauses, excluded = map(F.col, ("text", "land", "clauses", "excluded"))
+    exclusions = F.when(text.contains("EXCL"), F.regexp_extract_all(text, F.lit(_EXCLUSION), 1))
+    exclusions = F.transform(exclusions, lambda exclusion: F.btrim(strip(exclusion), F.lit('"')))
+    unread_number = _digit_count(land) > _digit_count(F.array_join(F.flatten(clauses), ""))
+    ambiguous = excluded.rlike(rf"[0-9]{_JOINER}(?:{_LOT_WORD}|\w++/)").eqNullSafe(True)
     return (
-        F.when(F.btrim(item, F.lit(digits)) == "", F.array(item))
-        .when(item.contains("-") & (first < last), F.sequence(first, last).cast("array<string>"))
-        .otherwise(F.array(name))
+        sales.where("legal_description IS NOT NULL")
+        .withColumn("text", computed_once(_without(F.upper("legal_description"), "SHARE|INTEREST", _SHARE)))
+        .withColumn("excluded", computed_once(blank_to_null(F.array_join(exclusions, "; "))))
+        .withColumn("land", computed_once(_without(text, "EXCL", _EXCLUSION)))
+        .withColumn("clauses", computed_once(_plans(land)))
+        .withColumn("is_partly_read", computed_once((F.size(clauses) == 0) | unread_number | ambiguous))
+        .withColumn("clause", F.explode_outer(F.array_distinct(clauses)))
     )
 
 
 def split_parcels(sales: DataFrame) -> DataFrame:
     """One row per sale and parcel in its ``legal_description``, after the other columns of ``sales``.
 
-    ``parcel_id`` names the parcel alike in both forms. ``is_part`` says that only a part of the lot was sold, and
-    ``excluded`` holds what the description leaves out. A description in which no plan can be read gives one row
-    whose parcel columns are null; a missing one gives none.
+    ``parcel_id`` names the parcel alike in all forms. ``is_part`` says that only a part of the lot was sold, and
+    ``excluded`` holds what the description leaves out. ``is_partly_read`` marks a description that has no plan, a
+    number that belongs to no parcel, or lots of which it is unclear whether they are excluded. A description in which
+    no plan can be read gives one row whose parcel columns are null; a missing one gives none.
     """
     carried = [name for name in sales.columns if name != "legal_description"]
-    halves = F.col("halves")
-    plans = (
-        sales.where("legal_description IS NOT NULL")
-        .withColumn("halves", computed_once(_halves(F.upper("legal_description"))))
-        .withColumn("excluded", blank_to_null(F.btrim(strip(F.get(halves, 1)), F.lit('"'))))
-        .withColumn("clause", F.explode_outer(_plans(halves[0])))
-        .selectExpr(
-            *carried,
-            "excluded",
-            "split(replace(replace(replace(clause[0], '&', ','), 'AND', ','), 'TO', '-'), ',') AS items",
-            "nullif(clause[1], '') AS section",
-            "CASE WHEN clause[2] LIKE 'S%' THEN 'strata' WHEN clause IS NOT NULL THEN 'deposited' END AS plan_kind",
-            "clause[3] AS plan",
-        )
+    sections, item, name = F.col("clause")[0], F.col("item"), F.col("name")
+    lists = F.arrays_zip(
+        F.regexp_extract_all(sections, F.lit(_SECTION), 1).alias("lots"),
+        F.regexp_extract_all(sections, F.lit(_SECTION), 2).alias("section"),
+    )
+    first, last = (F.regexp_extract(name, _LOT_RANGE, end).try_cast("bigint") for end in (1, 2))
+    # Plain numbers, by far the commonest items, skip the patterns.
+    is_plain = F.btrim(item, F.lit(digits)) == ""
+    items = (
+        _clauses(sales)
+        .withColumn("plan", without_leading_zeros(F.col("clause")[2]))
+        .withColumn("plan_kind", F.expr("IF(clause[1] LIKE 'S%', 'strata', IF(clause IS NULL, NULL, 'deposited'))"))
+        .withColumn("list", F.explode_outer(lists))
+        .withColumn("section", blank_to_null(without_leading_zeros("list.section")))
+        .withColumn("item", F.explode_outer(F.array_distinct(F.regexp_extract_all("list.lots", F.lit(_LOT), 0))))
+        .withColumn("name", F.when(is_plain, item).otherwise(F.regexp_replace(item, f"^{_LOT_PREFIX}", "")))
+        .withColumn("range", F.when(~is_plain & (first <= last), F.array(first, last)))
     )
-    items = plans.withColumn("item", F.explode_outer("items")).withColumn("item", F.trim("item"))
-    return items.withColumn("lot", F.explode_outer(_lots_named(F.col("item")))).selectExpr(
+    lots = with_each_number(items, F.col("range")[0], F.col("range")[1], "number")
+    return lots.withColumn("lot", F.coalesce(F.col("number").cast("string"), without_leading_zeros(name))).selectExpr(
         *carried,
         "concat(lot, '/', coalesce(section, ''), '/', IF(plan_kind = 'strata', 'SP', 'DP'), plan) AS parcel_id",
         "lot",
@@ -86,4 +122,5 @@ def split_parcels(sales: DataFrame) -> DataFrame:
         "plan_kind",
         "startswith(item, 'PT') OR startswith(item, 'PART') AS is_part",
         "excluded",
+        "is_partly_read",
     )

@@ -25,6 +25,8 @@ SPELLINGS = [
     ("Quillmere", "5Th Harvest Rd", 2771, 1, None),
     ("Quillmere", "Oak St", 2771, 20, None),
     ("Quillmere", "Oat St", 2771, 1, None),
+    ("Quillmere", "Brook St", 2771, 20, None),
+    ("Quillmere", "Brok St", 2771, 1, ("Quillmere", "Brook St")),
     ("Quillmore", "Harvst Rd", 2100, 3, None),
     (None, "Harvst Rd", None, 1, None),
     (None, None, None, 1, None),
@@ -40,10 +42,22 @@ PARCELS = {
     "1/10 2/20, LOT 3 DP 30": ["1//DP10", "2//DP20", "3//DP30"],
     "LOTS 1-3 AND 7 TO 8 SECTION 2 DP5": ["1/2/DP5", "2/2/DP5", "3/2/DP5", "7/2/DP5", "8/2/DP5"],
     "LOT 4 PLAN 9 EXCL LOT 5 PLAN 9": ["4//DP9"],
+    "LOTS 9999-10001 DP 5": ["9999//DP5", "10000//DP5", "10001//DP5"],
+    "LOT 1 SEC 2 & LOT 3 SEC 4 DP 5": ["1/2/DP5", "3/4/DP5"],
+    "1/2 SHARE IN LOT 4 DP 9": ["4//DP9"],
+    "LOT 1 LOT 2 DP 8": ["1//DP8", "2//DP8"],
+    "LOT 1 DP 5 EXCL ROAD, LOT 2 DP 6": ["1//DP5", "2//DP6"],
+    "LOT 7 D.P. 123": ["7//DP123"],
+    "LOT 07 DP 0123": ["7//DP123"],
+    "LOTS 1-25000 S.P. 4": [f"{lot}//SP4" for lot in range(1, 25_001)],
+    None: [],
+}
+PARTLY_READ = {
+    "LOT 1 DP 5 AND PORTION 17": ["1//DP5"],
+    "LOT 1 DP 5 EXCL LOT 2 DP 5, LOT 3 DP 6": ["1//DP5"],
     "THE OLD MILL": [None],
     "LOTS 1, 2": [None],
     "": [None],
-    None: [],
 }
 
 
@@ -74,10 +88,11 @@ def test_the_respelt_search_finds_more_of_the_same_area(spark, medium_dir):
     assert duckdb_over(medium_dir).sql(f"SELECT DISTINCT {edits} FROM ({gained})").fetchall() == [(1,)]
 
 
-def test_both_forms_of_description_give_the_same_parcel_ids(spark):
-    parcels = split_parcels(sales_of(spark, legal_description=list(PARCELS)))
-    wanted = [(sale_id, parcel) for sale_id, ids in enumerate(PARCELS.values(), 1) for parcel in ids]
-    assert_same_rows(parcels.select("sale_id", "parcel_id"), wanted)
+def test_all_forms_give_the_same_parcel_ids_and_doubtful_readings_are_marked(spark):
+    cases = PARCELS | PARTLY_READ
+    parcels = split_parcels(sales_of(spark, legal_description=list(cases)))
+    wanted = [(sale_id, parcel, text in PARTLY_READ) for sale_id, text in enumerate(cases, 1) for parcel in cases[text]]
+    assert_same_rows(parcels.select("sale_id", "parcel_id", "is_partly_read"), wanted)
 
 
 def test_a_very_long_description_is_read_to_its_end(spark):
