@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.calendar import REPORTING_DELAY_DAYS, provisional_cutoff
 from deedflow.scaling.ordered import with_trailing
 from deedflow.scaling.quantiles import Quantile, median, summarise
+from deedflow.sources.storage import checkpointed
 
 # The lengths of the two trends: sales in the trailing mean, and months in the rolling median.
 TREND_SALES = 45
@@ -40,20 +41,35 @@ def with_price_trend(sales: DataFrame, keys: Sequence[str] = (), length: int = T
     return with_trailing(dated(sales), keys, ["contract_date", "sale_id"], length - 1, trend)
 
 
+def tally_prices(sales: DataFrame, *keys: Column | str) -> DataFrame:
+    """How often each ``purchase_price`` occurs under each key, as ``repeats``."""
+    return sales.groupBy(*keys, "purchase_price").agg(F.count("*").alias("repeats"))
+
+
+def tallied_medians(tallies: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+    """``n_sales``, ``median_price`` and further ``figures`` per key. The ``tallies`` are computed only once."""
+    counts = {"n_sales": F.sum("repeats"), "median_price": median("purchase_price")}
+    return summarise(checkpointed(tallies), keys, "repeats", **counts, **figures)
+
+
+def month_end() -> Column:
+    """The last day of the contract's month."""
+    return F.last_day("contract_date").alias("month_end")
+
+
 def daily_medians(sales: DataFrame) -> DataFrame:
     """``n_sales`` and ``median_price`` for each contract date that has a sale."""
-    return summarise(dated(sales), ["contract_date"], n_sales=F.count("*"), median_price=median("purchase_price"))
+    return tallied_medians(tally_prices(dated(sales), "contract_date"), ["contract_date"])
 
 
 def monthly_figures(sales: DataFrame, keys: Sequence[str] = (), **figures: Column | Quantile) -> DataFrame:
     """The named figures per key and ``month_end``, for the months that have a sale."""
-    by_month = dated(sales).withColumn("month_end", F.last_day("contract_date"))
-    return summarise(by_month, [*keys, "month_end"], **figures)
+    return summarise(dated(sales).withColumn("month_end", month_end()), [*keys, "month_end"], **figures)
 
 
 def monthly_medians(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``n_sales`` and ``median_price`` per key and ``month_end``, for the months that have a sale."""
-    return monthly_figures(sales, keys, n_sales=F.count("*"), median_price=median("purchase_price"))
+    return tallied_medians(tally_prices(dated(sales), *keys, month_end()), [*keys, "month_end"])
 
 
 def complete_series(
@@ -107,8 +123,9 @@ def monthly_volume(sales: DataFrame) -> DataFrame:
 
 def monthly_median_and_mean(sales: DataFrame) -> DataFrame:
     """Every month's ``median_price`` and ``mean_price``."""
-    months = monthly_figures(sales, median_price=median("purchase_price"), mean_price=F.avg("purchase_price"))
-    return complete_series(months)
+    mean_price = F.expr("sum(purchase_price * repeats) / sum(repeats)")
+    months = tallied_medians(tally_prices(dated(sales), month_end()), ["month_end"], mean_price=mean_price)
+    return complete_series(months.drop("n_sales"))
 
 
 def data_cutoff() -> Column:

@@ -7,7 +7,7 @@ keys that share such a lane are split too, which does them no harm.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import itemgetter
 
 import numpy as np
@@ -70,21 +70,40 @@ def _hot_keys(keys: Sequence[str], lane_count: int, rows_by_lane: Mapping[int, i
     return HotKeys(tuple(keys), lane_count, largest_first, math.ceil(limit / _PIECES_PER_SHARE))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find every key with more rows than one shuffle partition's share."""
-    spark = rows.sparkSession
-    lane_count = _lane_count(spark)
+def task_share(spark: SparkSession, total_rows: int) -> int:
+    """The most rows of one key that a task should get out of ``total_rows``."""
+    return max(MIN_HOT_ROWS.of(spark), total_rows // _shuffle_partitions(spark))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], ceiling: int | None = None) -> HotKeys:
+    """Find every key with more rows than one shuffle partition's share.
+
+    Work that holds all rows of a key in memory also passes a ``ceiling``, which no key may exceed in any case.
+    """
+    lane_count = _lane_count(rows.sparkSession)
     counts = dict(rows.groupBy(F.expr(_lane(keys, lane_count))).count().collect())
-    limit = max(MIN_HOT_ROWS.of(spark), sum(counts.values()) // _shuffle_partitions(spark))
-    return _hot_keys(keys, lane_count, {lane: count for lane, count in counts.items() if count > limit}, limit)
+    share = task_share(rows.sparkSession, sum(counts.values()))
+    limit = min(share, ceiling or share)
+    hot = _hot_keys(keys, lane_count, {lane: count for lane, count in counts.items() if count > limit}, limit)
+    return hot if limit == share else _confirmed(rows, hot, F.count("*"), limit)
 
 
 def find_varied_keys(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], limit: int) -> HotKeys:
     """Find every key with more than about ``limit`` distinct values in one of ``columns``."""
     lane_count = _lane_count(rows.sparkSession)
-    variety = (F.approx_count_distinct(column, _VARIETY_ERROR) for column in columns)
-    lanes = rows.groupBy(F.expr(_lane(keys, lane_count))).agg(F.count("*"), *variety).collect()
-    return _hot_keys(keys, lane_count, {lane: count for lane, count, *values in lanes if max(values) > limit}, limit)
+    variety = F.array_max(F.array(*(F.approx_count_distinct(column, _VARIETY_ERROR) for column in columns)))
+    lanes = rows.groupBy(F.expr(_lane(keys, lane_count))).agg(F.count("*"), variety).collect()
+    varied = _hot_keys(keys, lane_count, {lane: count for lane, count, values in lanes if values > limit}, limit)
+    return _confirmed(rows, varied, variety, limit)
+
+
+def _confirmed(rows: DataFrame, suspects: HotKeys, size: Column, limit: int) -> HotKeys:
+    """The lanes in which one key alone has a ``size`` above ``limit``. Many small keys can fill a lane too."""
+    if not suspects or not suspects.keys:
+        return suspects
+    large = rows.where(suspects.is_hot()).groupBy(*suspects.keys).agg(size.alias("_size")).where(f"_size > {limit}")
+    lanes = {lane for (lane,) in large.selectExpr(_lane(suspects.keys, suspects.lane_count)).distinct().collect()}
+    return replace(suspects, rows_by_lane={lane: rows for lane, rows in suspects.rows_by_lane.items() if lane in lanes})
 
 
 @dataclass(frozen=True)
@@ -111,9 +130,14 @@ class Slicing:
 
     def assign(self, rows: DataFrame, position: Column, name: str = SLICE) -> DataFrame:
         """Add the number of the slice that holds ``position``; null for the rows of ordinary keys."""
-        cutter = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_position", outputCol=name)
-        placed = rows.withColumn("_position", F.when(self.hot.is_hot(), position.cast("double")))
-        return cutter.transform(placed).withColumn(name, F.col(name).cast("int")).drop("_position")
+        return cut_at(rows, F.when(self.hot.is_hot(), position), self.cuts, name)
+
+
+def cut_at(rows: DataFrame, position: Column, cuts: Sequence[float], name: str = SLICE) -> DataFrame:
+    """Add the column ``name``: how many of the ascending ``cuts`` the row's ``position`` has reached."""
+    cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol=name)
+    placed = cutter.transform(rows.withColumn("_position", position.cast("double")))
+    return placed.withColumn(name, F.col(name).cast("int")).drop("_position")
 
 
 def slice_hot_keys(rows: DataFrame, hot: HotKeys, position: Column) -> DataFrame:

@@ -17,6 +17,7 @@ from deedflow.scaling.hot_keys import SLICE, Slicing, find_hot_keys
 from deedflow.scaling.joins import SALT, copy_to_salts, lookup_join, salt
 from deedflow.scaling.kd_tree import nearest_points
 from deedflow.scaling.ordered import combined_position, first_rows
+from deedflow.settings import MAX_TASK_ROWS
 from deedflow.sources.storage import checkpointed
 
 
@@ -28,7 +29,7 @@ def nearest_neighbours(
     Both tables have ``keys``, a whole number ``x`` and a number ``y``, none of them null. The result has the
     subjects' columns and the candidates' other ones.
     """
-    hot = find_hot_keys(candidates, keys)
+    hot = find_hot_keys(candidates, keys, MAX_TASK_ROWS.of(candidates.sparkSession))
     if not hot:
         return _search_tiles(subjects, candidates, keys, subject_id, candidate_id, count)
 
@@ -99,7 +100,7 @@ def _search_tiles(
         return pairs.append_column("distance", pa.array(distance))
 
     schema = StructType([*subjects.schema, *extras]).add("distance", "double")
-    if crowded := find_hot_keys(subjects, tile):
+    if crowded := find_hot_keys(subjects, tile, MAX_TASK_ROWS.of(subjects.sparkSession)):
         subjects, candidates = salt(subjects, crowded, [subject_id]), copy_to_salts(candidates, crowded)
         tile = [*tile, SALT]
     return subjects.groupBy(*tile).cogroup(candidates.groupBy(*tile)).applyInArrow(search, schema)

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from deedflow.functions.general import signed_log
-from deedflow.scaling.hot_keys import SLICE, find_hot_keys, slice_hot_keys
+from deedflow.scaling.hot_keys import SLICE, cut_at, find_hot_keys, slice_hot_keys, task_share
 from deedflow.scaling.joins import lookup_join
 from deedflow.sources.storage import checkpointed
 
+_SLICES_PER_SHARE = 4
+
 
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str = "position"
@@ -64,15 +66,58 @@ def with_trailing(
 
     ``columns`` builds them from the ordered window of a key.
     """
-    hot = find_hot_keys(rows, keys)
-    if not hot:
+    padded = _padded_slices(rows, keys, order, reach) if keys else _padded_series(rows, order, reach)
+    if padded is None:
         return rows.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
+    windowed = padded.withColumns(dict(columns(Window.partitionBy(*keys, SLICE).orderBy(*order))))
+    return windowed.where("NOT _borrowed").drop(SLICE, "_borrowed")
+
 
+def _padded_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> DataFrame | None:
+    """The rows in slices, each with ``_borrowed`` copies of the rows before it; None if no key needs slicing."""
+    hot = find_hot_keys(rows, keys)
+    if not hot:
+        return None
     sliced = slice_hot_keys(rows, hot, _position(rows, order))
     own = sliced.withColumn("_borrowed", F.lit(False))
-    padded = own.unionByName(_rows_before_slices(sliced, keys, order, reach)) if reach else own
-    windowed = padded.withColumns(dict(columns(Window.partitionBy(*keys, SLICE).orderBy(*order))))
-    return windowed.where("NOT _borrowed").drop(SLICE, "_borrowed")
+    return own.unionByName(_rows_before_slices(sliced, keys, order, reach)) if reach else own
+
+
+def _padded_series(rows: DataFrame, order: Sequence[str], reach: int) -> DataFrame | None:
+    """Like :func:`_padded_slices` for a single series. No slice is too short, so each hands its tail to the next."""
+    cuts = _series_cuts(rows, order, reach)
+    if not cuts:
+        return None
+    own = cut_at(rows, _position(rows, order), cuts).repartition(len(cuts) + 1, SLICE)
+    tails = first_rows(own, [SLICE], [F.desc(name) for name in order], reach, "_borrowed")
+    handed_on = tails.withColumns({SLICE: F.col(SLICE) + 1, "_borrowed": F.lit(True)})
+    return own.withColumn("_borrowed", F.lit(False)).unionByName(handed_on.repartition(len(cuts) + 1, SLICE))
+
+
+def _series_cuts(rows: DataFrame, order: Sequence[str], reach: int) -> list[float]:
+    """Cut points that leave ``reach`` rows or more in every slice but the last; none for a short series.
+
+    One count per day decides, unless a day is too large for a task. Then finer cells are drawn and counted.
+    """
+    position = _position(rows, order).cast("double")
+
+    def counted(rows: DataFrame, cell: str) -> tuple[list[tuple[float, int]], int]:
+        cells = sorted(rows.groupBy(cell).agg(F.min(position), F.count("*")).drop(cell).collect())
+        return cells, task_share(rows.sparkSession, sum(count for _, count in cells))
+
+    by_day = rows.schema[order[0]].dataType == DateType()
+    cells, share = counted(rows, order[0]) if by_day else ([], 0)
+    if (not by_day or any(count > share for _, count in cells)) and (hot := find_hot_keys(rows, [])):
+        cells, share = counted(slice_hot_keys(rows, hot, position), SLICE)
+    if sum(count for _, count in cells) <= share:
+        return []
+    cuts, held = [], 0
+    for start, count in cells:
+        if held >= max(share / _SLICES_PER_SHARE, reach):
+            cuts.append(start)
+            held = 0
+        held += count
+    return cuts
 
 
 def _rows_before_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> DataFrame:

@@ -19,6 +19,9 @@ class Setting(NamedTuple):
 # A key with fewer rows than this is never split: one task handles it faster than a split would.
 MIN_HOT_ROWS = Setting("spark.deedflow.minHotRows", 5_000)
 
+# The most rows of one key that a Python task is given at once. Unlike a sort or a join, it cannot spill.
+MAX_TASK_ROWS = Setting("spark.deedflow.maxTaskRows", 1_000_000)
+
 # The most values of one group that an exact quantile holds in memory.
 MAX_GROUP_VALUES = Setting("spark.deedflow.maxGroupValues", 250_000)
 
@@ -27,3 +30,6 @@ MAX_BROADCAST_BYTES = Setting("spark.deedflow.maxBroadcastBytes", 32 << 20)
 
 # The compressed bytes that one task unpacks. A larger archive file is shared between tasks.
 ARCHIVE_PIECE_BYTES = Setting("spark.deedflow.archivePieceBytes", 32 << 20)
+
+# Into how many folders a new stored table divides its keys. A batch reads only the folders of the keys that it has.
+STORE_BUCKETS = Setting("spark.deedflow.storeBuckets", 8)

@@ -12,7 +12,9 @@ from deedflow.scaling.hot_keys import SLICE, find_hot_keys, find_varied_keys, sl
 from deedflow.scaling.joins import SALT, lookup_join, salt, salted_join, with_key_figures
 from deedflow.scaling.kd_tree import nearest_points
 from deedflow.scaling.ordered import collapse_runs, combined_position, number_rows, with_trailing
+from deedflow.scaling.paths import shortest_paths
 from deedflow.scaling.quantiles import Quantile, summarise
+from deedflow.scaling.totals import running_totals
 from deedflow.settings import MAX_BROADCAST_BYTES
 from tests.support import assert_same_rows, column, physical_plan, session_settings
 
@@ -60,6 +62,17 @@ def test_many_rows_with_few_values_need_no_narrowing(skewed):
     assert find_varied_keys(skewed, ["key"], ["label", "value"], 500)
 
 
+def test_many_small_keys_in_one_lane_are_neither_varied_nor_above_a_ceiling(spark):
+    rows = spark.range(300_000).selectExpr("IF(id < 500, -1, id DIV 10) AS key", "id AS value")
+    assert len(find_varied_keys(rows, ["key"], ["value"], 100).rows_by_lane) == 1
+    assert len(find_hot_keys(rows, ["key"], ceiling=100).rows_by_lane) == 1
+
+
+def test_a_ceiling_bounds_the_slices_of_keys_below_their_share(skewed):
+    hot = find_hot_keys(skewed, ["key"], ceiling=200)
+    assert largest_group(slice_hot_keys(skewed, hot, F.col("id")), "key", SLICE) <= 200
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("match_nulls", [False, True])
 def test_salted_join_equals_a_plain_join(spark, skewed, split_everything, how, match_nulls):
@@ -132,6 +145,20 @@ def test_key_figures_equal_a_window(skewed, split_everything):
     assert_same_rows(with_key_figures(skewed, ["key"], {"total": F.sum("value")}, spread_by=["id"]), plain)
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_running_totals_equal_a_window(skewed, split_everything, keys):
+    plain = skewed.withColumn("total", F.sum("id").over(Window.partitionBy(*keys).orderBy(F.desc("day"), "id")))
+    with session_settings(skewed.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert_same_rows(running_totals(skewed, keys, [F.desc("day"), "id"], {"total": F.col("id")}), plain)
+
+
+def test_shortest_paths_around_a_ring_with_a_shortcut(spark, split_everything):
+    edges = [(node, (node + 1) % 11) for node in range(11)] + [(0, 5), (0, 5)]
+    paths = shortest_paths(spark.createDataFrame(edges, "source int, target int"))
+    assert column(paths.where("source = 0"), "steps", "target") == [7, 1, 2, 3, 4, 1, 2, 3, 4, 5, 6]
+    assert column(paths.where("source = 1"), "steps", "target") == [10, 11, *range(1, 10)]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark, split_everything):
     chain = random.Random(0).sample(range(100, 400), 300)
     edges = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 800)), (1, 1), (3, 2), (2, 3)]
