@@ -11,27 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from deedflow.operators.cleaning import EARLIEST_CONTRACT, DateRules
 from deedflow.operators.records import LETTER_OR_DIGIT_TAG, LETTER_TAG
 from deedflow.operators.search import CRITERIA, Rule, Search
-from deedflow.plans.area_report import report_export
+from deedflow.operators.versions import with_content_ids
+from deedflow.plans.area_report import report_area, report_export, report_latest_snapshot, report_yearly_store
 from deedflow.plans.extraction import Extraction
 from deedflow.plans.incremental import IncrementalExtraction
 from deedflow.plans.merged_sales import MergedSales
 from deedflow.plans.monthly_market import MonthlyMarket
 from deedflow.plans.refresh import refresh
+from deedflow.plans.snapshot_changes import compare_snapshots
 from deedflow.plans.staging import stage_releases
 from deedflow.queries import all_queries
 from deedflow.schema import SALE_FIELDS
 from deedflow.session import build_session
 from deedflow.sources.raw_files import list_files
-from deedflow.sources.sales_csv import read_sales_csv, write_sales_csv
-from deedflow.sources.snapshots import publish_snapshot
-from deedflow.sources.storage import write_table
+from deedflow.sources.sales_csv import export_sales, read_sales_csv
+from deedflow.sources.snapshots import publish_snapshot, snapshot_dates
+from deedflow.sources.storage import exists, write_table
 from deedflow.sources.tables import read_table, stream_table
+from deedflow.sources.yearly_store import YearlyStore
 from deedflow.streaming.alerts import OutlierAlerts, SearchAlerts
 from deedflow.streaming.ingest import ArchiveIngest, FeedLanding, LegalJoin
 from deedflow.streaming.markets import LateReports, LocalityTrend, MarketStream
 
 _MONTHS_SHOWN = 12
 _BASELINE_YEARS = 3
+_SALES_HELP = "the output folder of an extraction, exported CSV files or a .parquet table"
 _PARSERS = {"int": int, "double": float, "date": date.fromisoformat}
 _RULE_WORDS = {Rule.ONE_OF: "one of", Rule.NONE_OF: "none of", Rule.AT_LEAST: "at least", Rule.AT_MOST: "at most"}
 
@@ -81,15 +85,50 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     Extraction(spark, args.output).run(_files(spark, args), _date_rules(args), archived_tag)
 
 
+def _clean_sales(spark: SparkSession, path: str) -> DataFrame:
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    extraction = Extraction(spark, path)
+    return extraction.sales() if exists(spark, extraction.status_path) else read_sales_csv(spark, [path])
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the clean table as the compressed snapshot of the run date."""
-    sales = spark.read.parquet(args.sales) if args.sales.endswith(".parquet") else read_sales_csv(spark, [args.sales])
-    publish_snapshot(sales, args.location, args.run_date)
+    publish_snapshot(_clean_sales(spark, args.sales), args.location, args.run_date)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the sales added, corrected and withdrawn between two snapshots."""
+    dates = args.dates or snapshot_dates(spark, args.location)[-2:]
+    if len(dates) < 2:
+        raise SystemExit(f"{args.location} holds fewer than two snapshots.")
+    write_table(compare_snapshots(spark, args.location, *dates), args.output).groupBy("change").count().show()
+
+
+def _store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the clean table with one folder per contract year, or reload one of its years."""
+    sales, store = _clean_sales(spark, args.sales), YearlyStore(spark, args.location)
+    sales = sales if "sale_id" in sales.columns else with_content_ids(sales)
+    if args.year:
+        store.replace_year(sales, args.year)
+    else:
+        store.create(sales)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Search exported sales and write every price view of the result."""
-    _show_last_months(report_export(spark, args.sales, args.output, _search(args), args.run_date)["monthly"])
+    """Search the sales and write every price view of the result."""
+    settings = args.output, _search(args), args.run_date
+    if exists(spark, f"{args.sales}/attempt=*"):
+        raise SystemExit("Name the folder of all snapshots for the newest one, or one attempt of this day.")
+    if exists(spark, f"{args.sales}/snapshot_date=*"):
+        views = report_latest_snapshot(spark, args.sales, *settings)
+    elif exists(spark, f"{args.sales}/contract_year=*"):
+        views = report_yearly_store(spark, args.sales, *settings)
+    elif args.sales.endswith(".parquet") or exists(spark, Extraction(spark, args.sales).status_path):
+        views = report_area(_clean_sales(spark, args.sales), *settings)
+    else:
+        views = report_export(spark, args.sales, *settings)
+    _show_last_months(views["monthly"])
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,7 +141,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     extraction = IncrementalExtraction(spark, args.folder)
     extraction.run(_files(spark, args), _date_rules(args))
     if args.export:
-        write_sales_csv(extraction.sales(), f"{args.folder}/export")
+        export_sales(extraction.sales(), f"{args.folder}/export")
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -180,11 +219,21 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--digit-tags", action="store_true", help="also read archived sales tagged like REGNET1")
 
     command = add("publish", _publish, _run_date_option)
-    command.add_argument("sales", help="exported CSV files or a .parquet table")
+    command.add_argument("sales", help=_SALES_HELP)
+    command.add_argument("location", help="the folder of snapshots")
+
+    command = add("changes", _changes)
     command.add_argument("location", help="the folder of snapshots")
+    command.add_argument("output", help="receives the changes")
+    command.add_argument("--dates", nargs=2, type=date.fromisoformat, help="old and new; default: the last two")
+
+    command = add("store", _store)
+    command.add_argument("sales", help=_SALES_HELP)
+    command.add_argument("location", help="the folder of the years")
+    command.add_argument("--year", type=int, help="replace only this year of an existing store")
 
     command = add("report", _report, _run_date_option, _search_options)
-    command.add_argument("sales", help="exported CSV files")
+    command.add_argument("sales", help=f"a folder of snapshots, a yearly store, {_SALES_HELP}")
     command.add_argument("output", help="receives one table per view")
 
     command = add("refresh", _refresh, _source_options, _date_rule_options, _search_options)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.text import strip
 from deedflow.operators.records import LETTER_TAG, MIN_LEGAL_FIELDS, is_legal_line, sale_records, split_fields
-from deedflow.scaling.joins import salted_join
+from deedflow.scaling.joins import fits_broadcast, join_on
 from deedflow.scaling.ordered import collapse_runs, latest_rows
 from deedflow.schema import LEGAL_KEY, MEMBER
+from deedflow.sources.storage import scratch_table
 
 _TEXT_FIELD = 5
 
@@ -44,13 +45,16 @@ def described_records(
 ) -> DataFrame:
     """The sale records of ``lines``, current ones with the last legal description for their key, or null.
 
-    ``within`` names columns that a legal line must share with the sale, such as ``source_path``.
+    ``within`` names columns that a legal line must share with the sale, such as ``source_path``. The lines are read
+    twice, for the legal lines and for the sales, and each line is split once.
     """
     keys = [*within, *LEGAL_KEY]
-    records = sale_records(lines, archived_tag)
     texts = last_legal_lines(legal_lines(lines), order, keys).selectExpr(*keys, "legal_description AS found")
+    texts = scratch_table(texts, "legal-texts")
+    # With the lookup stored, a shuffle join has two plain sides, so Spark splits a hot key's sales by itself.
+    lookup = F.broadcast(texts) if fits_broadcast(texts) else texts
     # An archived record has its own description and a null sale counter, so it matches nothing.
-    joined = salted_join(records, texts, keys, "left", spread_by=order)
+    joined = join_on(sale_records(lines, archived_tag), lookup, keys, "left")
     return joined.withColumn("legal_description", F.coalesce("legal_description", "found")).drop("found")
 
 

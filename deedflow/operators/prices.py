@@ -45,6 +45,11 @@ def find_outliers(sales: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> D
     return with_z_score(sales).where(is_outlier(deviations))
 
 
+def with_outlier_count(counts: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add ``n_outliers`` to a row of counts: how many of ``sales`` the removal of outliers would lose."""
+    return counts.withColumn("n_outliers", F.lit(find_outliers(sales).count()).cast("bigint"))
+
+
 def remove_outliers(sales: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> tuple[DataFrame, int]:
     """The sales that are not outliers, and the number of those removed."""
     scored = with_z_score(sales)

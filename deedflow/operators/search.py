@@ -99,12 +99,16 @@ def fill_missing(sales: DataFrame) -> DataFrame:
     return sales.fillna({name: value for name, value in FILL_VALUES.items() if name in sales.columns})
 
 
-def search_counts(search: Search) -> list[Column]:
-    """Aggregates for the size of a table, in rows and in cells, and for the rows that ``search`` keeps."""
+def search_counts(search: Search, is_sale: Column | None = None) -> list[Column]:
+    """Aggregates for the size of a table, in rows and in cells, and for the rows that ``search`` keeps.
+
+    With ``is_sale``, only the rows that meet it count.
+    """
+    is_sale = F.lit(True) if is_sale is None else is_sale
     return [
-        F.count("*").alias("n_rows"),
-        (F.count("*") * len(SALE_COLUMNS)).alias("n_cells"),
-        F.count(F.when(search.condition(), True)).alias("n_kept"),
+        F.count_if(is_sale).alias("n_rows"),
+        (F.count_if(is_sale) * len(SALE_COLUMNS)).alias("n_cells"),
+        F.count_if(is_sale & search.condition()).alias("n_kept"),
     ]
 
 

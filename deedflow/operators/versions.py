@@ -3,26 +3,61 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.scaling.ordered import collapse_runs, latest_rows
+from deedflow.scaling.ordered import collapse_runs, latest_rows, number_rows
 from deedflow.schema import HAS_SALE_KEY, SALE_COLUMNS, SALE_KEY
-from deedflow.sources.storage import checkpointed
+from deedflow.sources.storage import checkpointed, scratch_table
 
 # These columns describe a publication and not the sale, so they differ between copies.
 _PUBLICATION_COLUMNS = ("sale_counter", "download_datetime")
+CONTENT_COLUMNS = tuple(name for name in SALE_COLUMNS if name not in _PUBLICATION_COLUMNS)
 
 # A change in one of these makes a new version of a sale.
 VERSIONED_COLUMNS = ("purchase_price", "area", "contract_date", "settlement_date")
 
 
+def with_content_ids(sales: DataFrame) -> DataFrame:
+    """Put a ``sale_id`` before the 20 sale columns: a hash of the row, plus a copy number for identical rows.
+
+    The same rows so get the same ids however they are stored, ordered or divided.
+    """
+    content = F.shiftrightunsigned(F.xxhash64(F.to_json(F.struct(*SALE_COLUMNS))), 2)
+    placed = sales.select(*SALE_COLUMNS, content.alias("content"), F.monotonically_increasing_id().alias("place"))
+    copies = number_rows(scratch_table(placed, "placed"), ["content"], ["place"], "copy")
+    return copies.selectExpr("content + copy AS sale_id", *SALE_COLUMNS)
+
+
+def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The sales that were ``added``, ``corrected`` or ``withdrawn`` between two states of the table.
+
+    In each state a sale counts by its last published row. The result shows the new version, or the old one of a
+    withdrawn sale, and for a correction the ``changed_columns`` and the ``previous_price``. A row without a sale key
+    is known by its content alone, so changing it withdraws one sale and adds another.
+    """
+    identity = [name if name in SALE_KEY else f"IF({HAS_SALE_KEY}, NULL, {name})" for name in CONTENT_COLUMNS]
+    version = f"struct(download_datetime AS published, {', '.join(SALE_COLUMNS)})"
+    differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in CONTENT_COLUMNS)
+    rows = old.selectExpr("false AS is_new", *SALE_COLUMNS).union(new.selectExpr("true AS is_new", *SALE_COLUMNS))
+    return (
+        rows.groupBy(*map(F.expr, identity))
+        .agg(F.expr(f"max(IF(is_new, NULL, {version})) AS old"), F.expr(f"max(IF(is_new, {version}, NULL)) AS new"))
+        .selectExpr(
+            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'withdrawn' ELSE 'corrected' END AS change",
+            f"IF(change = 'corrected', concat_ws(',', {differing}), NULL) AS changed_columns",
+            "IF(change = 'corrected', old.purchase_price, NULL) AS previous_price",
+            *(f"coalesce(new, old).{name} AS {name}" for name in SALE_COLUMNS),
+        )
+        .where("NOT changed_columns <=> ''")
+    )
+
+
 def latest_versions(sales: DataFrame) -> DataFrame:
     """Each sale's row with the greatest ``sale_id``, and ``n_copies``.
 
     Rows without a sale key are the same sale only if everything but their publication is equal.
     """
-    content = [name for name in SALE_COLUMNS if name not in _PUBLICATION_COLUMNS]
     copies = F.count("*").alias("n_copies")
     keyed = latest_rows(sales.where(HAS_SALE_KEY), SALE_KEY, ["sale_id"], copies)
-    return keyed.unionByName(latest_rows(sales.where(f"NOT {HAS_SALE_KEY}"), content, ["sale_id"], copies))
+    return keyed.unionByName(latest_rows(sales.where(f"NOT {HAS_SALE_KEY}"), CONTENT_COLUMNS, ["sale_id"], copies))
 
 
 def version_history(feed: DataFrame) -> DataFrame:

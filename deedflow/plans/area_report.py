@@ -8,58 +8,92 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.operators.prices import chart_points, count_price_bands, dearest_sales, find_outliers, zero_priced
+from deedflow.operators.prices import (
+    chart_points,
+    count_price_bands,
+    dearest_sales,
+    is_outlier,
+    with_z_score,
+    zero_priced,
+)
 from deedflow.operators.search import Search, count_categories, fill_missing, search_counts, search_sales
 from deedflow.operators.series import daily_medians, mark_provisional, monthly_trend, with_price_trend
+from deedflow.operators.versions import with_content_ids
 from deedflow.session import run_together
-from deedflow.sources.sales_csv import load_export
-from deedflow.sources.storage import scratch_table, write_table
-
-
-def _sales_view(sales: DataFrame) -> DataFrame:
-    points = chart_points(sales)
-    return with_price_trend(points).unionByName(points.where("contract_date IS NULL"), allowMissingColumns=True)
+from deedflow.sources.sales_csv import LoadedExport, load_export
+from deedflow.sources.snapshots import read_snapshots, snapshot_dates
+from deedflow.sources.storage import ScratchFolder, scratch_table, write_table
+from deedflow.sources.yearly_store import YearlyStore
 
 
 def report_area(sales: DataFrame, output: str, search: Search, run_date: date) -> dict[str, DataFrame]:
     """Read ``sales`` once, write each view of the search to its folder under ``output``, and return them by name.
 
-    Sales without a ``sale_id``, which breaks ties, get one that follows the order in which they are read.
+    ``sale_id`` breaks ties. Sales without one get it from their content, so no view depends on how they are stored.
     """
     counts = Observation()
-    found = search_sales(sales.observe(counts, *search_counts(search)), search)
-    if "sale_id" not in sales.columns:
-        found = found.select(F.monotonically_increasing_id().alias("sale_id"), "*")
-    found = scratch_table(found, "found")
+    with ScratchFolder(sales.sparkSession, "report"):
+        found = search_sales(sales.observe(counts, *search_counts(search)), search)
+        return _write_views(found, counts, output, run_date)
+
+
+def report_export(
+    spark: SparkSession, csv_path: str, output: str, search: Search, run_date: date
+) -> dict[str, DataFrame]:
+    """:func:`report_area` for CSV files that may have been edited. Malformed lines go to ``malformed_lines``."""
+    counts, is_sale = Observation(), F.isnull("line")
+    lines = load_export(spark, csv_path).lines.observe(counts, *search_counts(search, is_sale))
+    with ScratchFolder(spark, "report"):
+        wanted = LoadedExport(scratch_table(lines.where(~is_sale | search.condition()), "wanted"))
+        return _write_views(wanted.sales, counts, output, run_date, malformed_lines=lambda: wanted.malformed)
+
+
+def report_latest_snapshot(
+    spark: SparkSession, location: str, output: str, search: Search, run_date: date
+) -> dict[str, DataFrame]:
+    """:func:`report_area` for the newest complete snapshot. The further view ``snapshot`` says which that was."""
+    newest = snapshot_dates(spark, location)[-1:]
+    views = report_area(read_snapshots(spark, location, newest).drop("snapshot_date"), output, search, run_date)
+    snapshot = spark.createDataFrame(pa.table({"snapshot_date": pa.array(newest, pa.date32())}))
+    return views | {"snapshot": write_table(snapshot, f"{output}/snapshot")}
+
+
+def report_yearly_store(
+    spark: SparkSession, location: str, output: str, search: Search, run_date: date
+) -> dict[str, DataFrame]:
+    """:func:`report_area` for a :class:`YearlyStore`, of which only the years within the search's dates are read."""
+    sales = YearlyStore(spark, location).read(search.start_date, search.end_date)
+    return report_area(sales.drop("contract_year"), output, search, run_date)
+
+
+def _sales_view(scored: DataFrame) -> DataFrame:
+    points = chart_points(scored.withColumn("is_outlier", is_outlier()).drop("z_score"))
+    return with_price_trend(points).unionByName(points.where("contract_date IS NULL"), allowMissingColumns=True)
+
+
+def _write_views(
+    found: DataFrame, counts: Observation, output: str, run_date: date, **further_views: Callable[[], DataFrame]
+) -> dict[str, DataFrame]:
+    spark = found.sparkSession
+    found = scratch_table(found if "sale_id" in found.columns else with_content_ids(found), "found")
     filled = fill_missing(found)
+    scored = with_z_score(filled)
+    outliers = scored.where(is_outlier())
+    figures = [F.lit(count).cast("bigint").alias(name) for name, count in counts.get.items()]
     views = {
-        "sales": lambda: _sales_view(filled),
+        "sales": lambda: _sales_view(scored),
         "monthly": lambda: mark_provisional(monthly_trend(filled), run_date),
         "daily": lambda: daily_medians(filled),
-        "counts": lambda: sales.sparkSession.createDataFrame(pa.Table.from_pylist([counts.get])),
+        "counts": lambda: outliers.agg(*figures, F.count("*").alias("n_outliers")),
         "categories": lambda: count_categories(found),
-        "outliers": lambda: find_outliers(filled),
+        "outliers": lambda: outliers,
         "zero_price_sales": lambda: zero_priced(filled),
         "top_sales": lambda: dearest_sales(filled),
         "price_histogram": lambda: count_price_bands(filled),
+        **further_views,
     }
 
     def write(name: str, view: Callable[[], DataFrame]) -> DataFrame:
         return write_table(view(), f"{output}/{name}")
 
-    return dict(zip(views, run_together(sales.sparkSession, [partial(write, *view) for view in views.items()])))
-
-
-def report_export(
-    spark: SparkSession, csv_path: str, output: str, search: Search, run_date: date
-) -> dict[str, DataFrame]:
-    """:func:`report_area` for exported CSV files. Lines that are not well-formed go to ``malformed_lines``."""
-    export = load_export(spark, csv_path)
-    views, malformed = run_together(
-        spark,
-        [
-            partial(report_area, export.sales, output, search, run_date),
-            partial(write_table, export.malformed, f"{output}/malformed_lines"),
-        ],
-    )
-    return views | {"malformed_lines": malformed}
+    return dict(zip(views, run_together(spark, [partial(write, *view) for view in views.items()])))

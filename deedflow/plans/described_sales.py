@@ -11,8 +11,8 @@ from deedflow.operators.records import sale_records
 from deedflow.scaling.joins import lookup_join, salted_join
 from deedflow.scaling.ordered import latest_rows
 from deedflow.schema import LEGAL_KEY
-from deedflow.sources.batch_tables import BatchTable, RevisedTable
-from deedflow.sources.storage import checkpointed
+from deedflow.sources.batch_tables import PART, BatchTable, RevisedTable, hash_buckets
+from deedflow.sources.storage import ScratchFolder, scratch_table
 
 # The legal key as parsed. It is kept apart because cleaning turns empty ids into null, while empty keys match.
 _KEY = [f"key_{name}" for name in LEGAL_KEY]
@@ -29,51 +29,86 @@ class DescribedSales:
     ``order_schema`` declares the columns that identify a line and give the reading order, and ``sale_schema`` the
     sales' other columns, ``legal_description`` among them. The table adds ``legal_line``, which holds the order
     columns of the winning line.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, order_schema: str, sale_schema: str) -> None:
-        self._order = StructType.fromDDL(order_schema).names
-        line_schema = f"{order_schema}, {_KEY_SCHEMA}"
-        self._legal = BatchTable(spark, f"{folder}/legal_lines", f"{line_schema}, legal_description string")
-        self._sales = RevisedTable(
-            spark, f"{folder}/sales", f"{line_schema}, {sale_schema}, legal_line struct<{order_schema}>", order_schema
-        )
 
-    def add(self, batch: int, lines: DataFrame, to_sales: Callable[[DataFrame], DataFrame]) -> None:
-        """Store the sales of a batch of lines, and revise the stored sales whose description it overrides.
+    If ``source`` names one of the order columns, a batch can supersede all earlier lines from some of its values. Sales
+    and legal lines lie in buckets of their key, and a batch reads only the buckets of the keys that it has.
+    """
 
-        ``to_sales`` turns the parsed records into the rows to store.
+    def __init__(
+        self, spark: SparkSession, folder: str, order_schema: str, sale_schema: str, source: str | None = None
+    ) -> None:
+        self._order, self._source = StructType.fromDDL(order_schema).names, [source] if source else []
+        line_schema, bucket = f"{order_schema}, {_KEY_SCHEMA}", hash_buckets(spark, folder, *_KEY)
+        sale_schema = f"{line_schema}, {sale_schema}, legal_line struct<{order_schema}>"
+        self._legal = BatchTable(spark, f"{folder}/legal_lines", f"{line_schema}, legal_description string", bucket)
+        self._sales = RevisedTable(spark, f"{folder}/sales", sale_schema, order_schema, bucket)
+        self._superseded = BatchTable(spark, f"{folder}/superseded", f"{source} string")
+
+    def add(
+        self,
+        batch: int,
+        lines: DataFrame,
+        to_sales: Callable[[DataFrame], DataFrame],
+        superseded: DataFrame | None = None,
+    ) -> None:
+        """Store the sales of a batch of lines, and revise the stored sales whose description it changes.
+
+        ``to_sales`` turns the parsed records into the rows to store. The lines that earlier batches had from the
+        ``superseded`` sources count no longer, neither as sales nor as descriptions.
         """
-        self._legal.write(batch, last_legal_lines(_with_key(legal_lines(lines)), self._order, _KEY))
+        self._legal.write(batch, last_legal_lines(_with_key(legal_lines(lines)), self._order, [*_KEY, *self._source]))
         new_legal = self._legal.read([batch])
         sales = to_sales(_with_key(sale_records(lines)))
         earlier = self._legal.batches(before=batch)
         if not earlier:
-            self._sales.write(batch, self._describe(sales, new_legal))
+            self._sales.write(batch, self._describe(sales, self._winners(new_legal)))
             return
 
-        wanted = checkpointed(sales.select(*_KEY).distinct())
-        old_legal = lookup_join(self._legal.read(earlier), wanted, _KEY, "left_semi", spread_by=self._order)
-        added = self._describe(sales, last_legal_lines(old_legal.unionByName(new_legal), self._order, _KEY))
-        revised = self._revise(self._sales.versions(before=batch), new_legal)
-        self._sales.write(batch, added.unionByName(revised, allowMissingColumns=True))
+        with ScratchFolder(lines.sparkSession, "descriptions"):
+            changed = new_legal
+            if superseded is not None:
+                self._superseded.write(batch, superseded)
+                if not superseded.isEmpty():
+                    changed = changed.unionByName(self._having(self._legal.read(earlier), superseded))
+            changed = scratch_table(changed.select(*_KEY).distinct(), "changed")
+            wanted = scratch_table(changed.union(sales.select(*_KEY)).dropna().distinct(), "wanted")
+            legal = self._with_keys(self._legal.read([*earlier, batch]), wanted, batch)
+            winners = scratch_table(self._winners(legal), "winners")
+            revised = self._revise(self._with_keys(self._sales.versions(before=batch), changed, batch), winners)
+            self._sales.write(batch, self._describe(sales, winners).unionByName(revised, allowMissingColumns=True))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The sales as they stand, or as they stood before a batch."""
-        return self._sales.read(before).drop("batch", *_KEY)
+        return self._not_superseded(self._sales.read(before), before).drop("batch", PART, *_KEY)
+
+    def _having(self, rows: DataFrame, values: DataFrame) -> DataFrame:
+        return lookup_join(rows, values, values.columns, "left_semi", spread_by=self._order)
+
+    def _with_keys(self, stored: DataFrame, keys: DataFrame, batch: int) -> DataFrame:
+        """The stored rows that have one of ``keys`` and still count in ``batch``."""
+        return self._not_superseded(self._having(stored.where(self._legal.parts_of(keys)), keys), before=batch + 1)
+
+    def _not_superseded(self, stored: DataFrame, before: int | None) -> DataFrame:
+        superseded = self._superseded.read(self._superseded.batches(before))
+        if superseded.isEmpty():
+            return stored
+        since = superseded.groupBy(*self._source).agg(F.max("batch").alias("since"))
+        joined = lookup_join(stored, since, self._source, "left", spread_by=self._order)
+        return joined.where("since IS NULL OR batch >= since").drop("since")
 
-    def _as_lookup(self, legal: DataFrame) -> DataFrame:
-        return legal.selectExpr(*_KEY, f"struct({', '.join(self._order)}) AS found_line", "legal_description AS found")
+    def _winners(self, legal: DataFrame) -> DataFrame:
+        line = f"struct({', '.join(self._order)}) AS found_line"
+        return last_legal_lines(legal, self._order, _KEY).selectExpr(*_KEY, line, "legal_description AS found")
 
-    def _describe(self, sales: DataFrame, legal: DataFrame) -> DataFrame:
-        joined = salted_join(sales, self._as_lookup(legal), _KEY, "left", spread_by=self._order)
+    def _describe(self, sales: DataFrame, winners: DataFrame) -> DataFrame:
+        joined = salted_join(sales, winners, _KEY, "left", spread_by=self._order)
         return joined.withColumns(
             {"legal_description": F.coalesce("found", "legal_description"), "legal_line": F.col("found_line")}
         )
 
-    def _revise(self, stored: DataFrame, legal: DataFrame) -> DataFrame:
-        joined = lookup_join(stored, self._as_lookup(legal), _KEY, "inner", spread_by=self._order)
-        in_force = latest_rows(joined, self._order, ["batch"])
-        return in_force.where("legal_line IS NULL OR found_line > legal_line").withColumns(
+    def _revise(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
+        in_force = latest_rows(stored, self._order, ["batch"])
+        joined = lookup_join(in_force, winners, _KEY, "left", spread_by=self._order)
+        return joined.where("NOT (legal_line <=> found_line AND legal_description <=> found)").withColumns(
             {"legal_description": F.col("found"), "legal_line": F.col("found_line"), "replaces": self._sales.address()}
         )

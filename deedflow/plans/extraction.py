@@ -13,11 +13,13 @@ from deedflow.operators.records import LETTER_TAG
 from deedflow.schema import LINE_ORIGIN, SALE_SCHEMA
 from deedflow.session import run_together
 from deedflow.sources.archives import archive_lines, archive_rejects, unpack
-from deedflow.sources.sales_csv import read_sales_csv, write_sales_csv
-from deedflow.sources.storage import empty_table, write_table
+from deedflow.sources.sales_csv import export_sales, read_sales_csv
+from deedflow.sources.storage import ScratchFolder, empty_table, read_note, write_note, write_table
 
 log = logging.getLogger(__name__)
 
+_FINISHED = "finished\n"
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -41,32 +43,43 @@ class Extraction:
         """The Parquet table of line, record and row counts per archive."""
         return f"{self.folder}/stage_counts"
 
+    @property
+    def status_path(self) -> str:
+        """The note that says whether the last run came to its end."""
+        return f"{self.folder}/status.txt"
+
     def run(self, files: DataFrame, rules: DateRules, archived_tag: str = LETTER_TAG) -> None:
-        """Extract the archives among ``files``, in place of an earlier run. If no row survives, no CSV is written."""
-        unpacked = unpack(files, keep=True)
-        lines = archive_lines(unpacked)
-        *_, records = run_together(
-            self.spark,
-            [
-                lambda: write_table(archive_rejects(unpacked), self.rejects_path),
-                lambda: write_table(count_stages(lines, rules, archived_tag), self.counts_path),
-                lambda: described_records(lines, LINE_ORIGIN, archived_tag=archived_tag),
-            ],
-        )
-        totals = self.totals()
-        log.info("Extraction counts: %s", totals)
-        if totals["n_exported"]:
-            write_sales_csv(clean_records(records, rules), self.sales_path)
-        else:
-            log.warning("No sale survived, so nothing is written to %s", self.sales_path)
+        """Extract the archives among ``files``, in place of an earlier run. If no row survives, there is no CSV."""
+        with ScratchFolder(self.spark, "extraction"):
+            unpacked = unpack(files, keep=True)
+            lines = archive_lines(unpacked)
+            write_note(self.spark, self.status_path, "running\n")
+            *_, records = run_together(
+                self.spark,
+                [
+                    lambda: write_table(archive_rejects(unpacked), self.rejects_path),
+                    lambda: write_table(count_stages(lines, rules, archived_tag), self.counts_path),
+                    lambda: described_records(lines, LINE_ORIGIN, archived_tag=archived_tag),
+                ],
+            )
+            totals = self._summed_counts()
+            log.info("Extraction counts: %s", totals)
+            if not export_sales(clean_records(records, rules), self.sales_path, has_rows=totals["n_exported"] > 0):
+                log.warning("No sale survived, so %s holds no CSV", self.sales_path)
+        write_note(self.spark, self.status_path, _FINISHED)
 
     def totals(self) -> dict[str, int]:
-        """The last run's counts, summed over its archives."""
-        counts = self.spark.read.parquet(self.counts_path).drop("source_path")
-        return counts.agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts.columns)).first().asDict()
+        """The last run's counts, summed over its archives. After a stop the outputs may not agree, so this fails."""
+        if read_note(self.spark, self.status_path) != _FINISHED:
+            raise RuntimeError(f"No extraction has finished in {self.folder} since the last one began.")
+        return self._summed_counts()
 
     def sales(self) -> DataFrame:
-        """The last run's sales, as its CSV holds them. A run that wrote none has none, whatever an earlier one left."""
+        """The last run's sales, as its CSV holds them."""
         if not self.totals()["n_exported"]:
             return empty_table(self.spark, SALE_SCHEMA)
         return read_sales_csv(self.spark, [self.sales_path])
+
+    def _summed_counts(self) -> dict[str, int]:
+        counts = self.spark.read.parquet(self.counts_path).drop("source_path")
+        return counts.agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts.columns)).first().asDict()

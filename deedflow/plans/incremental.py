@@ -1,4 +1,4 @@
-"""Extraction that unpacks each archive once, however often it runs."""
+"""Extraction that unpacks each archive once, however often it runs, and again only if it is fetched anew."""
 
 import logging
 
@@ -9,13 +9,19 @@ from deedflow.functions.text import blank_to_null
 from deedflow.operators.cleaning import DateRules, clean_records, conform
 from deedflow.plans.described_sales import DescribedSales
 from deedflow.scaling.joins import lookup_join
+from deedflow.scaling.ordered import latest_rows
 from deedflow.schema import LINE_ORIGIN, LINE_ORIGIN_SCHEMA, SALE_SCHEMA
 from deedflow.session import run_together
 from deedflow.sources.archives import REJECTS_SCHEMA, archive_lines, archive_rejects, is_archive, unpack
 from deedflow.sources.batch_tables import BatchTable
+from deedflow.sources.storage import ScratchFolder, scratch_table
 
 log = logging.getLogger(__name__)
 
+# What tells one download of an archive from the next.
+_DOWNLOAD = ["source_path", "size_bytes", "modified_at"]
+_MANIFEST_SCHEMA = "source_path string, size_bytes bigint, modified_at timestamp, n_lines bigint"
+
 
 class IncrementalExtraction:
     """A stored sales table that equals a full extraction of all archives taken so far.
@@ -25,38 +31,49 @@ class IncrementalExtraction:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.manifest = BatchTable(spark, f"{folder}/manifest", "source_path string, n_lines bigint")
+        self.manifest = BatchTable(spark, f"{folder}/manifest", _MANIFEST_SCHEMA)
         self._rejects = BatchTable(spark, f"{folder}/rejects", REJECTS_SCHEMA)
-        self._sales = DescribedSales(spark, folder, LINE_ORIGIN_SCHEMA, f"district_code string, {SALE_SCHEMA}")
+        sale_schema = f"district_code string, {SALE_SCHEMA}"
+        self._sales = DescribedSales(spark, folder, LINE_ORIGIN_SCHEMA, sale_schema, source="source_path")
 
     def _next_run(self) -> int:
         return max(self.manifest.batches(), default=0) + 1
 
+    def _taken(self) -> DataFrame:
+        """The manifest's last entry for each archive."""
+        return latest_rows(self.manifest.read(), ["source_path"], ["batch"])
+
     def run(self, files: DataFrame, rules: DateRules) -> int:
-        """Take the archives among ``files`` that are not in the manifest, and return how many there were."""
-        run_no = self._next_run()
-        archives = files.where(is_archive())
-        if run_no > 1:
-            taken = self.manifest.read().select("source_path")
-            archives = lookup_join(archives, taken, ["source_path"], "left_anti", spread_by=["source_path"])
-        n_archives = archives.count()
-        log.info("Run %d has %d new archives", run_no, n_archives)
-        # The first run starts the tables even if it finds nothing; a later idle run leaves them untouched.
-        if run_no > 1 and not n_archives:
-            return 0
+        """Take the archives among ``files`` that are new, and return how many there were.
+
+        An archive whose size or time differs from the manifest's is new too, and replaces all that it gave before.
+        """
+        with ScratchFolder(files.sparkSession, "ingest"):
+            run_no, superseded = self._next_run(), None
+            archives = files.where(is_archive())
+            if run_no > 1:
+                taken = scratch_table(self._taken().select(*_DOWNLOAD), "taken")
+                archives = lookup_join(archives, taken, _DOWNLOAD, "left_anti", spread_by=_DOWNLOAD, match_nulls=True)
+                superseded = scratch_table(archives.select("source_path").join(taken, "source_path", "semi"), "again")
+            n_archives = archives.count()
+            log.info("Run %d has %d new archives", run_no, n_archives)
+            # The first run starts the tables even if it finds nothing; a later idle run leaves them untouched.
+            if n_archives or run_no == 1:
+                self._take(run_no, archives, superseded, rules)
+            return n_archives
 
+    def _take(self, run_no: int, archives: DataFrame, superseded: DataFrame | None, rules: DateRules) -> None:
         unpacked = unpack(archives, keep=True)
         lines = archive_lines(unpacked)
         run_together(
-            files.sparkSession,
+            archives.sparkSession,
             [
                 lambda: self._rejects.write(run_no, archive_rejects(unpacked)),
-                lambda: self._sales.add(run_no, lines, lambda records: clean_records(records, rules)),
+                lambda: self._sales.add(run_no, lines, lambda records: clean_records(records, rules), superseded),
             ],
         )
         sizes = lines.groupBy("source_path").agg(F.count("*").alias("n_lines"))
-        self.manifest.write(run_no, archives.select("source_path").join(sizes, "source_path", "left").fillna(0))
-        return n_archives
+        self.manifest.write(run_no, archives.select(*_DOWNLOAD).join(sizes, "source_path", "left").fillna(0, "n_lines"))
 
     def sales(self) -> DataFrame:
         """The clean sales of all finished runs, each after the origin of its line."""
@@ -64,8 +81,9 @@ class IncrementalExtraction:
         return stored.withColumn("legal_description", blank_to_null("legal_description"))
 
     def rejects(self) -> DataFrame:
-        """The skipped members and damaged archives of all finished runs."""
-        return self._rejects.read(self.manifest.batches()).withColumnRenamed("batch", "run_no")
+        """The skipped members and the damage in the last download of each archive."""
+        current = self._rejects.read().join(self._taken(), ["source_path", "batch"], "semi")
+        return current.withColumnRenamed("batch", "run_no")
 
     def describe(self) -> DataFrame:
         """One row per archive taken: its run, its lines, and how many stored sales and descriptions came of it."""
@@ -74,5 +92,5 @@ class IncrementalExtraction:
             F.count("legal_description").alias("n_described"),
             F.sum(F.length("legal_description")).alias("legal_chars"),
         )
-        archives = self.manifest.read().selectExpr("source_path", "int(batch) AS run_no", "n_lines")
+        archives = self._taken().selectExpr("source_path", "int(batch) AS run_no", "n_lines")
         return archives.join(yields, "source_path", "left").fillna(0)

@@ -3,20 +3,24 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.scaling.joins import lookup_join
+from deedflow.scaling.joins import join_on, lookup_join
 from deedflow.scaling.ordered import latest_rows
 from deedflow.schema import HAS_SALE_KEY, SALE_COLUMNS, SALE_FIELDS, SALE_KEY
-from deedflow.sources.batch_tables import RevisedTable
-from deedflow.sources.storage import checkpointed
+from deedflow.sources.batch_tables import PART, RevisedTable, hash_buckets
+from deedflow.sources.storage import ScratchFolder, scratch_table
 
+# What two rows share if one may replace the other: the sale key, and for a row without one its own id and origin.
+_OWN_ID = {"own_id": f"IF({HAS_SALE_KEY}, NULL, row_id)", "own_history": f"NOT {HAS_SALE_KEY} AND action = 'kept'"}
+_IDENTITY = [*SALE_KEY, *_OWN_ID]
+# Dealings are numbered in sequence, so with the last digits left out the sales of one release share few buckets.
+_BUCKET_KEY = f"IF({HAS_SALE_KEY}, left(dealing_number, length(dealing_number) - 3), string(row_id DIV 1000))"
 
-def _identity() -> Column:
-    """What two rows share if one may replace the other: the sale key, or for a row without one its own id."""
-    own_id = f"IF({HAS_SALE_KEY}, NULL, struct(action = 'kept' AS from_history, row_id))"
-    return F.expr(f"struct({', '.join(SALE_KEY)}, {own_id} AS own_id)")
+
+def _with_own_id(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.expr(value) for name, value in _OWN_ID.items()})
 
 
 class MergedSales:
@@ -31,12 +35,11 @@ class MergedSales:
         fields = [field for field in SALE_FIELDS if field.name in (*SALE_KEY, *columns)]
         self._columns = [field.name for field in fields]
         schema = ", ".join(["action string", "row_id bigint", *(f"{field.name} {field.type}" for field in fields)])
-        self.table = RevisedTable(spark, path, schema, "row_id bigint")
+        self.table = RevisedTable(spark, path, schema, "row_id bigint", hash_buckets(spark, path, _BUCKET_KEY))
 
     def _newest(self, rows: DataFrame, action: str, row_id: str) -> DataFrame:
-        own_id = f"IF({HAS_SALE_KEY}, NULL, {row_id}) AS own_id"
-        labelled = rows.selectExpr(f"'{action}' AS action", f"{row_id} AS row_id", *self._columns, own_id)
-        return latest_rows(labelled, [*SALE_KEY, "own_id"], ["row_id"]).drop("own_id")
+        labelled = rows.selectExpr(f"'{action}' AS action", f"{row_id} AS row_id", *self._columns)
+        return latest_rows(_with_own_id(labelled), _IDENTITY, ["row_id"])
 
     def load_history(self, history: DataFrame) -> None:
         """Start the table with ``history``. A table that has been started is left as it is."""
@@ -44,32 +47,33 @@ class MergedSales:
             self.table.write(0, self._newest(history, "kept", "sale_id"))
 
     def merge(self, feed: DataFrame) -> None:
-        """Merge feed rows in one step that happens wholly or not at all. Only the rows that win are written."""
+        """Merge feed rows in one step that happens wholly or not at all.
+
+        Only the key columns of the buckets that the rows fall into are read, and only the rows that win are written.
+        """
         batches = self.table.log.batches()
         arrivals = self._newest(feed, "inserted", "feed_id")
         if not batches:
             self.table.write(0, arrivals)
             return
+        with ScratchFolder(feed.sparkSession, "merge"):
+            self.table.write(batches[-1] + 1, self._winners(scratch_table(arrivals, "arrivals")))
 
-        arrivals = checkpointed(arrivals).withColumn("identity", _identity())
-        stored = self.table.versions().select(
-            _identity().alias("identity"),
-            F.col("action").alias("stored_action"),
-            self.table.address().alias("replaces"),
-        )
+    def _winners(self, arrivals: DataFrame) -> DataFrame:
+        nearby = _with_own_id(self.table.versions().where(self.table.log.parts_of(arrivals)))
+        stored = nearby.select(*_IDENTITY, F.expr("action AS stored_action"), self.table.address().alias("replaces"))
         # Picking out the few stored rows that the release touches spares the table a shuffle.
-        touched = lookup_join(stored, arrivals.select("identity"), ["identity"], "left_semi", spread_by=["replaces"])
-        rivals = latest_rows(touched, ["identity"], ["replaces.batch"])
-        winners = (
-            arrivals.join(rivals, "identity", "left")
+        wanted = arrivals.select(*_IDENTITY)
+        touched = lookup_join(stored, wanted, _IDENTITY, "left_semi", spread_by=["replaces"], match_nulls=True)
+        return (
+            join_on(arrivals, latest_rows(touched, _IDENTITY, ["replaces.batch"]), _IDENTITY, "left", match_nulls=True)
             .where("stored_action IS NULL OR stored_action = 'kept' OR row_id > replaces.row_id")
             .withColumn("action", F.expr("IF(stored_action IN ('kept', 'updated'), 'updated', 'inserted')"))
         )
-        self.table.write(batches[-1] + 1, winners)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self.table.read().drop("batch")
+        return self.table.read().drop("batch", PART)
 
 
 def split_releases(feed: DataFrame, parts: int) -> list[DataFrame]:

@@ -6,66 +6,84 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators.search import fill_missing
-from deedflow.operators.series import monthly_medians
+from deedflow.operators.series import month_end, tallied_medians
 from deedflow.plans.merged_sales import MergedSales
 from deedflow.scaling.joins import lookup_join
-from deedflow.sources.batch_tables import RevisedTable
-from deedflow.sources.storage import checkpointed
+from deedflow.scaling.ordered import latest_rows
+from deedflow.sources.batch_tables import BatchTable, RevisedTable
+from deedflow.sources.storage import ScratchFolder, scratch_table
 
 # The sale columns that the figures are made from.
 MARKET_COLUMNS = ("locality", "contract_date", "purchase_price")
 
 _GROUP = ["locality", "month_end"]
 _GROUP_SCHEMA = "locality string, month_end date"
-_FIGURES_SCHEMA = "n_sales bigint, median_price double, n_before bigint, median_before double"
+_PRICES_SCHEMA = f"{_GROUP_SCHEMA}, purchase_price double, repeats bigint"
+_FIGURES_SCHEMA = f"{_GROUP_SCHEMA}, n_sales bigint, median_price double, n_before bigint, median_before double"
+_YEAR = "year(month_end)"
+
+
+def _pending(source: BatchTable, target: BatchTable) -> list[int]:
+    """The batches of ``source`` after the last one that ``target`` covers."""
+    covered = max(target.batches(), default=-1)
+    return [batch for batch in source.batches() if batch > covered]
+
+
+def _net_tallies(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*_GROUP, "purchase_price").agg(F.sum("repeats").alias("repeats")).where("repeats <> 0")
 
 
 class MonthlyMarket:
     """``n_sales`` and ``median_price`` per locality and month, in which a missing price counts as 0.
 
-    A refresh recomputes only the months that gained or lost a sale, and stores only the figures that moved. It is
-    filed under the number of the newest batch of sales that it covers.
+    Beside the figures lies a log of how often each price entered or left each month. Both have a folder per year, so a
+    refresh reads only the years that gained or lost a sale, recomputes only those months, and stores only the figures
+    that moved. Each step is filed under the number of the newest batch of sales that it covers.
     """
 
     def __init__(self, spark: SparkSession, path: str, sales: MergedSales) -> None:
-        self._sales = sales.table
-        self._figures = RevisedTable(spark, path, f"{_GROUP_SCHEMA}, {_FIGURES_SCHEMA}", _GROUP_SCHEMA)
+        self._spark, self._sales = spark, sales.table
+        self._prices = BatchTable(spark, f"{path}/prices", _PRICES_SCHEMA, _YEAR)
+        self._figures = RevisedTable(spark, f"{path}/figures", _FIGURES_SCHEMA, _GROUP_SCHEMA, _YEAR)
 
     def refresh(self) -> None:
         """Bring the figures up to date with the sales; without new batches of sales this does nothing."""
-        covered = max(self._figures.log.batches(), default=-1)
-        pending = [batch for batch in self._sales.log.batches() if batch > covered]
-        if not pending:
-            return
-        sales = self._sales.read(before=pending[-1] + 1).select(*MARKET_COLUMNS).where("locality IS NOT NULL")
-        if covered < 0:
-            figures = monthly_medians(fill_missing(sales), ["locality"])
-            self._figures.write(pending[-1], figures.selectExpr("*", "0L AS n_before", "double(NULL) AS median_before"))
-        else:
-            self._figures.write(pending[-1], self._moved_figures(sales, pending))
-
-    def _touched_months(self, batches: Sequence[int]) -> DataFrame:
-        """The months of the sales that the batches added or replaced."""
+        with ScratchFolder(self._spark, "market"):
+            if batches := _pending(self._sales.log, self._prices):
+                self._prices.write(batches[-1], self._price_changes(batches))
+            if batches := _pending(self._prices, self._figures.log):
+                self._figures.write(batches[-1], self._moved_figures(batches))
+
+    def _price_changes(self, batches: Sequence[int]) -> DataFrame:
+        """The prices of the sales that the batches added, less those of the sales that they replaced."""
         added = self._sales.log.read(batches)
-        earlier = self._sales.versions(before=batches[0]).withColumn("replaces", self._sales.address())
-        addresses = added.select("replaces").where("replaces IS NOT NULL")
-        withdrawn = lookup_join(earlier, addresses, ["replaces"], "left_semi", spread_by=["row_id"])
-        months = added.unionByName(withdrawn).selectExpr("locality", "last_day(contract_date) AS month_end")
-        return months.dropna().distinct()
-
-    def _moved_figures(self, sales: DataFrame, batches: Sequence[int]) -> DataFrame:
-        touched = checkpointed(self._touched_months(batches))
-        by_month = sales.withColumn("month_end", F.last_day("contract_date"))
-        affected = lookup_join(by_month, touched, _GROUP, "left_semi", spread_by=MARKET_COLUMNS)
-        after = monthly_medians(checkpointed(fill_missing(affected)), ["locality"])
-        before = self._figures.read().select(
+        replacing = added.where("replaces IS NOT NULL")
+        nearby = self._sales.versions(before=batches[0]).unionByName(added.drop("replaces"))
+        nearby = nearby.where(self._sales.log.parts_of(replacing)).withColumn("replaces", self._sales.address())
+        withdrawn = lookup_join(nearby, replacing.select("replaces"), ["replaces"], "left_semi", spread_by=["row_id"])
+        changes = added.withColumn("repeats", F.lit(1)).unionByName(withdrawn.withColumn("repeats", F.lit(-1)))
+        return _net_tallies(fill_missing(changes).select("locality", month_end(), "purchase_price", "repeats").dropna())
+
+    def _moved_figures(self, batches: Sequence[int]) -> DataFrame:
+        if not self._figures.log.batches():
+            figures = tallied_medians(_net_tallies(self._prices.read()), _GROUP)
+            return figures.selectExpr("*", "0L AS n_before", "double(NULL) AS median_before")
+
+        touched = scratch_table(self._prices.read(batches).select(*_GROUP).distinct(), "touched")
+        years = self._prices.parts_of(touched)
+
+        def of_touched_months(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows.where(years), touched, _GROUP, "left_semi", spread_by=rows.columns)
+
+        after = tallied_medians(_net_tallies(of_touched_months(self._prices.read())), _GROUP)
+        before = latest_rows(of_touched_months(self._figures.versions()), _GROUP, ["batch"]).select(
             *_GROUP,
             F.col("n_sales").alias("n_before"),
             F.col("median_price").alias("median_before"),
             self._figures.address().alias("replaces"),
         )
         # A month that lost its last sale is stored with a count of 0, which deletes it for readers.
-        compared = touched.join(after, _GROUP, "left").join(before, _GROUP, "left").fillna(0, ["n_sales", "n_before"])
+        compared = after.join(before, _GROUP, "full").fillna(0, ["n_sales", "n_before"])
         return compared.where("n_sales <> n_before OR NOT median_price <=> median_before")
 
     def read(self) -> DataFrame:

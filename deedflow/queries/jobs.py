@@ -1,27 +1,34 @@
 """The end-to-end jobs, from archives or exports to clean sales and reports."""
 
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators.cleaning import clean_records, conform
 from deedflow.operators.legal import described_records
-from deedflow.plans.area_report import report_export
+from deedflow.operators.series import month_end
+from deedflow.plans.area_report import report_export, report_latest_snapshot, report_yearly_store
 from deedflow.plans.extraction import Extraction
 from deedflow.plans.incremental import IncrementalExtraction
 from deedflow.plans.refresh import refresh
+from deedflow.queries.cleaning import BLANKS_AS_NULL_SQL
 from deedflow.queries.presets import BUYER_SEARCH, DATE_RULES, RUN_DATE
-from deedflow.queries.searches import BUYER_CONDITION_SQL, FILLED_COLUMNS_SQL
+from deedflow.queries.prices import ADDRESS_SQL, SCALED_AREA_SQL
+from deedflow.queries.searches import AREA_SEARCH_SQL, BUYER_CONDITION_SQL, FILLED_COLUMNS_SQL, Z_SCORE_SQL
 from deedflow.queries.series import monthly_trend_sql
-from deedflow.queries.stored import LOAD_EXPORT_CSV_SQL, export_folder
+from deedflow.queries.stored import LOAD_EXPORT_CSV_SQL, export_folder, snapshot_location
 from deedflow.schema import LINE_ORIGIN
 from deedflow.sources.archives import archive_lines, is_archive, unpack
 from deedflow.sources.raw_files import copy_files, list_files
 from deedflow.sources.storage import scratch_path
 from deedflow.sources.tables import read_table, read_table_spread
+from deedflow.sources.yearly_store import YearlyStore
 
 FIRST_INCREMENTAL_RUN = datetime(2024, 1, 1, tzinfo=UTC)
+# The buyer's search over nine financial years.
+PERIOD_SEARCH = replace(BUYER_SEARCH, start_date=date(2014, 7, 1), end_date=date(2023, 6, 30))
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +57,50 @@ def area_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return views["monthly"]
 
 
+LATEST_SNAPSHOT_REPORT_SQL = f"""
+    WITH newest AS (
+        SELECT * REPLACE ({BLANKS_AS_NULL_SQL}) FROM snapshot_rows QUALIFY snapshot_date = max(snapshot_date) OVER ()
+    ), kept AS (SELECT {FILLED_COLUMNS_SQL} FROM (FROM newest WHERE {BUYER_CONDITION_SQL})),
+    outliers AS (FROM kept QUALIFY abs({Z_SCORE_SQL}) >= 3)
+    SELECT (SELECT max(snapshot_date) FROM newest) AS snapshot_date, month_end, n_sales,
+        (SELECT count(*) FROM outliers WHERE last_day(contract_date) = month_end) AS n_outliers,
+        * EXCLUDE (month_end, n_sales)
+    FROM ({monthly_trend_sql("FROM kept")})
+"""
+
+
+def latest_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyse the buyer's area in the newest published snapshot, and return its monthly series with the outliers."""
+    location = snapshot_location(spark, data_dir)
+    views = report_latest_snapshot(spark, location, scratch_path(spark, "report"), BUYER_SEARCH, RUN_DATE)
+    monthly = views["monthly"].join(views["outliers"].groupBy(month_end()).count(), "month_end", "left")
+    return monthly.select(
+        views["snapshot"].scalar().alias("snapshot_date"),
+        "month_end",
+        "n_sales",
+        F.zeroifnull("count").alias("n_outliers"),
+        *("median_price", "rolling_median_price", "rolling_median_sales", "provisional"),
+    )
+
+
+YEARLY_STORE_REPORT_SQL = f"""
+    SELECT sale_id, contract_date, purchase_price, zoning, area, {SCALED_AREA_SQL}, {ADDRESS_SQL},
+        if(count(*) OVER recent = 45, avg(purchase_price) OVER recent, NULL) AS trend_price,
+        coalesce(abs({Z_SCORE_SQL}) >= 3, false) AS is_outlier
+    FROM (FROM ({AREA_SEARCH_SQL}) WHERE contract_date BETWEEN DATE '2014-07-01' AND DATE '2023-06-30')
+    WINDOW recent AS (ORDER BY contract_date, sale_id ROWS 44 PRECEDING)
+"""
+
+
+def yearly_store_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history by year, analyse the buyer's area for a period from those years alone, and list its sales."""
+    store = YearlyStore(spark, scratch_path(spark, "sales_by_year"))
+    store.create(read_table(spark, data_dir, "sale_history"))
+    views = report_yearly_store(spark, store.path, scratch_path(spark, "report"), PERIOD_SEARCH, RUN_DATE)
+    recorded = "sale_id", "contract_date", "purchase_price", "zoning", "area"
+    return views["sales"].select(*recorded, "area_scaled", "address_label", "trend_price", "is_outlier")
+
+
 def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage, extract, publish and analyse in one resumable run, and return the monthly series of the buyer's area."""
     files = read_table(spark, data_dir, "release_archives")

@@ -16,14 +16,19 @@ from deedflow.operators.prices import (
     zero_priced,
 )
 from deedflow.operators.search import fill_missing
-from deedflow.queries.searches import AREA_SEARCH_SQL, FILLED_COLUMNS_SQL, FILLED_SALES_SQL, area_search, filled_sales
+from deedflow.queries.searches import (
+    AREA_SEARCH_SQL,
+    FILLED_COLUMNS_SQL,
+    FILLED_SALES_SQL,
+    Z_SCORE_SQL,
+    area_search,
+    filled_sales,
+)
 from deedflow.sources.storage import report_figures, scratch_path
 from deedflow.sources.tables import read_table
 
-_Z_SCORE_SQL = "(purchase_price - avg(purchase_price) OVER ()) / nullif(stddev_pop(purchase_price) OVER (), 0)"
-
 PRICE_OUTLIERS_SQL = f"""
-    SELECT sale_id, locality, contract_date, purchase_price, {_Z_SCORE_SQL} AS z_score
+    SELECT sale_id, locality, contract_date, purchase_price, {Z_SCORE_SQL} AS z_score
     FROM ({FILLED_SALES_SQL}) QUALIFY abs(z_score) >= 3
 """
 
@@ -40,7 +45,7 @@ def _without_outliers(sales: DataFrame) -> DataFrame:
     return kept
 
 
-DROP_PRICE_OUTLIERS_SQL = f"SELECT * FROM ({FILLED_SALES_SQL}) QUALIFY coalesce(abs({_Z_SCORE_SQL}) < 3, true)"
+DROP_PRICE_OUTLIERS_SQL = f"SELECT * FROM ({FILLED_SALES_SQL}) QUALIFY coalesce(abs({Z_SCORE_SQL}) < 3, true)"
 
 
 def drop_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +53,7 @@ def drop_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _without_outliers(filled_sales(spark, data_dir))
 
 
-AREA_WITHOUT_OUTLIERS_SQL = f"SELECT * FROM ({AREA_SEARCH_SQL}) QUALIFY coalesce(abs({_Z_SCORE_SQL}) < 3, true)"
+AREA_WITHOUT_OUTLIERS_SQL = f"SELECT * FROM ({AREA_SEARCH_SQL}) QUALIFY coalesce(abs({Z_SCORE_SQL}) < 3, true)"
 
 
 def area_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,11 +119,11 @@ def zero_price_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(zero_priced(fill_missing(sales)), "sale_id", "price_was_missing")
 
 
-_SCALED_AREA_SQL = "(area - median(area) OVER ()) / 1000 + median(area) OVER () AS area_scaled"
-_ADDRESS_SQL = "house_number || ' ' || street_name || ', ' || locality AS address_label"
+SCALED_AREA_SQL = "(area - median(area) OVER ()) / 1000 + median(area) OVER () AS area_scaled"
+ADDRESS_SQL = "house_number || ' ' || street_name || ', ' || locality AS address_label"
 
 PRICE_SIZE_POINTS_SQL = f"""
-    SELECT sale_id, contract_date, purchase_price, zoning, area, {_SCALED_AREA_SQL}, {_ADDRESS_SQL}
+    SELECT sale_id, contract_date, purchase_price, zoning, area, {SCALED_AREA_SQL}, {ADDRESS_SQL}
     FROM ({FILLED_SALES_SQL})
 """
 
@@ -129,7 +134,7 @@ def price_size_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.select("sale_id", "contract_date", "purchase_price", "zoning", "area", "area_scaled", "address_label")
 
 
-AREA_POINT_SIZES_SQL = f"SELECT sale_id, area, {_SCALED_AREA_SQL} FROM ({AREA_SEARCH_SQL})"
+AREA_POINT_SIZES_SQL = f"SELECT sale_id, area, {SCALED_AREA_SQL} FROM ({AREA_SEARCH_SQL})"
 
 
 def area_point_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +142,7 @@ def area_point_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_scaled_area(area_search(spark, data_dir)).select("sale_id", "area", "area_scaled")
 
 
-ADDRESS_LABELS_SQL = f"SELECT sale_id, {_ADDRESS_SQL} FROM sale_history"
+ADDRESS_LABELS_SQL = f"SELECT sale_id, {ADDRESS_SQL} FROM sale_history"
 
 
 def address_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators.addresses import canonical_spellings, respell_addresses
+from deedflow.operators.backfill import RECORDED, backfill_attributes
 from deedflow.operators.cleaning import conform
 from deedflow.operators.comparables import compare_in_street, most_similar_sales
 from deedflow.operators.parcels import split_parcels
@@ -14,10 +15,11 @@ from deedflow.operators.properties import (
     zoning_periods,
 )
 from deedflow.operators.search import fill_missing, search_sales
+from deedflow.operators.subdivisions import parcel_successors, sort_notices
 from deedflow.operators.versions import latest_versions
 from deedflow.queries.markets import PRICED_SALES_SQL
 from deedflow.queries.presets import BUYER_SEARCH, RUN_DATE
-from deedflow.sources.storage import checkpointed
+from deedflow.sources.storage import checkpointed, scratch_table
 from deedflow.sources.tables import read_table, read_table_spread
 
 DEDUPE_REPUBLISHED_SALES_SQL = """
@@ -177,3 +179,73 @@ def legal_description_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break legal descriptions into one row per lot, section and plan, to follow land through subdivisions."""
     sales = read_table_spread(spark, data_dir, "sale_history")
     return split_parcels(sales.select("sale_id", "property_id", "contract_date", "legal_description"))
+
+
+_LOTS_SQL = r"\d{1,18}(-\d{1,18})?"
+_PLAN_GROUP_SQL = rf"(LOTS?)?{_LOTS_SQL}(,{_LOTS_SQL})*(/|PLAN)(SP)?\d{{1,18}}"
+_PLAN_GROUPS_SQL = f"{_PLAN_GROUP_SQL}(&{_PLAN_GROUP_SQL})*"
+PARCEL_SUBDIVISIONS_SQL = rf"""
+    WITH RECURSIVE texts AS (
+        SELECT *, translate(replace(legal_description, ' ', ''), 'acelnoprst', 'ACELNOPRST') AS text FROM plan_notices
+        WHERE regexp_full_match(text, '{_PLAN_GROUPS_SQL}REPLACES{_PLAN_GROUPS_SQL}')
+    ), items AS (
+        SELECT notice_id, registered_on, side, regexp_extract(item, '^\d+')::BIGINT AS low,
+            regexp_extract(item, '\d+$')::BIGINT AS high,
+            regexp_extract(grouped, '(SP)\d+$', 1) || regexp_extract(grouped, '\d+$')::BIGINT AS plan
+        FROM texts, (VALUES (1), (2)) AS sides(side), unnest(split(split(text, 'REPLACES')[side], '&')) AS g(grouped),
+            unnest(split(regexp_extract(grouped, '[\d,-]+'), ',')) AS i(item)
+        QUALIFY bool_and(low <= high) OVER (PARTITION BY notice_id)
+    ), parcels AS (
+        SELECT notice_id, registered_on, side, unnest(generate_series(low, high)) || '/' || plan AS parcel FROM items
+    ), links AS (
+        SELECT DISTINCT earlier.parcel, later.parcel AS successor
+        FROM parcels AS earlier JOIN parcels AS later USING (notice_id)
+        WHERE earlier.side = 2 AND later.side = 1 AND earlier.parcel <> later.parcel
+    ), chains(parcel, successor, n_links) USING KEY (parcel, successor) AS (
+        SELECT parcel, successor, 1 FROM links
+        UNION ALL
+        SELECT DISTINCT chains.parcel, links.successor, chains.n_links + 1
+        FROM chains JOIN links ON links.parcel = chains.successor
+        ANTI JOIN recurring.chains AS known ON known.parcel = chains.parcel AND known.successor = links.successor
+    )
+    SELECT parcel, successor, n_links, created_on, successor NOT IN (SELECT parcel FROM links) AS is_current
+    FROM chains JOIN (
+        SELECT parcel AS successor, min(registered_on) AS created_on FROM parcels WHERE side = 1 GROUP BY ALL
+    ) USING (successor)
+    WHERE parcel <> successor
+"""
+
+
+def parcel_subdivisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each parcel to all that later replace it in the register of plans. Unreadable notices are set aside."""
+    notices = sort_notices(read_table(spark, data_dir, "plan_notices"))
+    scratch_table(notices.unreadable, "unreadable_notices")
+    return parcel_successors(notices.readable)
+
+
+_DONORS_SQL = " ".join(
+    f"""
+    LEFT JOIN (
+        SELECT taker.sale_id, giver.sale_id AS {name}_from, giver.{name} AS given_{name}
+        FROM (FROM sale_history WHERE ({recorded}) IS NOT TRUE) AS taker
+        JOIN (FROM sale_history WHERE {recorded}) AS giver
+            ON taker.property_id = giver.property_id AND taker.unit_number IS NOT DISTINCT FROM giver.unit_number
+        WHERE taker.contract_date IS NOT NULL AND giver.contract_date IS NOT NULL
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY taker.sale_id
+            ORDER BY abs(taker.contract_date - giver.contract_date), giver.contract_date, giver.sale_id DESC)
+    ) USING (sale_id)
+    """
+    for name, recorded in RECORDED.items()
+)
+BACKFILL_SALE_ATTRIBUTES_SQL = f"""
+    SELECT sale_id, coalesce(given_area, area) AS area, coalesce(given_zoning, zoning) AS zoning,
+        coalesce(given_post_code, post_code) AS post_code, area_from, zoning_from, post_code_from
+    FROM sale_history {_DONORS_SQL}
+"""
+
+
+def backfill_sale_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover missing areas, zonings and post codes from the dwelling's other sales, so that searches judge them."""
+    filled = backfill_attributes(read_table(spark, data_dir, "sale_history"))
+    return filled.select("sale_id", *RECORDED, *(f"{name}_from" for name in RECORDED))

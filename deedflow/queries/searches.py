@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedflow.operators.prices import with_outlier_count
 from deedflow.operators.saved_searches import dearest_per_search, filter_funnel, summarise_searches
 from deedflow.operators.search import Search, count_categories, fill_missing, search_counts, search_sales
 from deedflow.queries.presets import BUYER_SEARCH
@@ -84,15 +85,18 @@ def area_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_missing(buyer_sales(spark, data_dir))
 
 
+Z_SCORE_SQL = "(purchase_price - avg(purchase_price) OVER ()) / nullif(stddev_pop(purchase_price) OVER (), 0)"
 TABLE_COUNTS_SQL = f"""
-    SELECT count(*) AS n_rows, count(*) * 20 AS n_cells, count(*) FILTER ({BUYER_CONDITION_SQL}) AS n_kept
+    SELECT count(*) AS n_rows, count(*) * 20 AS n_cells, count(*) FILTER ({BUYER_CONDITION_SQL}) AS n_kept,
+        (SELECT count(*) FROM (FROM ({AREA_SEARCH_SQL}) QUALIFY abs({Z_SCORE_SQL}) >= 3)) AS n_outliers
     FROM sale_history
 """
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the size of the table and the number of sales that the buyer's search keeps."""
-    return read_table(spark, data_dir, "sale_history").agg(*search_counts(BUYER_SEARCH))
+    """Give the size of the table, the sales that the buyer's search keeps, and how many of those are outliers."""
+    counts = read_table(spark, data_dir, "sale_history").agg(*search_counts(BUYER_SEARCH))
+    return with_outlier_count(counts, area_search(spark, data_dir))
 
 
 _CATEGORIES_SQL = """

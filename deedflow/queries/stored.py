@@ -6,20 +6,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators.cleaning import conform
-from deedflow.operators.versions import version_history
+from deedflow.operators.versions import CONTENT_COLUMNS, version_history
 from deedflow.plans.merged_sales import MergedSales, split_releases
 from deedflow.plans.monthly_market import MARKET_COLUMNS, MonthlyMarket
+from deedflow.plans.snapshot_changes import compare_snapshots
 from deedflow.queries.cleaning import BLANKS_AS_NULL_SQL, number_sql, whole_number_sql
 from deedflow.queries.presets import RUN_DATE
-from deedflow.schema import SALE_COLUMNS
+from deedflow.schema import SALE_COLUMNS, SALE_SCHEMA
 from deedflow.session import run_together
-from deedflow.sources.sales_csv import load_export, read_sales_csv, write_export_lines, write_sales_csv
-from deedflow.sources.snapshots import describe_snapshots, publish_snapshot, read_latest_snapshot
-from deedflow.sources.storage import scratch_path, scratch_table
+from deedflow.sources.sales_csv import export_sales, load_export, read_sales_csv, write_export_lines
+from deedflow.sources.snapshots import describe_snapshots, publish_snapshot, publish_snapshots, read_latest_snapshot
+from deedflow.sources.storage import empty_table, scratch_path, scratch_table
 from deedflow.sources.tables import read_table, read_table_spread
 from deedflow.sources.yearly_store import YearlyStore
 
-# The run that follows the last release of the weekly feed.
+# The run before that of the presets, and the one that follows the last release of the weekly feed.
+EARLIER_RUN_DATE = date(2023, 9, 4)
 LATER_RUN_DATE = date(2027, 1, 4)
 FEED_BATCHES = 3
 
@@ -29,8 +31,9 @@ CSV_EXPORT_SQL = f"SELECT * EXCLUDE (sale_id) REPLACE ({BLANKS_AS_NULL_SQL}) FRO
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history as fully quoted CSV with the published header, and return what the files hold."""
     path = scratch_path(spark, "export")
-    write_sales_csv(read_table_spread(spark, data_dir, "sale_history"), path)
-    return read_sales_csv(spark, [path])
+    has_rows = not read_table(spark, data_dir, "sale_history").isEmpty()
+    export_sales(read_table_spread(spark, data_dir, "sale_history"), path, has_rows=has_rows)
+    return read_sales_csv(spark, [path]) if has_rows else empty_table(spark, SALE_SCHEMA)
 
 
 def export_folder(spark: SparkSession, data_dir: str) -> str:
@@ -106,6 +109,44 @@ def publish_dated_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_snapshots(spark, location)
 
 
+def snapshot_location(spark: SparkSession, data_dir: str) -> str:
+    """Publish the table of snapshot rows as one snapshot per date, and return their location."""
+    location = scratch_path(spark, "snapshots")
+    publish_snapshots(read_table_spread(spark, data_dir, "snapshot_rows"), location)
+    return location
+
+
+def _snapshot_versions_sql(day: date) -> str:
+    return f"""
+        FROM (
+            SELECT * EXCLUDE (row_id, snapshot_date), if(
+                property_id IS NULL OR dealing_number IS NULL,
+                json_array({", ".join(CONTENT_COLUMNS)}), json_array(property_id, unit_number, dealing_number)) AS sale
+            FROM (SELECT * REPLACE ({BLANKS_AS_NULL_SQL}) FROM snapshot_rows WHERE snapshot_date = DATE '{day}')
+        )
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY sale
+            ORDER BY {", ".join(f"{name} DESC NULLS LAST" for name in ("download_datetime", *SALE_COLUMNS))})
+    """
+
+
+_DIFFERING_SQL = ", ".join(f"if(was.{name} IS DISTINCT FROM now.{name}, '{name}', NULL)" for name in CONTENT_COLUMNS)
+SNAPSHOT_CHANGES_SQL = f"""
+    SELECT if(was.sale IS NULL, 'added', if(now.sale IS NULL, 'withdrawn', 'corrected')) AS change,
+        if(change = 'corrected', concat_ws(',', {_DIFFERING_SQL}), NULL) AS changed_columns,
+        if(change = 'corrected', was.purchase_price, NULL) AS previous_price,
+        {", ".join(f"if(now.sale IS NULL, was.{name}, now.{name}) AS {name}" for name in SALE_COLUMNS)}
+    FROM ({_snapshot_versions_sql(EARLIER_RUN_DATE)}) AS was
+    FULL JOIN ({_snapshot_versions_sql(RUN_DATE)}) AS now ON was.sale = now.sale
+    WHERE changed_columns IS DISTINCT FROM ''
+"""
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sales added, corrected and withdrawn between the last two runs, from their published snapshots."""
+    return compare_snapshots(spark, snapshot_location(spark, data_dir), EARLIER_RUN_DATE, RUN_DATE)
+
+
 STORE_SALES_BY_YEAR_SQL = """
     SELECT year(contract_date)::INT AS contract_year, count(*) AS n_sales, count(DISTINCT property_id) AS n_properties,
         sum(purchase_price) AS total_price

@@ -1,8 +1,8 @@
 """Download folders: listing their files and copying files into them, byte for byte.
 
-A table of files has ``source_path`` (``folder/name``), ``size_bytes``, and either the bytes as ``content`` or a
-URI as ``location``. Tasks reach the files through Arrow's file systems. Spark's ``binaryFile`` format cannot do
-this job: it does not write, passes over empty files and names that start with ``_``, and fails at 2 GiB.
+A table of files has ``source_path`` (``folder/name``), ``size_bytes``, ``modified_at``, and either the bytes as
+``content`` or a URI as ``location``. Tasks reach the files through Arrow's file systems. Spark's ``binaryFile`` format
+cannot do this job: it does not write, passes over empty files and names that start with ``_``, and fails at 2 GiB.
 """
 
 import math
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from deedflow.settings import ARCHIVE_PIECE_BYTES
 from deedflow.sources.storage import checkpointed, qualified
 
-_LISTING_SCHEMA = "source_path string, size_bytes bigint, location string"
+_LISTING_SCHEMA = "source_path string, size_bytes bigint, modified_at timestamp, location string"
 _COPY_BYTES = 8 << 20
 
 # Unfinished copies wait here, so a data folder never shows half a file.
@@ -62,6 +62,7 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] | None = N
                 {
                     "source_path": f"{given_name.get(folder, folder)}/{child.base_name}",
                     "size_bytes": child.size,
+                    "modified_at": child.mtime,
                     "location": f"{uri}/{quote(folder)}/{quote(child.base_name)}",
                 }
                 for child in file_system.get_file_info(fs.FileSelector(f"{path}/{folder}"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.coercion import from_iso_date, to_number, to_whole_number
 from deedflow.functions.general import computed_once
 from deedflow.schema import SALE_COLUMNS, SALE_FIELDS, SaleField
-from deedflow.sources.storage import replacing
+from deedflow.sources.storage import exists, replacing
 
 _DIALECT = {
     "escape": '"',
@@ -33,10 +33,19 @@ _CONVERSIONS = {"date": from_iso_date, "double": to_number, "int": to_whole_numb
 
 
 class LoadedExport(NamedTuple):
-    """The typed sales of an export, and the lines that could not be read as one."""
+    """The lines of an export but its headers: ``file_path``, and either the sale columns or the malformed ``line``."""
 
-    sales: DataFrame
-    malformed: DataFrame
+    lines: DataFrame
+
+    @property
+    def sales(self) -> DataFrame:
+        """The typed sales."""
+        return self.lines.where("line IS NULL").select(*SALE_COLUMNS)
+
+    @property
+    def malformed(self) -> DataFrame:
+        """The lines that could not be read as a sale."""
+        return self.lines.where("line IS NOT NULL").select("file_path", "line")
 
 
 def _written_form(field: SaleField) -> str:
@@ -54,6 +63,21 @@ def write_sales_csv(sales: DataFrame, path: str, *, compressed: bool = False) ->
     writer.save(format="csv", header=True, quoteAll=True, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
 
 
+def export_sales(sales: DataFrame, path: str, *, has_rows: bool | None = None) -> bool:
+    """Like :func:`write_sales_csv`, but an empty table gives no CSV file. Returns whether there were rows.
+
+    Pass ``has_rows`` if that is known, to save looking.
+    """
+    if has_rows is None:
+        has_rows = not sales.isEmpty()
+    if has_rows:
+        write_sales_csv(sales, path)
+    elif exists(sales.sparkSession, path):
+        # The empty result still replaces the earlier one. Written in partitions, it has no file.
+        replacing(sales.limit(0), path, partition_by=SALE_COLUMNS[0]).save(format="csv")
+    return has_rows
+
+
 def read_sales_csv(spark: SparkSession, paths: Sequence[str], base_path: str | None = None) -> DataFrame:
     """Read back what :func:`write_sales_csv` wrote. Every value returns unchanged, but empty text as null.
 
@@ -73,12 +97,16 @@ def load_export(spark: SparkSession, path: str) -> LoadedExport:
     its last field.
     """
     lines = spark.read.text(path).selectExpr("_metadata.file_path AS file_path", "value AS line")
-    line = F.col("line")
-    well_formed = line.rlike(_WELL_FORMED)
+    line, well_formed = F.col("line"), F.col("well_formed")
     fields = F.from_csv(line, ", ".join(f"{name} string" for name in SALE_COLUMNS), _DIALECT)
-    texts = lines.where(well_formed & ~line.startswith(_HEADER_START)).select(computed_once(fields).alias("fields"))
     typed = {f.name: _CONVERSIONS[f.type](F.col(f.name)) for f in SALE_FIELDS if f.type in _CONVERSIONS}
-    return LoadedExport(texts.select("fields.*").withColumns(typed), lines.where(~well_formed))
+    return LoadedExport(
+        lines.withColumn("well_formed", computed_once(line.rlike(_WELL_FORMED)))
+        .where(~(well_formed & line.startswith(_HEADER_START)))
+        .withColumn("fields", computed_once(F.when(well_formed, fields)))
+        .select("file_path", F.when(~well_formed, line).alias("line"), "fields.*")
+        .withColumns(typed)
+    )
 
 
 def write_export_lines(lines: DataFrame, path: str) -> None:

@@ -1,35 +1,51 @@
-"""Dated, compressed copies of the sales table, stored as ``location/snapshot_date=YYYY-MM-DD``.
+"""Dated, compressed copies of the sales table, stored as ``location/snapshot_date=YYYY-MM-DD/attempt=N``.
 
-A snapshot exists for readers once it is complete. No pointer to the newest one is kept, so neither a backfill nor
-a stopped run can leave it wrong.
+Every run writes an attempt of its own, and a day's snapshot is its last complete attempt. No pointer is kept and no
+complete attempt is touched, so neither a backfill nor a failed rerun can lose a snapshot or show half of one.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.schema import SALE_COLUMNS, SALE_SCHEMA
+from deedflow.session import run_together
 from deedflow.sources.sales_csv import read_sales_csv, write_sales_csv
 from deedflow.sources.storage import empty_table, finished_partitions
 
 
+def _last_attempts(spark: SparkSession, location: str) -> dict[date, int]:
+    finished = finished_partitions(spark, location, "snapshot_date", "attempt")
+    return dict(sorted((date.fromisoformat(day), int(attempt)) for day, attempt in finished))
+
+
 def publish_snapshot(sales: DataFrame, location: str, run_date: date) -> None:
-    """Publish ``sales`` as the snapshot of ``run_date``, replacing that day's snapshot and no other."""
-    write_sales_csv(sales, f"{location}/snapshot_date={run_date}", compressed=True)
+    """Publish ``sales`` as the snapshot of ``run_date``, in place of that day's snapshot and no other."""
+    attempt = _last_attempts(sales.sparkSession, location).get(run_date, 0) + 1
+    write_sales_csv(sales, f"{location}/snapshot_date={run_date}/attempt={attempt}", compressed=True)
+
+
+def publish_snapshots(sales: DataFrame, location: str) -> None:
+    """Publish the rows of each ``snapshot_date`` of ``sales`` as the snapshot of that day."""
+    days = [day for (day,) in sales.select("snapshot_date").distinct().collect()]
+    jobs = [partial(publish_snapshot, sales.where(F.col("snapshot_date") == day), location, day) for day in days]
+    run_together(sales.sparkSession, jobs)
 
 
 def snapshot_dates(spark: SparkSession, location: str) -> list[date]:
     """The dates of the complete snapshots, oldest first."""
-    return sorted(map(date.fromisoformat, finished_partitions(spark, location, "snapshot_date")))
+    return list(_last_attempts(spark, location))
 
 
 def read_snapshots(spark: SparkSession, location: str, dates: Sequence[date]) -> DataFrame:
-    """``snapshot_date`` and the 20 sale columns of the given snapshots."""
-    if not dates:
+    """``snapshot_date`` and the 20 sale columns of the given snapshots. A date without one gives no rows."""
+    attempts = _last_attempts(spark, location)
+    folders = [f"{location}/snapshot_date={day}/attempt={attempts[day]}" for day in dates if day in attempts]
+    if not folders:
         return empty_table(spark, f"snapshot_date date, {SALE_SCHEMA}")
-    folders = [f"{location}/snapshot_date={day}" for day in dates]
     return read_sales_csv(spark, folders, location).selectExpr("date(snapshot_date) AS snapshot_date", *SALE_COLUMNS)
 
 

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 log = logging.getLogger(__name__)
 
 _SUCCESS_MARK = "_SUCCESS"
+# All that Spark's writers put into an output folder.
+_OUTPUT_FILES = ("part-*", ".part-*.crc", _SUCCESS_MARK, f".{_SUCCESS_MARK}.crc", "_temporary")
 # Row groups of this size let many tasks share the reading of what one task wrote.
 _ROW_GROUP_BYTES = 16 << 20
 
@@ -42,25 +44,35 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches ``pattern``."""
+    file_system, located = _locate(spark.sparkContext, pattern)
+    return bool(file_system.globStatus(located))
+
+
+def replacing(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
     """A writer whose ``save`` replaces an earlier run's output at ``path``, and marks the folder once it is complete.
 
-    It refuses a path that holds anything but the files of such an output.
+    It refuses a path that holds anything but the files of such an output, or its folders for ``partition_by``.
     """
-    file_system, located = _locate(rows.sparkSession.sparkContext, path)
+    context = rows.sparkSession.sparkContext
+    file_system, located = _locate(context, path)
     if file_system.exists(located):
-        _, output_files = _locate(rows.sparkSession.sparkContext, f"{path}/{{part-*,_*,.*}}")
+        expected = [*_OUTPUT_FILES, f"{partition_by}=*"] if partition_by else _OUTPUT_FILES
+        _, output_files = _locate(context, f"{path}/{{{','.join(expected)}}}")
         if len(file_system.listStatus(located)) > len(file_system.globStatus(output_files)):
             raise FileExistsError(f"{path} holds files that no earlier run wrote, so it is not replaced.")
     marked = {"path": path, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    return rows.write.mode("overwrite").options(**marked)
+    writer = rows.write.mode("overwrite").options(**marked)
+    return writer.partitionBy(partition_by) if partition_by else writer
 
 
-def finished_partitions(spark: SparkSession, root: str, column: str) -> list[str]:
-    """The values of the folders ``root/column=value`` that :func:`replacing` wrote to the end."""
-    file_system, marks = _locate(spark.sparkContext, f"{root}/{column}=*/{_SUCCESS_MARK}")
-    folders = [mark.getPath().getParent().getName() for mark in file_system.globStatus(marks) or ()]
-    return [folder.removeprefix(f"{column}=") for folder in folders]
+def finished_partitions(spark: SparkSession, root: str, *columns: str) -> list[list[str]]:
+    """The values of each folder ``root/column=value/...`` that :func:`replacing` wrote to the end."""
+    folders = "/".join(f"{column}=*" for column in columns)
+    file_system, marks = _locate(spark.sparkContext, f"{root}/{folders}/{_SUCCESS_MARK}")
+    paths = [mark.getPath().getParent().toString() for mark in file_system.globStatus(marks) or ()]
+    return [[folder.partition("=")[2] for folder in path.split("/")[-len(columns) :]] for path in paths]
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -149,6 +161,9 @@ class ScratchFolder:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in shared storage, for a result that is read more than once."""
+    if _open_scratch_folder.get():
+        # A checkpoint would outlive the open folder, since only the garbage collector releases one.
+        return scratch_table(rows, "checkpoint")
     _checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -11,6 +11,8 @@ TABLE_SCHEMAS = {
     "export_lines": "line_id bigint, file_name string, line_no int, line string",
     "sale_history": f"sale_id bigint, {SALE_SCHEMA}",
     "weekly_feed": f"feed_id bigint, release_date date, {SALE_SCHEMA}",
+    "snapshot_rows": f"row_id bigint, snapshot_date date, {SALE_SCHEMA}",
+    "plan_notices": "notice_id bigint, registered_on date, legal_description string",
     "saved_searches": (
         "search_id bigint, localities array<string>, street_names array<string>, include_purposes array<string>, "
         "exclude_zonings array<string>, exclude_purposes array<string>, post_code_min int, post_code_max int, "

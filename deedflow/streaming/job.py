@@ -9,24 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedflow.scaling.joins import lookup_join
 from deedflow.sources.batch_tables import BatchTable
-from deedflow.sources.storage import checkpointed
+from deedflow.sources.storage import ScratchFolder, checkpointed
 
 
 class StreamJob(ABC):
     """A stream that keeps tables in ``folder`` current. Its checkpoint lies there too.
 
     After a stop Spark delivers the unfinished batch again, so :meth:`process` must give the same tables however
-    often it sees a batch.
+    often it sees a batch. The scratch space that a batch uses is released when the batch ends.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming steps before :meth:`process`, whose state Spark keeps."""
+        """The steps before :meth:`process` that look at one row at a time."""
         return stream
 
     @abstractmethod
@@ -39,7 +37,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as ``"10 minutes"``; without one, take what has arrived and stop."""
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+
+        def process_batch(rows: DataFrame, batch: int) -> None:
+            with ScratchFolder(self.spark, f"batch-{batch}"):
+                self.process(rows, batch)
+
+        writer = self.transform(stream).writeStream.foreachBatch(process_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 

@@ -1,9 +1,5 @@
 """Streams that keep market figures current as the weekly feed arrives, late rows and corrections included."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +10,7 @@ from deedflow.plans.merged_sales import MergedSales
 from deedflow.plans.monthly_market import MARKET_COLUMNS, MonthlyMarket
 from deedflow.scaling.ordered import first_rows
 from deedflow.sources.batch_tables import BatchTable
-from deedflow.streaming.job import StreamJob
+from deedflow.streaming.job import StreamJob, not_yet_landed
 
 
 class MarketStream(StreamJob):
@@ -72,23 +68,16 @@ class LocalityTrend(StreamJob):
         return self._trends.read_last().drop("sales")
 
 
-def _drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out a row's copies before the shuffle, which a stream's ``dropDuplicates`` does not do by itself."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["feed_id"], return_index=True)[1])
-
-
 class LateReports(StreamJob):
     """Counts the rows published, and those published late, in four-week windows that start on every Monday.
 
-    There is no watermark: the state keeps every feed id, and all windows stay open for late rows. With only 52
-    windows a year, each batch writes them all.
+    There is no watermark, so all windows stay open for late rows. The rows that have been counted are kept in a table
+    and not in a state store. With only 52 windows a year, each batch adds its counts to them and writes them all.
     """
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        self._counted = BatchTable(spark, f"{folder}/counted", "feed_id bigint, release_date date, lag_days int")
         self._windows = BatchTable(
             spark,
             f"{folder}/windows",
@@ -96,24 +85,24 @@ class LateReports(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        lags = stream.selectExpr(
-            "feed_id",
-            "CAST(release_date AS timestamp_ntz) AS released",
-            "datediff(release_date, contract_date) AS lag_days",
-        )
-        # Windows are counted from 1970-01-01, a Thursday.
-        four_weeks = F.window("released", windowDuration="28 days", slideDuration="7 days", startTime="4 days")
-        once = lags.mapInArrow(_drop_local_copies, lags.schema).dropDuplicates(["feed_id"])
-        counts = once.groupBy(four_weeks).agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull("lag_days")).alias("n_undated"),
-            F.count_if(F.col("lag_days") > REPORTING_DELAY_DAYS).alias("n_late"),
-            F.max("lag_days").alias("max_lag_days"),
-        )
-        return counts.selectExpr("date(window.start) AS window_start", "date(window.end) AS window_end", "*")
+        return stream.selectExpr("feed_id", "release_date", "datediff(release_date, contract_date) AS lag_days")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._windows.write(batch, rows.repartition(1))
+        self._counted.write(batch, not_yet_landed(rows, batch, self._counted))
+        # Windows are counted from 1970-01-01, a Thursday.
+        four_weeks = F.window(F.col("release_date").cast("timestamp_ntz"), "28 days", "7 days", startTime="4 days")
+        placed = self._counted.read([batch]).withColumn("window", four_weeks)
+        added = placed.selectExpr(
+            "date(window.start) AS window_start",
+            "date(window.end) AS window_end",
+            "1 AS n_rows",
+            "int(lag_days IS NULL) AS n_undated",
+            f"IF(lag_days > {REPORTING_DELAY_DAYS}, 1, 0) AS n_late",
+            "lag_days AS max_lag_days",
+        )
+        windows = self._windows.read_last(before=batch).unionByName(added).groupBy("window_start", "window_end")
+        counts = (F.sum(name).alias(name) for name in ("n_rows", "n_undated", "n_late"))
+        self._windows.write(batch, windows.agg(*counts, F.max("max_lag_days").alias("max_lag_days")))
 
     def result(self) -> DataFrame:
         return self._windows.read_last()

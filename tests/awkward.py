@@ -206,6 +206,29 @@ def _searches(rng):
     return [{"search_id": at} | settings for at, settings in enumerate([{}, {}, *alone, *mixed])]
 
 
+def _snapshots(rng, sales):
+    days = [date(2024, 3, 4), date(2023, 3, 6), date(2023, 9, 4)]
+    rows = [sale | {"snapshot_date": day} for day in days for sale in rng.choices(sales, k=len(sales))]
+    return [row | {"row_id": at} for at, row in enumerate(rows)]
+
+
+def _plan_notices(rng):
+    def group():
+        lots = ", ".join(rng.choice(["1", "2", "03", "1-3", "2 - 2"]) for _ in range(rng.randint(1, 2)))
+        plan = _hot(rng, "7", *(f"{kind}{number}" for kind in ("", "SP", "sp 0") for number in range(40)))
+        return rng.choice([f"{lots}/{plan}", f"LOTS {lots} PLAN {plan}", f"lot{lots}plan{plan}"])
+
+    ordinary = [f"{group()} {_mostly(rng, '', [f'& {group()}'])} REPLACES {group()}" for _ in range(60)]
+    chain = [f"1-2/{plan + 1} replaces 1/{plan}" for plan in range(500, 521)]
+    odd = ["1/900 REPLACES 1/900", "1/900 REPLACES 1/521", f"{10**18 - 2}-{10**18 - 1}/9 REPLACES 0/0"]
+    unreadable = [None, "", "3-1/5 REPLACES 1/7", "1/5 REPLACES", "1/5\tREPLACES 1/7", f"{10**18}/5 REPLACES 1/7"]
+    texts = [*ordinary, *chain, *odd, *unreadable, "1/5 REPLACEſ 1/7", *chain[:1] * 50]
+    return [
+        {"notice_id": at, "registered_on": _mostly(rng, date(1990 + at % 30, 1, 1), [None]), "legal_description": text}
+        for at, text in enumerate(texts)
+    ]
+
+
 def awkward_tables(seed=1):
     """The rows of every input table, by name."""
     rng = random.Random(seed)
@@ -218,6 +241,8 @@ def awkward_tables(seed=1):
         "export_lines": _export_lines(rng, sales),
         "release_archives": _archives(rng),
         "saved_searches": _searches(rng),
+        "snapshot_rows": _snapshots(rng, sales),
+        "plan_notices": _plan_notices(rng),
         "districts": [{"district_code": code, "district_name": "Highfold"} for code in ("001", "003")],
         "zone_codes": [
             {"zoning": "R2", "zone_name": "Houses", "zone_group": "residential"},

@@ -40,6 +40,18 @@ def lost_once(rows):
     return rows.mapInArrow(pass_on, rows.schema)
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator of how many of them have been read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(pass_on, rows.schema), counter
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

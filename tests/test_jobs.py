@@ -11,7 +11,7 @@ from deedflow.cli import main
 from deedflow.operators.search import Search
 from deedflow.plans import incremental
 from deedflow.plans import refresh as refresh_job
-from deedflow.plans.area_report import report_area
+from deedflow.plans.area_report import report_area, report_export
 from deedflow.plans.extraction import Extraction
 from deedflow.plans.merged_sales import MergedSales, split_releases
 from deedflow.plans.monthly_market import MonthlyMarket
@@ -19,7 +19,7 @@ from deedflow.plans.staging import stage_releases
 from deedflow.queries.presets import DATE_RULES, RUN_DATE
 from deedflow.queries.stored import UPSERT_WEEKLY_FEED_SQL, locality_months_sql
 from deedflow.queries.streams import STREAM_OUTLIER_ALERTS_SQL
-from deedflow.sources.sales_csv import read_sales_csv
+from deedflow.sources.sales_csv import read_sales_csv, write_export_lines
 from deedflow.sources.snapshots import read_latest_snapshot, snapshot_dates
 from deedflow.sources.tables import read_table
 from tests.support import Stop, assert_same_rows, column, duckdb_over, files_of, lost_once, sales_of, stop, zip_of
@@ -76,6 +76,37 @@ def test_no_csv_is_written_when_no_row_survives(spark, tmp_path):
     assert extraction.sales().isEmpty()
 
 
+def test_a_rerun_without_rows_leaves_no_stale_csv(spark, tmp_path):
+    extraction = Extraction(spark, str(tmp_path))
+    extraction.run(files_of(spark, RELEASES), DATE_RULES)
+    extraction.run(files_of(spark, {"north/2020.zip": b""}), DATE_RULES)
+    assert not list(tmp_path.rglob("*.csv"))
+
+
+def test_a_stopped_extraction_is_not_mistaken_for_a_finished_one(spark, tmp_path, monkeypatch):
+    extraction = Extraction(spark, str(tmp_path))
+    extraction.run(files_of(spark, RELEASES), DATE_RULES)
+    monkeypatch.setattr("deedflow.plans.extraction.export_sales", stop)
+    with pytest.raises(Stop):
+        extraction.run(files_of(spark, {"north/2020.zip": archive(sale_line(9))}), DATE_RULES)
+    with pytest.raises(RuntimeError, match="No extraction has finished"):
+        extraction.sales()
+
+
+def test_no_view_depends_on_how_the_export_is_divided(spark, awkward_dir, tmp_path):
+    lines = read_table(spark, awkward_dir, "export_lines")
+
+    def report(parts):
+        write_export_lines(lines.repartition(parts), f"{tmp_path}/csv{parts}")
+        return report_export(spark, f"{tmp_path}/csv{parts}", f"{tmp_path}/report{parts}", Search(), RUN_DATE)
+
+    whole, *divided = map(report, (1, 3, 8))
+    assert len(set(column(whole["sales"], "sale_id"))) == whole["counts"].first().n_kept
+    for views in divided:
+        for name in views.keys() - {"malformed_lines"}:
+            assert_same_rows(views[name], whole[name])
+
+
 def test_the_report_writes_every_view(spark, tmp_path):
     sales = sales_of(
         spark,
@@ -87,7 +118,7 @@ def test_the_report_writes_every_view(spark, tmp_path):
     )
     views = report_area(sales, str(tmp_path), Search(localities=["Velmoor"]), RUN_DATE)
     assert {path.name for path in tmp_path.iterdir()} == set(views)
-    assert_same_rows(views["counts"], [(48, 960, 47)])
+    assert_same_rows(views["counts"], [(48, 960, 47, 1)])
     assert_same_rows(views["categories"], [("zoning", None, 47), ("primary_purpose", None, 47)])
     assert column(views["outliers"], "sale_id") == [2]
     assert column(views["zero_price_sales"], "sale_id") == [1]
@@ -161,6 +192,22 @@ def test_incremental_runs_survive_a_stop_and_unpack_each_archive_once(spark, tmp
     assert file_names(tmp_path) == stored
 
 
+def test_archives_that_are_fetched_again_end_as_in_a_full_extraction(spark, tmp_path):
+    steady = {"a/2020.zip": archive(sale_line(1), sale_line(2), sale_line(3), legal_line(1, "RETURNS"))}
+    withdrawn = legal_line(1, "GOES"), legal_line(2, "GOES TOO"), legal_line(3, "OLD"), sale_line(4)
+    damaged = steady | {"b/2021.zip": b"", "c/2022.zip": archive(*withdrawn)}
+    intact = steady | {"b/2021.zip": archive(sale_line(5)), "c/2022.zip": archive("", "", legal_line(3, "NEW"))}
+    stored = incremental.IncrementalExtraction(spark, f"{tmp_path}/stored")
+    assert [stored.run(files_of(spark, files), DATE_RULES) for files in (damaged, intact, intact)] == [3, 2, 0]
+
+    full = Extraction(spark, f"{tmp_path}/full")
+    full.run(files_of(spark, intact), DATE_RULES)
+    assert column(full.sales(), "legal_description", "property_id") == ["RETURNS", None, "NEW", None]
+    assert_same_rows(stored.sales().select(full.sales().columns), full.sales())
+    assert stored.rejects().isEmpty()
+    assert column(stored.describe(), "run_no", "source_path") == [1, 2, 2]
+
+
 def test_merging_in_any_order_and_twice_gives_the_same_tables(spark, awkward_dir, tmp_path):
     history, feed = (read_table(spark, awkward_dir, name) for name in ("sale_history", "weekly_feed"))
     sales = MergedSales(spark, f"{tmp_path}/sales")
@@ -196,13 +243,19 @@ def test_the_commands_one_by_one_equal_a_refresh(spark, tmp_path, capsys):
     assert "40 due releases are missing" in capsys.readouterr().out
     run("extract", "data/north", "extract", "--flat")
     run("publish", "extract/sales", "snapshots")
-    run("report", "snapshots/snapshot_date=2024-03-04", "report", *search)
+    run("publish", "extract", "snapshots", "--run-date", "2024-02-26")
+    main(["changes", f"{tmp_path}/snapshots", f"{tmp_path}/changes"])
+    main(["store", f"{tmp_path}/extract", f"{tmp_path}/years"])
+    run("report", "snapshots", "report", *search)
+    run("report", "years", "report_of_years", *search)
     run("refresh", "mirror", "whole", *search)
     run("ingest", "mirror", "stored", "--keep-future", "--export")
 
     monthly = spark.read.parquet(f"{tmp_path}/report/monthly")
     assert column(monthly, "median_price") == [500_000]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/whole/report/monthly"), monthly)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/report_of_years/monthly"), monthly)
+    assert spark.read.parquet(f"{tmp_path}/changes").isEmpty()
     assert read_sales_csv(spark, [f"{tmp_path}/stored/export"]).count() == 4
 
 

@@ -1,11 +1,48 @@
 """The plans have the shape that lets them scale."""
 
 import re
+from datetime import date
 
 import pytest
-
+from pyspark.sql import DataFrameWriter
+
+from deedflow.operators.legal import described_records
+from deedflow.operators.search import Search
+from deedflow.operators.series import monthly_trend, with_price_trend
+from deedflow.plans.area_report import report_yearly_store
+from deedflow.plans.merged_sales import MergedSales
+from deedflow.plans.monthly_market import MonthlyMarket
 from deedflow.queries import cleaning, downloads, estimates, prices, searches, series
-from tests.support import physical_plan, session_settings
+from deedflow.sources.tables import read_table
+from deedflow.sources.yearly_store import YearlyStore
+from deedflow.streaming.ingest import LegalJoin
+from tests.support import counting_reads, lines_of, physical_plan, session_settings
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all tables and checkpoints that are written during the test."""
+    plans, save, checkpoint = [], DataFrameWriter.save, type(spark.range(0)).checkpoint
+
+    def recording_save(writer, **options):
+        plans.append(physical_plan(writer._df))
+        save(writer, **options)
+
+    def recording_checkpoint(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recording_save)
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", recording_checkpoint)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        yield plans
+
+
+def partition_filters(plans, folder):
+    """The partition filters of every scan of ``folder``, of which there must be some."""
+    filters = re.findall(rf"FileScan .*{re.escape(str(folder))}.*?PartitionFilters: \[(.*?)\]", "\n".join(plans))
+    assert filters
+    return filters
 
 
 def test_a_search_is_pushed_down_to_the_scan(spark, small_dir):
@@ -16,15 +53,64 @@ def test_a_search_is_pushed_down_to_the_scan(spark, small_dir):
     assert "Exchange" not in plan
 
 
-def test_a_series_reads_only_its_two_columns(spark, small_dir):
-    plan = physical_plan(series.monthly_median_price(spark, small_dir))
+def test_a_series_reads_only_its_two_columns(spark, small_dir, stored_plans):
+    plan = "\n".join([physical_plan(series.monthly_median_price(spark, small_dir)), *stored_plans])
     assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["contract_date:date,purchase_price:double"]
 
 
-def test_cleaning_stays_in_the_jvm_and_splits_each_line_once(spark, small_dir):
-    plan = physical_plan(cleaning.clean_sale_records(spark, small_dir))
+def test_cleaning_stays_in_the_jvm_and_splits_each_line_once(spark, small_dir, stored_plans):
+    plan = "\n".join([physical_plan(cleaning.clean_sale_records(spark, small_dir)), *stored_plans])
     assert not re.search("Python|Arrow|Pandas", plan)
-    assert plan.count("split(line") == plan.count("FileScan") == 2
+    assert plan.count("split(line") == plan.count("dat_lines.parquet") == 2
+
+
+@pytest.mark.parametrize(
+    ("table", "operator", "passes"),
+    [
+        ("dat_lines", lambda lines: described_records(lines, ["line_id"]), 2),
+        ("sale_history", with_price_trend, 2),
+        ("sale_history", monthly_trend, 1),
+    ],
+)
+def test_how_often_a_table_is_read(spark, medium_dir, both_routes, table, operator, passes):
+    stored = read_table(spark, medium_dir, table)
+    rows, reads = counting_reads(stored)
+    operator(rows).toArrow()
+    assert reads.value == passes * stored.count()
+
+
+def test_a_small_release_reads_only_its_own_buckets_and_years(spark, small_dir, tmp_path, stored_plans):
+    history = read_table(spark, small_dir, "sale_history")
+    sales = MergedSales(spark, f"{tmp_path}/sales")
+    market = MonthlyMarket(spark, f"{tmp_path}/months", sales)
+    sales.load_history(history)
+    market.refresh()
+    stored_plans.clear()
+
+    sale = history.where("year(contract_date) = 2020").dropna(subset=["property_id", "dealing_number", "locality"])
+    correction = sale.orderBy("sale_id").limit(1).withColumnRenamed("sale_id", "feed_id")
+    sales.merge(correction.withColumn("purchase_price", correction.feed_id + 0.5))
+    market.refresh()
+    assert all(re.search(r"part#\d+ = \d\)", found) for found in partition_filters(stored_plans, "sales/batch=0"))
+    for folder in ("prices/batch=0", "figures/batch=0"):
+        assert all(re.search(r"part#\d+ = 2020", found) for found in partition_filters(stored_plans, folder))
+
+
+def test_a_late_legal_line_reads_only_its_own_bucket(spark, small_dir, tmp_path, stored_plans):
+    job = LegalJoin(spark, str(tmp_path))
+    job.process(read_table(spark, small_dir, "dat_lines"), 0)
+    stored_plans.clear()
+    job.process(lines_of(spark, "C;7;1;1;x;LOT 1"), 1)
+    for folder in ("sales/batch=0", "legal_lines/batch=0"):
+        assert all(re.search(r"part#\d+ = \d\)", found) for found in partition_filters(stored_plans, folder))
+
+
+def test_a_report_on_a_period_opens_only_its_years(spark, small_dir, tmp_path, stored_plans):
+    YearlyStore(spark, f"{tmp_path}/years").create(read_table(spark, small_dir, "sale_history"))
+    search = Search(start_date=date(2014, 7, 1), end_date=date(2016, 6, 30))
+    report_yearly_store(spark, f"{tmp_path}/years", f"{tmp_path}/report", search, date(2024, 3, 4))
+    [found] = partition_filters(stored_plans, f"{tmp_path}/years")
+    assert re.search(r"contract_year#\d+ >= 2014.*contract_year#\d+ <= 2016", found)
 
 
 def test_choosing_releases_does_not_read_their_content(spark, small_dir):
@@ -51,3 +137,4 @@ def test_no_join_lacks_a_key(spark, small_dir, both_routes, query):
 def test_a_long_series_is_not_sorted_in_one_task(spark, small_dir, split_everything):
     plan = physical_plan(series.price_trend(spark, small_dir))
     assert re.search(r"Window \[.*avg\(purchase_price#\d+\) windowspecdefinition\(_slice", plan)
+    assert "SinglePartition" not in plan

@@ -19,9 +19,9 @@ from deedflow.sources import zip_reader
 from deedflow.sources.archives import unpack
 from deedflow.sources.batch_tables import BatchTable, RevisedTable
 from deedflow.sources.raw_files import copy_files, list_files
-from deedflow.sources.sales_csv import load_export, read_sales_csv, write_sales_csv
+from deedflow.sources.sales_csv import export_sales, load_export, read_sales_csv, write_sales_csv
 from deedflow.sources.snapshots import publish_snapshot, read_latest_snapshot, snapshot_dates
-from deedflow.sources.storage import scratch_path
+from deedflow.sources.storage import ScratchFolder, exists, scratch_path, scratch_table
 from deedflow.sources.tables import read_table
 from deedflow.sources.yearly_store import YearlyStore
 from tests.awkward import BOM, LINE_SEPARATOR, with_wrong_checksum
@@ -85,7 +85,7 @@ def test_copies_keep_their_bytes_and_stay_inside_the_target(spark, tmp_path):
     copy_files(files_of(spark, contents), str(target))
     assert list(tmp_path.iterdir()) == [target]
     assert sorted(path.read_bytes() for path in target.rglob("*") if path.is_file()) == sorted(contents.values())
-    listed = list_files(spark, str(target)).drop("location")
+    listed = list_files(spark, str(target)).select("source_path", "size_bytes")
     assert_same_rows(listed, [(path, len(data)) for path, data in contents.items()])
 
 
@@ -94,7 +94,7 @@ def test_csv_has_the_published_form(spark, tmp_path):
         spark, property_id="", property_name=' "A", \\', purchase_price=[12e6], area=0.5, contract_date=date(2020, 1, 2)
     )
     publish_snapshot(sales, str(tmp_path), date(2024, 3, 4))
-    [part] = tmp_path.glob("snapshot_date=2024-03-04/*.csv.gz")
+    [part] = tmp_path.glob("snapshot_date=2024-03-04/attempt=1/*.csv.gz")
     values = {"property_name": ' "A", \\', "purchase_price": "12000000.0", "area": "0.5", "contract_date": "2020-01-02"}
     wanted = io.StringIO()
     csv.writer(wanted, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows(
@@ -137,13 +137,30 @@ def test_readers_do_not_see_a_snapshot_that_was_not_finished(spark, tmp_path):
     assert column(read_latest_snapshot(spark, str(tmp_path)), "purchase_price") == [1.0]
 
 
-@pytest.mark.parametrize("target", ["own", "own/notes.txt"])
-def test_a_path_with_other_files_is_not_overwritten(spark, tmp_path, target):
-    (tmp_path / "own").mkdir()
-    (tmp_path / "own/notes.txt").write_text("keep")
+def test_a_failed_rerun_leaves_the_same_days_snapshot_and_a_good_one_replaces_it(spark, tmp_path):
+    publish_snapshot(sales_of(spark, purchase_price=[1.0]), str(tmp_path), date(2024, 3, 4))
+    with pytest.raises(PySparkException):
+        publish_snapshot(failing(sales_of(spark, purchase_price=[2.0])), str(tmp_path), date(2024, 3, 4))
+    assert column(read_latest_snapshot(spark, str(tmp_path)), "purchase_price") == [1.0]
+    publish_snapshot(sales_of(spark, purchase_price=[3.0]), str(tmp_path), date(2024, 3, 4))
+    assert column(read_latest_snapshot(spark, str(tmp_path)), "purchase_price") == [3.0]
+
+
+@pytest.mark.parametrize("rows", [0, 1])
+@pytest.mark.parametrize(
+    ("name", "target"), [("notes.txt", "."), ("notes.txt", "notes.txt"), ("_notes.txt", "."), (".git/HEAD", ".")]
+)
+def test_a_path_with_other_files_is_not_overwritten(spark, tmp_path, name, target, rows):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("keep")
     with pytest.raises(FileExistsError):
-        write_sales_csv(sales_of(spark, area=[1.0]), f"{tmp_path}/{target}")
-    assert (tmp_path / "own/notes.txt").read_text() == "keep"
+        export_sales(sales_of(spark, area=[1.0]).limit(rows), str(tmp_path / target))
+    assert (tmp_path / name).read_text() == "keep"
+
+
+def test_an_empty_table_is_not_exported(spark, tmp_path):
+    assert not export_sales(sales_of(spark, area=[1.0]).where("area > 5"), f"{tmp_path}/csv")
+    assert not (tmp_path / "csv").exists()
 
 
 def test_replacing_a_year_touches_no_other(spark, tmp_path):
@@ -193,6 +210,14 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_path(spark, "rows")
 
 
+def test_a_scratch_folder_takes_only_its_own_tables_with_it(spark):
+    outer = scratch_table(spark.range(3), "outer")
+    with ScratchFolder(spark, "step"):
+        inner_files = scratch_table(outer, "inner").inputFiles()
+    assert inner_files and not any(exists(spark, path) for path in inner_files)
+    assert outer.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -90,6 +90,18 @@ def test_archive_ingest(spark, awkward_dir, tmp_path):
     assert set(column(job.rejects.read(), "reason")) == {"bad_archive", "bad_entry", "bad_encoding"}
 
 
+def test_a_batch_gives_its_scratch_space_back(spark, awkward_dir, tmp_path):
+    def scratch_files():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    job, before, grown = ArchiveIngest(spark, str(tmp_path), DATE_RULES), scratch_files(), []
+    process = job.process
+    job.process = lambda rows, batch: process(rows, batch) or grown.append(scratch_files() - before)
+    job.catch_up(stream_table(spark, awkward_dir, "release_archives", files_per_batch=1))
+    assert len(grown) == 3 and all(grown) and not grown[0] & grown[1]
+    assert scratch_files() <= before
+
+
 def test_a_job_can_keep_running(spark, awkward_dir, tmp_path):
     job = LocalityTrend(spark, str(tmp_path))
     running = job.start(stream_table(spark, awkward_dir, "weekly_feed", files_per_batch=2), every="100 milliseconds")
