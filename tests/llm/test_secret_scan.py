@@ -63,7 +63,7 @@ def test_incremental_entropy_equals_counting_each_window(spark):
 def test_random_tokens_are_found_and_allowed_ones_are_not(spark):
     alphabets = ("0123456789ABCDEF", string.ascii_lowercase + string.digits, string.ascii_letters + string.digits)
     keys = ["".join(Random(seed).choices(alphabets[seed % 3], k=30)) for seed in range(150)]
-    keys.append("0" * 200 + keys[2] + "0" * 200)
+    keys.append("z" * 200 + keys[2] + "z" * 200)
     harmless = [
         *("AbstractSingletonProxyFactoryBean", "src/main/java/HTTPServer_v2", "Donaudampfschifffahrtsgesellschaft"),
         *("9f1c2d3e-4b5a-4c6d-8e7f-a0b1c2d3e4f5", f"sha256-{keys[2]}", f"{keys[5]}EXAMPLE"),
