@@ -1,16 +1,17 @@
 """Removing passages that have already appeared in the corpus, after Lee et al., "Deduplicating Training Data Makes
 Language Models Better" (2022), with Rabin-Karp hashes in place of their suffix array.
 
-Every window of words is hashed and sent to the bucket of its hash, where all but the first occurrence are marked.
-There is a window per word, so they travel in packets of about twelve bytes a window and not as rows. A block of
-documents settles its own repeats first and sends each hash once, so a very common passage makes no bucket hot.
+Every window of words is hashed and sent to the bucket of its hash, which passes all but the first occurrence on to the
+bucket of their document. There is a window per word, so they travel in packets of about twelve bytes a window and not
+as rows. A block of documents settles its own repeats first and sends each hash once, so a very common passage makes no
+bucket hot.
 
 Windows count as equal if they agree in the bucket and in 80 more bits of hash. Buckets do not grow with the corpus,
 so the chance that a given window is removed by mistake stays near 2^-60 at any size.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.llm.documents import KEY, key_of, unused_name, with_findings
-from deedflow.llm.words import RabinKarp, Words, in_blocks, lists_of, run_starts, text_blocks
+from deedflow.llm.words import RabinKarp, Words, in_blocks, lists_of, mix, run_starts, text_blocks
 from deedflow.sources.storage import scratch_table
 
 WINDOW_WORDS = 20
 BUCKET_TEXT_BYTES = 6 << 20
 
 _BLOCK_BYTES = 2 << 20
+_MAX_TASKS = 100_000
 # A window that its own block knows to be a repeat is "settled", and carries no hash.
 _WINDOW = np.dtype(
     [("hash", "i8"), ("check", "u2"), ("settled", "?"), ("id", "i8"), ("version", "i8"), ("start", "i4")]
 )
+_PACKET_SCHEMA = "bucket int, packet binary"
+_INTERVAL_SCHEMA = "id bigint, version bigint, bounds array<int>"
 _CUT_SCHEMA = "text binary, n_words bigint, n_removed bigint, removed array<struct<start: int, stop: int>>"
 
 
@@ -50,15 +54,15 @@ def remove_repeated_passages(
     key = (key_of()[0], F.col(name).alias("version"))
     [(text_bytes,)] = docs.select(F.zeroifnull(F.sum(F.octet_length("text")))).collect()
     buckets = max(math.ceil(text_bytes / bucket_text_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    intervals = (
-        versioned.select(*key, "text")
-        .mapInArrow(lambda batches: _packets(batches, window_words, buckets), "bucket bigint, packet binary")
-        .groupBy("bucket")
-        .applyInArrow(_repeats_by_document, "id bigint, version bigint, starts array<int>")
-        .groupBy(*KEY)
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
-        .select(*KEY, _merged(F.col("starts"), window_words).alias("bounds"))
-    )
+
+    def per_bucket(packets: DataFrame, work: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
+        dealt = packets.repartitionById(min(buckets, _MAX_TASKS), "bucket").groupBy("bucket")
+        return dealt.applyInArrow(lambda bucket: work(_unpacked(bucket)), schema)
+
+    texts = versioned.select(*key, "text")
+    by_hash = texts.mapInArrow(lambda batches: _hashed_windows(batches, window_words, buckets), _PACKET_SCHEMA)
+    by_document = per_bucket(by_hash, lambda windows: _repeats(windows, buckets), _PACKET_SCHEMA)
+    intervals = per_bucket(by_document, lambda repeats: _merged(repeats, window_words), _INTERVAL_SCHEMA)
     cut = F.arrow_udf(_cut_out, _CUT_SCHEMA)
 
     def results(found: Column) -> dict[str, Column]:
@@ -76,7 +80,7 @@ def _with_sparse_version(docs: DataFrame, name: str) -> DataFrame:
     return with_findings(docs, [own_id], shared, lambda found: {name: F.when(found.isNotNull(), version).otherwise(0)})
 
 
-def _packets(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _hashed_windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Hash all windows, and give one packet per block of documents and bucket."""
     for block in in_blocks(batches, _BLOCK_BYTES):
         words = Words(block["text"])
@@ -88,24 +92,33 @@ def _packets(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Ite
         windows["start"] = starts - words.first[text]
         bucket = (second_hash >> 16).astype(np.uint32) % buckets
 
-        settled = _later_occurrences(windows)
-        for field, value in (("settled", True), ("hash", 0), ("check", 0)):
-            windows[field][settled] = value
-        bucket[settled] = windows["id"][settled] % buckets
+        later = _later_occurrences(windows)
+        windows[later] = _settled(windows.take(later))
+        bucket[later] = _document_buckets(windows.take(later), buckets)
+        yield from _packets(windows, bucket).to_batches()
+
+
+def _settled(windows: np.ndarray) -> np.ndarray:
+    windows["settled"], windows["hash"], windows["check"] = True, 0, 0
+    return windows
 
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        cuts = run_starts(bucket[order])
-        packets = pa.array(map(_pack, np.split(windows.take(order), cuts)[1:]), pa.binary())
-        yield pa.record_batch({"bucket": bucket[order[cuts]].astype(np.int64), "packet": packets})
 
+def _document_buckets(windows: np.ndarray, buckets: int) -> np.ndarray:
+    return mix(windows["id"] ^ windows["version"]) % buckets
 
-def _pack(windows: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which lets the shuffle compress ids and positions well."""
-    return windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).T.tobytes()
 
+def _packets(windows: np.ndarray, bucket: np.ndarray) -> pa.Table:
+    """One packet per bucket. It has all first bytes, then all second bytes and so on, which compresses well."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    cuts = run_starts(bucket[order])
+    window_bytes = windows.take(order).view(np.uint8).reshape(-1, _WINDOW.itemsize)
+    packets = pa.array([part.T.tobytes() for part in np.split(window_bytes, cuts)[1:]], pa.binary())
+    return pa.table({"bucket": bucket[order[cuts]].astype(np.int32), "packet": packets})
 
-def _unpack(packet: pa.Buffer) -> np.ndarray:
-    return np.frombuffer(packet, np.uint8).reshape(_WINDOW.itemsize, -1).T.copy().view(_WINDOW).ravel()
+
+def _unpacked(packets: pa.Table) -> np.ndarray:
+    planes = [np.frombuffer(packet.as_buffer(), np.uint8).reshape(_WINDOW.itemsize, -1) for packet in packets["packet"]]
+    return np.concatenate([plane.T.copy() for plane in planes]).view(_WINDOW).ravel()
 
 
 def _later_occurrences(windows: np.ndarray) -> np.ndarray:
@@ -122,27 +135,21 @@ def _later_occurrences(windows: np.ndarray) -> np.ndarray:
     return shared[ranked != ranked.take(np.repeat(firsts, np.diff(firsts, append=len(ranked))))]
 
 
-def _repeats_by_document(bucket: pa.Table) -> pa.Table:
-    """The starts of a bucket's repeated windows, as one list per document."""
-    windows = np.concatenate([_unpack(packet.as_buffer()) for packet in bucket["packet"]])
-    repeats = windows.take(np.concatenate([np.flatnonzero(windows["settled"]), _later_occurrences(windows)]))
-    repeats = repeats.take(np.lexsort([repeats[field] for field in KEY]))
-    firsts = run_starts(*(repeats[field] for field in KEY))
-    starts = lists_of(repeats["start"].copy(), np.diff(firsts, append=len(repeats)))
-    return pa.table({field: repeats[field][firsts] for field in KEY} | {"starts": starts})
-
-
-def _merged(starts: Column, width: int) -> Column:
-    """Merge the windows at ``starts`` into maximal intervals, given as start, stop, start, stop and so on."""
-
-    def bounds(starts: np.ndarray) -> np.ndarray:
-        apart = np.diff(starts) > width
-        return np.column_stack([starts[np.r_[True, apart]], starts[np.r_[apart, True]] + width]).ravel()
+def _repeats(windows: np.ndarray, buckets: int) -> pa.Table:
+    """A bucket's repeated windows, in packets for the buckets of their documents."""
+    repeats = _settled(windows.take(np.append(np.flatnonzero(windows["settled"]), _later_occurrences(windows))))
+    return _packets(repeats, _document_buckets(repeats, buckets))
 
-    def merge(lists: pa.Array) -> pa.Array:
-        return pa.array([bounds(np.sort(starts.values.to_numpy())) for starts in lists], pa.list_(pa.int32()))
 
-    return F.arrow_udf(merge, "array<int>")(starts)
+def _merged(repeats: np.ndarray, width: int) -> pa.Table:
+    """Per document, its repeated windows as maximal intervals: start, stop, start, stop and so on."""
+    repeats = repeats.take(np.lexsort([repeats[field] for field in ("start", *KEY)]))
+    firsts, starts = run_starts(*(repeats[field] for field in KEY)), repeats["start"]
+    opens = np.diff(starts, prepend=0) > width
+    opens[firsts] = True
+    bounds = np.column_stack([starts[opens], starts[np.roll(opens, -1)] + width]).ravel()
+    intervals = np.add.reduceat(opens, firsts, dtype=np.int64)
+    return pa.table({field: repeats[field][firsts] for field in KEY} | {"bounds": lists_of(bounds, 2 * intervals)})
 
 
 def _cut_out(texts: pa.Array, bounds: pa.Array) -> pa.Array:
