@@ -10,8 +10,9 @@ BLOCK_SCHEMA = (
     "distance: int, sibling: int>"
 )
 
-# What the markup says of a block. OUTSIDE: the page marks its content, and the block is not in it.
-BOILERPLATE, OUTSIDE, UNMARKED, CONTENT = range(4)
+# What the markup says of a block. If the page marks its content, a block is in that or OUTSIDE of it. If not, it is
+# NEAR to or AWAY from the page's title or longest text.
+BOILERPLATE, OUTSIDE, AWAY, NEAR, CONTENT = range(5)
 
 # HTML elements, by how they affect the text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -20,6 +21,7 @@ _BLOCKS = _HEADINGS | frozenset(
     "footer form header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr "
     "ul".split()
 )
+_GROUPING = frozenset("blockquote dl ol table tbody tfoot thead tr ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -51,6 +53,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _CUT_OFF_TAG = re.compile(r"</?[A-Za-z][^<>]*+\Z")
 
 _IN_MAIN, _IN_ARTICLE = 1, 2
+_MIN_ARTICLE_SHARE = 0.3
 
 
 @dataclass(eq=False)
@@ -58,6 +61,7 @@ class _Element:
     tag: str
     box: "_Element | None"
     depth: int = 0
+    family: "_Element | None" = None
     unseen: bool = False
     linked: bool = False
     region: int = 0
@@ -105,13 +109,15 @@ class _BlockReader(HTMLParser):
         self._end_block()
 
     def _new_element(self, tag: str, attributes: dict[str, str]) -> _Element:
+        if tag in _HEADINGS:
+            # A heading's id is usually made from its wording.
+            attributes.pop("id", None)
         parent, box, words = self._open[-1], self._box(), _naming_words(attributes)
         element = _Element(tag, box, box.depth + 1, linked=parent.linked or tag == "a" and "href" in attributes)
-        if tag not in ("html", "body", "main"):
-            titling = tag in _HEADINGS and words & _FURNITURE_WORDS <= {"header"}
-            element.furniture = not titling and (tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS))
-        if parent.region == _IN_ARTICLE and (words | {tag}) & (_FURNITURE_WORDS | _FURNITURE_TAGS) == {"header"}:
-            element.furniture = False
+        element.family = box.family if box.tag in _GROUPING else box
+        marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
+        heads_the_article = marks == {"header"} and (tag in _HEADINGS or parent.region == _IN_ARTICLE)
+        element.furniture = bool(marks) and not heads_the_article and tag not in ("html", "body", "main")
         named_main = tag == "main" or tag != "body" and not words.isdisjoint(_CONTENT_WORDS)
         element.region = max(parent.region, _IN_ARTICLE * (tag == "article"), _IN_MAIN * named_main)
         hidden = "hidden" in attributes or "style" in attributes and _HIDING_STYLE.search(attributes["style"])
@@ -149,9 +155,9 @@ def _naming_words(attributes: dict[str, str]) -> set[str]:
 def page_blocks(html: str) -> list[tuple]:
     """The page's blocks in order, with the fields of ``BLOCK_SCHEMA``.
 
-    ``family_share`` is the share of the page's unlinked text that the block and its siblings hold. ``distance`` counts
-    the steps through the element tree from the block before, up to 8. ``sibling`` is the number of the last block with
-    the same parent, or -1.
+    A block's family is the blocks with the same parent, not counting lists and tables as parents. ``family_share`` is
+    the share of the page's unlinked text that the family holds, and ``sibling`` the number of its last block so far, or
+    -1. ``distance`` counts the steps through the element tree from the block before, up to 8.
     """
     reader = _BlockReader()
     # Browsers read a marked section as a comment, whereas the parser refuses those that it does not know.
@@ -161,14 +167,14 @@ def page_blocks(html: str) -> list[tuple]:
     for text, link_share, box in reader.blocks:
         plain_chars = round(len(text) * (1 - link_share))
         box.plain_chars += plain_chars
-        families[box.box] += plain_chars
+        families[box.family] += plain_chars
     total = max(families.total(), 1)
 
     rows, last_in_family, before = [], {}, reader.boxes[0]
     for number, ((text, link_share, box), role) in enumerate(zip(reader.blocks, _roles(reader, total))):
-        place = (families[box.box] / total, _distance(before, box), last_in_family.get(box.box, -1))
+        place = (families[box.family] / total, _distance(before, box), last_in_family.get(box.family, -1))
         rows.append((text, role, box.tag in _HEADINGS, link_share, *place))
-        last_in_family[box.box], before = number, box
+        last_in_family[box.family], before = number, box
     return rows
 
 
@@ -185,22 +191,40 @@ def _roles(reader: _BlockReader, total_chars: int) -> list[int]:
         box.furniture |= box.box.furniture
 
     open_blocks = [(len(text) * (1 - link_share), box) for text, link_share, box in reader.blocks if not box.furniture]
+    enough_chars = reader.boxes[0].plain_chars * _MIN_ARTICLE_SHARE
 
     def holds_content(region: int) -> bool:
         inside = [(chars, box) for chars, box in open_blocks if box.region >= region]
-        titled = any(box.tag == "h1" for _, box in inside)
-        return titled or 3 * sum(chars for chars, _ in inside) > reader.boxes[0].plain_chars
+        return any(box.tag == "h1" for _, box in inside) or sum(chars for chars, _ in inside) > enough_chars
 
     region = next(filter(holds_content, (_IN_ARTICLE, _IN_MAIN)), 0)
+    near = set()
+    if open_blocks and not region:
+        _, anchor = max(open_blocks, key=lambda block: (block[1].tag == "h1", block[0]))
+        near = _neighbourhood(anchor, reader.boxes, enough_chars)
 
     def role(box: _Element) -> int:
         if box.furniture:
             return BOILERPLATE
-        return (CONTENT if box.region >= region else OUTSIDE) if region else UNMARKED
+        if region:
+            return CONTENT if box.region >= region else OUTSIDE
+        return NEAR if box in near else AWAY
 
     return [role(box) for *_, box in reader.blocks]
 
 
+def _neighbourhood(anchor: _Element, boxes: list[_Element], enough_chars: float) -> set[_Element]:
+    """The smallest element around ``anchor`` that holds enough text to be the article, and all elements inside it."""
+    container = anchor.box or anchor
+    while container.box and container.plain_chars <= enough_chars:
+        container = container.box
+    inside = {container}
+    for box in boxes:
+        if box.box in inside:
+            inside.add(box)
+    return inside
+
+
 def _distance(one: _Element, other: _Element) -> int:
     steps = 0
     while one is not other and steps < 8:

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 
 from deedflow.functions.general import clamp, let, number_for
 from deedflow.llm.documents import unused_name
-from deedflow.llm.html_blocks import BLOCK_SCHEMA, BOILERPLATE, CONTENT, OUTSIDE, UNMARKED, page_blocks
+from deedflow.llm.html_blocks import AWAY, BLOCK_SCHEMA, BOILERPLATE, CONTENT, NEAR, OUTSIDE, page_blocks
 from deedflow.llm.min_cut import source_side
 from deedflow.llm.words import lists_of, offsets_of, text_blocks
 from deedflow.sources.storage import scratch_table
@@ -26,7 +26,7 @@ from deedflow.sources.storage import scratch_table
 SMOOTHNESS = 2.0
 
 # Log-odds of content for each role that the markup gives.
-_ROLE_ODDS = {BOILERPLATE: -20.0, OUTSIDE: -4.0, UNMARKED: 0.0, CONTENT: 8.0}
+_ROLE_ODDS = {BOILERPLATE: -20.0, OUTSIDE: -4.0, AWAY: -2.5, NEAR: 2.0, CONTENT: 8.0}
 # Log-odds of content for each level of each shape feature before any page is seen, held as firmly as _PRIOR_BLOCKS.
 _PRIOR_ODDS = {
     "length": (-1.0, -0.7, -0.3, 0.3, 1.0, 1.5),
@@ -105,7 +105,7 @@ def _shape(block: Column) -> dict[str, Column]:
 def _node(block: Column, shape_odds: dict[str, np.ndarray]) -> Column:
     """The block as a node: its log-odds and its place. Links inside the article get no credit for being there."""
     shape = sum(F.get(F.lit(shape_odds[name]), level) for name, level in _shape(block).items())
-    credit = F.when((block["role"] == CONTENT) & ~block["heading"], 1 - block["link_share"]).otherwise(1)
+    credit = F.when(block["role"].isin(NEAR, CONTENT) & ~block["heading"], 1 - block["link_share"]).otherwise(1)
     bounded = let(shape, lambda total: clamp(total, -_MAX_SHAPE_ODDS, _MAX_SHAPE_ODDS))
     odds = number_for(block["role"], _ROLE_ODDS) * credit + bounded
     return F.struct(odds.alias("odds"), *(block[name].alias(name) for name in ("role", "distance", "sibling")))

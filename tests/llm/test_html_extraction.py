@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, column
 FIRST, SECOND, NOISE = (f"{prose(seed, 40)}." for seed in range(3))
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes</p><p>{SECOND}</p>"
 STORY_TEXT = f"Title\n{FIRST}\nYes\n{SECOND}"
+REMARK = f"<div><div>A reader</div><p>{NOISE}</p></div>"
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>News of the day</a><li><a href=/c>About</a></ul>"
 
 PAGES = {
@@ -28,6 +29,8 @@ PAGES = {
     f"<article>{STORY}{LINKS}<section id=comments><article><p>{NOISE * 9}</article></section></article>": STORY_TEXT,
     f"<body class=sidebar><form><div class='page has-sidebar'><article>{STORY}</article></div></form>": STORY_TEXT,
     f"<div>{LINKS}</div><div>{STORY}</div><div><p>© Site</p><p><a href=/t>Terms</a></p></div>": STORY_TEXT,
+    f"<div>{NOISE}</div><div>{STORY * 3}</div><div>{REMARK * 4}</div>": "\n".join([STORY_TEXT] * 3),
+    f"<div>{STORY}<h2 id=search>Search</h2><ul><li>Milk<li>Tea</ul></div>": f"{STORY_TEXT}\nSearch\nMilk\nTea",
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>": STORY_TEXT,
     "<article><header><h1>T</h1></header><div class=ad>Buy</div><p>No<div class=ad>Buy</div></article>": "T\nNo",
     "<article><p>a<b>b</b> &amp;lt; &#233;&nbsp;\n c<script>x = '</p>'</script><!-- d --><p hidden>e": "ab &lt; é c",
