@@ -36,6 +36,7 @@ _LOOK_ALIKES = (
     *("17########", "16###########", "N######", "N########", "N#########", "978-#-###-#####-#", "#####-####"),
     *("## ## ## ## ## ## ## ##", "~ ~ ~ ~ ~ ~", "19## 19## 20## 20## 20##", "1.3.6.1.~.~.~", "^^:^^:^^:^^:^^:^^"),
     *("^^^^^^^^-####-4###-####-############", "^^^^a#########b^^^^", "N#####################"),
+    *("################", "#### #### #### ####"),
 )
 # These are harmless only because a word announces them.
 _REFERENCES = ("################", "N##-N##-####", "#.#.#.~", "1##-N#-N###", "####-####-####", "0N##########")
@@ -78,8 +79,8 @@ def _personal_value(random: Random, kind: str, announced: bool) -> str:
     value = _filled(random, random.choice(_FORMATS[kind] + (_AMBIGUOUS_FORMATS.get(kind, ()) if announced else ())))
     if kind == "iban":
         return f"{value[:2]}{98 - iban_remainder(value.replace(' ', '')):02}{value[4:]}"
-    # A mistyped card number still gives most of the real one away, so some keep a wrong check digit.
-    if kind == "card" and random.random() < 0.7:
+    # A mistyped card number still gives most of the real one away, so some announced ones keep a wrong check digit.
+    if kind == "card" and (not announced or random.random() < 0.5):
         return value[:-1] + str(-luhn_remainder("".join(filter(str.isdigit, value[:-1])) + "0") % 10)
     return value
 

@@ -23,6 +23,7 @@ REDACTIONS = {
     "Our desk, (212) 555-0147, is open": "Our desk, [PHONE], is open",
     "Phone: 2125550147": "Phone: [PHONE]",
     "Paid by 3782 822463 10005 today": "Paid by [CARD] today",
+    "My card is 4111 1111 1111 1112, I think": "My card is [CARD], I think",
     "Both 4111111111111111 5500005555555559 work": "Both [CARD] [CARD] work",
     "It came from 2001:db8::8a2e:7334 and 203[.]0[.]113[.]9 alike": "It came from [IP] and [IP] alike",
     "Pay into DE89 3704 0044 0532 0130 00 soon": "Pay into [IBAN] soon",
@@ -31,6 +32,7 @@ REDACTIONS = {
 HARMLESS = (
     "On 2024-03-04 at 10:15:30 we sold 1 250 000 units for $4500000.",
     "From 1990-2001, pi was still 3.14159265358979, see ISBN 978-0-306-40615-7.",
+    "The counter then stood at 4111111111111112 exactly.",
     "Your order number 7304518829610473 has shipped; look at example.com.",
 )
 
