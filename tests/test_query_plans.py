@@ -79,6 +79,20 @@ def test_how_often_a_table_is_read(spark, medium_dir, both_routes, table, operat
     assert reads.value == passes * stored.count()
 
 
+def test_the_sales_of_a_hot_legal_key_are_split_between_tasks(spark, split_everything):
+    line = "concat(IF(id % 4 = 0, 'C', 'B'), ';7;', IF(id % 3 = 0, 0, id DIV 8), ';1;;', id, repeat(';', 20)) AS line"
+    lines = spark.range(60_000, numPartitions=8).selectExpr("id AS line_id", line)
+    tiny_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.shuffle.partitions": 40,
+    }
+    with session_settings(spark, tiny_tasks):
+        records = described_records(lines, ["line_id"])
+        assert len(records.toArrow()) == 45_000
+        assert "skew=true" in physical_plan(records)
+
+
 def test_a_small_release_reads_only_its_own_buckets_and_years(spark, small_dir, tmp_path, stored_plans):
     history = read_table(spark, small_dir, "sale_history")
     sales = MergedSales(spark, f"{tmp_path}/sales")
