@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.scaling.components import component_roots
-from deedflow.scaling.joins import fits_broadcast, lookup_join
+from deedflow.scaling.joins import fits_broadcast, salted_join
 from deedflow.sources.storage import scratch_table
 
 KEY = ("id", "version")
@@ -66,7 +66,7 @@ def with_findings(
 
 def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Add the ``root`` of each row's ``node``, given the result of :func:`component_roots`."""
-    joined = lookup_join(rows, roots, ["node"], "left", spread_by=rows.columns)
+    joined = salted_join(rows, roots, ["node"], "left", spread_by=rows.columns)
     return joined.withColumn("root", F.coalesce("root", "node"))
 
 
@@ -75,7 +75,7 @@ def with_leaders(members: DataFrame, links: DataFrame) -> DataFrame:
     rooted = scratch_table(with_roots(members, component_roots(links)), "rooted")
     groups = rooted.groupBy("root").agg(F.min(F.struct(*KEY)).alias("leader"), F.count("*").alias("members"))
     leaders = scratch_table(groups.where("members > 1").drop("members"), "leaders")
-    led = lookup_join(rooted, leaders, ["root"], "left", spread_by=KEY)
+    led = salted_join(rooted, leaders, ["root"], "left", spread_by=KEY)
     return led.withColumn("leader", F.coalesce("leader", F.struct(*KEY))).drop("node", "root")
 
 

@@ -23,7 +23,7 @@ from deedflow.llm.documents import KEY, group_columns, key_of, unused_name, with
 from deedflow.llm.minhash import SKETCH_SCHEMA, MinHash, least_differences
 from deedflow.llm.words import in_blocks, portions, run_starts, spread
 from deedflow.scaling.components import component_roots
-from deedflow.scaling.joins import lookup_join
+from deedflow.scaling.joins import lookup_join, salted_join
 from deedflow.sources.storage import scratch_result, scratch_table
 
 TILE_SHINGLES = 1_000_000
@@ -49,28 +49,23 @@ def find_near_duplicates(
     def results(found: Column) -> dict[str, Column]:
         return {"n_shingles": F.zeroifnull(found["size"]), **group_columns(found, "doc_id")}
 
-    return with_findings(docs, key_of(), _groups(docs, minhash, tile_shingles), results)
+    return with_findings(docs, key_of(), _groups(docs, minhash, tile_shingles), results, sparse=False)
 
 
 def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, with their own columns. Of identical rows with words, one."""
-    groups = _groups(docs, minhash, tile_shingles)
+    groups = _groups(docs, minhash, tile_shingles).withColumn("leads", F.col("leader") == F.struct(*KEY))
+    exceptions = groups.selectExpr(*KEY, "IF(leads, rows, 0) AS kept_rows").where("kept_rows <> 1")
     name = unused_name(docs, "_kept_rows")
-    marked = with_findings(
-        docs, key_of(), groups, lambda found: {name: F.when(group_columns(found, "doc_id")["kept"], _rows_in(found))}
-    )
-    kept = marked.where(F.col(name) == 1)
-    if not groups.where("rows > 1").isEmpty():
+    marked = with_findings(docs, key_of(), exceptions, lambda found: {name: found["kept_rows"]})
+    kept = marked.where(F.isnull(name))
+    if not exceptions.where("kept_rows > 1").isEmpty():
         kept = kept.unionByName(marked.where(F.col(name) > 1).dropDuplicates(["doc_id", "text"]))
     return kept.drop(name)
 
 
-def _rows_in(found: Column) -> Column:
-    return F.coalesce(found["rows"], F.lit(1))
-
-
 def _groups(docs: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
     """Per document with words: its ``KEY``, ``size``, number of identical ``rows`` and ``leader``."""
     texts = docs.select(*key_of(), "text")
@@ -85,7 +80,7 @@ def _groups(docs: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
         distinct = sketches.dropDuplicates(["digest"])
         nodes = scratch_table(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
         documents = sketches.groupBy(*KEY, "size", "digest").agg(F.count("*").alias("rows"))
-        members = lookup_join(documents, nodes.select("digest", "node"), ["digest"], "inner", spread_by=KEY)
+        members = salted_join(documents, nodes.select("digest", "node"), ["digest"], "inner", spread_by=KEY)
         return with_leaders(members.drop("digest"), _links(nodes, texts, minhash, tile_shingles))
 
     return scratch_result(docs.sparkSession, "near-duplicates", groups)
