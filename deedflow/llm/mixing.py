@@ -53,7 +53,7 @@ def plan_mix(
     """
     plan = _stored_plan(docs, schedules, budget_ratio, max_epochs, seed)
     results = ("size", "source_size", "target", "positions")
-    return with_findings(docs, _row_key(), plan, lambda found: {name: found[name] for name in results})
+    return with_findings(docs, _row_key(), plan, lambda found: {name: found[name] for name in results}, sparse=False)
 
 
 def mix_in_training_order(
