@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.general import let
 from deedflow.llm.documents import KEY, key_of, with_findings
 from deedflow.llm.words import RabinKarp, Words, in_blocks, lists_of, mix, offsets_of, spread
-from deedflow.scaling.joins import lookup_join, with_key_figures
+from deedflow.scaling.joins import lookup_join, salted_join
 from deedflow.sources.storage import scratch_result, scratch_table
 
 MIN_DOCUMENTS = 10
@@ -118,13 +118,13 @@ def _templates(lines: DataFrame, leading_tokens: int, min_similarity: float) ->
     """
     shapes = lines.groupBy("leaf", "shape", "fields").count()
     fields = shapes.select("leaf", "shape", "count", F.posexplode_outer("fields").alias("place", "value"))
-    supported = with_key_figures(
-        scratch_table(fields, "fields"), ["leaf", "place", "value"], {"support": F.sum("count")}, spread_by=["shape"]
-    )
+    fields, field = scratch_table(fields, "fields"), ["leaf", "place", "value"]
+    supports = scratch_table(fields.groupBy(*field).agg(F.sum("count").alias("support")), "supports")
+    supported = salted_join(fields, supports, field, "inner", spread_by=["shape"], match_nulls=True)
     best_first = F.sort_array(F.collect_list(F.struct("support", "place", "value")), asc=False)
     needed = F.ceil(F.round((F.size("fields") + leading_tokens) * min_similarity, 9)) - leading_tokens
     floor = F.get("fields", F.greatest(needed, F.lit(1)).cast("int") - 1)["support"]
-    constants = F.filter("fields", lambda field: field["support"] * 2 > floor)
+    constants = F.filter("fields", lambda entry: entry["support"] * 2 > floor)
     return (
         supported.groupBy("leaf", "shape")
         .agg(best_first.alias("fields"))
