@@ -61,7 +61,8 @@ def find_similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, til
         n_links = F.zeroifnull(found["links"]) + F.zeroifnull(found["copies"] - 1)
         return {"n_links": n_links, **group_columns(found, "vec_id")}
 
-    return with_findings(vectors, key, scratch_result(vectors.sparkSession, "similar-vectors", findings), results)
+    stored = scratch_result(vectors.sparkSession, "similar-vectors", findings)
+    return with_findings(vectors, key, stored, results, sparse=False)
 
 
 def _scaled(embeddings: pa.Array) -> np.ndarray:
