@@ -17,8 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedflow.llm.batches import map_blocks
 from deedflow.llm.documents import KEY, key_of, unused_name, with_findings
-from deedflow.llm.words import ALPHANUMERIC, RabinKarp, Words, in_blocks, lists_of, spread, text_blocks
+from deedflow.llm.words import ALPHANUMERIC, RabinKarp, Words, lists_of, spread, text_blocks
 from deedflow.scaling.joins import lookup_join
 from deedflow.sources.storage import scratch_result, scratch_table
 
@@ -106,20 +107,19 @@ def _word_lists(words: Words, starts: np.ndarray, stops: np.ndarray) -> pa.Array
 def _item_windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
     """One row per window of each item, with its words, its shingles in order, and a digest that names it."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
-            words = _words(block["text"])
-            item, starts, stops = words.windows(window_words, keep_short=True)
-            widths = np.minimum(stops - starts, shingle_words)
-            counts = stops - starts - widths + 1
-            window, offset = spread(counts)
-            shingles = RabinKarp(words.hashes()).of(starts[window] + offset, (starts + widths)[window] + offset)
-            lists = {"words": _word_lists(words, starts, stops), "shingles": lists_of(shingles, counts)}
-            yield pa.record_batch({"item_id": block["item_id"].take(item), **lists, "width": widths})
+    def cut(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words = _words(block["text"])
+        item, starts, stops = words.windows(window_words, keep_short=True)
+        widths = np.minimum(stops - starts, shingle_words)
+        counts = stops - starts - widths + 1
+        window, offset = spread(counts)
+        shingles = RabinKarp(words.hashes()).of(starts[window] + offset, (starts + widths)[window] + offset)
+        lists = {"words": _word_lists(words, starts, stops), "shingles": lists_of(shingles, counts)}
+        yield pa.record_batch({"item_id": block["item_id"].take(item), **lists, "width": widths})
 
     items = benchmark.select("item_id", "text")
     schema = f"item_id {items.dtypes[0][1]}, words array<string>, shingles array<bigint>, width bigint"
-    return items.mapInArrow(cut, schema).withColumn("window", F.unhex(F.sha2(F.array_join("words", " "), 256)))
+    return map_blocks(items, cut, schema).withColumn("window", F.unhex(F.sha2(F.array_join("words", " "), 256)))
 
 
 def _bit_table(shingles: DataFrame) -> Broadcast:
@@ -145,12 +145,11 @@ def _passing_shingles(words: Words, widths: Sequence[int], table: np.ndarray) ->
 def _frequencies(texts: DataFrame, widths: Sequence[int], table: Broadcast) -> DataFrame:
     """How often each shingle of the bit table occurs in all documents."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
-            for *_, shingles in _passing_shingles(_words(block["text"]), widths, table.value):
-                yield pa.record_batch(list(np.unique_counts(shingles)), ["shingle", "frequency"])
+    def count(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for *_, shingles in _passing_shingles(_words(block["text"]), widths, table.value):
+            yield pa.record_batch(list(np.unique_counts(shingles)), ["shingle", "frequency"])
 
-    counts = texts.select("text").mapInArrow(count, "shingle bigint, frequency bigint")
+    counts = map_blocks(texts.select("text"), count, "shingle bigint, frequency bigint")
     return counts.groupBy("shingle").agg(F.sum("frequency").alias("frequency"))
 
 
@@ -170,25 +169,24 @@ def _prefixes(texts: DataFrame, windows: DataFrame, widths: Sequence[int]) -> Da
 def _probes(texts: DataFrame, widths: Sequence[int], table: Broadcast, window_words: int) -> DataFrame:
     """The documents' shingles that may be in a prefix, each with the words ``nearby``, of which ``lead`` precede it."""
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
-            words = _words(block["text"])
-            for width, (text, starts, shingles) in zip(widths, _passing_shingles(words, widths, table.value)):
-                position = starts - words.first[text]
-                lead = np.minimum(position, window_words - width)
-                stops = np.minimum(starts + window_words, words.first[text + 1])
-                yield pa.record_batch(
-                    {name: block[name].take(text) for name in KEY}
-                    | {
-                        "shingle": shingles,
-                        "position": position.astype(np.int32),
-                        "n_words": words.counts[text].astype(np.int32),
-                        "nearby": _word_lists(words, starts - lead, stops),
-                        "lead": lead.astype(np.int32),
-                    }
-                )
-
-    return texts.mapInArrow(probe, _PROBE_SCHEMA)
+    def probe(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words = _words(block["text"])
+        for width, (text, starts, shingles) in zip(widths, _passing_shingles(words, widths, table.value)):
+            position = starts - words.first[text]
+            lead = np.minimum(position, window_words - width)
+            stops = np.minimum(starts + window_words, words.first[text + 1])
+            yield pa.record_batch(
+                {name: block[name].take(text) for name in KEY}
+                | {
+                    "shingle": shingles,
+                    "position": position.astype(np.int32),
+                    "n_words": words.counts[text].astype(np.int32),
+                    "nearby": _word_lists(words, starts - lead, stops),
+                    "lead": lead.astype(np.int32),
+                }
+            )
+
+    return map_blocks(texts, probe, _PROBE_SCHEMA)
 
 
 def _occurrences(texts: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:

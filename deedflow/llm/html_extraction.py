@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from deedflow.functions.general import clamp, let, number_for
+from deedflow.llm.batches import prefer_small_batches
 from deedflow.llm.documents import unused_name
 from deedflow.llm.html_blocks import AWAY, BLOCK_SCHEMA, BOILERPLATE, CONTENT, NEAR, OUTSIDE, page_blocks
 from deedflow.llm.min_cut import source_side
@@ -51,6 +52,7 @@ def extract_main_text(pages: DataFrame, smoothness: float = SMOOTHNESS) -> DataF
     Every row is kept, repeated or not, with its other columns; one named ``text`` is replaced. Pages of any length are
     read whole, and an empty table gives an empty result.
     """
+    prefer_small_batches(pages.sparkSession)
     name = unused_name(pages, "_blocks")
     blocks = F.col(name)
     parsed = scratch_table(pages.withColumn(name, _blocks_of(F.col("html"))).drop("html"), "blocks")

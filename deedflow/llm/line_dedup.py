@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.general import let
+from deedflow.llm.batches import map_blocks
 from deedflow.llm.documents import KEY, key_of, with_findings
-from deedflow.llm.words import RabinKarp, Words, in_blocks, lists_of, mix, offsets_of, spread
+from deedflow.llm.words import RabinKarp, Words, lists_of, mix, offsets_of, spread
 from deedflow.scaling.joins import lookup_join, salted_join
 from deedflow.sources.storage import scratch_result, scratch_table
 
@@ -49,11 +50,11 @@ def drop_template_lines(
     within a document count once. The package's rules cover null and shared ids, other columns and empty tables.
     """
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_parsed_lines(block, leading_tokens, fields_per_line) for block in in_blocks(batches))
+    def parse(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield _parsed_lines(block, leading_tokens, fields_per_line)
 
     def dropped() -> DataFrame:
-        lines = scratch_table(docs.select(*key_of(), "text").mapInArrow(parse, _LINE_SCHEMA), "lines")
+        lines = scratch_table(map_blocks(docs.select(*key_of(), "text"), parse, _LINE_SCHEMA), "lines")
         leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
         crowded = lookup_join(lines, scratch_table(leaves, "leaves"), ["leaf"], "left_semi", spread_by=KEY)
         crowded = scratch_table(crowded, "crowded")

@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.llm.batches import map_blocks
 from deedflow.llm.documents import KEY, group_columns, key_of, unused_name, with_findings, with_leaders, with_roots
 from deedflow.llm.minhash import SKETCH_SCHEMA, MinHash, least_differences
-from deedflow.llm.words import in_blocks, portions, run_starts, spread
+from deedflow.llm.words import portions, run_starts, spread
 from deedflow.scaling.components import component_roots
 from deedflow.scaling.joins import lookup_join, salted_join
 from deedflow.sources.storage import scratch_result, scratch_table
@@ -70,13 +71,12 @@ def _groups(docs: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
     """Per document with words: its ``KEY``, ``size``, number of identical ``rows`` and ``leader``."""
     texts = docs.select(*key_of(), "text")
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
-            rows, columns = minhash.sketches(block["text"])
-            yield pa.record_batch({name: block[name].take(rows) for name in KEY} | columns)
+    def sketch(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        rows, columns = minhash.sketches(block["text"])
+        yield pa.record_batch({name: block[name].take(rows) for name in KEY} | columns)
 
     def groups() -> DataFrame:
-        sketches = scratch_table(texts.mapInArrow(sketch, f"id bigint, version bigint, {SKETCH_SCHEMA}"), "sketches")
+        sketches = scratch_table(map_blocks(texts, sketch, f"id bigint, version bigint, {SKETCH_SCHEMA}"), "sketches")
         distinct = sketches.dropDuplicates(["digest"])
         nodes = scratch_table(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
         documents = sketches.groupBy(*KEY, "size", "digest").agg(F.count("*").alias("rows"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from deedflow.llm.batches import prefer_small_batches
 from deedflow.llm.boosting import LEVELS, BoostedTrees, logistic, platt_scaling, threshold_for_precision
 from deedflow.llm.documents import with_derived
 from deedflow.llm.pii_candidates import KINDS, WORTH_READING, Span, candidates, features, rule_spans
@@ -78,6 +79,7 @@ def redact_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     Each row is read on its own and whole, whatever its id and other columns. A null or empty text is unchanged and has
     no spans, and an empty table gives an empty result.
     """
+    prefer_small_batches(docs.sparkSession)
     result_type = DataType.fromDDL(_RESULT_SCHEMA)
     arrow_type = to_arrow_type(result_type)
 

@@ -11,15 +11,17 @@ so the chance that a given window is removed by mistake stays near 2^-60 at any
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.llm.batches import map_blocks
 from deedflow.llm.documents import KEY, key_of, unused_name, with_findings
-from deedflow.llm.words import RabinKarp, Words, in_blocks, lists_of, mix, run_starts, text_blocks
+from deedflow.llm.words import RabinKarp, Words, lists_of, mix, run_starts, text_blocks
 from deedflow.sources.storage import scratch_table
 
 WINDOW_WORDS = 20
@@ -60,7 +62,7 @@ def remove_repeated_passages(
         return dealt.applyInArrow(lambda bucket: work(_unpacked(bucket)), schema)
 
     texts = versioned.select(*key, "text")
-    by_hash = texts.mapInArrow(lambda batches: _hashed_windows(batches, window_words, buckets), _PACKET_SCHEMA)
+    by_hash = map_blocks(texts, partial(_hashed_windows, window_words, buckets), _PACKET_SCHEMA, _BLOCK_BYTES)
     by_document = per_bucket(by_hash, lambda windows: _repeats(windows, buckets), _PACKET_SCHEMA)
     intervals = per_bucket(by_document, lambda repeats: _merged(repeats, window_words), _INTERVAL_SCHEMA)
     cut = F.arrow_udf(_cut_out, _CUT_SCHEMA)
@@ -80,22 +82,21 @@ def _with_sparse_version(docs: DataFrame, name: str) -> DataFrame:
     return with_findings(docs, [own_id], shared, lambda found: {name: F.when(found.isNotNull(), version).otherwise(0)})
 
 
-def _hashed_windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Hash all windows, and give one packet per block of documents and bucket."""
-    for block in in_blocks(batches, _BLOCK_BYTES):
-        words = Words(block["text"])
-        text, starts, stops = words.windows(width)
-        second_hash = RabinKarp(words.hashes(seed=1)).of(starts, stops).view(np.uint64)
-        windows = np.zeros(len(text), _WINDOW)
-        windows["hash"], windows["check"] = RabinKarp(words.hashes()).of(starts, stops), second_hash >> 48
-        windows["id"], windows["version"] = (block[name].to_numpy()[text] for name in KEY)
-        windows["start"] = starts - words.first[text]
-        bucket = (second_hash >> 16).astype(np.uint32) % buckets
-
-        later = _later_occurrences(windows)
-        windows[later] = _settled(windows.take(later))
-        bucket[later] = _document_buckets(windows.take(later), buckets)
-        yield from _packets(windows, bucket).to_batches()
+def _hashed_windows(width: int, buckets: int, block: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Hash all windows of a block of documents, and give one packet per bucket."""
+    words = Words(block["text"])
+    text, starts, stops = words.windows(width)
+    second_hash = RabinKarp(words.hashes(seed=1)).of(starts, stops).view(np.uint64)
+    windows = np.zeros(len(text), _WINDOW)
+    windows["hash"], windows["check"] = RabinKarp(words.hashes()).of(starts, stops), second_hash >> 48
+    windows["id"], windows["version"] = (block[name].to_numpy()[text] for name in KEY)
+    windows["start"] = starts - words.first[text]
+    bucket = (second_hash >> 16).astype(np.uint32) % buckets
+
+    later = _later_occurrences(windows)
+    windows[later] = _settled(windows.take(later))
+    bucket[later] = _document_buckets(windows.take(later), buckets)
+    return _packets(windows, bucket).to_batches()
 
 
 def _settled(windows: np.ndarray) -> np.ndarray:

@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.llm.words import ALPHANUMERIC, Words, in_blocks, run_starts
+from deedflow.llm.batches import map_blocks
+from deedflow.llm.words import ALPHANUMERIC, Words, run_starts
 
 # A term is a 64-bit hash whose lowest bit gives its form. Stems are the first bytes of a word, in several lengths.
 WORD, STEM = FORMS = (0, 1)
@@ -65,12 +66,11 @@ def telling_terms(examples: DataFrame, min_precision: float, min_evidence: float
     mean than under the overall one by ``min_evidence`` nats.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, _BLOCK_BYTES):
-            terms, rows = _occurrences(block["text"])
-            labelled = pa.table({"term": terms, "label": block["label"].take(rows)})
-            sums = labelled.group_by("term", use_threads=False).aggregate([("label", "count"), ("label", "sum")])
-            yield from sums.rename_columns(["term", "n", "yes"]).to_batches()
+    def count(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        terms, rows = _occurrences(block["text"])
+        labelled = pa.table({"term": terms, "label": block["label"].take(rows)})
+        sums = labelled.group_by("term", use_threads=False).aggregate([("label", "count"), ("label", "sum")])
+        yield from sums.rename_columns(["term", "n", "yes"]).to_batches()
 
     def surprise(share: Column, expected: float) -> Column:
         return F.zeroifnull(share * F.log(F.try_divide(share, F.lit(expected))))
@@ -79,8 +79,7 @@ def telling_terms(examples: DataFrame, min_precision: float, min_evidence: float
     precision = F.sum("yes") / F.sum("n")
     evidence = F.sum("n") * (surprise(precision, overall) + surprise(1 - precision, 1 - overall))
     strongest = (
-        examples.select("text", "label")
-        .mapInArrow(count, "term bigint, n bigint, yes double")
+        map_blocks(examples.select("text", "label"), count, "term bigint, n bigint, yes double", _BLOCK_BYTES)
         .groupBy("term")
         .agg(precision.alias("precision"), F.round(evidence, 6).alias("evidence"))
         .where((F.col("precision") >= max(min_precision, overall)) & (F.col("evidence") >= min_evidence))
@@ -94,12 +93,11 @@ def explaining_terms(texts: DataFrame, ranked: np.ndarray) -> np.ndarray:
     """Those of the ``ranked`` terms that are the strongest of their form in some text. The others only come along."""
     vocabulary, rank_of = Vocabulary(ranked), np.argsort(ranked)
 
-    def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
-            numbers, rows = vocabulary.find(block["text"])
-            best = np.full((len(block), len(FORMS)), len(ranked))
-            np.minimum.at(best, (rows, vocabulary.terms[numbers] % 2), rank_of[numbers])
-            yield pa.record_batch({"rank": np.unique(best[best < len(ranked)])})
+    def strongest(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        numbers, rows = vocabulary.find(block["text"])
+        best = np.full((len(block), len(FORMS)), len(ranked))
+        np.minimum.at(best, (rows, vocabulary.terms[numbers] % 2), rank_of[numbers])
+        yield pa.record_batch({"rank": np.unique(best[best < len(ranked)])})
 
-    ranks = texts.select("text").mapInArrow(strongest, "rank bigint").distinct().collect()
+    ranks = map_blocks(texts.select("text"), strongest, "rank bigint").distinct().collect()
     return ranked[sorted(rank for (rank,) in ranks)]
