@@ -6,9 +6,11 @@ would give. Yet no bucket is expanded into its pairs:
 1. Equal sets become one node.
 2. Each node is compared with the one node that most often heads its buckets. That alone connects a group of near
    copies of any size.
-3. A bucket that still holds several components is cut into cells of bounded size, in which the nodes outside its
-   largest component meet all its nodes. Parity bitmaps rule out most pairs for certain; only the nodes of the other
-   pairs fetch their texts, and a cell returns just the links that join components.
+3. A large bucket that still holds many components is usually one of texts that share only a passage. Counting their
+   shingles rules out, for certain, those with too many of their own to be like any other.
+4. What is left of each bucket is cut into cells of bounded size, in which the nodes outside its largest component meet
+   all its nodes. Parity bitmaps rule out most pairs, again for certain; only the nodes of the other pairs fetch their
+   texts, and a cell returns just the links that join components.
 """
 
 from collections.abc import Callable, Iterator
@@ -95,8 +97,12 @@ def _links(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_shingles:
     texts = scratch_table(fetched.select("node", "text").dropDuplicates(["node"]), "texts")
 
     roots = component_roots(_likeliest_links(entries, texts, minhash))
-    cells = _cells(with_roots(entries.drop("head"), roots), tile_shingles)
-    sketched = cells.join(nodes.select("node", "halves", "parity"), "node")
+    entries = with_roots(entries.drop("head"), roots)
+    grids = _grids(entries, tile_shingles)
+    if not (crowded := grids.where("height > 1")).isEmpty():
+        entries = scratch_table(_without_loners(entries, crowded, texts, minhash), "thinned")
+        grids = _grids(entries, tile_shingles)
+    sketched = _cells(entries, grids).join(nodes.select("node", "halves", "parity"), "node")
     undecided = _in_cells(sketched, partial(_rows_of_open_pairs, minhash), sketched.schema.toDDL())
     further = _in_cells(undecided.join(texts, "node"), partial(_joining_links, minhash), "node bigint, other bigint")
     return roots.withColumnRenamed("root", "other").unionByName(further)
@@ -139,10 +145,33 @@ def _likeliest_links(entries: DataFrame, texts: DataFrame, minhash: MinHash) ->
     return confirmed.select("node", "other")
 
 
-def _cells(entries: DataFrame, tile_shingles: int) -> DataFrame:
-    """The entries of the buckets with several components, repeated for each ``cell`` in which they take part.
+def _without_loners(entries: DataFrame, crowded: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Take out of the ``crowded`` buckets each node that shares too little with all their other nodes together."""
 
-    The nodes outside the ``main`` component are dealt to the rows of a grid, and all nodes to its columns.
+    def shingles_of(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sets = list(minhash.shingle_sets(block["text"]))
+        owners = np.repeat(block["node"].to_numpy(), [len(shingles) for shingles in sets])
+        yield pa.record_batch({"node": owners, "shingle": np.concatenate(sets).view(np.int64)})
+
+    marked = lookup_join(entries, crowded.select("bucket", "height"), ["bucket"], "left", spread_by=["node"])
+    crowd = texts.join(marked.where("height IS NOT NULL").select("node").distinct(), "node")
+    unshared = (
+        map_blocks(crowd, shingles_of, "node bigint, shingle bigint")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
+        .where("owners = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("unshared"))
+    )
+    judged = salted_join(marked, scratch_table(unshared, "unshared"), ["node"], "left", spread_by=["bucket"])
+    may_link = 100 * (F.col("size") - F.zeroifnull("unshared")) >= minhash.min_percent * F.col("size")
+    return judged.where(F.isnull("height") | may_link).select(*entries.columns)
+
+
+def _grids(entries: DataFrame, tile_shingles: int) -> DataFrame:
+    """For each bucket with several components, the largest of them and the size of the bucket's grid of cells.
+
+    The nodes outside that component are dealt to the rows of the grid, and all nodes to its columns.
     """
     components = entries.groupBy("bucket", "root").agg(F.sum(F.col("size") + _NODE_WEIGHT).alias("weight"))
     grids = components.groupBy("bucket").agg(
@@ -150,12 +179,17 @@ def _cells(entries: DataFrame, tile_shingles: int) -> DataFrame:
         F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("height"),
         F.ceil(F.sum("weight") / tile_shingles).alias("width"),
     )
+    return scratch_table(grids.where("height > 0"), "grids")
+
+
+def _cells(entries: DataFrame, grids: DataFrame) -> DataFrame:
+    """The entries of the buckets that have a grid, repeated for each ``cell`` in which they take part."""
     cells = """explode(array_union(
         sequence(own_column, height * width - 1, width),
         IF(main, array(), sequence(own_row * width, (own_row + 1) * width - 1))
     ))"""
     return (
-        lookup_join(entries, scratch_table(grids.where("height > 0"), "grids"), ["bucket"], "inner", spread_by=["node"])
+        lookup_join(entries, grids, ["bucket"], "inner", spread_by=["node"])
         .selectExpr(
             "*",
             "root = main_root AS main",

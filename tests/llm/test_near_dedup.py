@@ -37,6 +37,13 @@ def test_groups_around_the_threshold_in_small_cells_with_lost_tasks(spark, split
     assert_same_rows(found.drop("text"), [(doc_id, *group) for doc_id, group in wanted.items()])
 
 
+def test_near_copies_are_found_among_many_texts_that_share_a_passage(spark):
+    texts = [f"{prose('passage', 100)} {prose(seed, 10 + seed % 40)}" for seed in range(300)]
+    texts += [f"{text} again" for text in texts[::7]]
+    found = find_near_duplicates(documents_of(spark, texts), tile_shingles=10_000).drop("text")
+    assert_same_rows(found, [(doc_id, *group) for doc_id, group in near_copy_groups(dict(enumerate(texts)), 5).items()])
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     one, two, three = (prose(seed, 80) for seed in range(3))
     rows = [(None, one), (5, one), (5, one), (6, f"{one} more"), (6, two), (None, three), (8, None), (9, "")]
