@@ -158,15 +158,15 @@ def fit_toxicity(
     with ScratchFolder(spark, "toxicity"):
         known = (empty_table(spark, "doc_id bigint, toxic int") if labels is None else labels).select("doc_id", "toxic")
         known = known.dropna().groupBy("doc_id").agg(F.max(F.col("toxic").cast("double")).alias("label"))
-        texts = docs.select("doc_id", _readable_text())
-        texts = lookup_join(texts, scratch_table(known, "labels"), ["doc_id"], "left", spread_by=["text"])
+        texts, known = docs.select("doc_id", _readable_text()), scratch_table(known, "labels")
 
         given = {name: Lexicon(Vocabulary.of_words(words).terms) for name, words in lexicons.items()}
-        voters = Voters(given | _learned_lexicons(texts.dropna(subset=["label"]), max_terms), patterns)
-        label_model, posteriors, row_count = _fit_label_model(texts, voters)
+        voters = Voters(given | _learned_lexicons(texts, known, max_terms), patterns)
+        votes = texts.select("doc_id", voters.votes_on(F.col("text")).alias("votes"))
+        label_model, posteriors, row_count = _fit_label_model(_with_labels(votes, known, "left"), voters)
 
         drawn = F.xxhash64("text") / 2.0**64 + 0.5 <= max_training_rows / max(row_count, 1)
-        sample = texts.where(drawn).groupBy("text").agg(F.max("label").alias("label"))
+        sample = _with_labels(texts.where(drawn), known, "left").groupBy("text").agg(F.max("label").alias("label"))
         posterior = F.coalesce("label", number_for(voters.votes_on(F.col("text")), posteriors))
         examples = scratch_table(sample.withColumn("label", posterior), "examples")
         terms = telling_terms(examples, _MIN_PRECISION, _MIN_FEATURE_EVIDENCE, max_terms)
@@ -203,19 +203,23 @@ def _score(model: ToxicityModel) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def _learned_lexicons(labelled: DataFrame, max_terms: int) -> dict[str, Lexicon]:
+def _with_labels(rows: DataFrame, known: DataFrame, how: str = "inner") -> DataFrame:
+    return lookup_join(rows, known, ["doc_id"], how, spread_by=rows.columns)
+
+
+def _learned_lexicons(texts: DataFrame, known: DataFrame, max_terms: int) -> dict[str, Lexicon]:
     """Voters for the words and for the stems that best explain the toxic documents."""
-    ranked = telling_terms(labelled, _MIN_PRECISION, _MIN_LEXICON_EVIDENCE, max_terms)
-    terms = explaining_terms(labelled.where("label = 1"), ranked)
+    ranked = telling_terms(_with_labels(texts, known), _MIN_PRECISION, _MIN_LEXICON_EVIDENCE, max_terms)
+    terms = explaining_terms(_with_labels(texts, known.where("label = 1")), ranked)
     words, stems = (terms[terms % 2 == form] for form in (WORD, STEM))
     by_hits = {f"learned stems, {hits} or more": Lexicon(stems, hits) for hits in range(1, _TELLING_HITS + 1)}
     return {"learned words": Lexicon(words), **by_hits}
 
 
-def _fit_label_model(texts: DataFrame, voters: Voters) -> tuple[LabelModel, dict[int, float], int]:
+def _fit_label_model(rows: DataFrame, voters: Voters) -> tuple[LabelModel, dict[int, float], int]:
     """The label model, its posterior for each combination of votes that occurs, and the number of rows."""
-    tally = texts.select(voters.votes_on(F.col("text")).alias("votes"), "label").groupBy("votes", "label").count()
-    votes, labels, counts = (column.to_numpy() for column in tally.toArrow().sort_by("votes").columns)
+    tally = rows.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    votes, labels, counts = (column.to_numpy() for column in tally.columns)
     matrix = voters.as_matrix(votes)
     first_guess = np.where(matrix[:, : voters.lexicon_count].any(axis=1), 0.95, 0.01)
     model = LabelModel.fit(matrix, counts, labels, first_guess, _LEXICON_TRUST)
