@@ -36,8 +36,8 @@ _PRIOR_ODDS = {
     "ending": (-0.5, 0.5, 0.5),
 }
 _PRIOR_BLOCKS = 200
-# The features are far from independent, so neither one of them nor their sum is trusted beyond these log-odds.
-_MAX_FEATURE_ODDS, _MAX_SHAPE_ODDS = 2.5, 3.0
+# The features are far from independent, so each stays within the range of its prior, and their sum within this.
+_MAX_SHAPE_ODDS = 3.0
 _UNITS_PER_NAT = 100
 
 
@@ -75,7 +75,7 @@ def fit_shape_odds(blocks: DataFrame) -> dict[str, np.ndarray]:
     odds = {}
     for (name, prior), seen in zip(_PRIOR_ODDS.items(), counts):
         if_boilerplate, if_content = (seen + 1) / (seen + 1).sum(axis=1, keepdims=True)
-        learned = np.log(if_content / if_boilerplate).clip(-_MAX_FEATURE_ODDS, _MAX_FEATURE_ODDS)
+        learned = np.log(if_content / if_boilerplate).clip(min(prior), max(prior))
         support = np.minimum(seen.sum(axis=0), seen.sum(axis=1).min())
         odds[name] = prior + (learned - prior) * support / (support + _PRIOR_BLOCKS)
     return odds
