@@ -20,7 +20,7 @@ _GROUP = ["locality", "month_end"]
 _GROUP_SCHEMA = "locality string, month_end date"
 _PRICES_SCHEMA = f"{_GROUP_SCHEMA}, purchase_price double, repeats bigint"
 _FIGURES_SCHEMA = f"{_GROUP_SCHEMA}, n_sales bigint, median_price double, n_before bigint, median_before double"
-_YEAR = "year(month_end)"
+_YEAR, _DECADE = "year(month_end)", "int(floor(year(month_end), -1))"
 
 
 def _pending(source: BatchTable, target: BatchTable) -> list[int]:
@@ -36,15 +36,16 @@ def _net_tallies(tallies: DataFrame) -> DataFrame:
 class MonthlyMarket:
     """``n_sales`` and ``median_price`` per locality and month, in which a missing price counts as 0.
 
-    Beside the figures lies a log of how often each price entered or left each month. Both have a folder per year, so a
-    refresh reads only the years that gained or lost a sale, recomputes only those months, and stores only the figures
-    that moved. Each step is filed under the number of the newest batch of sales that it covers.
+    Beside the figures lies a log of how often each price entered or left each month. The log has a folder per year and
+    the far smaller figures one per decade. So a refresh reads only the periods that gained or lost a sale, recomputes
+    only those months, and stores only the figures that moved. Each step is filed under the number of the newest batch
+    of sales that it covers.
     """
 
     def __init__(self, spark: SparkSession, path: str, sales: MergedSales) -> None:
         self._spark, self._sales = spark, sales.table
         self._prices = BatchTable(spark, f"{path}/prices", _PRICES_SCHEMA, _YEAR)
-        self._figures = RevisedTable(spark, f"{path}/figures", _FIGURES_SCHEMA, _GROUP_SCHEMA, _YEAR)
+        self._figures = RevisedTable(spark, f"{path}/figures", _FIGURES_SCHEMA, _GROUP_SCHEMA, _DECADE)
 
     def refresh(self) -> None:
         """Bring the figures up to date with the sales; without new batches of sales this does nothing."""
@@ -57,26 +58,31 @@ class MonthlyMarket:
     def _price_changes(self, batches: Sequence[int]) -> DataFrame:
         """The prices of the sales that the batches added, less those of the sales that they replaced."""
         added = self._sales.log.read(batches)
-        replacing = added.where("replaces IS NOT NULL")
-        nearby = self._sales.versions(before=batches[0]).unionByName(added.drop("replaces"))
-        nearby = nearby.where(self._sales.log.parts_of(replacing)).withColumn("replaces", self._sales.address())
-        withdrawn = lookup_join(nearby, replacing.select("replaces"), ["replaces"], "left_semi", spread_by=["row_id"])
-        changes = added.withColumn("repeats", F.lit(1)).unionByName(withdrawn.withColumn("repeats", F.lit(-1)))
+        changes = added.withColumn("repeats", F.lit(1))
+        if self._sales.log.batches(before=batches[-1]):
+            changes = changes.unionByName(self._replaced_by(added, batches[0]).withColumn("repeats", F.lit(-1)))
         return _net_tallies(fill_missing(changes).select("locality", month_end(), "purchase_price", "repeats").dropna())
 
+    def _replaced_by(self, added: DataFrame, first_batch: int) -> DataFrame:
+        replacing = added.where("replaces IS NOT NULL")
+        stored = self._sales.versions(before=first_batch).unionByName(added.drop("replaces"))
+        nearby = stored.where(self._sales.log.parts_of(replacing)).withColumn("replaces", self._sales.address())
+        return lookup_join(nearby, replacing.select("replaces"), ["replaces"], "left_semi", spread_by=["row_id"])
+
     def _moved_figures(self, batches: Sequence[int]) -> DataFrame:
         if not self._figures.log.batches():
             figures = tallied_medians(_net_tallies(self._prices.read()), _GROUP)
             return figures.selectExpr("*", "0L AS n_before", "double(NULL) AS median_before")
 
         touched = scratch_table(self._prices.read(batches).select(*_GROUP).distinct(), "touched")
-        years = self._prices.parts_of(touched)
 
-        def of_touched_months(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows.where(years), touched, _GROUP, "left_semi", spread_by=rows.columns)
+        def of_touched_months(rows: DataFrame, table: BatchTable) -> DataFrame:
+            nearby = rows.where(table.parts_of(touched))
+            return lookup_join(nearby, touched, _GROUP, "left_semi", spread_by=rows.columns)
 
-        after = tallied_medians(_net_tallies(of_touched_months(self._prices.read())), _GROUP)
-        before = latest_rows(of_touched_months(self._figures.versions()), _GROUP, ["batch"]).select(
+        after = tallied_medians(_net_tallies(of_touched_months(self._prices.read(), self._prices)), _GROUP)
+        stored = of_touched_months(self._figures.versions(), self._figures.log)
+        before = latest_rows(stored, _GROUP, ["batch"]).select(
             *_GROUP,
             F.col("n_sales").alias("n_before"),
             F.col("median_price").alias("median_before"),

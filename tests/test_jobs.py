@@ -11,7 +11,7 @@ from deedflow.cli import main
 from deedflow.operators.search import Search
 from deedflow.plans import incremental
 from deedflow.plans import refresh as refresh_job
-from deedflow.plans.area_report import report_area, report_export
+from deedflow.plans.area_report import report_area, report_export, report_latest_snapshot
 from deedflow.plans.extraction import Extraction
 from deedflow.plans.merged_sales import MergedSales, split_releases
 from deedflow.plans.monthly_market import MonthlyMarket
@@ -19,8 +19,8 @@ from deedflow.plans.staging import stage_releases
 from deedflow.queries.presets import DATE_RULES, RUN_DATE
 from deedflow.queries.stored import UPSERT_WEEKLY_FEED_SQL, locality_months_sql
 from deedflow.queries.streams import STREAM_OUTLIER_ALERTS_SQL
-from deedflow.sources.sales_csv import read_sales_csv, write_export_lines
-from deedflow.sources.snapshots import read_latest_snapshot, snapshot_dates
+from deedflow.sources.sales_csv import load_export, read_sales_csv, write_export_lines
+from deedflow.sources.snapshots import publish_snapshot, read_latest_snapshot, snapshot_dates
 from deedflow.sources.tables import read_table
 from tests.support import Stop, assert_same_rows, column, duckdb_over, files_of, lost_once, sales_of, stop, zip_of
 
@@ -93,7 +93,7 @@ def test_a_stopped_extraction_is_not_mistaken_for_a_finished_one(spark, tmp_path
         extraction.sales()
 
 
-def test_no_view_depends_on_how_the_export_is_divided(spark, awkward_dir, tmp_path):
+def test_no_view_depends_on_how_the_sales_are_stored(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "export_lines")
 
     def report(parts):
@@ -101,6 +101,8 @@ def test_no_view_depends_on_how_the_export_is_divided(spark, awkward_dir, tmp_pa
         return report_export(spark, f"{tmp_path}/csv{parts}", f"{tmp_path}/report{parts}", Search(), RUN_DATE)
 
     whole, *divided = map(report, (1, 3, 8))
+    publish_snapshot(load_export(spark, f"{tmp_path}/csv3").sales.repartition(5), f"{tmp_path}/snapshots", RUN_DATE)
+    divided.append(report_latest_snapshot(spark, f"{tmp_path}/snapshots", f"{tmp_path}/published", Search(), RUN_DATE))
     assert len(set(column(whole["sales"], "sale_id"))) == whole["counts"].first().n_kept
     for views in divided:
         for name in views.keys() - {"malformed_lines"}:
