@@ -96,7 +96,8 @@ def _links(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_shingles:
     fetched = lookup_join(texts, wanted, KEY, "inner", spread_by=KEY)
     texts = scratch_table(fetched.select("node", "text").dropDuplicates(["node"]), "texts")
 
-    roots = component_roots(_likeliest_links(entries, texts, minhash))
+    # Links are stored before they are contracted, or a task would need two Python workers at once.
+    roots = component_roots(scratch_table(_likeliest_links(entries, texts, minhash), "first-links"))
     entries = with_roots(entries.drop("head"), roots)
     grids = _grids(entries, tile_shingles)
     if not (crowded := grids.where("height > 1")).isEmpty():
@@ -105,7 +106,7 @@ def _links(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_shingles:
     sketched = _cells(entries, grids).join(nodes.select("node", "halves", "parity"), "node")
     undecided = _in_cells(sketched, partial(_rows_of_open_pairs, minhash), sketched.schema.toDDL())
     further = _in_cells(undecided.join(texts, "node"), partial(_joining_links, minhash), "node bigint, other bigint")
-    return roots.withColumnRenamed("root", "other").unionByName(further)
+    return roots.withColumnRenamed("root", "other").unionByName(scratch_table(further, "further-links"))
 
 
 def _shared_buckets(nodes: DataFrame, half_keys: int) -> DataFrame:
