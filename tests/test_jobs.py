@@ -105,7 +105,7 @@ def test_no_view_depends_on_how_the_sales_are_stored(spark, awkward_dir, tmp_pat
     divided.append(report_latest_snapshot(spark, f"{tmp_path}/snapshots", f"{tmp_path}/published", Search(), RUN_DATE))
     assert len(set(column(whole["sales"], "sale_id"))) == whole["counts"].first().n_kept
     for views in divided:
-        for name in views.keys() - {"malformed_lines"}:
+        for name in whole.keys() - {"malformed_lines"}:
             assert_same_rows(views[name], whole[name])
 
 
