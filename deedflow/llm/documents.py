@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.llm.sieve import sift
 from deedflow.scaling.components import component_roots
 from deedflow.scaling.joins import fits_broadcast, salted_join
 from deedflow.sources.storage import scratch_table
@@ -50,17 +51,22 @@ def with_findings(
     """Add ``columns``, made from the row's entry in the stored table ``findings``, or from null if it has none.
 
     The first columns of ``findings`` match the expressions in ``key``. If it is ``sparse``, with entries only for the
-    exceptional rows, and is measured to be small, it is broadcast and the rows stay where they are.
+    exceptional rows, the other rows stay where they are: it is broadcast if it is measured to be small, and else the
+    rows are sifted by its keys before they are shuffled.
     """
     name = unused_name(rows, "_found")
     found = F.col(name)
     entries = findings.select(F.struct(*findings.columns).alias(name))
     own = {unused_name(rows, f"_{field}"): field for field in findings.columns[: len(key)]}
-    joined = rows.withColumns(dict(zip(own, key))).join(
-        F.broadcast(entries) if sparse and fits_broadcast(findings) else entries,
-        [F.col(column).eqNullSafe(found[field]) for column, field in own.items()],
-        "left",
-    )
+    keyed = rows.withColumns(dict(zip(own, key)))
+    same_key = [F.col(column).eqNullSafe(found[field]) for column, field in own.items()]
+    if not sparse:
+        joined = keyed.join(entries, same_key, "left")
+    elif fits_broadcast(findings):
+        joined = keyed.join(F.broadcast(entries), same_key, "left")
+    else:
+        likely, others = sift(keyed, list(own), findings.select(*own.values()))
+        joined = likely.join(entries, same_key, "left").union(others.withColumn(name, F.lit(None)))
     return joined.withColumns(dict(columns(found))).drop(name, *own)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.llm.documents import KEY, key_of, unused_name, with_findings
-from deedflow.scaling.joins import lookup_join
+from deedflow.scaling.joins import fits_broadcast, lookup_join
 from deedflow.scaling.totals import running_totals
 from deedflow.sources.storage import scratch_result, scratch_table
 
@@ -67,7 +67,7 @@ def mix_in_training_order(
 
     The sort is by ranges, so the files of the written table can be read one after another. Ties go to the smaller id.
     """
-    plan = _stored_plan(docs, schedules, budget_ratio, max_epochs, seed)
+    plan = _stored_plan(docs, schedules, budget_ratio, max_epochs, seed).select(*KEY, "source", "positions")
     turn = unused_name(docs, "_turn")
 
     def numbered(position: Column, epoch: Column) -> Column:
@@ -76,7 +76,7 @@ def mix_in_training_order(
     def turns(found: Column) -> dict[str, Column]:
         return {turn: F.explode(F.transform(found["positions"], numbered))}
 
-    taken = with_findings(docs, _row_key(), plan.select(*KEY, "source", "positions"), turns)
+    taken = with_findings(docs, _row_key(), F.broadcast(plan) if fits_broadcast(plan) else plan, turns, sparse=False)
     placed = taken.withColumns({name: F.col(turn)[name] for name in ("epoch", "position")}).drop(turn)
     return placed.orderBy("position", F.asc_nulls_last("doc_id"), F.asc_nulls_last("source"))
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from deedflow.llm.batches import map_blocks
 from deedflow.llm.documents import KEY, group_columns, key_of, unused_name, with_findings, with_leaders, with_roots
 from deedflow.llm.minhash import SKETCH_SCHEMA, MinHash, least_differences
+from deedflow.llm.sieve import sparse_join
 from deedflow.llm.words import portions, run_starts, spread
 from deedflow.scaling.components import component_roots
 from deedflow.scaling.joins import lookup_join, salted_join
@@ -93,7 +94,7 @@ def _links(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_shingles:
     entries = scratch_table(_shared_buckets(nodes, minhash.half_keys), "shared-buckets")
     in_buckets = nodes.join(entries.select("node").distinct(), "node", "left_semi")
     wanted = scratch_table(in_buckets.select(*KEY, "node"), "wanted")
-    fetched = lookup_join(texts, wanted, KEY, "inner", spread_by=KEY)
+    fetched = sparse_join(texts, wanted, KEY, spread_by=KEY)
     texts = scratch_table(fetched.select("node", "text").dropDuplicates(["node"]), "texts")
 
     # Links are stored before they are contracted, or a task would need two Python workers at once.

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.general import number_for
 from deedflow.llm.documents import with_derived
 from deedflow.llm.label_model import LabelModel
+from deedflow.llm.sieve import sparse_join
 from deedflow.llm.terms import STEM, WORD, Vocabulary, explaining_terms, telling_terms
 from deedflow.llm.words import lists_of, spread, text_blocks
 from deedflow.scaling.joins import lookup_join
@@ -163,10 +164,10 @@ def fit_toxicity(
         given = {name: Lexicon(Vocabulary.of_words(words).terms) for name, words in lexicons.items()}
         voters = Voters(given | _learned_lexicons(texts, known, max_terms), patterns)
         votes = texts.select("doc_id", voters.votes_on(F.col("text")).alias("votes"))
-        label_model, posteriors, row_count = _fit_label_model(_with_labels(votes, known, "left"), voters)
+        label_model, posteriors, row_count = _fit_label_model(_with_labels(votes, known), voters)
 
         drawn = F.xxhash64("text") / 2.0**64 + 0.5 <= max_training_rows / max(row_count, 1)
-        sample = _with_labels(texts.where(drawn), known, "left").groupBy("text").agg(F.max("label").alias("label"))
+        sample = _with_labels(texts.where(drawn), known).groupBy("text").agg(F.max("label").alias("label"))
         posterior = F.coalesce("label", number_for(voters.votes_on(F.col("text")), posteriors))
         examples = scratch_table(sample.withColumn("label", posterior), "examples")
         terms = telling_terms(examples, _MIN_PRECISION, _MIN_FEATURE_EVIDENCE, max_terms)
@@ -203,14 +204,18 @@ def _score(model: ToxicityModel) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def _with_labels(rows: DataFrame, known: DataFrame, how: str = "inner") -> DataFrame:
-    return lookup_join(rows, known, ["doc_id"], how, spread_by=rows.columns)
+def _with_labels(rows: DataFrame, known: DataFrame) -> DataFrame:
+    return lookup_join(rows, known, ["doc_id"], "left", spread_by=rows.columns)
+
+
+def _labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
+    return sparse_join(texts, known, ["doc_id"], spread_by=texts.columns)
 
 
 def _learned_lexicons(texts: DataFrame, known: DataFrame, max_terms: int) -> dict[str, Lexicon]:
     """Voters for the words and for the stems that best explain the toxic documents."""
-    ranked = telling_terms(_with_labels(texts, known), _MIN_PRECISION, _MIN_LEXICON_EVIDENCE, max_terms)
-    terms = explaining_terms(_with_labels(texts, known.where("label = 1")), ranked)
+    ranked = telling_terms(_labelled(texts, known), _MIN_PRECISION, _MIN_LEXICON_EVIDENCE, max_terms)
+    terms = explaining_terms(_labelled(texts, known.where("label = 1")), ranked)
     words, stems = (terms[terms % 2 == form] for form in (WORD, STEM))
     by_hits = {f"learned stems, {hits} or more": Lexicon(stems, hits) for hits in range(1, _TELLING_HITS + 1)}
     return {"learned words": Lexicon(words), **by_hits}
