@@ -1,7 +1,9 @@
 """Cutting a web page into its blocks of visible text, each with what the markup says about it."""
 
+import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -22,6 +24,8 @@ _BLOCKS = _HEADINGS | frozenset(
     "ul".split()
 )
 _GROUPING = frozenset("blockquote dl ol table tbody tfoot thead tr ul".split())
+_TABLE_HEADS = frozenset("th thead tr".split())
+_WRAPPERS = frozenset("article div form section".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -40,14 +44,27 @@ _CLOSES = {
 # Tags, and words in classes, ids and roles, that name a part of a page.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disqus foot footer gdpr header login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply respond search share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert adverts advertisement alert banner breadcrumb breadcrumbs comment commentlist comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header login masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond "
+    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# These also name wrappers around the whole page, as in "content-sidebar-wrap".
+_LAYOUT_WORDS = frozenset("form side sidebar".split())
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-# Classes such as "has-sidebar" describe the element's surroundings or subject, and not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
+# Classes such as "has-sidebar" and "comments-open" describe the element's surroundings or state, and not the element.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:category|has|is|no|tag|with)[-_]\S*|(?:ads?|comments)[-_](?:closed|disabled|enabled|free|open)\b)"
+)
+# What pages write above reader comments and lists of other articles, in English, German, French and Spanish.
+_APPENDIX_CAPTION = re.compile(
+    r"(?:\d+ )?(?:(?:reader |user )?comments?|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+    r"|you (?:may|might) also like|kommentare?|ähnliche artikel|commentaires?|articles similaires|comentarios?"
+    r"|artículos relacionados)(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
+# What they write above an advert, in the same languages.
+_ADVERT_CAPTION = re.compile("advertisement|sponsored(?: content)?|anzeige|publicité|publicidad", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_TAG = re.compile(r"</?[A-Za-z][^<>]*+\Z")
@@ -61,24 +78,42 @@ class _Element:
     tag: str
     box: "_Element | None"
     depth: int = 0
+    # How many elements the page had begun when this one began, and when it ended.
+    opened: int = 0
+    closed: float = math.inf
     family: "_Element | None" = None
     unseen: bool = False
     linked: bool = False
+    in_code: bool = False
     region: int = 0
+    article: "_Element | None" = None
     furniture: bool = False
+    may_be_layout: bool = False
+    has_content: bool = False
     has_title: bool = False
     has_main: bool = False
     plain_chars: int = 0
 
 
+@dataclass(eq=False)
+class _Block:
+    text: str
+    link_share: float
+    box: _Element
+
+    @property
+    def plain_chars(self) -> int:
+        return round(len(self.text) * (1 - self.link_share))
+
+
 class _BlockReader(HTMLParser):
     """Follows the open elements as a browser would. An element's ``box`` is the nearest block element around it."""
 
     def __init__(self) -> None:
         super().__init__()
         self.boxes = [_Element("html", None)]
-        self.blocks: list[tuple[str, float, _Element]] = []
-        self._open, self._places = self.boxes[:], {}
+        self.blocks: list[_Block] = []
+        self._open, self._places, self._begun = self.boxes[:], {}, 0
         self._pieces, self._linked_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -112,13 +147,22 @@ class _BlockReader(HTMLParser):
         if tag in _HEADINGS:
             # A heading's id is usually made from its wording.
             attributes.pop("id", None)
-        parent, box, words = self._open[-1], self._box(), _naming_words(attributes)
-        element = _Element(tag, box, box.depth + 1, linked=parent.linked or tag == "a" and "href" in attributes)
+        parent, box = self._open[-1], self._box()
+        # In a listing, classes such as "comment" name the parts of the code.
+        in_code = parent.in_code and tag not in _BLOCKS
+        words = set() if in_code else _naming_words(attributes)
+        self._begun += 1
+        element = _Element(tag, box, box.depth + 1, self._begun)
+        element.linked = parent.linked or tag == "a" and "href" in attributes
+        element.in_code = in_code or tag in ("code", "pre")
         element.family = box.family if box.tag in _GROUPING else box
+        element.article = parent.article or (element if tag == "article" else None)
         marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-        heads_the_article = marks == {"header"} and (tag in _HEADINGS or parent.region == _IN_ARTICLE)
-        element.furniture = bool(marks) and not heads_the_article and tag not in ("html", "body", "main")
+        heads_a_part = tag in _HEADINGS or box.tag in _HEADINGS or tag in _TABLE_HEADS or parent.region == _IN_ARTICLE
+        if marks and not (marks == {"header"} and heads_a_part) and tag not in ("html", "body", "main"):
+            element.furniture, element.may_be_layout = True, tag in _WRAPPERS and marks <= _LAYOUT_WORDS
         named_main = tag == "main" or tag != "body" and not words.isdisjoint(_CONTENT_WORDS)
+        element.has_content = named_main or tag == "article"
         element.region = max(parent.region, _IN_ARTICLE * (tag == "article"), _IN_MAIN * named_main)
         hidden = "hidden" in attributes or "style" in attributes and _HIDING_STYLE.search(attributes["style"])
         element.unseen = bool(parent.unseen or hidden or tag in _UNSEEN or element.furniture and tag not in _BLOCKS)
@@ -139,15 +183,18 @@ class _BlockReader(HTMLParser):
         while len(self._open) > place:
             if self._open[-1].tag in _BLOCKS and not self._open[-1].unseen:
                 self._end_block()
+            self._open[-1].closed = self._begun
             self._places[self._open.pop().tag].pop()
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.blocks.append((text, min(self._linked_chars / len(text), 1.0), self._box()))
+            self.blocks.append(_Block(text, min(self._linked_chars / len(text), 1.0), self._box()))
         self._pieces, self._linked_chars = [], 0
 
 
 def _naming_words(attributes: dict[str, str]) -> set[str]:
+    if "aria-label" in attributes and _APPENDIX_CAPTION.fullmatch(attributes["aria-label"]):
+        return {"complementary"}
     names = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
     return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))} if names else set()
 
@@ -164,53 +211,102 @@ def page_blocks(html: str) -> list[tuple]:
     reader.feed(_CUT_OFF_TAG.sub("", html).replace("<![", "<!-["))
     reader.close()
     families = Counter()
-    for text, link_share, box in reader.blocks:
-        plain_chars = round(len(text) * (1 - link_share))
-        box.plain_chars += plain_chars
-        families[box.family] += plain_chars
+    for block in reader.blocks:
+        block.box.plain_chars += block.plain_chars
+        families[block.box.family] += block.plain_chars
     total = max(families.total(), 1)
 
     rows, last_in_family, before = [], {}, reader.boxes[0]
-    for number, ((text, link_share, box), role) in enumerate(zip(reader.blocks, _roles(reader, total))):
+    for number, (block, role) in enumerate(zip(reader.blocks, _roles(reader, total))):
+        box = block.box
         place = (families[box.family] / total, _distance(before, box), last_in_family.get(box.family, -1))
-        rows.append((text, role, box.tag in _HEADINGS, link_share, *place))
+        rows.append((block.text, role, box.tag in _HEADINGS, block.link_share, *place))
         last_in_family[box.family], before = number, box
     return rows
 
 
 def _roles(reader: _BlockReader, total_chars: int) -> list[int]:
-    """Each block's role. A wrapper around the page's main part is no furniture, whatever it is called."""
-    for box in reversed(reader.boxes[1:]):
+    """Each block's role."""
+    _settle_furniture(reader.boxes, total_chars)
+    boilerplate = _captioned(reader.blocks) | {block for block in reader.blocks if block.box.furniture}
+    open_blocks = [block for block in reader.blocks if block not in boilerplate]
+    enough_chars = sum(block.plain_chars for block in open_blocks) * _MIN_ARTICLE_SHARE
+
+    if chosen := _marked_content(open_blocks, enough_chars):
+        inside, outside = CONTENT, OUTSIDE
+    else:
+        anchor = max(open_blocks, key=lambda block: (block.box.tag == "h1", block.plain_chars), default=None)
+        near = _neighbourhood(anchor.box, reader.boxes, enough_chars) if anchor else ()
+        chosen, inside, outside = {block for block in open_blocks if block.box in near}, NEAR, AWAY
+    return [BOILERPLATE if block in boilerplate else inside if block in chosen else outside for block in reader.blocks]
+
+
+def _settle_furniture(boxes: list[_Element], total_chars: int) -> None:
+    """Hand ``furniture`` down to all inside it. A wrapper around the main part is none, whatever it is called."""
+    page, *inner = boxes
+    for box in reversed(inner):
         wrapper = box.has_main or box.has_title and 2 * box.plain_chars > total_chars
-        box.furniture &= not (wrapper and box.tag in ("div", "form", "section", "article"))
+        box.furniture &= not (wrapper and box.tag in _WRAPPERS)
         if not box.furniture:
             box.box.plain_chars += box.plain_chars
+            box.box.has_content |= box.has_content and box.plain_chars > 0
             box.box.has_title |= box.has_title
             box.box.has_main |= box.has_main
-    for box in reader.boxes[1:]:
-        box.furniture |= box.box.furniture
-
-    open_blocks = [(len(text) * (1 - link_share), box) for text, link_share, box in reader.blocks if not box.furniture]
-    enough_chars = reader.boxes[0].plain_chars * _MIN_ARTICLE_SHARE
 
-    def holds_content(region: int) -> bool:
-        inside = [(chars, box) for chars, box in open_blocks if box.region >= region]
-        return any(box.tag == "h1" for _, box in inside) or sum(chars for chars, _ in inside) > enough_chars
+    layouts = (box for box in inner if box.furniture and box.may_be_layout and box.has_content)
+    layout = max(layouts, key=lambda box: box.plain_chars, default=None)
+    if layout and layout.plain_chars > page.plain_chars and not (page.has_content or page.has_title):
+        layout.furniture = False
+        for box in _ancestors(layout):
+            box.plain_chars += layout.plain_chars
+    for box in inner:
+        box.furniture |= box.box.furniture
 
-    region = next(filter(holds_content, (_IN_ARTICLE, _IN_MAIN)), 0)
-    near = set()
-    if open_blocks and not region:
-        _, anchor = max(open_blocks, key=lambda block: (block[1].tag == "h1", block[0]))
-        near = _neighbourhood(anchor, reader.boxes, enough_chars)
 
-    def role(box: _Element) -> int:
-        if box.furniture:
-            return BOILERPLATE
-        if region:
-            return CONTENT if box.region >= region else OUTSIDE
-        return NEAR if box in near else AWAY
+def _captioned(blocks: list[_Block]) -> set[_Block]:
+    """The labels of adverts, and each heading such as "3 Comments" with all that follows it in its parent.
 
-    return [role(box) for *_, box in reader.blocks]
+    If an ordinary heading of that rank or above follows there, it was a section of the article like any other.
+    """
+    found, appendix = set(), []
+    for block in blocks:
+        box = block.box
+        is_caption = box.tag in _HEADINGS and box.tag != "h1" and _APPENDIX_CAPTION.fullmatch(block.text)
+        if appendix and not _holds(appendix[0].box.box, box):
+            found.update(appendix)
+            appendix = []
+        if appendix and box.tag in _HEADINGS and box.tag <= appendix[0].box.tag and not (is_caption or box.furniture):
+            appendix = []
+        if appendix or is_caption:
+            appendix.append(block)
+        if box.tag in ("div", "p") and _ADVERT_CAPTION.fullmatch(block.text):
+            found.add(block)
+    return found.union(appendix)
+
+
+def _marked_content(open_blocks: list[_Block], enough_chars: float) -> set[_Block]:
+    """The blocks that the page marks as its article or else as its main part, if those hold the title or much text."""
+    for region in (_IN_ARTICLE, _IN_MAIN):
+        inside = [block for block in open_blocks if block.box.region >= region]
+        if titled := {block.box.article for block in inside if block.box.tag == "h1"}:
+            # Articles beside one that has both the title and a body are teasers or remarks.
+            own = [block for block in inside if block.box.article in titled]
+            has_body = region == _IN_ARTICLE and any(block.box.tag not in _HEADINGS for block in own)
+            return set(own if has_body else inside)
+        if sum(block.plain_chars for block in inside) > enough_chars:
+            before = open_blocks[: open_blocks.index(inside[0])][-1:]
+            titles = [block for block in before if block.box.tag == "h1" and block.plain_chars]
+            return {*inside, *(title for title in titles if _holds(title.box.box, inside[0].box))}
+    return set()
+
+
+def _ancestors(element: _Element) -> Iterator[_Element]:
+    while element := element.box:
+        yield element
+
+
+def _holds(outer: _Element, inner: _Element) -> bool:
+    return outer.opened <= inner.opened <= outer.closed
 
 
 def _neighbourhood(anchor: _Element, boxes: list[_Element], enough_chars: float) -> set[_Element]:

@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, column
 FIRST, SECOND, NOISE = (f"{prose(seed, 40)}." for seed in range(3))
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes</p><p>{SECOND}</p>"
 STORY_TEXT = f"Title\n{FIRST}\nYes\n{SECOND}"
+UNTITLED = STORY.replace("h1>", "h2>")
 REMARK = f"<div><div>A reader</div><p>{NOISE}</p></div>"
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>News of the day</a><li><a href=/c>About</a></ul>"
 
@@ -37,6 +38,22 @@ PAGES = {
     "<article><p><b>one<br><p>two<form><label>Mail</label></form><![odd[x]]><p>three<a hr": "one\ntwo\nthree",
     "<article>" + "<div><p>Deep." * 20_000: "\n".join(["Deep."] * 20_000),
     FIRST: FIRST,
+    # Wrappers and parts of the article that are named like furniture.
+    f"<div class=content-sidebar-wrap><div class=content>{UNTITLED}</div><div class=sidebar>{NOISE}": STORY_TEXT,
+    f"<article class='post comments-open'>{UNTITLED}</article><footer>{NOISE}</footer>": STORY_TEXT,
+    f"<form><div>{LINKS}</div><article>{UNTITLED}</article></form>": STORY_TEXT,
+    f"<div class=post>{UNTITLED}</div><div class=sidebar><article><p>{NOISE * 9}</article></div>": STORY_TEXT,
+    f"<article>{STORY}<pre>x = 1 <span class=comment># why</span></pre></article>": f"{STORY_TEXT}\nx = 1 # why",
+    f"<main><h1><a class=header href=#t>T</a></h1><table><tr class=header><th>A<tr><td>{FIRST}": f"T\nA\n{FIRST}",
+    f"<h1>Title</h1><div class=entry-content><p>{FIRST}<p>Yes<p>{SECOND}</div><div><p>{NOISE}</div>": STORY_TEXT,
+    f"<div><h1>Site</h1></div><div class=post>{UNTITLED}</div>": STORY_TEXT,
+    # Furniture that only its caption or its place gives away.
+    f"<article>{STORY}<section><h2>Comments</h2>{REMARK}</section><p>End.</article>": f"{STORY_TEXT}\nEnd.",
+    f"<main>{STORY}<h3>3 Kommentare</h3>{REMARK * 3}</main>": STORY_TEXT,
+    f"<div>{STORY}<div><h3>Related articles</h3><p><a href=/a>One</a> {NOISE}</p></div></div>": STORY_TEXT,
+    f"<article>{STORY}<h2>Comments</h2><p>Use #.<h2>Loops</h2>": f"{STORY_TEXT}\nComments\nUse #.\nLoops",
+    f"<article><div>Advertisement</div>{STORY}<section aria-label='Reader comments'>{REMARK}</section>": STORY_TEXT,
+    f"<article>{STORY}</article><article><h3><a href=/next>Teaser</a></h3><p>{NOISE}</p></article>": STORY_TEXT,
 }
 
 
