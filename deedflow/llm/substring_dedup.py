@@ -29,6 +29,8 @@ BUCKET_TEXT_BYTES = 6 << 20
 
 _BLOCK_BYTES = 2 << 20
 _MAX_TASKS = 100_000
+# Few windows are repeats, so a task merges several buckets of them, one after another, and writes one file.
+_MERGED_BUCKETS_PER_TASK = 16
 # A window that its own block knows to be a repeat is "settled", and carries no hash.
 _WINDOW = np.dtype(
     [("hash", "i8"), ("check", "u2"), ("settled", "?"), ("id", "i8"), ("version", "i8"), ("start", "i4")]
@@ -55,16 +57,18 @@ def remove_repeated_passages(
     versioned = _with_sparse_version(docs, name)
     key = (key_of()[0], F.col(name).alias("version"))
     [(text_bytes,)] = docs.select(F.zeroifnull(F.sum(F.octet_length("text")))).collect()
-    buckets = max(math.ceil(text_bytes / bucket_text_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    buckets = max(math.ceil(text_bytes / bucket_text_bytes), cores)
+    mergers = max(buckets // _MERGED_BUCKETS_PER_TASK, cores)
 
-    def per_bucket(packets: DataFrame, work: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
-        dealt = packets.repartitionById(min(buckets, _MAX_TASKS), "bucket").groupBy("bucket")
+    def per_bucket(packets: DataFrame, tasks: int, work: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
+        dealt = packets.repartitionById(min(tasks, _MAX_TASKS), "bucket").groupBy("bucket")
         return dealt.applyInArrow(lambda bucket: work(_unpacked(bucket)), schema)
 
     texts = versioned.select(*key, "text")
     by_hash = map_blocks(texts, partial(_hashed_windows, window_words, buckets), _PACKET_SCHEMA, _BLOCK_BYTES)
-    by_document = per_bucket(by_hash, lambda windows: _repeats(windows, buckets), _PACKET_SCHEMA)
-    intervals = per_bucket(by_document, lambda repeats: _merged(repeats, window_words), _INTERVAL_SCHEMA)
+    by_document = per_bucket(by_hash, buckets, lambda windows: _repeats(windows, buckets), _PACKET_SCHEMA)
+    intervals = per_bucket(by_document, mergers, lambda repeats: _merged(repeats, window_words), _INTERVAL_SCHEMA)
     cut = F.arrow_udf(_cut_out, _CUT_SCHEMA)
 
     def results(found: Column) -> dict[str, Column]:
