@@ -45,6 +45,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.rows_by_lane)
 
+    @property
+    def row_count(self) -> int:
+        """The rows of all hot keys together."""
+        return sum(self.rows_by_lane.values())
+
     def is_hot(self) -> Column:
         """Whether a row's key is hot."""
         return F.expr(f"{_lane(self.keys, self.lane_count)} IN ({', '.join(map(str, self.rows_by_lane))})")
@@ -120,7 +125,7 @@ class Slicing:
         As in a range partitioning, a few drawn positions per slice decide where to cut. Any choice of cuts gives
         the same results; a good one also gives slices of equal size.
         """
-        hot_rows = sum(hot.rows_by_lane.values())
+        hot_rows = hot.row_count
         slices = min(math.ceil(hot_rows / hot.piece_rows), _MAX_SLICES)
         positions = rows.where(hot.is_hot()).select(position.cast("double").alias("position"))
         drawn = positions.sample(min(1.0, slices * _DRAWS_PER_SLICE / hot_rows), seed=0).toArrow()[0].to_numpy()
@@ -128,6 +133,11 @@ class Slicing:
         cuts = np.quantile(drawn, np.arange(1, slices) / slices, method="lower") if len(drawn) else [0.0]
         return cls(hot, tuple(np.unique(cuts).tolist()))
 
+    @property
+    def is_coarse(self) -> bool:
+        """Whether slices hold more than a piece each, since there is a limit to their number."""
+        return self.hot.row_count > self.hot.piece_rows * _MAX_SLICES
+
     def assign(self, rows: DataFrame, position: Column, name: str = SLICE) -> DataFrame:
         """Add the number of the slice that holds ``position``; null for the rows of ordinary keys."""
         return cut_at(rows, F.when(self.hot.is_hot(), position), self.cuts, name)

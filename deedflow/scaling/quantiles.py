@@ -3,7 +3,7 @@
 Spark's ``percentile`` counts each value before the shuffle, and then keeps a group's distinct values in one task.
 That is right for any number of rows with few distinct values. The values of any other group are first counted in
 slices, which shows the narrow bracket that each quantile lies in. Moving all other values to the edge of a bracket
-changes no quantile, and leaves few distinct values to keep.
+changes no quantile, and leaves few distinct values to keep. Where that is not yet so, the brackets are sliced in turn.
 """
 
 from collections import defaultdict
@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedflow.scaling.hot_keys import SLICE, HotKeys, find_varied_keys, slice_hot_keys
+from deedflow.scaling.hot_keys import SLICE, HotKeys, Slicing, find_varied_keys
 from deedflow.scaling.joins import lookup_join
 from deedflow.settings import MAX_GROUP_VALUES
 from deedflow.sources.storage import checkpointed
@@ -47,11 +47,7 @@ def summarise(
     large = find_varied_keys(rows, keys, list(shares), limit) if shares else None
     narrowed = rows
     for column in shares:
-        if large:
-            brackets = _brackets(rows.withColumn("_weight", weight), large, column, shares[column], limit)
-            narrowed = _narrow(narrowed, brackets, keys, column, len(shares[column]))
-        else:
-            narrowed = narrowed.withColumn(f"_narrow_{column}", F.col(column))
+        narrowed = _with_narrow_values(narrowed, large, column, weight, shares[column], limit)
 
     def aggregate(figure: Column | Quantile) -> Column:
         if not isinstance(figure, Quantile):
@@ -62,12 +58,30 @@ def summarise(
     return narrowed.groupBy(*keys).agg(*(aggregate(figure).alias(name) for name, figure in figures.items()))
 
 
-def _brackets(rows: DataFrame, large: HotKeys, column: str, shares: Sequence[float], limit: int) -> DataFrame:
+def _with_narrow_values(
+    rows: DataFrame, large: HotKeys, column: str, weight: Column, shares: Sequence[float], limit: int
+) -> DataFrame:
+    """Add ``_narrow_<column>``, which has the same quantiles at ``shares`` but few values in the ``large`` groups."""
+    narrow = f"_narrow_{column}"
+    rows, unmoved = rows.withColumn(narrow, F.col(column)), F.col(narrow) == F.col(column)
+    while large:
+        slicing = Slicing.fit(rows.where(unmoved), large, F.col(narrow))
+        brackets = _brackets(rows.withColumn("_weight", weight), slicing, narrow, shares, limit)
+        rows = _narrow(rows, brackets, large.keys, column, len(shares))
+        if not slicing.is_coarse:
+            break
+        large = find_varied_keys(rows.where(unmoved), large.keys, [narrow], limit)
+        if 2 * large.row_count > slicing.hot.row_count:
+            break
+    return rows
+
+
+def _brackets(rows: DataFrame, slicing: Slicing, column: str, shares: Sequence[float], limit: int) -> DataFrame:
     """For each group with over ``limit`` values, two of them that enclose each quantile."""
-    keys = large.keys
-    values = rows.where(large.is_hot()).select(*keys, column, "_weight").dropna(subset=[column])
+    keys = slicing.hot.keys
+    values = rows.where(slicing.hot.is_hot()).select(*keys, column, "_weight").dropna(subset=[column])
     slices = (
-        slice_hot_keys(values, large, F.col(column))
+        slicing.assign(values, F.col(column))
         .groupBy(*keys, SLICE)
         .agg(F.sum("_weight").alias("_size"), F.min(column).alias("_least"), F.max(column).alias("_greatest"))
     )
@@ -84,12 +98,12 @@ def _brackets(rows: DataFrame, large: HotKeys, column: str, shares: Sequence[flo
 
 
 def _narrow(rows: DataFrame, brackets: DataFrame, keys: Sequence[str], column: str, count: int) -> DataFrame:
-    """Add ``_narrow_<column>``: the value itself inside a bracket or in a small group, else a bracket's edge."""
+    """Move each ``_narrow_<column>`` that lies outside its group's brackets to the edge of one."""
     if keys:
         joined = lookup_join(rows, checkpointed(brackets), keys, "left", spread_by=[column], match_nulls=True)
     else:
         joined = rows.withColumns({name: F.lit(edge) for name, edge in brackets.first().asDict().items()})
-    raised = " ".join(f"WHEN {column} <= _high_{index} THEN greatest({column}, _low_{index})" for index in range(count))
-    top = f"_high_{count - 1}"
-    value = F.expr(f"CASE {raised} WHEN {column} > {top} THEN {top} ELSE {column} END")
-    return joined.select(*rows.columns, value.alias(f"_narrow_{column}"))
+    narrow, top = f"_narrow_{column}", f"_high_{count - 1}"
+    raised = " ".join(f"WHEN {narrow} <= _high_{index} THEN greatest({narrow}, _low_{index})" for index in range(count))
+    value = F.expr(f"CASE {raised} WHEN {narrow} > {top} THEN {top} ELSE {narrow} END")
+    return joined.withColumn(narrow, value).select(*rows.columns)

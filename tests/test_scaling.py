@@ -15,7 +15,7 @@ from deedflow.scaling.ordered import collapse_runs, combined_position, number_ro
 from deedflow.scaling.paths import shortest_paths
 from deedflow.scaling.quantiles import Quantile, summarise
 from deedflow.scaling.totals import running_totals
-from deedflow.settings import MAX_BROADCAST_BYTES
+from deedflow.settings import MAX_BROADCAST_BYTES, MAX_GROUP_VALUES
 from tests.support import assert_same_rows, column, physical_plan, session_settings
 
 ROWS = 6000
@@ -134,6 +134,16 @@ def test_quantiles_of_large_groups_are_exact(skewed, split_everything, keys):
     )
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_brackets_are_narrowed_again_while_they_hold_too_many_values(spark, monkeypatch, keys):
+    monkeypatch.setattr("deedflow.scaling.hot_keys._MAX_SLICES", 16)
+    rows = spark.range(30_000).selectExpr("id % 3 = 0 AS key", "IF(id % 11 = 0, NULL, double(hash(id))) AS value")
+    with session_settings(spark, {MAX_GROUP_VALUES.key: 200}):
+        found = summarise(rows, keys, low=Quantile("value", 0.3), held=F.count_distinct("_narrow_value"))
+    assert_same_rows(found.drop("held"), rows.groupBy(*keys).agg(F.percentile("value", 0.3).alias("low")))
+    assert max(column(found, "held")) < 300
+
+
 def test_a_frequency_counts_like_repeated_rows(skewed, both_routes):
     tallies = skewed.groupBy("key", F.expr("floor(value / 50) AS band")).count()
     plain = skewed.groupBy("key").agg(F.expr("percentile(floor(value / 50), 0.3) AS low"))
