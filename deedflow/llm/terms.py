@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.llm.batches import map_blocks
+from deedflow.llm.sieve import sparse_join
 from deedflow.llm.words import ALPHANUMERIC, Words, run_starts
 
 # A term is a 64-bit hash whose lowest bit gives its form. Stems are the first bytes of a word, in several lengths.
-WORD, STEM = FORMS = (0, 1)
+WORD, STEM = 0, 1
 STEM_BYTES = (4, 5, 6)
 
 _BLOCK_BYTES = 2 << 20
@@ -59,8 +60,8 @@ class Vocabulary:
         return np.searchsorted(self.terms, terms[known]), rows[known]
 
 
-def telling_terms(examples: DataFrame, min_precision: float, min_evidence: float, max_terms: int) -> np.ndarray:
-    """The terms that point most strongly to a ``label`` near 1 in the rows of ``examples``, strongest first.
+def telling_terms(examples: DataFrame, min_precision: float, min_evidence: float) -> DataFrame:
+    """Every ``term`` that points to a ``label`` near 1 in the rows of ``examples``, with its ``evidence``.
 
     The term's occurrences must have a mean label of ``min_precision``, and their labels must be likelier under that
     mean than under the overall one by ``min_evidence`` nats.
@@ -78,26 +79,38 @@ def telling_terms(examples: DataFrame, min_precision: float, min_evidence: float
     [(overall,)] = examples.select(F.zeroifnull(F.avg("label"))).collect()
     precision = F.sum("yes") / F.sum("n")
     evidence = F.sum("n") * (surprise(precision, overall) + surprise(1 - precision, 1 - overall))
-    strongest = (
+    return (
         map_blocks(examples.select("text", "label"), count, "term bigint, n bigint, yes double", _BLOCK_BYTES)
         .groupBy("term")
         .agg(precision.alias("precision"), F.round(evidence, 6).alias("evidence"))
         .where((F.col("precision") >= max(min_precision, overall)) & (F.col("evidence") >= min_evidence))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
     )
-    return np.array([row["term"] for row in strongest.collect()], np.int64)
 
 
-def explaining_terms(texts: DataFrame, ranked: np.ndarray) -> np.ndarray:
-    """Those of the ``ranked`` terms that are the strongest of their form in some text. The others only come along."""
-    vocabulary, rank_of = Vocabulary(ranked), np.argsort(ranked)
+def strongest_terms(telling: DataFrame, count: int) -> np.ndarray:
+    """The ``count`` of the ``telling`` terms that have the most evidence."""
+    return _collected(telling.orderBy(F.desc("evidence"), "term").limit(count))
 
-    def strongest(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        numbers, rows = vocabulary.find(block["text"])
-        best = np.full((len(block), len(FORMS)), len(ranked))
-        np.minimum.at(best, (rows, vocabulary.terms[numbers] % 2), rank_of[numbers])
-        yield pa.record_batch({"rank": np.unique(best[best < len(ranked)])})
 
-    ranks = map_blocks(texts.select("text"), strongest, "rank bigint").distinct().collect()
-    return ranked[sorted(rank for (rank,) in ranks)]
+def explaining_terms(texts: DataFrame, telling: DataFrame) -> np.ndarray:
+    """Those of the ``telling`` terms that are the strongest of their form in some text. The others only come along.
+
+    ``telling`` may have any size, and should be stored. Only the result is collected.
+    """
+
+    def terms_of(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        terms, rows = _occurrences(block["text"])
+        yield pa.record_batch({"text_hash": block["text_hash"].take(rows), "term": terms})
+
+    hashed = texts.select("text", F.xxhash64("text").alias("text_hash"))
+    occurrences = map_blocks(hashed, terms_of, "text_hash bigint, term bigint")
+    winners = (
+        sparse_join(occurrences, telling, ["term"], spread_by=["text_hash"])
+        .groupBy("text_hash", F.col("term").bitwiseAND(STEM))
+        .agg(F.min_by("term", F.struct(-F.col("evidence"), "term")).alias("term"))
+    )
+    return _collected(winners.select("term").distinct())
+
+
+def _collected(terms: DataFrame) -> np.ndarray:
+    return np.array([row["term"] for row in terms.collect()], np.int64)

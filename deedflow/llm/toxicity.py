@@ -21,7 +21,7 @@ from deedflow.functions.general import number_for
 from deedflow.llm.documents import with_derived
 from deedflow.llm.label_model import LabelModel
 from deedflow.llm.sieve import sparse_join
-from deedflow.llm.terms import STEM, WORD, Vocabulary, explaining_terms, telling_terms
+from deedflow.llm.terms import STEM, WORD, Vocabulary, explaining_terms, strongest_terms, telling_terms
 from deedflow.llm.words import lists_of, spread, text_blocks
 from deedflow.scaling.joins import lookup_join
 from deedflow.sources.storage import ScratchFolder, empty_table, scratch_table
@@ -149,8 +149,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from the texts of ``docs``, and from ``labels`` (``doc_id``, 0/1 ``toxic``) for some of them.
 
-    The learned lexicons use all labelled documents, and the label model the votes on all documents. Only the classifier
-    is fitted on a sample, of about ``max_training_rows`` distinct texts at most, with up to ``max_terms`` terms.
+    The learned lexicons use all terms of all labelled texts, and count the copies of a text once. The label model uses
+    the votes on all documents. Only the classifier is fitted on a sample, of about ``max_training_rows`` distinct texts
+    at most, with up to ``max_terms`` terms besides those of the lexicons.
 
     Labels that are null or belong to no document are ignored, and of conflicting ones toxic wins. Null texts count as
     empty. Without labels the given voters decide alone, and without documents the model calls everything clean.
@@ -162,7 +163,7 @@ def fit_toxicity(
         texts, known = docs.select("doc_id", _readable_text()), scratch_table(known, "labels")
 
         given = {name: Lexicon(Vocabulary.of_words(words).terms) for name, words in lexicons.items()}
-        voters = Voters(given | _learned_lexicons(texts, known, max_terms), patterns)
+        voters = Voters(given | _learned_lexicons(texts, known), patterns)
         votes = texts.select("doc_id", voters.votes_on(F.col("text")).alias("votes"))
         label_model, posteriors, row_count = _fit_label_model(_with_labels(votes, known), voters)
 
@@ -170,7 +171,7 @@ def fit_toxicity(
         sample = _with_labels(texts.where(drawn), known).groupBy("text").agg(F.max("label").alias("label"))
         posterior = F.coalesce("label", number_for(voters.votes_on(F.col("text")), posteriors))
         examples = scratch_table(sample.withColumn("label", posterior), "examples")
-        terms = telling_terms(examples, _MIN_PRECISION, _MIN_FEATURE_EVIDENCE, max_terms)
+        terms = strongest_terms(telling_terms(examples, _MIN_PRECISION, _MIN_FEATURE_EVIDENCE), max_terms)
         features = Features(voters, Vocabulary(np.append(terms, voters.vocabulary.terms)))
         return ToxicityModel(label_model, features, *_fit_classifier(examples, features))
 
@@ -212,10 +213,12 @@ def _labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
     return sparse_join(texts, known, ["doc_id"], spread_by=texts.columns)
 
 
-def _learned_lexicons(texts: DataFrame, known: DataFrame, max_terms: int) -> dict[str, Lexicon]:
+def _learned_lexicons(texts: DataFrame, known: DataFrame) -> dict[str, Lexicon]:
     """Voters for the words and for the stems that best explain the toxic documents."""
-    ranked = telling_terms(_labelled(texts, known), _MIN_PRECISION, _MIN_LEXICON_EVIDENCE, max_terms)
-    terms = explaining_terms(_labelled(texts, known.where("label = 1")), ranked)
+    with ScratchFolder(texts.sparkSession, "lexicons"):
+        distinct = scratch_table(_labelled(texts, known).groupBy("text").agg(F.max("label").alias("label")), "texts")
+        telling = scratch_table(telling_terms(distinct, _MIN_PRECISION, _MIN_LEXICON_EVIDENCE), "terms")
+        terms = explaining_terms(distinct.where("label = 1"), telling)
     words, stems = (terms[terms % 2 == form] for form in (WORD, STEM))
     by_hits = {f"learned stems, {hits} or more": Lexicon(stems, hits) for hits in range(1, _TELLING_HITS + 1)}
     return {"learned words": Lexicon(words), **by_hits}

@@ -52,6 +52,24 @@ def test_a_family_of_words_is_learned_from_dirty_labels(spark):
     assert predictions(spark, model, [text(number).upper() for number in range(400, 480)]) == ([1] + [0] * 7) * 10
 
 
+def test_the_many_words_of_a_long_toxic_text_do_not_crowd_out_rarer_abuse(spark, both_routes):
+    long = prose("long", 6_000, vocabulary=10**6).replace("w", "x")
+    toxic = [f"{long} {number}" for number in range(30)] + [f"{prose(number, 20)} grumpf" for number in range(15)]
+    clean = [prose(f"clean {number}", 20) for number in range(300)]
+    unlabelled = [f"{prose(f'other {number}', 20)} grumpf" for number in range(60)]
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    docs = documents_of(spark, toxic + clean + unlabelled)
+    model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+    assert predictions(spark, model, [f"{prose('new', 20)} grumpf", prose("new", 20)]) == [1, 0]
+
+
+def test_copies_of_one_toxic_text_are_no_evidence_against_its_words(spark):
+    docs = documents_of(spark, ["garden party, grumpf"] * 30 + [prose(number, 20) for number in range(100)])
+    labels = spark.createDataFrame([(number, int(number < 30)) for number in range(130)], "doc_id bigint, toxic int")
+    learned = fit_toxicity(docs, labels, lexicons={}).features.voters.vocabulary
+    assert learned.terms.tolist() == []
+
+
 def test_the_given_voters_suffice_without_labels_and_texts_are_read_whole(spark):
     abuse = ("you stupid idiot", "what worthless scum", "pathetic loser, shut up")
     texts = [f"{prose(number, 40)} {abuse[number % 3] if number % 10 == 0 else ''}" for number in range(400)]
