@@ -17,13 +17,12 @@ from deedflow.functions.general import let
 from deedflow.llm.batches import map_blocks
 from deedflow.llm.documents import KEY, key_of, with_findings
 from deedflow.llm.words import RabinKarp, Words, lists_of, mix, offsets_of, spread
-from deedflow.scaling.joins import lookup_join, salted_join
+from deedflow.scaling.joins import lookup_join
 from deedflow.sources.storage import scratch_result, scratch_table
 
 MIN_DOCUMENTS = 10
 LEADING_TOKENS = 2
 MIN_SIMILARITY = 0.6
-FIELDS_PER_LINE = 12
 
 # With fewer tokens of plain text than this, a line's numbers are its content and are not masked.
 _MIN_PLAIN_TOKENS = 2
@@ -36,29 +35,28 @@ def drop_template_lines(
     keep_first: bool = True,
     leading_tokens: int = LEADING_TOKENS,
     min_similarity: float = MIN_SIMILARITY,
-    fields_per_line: int = FIELDS_PER_LINE,
     dropped_column: str = "dropped_lines",
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template is in ``min_documents`` or more; ``dropped_column`` lists them.
 
     With ``keep_first``, the document with the least id keeps its lines of each template, so that a much copied text
     survives once. Lines end at ``\\n`` and are numbered from 0; tokens are separated by ASCII white space. Each token
-    after the ``leading_tokens`` is a field, but a line with more than ``fields_per_line`` of them is cut evenly into
-    that many. A template fixes at least ``min_similarity`` of a line's leading tokens and fields.
+    after the ``leading_tokens`` is a field. A template fixes at least ``min_similarity`` of a line's tokens, however
+    many they are.
 
     Blank lines always stay, so null and empty texts are unchanged. Identical rows count as one document, and repeats
     within a document count once. The package's rules cover null and shared ids, other columns and empty tables.
     """
 
     def parse(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield _parsed_lines(block, leading_tokens, fields_per_line)
+        yield _parsed_lines(block, leading_tokens)
 
     def dropped() -> DataFrame:
         lines = scratch_table(map_blocks(docs.select(*key_of(), "text"), parse, _LINE_SCHEMA), "lines")
         leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
         crowded = lookup_join(lines, scratch_table(leaves, "leaves"), ["leaf"], "left_semi", spread_by=KEY)
         crowded = scratch_table(crowded, "crowded")
-        templates = scratch_table(_templates(crowded, leading_tokens, min_similarity), "templates")
+        templates = scratch_table(_templates(crowded, min_documents, leading_tokens, min_similarity), "templates")
         lines = lookup_join(crowded.select(*KEY, "line_no", "shape"), templates, ["shape"], "inner", spread_by=KEY)
         recurring = scratch_table(_recurring(lines, min_documents), "recurring")
         lines = lookup_join(lines, recurring, ["template"], "inner", spread_by=KEY)
@@ -79,7 +77,7 @@ def drop_template_lines(
     return with_findings(docs, key_of(), scratch_result(docs.sparkSession, "template-lines", dropped), results)
 
 
-def _parsed_lines(block: pa.RecordBatch, leading_tokens: int, fields_per_line: int) -> pa.RecordBatch:
+def _parsed_lines(block: pa.RecordBatch, leading_tokens: int) -> pa.RecordBatch:
     """One row per line with tokens: hashes of its ``leaf``, of its whole masked ``shape`` and of its ``fields``."""
     words = Words(block["text"])
     data = np.frombuffer(words.data, np.uint8)
@@ -96,9 +94,8 @@ def _parsed_lines(block: pa.RecordBatch, leading_tokens: int, fields_per_line: i
     rolling = RabinKarp(tokens)
 
     lead_stops = np.minimum(starts + leading_tokens, stops)
-    counts = np.minimum(stops - lead_stops, fields_per_line)
+    counts = stops - lead_stops
     owner, field = spread(counts)
-    cuts = [lead_stops[owner] + (stops - lead_stops)[owner] * (field + side) // counts[owner] for side in (0, 1)]
     token_count = mix(stops - starts).view(np.int64)
     return pa.record_batch(
         {name: block[name].take(text) for name in KEY}
@@ -106,29 +103,35 @@ def _parsed_lines(block: pa.RecordBatch, leading_tokens: int, fields_per_line: i
             "line_no": (line - np.searchsorted(breaks, words.text_starts)[text]).astype(np.int32),
             "leaf": rolling.of(starts, lead_stops) ^ token_count,
             "shape": rolling.of(starts, stops) ^ token_count,
-            "fields": lists_of((rolling.of(*cuts) >> 32).astype(np.int32), counts),
+            "fields": lists_of(tokens[lead_stops[owner] + field].astype(np.int32), counts),
         }
     )
 
 
-def _templates(lines: DataFrame, leading_tokens: int, min_similarity: float) -> DataFrame:
-    """The ``template`` of each ``shape``: its leaf and its constant fields.
+def _templates(lines: DataFrame, min_documents: int, leading_tokens: int, min_similarity: float) -> DataFrame:
+    """The ``template`` of each ``shape`` that may recur: its leaf and its constant fields.
 
     The best supported fields that make up ``min_similarity`` are constant, and so is any other with over half the
-    support of the least of those. A line that resembles no other is therefore its own template.
+    support of the least of those. A template has no more lines than that least support, which must therefore reach
+    ``min_documents``. So values with half that support or less are constant in no recurring template, and need no join.
     """
-    shapes = lines.groupBy("leaf", "shape", "fields").count()
-    fields = shapes.select("leaf", "shape", "count", F.posexplode_outer("fields").alias("place", "value"))
-    fields, field = scratch_table(fields, "fields"), ["leaf", "place", "value"]
-    supports = scratch_table(fields.groupBy(*field).agg(F.sum("count").alias("support")), "supports")
-    supported = salted_join(fields, supports, field, "inner", spread_by=["shape"], match_nulls=True)
+    shapes = scratch_table(lines.groupBy("leaf", "shape", "fields").count(), "shapes")
+    fields = shapes.withColumn("width", F.size("fields")).select(
+        "leaf", "shape", "count", "width", F.posexplode_outer("fields").alias("place", "value")
+    )
+    field = ["leaf", "place", "value"]
+    supports = fields.groupBy(*field).agg(F.sum("count").alias("support"))
+    supports = scratch_table(supports.where(F.col("support") * 2 > min_documents), "supports")
+    supported = lookup_join(fields, supports, field, "inner", spread_by=["shape"], match_nulls=True)
     best_first = F.sort_array(F.collect_list(F.struct("support", "place", "value")), asc=False)
-    needed = F.ceil(F.round((F.size("fields") + leading_tokens) * min_similarity, 9)) - leading_tokens
+    needed = F.ceil(F.round((F.col("width") + leading_tokens) * min_similarity, 9)) - leading_tokens
     floor = F.get("fields", F.greatest(needed, F.lit(1)).cast("int") - 1)["support"]
-    constants = F.filter("fields", lambda entry: entry["support"] * 2 > floor)
+    constants = F.filter("fields", lambda entry: entry["support"] * 2 > F.col("floor"))
     return (
-        supported.groupBy("leaf", "shape")
+        supported.groupBy("leaf", "shape", "width")
         .agg(best_first.alias("fields"))
+        .withColumn("floor", floor)
+        .where(F.col("floor") >= min_documents)
         .select("shape", F.xxhash64("leaf", constants).alias("template"))
     )
 

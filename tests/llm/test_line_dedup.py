@@ -42,6 +42,19 @@ def test_variable_fields_are_generalised_with_lost_tasks(spark, split_everything
     assert [cleaned[30 + number].text for number in range(len(ODD_TEXTS))] == list(ODD_TEXTS)
 
 
+def test_similarity_is_counted_in_tokens_at_every_line_length(spark, both_routes):
+    def line(number, length, variable):
+        tokens = prose(f"notice {length} {variable}", length).split()
+        for slot, name in enumerate(prose(f"names {number}", variable, vocabulary=10**9).split()):
+            tokens[2 + slot * (length - 2) // variable] = name
+        return " ".join(tokens)
+
+    similar, unlike = [(14, 5), (50, 6), (50, 20), (5_000, 2_000)], [(14, 6), (50, 21), (5_000, 2_001)]
+    texts = ["\n".join(line(number, *layout) for layout in similar + unlike) for number in range(MIN_DOCUMENTS)]
+    cleaned = by_id(drop_template_lines(documents_of(spark, texts)))
+    assert [cleaned[number].dropped_lines for number in range(len(texts))] == [[]] + [[0, 1, 2, 3]] * (len(texts) - 1)
+
+
 def test_documents_are_counted_and_the_first_keeps_its_line(spark):
     long = "end\nshare this\n" * 50_000
     rows = [(4, "share this\nown"), (None, "share this"), (9, long), *[(1, "again\nagain\nagain")] * 3]
