@@ -44,7 +44,7 @@ _NUMBER_RUN = re.compile(r"[+(]?[0-9]++(?:(?:\)[ -]?| ?\(|[ ./-])[0-9]++)*+")
 _NUMBER = re.compile(r"[+(]?([0-9]+)")
 _DIGITS = re.compile(r"[0-9]+")
 _DIGITS_OF_KIND = {"card": range(13, 20), "phone": range(7, 16), "ssn": (9,)}
-_MAX_GROUPS = 6
+_MOST_DIGITS = max(map(max, _DIGITS_OF_KIND.values()))
 _DATE = re.compile(r"(?:19|20)\d\d[./-]\d\d?[./-]\d\d?\b|\d\d?[./-]\d\d?[./-](?:19|20)\d\d")
 _COMMON_DOMAIN = re.compile(r"\W(?:com|de|edu|es|fr|gov|info|io|net|org|uk)\Z", re.IGNORECASE)
 _CUE_WORD = re.compile(r"[^\W\d]+(?:-[^\W\d]+)?")
@@ -98,8 +98,11 @@ def candidates(text: str) -> Iterator[Span]:
         groups = [(*group.span(), len(group[1])) for group in _NUMBER.finditer(text, *run.span())]
         for first, (start, *_) in enumerate(groups):
             digits = 0
-            for _, end, length in groups[first : first + _MAX_GROUPS]:
+            for last in range(first, len(groups)):
+                _, end, length = groups[last]
                 digits += length
+                if digits > _MOST_DIGITS:
+                    break
                 yield from (Span(kind, start, end) for kind, allowed in _DIGITS_OF_KIND.items() if digits in allowed)
 
 

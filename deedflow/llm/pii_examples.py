@@ -29,14 +29,21 @@ _FORMATS = {
     "ssn": ("1##-N#-N###", "4##-#N-##N#", "7##-N#-###N"),
 }
 # These are personal data only when a word announces them.
-_AMBIGUOUS_FORMATS = {"phone": ("N#########", "N##-####", "N## ### ####", "N## ### ###"), "ssn": ("2##N####N",)}
+_AMBIGUOUS_FORMATS = {
+    "card": ("N# ## ## ## ## ## ## ##", " ".join("N###############"), " ".join("37#############")),
+    "phone": (
+        *("N#########", "N##-####", "N## ### ####", "N## ### ###"),
+        *("00 N# N ## ## ## ##", "00 N# ## ## ## ## ##", " ".join("N##N######"), " ".join("0N#########")),
+    ),
+    "ssn": ("2##N####N", " ".join("2##N####N")),
+}
 _LOOK_ALIKES = (
     *("20##-0N-1#", "1#.0N.19##", "0N/2#/20##", "20##-0N-1# 1#:3#:4#", "1#:2#:3#", "19##-20##", "N##-1###"),
     *("N#.######", "N.##############", "$N######", "N ### ###", "N## ### ###", "N.###.###", "N.N##.9##.###"),
     *("17########", "16###########", "N######", "N########", "N#########", "978-#-###-#####-#", "#####-####"),
     *("## ## ## ## ## ## ## ##", "~ ~ ~ ~ ~ ~", "19## 19## 20## 20## 20##", "1.3.6.1.~.~.~", "^^:^^:^^:^^:^^:^^"),
     *("^^^^^^^^-####-4###-####-############", "^^^^a#########b^^^^", "N#####################"),
-    *("################", "#### #### #### ####"),
+    *("################", "#### #### #### ####", " ".join("##########"), " ".join("####################")),
 )
 # These are harmless only because a word announces them.
 _REFERENCES = ("################", "N##-N##-####", "#.#.#.~", "1##-N#-N###", "####-####-####", "0N##########")
@@ -61,6 +68,10 @@ def _example(random: Random) -> dict:
         value = _personal_value(random, kind, announced) if kind else _look_alike(random, announced)
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value))._asdict())
+        # Values in a row teach that a number beside another need not be a piece of a longer one.
+        if kind and random.random() < 0.15:
+            text, value = f"{text}{value} ", _personal_value(random, kind, False)
+            spans.append(Span(kind, len(text), len(text) + len(value))._asdict())
         text += value + random.choice((" ", " ", ". ", ", ", "\n", "!! "))
     return {"text": text, "spans": spans}
 

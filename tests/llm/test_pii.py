@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from deedflow.llm.boosting import BoostedTrees, logistic, platt_scaling
 from deedflow.llm.pii import fit_pii_model, redact_personal_data
-from deedflow.llm.pii_candidates import RULE_KINDS, rule_spans
+from deedflow.llm.pii_candidates import RULE_KINDS, Span, candidates, rule_spans
 from deedflow.llm.pii_examples import made_up_examples
 from deedflow.llm.queries import personal_data
 from tests.llm.support import ODD_TEXTS, documents_of, listed, texts_in
@@ -89,6 +89,22 @@ def test_written_cases_and_long_texts(spark, model):
     assert column(redact_personal_data(documents_of(spark, cases), model), "text", "doc_id") == list(cases.values())
 
 
+def test_a_number_is_proposed_whole_in_any_number_of_groups():
+    numbers = {"phone": "00 33 1 23 45 67 89", "ssn": " ".join("219099999"), "card": " ".join("4" * 19)}
+    for kind, number in numbers.items():
+        assert Span(kind, 0, len(number)) in candidates(number)
+    assert max(span.end - span.start for span in candidates("1 " * 5_000)) == len(" ".join("1" * 19))
+
+
+def test_announced_numbers_in_many_groups_are_redacted_whole(spark, model):
+    cases = {
+        "tel 00 33 1 23 45 67 89": "tel [PHONE]",
+        "Call 2 1 2 5 5 5 0 1 4 7 today": "Call [PHONE] today",
+        "My card is 3 7 8 2 8 2 2 4 6 3 1 0 0 0 5, I think": "My card is [CARD], I think",
+    } | {text: text for text in ("Pages 1 2 3 4 5 6 7 8 9 10 11 12", "The dice gave 3 1 4 1 5 6 2 6 5 3 in turn")}
+    assert column(redact_personal_data(documents_of(spark, cases), model), "text", "doc_id") == list(cases.values())
+
+
 def test_precision_and_recall_on_unseen_examples(spark, model):
     rows = redact_personal_data(made_up_examples(spark, 1_000, seed=1), model).collect()
     marked = {(number, *span) for number, row in enumerate(rows) for span in row.spans}
