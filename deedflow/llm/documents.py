@@ -70,6 +70,13 @@ def with_findings(
     return joined.withColumns(dict(columns(found))).drop(name, *own)
 
 
+def with_sparse_version(docs: DataFrame, name: str) -> DataFrame:
+    """Add a version that is 0 unless several rows share the id, so that it takes up no room in most packets."""
+    own_id, version = key_of()
+    shared = scratch_table(docs.groupBy(own_id).count().where("count > 1").select("id"), "shared-ids")
+    return with_findings(docs, [own_id], shared, lambda found: {name: F.when(found.isNotNull(), version).otherwise(0)})
+
+
 def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Add the ``root`` of each row's ``node``, given the result of :func:`component_roots`."""
     joined = salted_join(rows, roots, ["node"], "left", spread_by=rows.columns)

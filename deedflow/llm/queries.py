@@ -15,16 +15,23 @@ from deedflow.llm.line_dedup import drop_template_lines
 from deedflow.llm.minhash import MinHash
 from deedflow.llm.mixing import plan_mix, schedules_in_turn
 from deedflow.llm.near_dedup import find_near_duplicates
+from deedflow.llm.periodic_runs import collapse_periodic_runs
 from deedflow.llm.pii import fit_pii_model, redact_personal_data
 from deedflow.llm.pii_candidates import RULE_KINDS
 from deedflow.llm.pii_examples import made_up_examples
 from deedflow.llm.substring_dedup import remove_repeated_passages
+from deedflow.llm.suffix_dedup import remove_repeated_bytes
+from deedflow.llm.token_alignment import align_tokenizers
+from deedflow.llm.tokenization import ByteLevelBpe, SentencePiece
 from deedflow.llm.toxicity import fit_toxicity, score_toxicity
 
 # Weights at the start, the middle and the end of training. Their means are 3, 1 and 2: the first source fades, the
 # second grows, and the third peaks halfway.
 CURRICULUM = ((4, 3, 2), (0.5, 1, 1.5), (1.5, 2.5, 1.5))
 
+# The files of the two tokenizers that are aligned.
+BYTE_LEVEL_FILE, SENTENCE_PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of the data folder with all the columns that it has."""
@@ -44,9 +51,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words repeat an earlier passage, and a digest of the words that are left."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
-    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
-    kept_sha256 = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
-    return cut.select("doc_id", "n_words", "n_removed", kept_sha256.alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", _digest_of_words().alias("kept_sha256"))
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +131,51 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", *_span_summary(spans, by_pattern, secret_scan.PATTERN_KINDS))
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how the tokens of two tokenizers line up, and how usual the pairs of ids are that this links."""
+    a, b = ByteLevelBpe(BYTE_LEVEL_FILE, tokenizer_dir), SentencePiece(SENTENCE_PIECE_FILE, tokenizer_dir)
+    aligned = align_tokenizers(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), a, b)
+    figures = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return aligned.documents.selectExpr("doc_id", *figures, "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many bytes lie in strings that an earlier document has too, and a digest of the others."""
+    cut = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"))
+    figures = "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans"
+    return cut.selectExpr("doc_id", *figures, "sha2(kept_bytes, 256) AS kept_sha256")
+
+
+def looping_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`summarise_runs` for all documents."""
+    return summarise_runs(read_corpus_table(spark, data_dir, "documents"))
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the one with the most turns, and digests of the runs and of what is left.
+
+    Turns are compared as exact fractions, and a tie goes to the first run. Without a run, its columns are null.
+    """
+    most_turns = """
+        aggregate(runs, get(runs, 0), (best, run) -> IF(run.length * best.period > best.length * run.period, run, best))
+    """
+    listed = "array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n')), '')"
+    return collapse_periodic_runs(docs).withColumn("top", F.expr(most_turns)).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length DIV top.period AS exponent_milli"),
+        F.sha2(F.expr(listed), 256).alias("runs_sha256"),
+        _digest_of_words().alias("collapsed_sha256"),
+    )
+
+
+def _digest_of_words() -> Column:
+    """A digest of the words of ``text``, joined by single spaces."""
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    return F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
+
+
 def _span_summary(spans: Column, base: Column, kinds: tuple[str, ...]) -> list[Column]:
     """The number of ``base`` spans of each kind, a digest of them, and all ``spans`` as text."""
 

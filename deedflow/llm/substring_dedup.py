@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.llm.batches import map_blocks
-from deedflow.llm.documents import KEY, key_of, unused_name, with_findings
+from deedflow.llm.documents import KEY, key_of, unused_name, with_findings, with_sparse_version
 from deedflow.llm.words import RabinKarp, Words, lists_of, mix, run_starts, text_blocks
 from deedflow.sources.storage import scratch_table
 
@@ -54,7 +54,7 @@ def remove_repeated_passages(
     about ``bucket_text_bytes`` of text at a time.
     """
     name = unused_name(docs, "_version")
-    versioned = _with_sparse_version(docs, name)
+    versioned = with_sparse_version(docs, name)
     key = (key_of()[0], F.col(name).alias("version"))
     [(text_bytes,)] = docs.select(F.zeroifnull(F.sum(F.octet_length("text")))).collect()
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -79,13 +79,6 @@ def remove_repeated_passages(
     return with_findings(versioned, key, scratch_table(intervals, "repeated-passages"), results).drop(name)
 
 
-def _with_sparse_version(docs: DataFrame, name: str) -> DataFrame:
-    """Add a version that is 0 unless several rows share the id, so that it takes up no room in most packets."""
-    own_id, version = key_of()
-    shared = scratch_table(docs.groupBy(own_id).count().where("count > 1").select("id"), "shared-ids")
-    return with_findings(docs, [own_id], shared, lambda found: {name: F.when(found.isNotNull(), version).otherwise(0)})
-
-
 def _hashed_windows(width: int, buckets: int, block: pa.RecordBatch) -> list[pa.RecordBatch]:
     """Hash all windows of a block of documents, and give one packet per bucket."""
     words = Words(block["text"])

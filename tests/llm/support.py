@@ -1,7 +1,10 @@
 """Small made-up corpora, and plain Python versions of the operators to compare with."""
 
 import re
+from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
+from operator import eq
 from random import Random
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string"
@@ -10,6 +13,7 @@ DOCUMENT_SCHEMA = "doc_id bigint, text string"
 CLASHING_NAMES = (
     *("id", "version", "node", "root", "count", "label", "window", "shingle", "leaf", "weight", "rows", "tile"),
     *("_id", "_version", "_found", "_value", "_blocks", "_turn", "_clean", "_kept_rows", "_range", "_salt", "a.b c"),
+    *("task", "verdicts", "spans", "pair", "digest", "_digest", "_tokens", "_rest"),
 )
 
 ODD_TEXTS = (None, "", " \t\n ", "one", "\x00 \x00\x00", "é 😀 ÉÉ x\x0b\x0cy\r\n", "x" * 300)
@@ -58,6 +62,42 @@ def kept_words(texts, width):
     return kept
 
 
+def removed_bytes(texts, width):
+    """Per id, a flag for each byte: whether it lies in a string of ``width`` bytes that a smaller id has too."""
+    seen, flags = set(), {}
+    for doc_id in sorted(texts):
+        data = (texts[doc_id] or "").encode()
+        windows = [data[start : start + width] for start in range(len(data) - width + 1)]
+        flags[doc_id] = bytearray(len(data))
+        for start, window in enumerate(windows):
+            if window in seen:
+                flags[doc_id][start : start + width] = b"\1" * width
+        seen.update(windows)
+    return flags
+
+
+def runs_in(words, min_words=6, min_turns=4):
+    """Each run as start, length and period, by trying every period at every place."""
+    runs = {}
+    for period in range(1, len(words) // min_turns + 1):
+        agree = bytes(map(eq, words, words[period:]))
+        least = max(min_words, min_turns * period) - period
+        for stretch in re.finditer(rb"\x01{%d,}" % least, agree) if b"\1" * least in agree else ():
+            runs.setdefault((stretch.start(), len(stretch[0]) + period), period)
+    return sorted(((*stretch, period) for stretch, period in runs.items()), key=lambda run: (run[0], run[2]))
+
+
+def run_summary(doc_id, words):
+    """The row that sums up the runs of a document."""
+    runs = runs_in(words)
+    dropped = {word for start, length, period in runs for word in range(start + period, start + length)}
+    kept = " ".join(word for number, word in enumerate(words) if number not in dropped)
+    top = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
+    written = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    figures = (*top, 1000 * top[1] // top[2]) if top else (None,) * 4
+    return doc_id, len(runs), *figures, *(sha256(text.encode()).hexdigest() for text in (written, kept))
+
+
 def benchmark_hits(texts, items, width=10):
     """Per id: the number of words, the numbers of the words that are hit, and the items that hit them."""
 

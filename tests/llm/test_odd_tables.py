@@ -11,10 +11,15 @@ from deedflow.llm.html_extraction import extract_main_text
 from deedflow.llm.line_dedup import drop_template_lines
 from deedflow.llm.mixing import plan_mix, schedules_in_turn
 from deedflow.llm.near_dedup import find_near_duplicates
+from deedflow.llm.periodic_runs import collapse_periodic_runs
 from deedflow.llm.pii import fit_pii_model, redact_personal_data
 from deedflow.llm.pii_examples import made_up_examples
+from deedflow.llm.queries import BYTE_LEVEL_FILE, SENTENCE_PIECE_FILE
 from deedflow.llm.secret_scan import find_secrets
 from deedflow.llm.substring_dedup import remove_repeated_passages
+from deedflow.llm.suffix_dedup import remove_repeated_bytes
+from deedflow.llm.token_alignment import align_tokenizers
+from deedflow.llm.tokenization import ByteLevelBpe, SentencePiece
 from deedflow.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import CLASHING_NAMES, ODD_TEXTS, prose
 
@@ -36,6 +41,10 @@ def decontaminate(docs):
     return find_contamination(docs, docs.sparkSession.createDataFrame([("a", PASSAGE)], "item_id string, text string"))
 
 
+def align(docs):
+    return align_tokenizers(docs, ByteLevelBpe(BYTE_LEVEL_FILE), SentencePiece(SENTENCE_PIECE_FILE)).documents
+
+
 # Each operator under the name of one of its result columns.
 OPERATORS = {
     "n_removed": remove_repeated_passages,
@@ -48,6 +57,9 @@ OPERATORS = {
     "n_links": find_similar_vectors,
     "component_id": find_near_duplicates,
     "secrets": find_secrets,
+    "groups": align,
+    "kept_bytes": remove_repeated_bytes,
+    "runs": collapse_periodic_runs,
 }
 
 
