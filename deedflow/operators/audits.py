@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from deedflow.operators.cleaning import DATE_CONVERSIONS, NUMBER_CONVERSIONS, DateRules, type_dates
 from deedflow.operators.legal import is_complete_legal, legal_key
 from deedflow.operators.records import (
-    LETTER_TAG,
     classify_lines,
     is_legal_line,
     is_sale_line,
@@ -20,16 +19,18 @@ from deedflow.scaling.joins import salted_join
 from deedflow.schema import LEGAL_KEY, SALE_FIELDS, SaleField
 
 
-def _sale_outcomes(lines: DataFrame, rules: DateRules, archived_tag: str = LETTER_TAG) -> DataFrame:
+def _sale_outcomes(parsed: DataFrame, rules: DateRules) -> DataFrame:
     """Add each sale line's ``outcome``: ``exported``, or the reason why it is lost. It is null for other lines."""
-    dated = type_dates(name_fields(classify_lines(lines, archived_tag)))
     complete = F.col("is_complete")
     outcome = F.when(~complete, "short_sale").when(complete, F.coalesce(rules.fault(), F.lit("exported")))
-    return dated.withColumn("outcome", outcome)
+    return type_dates(parsed).withColumn("outcome", outcome)
 
 
-def count_stages(lines: DataFrame, rules: DateRules, archived_tag: str = LETTER_TAG) -> DataFrame:
-    """Per ``source_path``: lines read, records parsed per layout, rows removed by each date rule, rows exported."""
+def count_stages(parsed: DataFrame, rules: DateRules) -> DataFrame:
+    """Per ``source_path``: lines read, records parsed per layout, rows removed by each date rule, rows exported.
+
+    ``parsed`` is a result of :func:`parse_lines`. If it is stored, only four narrow columns of it are read.
+    """
     conditions = {
         "n_lines": "true",
         "n_short": "outcome = 'short_sale'",
@@ -41,7 +42,7 @@ def count_stages(lines: DataFrame, rules: DateRules, archived_tag: str = LETTER_
         "n_exported": "outcome = 'exported'",
     }
     counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
-    return _sale_outcomes(lines, rules, archived_tag).groupBy("source_path").agg(*counts)
+    return _sale_outcomes(parsed, rules).groupBy("source_path").agg(*counts)
 
 
 def lost_lines(lines: DataFrame, order: Sequence[str], rules: DateRules) -> DataFrame:
@@ -49,7 +50,8 @@ def lost_lines(lines: DataFrame, order: Sequence[str], rules: DateRules) -> Data
 
     ``order`` identifies a line. A legal line that merely loses to a later one is not lost.
     """
-    sales = _sale_outcomes(lines.where(is_sale_line()), rules).where("outcome <> 'exported'")
+    named = name_fields(classify_lines(lines.where(is_sale_line())))
+    sales = _sale_outcomes(named, rules).where("outcome <> 'exported'")
 
     legal = split_fields(lines.where(is_legal_line())).withColumns({**legal_key(), "is_complete": is_complete_legal()})
     sale_keys = sale_records(lines).where("layout = 'current'").select(*LEGAL_KEY).distinct()

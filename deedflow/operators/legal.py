@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.text import strip
-from deedflow.operators.records import LETTER_TAG, MIN_LEGAL_FIELDS, is_legal_line, sale_records, split_fields
+from deedflow.operators.records import (
+    LETTER_TAG,
+    MIN_LEGAL_FIELDS,
+    classify_lines,
+    is_legal_line,
+    name_fields,
+    sale_records,
+    split_fields,
+)
 from deedflow.scaling.joins import fits_broadcast, join_on
 from deedflow.scaling.ordered import collapse_runs, latest_rows
 from deedflow.schema import LEGAL_KEY, MEMBER
@@ -28,11 +36,35 @@ def legal_key() -> dict[str, Column]:
     return {name: F.get("fields", position) for position, name in enumerate(LEGAL_KEY, start=1)}
 
 
+def _legal_columns() -> dict[str, Column]:
+    return {**legal_key(), "legal_description": strip(F.get("fields", _TEXT_FIELD))}
+
+
 def legal_lines(lines: DataFrame) -> DataFrame:
     """One row per complete legal line: the columns of ``lines`` but ``line``, the key and ``legal_description``."""
     complete = split_fields(lines.where(is_legal_line())).where(is_complete_legal())
-    described = complete.withColumns({**legal_key(), "legal_description": strip(F.get("fields", _TEXT_FIELD))})
-    return described.drop("line", "fields")
+    return complete.withColumns(_legal_columns()).drop("line", "fields")
+
+
+def parse_lines(lines: DataFrame, archived_tag: str = LETTER_TAG) -> DataFrame:
+    """Read every line once, for a job that stores the result and takes records, legal lines and counts from it.
+
+    All rows stay. ``line`` gives way to a sale line's ``layout``, ``is_complete`` and named fields, and to ``legal``,
+    which holds the key and text of a complete legal line. Each is null for the other kinds of line.
+    """
+    named = split_fields(name_fields(classify_lines(lines, archived_tag)), is_legal_line())
+    legal = F.struct(*(value.alias(name) for name, value in _legal_columns().items()))
+    return named.withColumn("legal", F.when(is_complete_legal(), legal)).drop("line", "fields")
+
+
+def parsed_records(parsed: DataFrame) -> DataFrame:
+    """The :func:`sale_records` in a result of :func:`parse_lines`."""
+    return parsed.where("is_complete").drop("is_complete", "legal")
+
+
+def parsed_legal_lines(parsed: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The :func:`legal_lines` in a result of :func:`parse_lines`."""
+    return parsed.select(*order, "legal.*").where("legal_description IS NOT NULL")
 
 
 def last_legal_lines(legal: DataFrame, order: Sequence[str], keys: Sequence[str] = LEGAL_KEY) -> DataFrame:
@@ -40,21 +72,29 @@ def last_legal_lines(legal: DataFrame, order: Sequence[str], keys: Sequence[str]
     return latest_rows(legal.select(*dict.fromkeys([*keys, *order]), "legal_description"), keys, order)
 
 
-def described_records(
-    lines: DataFrame, order: Sequence[str], *, within: Sequence[str] = (), archived_tag: str = LETTER_TAG
-) -> DataFrame:
+def described_records(lines: DataFrame, order: Sequence[str], *, archived_tag: str = LETTER_TAG) -> DataFrame:
     """The sale records of ``lines``, current ones with the last legal description for their key, or null.
 
-    ``within`` names columns that a legal line must share with the sale, such as ``source_path``. The lines are read
-    twice, for the legal lines and for the sales, and each line is split once.
+    The lines are read twice, for the legal lines and for the sales, and each line is split once.
+    """
+    return _with_descriptions(sale_records(lines, archived_tag), legal_lines(lines), order, LEGAL_KEY)
+
+
+def described_parsed_records(parsed: DataFrame, order: Sequence[str], *, within: Sequence[str] = ()) -> DataFrame:
+    """:func:`described_records` for a stored result of :func:`parse_lines`.
+
+    ``within`` names order columns that a legal line must share with the sale, such as ``source_path``.
     """
-    keys = [*within, *LEGAL_KEY]
-    texts = last_legal_lines(legal_lines(lines), order, keys).selectExpr(*keys, "legal_description AS found")
+    return _with_descriptions(parsed_records(parsed), parsed_legal_lines(parsed, order), order, [*within, *LEGAL_KEY])
+
+
+def _with_descriptions(records: DataFrame, legal: DataFrame, order: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    texts = last_legal_lines(legal, order, keys).selectExpr(*keys, "legal_description AS found")
     texts = scratch_table(texts, "legal-texts")
     # With the lookup stored, a shuffle join has two plain sides, so Spark splits a hot key's sales by itself.
     lookup = F.broadcast(texts) if fits_broadcast(texts) else texts
     # An archived record has its own description and a null sale counter, so it matches nothing.
-    joined = join_on(sale_records(lines, archived_tag), lookup, keys, "left")
+    joined = join_on(records, lookup, keys, "left")
     return joined.withColumn("legal_description", F.coalesce("legal_description", "found")).drop("found")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.text import address_label
-from deedflow.scaling.quantiles import median, summarise
+from deedflow.scaling.quantiles import median, table_quantiles
 
 # The settings of the analysis: deviations from the mean that make an outlier, width of a price band, length of
 # the list of dearest sales, and the factor by which areas are drawn towards their median.
@@ -77,8 +77,7 @@ def zero_priced(sales: DataFrame) -> DataFrame:
 
 def with_scaled_area(sales: DataFrame) -> DataFrame:
     """Add ``area_scaled``: the area drawn towards the median, so that on a chart farms do not dwarf flats."""
-    [(middle,)] = summarise(sales, [], area=median("area")).collect()
-    middle = F.lit(middle).cast("double")
+    middle = F.lit(table_quantiles(sales, middle=median("area"))["middle"]).cast("double")
     return sales.withColumn("area_scaled", middle + (F.col("area") - middle) / AREA_DAMPING)
 
 

@@ -15,7 +15,7 @@ from deedflow.operators.search import CRITERIA, Criterion, Rule, fill_missing
 from deedflow.operators.series import monthly_trend
 from deedflow.scaling.joins import lookup_join
 from deedflow.scaling.ordered import first_rows
-from deedflow.scaling.quantiles import median, summarise
+from deedflow.scaling.quantiles import Tally, median
 from deedflow.schema import SALE_COLUMNS
 from deedflow.sources.storage import checkpointed
 
@@ -85,10 +85,8 @@ def summarise_searches(sales: DataFrame, searches: DataFrame) -> DataFrame:
     tallies = values.groupBy("search_id", "is_price", "value").agg(
         F.count("*").alias("repeats"), F.max("contract_date").alias("last_contract")
     )
-    measures = summarise(
-        checkpointed(tallies),
+    measures = Tally(tallies, ["search_id", "is_price"]).summarise(
         ["search_id", "is_price"],
-        "repeats",
         n_sales=F.sum("repeats"),
         n_zero=F.expr("sum(IF(value = 0, repeats, 0))"),
         middle=median("value"),

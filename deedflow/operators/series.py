@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.calendar import REPORTING_DELAY_DAYS, provisional_cutoff
 from deedflow.scaling.ordered import with_trailing
-from deedflow.scaling.quantiles import Quantile, median, summarise
-from deedflow.sources.storage import checkpointed
+from deedflow.scaling.quantiles import Quantile, Tally, median, summarise
 
 # The lengths of the two trends: sales in the trailing mean, and months in the rolling median.
 TREND_SALES = 45
@@ -41,25 +40,25 @@ def with_price_trend(sales: DataFrame, keys: Sequence[str] = (), length: int = T
     return with_trailing(dated(sales), keys, ["contract_date", "sale_id"], length - 1, trend)
 
 
-def tally_prices(sales: DataFrame, *keys: Column | str) -> DataFrame:
-    """How often each ``purchase_price`` occurs under each key, as ``repeats``."""
-    return sales.groupBy(*keys, "purchase_price").agg(F.count("*").alias("repeats"))
+def month_end() -> Column:
+    """The last day of the contract's month."""
+    return F.last_day("contract_date").alias("month_end")
 
 
-def tallied_medians(tallies: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
-    """``n_sales``, ``median_price`` and further ``figures`` per key. The ``tallies`` are computed only once."""
-    counts = {"n_sales": F.sum("repeats"), "median_price": median("purchase_price")}
-    return summarise(checkpointed(tallies), keys, "repeats", **counts, **figures)
+def tally_prices(sales: DataFrame, keys: Sequence[str], finer: Sequence[str] = ()) -> Tally:
+    """Count each ``purchase_price`` per key, and also by any ``finer`` columns. Both may name ``month_end``."""
+    prices = dated(sales).withColumn("month_end", month_end()).groupBy(*keys, *finer, "purchase_price")
+    return Tally(prices.agg(F.count("*").alias("repeats")), keys)
 
 
-def month_end() -> Column:
-    """The last day of the contract's month."""
-    return F.last_day("contract_date").alias("month_end")
+def price_figures(prices: Tally, keys: Sequence[str]) -> DataFrame:
+    """``n_sales`` and ``median_price`` per key."""
+    return prices.summarise(keys, n_sales=F.sum("repeats"), median_price=median("purchase_price"))
 
 
 def daily_medians(sales: DataFrame) -> DataFrame:
     """``n_sales`` and ``median_price`` for each contract date that has a sale."""
-    return tallied_medians(tally_prices(dated(sales), "contract_date"), ["contract_date"])
+    return price_figures(tally_prices(sales, ["contract_date"]), ["contract_date"])
 
 
 def monthly_figures(sales: DataFrame, keys: Sequence[str] = (), **figures: Column | Quantile) -> DataFrame:
@@ -69,7 +68,7 @@ def monthly_figures(sales: DataFrame, keys: Sequence[str] = (), **figures: Colum
 
 def monthly_medians(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``n_sales`` and ``median_price`` per key and ``month_end``, for the months that have a sale."""
-    return tallied_medians(tally_prices(dated(sales), *keys, month_end()), [*keys, "month_end"])
+    return price_figures(tally_prices(sales, [*keys, "month_end"]), [*keys, "month_end"])
 
 
 def complete_series(
@@ -109,10 +108,14 @@ def complete_series(
     )
 
 
+def with_trends(months: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Complete the series of monthly :func:`price_figures`, and add the rolling median of both."""
+    return complete_series(months, keys, rolling_median_price="median_price", rolling_median_sales="n_sales")
+
+
 def monthly_trend(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Every month's ``n_sales`` and ``median_price``, with the rolling median of each."""
-    months = monthly_medians(sales, keys)
-    return complete_series(months, keys, rolling_median_price="median_price", rolling_median_sales="n_sales")
+    return with_trends(monthly_medians(sales, keys), keys)
 
 
 def monthly_volume(sales: DataFrame) -> DataFrame:
@@ -123,9 +126,8 @@ def monthly_volume(sales: DataFrame) -> DataFrame:
 
 def monthly_median_and_mean(sales: DataFrame) -> DataFrame:
     """Every month's ``median_price`` and ``mean_price``."""
-    mean_price = F.expr("sum(purchase_price * repeats) / sum(repeats)")
-    months = tallied_medians(tally_prices(dated(sales), month_end()), ["month_end"], mean_price=mean_price)
-    return complete_series(months.drop("n_sales"))
+    prices, mean = tally_prices(sales, ["month_end"]), F.expr("sum(purchase_price * repeats) / sum(repeats)")
+    return complete_series(prices.summarise(["month_end"], median_price=median("purchase_price"), mean_price=mean))
 
 
 def data_cutoff() -> Column:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.scaling.ordered import collapse_runs, latest_rows, number_rows
+from deedflow.scaling.ordered import collapse_runs, latest_rows
+from deedflow.scaling.ranges import with_each_number
 from deedflow.schema import HAS_SALE_KEY, SALE_COLUMNS, SALE_KEY
-from deedflow.sources.storage import checkpointed, scratch_table
+from deedflow.sources.storage import checkpointed, measured_table
 
 # These columns describe a publication and not the sale, so they differ between copies.
 _PUBLICATION_COLUMNS = ("sale_counter", "download_datetime")
@@ -18,11 +19,13 @@ VERSIONED_COLUMNS = ("purchase_price", "area", "contract_date", "settlement_date
 def with_content_ids(sales: DataFrame) -> DataFrame:
     """Put a ``sale_id`` before the 20 sale columns: a hash of the row, plus a copy number for identical rows.
 
-    The same rows so get the same ids however they are stored, ordered or divided.
+    The same rows so get the same ids however they are stored, ordered or divided. ``sales`` is read once: each distinct
+    row is stored with its count, and the copies are made again, numbered, whenever the result is read.
     """
     content = F.shiftrightunsigned(F.xxhash64(F.to_json(F.struct(*SALE_COLUMNS))), 2)
-    placed = sales.select(*SALE_COLUMNS, content.alias("content"), F.monotonically_increasing_id().alias("place"))
-    copies = number_rows(scratch_table(placed, "placed"), ["content"], ["place"], "copy")
+    counted = sales.groupBy(*SALE_COLUMNS).count().withColumn("content", content)
+    distinct, seen = measured_table(counted, "distinct-sales", most=F.zeroifnull(F.max("count")))
+    copies = with_each_number(distinct, F.lit(1), F.col("count"), "copy", seen["most"])
     return copies.selectExpr("content + copy AS sale_id", *SALE_COLUMNS)
 
 

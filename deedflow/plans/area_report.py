@@ -1,6 +1,6 @@
 """The analysis of one buyer's area: every price view of one search, each written as a Parquet table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -17,7 +17,7 @@ from deedflow.operators.prices import (
     zero_priced,
 )
 from deedflow.operators.search import Search, count_categories, fill_missing, search_counts, search_sales
-from deedflow.operators.series import daily_medians, mark_provisional, monthly_trend, with_price_trend
+from deedflow.operators.series import mark_provisional, price_figures, tally_prices, with_price_trend, with_trends
 from deedflow.operators.versions import with_content_ids
 from deedflow.session import run_together
 from deedflow.sources.sales_csv import LoadedExport, load_export
@@ -38,14 +38,14 @@ def report_area(sales: DataFrame, output: str, search: Search, run_date: date) -
 
 
 def report_export(
-    spark: SparkSession, csv_path: str, output: str, search: Search, run_date: date
+    spark: SparkSession, csv_path: str, output: str, search: Search, run_date: date, *, loose: bool = False
 ) -> dict[str, DataFrame]:
-    """:func:`report_area` for CSV files that may have been edited. Malformed lines go to ``malformed_lines``."""
+    """:func:`report_area` for CSV files, read by :func:`load_export`. Bad lines go to ``malformed_lines``."""
     counts, is_sale = Observation(), F.isnull("line")
-    lines = load_export(spark, csv_path).lines.observe(counts, *search_counts(search, is_sale))
+    lines = load_export(spark, csv_path, loose=loose).lines.observe(counts, *search_counts(search, is_sale))
     with ScratchFolder(spark, "report"):
         wanted = LoadedExport(scratch_table(lines.where(~is_sale | search.condition()), "wanted"))
-        return _write_views(wanted.sales, counts, output, run_date, malformed_lines=lambda: wanted.malformed)
+        return _write_views(wanted.sales, counts, output, run_date, malformed_lines=wanted.malformed)
 
 
 def report_latest_snapshot(
@@ -66,34 +66,45 @@ def report_yearly_store(
     return report_area(sales.drop("contract_year"), output, search, run_date)
 
 
-def _sales_view(scored: DataFrame) -> DataFrame:
+def _views_of_single_sales(filled: DataFrame, counts: Mapping[str, int]) -> dict[str, DataFrame]:
+    scored = with_z_score(filled)
+    outliers = scored.where(is_outlier())
     points = chart_points(scored.withColumn("is_outlier", is_outlier()).drop("z_score"))
-    return with_price_trend(points).unionByName(points.where("contract_date IS NULL"), allowMissingColumns=True)
+    figures = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
+    return {
+        "sales": with_price_trend(points).unionByName(points.where("contract_date IS NULL"), allowMissingColumns=True),
+        "outliers": outliers,
+        "counts": outliers.agg(*figures, F.count("*").alias("n_outliers")),
+    }
+
+
+def _views_over_time(filled: DataFrame, run_date: date) -> dict[str, DataFrame]:
+    """Both series, from one tally of the prices of each day."""
+    prices = tally_prices(filled, ["month_end"], finer=["contract_date"])
+    monthly = mark_provisional(with_trends(price_figures(prices, ["month_end"])), run_date)
+    return {"monthly": monthly, "daily": price_figures(prices, ["contract_date"])}
 
 
 def _write_views(
-    found: DataFrame, counts: Observation, output: str, run_date: date, **further_views: Callable[[], DataFrame]
+    found: DataFrame, counts: Observation, output: str, run_date: date, **further_views: DataFrame
 ) -> dict[str, DataFrame]:
     spark = found.sparkSession
-    found = scratch_table(found if "sale_id" in found.columns else with_content_ids(found), "found")
+    found = scratch_table(found, "found") if "sale_id" in found.columns else with_content_ids(found)
     filled = fill_missing(found)
-    scored = with_z_score(filled)
-    outliers = scored.where(is_outlier())
-    figures = [F.lit(count).cast("bigint").alias(name) for name, count in counts.get.items()]
-    views = {
-        "sales": lambda: _sales_view(scored),
-        "monthly": lambda: mark_provisional(monthly_trend(filled), run_date),
-        "daily": lambda: daily_medians(filled),
-        "counts": lambda: outliers.agg(*figures, F.count("*").alias("n_outliers")),
-        "categories": lambda: count_categories(found),
-        "outliers": lambda: outliers,
-        "zero_price_sales": lambda: zero_priced(filled),
-        "top_sales": lambda: dearest_sales(filled),
-        "price_histogram": lambda: count_price_bands(filled),
-        **further_views,
-    }
-
-    def write(name: str, view: Callable[[], DataFrame]) -> DataFrame:
-        return write_table(view(), f"{output}/{name}")
 
-    return dict(zip(views, run_together(spark, [partial(write, *view) for view in views.items()])))
+    def plain_views() -> dict[str, DataFrame]:
+        return further_views | {
+            "categories": count_categories(found),
+            "zero_price_sales": zero_priced(filled),
+            "top_sales": dearest_sales(filled),
+            "price_histogram": count_price_bands(filled),
+        }
+
+    def write(make_views: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+        views = make_views()
+        jobs = [partial(write_table, view, f"{output}/{name}") for name, view in views.items()]
+        return dict(zip(views, run_together(spark, jobs)))
+
+    groups = partial(_views_of_single_sales, filled, counts.get), partial(_views_over_time, filled, run_date)
+    written = run_together(spark, [partial(write, group) for group in (*groups, plain_views)])
+    return {name: view for group in written for name, view in group.items()}

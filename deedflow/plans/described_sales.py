@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deedflow.operators.legal import last_legal_lines, legal_lines
-from deedflow.operators.records import sale_records
-from deedflow.scaling.joins import lookup_join, salted_join
+from deedflow.operators.legal import last_legal_lines, parse_lines, parsed_legal_lines, parsed_records
+from deedflow.scaling.joins import lookup_join
 from deedflow.scaling.ordered import latest_rows
 from deedflow.schema import LEGAL_KEY
-from deedflow.sources.batch_tables import PART, BatchTable, RevisedTable, hash_buckets
+from deedflow.sources.batch_tables import BatchTable, RevisedTable
+from deedflow.sources.key_lookup import LOOKUP_KEY, KeyLookup
 from deedflow.sources.storage import ScratchFolder, scratch_table
 
-# The legal key as parsed. It is kept apart because cleaning turns empty ids into null, while empty keys match.
-_KEY = [f"key_{name}" for name in LEGAL_KEY]
-_KEY_SCHEMA = ", ".join(f"{name} string" for name in _KEY)
-
 
 def _with_key(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", *(f"{name} AS {copy}" for name, copy in zip(LEGAL_KEY, _KEY)))
+    """Add the legal key as parsed, before cleaning turns empty ids into null. An archived sale has none.
+
+    No field holds a semicolon. The district comes first, so the archives of one office touch one part of the table.
+    """
+    return rows.withColumn(LOOKUP_KEY, F.expr(" || ';' || ".join(LEGAL_KEY)))
 
 
 class DescribedSales:
@@ -28,65 +28,61 @@ class DescribedSales:
 
     ``order_schema`` declares the columns that identify a line and give the reading order, and ``sale_schema`` the
     sales' other columns, ``legal_description`` among them. The table adds ``legal_line``, which holds the order
-    columns of the winning line.
+    columns of the winning line, and the ``batch`` that last wrote the row.
 
     If ``source`` names one of the order columns, a batch can supersede all earlier lines from some of its values. Sales
-    and legal lines lie in buckets of their key, and a batch reads only the buckets of the keys that it has.
+    and legal lines are sorted by their key, and a batch reads only the pages that hold one of its own keys.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, order_schema: str, sale_schema: str, source: str | None = None
     ) -> None:
         self._order, self._source = StructType.fromDDL(order_schema).names, [source] if source else []
-        line_schema, bucket = f"{order_schema}, {_KEY_SCHEMA}", hash_buckets(spark, folder, *_KEY)
-        sale_schema = f"{line_schema}, {sale_schema}, legal_line struct<{order_schema}>"
-        self._legal = BatchTable(spark, f"{folder}/legal_lines", f"{line_schema}, legal_description string", bucket)
-        self._sales = RevisedTable(spark, f"{folder}/sales", sale_schema, order_schema, bucket)
+        legal_schema = f"{order_schema}, legal_description string"
+        sale_schema = f"{order_schema}, {sale_schema}, legal_line struct<{order_schema}>"
+        self._legal = BatchTable(spark, f"{folder}/legal_lines", legal_schema, LOOKUP_KEY, self._order)
+        self._sales = RevisedTable(spark, f"{folder}/sales", sale_schema, order_schema, LOOKUP_KEY)
         self._superseded = BatchTable(spark, f"{folder}/superseded", f"{source} string")
 
     def add(
         self,
         batch: int,
-        lines: DataFrame,
+        parsed: DataFrame,
         to_sales: Callable[[DataFrame], DataFrame],
         superseded: DataFrame | None = None,
     ) -> None:
         """Store the sales of a batch of lines, and revise the stored sales whose description it changes.
 
-        ``to_sales`` turns the parsed records into the rows to store. The lines that earlier batches had from the
-        ``superseded`` sources count no longer, neither as sales nor as descriptions.
+        ``parsed`` is a stored result of :func:`parse_lines`, and ``to_sales`` turns its records into the rows to store.
+        The lines that earlier batches had from the ``superseded`` sources count no longer, neither as sales nor as
+        descriptions.
         """
-        self._legal.write(batch, last_legal_lines(_with_key(legal_lines(lines)), self._order, [*_KEY, *self._source]))
-        new_legal = self._legal.read([batch])
-        sales = to_sales(_with_key(sale_records(lines)))
-        earlier = self._legal.batches(before=batch)
-        if not earlier:
-            self._sales.write(batch, self._describe(sales, self._winners(new_legal)))
-            return
-
-        with ScratchFolder(lines.sparkSession, "descriptions"):
-            changed = new_legal
+        legal, records = _with_key(parsed_legal_lines(parsed, self._order)), _with_key(parsed_records(parsed))
+        self._legal.write(batch, last_legal_lines(legal, self._order, [LOOKUP_KEY, *self._source]))
+        new_legal, earlier = self._legal.read([batch]), self._legal.batches(before=batch)
+
+        with ScratchFolder(parsed.sparkSession, "descriptions"):
+            if not earlier:
+                self._sales.write(batch, self._describe(to_sales(records), self._winners(new_legal)))
+                return
+            keys = new_legal.select(LOOKUP_KEY).union(records.select(LOOKUP_KEY))
             if superseded is not None:
                 self._superseded.write(batch, superseded)
-                if not superseded.isEmpty():
-                    changed = changed.unionByName(self._having(self._legal.read(earlier), superseded))
-            changed = scratch_table(changed.select(*_KEY).distinct(), "changed")
-            wanted = scratch_table(changed.union(sales.select(*_KEY)).dropna().distinct(), "wanted")
-            legal = self._with_keys(self._legal.read([*earlier, batch]), wanted, batch)
-            winners = scratch_table(self._winners(legal), "winners")
-            revised = self._revise(self._with_keys(self._sales.versions(before=batch), changed, batch), winners)
-            self._sales.write(batch, self._describe(sales, winners).unionByName(revised, allowMissingColumns=True))
+                withdrawn = KeyLookup(superseded, *self._source).find(self._legal.read(earlier))
+                keys = keys.union(withdrawn.select(LOOKUP_KEY))
+            wanted = KeyLookup(keys.distinct())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The sales as they stand, or as they stood before a batch."""
-        return self._not_superseded(self._sales.read(before), before).drop("batch", PART, *_KEY)
+            def still_counting(stored: DataFrame) -> DataFrame:
+                return self._not_superseded(wanted.find(stored), before=batch + 1)
 
-    def _having(self, rows: DataFrame, values: DataFrame) -> DataFrame:
-        return lookup_join(rows, values, values.columns, "left_semi", spread_by=self._order)
+            winners = self._winners(still_counting(self._legal.read(earlier)).unionByName(new_legal))
+            revised = self._revise(still_counting(self._sales.versions(before=batch)), winners)
+            described = self._describe(to_sales(records), winners)
+            self._sales.write(batch, described.unionByName(revised, allowMissingColumns=True))
 
-    def _with_keys(self, stored: DataFrame, keys: DataFrame, batch: int) -> DataFrame:
-        """The stored rows that have one of ``keys`` and still count in ``batch``."""
-        return self._not_superseded(self._having(stored.where(self._legal.parts_of(keys)), keys), before=batch + 1)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The sales as they stand, or as they stood before a batch."""
+        return self._not_superseded(self._sales.read(before), before).drop(LOOKUP_KEY)
 
     def _not_superseded(self, stored: DataFrame, before: int | None) -> DataFrame:
         superseded = self._superseded.read(self._superseded.batches(before))
@@ -97,18 +93,39 @@ class DescribedSales:
         return joined.where("since IS NULL OR batch >= since").drop("since")
 
     def _winners(self, legal: DataFrame) -> DataFrame:
+        last = last_legal_lines(legal, self._order, [LOOKUP_KEY])
         line = f"struct({', '.join(self._order)}) AS found_line"
-        return last_legal_lines(legal, self._order, _KEY).selectExpr(*_KEY, line, "legal_description AS found")
+        return scratch_table(last.selectExpr(LOOKUP_KEY, line, "legal_description AS found"), "winners")
 
     def _describe(self, sales: DataFrame, winners: DataFrame) -> DataFrame:
-        joined = salted_join(sales, winners, _KEY, "left", spread_by=self._order)
+        joined = lookup_join(sales, winners, [LOOKUP_KEY], "left", spread_by=self._order)
         return joined.withColumns(
             {"legal_description": F.coalesce("found", "legal_description"), "legal_line": F.col("found_line")}
         )
 
     def _revise(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
         in_force = latest_rows(stored, self._order, ["batch"])
-        joined = lookup_join(in_force, winners, _KEY, "left", spread_by=self._order)
+        joined = lookup_join(in_force, winners, [LOOKUP_KEY], "left", spread_by=self._order)
         return joined.where("NOT (legal_line <=> found_line AND legal_description <=> found)").withColumns(
             {"legal_description": F.col("found"), "legal_line": F.col("found_line"), "replaces": self._sales.address()}
         )
+
+
+class DescribedLines:
+    """:class:`DescribedSales` for lines with a ``line_id``: the key of each current sale beside its last legal line."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        schema = ", ".join(f"{name} string" for name in (*LEGAL_KEY, "legal_description"))
+        self._sales = DescribedSales(spark, folder, "line_id bigint", schema)
+
+    def add(self, batch: int, lines: DataFrame) -> None:
+        """Take a batch of raw lines."""
+        parsed = parse_lines(lines).select("line_id", "layout", "is_complete", *LEGAL_KEY, "legal_description", "legal")
+        with ScratchFolder(lines.sparkSession, "lines"):
+            wanted = scratch_table(parsed.where("layout = 'current' OR legal IS NOT NULL"), "parsed")
+            self._sales.add(batch, wanted, lambda records: records)
+
+    def read(self) -> DataFrame:
+        """The sales as they stand, each with the ``batch`` that brought it or last changed its description."""
+        legal_line_id = "legal_line.line_id AS legal_line_id"
+        return self._sales.read().selectExpr("line_id", *LEGAL_KEY, legal_line_id, "legal_description", "batch")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from deedflow.operators.audits import count_stages
 from deedflow.operators.cleaning import DateRules, clean_records
-from deedflow.operators.legal import described_records
+from deedflow.operators.legal import described_parsed_records, parse_lines
 from deedflow.operators.records import LETTER_TAG
 from deedflow.schema import LINE_ORIGIN, SALE_SCHEMA
 from deedflow.session import run_together
@@ -51,15 +51,15 @@ class Extraction:
     def run(self, files: DataFrame, rules: DateRules, archived_tag: str = LETTER_TAG) -> None:
         """Extract the archives among ``files``, in place of an earlier run. If no row survives, there is no CSV."""
         with ScratchFolder(self.spark, "extraction"):
-            unpacked = unpack(files, keep=True)
-            lines = archive_lines(unpacked)
+            unpacked = unpack(files, parse=lambda lines: parse_lines(lines, archived_tag))
+            parsed = archive_lines(unpacked)
             write_note(self.spark, self.status_path, "running\n")
             *_, records = run_together(
                 self.spark,
                 [
                     lambda: write_table(archive_rejects(unpacked), self.rejects_path),
-                    lambda: write_table(count_stages(lines, rules, archived_tag), self.counts_path),
-                    lambda: described_records(lines, LINE_ORIGIN, archived_tag=archived_tag),
+                    lambda: write_table(count_stages(parsed, rules), self.counts_path),
+                    lambda: described_parsed_records(parsed, LINE_ORIGIN),
                 ],
             )
             totals = self._summed_counts()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.text import blank_to_null
 from deedflow.operators.cleaning import DateRules, clean_records, conform
+from deedflow.operators.legal import parse_lines
 from deedflow.plans.described_sales import DescribedSales
 from deedflow.scaling.joins import lookup_join
 from deedflow.scaling.ordered import latest_rows
@@ -63,7 +64,7 @@ class IncrementalExtraction:
             return n_archives
 
     def _take(self, run_no: int, archives: DataFrame, superseded: DataFrame | None, rules: DateRules) -> None:
-        unpacked = unpack(archives, keep=True)
+        unpacked = unpack(archives, parse=parse_lines)
         lines = archive_lines(unpacked)
         run_together(
             archives.sparkSession,

@@ -3,81 +3,110 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.scaling.joins import join_on, lookup_join
+from deedflow.scaling.hot_keys import find_hot_keys
 from deedflow.scaling.ordered import latest_rows
 from deedflow.schema import HAS_SALE_KEY, SALE_COLUMNS, SALE_FIELDS, SALE_KEY
-from deedflow.sources.batch_tables import PART, RevisedTable, hash_buckets
-from deedflow.sources.storage import ScratchFolder, scratch_table
+from deedflow.sources.batch_tables import RevisedTable
+from deedflow.sources.key_lookup import LOOKUP_KEY, KeyLookup
+from deedflow.sources.storage import ScratchFolder
 
-# What two rows share if one may replace the other: the sale key, and for a row without one its own id and origin.
-_OWN_ID = {"own_id": f"IF({HAS_SALE_KEY}, NULL, row_id)", "own_history": f"NOT {HAS_SALE_KEY} AND action = 'kept'"}
-_IDENTITY = [*SALE_KEY, *_OWN_ID]
-# Dealings are numbered in sequence, so with the last digits left out the sales of one release share few buckets.
-_BUCKET_KEY = f"IF({HAS_SALE_KEY}, left(dealing_number, length(dealing_number) - 3), string(row_id DIV 1000))"
+# The sale columns that market figures are made from. A version keeps their values in the one that it replaces.
+MARKET_COLUMNS = ("locality", "contract_date", "purchase_price")
 
+# What two rows share if one may replace the other: the sale key, and for a row without one its origin and id.
+# Dealings are numbered in sequence, so the new sales of a release lie together. The lengths rule out any ambiguity.
+_IDENTITY = f"""IF(
+    {HAS_SALE_KEY},
+    concat_ws(';', dealing_number, property_id, unit_number, length(dealing_number), length(property_id)),
+    concat(action, row_id)
+)"""
 
-def _with_own_id(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.expr(value) for name, value in _OWN_ID.items()})
+
+def _schema_of(columns: Sequence[str]) -> str:
+    return ", ".join(f"{field.name} {field.type}" for field in SALE_FIELDS if field.name in columns)
+
+
+def _newest(sales: DataFrame) -> DataFrame:
+    return latest_rows(sales, [LOOKUP_KEY], ["row_id"])
 
 
 class MergedSales:
     """The newest version of every sale. Any feed row beats a history row, and a greater id beats a smaller one.
 
     Each row has ``row_id``, its ``sale_id`` or ``feed_id``, and ``action``: ``kept`` for a history row, ``updated``
-    for a feed row in the place of one, and else ``inserted``. Of the sale columns, the table holds the sale key and
-    ``columns``.
+    for a feed row in the place of one, and else ``inserted``. Of the sale columns, the table holds the sale key, the
+    ``MARKET_COLUMNS`` and ``columns``.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = SALE_COLUMNS) -> None:
-        fields = [field for field in SALE_FIELDS if field.name in (*SALE_KEY, *columns)]
-        self._columns = [field.name for field in fields]
-        schema = ", ".join(["action string", "row_id bigint", *(f"{field.name} {field.type}" for field in fields)])
-        self.table = RevisedTable(spark, path, schema, "row_id bigint", hash_buckets(spark, path, _BUCKET_KEY))
+        self._columns = [name for name in SALE_COLUMNS if name in (*SALE_KEY, *MARKET_COLUMNS, *columns)]
+        previous = f"previous struct<{_schema_of(MARKET_COLUMNS)}>"
+        schema = f"action string, row_id bigint, {_schema_of(self._columns)}, {previous}"
+        self.table = RevisedTable(spark, path, schema, "row_id bigint", LOOKUP_KEY)
 
-    def _newest(self, rows: DataFrame, action: str, row_id: str) -> DataFrame:
+    def _labelled(self, rows: DataFrame, action: str, row_id: str) -> DataFrame:
         labelled = rows.selectExpr(f"'{action}' AS action", f"{row_id} AS row_id", *self._columns)
-        return latest_rows(_with_own_id(labelled), _IDENTITY, ["row_id"])
+        return labelled.withColumn(LOOKUP_KEY, F.expr(_IDENTITY))
 
     def load_history(self, history: DataFrame) -> None:
         """Start the table with ``history``. A table that has been started is left as it is."""
-        if not self.table.log.batches():
-            self.table.write(0, self._newest(history, "kept", "sale_id"))
+        if self.table.log.batches():
+            return
+        sales = self._labelled(history, "kept", "sale_id")
+        if not find_hot_keys(sales, [LOOKUP_KEY]):
+            # One shuffle then serves both to find the newest versions and to sort the table.
+            sales = sales.repartitionByRange(LOOKUP_KEY)
+        self.table.write(0, _newest(sales))
 
     def merge(self, feed: DataFrame) -> None:
         """Merge feed rows in one step that happens wholly or not at all.
 
-        Only the key columns of the buckets that the rows fall into are read, and only the rows that win are written.
+        Only the pages that hold the rows' keys are read, and only the rows that win are written.
         """
         batches = self.table.log.batches()
-        arrivals = self._newest(feed, "inserted", "feed_id")
+        arrivals = _newest(self._labelled(feed, "inserted", "feed_id"))
         if not batches:
             self.table.write(0, arrivals)
             return
         with ScratchFolder(feed.sparkSession, "merge"):
-            self.table.write(batches[-1] + 1, self._winners(scratch_table(arrivals, "arrivals")))
-
-    def _winners(self, arrivals: DataFrame) -> DataFrame:
-        nearby = _with_own_id(self.table.versions().where(self.table.log.parts_of(arrivals)))
-        stored = nearby.select(*_IDENTITY, F.expr("action AS stored_action"), self.table.address().alias("replaces"))
-        # Picking out the few stored rows that the release touches spares the table a shuffle.
-        wanted = arrivals.select(*_IDENTITY)
-        touched = lookup_join(stored, wanted, _IDENTITY, "left_semi", spread_by=["replaces"], match_nulls=True)
+            self.table.write(batches[-1] + 1, self._winners(KeyLookup(arrivals)))
+
+    def _winners(self, arrivals: KeyLookup) -> DataFrame:
+        stored = arrivals.find(self.table.versions().select(LOOKUP_KEY, "batch", "row_id", "action", *MARKET_COLUMNS))
+        in_force = latest_rows(stored, [LOOKUP_KEY], ["batch"]).select(
+            LOOKUP_KEY,
+            F.col("action").alias("stored_action"),
+            F.struct(*MARKET_COLUMNS).alias("previous"),
+            self.table.address().alias("replaces"),
+        )
         return (
-            join_on(arrivals, latest_rows(touched, _IDENTITY, ["replaces.batch"]), _IDENTITY, "left", match_nulls=True)
+            arrivals.rows.join(in_force, LOOKUP_KEY, "left")
             .where("stored_action IS NULL OR stored_action = 'kept' OR row_id > replaces.row_id")
             .withColumn("action", F.expr("IF(stored_action IN ('kept', 'updated'), 'updated', 'inserted')"))
         )
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self.table.read().drop("batch", PART)
+        return self.table.read().select("action", "row_id", *self._columns)
+
+    def changes(self, batches: Sequence[int]) -> DataFrame:
+        """The change feed: each version that the batches brought into force, after its ``batch``.
+
+        ``previous_row_id`` and a ``previous_`` copy of each of the ``MARKET_COLUMNS`` describe the version that it
+        replaced, and are null for a new sale. No other batch is read.
+        """
+        previous = (f"previous.{name} AS previous_{name}" for name in MARKET_COLUMNS)
+        return self.table.log.read(batches).selectExpr(
+            "batch", "row_id", *SALE_KEY, *MARKET_COLUMNS, "replaces.row_id AS previous_row_id", *previous
+        )
 
 
-def split_releases(feed: DataFrame, parts: int) -> list[DataFrame]:
-    """Divide a backlog into at most ``parts`` batches of whole, consecutive releases."""
-    [(releases,)] = feed.agg(F.sort_array(F.collect_set("release_date"))).collect()
-    spans = [span for span in np.array_split(releases, parts) if len(span)]
-    return [feed.where(F.col("release_date").between(span[0], span[-1])) for span in spans]
+def split_releases(rows: DataFrame, parts: int, release: Column | None = None) -> list[DataFrame]:
+    """Divide a backlog into at most ``parts`` batches of whole, consecutive releases, by default by their date."""
+    release = F.col("release_date") if release is None else release
+    [(releases,)] = rows.agg(F.sort_array(F.collect_set(release))).collect()
+    spans = [span for span in np.array_split(np.array(releases, object), parts) if len(span)]
+    return [rows.where(release.between(span[0], span[-1])) for span in spans]

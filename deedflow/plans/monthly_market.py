@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators.search import fill_missing
-from deedflow.operators.series import month_end, tallied_medians
-from deedflow.plans.merged_sales import MergedSales
-from deedflow.scaling.joins import lookup_join
+from deedflow.operators.series import month_end, price_figures, with_trends
+from deedflow.plans.merged_sales import MARKET_COLUMNS, MergedSales
 from deedflow.scaling.ordered import latest_rows
+from deedflow.scaling.quantiles import Tally
 from deedflow.sources.batch_tables import BatchTable, RevisedTable
-from deedflow.sources.storage import ScratchFolder, scratch_table
-
-# The sale columns that the figures are made from.
-MARKET_COLUMNS = ("locality", "contract_date", "purchase_price")
+from deedflow.sources.key_lookup import LOOKUP_KEY, KeyLookup
+from deedflow.sources.storage import ScratchFolder
 
 _GROUP = ["locality", "month_end"]
 _GROUP_SCHEMA = "locality string, month_end date"
+# The month comes first, since most of a release falls into the last few.
+_GROUP_KEY = "concat(month_end, locality)"
 _PRICES_SCHEMA = f"{_GROUP_SCHEMA}, purchase_price double, repeats bigint"
 _FIGURES_SCHEMA = f"{_GROUP_SCHEMA}, n_sales bigint, median_price double, n_before bigint, median_before double"
-_YEAR, _DECADE = "year(month_end)", "int(floor(year(month_end), -1))"
 
 
 def _pending(source: BatchTable, target: BatchTable) -> list[int]:
@@ -29,60 +28,50 @@ def _pending(source: BatchTable, target: BatchTable) -> list[int]:
     return [batch for batch in source.batches() if batch > covered]
 
 
-def _net_tallies(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*_GROUP, "purchase_price").agg(F.sum("repeats").alias("repeats")).where("repeats <> 0")
+def _net_prices(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return prices.groupBy(*keys, "purchase_price").agg(F.sum("repeats").alias("repeats")).where("repeats <> 0")
+
+
+def _figures_of(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return price_figures(Tally(_net_prices(prices, keys), keys), keys)
 
 
 class MonthlyMarket:
     """``n_sales`` and ``median_price`` per locality and month, in which a missing price counts as 0.
 
-    Beside the figures lies a log of how often each price entered or left each month. The log has a folder per year and
-    the far smaller figures one per decade. So a refresh reads only the periods that gained or lost a sale, recomputes
-    only those months, and stores only the figures that moved. Each step is filed under the number of the newest batch
-    of sales that it covers.
+    Beside the figures lies a log of how often each price entered or left each month, which follows from the change feed
+    of the sales alone. So a refresh reads no earlier sale, looks up the prices of only the months that gained or lost
+    one, and stores only the figures that moved. Each step is filed under the number of the newest batch of sales that
+    it covers.
     """
 
     def __init__(self, spark: SparkSession, path: str, sales: MergedSales) -> None:
-        self._spark, self._sales = spark, sales.table
-        self._prices = BatchTable(spark, f"{path}/prices", _PRICES_SCHEMA, _YEAR)
-        self._figures = RevisedTable(spark, f"{path}/figures", _FIGURES_SCHEMA, _GROUP_SCHEMA, _DECADE)
+        self._spark, self._sales = spark, sales
+        self._prices = BatchTable(spark, f"{path}/prices", _PRICES_SCHEMA, _GROUP_KEY, ["purchase_price"])
+        self._figures = RevisedTable(spark, f"{path}/figures", _FIGURES_SCHEMA, _GROUP_SCHEMA, _GROUP_KEY)
 
     def refresh(self) -> None:
         """Bring the figures up to date with the sales; without new batches of sales this does nothing."""
         with ScratchFolder(self._spark, "market"):
-            if batches := _pending(self._sales.log, self._prices):
+            if batches := _pending(self._sales.table.log, self._prices):
                 self._prices.write(batches[-1], self._price_changes(batches))
             if batches := _pending(self._prices, self._figures.log):
                 self._figures.write(batches[-1], self._moved_figures(batches))
 
     def _price_changes(self, batches: Sequence[int]) -> DataFrame:
         """The prices of the sales that the batches added, less those of the sales that they replaced."""
-        added = self._sales.log.read(batches)
-        changes = added.withColumn("repeats", F.lit(1))
-        if self._sales.log.batches(before=batches[-1]):
-            changes = changes.unionByName(self._replaced_by(added, batches[0]).withColumn("repeats", F.lit(-1)))
-        return _net_tallies(fill_missing(changes).select("locality", month_end(), "purchase_price", "repeats").dropna())
-
-    def _replaced_by(self, added: DataFrame, first_batch: int) -> DataFrame:
-        replacing = added.where("replaces IS NOT NULL")
-        stored = self._sales.versions(before=first_batch).unionByName(added.drop("replaces"))
-        nearby = stored.where(self._sales.log.parts_of(replacing)).withColumn("replaces", self._sales.address())
-        return lookup_join(nearby, replacing.select("replaces"), ["replaces"], "left_semi", spread_by=["row_id"])
+        new, old = (", ".join(prefix + name for name in MARKET_COLUMNS) for prefix in ("", "previous_"))
+        moves = self._sales.changes(batches).selectExpr(f"stack(2, 1, {new}, -1, {old}) AS (repeats, {new})")
+        prices = fill_missing(moves).select("locality", month_end(), "purchase_price", "repeats")
+        return _net_prices(prices.dropna(), _GROUP)
 
     def _moved_figures(self, batches: Sequence[int]) -> DataFrame:
         if not self._figures.log.batches():
-            figures = tallied_medians(_net_tallies(self._prices.read()), _GROUP)
-            return figures.selectExpr("*", "0L AS n_before", "double(NULL) AS median_before")
+            return _figures_of(self._prices.read(), _GROUP).withColumn("n_before", F.lit(0))
 
-        touched = scratch_table(self._prices.read(batches).select(*_GROUP).distinct(), "touched")
-
-        def of_touched_months(rows: DataFrame, table: BatchTable) -> DataFrame:
-            nearby = rows.where(table.parts_of(touched))
-            return lookup_join(nearby, touched, _GROUP, "left_semi", spread_by=rows.columns)
-
-        after = tallied_medians(_net_tallies(of_touched_months(self._prices.read(), self._prices)), _GROUP)
-        stored = of_touched_months(self._figures.versions(), self._figures.log)
-        before = latest_rows(stored, _GROUP, ["batch"]).select(
+        touched = KeyLookup(self._prices.read(batches).select(LOOKUP_KEY).distinct())
+        after = _figures_of(touched.find(self._prices.read()), _GROUP)
+        before = latest_rows(touched.find(self._figures.versions()), _GROUP, ["batch"]).select(
             *_GROUP,
             F.col("n_sales").alias("n_before"),
             F.col("median_price").alias("median_before"),
@@ -101,3 +90,9 @@ class MonthlyMarket:
         return self._figures.log.read_last().selectExpr(
             *_GROUP, "n_before", "n_sales AS n_after", "median_before", "median_price AS median_after"
         )
+
+    def trend(self, localities: Sequence[str] = ()) -> DataFrame:
+        """The monthly series of some localities together, by default of all. It is exact, and reads no sale."""
+        prices = self._prices.read()
+        prices = prices.where(F.col("locality").isin(*localities)) if localities else prices
+        return with_trends(_figures_of(prices, ["month_end"]))

@@ -9,7 +9,7 @@ from deedflow.models.fair_price import PriceModel, prediction_errors
 from deedflow.models.vacant_land import ranking_quality, score_vacant_land
 from deedflow.operators.cleaning import EARLIEST_CONTRACT
 from deedflow.operators.markets import priced_sales
-from deedflow.scaling.quantiles import median, summarise
+from deedflow.scaling.quantiles import median, table_quantiles
 from deedflow.session import run_together
 from deedflow.sources.storage import report_figures, write_table
 
@@ -22,11 +22,11 @@ def price_new_sales(history: DataFrame, feed: DataFrame, output: str, baseline_y
     """
     spark = history.sparkSession
     baseline_sales = priced_sales(history).where(F.col("contract_year") == baseline_year)
-    _, [(baseline_price,)] = run_together(
+    _, baseline = run_together(
         spark,
         [
             lambda: PriceModel.fit(history).save(spark, f"{output}/model"),
-            lambda: summarise(baseline_sales, [], price=median("purchase_price")).collect(),
+            lambda: table_quantiles(baseline_sales, price=median("purchase_price")),
         ],
     )
     # A contract date that cannot be right says less about the market than the day of publication.
@@ -35,7 +35,7 @@ def price_new_sales(history: DataFrame, feed: DataFrame, output: str, baseline_y
     predicted = PriceModel.load(spark, f"{output}/model").predict(feed, day, sale_id="feed_id")
     one_per_row = predicted.select("feed_id", "purchase_price", "predicted_price").distinct()
     prices = write_table(one_per_row, f"{output}/prices")
-    report_figures(spark, f"{output}/errors.json", prediction_errors(prices, baseline_price).first().asDict())
+    report_figures(spark, f"{output}/errors.json", prediction_errors(prices, baseline["price"]).first().asDict())
     return prices
 
 

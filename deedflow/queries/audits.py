@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators.audits import coercion_losses, count_stages, lost_lines, profile_columns
+from deedflow.operators.legal import parse_lines
 from deedflow.operators.members import check_trailers, find_repeated_members
 from deedflow.operators.records import sale_records
 from deedflow.queries.cleaning import COERCE_DATES_SQL, compact_date_sql, number_sql, whole_number_sql
@@ -32,7 +33,8 @@ EXTRACT_STAGE_COUNTS_SQL = f"""
 
 def extract_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an audit table of each release's lines, parsed records, rows removed by date and rows exported."""
-    return scratch_table(count_stages(read_table(spark, data_dir, "dat_lines"), DATE_RULES), "stage_counts")
+    counts = count_stages(parse_lines(read_table(spark, data_dir, "dat_lines")), DATE_RULES)
+    return scratch_table(counts, "stage_counts")
 
 
 STAGE_COUNTS_SQL = f"SELECT sum(COLUMNS('^n_'))::BIGINT FROM ({EXTRACT_STAGE_COUNTS_SQL})"
@@ -40,7 +42,7 @@ STAGE_COUNTS_SQL = f"SELECT sum(COLUMNS('^n_'))::BIGINT FROM ({EXTRACT_STAGE_COU
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up a whole extraction in one row, from the lines read to the rows exported."""
-    counts = count_stages(read_table(spark, data_dir, "dat_lines"), DATE_RULES).drop("source_path")
+    counts = count_stages(parse_lines(read_table(spark, data_dir, "dat_lines")), DATE_RULES).drop("source_path")
     return counts.agg(*(F.sum(name).alias(name) for name in counts.columns))
 
 

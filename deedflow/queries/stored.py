@@ -1,17 +1,23 @@
 """The sales table at rest: CSV exports, snapshots, yearly folders, and tables that weekly releases update."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedflow.operators.cleaning import conform
+from deedflow.operators.series import mark_provisional
 from deedflow.operators.versions import CONTENT_COLUMNS, version_history
-from deedflow.plans.merged_sales import MergedSales, split_releases
-from deedflow.plans.monthly_market import MARKET_COLUMNS, MonthlyMarket
+from deedflow.plans.described_sales import DescribedLines
+from deedflow.plans.merged_sales import MARKET_COLUMNS, MergedSales, split_releases
+from deedflow.plans.monthly_market import MonthlyMarket
 from deedflow.plans.snapshot_changes import compare_snapshots
 from deedflow.queries.cleaning import BLANKS_AS_NULL_SQL, number_sql, whole_number_sql
-from deedflow.queries.presets import RUN_DATE
+from deedflow.queries.presets import BUYER_SEARCH, RUN_DATE
+from deedflow.queries.records import CURRENT_SALES_SQL, LEGAL_LAST_WINS_SQL
+from deedflow.queries.series import monthly_trend_sql
 from deedflow.schema import SALE_COLUMNS, SALE_SCHEMA
 from deedflow.session import run_together
 from deedflow.sources.sales_csv import export_sales, load_export, read_sales_csv, write_export_lines
@@ -23,7 +29,7 @@ from deedflow.sources.yearly_store import YearlyStore
 # The run before that of the presets, and the one that follows the last release of the weekly feed.
 EARLIER_RUN_DATE = date(2023, 9, 4)
 LATER_RUN_DATE = date(2027, 1, 4)
-FEED_BATCHES = 3
+RELEASE_BATCHES = 3
 
 CSV_EXPORT_SQL = f"SELECT * EXCLUDE (sale_id) REPLACE ({BLANKS_AS_NULL_SQL}) FROM sale_history"
 
@@ -194,13 +200,72 @@ def locality_months_sql(sales: str) -> str:
 UPSERT_WEEKLY_FEED_SQL = merged_sql(f"{_HISTORY_ROWS_SQL} UNION ALL {FEED_ROWS_SQL}")
 
 
-def upsert_weekly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history and merge the weekly releases into it, so that corrections replace earlier versions."""
-    sales = MergedSales(spark, scratch_path(spark, "sales"))
+def _feed_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return split_releases(read_table(spark, data_dir, "weekly_feed"), RELEASE_BATCHES)
+
+
+def _merged_in_batches(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> MergedSales:
+    sales = MergedSales(spark, scratch_path(spark, "sales"), columns)
     sales.load_history(read_table(spark, data_dir, "sale_history"))
-    for releases in split_releases(read_table(spark, data_dir, "weekly_feed"), FEED_BATCHES):
+    for releases in _feed_batches(spark, data_dir):
         sales.merge(releases)
-    return sales.read()
+    return sales
+
+
+def upsert_weekly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history and merge the weekly releases into it, so that corrections replace earlier versions."""
+    return _merged_in_batches(spark, data_dir, SALE_COLUMNS).read()
+
+
+def _batch_numbers_sql(release: str, table: str) -> str:
+    return f"""
+        SELECT release, ntile({RELEASE_BATCHES}) OVER (ORDER BY release) AS batch
+        FROM (SELECT DISTINCT {release} AS release FROM {table})
+    """
+
+
+SALE_CHANGE_FEED_SQL = f"""
+    WITH offered AS (
+        SELECT 0::BIGINT AS batch, * FROM ({_HISTORY_ROWS_SQL})
+        UNION ALL BY NAME
+        SELECT DISTINCT true AS from_feed, * RENAME (feed_id AS row_id)
+        FROM weekly_feed JOIN ({_batch_numbers_sql("release_date", "weekly_feed")}) ON release = release_date
+    ), in_force AS (
+        FROM offered QUALIFY row(from_feed, row_id) = max(row(from_feed, row_id)) OVER ({_SALE_SQL} ORDER BY batch)
+    )
+    SELECT batch, row_id, property_id, unit_number, dealing_number, {", ".join(MARKET_COLUMNS)},
+        {", ".join(f"lag({name}) OVER sale AS previous_{name}" for name in ("row_id", *MARKET_COLUMNS))}
+    FROM in_force WINDOW sale AS ({_SALE_SQL} ORDER BY batch) QUALIFY batch > 0
+"""
+
+
+def sale_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each version that a batch of releases brought into force, with the place, date and price it replaced."""
+    sales = _merged_in_batches(spark, data_dir, MARKET_COLUMNS)
+    return sales.changes(sales.table.log.batches()[1:])
+
+
+_FILE_NAME_SQL = "split_part(source_path, '/', -1)"
+INCREMENTAL_LEGAL_JOIN_SQL = f"""
+    WITH arrivals AS (
+        SELECT line_id, batch
+        FROM dat_lines JOIN ({_batch_numbers_sql(_FILE_NAME_SQL, "dat_lines")}) ON release = {_FILE_NAME_SQL}
+    )
+    SELECT sale.line_id, district_code, property_id, sale_counter, legal.line_id AS legal_line_id,
+        legal.legal_description, greatest(sale.batch, legal.batch) AS batch
+    FROM (FROM ({CURRENT_SALES_SQL}) JOIN arrivals USING (line_id)) AS sale
+    LEFT JOIN (FROM ({LEGAL_LAST_WINS_SQL}) JOIN arrivals USING (line_id)) AS legal
+        USING (district_code, property_id, sale_counter)
+"""
+
+
+def incremental_legal_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the sales' legal descriptions right through batches of releases, and show which batch settled each."""
+    stored = DescribedLines(spark, scratch_path(spark, "described"))
+    lines, release = read_table(spark, data_dir, "dat_lines"), F.substring_index("source_path", "/", -1)
+    for batch, releases in enumerate(split_releases(lines, RELEASE_BATCHES, release), 1):
+        stored.add(batch, releases)
+    return stored.read()
 
 
 REFRESH_MONTHLY_MEDIANS_SQL = f"""
@@ -223,6 +288,27 @@ def refresh_monthly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.last_changes()
 
 
+_MERGED_AREA_SQL = f"""
+    SELECT contract_date, coalesce(purchase_price, 0) AS purchase_price
+    FROM ({UPSERT_WEEKLY_FEED_SQL}) WHERE locality IN {BUYER_SEARCH.localities}
+"""
+MERGED_AREA_TREND_SQL = f"""
+    SELECT * REPLACE (month_end > DATE '2026-09-29' AS provisional) FROM ({monthly_trend_sql(_MERGED_AREA_SQL)})
+"""
+
+
+def merged_area_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the monthly series of the buyer's localities after all releases, from the stored price counts."""
+    sales = MergedSales(spark, scratch_path(spark, "sales"), MARKET_COLUMNS)
+    market = MonthlyMarket(spark, scratch_path(spark, "months"), sales)
+    sales.load_history(read_table(spark, data_dir, "sale_history"))
+    market.refresh()
+    for releases in _feed_batches(spark, data_dir):
+        sales.merge(releases)
+        market.refresh()
+    return mark_provisional(market.trend(BUYER_SEARCH.localities), LATER_RUN_DATE)
+
+
 SALE_REVISION_HISTORY_SQL = """
     SELECT feed_id, property_id, unit_number, dealing_number, (row_number() OVER sale)::INT AS version_no,
         purchase_price, area, contract_date, settlement_date, release_date AS valid_from,

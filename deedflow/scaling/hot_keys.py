@@ -61,13 +61,14 @@ class HotKeys:
         return F.when(self.is_hot(), number_for(lane, counts).cast("int")).otherwise(1)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, before small ones are joined."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _lane_count(spark: SparkSession) -> int:
-    return min(max(_shuffle_partitions(spark) * _LANES_PER_PARTITION, _MIN_LANES), _MAX_LANES)
+    return min(max(shuffle_partitions(spark) * _LANES_PER_PARTITION, _MIN_LANES), _MAX_LANES)
 
 
 def _hot_keys(keys: Sequence[str], lane_count: int, rows_by_lane: Mapping[int, int], limit: int) -> HotKeys:
@@ -77,7 +78,7 @@ def _hot_keys(keys: Sequence[str], lane_count: int, rows_by_lane: Mapping[int, i
 
 def task_share(spark: SparkSession, total_rows: int) -> int:
     """The most rows of one key that a task should get out of ``total_rows``."""
-    return max(MIN_HOT_ROWS.of(spark), total_rows // _shuffle_partitions(spark))
+    return max(MIN_HOT_ROWS.of(spark), total_rows // shuffle_partitions(spark))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], ceiling: int | None = None) -> HotKeys:
@@ -133,11 +134,6 @@ class Slicing:
         cuts = np.quantile(drawn, np.arange(1, slices) / slices, method="lower") if len(drawn) else [0.0]
         return cls(hot, tuple(np.unique(cuts).tolist()))
 
-    @property
-    def is_coarse(self) -> bool:
-        """Whether slices hold more than a piece each, since there is a limit to their number."""
-        return self.hot.row_count > self.hot.piece_rows * _MAX_SLICES
-
     def assign(self, rows: DataFrame, position: Column, name: str = SLICE) -> DataFrame:
         """Add the number of the slice that holds ``position``; null for the rows of ordinary keys."""
         return cut_at(rows, F.when(self.hot.is_hot(), position), self.cuts, name)

@@ -10,16 +10,19 @@ date, then optionally a whole number.
 
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from deedflow.functions.general import signed_log
-from deedflow.scaling.hot_keys import SLICE, cut_at, find_hot_keys, slice_hot_keys, task_share
+from deedflow.scaling.hot_keys import SLICE, cut_at, find_hot_keys, shuffle_partitions, slice_hot_keys
 from deedflow.scaling.joins import lookup_join
+from deedflow.settings import MIN_HOT_ROWS
 from deedflow.sources.storage import checkpointed
 
 _SLICES_PER_SHARE = 4
+_DRAWS_PER_SLICE = 32
 
 
 def first_rows(
@@ -97,27 +100,16 @@ def _padded_series(rows: DataFrame, order: Sequence[str], reach: int) -> DataFra
 def _series_cuts(rows: DataFrame, order: Sequence[str], reach: int) -> list[float]:
     """Cut points that leave ``reach`` rows or more in every slice but the last; none for a short series.
 
-    One count per day decides, unless a day is too large for a task. Then finer cells are drawn and counted.
+    One read deals some of the rows to a fixed number of lanes by a hash, and each lane draws one of its positions. Cuts
+    fall on every so-manieth draw, inside a day as readily as between two, and the draws between them are distinct rows.
     """
-    position = _position(rows, order).cast("double")
-
-    def counted(rows: DataFrame, cell: str) -> tuple[list[tuple[float, int]], int]:
-        cells = sorted(rows.groupBy(cell).agg(F.min(position), F.count("*")).drop(cell).collect())
-        return cells, task_share(rows.sparkSession, sum(count for _, count in cells))
-
-    by_day = rows.schema[order[0]].dataType == DateType()
-    cells, share = counted(rows, order[0]) if by_day else ([], 0)
-    if (not by_day or any(count > share for _, count in cells)) and (hot := find_hot_keys(rows, [])):
-        cells, share = counted(slice_hot_keys(rows, hot, position), SLICE)
-    if sum(count for _, count in cells) <= share:
-        return []
-    cuts, held = [], 0
-    for start, count in cells:
-        if held >= max(share / _SLICES_PER_SHARE, reach):
-            cuts.append(start)
-            held = 0
-        held += count
-    return cuts
+    spark, draws = rows.sparkSession, max(reach, _DRAWS_PER_SLICE)
+    share_draws = draws * _SLICES_PER_SHARE
+    stride, lanes = max(MIN_HOT_ROWS.of(spark) // share_draws, 1), share_draws * shuffle_partitions(spark)
+    lots = rows.select(_position(rows, order).cast("double").alias("position"), F.xxhash64(*order).alias("lot"))
+    dealt = lots.where(f"lot % {stride} = 0").groupBy(F.expr(f"pmod(lot DIV {stride}, {lanes})"))
+    drawn = np.unique(dealt.agg(F.min_by("position", "lot")).toArrow()[1].to_numpy())
+    return drawn[draws::draws].tolist() if len(drawn) > share_draws else []
 
 
 def _rows_before_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> DataFrame:

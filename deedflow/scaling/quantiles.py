@@ -1,22 +1,31 @@
-"""Exact quantiles per group, in bounded memory.
+"""Exact quantiles, in bounded memory.
 
 Spark's ``percentile`` counts each value before the shuffle, and then keeps a group's distinct values in one task.
-That is right for any number of rows with few distinct values. The values of any other group are first counted in
-slices, which shows the narrow bracket that each quantile lies in. Moving all other values to the edge of a bracket
-changes no quantile, and leaves few distinct values to keep. Where that is not yet so, the brackets are sliced in turn.
+That is right for any number of rows with few distinct values. Any other group takes two passes, however large it is.
+The first merges KLL sketches (Karnin et al., 2016), which put a narrow bracket around each quantile. The second counts
+the values inside the bracket one by one, and the others only as below or above it. A distributed sort ranks that tally.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.scaling.hot_keys import SLICE, HotKeys, Slicing, find_varied_keys
-from deedflow.scaling.joins import lookup_join
+from deedflow.scaling.hot_keys import find_varied_keys
+from deedflow.scaling.joins import join_on, lookup_join
+from deedflow.scaling.totals import running_totals
 from deedflow.settings import MAX_GROUP_VALUES
-from deedflow.sources.storage import checkpointed
+from deedflow.sources.storage import input_bytes, measured_table, scratch_table
+
+# A sketch of this size misplaces a rank by under 0.07% of the rows in 99 cases of 100. A bracket allows thrice that.
+_SKETCH_SIZE, _RANK_MARGIN = 4096, 0.002
+_SKETCHES_PER_TASK = 1024
+_TALLY_LANES = 4096
+# About what a stored sale takes.
+_BYTES_PER_ROW = 32
 
 
 class Quantile(NamedTuple):
@@ -31,79 +40,138 @@ def median(column: str) -> Quantile:
     return Quantile(column, 0.5)
 
 
-def summarise(
-    rows: DataFrame, keys: Sequence[str], frequency: str | None = None, /, **figures: Column | Quantile
-) -> DataFrame:
-    """Group by ``keys`` and compute the named figures, each an aggregate expression or an exact :class:`Quantile`.
+def table_quantiles(rows: DataFrame, **quantiles: Quantile) -> dict[str, float | None]:
+    """The named quantiles of a whole table, which is read twice at most. Without a value, a quantile is None."""
+    if not _is_small(rows):
+        brackets = _brackets(rows, [], quantiles).first().asDict()
+        if (brackets.pop("_rows") or 0) > MAX_GROUP_VALUES.of(rows.sparkSession):
+            bracketed = rows.withColumns({name: F.lit(ends).cast("array<double>") for name, ends in brackets.items()})
+            return _ranked_within_brackets(bracketed, [], quantiles).first().asDict()
+    return rows.agg(*_aggregates(quantiles, F.lit(1))).first().asDict()
+
+
+def summarise(rows: DataFrame, keys: Sequence[str], /, **figures: Column | Quantile) -> DataFrame:
+    """Group by ``keys`` and compute the named figures, each an aggregate expression or an exact :class:`Quantile`."""
+    if not keys and (quantiles := _quantiles_among(figures)):
+        figures |= {name: F.lit(value).cast("double") for name, value in table_quantiles(rows, **quantiles).items()}
+    return _summarise_groups(rows, keys, figures)
+
+
+class Tally:
+    """A table of values that says in ``repeats`` how often each occurs, with one row per key and value.
 
-    If ``frequency`` names a column, a row counts that many times in the quantiles.
+    So the rows of a key are its distinct values. They are counted in hash lanes while the table is stored, and unless
+    a lane stands out, a summary needs no job to look for keys with too many.
     """
-    weight = F.col(frequency) if frequency else F.lit(1)
-    shares = defaultdict(list)
-    for quantile in sorted({figure for figure in figures.values() if isinstance(figure, Quantile)}):
-        shares[quantile.column].append(quantile.share)
 
-    limit = MAX_GROUP_VALUES.of(rows.sparkSession)
-    large = find_varied_keys(rows, keys, list(shares), limit) if shares else None
-    narrowed = rows
-    for column in shares:
-        narrowed = _with_narrow_values(narrowed, large, column, weight, shares[column], limit)
+    def __init__(self, counted: DataFrame, keys: Sequence[str]) -> None:
+        self.rows, self._has_varied_keys = counted, False
+        if not _is_small(counted):
+            # With this confidence the sketch has a single row of counters, which ends its binary form.
+            lanes = F.count_min_sketch(F.xxhash64(*keys), 2 / _TALLY_LANES, 0.4, seed=0)
+            self.rows, seen = measured_table(counted, "tally", lanes=lanes)
+            sizes = np.frombuffer(seen["lanes"][-8 * _TALLY_LANES :], ">i8")
+            self._has_varied_keys = np.ptp(sizes) > MAX_GROUP_VALUES.of(counted.sparkSession)
+
+    def summarise(self, keys: Sequence[str], /, **figures: Column | Quantile) -> DataFrame:
+        """:func:`summarise` by the tally's keys or by finer ones. In quantiles, a row counts ``repeats`` times."""
+        if self._has_varied_keys:
+            return _summarise_groups(self.rows, keys, figures, F.col("repeats"))
+        return self.rows.groupBy(*keys).agg(*_aggregates(figures, F.col("repeats")))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the whole input is of a size that one task may hold, so that there is nothing to look for."""
+    return input_bytes(rows) <= MAX_GROUP_VALUES.of(rows.sparkSession) * _BYTES_PER_ROW
+
+
+def _quantiles_among(figures: Mapping[str, Column | Quantile]) -> dict[str, Quantile]:
+    return {name: figure for name, figure in figures.items() if isinstance(figure, Quantile)}
+
+
+def _aggregates(figures: Mapping[str, Column | Quantile], weight: Column) -> list[Column]:
+    """The figures as Spark's own aggregates. All quantiles of a column share one."""
+    quantiles = sorted(set(_quantiles_among(figures).values()))
 
     def aggregate(figure: Column | Quantile) -> Column:
         if not isinstance(figure, Quantile):
             return figure
-        wanted = shares[figure.column]
-        return F.percentile(f"_narrow_{figure.column}", wanted, weight)[wanted.index(figure.share)]
+        shares = [share for column, share in quantiles if column == figure.column]
+        return F.percentile(figure.column, shares, weight)[shares.index(figure.share)]
 
-    return narrowed.groupBy(*keys).agg(*(aggregate(figure).alias(name) for name, figure in figures.items()))
+    return [aggregate(figure).alias(name) for name, figure in figures.items()]
 
 
-def _with_narrow_values(
-    rows: DataFrame, large: HotKeys, column: str, weight: Column, shares: Sequence[float], limit: int
+def _summarise_groups(
+    rows: DataFrame, keys: Sequence[str], figures: Mapping[str, Column | Quantile], repeats: Column | None = None
 ) -> DataFrame:
-    """Add ``_narrow_<column>``, which has the same quantiles at ``shares`` but few values in the ``large`` groups."""
-    narrow = f"_narrow_{column}"
-    rows, unmoved = rows.withColumn(narrow, F.col(column)), F.col(narrow) == F.col(column)
-    while large:
-        slicing = Slicing.fit(rows.where(unmoved), large, F.col(narrow))
-        brackets = _brackets(rows.withColumn("_weight", weight), slicing, narrow, shares, limit)
-        rows = _narrow(rows, brackets, large.keys, column, len(shares))
-        if not slicing.is_coarse:
-            break
-        large = find_varied_keys(rows.where(unmoved), large.keys, [narrow], limit)
-        if 2 * large.row_count > slicing.hot.row_count:
-            break
-    return rows
-
-
-def _brackets(rows: DataFrame, slicing: Slicing, column: str, shares: Sequence[float], limit: int) -> DataFrame:
-    """For each group with over ``limit`` values, two of them that enclose each quantile."""
-    keys = slicing.hot.keys
-    values = rows.where(slicing.hot.is_hot()).select(*keys, column, "_weight").dropna(subset=[column])
-    slices = (
-        slicing.assign(values, F.col(column))
-        .groupBy(*keys, SLICE)
-        .agg(F.sum("_weight").alias("_size"), F.min(column).alias("_least"), F.max(column).alias("_greatest"))
-    )
-    group = Window.partitionBy(*keys)
-    ranked = slices.withColumns(
-        {"_through": F.sum("_size").over(group.orderBy(SLICE)), "_total": F.sum("_size").over(group)}
-    )
-    edges = []
-    for index, share in enumerate(shares):
-        rank = f"{share!r}D * (_total - 1)"
-        edges.append(F.expr(f"max(IF(_through - _size <= floor({rank}), _least, NULL)) AS _low_{index}"))
-        edges.append(F.expr(f"min(IF(_through > ceil({rank}), _greatest, NULL)) AS _high_{index}"))
-    return ranked.where(F.col("_total") > limit).groupBy(*keys).agg(*edges)
-
-
-def _narrow(rows: DataFrame, brackets: DataFrame, keys: Sequence[str], column: str, count: int) -> DataFrame:
-    """Move each ``_narrow_<column>`` that lies outside its group's brackets to the edge of one."""
-    if keys:
-        joined = lookup_join(rows, checkpointed(brackets), keys, "left", spread_by=[column], match_nulls=True)
+    quantiles, weight = _quantiles_among(figures), F.lit(1) if repeats is None else repeats
+    columns = sorted({quantile.column for quantile in quantiles.values()})
+    limit = MAX_GROUP_VALUES.of(rows.sparkSession)
+    varied = columns and not _is_small(rows) and find_varied_keys(rows, keys, columns, limit)
+    if not varied:
+        return rows.groupBy(*keys).agg(*_aggregates(figures, weight))
+
+    large = rows.where(varied.is_hot())
+    if repeats is None:
+        brackets = scratch_table(_brackets(large, keys, quantiles), "brackets")
+        bracketed = lookup_join(large, brackets, keys, "inner", spread_by=columns, match_nulls=True)
+        exact = _ranked_within_brackets(bracketed, keys, quantiles)
     else:
-        joined = rows.withColumns({name: F.lit(edge) for name, edge in brackets.first().asDict().items()})
-    narrow, top = f"_narrow_{column}", f"_high_{count - 1}"
-    raised = " ".join(f"WHEN {narrow} <= _high_{index} THEN greatest({narrow}, _low_{index})" for index in range(count))
-    value = F.expr(f"CASE {raised} WHEN {narrow} > {top} THEN {top} ELSE {narrow} END")
-    return joined.withColumn(narrow, value).select(*rows.columns)
+        exact = _ranked(large, keys, quantiles, repeats)
+    summary = rows.groupBy(*keys).agg(*_aggregates(figures, F.when(varied.is_hot(), 0).otherwise(weight)))
+    joined = join_on(summary, exact.select(*keys, F.struct(*quantiles).alias("_exact")), keys, "left", match_nulls=True)
+    return joined.withColumns({name: F.coalesce(name, f"_exact.{name}") for name in quantiles}).drop("_exact")
+
+
+def _brackets(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
+    """Per group, its ``_rows``, and as ``_around_<name>`` two values that almost surely enclose each quantile."""
+    sketches = {column: f"_sketch_{column}" for column, _ in quantiles.values()}
+    # Sketches are merged in two steps, so that no task receives one from every split of the table.
+    bundles = rows.withColumn("_bundle", F.floor(F.spark_partition_id() / _SKETCHES_PER_TASK)).groupBy(*keys, "_bundle")
+    made = (F.expr(f"kll_sketch_agg_double(double({name}), {_SKETCH_SIZE}) AS {sketches[name]}") for name in sketches)
+    merged = (F.kll_merge_agg_double(sketch, _SKETCH_SIZE).alias(sketch) for sketch in sketches.values())
+    groups = bundles.agg(F.count("*").alias("_rows"), *made).groupBy(*keys).agg(F.sum("_rows").alias("_rows"), *merged)
+
+    def bracket(column: str, share: float) -> Column:
+        ranks = F.lit([max(share - _RANK_MARGIN, 0.0), min(share + _RANK_MARGIN, 1.0)])
+        sketch = sketches[column]
+        return F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, ranks))
+
+    return groups.select(*keys, "_rows", *(bracket(*quantiles[name]).alias(f"_around_{name}") for name in quantiles))
+
+
+def _ranked_within_brackets(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
+    """:func:`_ranked` for rows that carry their group's brackets.
+
+    Values outside a bracket count as infinite. So a bracket that misses shows in the result, and all are ranked then.
+    """
+
+    def narrowed(name: str) -> Column:
+        value, bracket = F.col(quantiles[name].column).cast("double"), F.col(f"_around_{name}")
+        return F.when(value < bracket[0], -math.inf).when(value > bracket[1], math.inf).otherwise(value)
+
+    inside = rows.select(*keys, *(narrowed(name).alias(f"_inside_{name}") for name in quantiles))
+    wanted = {name: Quantile(f"_inside_{name}", share) for name, (_, share) in quantiles.items()}
+    missed = F.bool_or(F.array_max(F.array(*map(F.abs, quantiles))) >= math.inf)
+    exact, seen = measured_table(_ranked(inside, keys, wanted, F.lit(1)), "quantiles", missed=missed)
+    return _ranked(rows, keys, quantiles, F.lit(1)) if seen["missed"] else exact
+
+
+def _ranked(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], weight: Column) -> DataFrame:
+    """The quantiles of each group, by counting its distinct values and sorting them across tasks."""
+    group, values = [*keys, "_figure"], F.array(*(F.col(column).cast("double") for column, _ in quantiles.values()))
+    listed = rows.select(*keys, weight.alias("_repeats"), F.posexplode(values).alias("_figure", "_value"))
+    counted = listed.where("_value IS NOT NULL").groupBy(*group, "_value").agg(F.sum("_repeats").alias("_repeats"))
+    tally = scratch_table(counted, "tally")
+    sizes = tally.groupBy(*group).agg(F.sum("_repeats").alias("_size"))
+    ranked = running_totals(tally, group, ["_value"], {"_through": F.col("_repeats")})
+
+    def interpolated(figure: int, share: float) -> Column:
+        rank = F.when(F.col("_figure") == figure, (F.col("_size") - 1) * float(share))
+        low, high = (F.min(F.when(F.col("_through") > whole(rank), F.col("_value"))) for whole in (F.floor, F.ceil))
+        part = F.max(rank - F.floor(rank))
+        return F.when(low == high, low).otherwise((1 - part) * low + part * high)
+
+    groups = lookup_join(ranked, sizes, group, "inner", spread_by=["_value"], match_nulls=True).groupBy(*keys)
+    return groups.agg(*(interpolated(at, quantiles[name].share).alias(name) for at, name in enumerate(quantiles)))

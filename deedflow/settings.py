@@ -31,5 +31,11 @@ MAX_BROADCAST_BYTES = Setting("spark.deedflow.maxBroadcastBytes", 32 << 20)
 # The compressed bytes that one task unpacks. A larger archive file is shared between tasks.
 ARCHIVE_PIECE_BYTES = Setting("spark.deedflow.archivePieceBytes", 32 << 20)
 
-# Into how many folders a new stored table divides its keys. A batch reads only the folders of the keys that it has.
-STORE_BUCKETS = Setting("spark.deedflow.storeBuckets", 8)
+# The bytes of a CSV file that one task reads.
+CSV_PIECE_BYTES = Setting("spark.deedflow.csvPieceBytes", 32 << 20)
+
+# The rows in a page of a table that is looked up by key. Finding a key reads one page.
+PAGE_ROWS = Setting("spark.deedflow.pageRows", 128)
+
+# The most keys of a batch that are handed to a scan one by one.
+MAX_LOOKUP_KEYS = Setting("spark.deedflow.maxLookupKeys", 5_000)

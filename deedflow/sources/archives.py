@@ -3,9 +3,14 @@
 An archive is a file ``folder/name.zip``. Its members are its ``.dat`` entries and those of the ZIPs directly
 inside it. Unpacking gives one row for each line, each empty member and each problem, so lines, rejects and counts
 all follow without unpacking again.
+
+A small archive is one task's work. A large one is shared between tasks in pieces, and so is a large ZIP inside it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from functools import partial
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from deedflow.scaling.joins import lookup_join
 from deedflow.schema import LINE_ORIGIN
 from deedflow.settings import ARCHIVE_PIECE_BYTES
-from deedflow.sources.raw_files import balance_listing, open_file
-from deedflow.sources.storage import checkpointed, scratch_table
-from deedflow.sources.zip_reader import BAD_ARCHIVE, BAD_ENCODING, BAD_ENTRY, read_archive
+from deedflow.sources.raw_files import balance_listing, each_file, open_file, write_new_file
+from deedflow.sources.storage import checkpointed, qualified, scratch_path, scratch_result, scratch_table
+from deedflow.sources.zip_reader import BAD_ARCHIVE, BAD_ENCODING, BAD_ENTRY, Block, lift_inner_zips, read_archive
 
 REJECTS_SCHEMA = "source_path string, members_before int, reason string, entry_name string, detail string"
 
@@ -45,16 +50,25 @@ def _is_damage() -> Column:
     return F.col("reason").isin(BAD_ARCHIVE, BAD_ENTRY)
 
 
+def _read_piece(file: dict[str, Any]) -> Iterator[Block]:
+    lifted = dict(file.get("lifted") or ())
+    with ExitStack() as closing, open_file(file) as opened:
+
+        def open_lifted(entry: int) -> pa.NativeFile | None:
+            return closing.enter_context(open_file({"location": lifted[entry]})) if entry in lifted else None
+
+        yield from read_archive(opened, opened.size(), file["piece"], file["pieces"], open_lifted)
+
+
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, weight = [], 0
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        with open_file(file) as opened:
-            for block in read_archive(opened, opened.size(), file["piece"], file["pieces"]):
-                rows.append((file["source_path"], file["piece"], *block))
-                weight += 1 + len(block.lines or ())
-                if weight >= _LINES_PER_BATCH:
-                    yield pa.record_batch(list(zip(*rows)), schema=_BLOCK_SCHEMA)
-                    rows, weight = [], 0
+    for file in each_file(batches):
+        for block in _read_piece(file):
+            rows.append((file["source_path"], file["piece"], *block))
+            weight += 1 + len(block.lines or ())
+            if weight >= _LINES_PER_BATCH:
+                yield pa.record_batch(list(zip(*rows)), schema=_BLOCK_SCHEMA)
+                rows, weight = [], 0
     if rows:
         yield pa.record_batch(list(zip(*rows)), schema=_BLOCK_SCHEMA)
 
@@ -68,23 +82,57 @@ def _unpack_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def unpack(files: DataFrame, *, keep: bool = False) -> DataFrame:
-    """Unpack the archives among ``files``. Set ``keep`` if the result will be read more than once."""
-    archives = files.where(is_archive())
-    if "content" not in files.columns:
-        return _unpack_listed(archives)
-    unpacked = _unpack_pieces(archives.selectExpr("source_path", "content", "0 AS piece", "1 AS pieces")).drop("piece")
-    return scratch_table(unpacked, "unpacked") if keep else unpacked
+def unpack(files: DataFrame, *, keep: bool = False, parse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Unpack the archives among ``files``. Set ``keep`` if the result will be read more than once.
+
+    ``parse`` replaces the column ``line`` with what it makes of each line. Its result is kept in place of the lines.
+    """
+    spark, archives = files.sparkSession, files.where(is_archive())
+    is_large = (F.col("size_bytes") > ARCHIVE_PIECE_BYTES.of(spark)).eqNullSafe(True)
+    sizes = dict(archives.groupBy(is_large).sum("size_bytes").collect())
+    source = "content" if "content" in files.columns else "location"
+
+    def unpacked() -> DataFrame:
+        small = archives.where(~is_large).selectExpr("source_path", source, "0 AS piece", "1 AS pieces")
+        rows = _unpack_pieces(small if source == "content" else balance_listing(small, sizes.get(False, 0), source))
+        if True in sizes:
+            large = archives.where(is_large).select("source_path", "size_bytes", source)
+            rows = rows.union(_unpack_pieces(_in_pieces(large, sizes[True])))
+        return parse(rows) if parse else rows
+
+    if True in sizes:
+        return _join_pieces(scratch_result(spark, "unpacked", unpacked)).drop("piece")
+    return (scratch_table(unpacked(), "unpacked") if keep or parse else unpacked()).drop("piece")
+
+
+def _in_pieces(archives: DataFrame, total_bytes: int) -> DataFrame:
+    """One row per piece of each archive, with the locations of the archive and of its ``lifted`` inner ZIPs.
+
+    Tasks can share only files. So archives in a table's cells, and large inner ZIPs, are written to scratch space.
+    """
+    spark = archives.sparkSession
+    write = partial(write_new_file, qualified(spark, scratch_path(spark, "archives")))
+
+    def to_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            locations = pa.array([write([content.as_buffer()]) for content in batch["content"]], pa.string())
+            yield batch.drop_columns("content").append_column("location", locations)
 
+    def lift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in each_file(batches):
+            with open_file(file) as opened:
+                for entry, copy in lift_inner_zips(opened, file["piece"], file["pieces"], write):
+                    yield pa.record_batch({"location": [file["location"]], "entry": [entry], "copy": [copy]})
 
-def _unpack_listed(archives: DataFrame) -> DataFrame:
-    """Unpack stored files. Unlike a table's cell, a file can have any size, so several tasks share a large one."""
-    piece_bytes = ARCHIVE_PIECE_BYTES.of(archives.sparkSession)
-    [(total, largest)] = archives.selectExpr("coalesce(sum(size_bytes), 0)", "coalesce(max(size_bytes), 0)").collect()
-    shared = archives.withColumn("pieces", F.expr(f"greatest(1, int(ceil(size_bytes / {piece_bytes})))"))
-    pieces = shared.withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
-    unpacked = scratch_table(_unpack_pieces(balance_listing(pieces, total, "source_path", "piece")), "unpacked")
-    return (_join_pieces(unpacked) if largest > piece_bytes else unpacked).drop("piece")
+    if "content" in archives.columns:
+        written = archives.mapInArrow(to_files, "source_path string, size_bytes bigint, location string")
+        archives = scratch_table(written, "listing")
+    counted = archives.withColumn("pieces", F.expr(f"int(ceil(size_bytes / {ARCHIVE_PIECE_BYTES.of(spark)}))"))
+    pieces = counted.withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
+    dealt = balance_listing(pieces, total_bytes, "source_path", "piece")
+    copies = scratch_table(dealt.mapInArrow(lift, "location string, entry bigint, copy string"), "lifted")
+    lifted = copies.groupBy("location").agg(F.expr("map_from_entries(collect_list(struct(entry, copy))) AS lifted"))
+    return balance_listing(pieces.join(lifted, "location", "left"), total_bytes, "source_path", "piece")
 
 
 def _join_pieces(unpacked: DataFrame) -> DataFrame:
@@ -104,8 +152,8 @@ def _join_pieces(unpacked: DataFrame) -> DataFrame:
 
 
 def archive_lines(unpacked: DataFrame) -> DataFrame:
-    """One row per line: ``source_path``, ``member_no``, ``line_no`` and ``line`` without its break."""
-    return unpacked.where("line IS NOT NULL").select(*LINE_ORIGIN, "line")
+    """One row per line: ``source_path``, ``member_no``, ``line_no``, and ``line`` without its break or as parsed."""
+    return unpacked.where("line_no IS NOT NULL").drop("reason", "entry_name", "detail")
 
 
 def archive_rejects(unpacked: DataFrame) -> DataFrame:

@@ -12,31 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedflow.scaling.joins import fits_broadcast
-from deedflow.settings import STORE_BUCKETS
-from deedflow.sources.storage import empty_table, finished_partitions, read_note, replacing, write_note
-
-PART = "part"
-
-
-def hash_buckets(spark: SparkSession, folder: str, *keys: str) -> str:
-    """A ``part`` expression that deals keys to buckets. Their number is fixed, in ``folder``, when first asked for."""
-    if not (count := read_note(spark, f"{folder}/buckets.txt")):
-        write_note(spark, f"{folder}/buckets.txt", count := f"{STORE_BUCKETS.of(spark)}\n")
-    return f"int(pmod(xxhash64({', '.join(keys)}), {int(count)}))"
+from deedflow.sources.key_lookup import LOOKUP_KEY, lookup_layout
+from deedflow.sources.storage import empty_table, finished_partitions, replacing
 
 
 @dataclass
 class BatchTable:
     """A table of the rows of all batches. Reading adds the column ``batch``.
 
-    If ``part`` is an expression for a small whole number, each batch has a folder per value and reading adds it as a
-    column too, so that a lookup can skip the folders that it does not need.
+    If ``key`` is an expression for a text, it is stored as the column ``LOOKUP_KEY`` and each batch is sorted by it, so
+    that a :class:`KeyLookup` reads little but what it finds. The columns in ``ties`` spread a hot key over many files.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    part: str | None = None
+    key: str | None = None
+    ties: Sequence[str] = ()
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches in rising order, or of those below ``before``."""
@@ -44,25 +36,27 @@ class BatchTable:
         return [number for number in numbers if before is None or number < before]
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        """Store the table's columns of ``rows`` as one batch."""
-        declared = rows.selectExpr(*StructType.fromDDL(self.schema).names)
-        if self.part:
-            # Rebalancing gathers a small part into one file and splits a large one over many tasks.
-            declared = declared.withColumn(PART, F.expr(self.part)).hint("rebalance", PART)
-        replacing(declared, f"{self.path}/batch={batch}", self.part and PART).save(format="parquet")
+        """Store the table's columns of ``rows`` as one batch. Those that ``rows`` lacks are null."""
+        values = {name: name for name in rows.columns}
+        columns = [
+            f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in StructType.fromDDL(self.schema)
+        ]
+        if self.key:
+            declared = rows.selectExpr(*columns, f"{self.key} AS {LOOKUP_KEY}").orderBy(LOOKUP_KEY, *self.ties)
+        else:
+            declared = rows.selectExpr(*columns)
+        layout = lookup_layout(self.spark) if self.key else {}
+        replacing(declared, f"{self.path}/batch={batch}").options(**layout).save(format="parquet")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
-        schema = f"{self.schema}, batch bigint" + (f", {PART} int" if self.part else "")
+        schema = self.schema + (f", {LOOKUP_KEY} string" if self.key else "") + ", batch bigint"
         folders = [f"{self.path}/batch={number}" for number in (self.batches() if batches is None else batches)]
         if not folders:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def parts_of(self, rows: DataFrame) -> Column:
-        """A filter on constants for the parts that ``rows`` would go to, with which Spark skips all other folders."""
-        return F.col(PART).isin([part for (part,) in rows.selectExpr(self.part).distinct().collect()])
-
     def read_last(self, before: int | None = None) -> DataFrame:
         """The newest batch alone and without its number, for a small table that each batch states in full."""
         return self.read(self.batches(before)[-1:]).drop("batch")
@@ -72,14 +66,13 @@ class RevisedTable:
     """A table whose batches may also replace earlier rows, so a change costs a write of the changed rows only.
 
     ``id_schema`` declares the columns of ``schema`` that identify a row within its batch. A row that replaces
-    another one holds the other's :meth:`address` in its column ``replaces``, and lies in the same ``part``.
+    another one holds the other's :meth:`address` in its column ``replaces``, and has the same ``key``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, id_schema: str, part: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, id_schema: str, key: str | None = None) -> None:
         self._ids = StructType.fromDDL(id_schema).names
-        self._address_type = f"struct<batch bigint, {id_schema}>"
-        self.log = BatchTable(spark, path, f"{schema}, replaces {self._address_type}", part)
-        self._compacted = BatchTable(spark, f"{path}/compacted", f"{schema}, written_in bigint", part)
+        self.log = BatchTable(spark, path, f"{schema}, replaces struct<batch bigint, {id_schema}>", key, self._ids)
+        self._compacted = BatchTable(spark, f"{path}/compacted", f"{schema}, written_in bigint", key, self._ids)
 
     def address(self) -> Column:
         """What identifies a row that was read from the table."""
@@ -87,8 +80,6 @@ class RevisedTable:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store a batch. Without a column ``replaces``, all of its rows are new."""
-        if "replaces" not in rows.columns:
-            rows = rows.withColumn("replaces", F.lit(None).cast(self._address_type))
         self.log.write(batch, rows)
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import math
 import re
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 from urllib.parse import quote
 
@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.settings import ARCHIVE_PIECE_BYTES
+from deedflow.settings import ARCHIVE_PIECE_BYTES, Setting
 from deedflow.sources.storage import checkpointed, qualified
 
 _LISTING_SCHEMA = "source_path string, size_bytes bigint, modified_at timestamp, location string"
@@ -35,6 +35,11 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+def each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    """The rows of a task's part of a table of files."""
+    return (file for batch in batches for file in batch.to_pylist())
+
+
 def open_file(file: dict[str, Any]) -> pa.NativeFile:
     """Open one row of a table of files for reading and seeking."""
     if "content" in file:
@@ -43,6 +48,17 @@ def open_file(file: dict[str, Any]) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+def write_new_file(folder_uri: str, chunks: Iterable[bytes]) -> str:
+    """Write a file under a name of its own, so that two attempts of a task never share one. Returns its URI."""
+    file_system, folder = _resolve(folder_uri)
+    name = uuid.uuid4().hex
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(f"{folder}/{name}") as target:
+        for chunk in chunks:
+            target.write(chunk)
+    return f"{folder_uri}/{name}"
+
+
 def list_files(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
     """The files directly inside the given folders of ``root``, by default inside all of them.
 
@@ -75,10 +91,12 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] | None = N
     return checkpointed(names.mapInArrow(list_folders, _LISTING_SCHEMA))
 
 
-def balance_listing(files: DataFrame, total_bytes: int, *keys: str) -> DataFrame:
+def balance_listing(
+    files: DataFrame, total_bytes: int, *keys: str, task_bytes: Setting = ARCHIVE_PIECE_BYTES
+) -> DataFrame:
     """Deal a listing to as many tasks as the files behind it need; Spark sees only the size of the listing."""
     spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / ARCHIVE_PIECE_BYTES.of(spark)))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / task_bytes.of(spark)))
     return files.repartition(tasks, *keys)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.coercion import from_iso_date, to_number, to_whole_number
 from deedflow.functions.general import computed_once
 from deedflow.schema import SALE_COLUMNS, SALE_FIELDS, SaleField
+from deedflow.sources.csv_records import csv_records
 from deedflow.sources.storage import exists, replacing
 
 _DIALECT = {
@@ -27,8 +28,12 @@ _GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 _ROWS_PER_FILE = 1_000_000
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_WELL_FORMED = rf"^{_QUOTED}(?:,{_QUOTED}){{{len(SALE_FIELDS) - 1}}}\z"
+_QUOTED_OR_BARE = rf'(?:{_QUOTED}|(?!")[^,\n]*+)'
 _HEADER_START = f'"{SALE_FIELDS[0].header}",'
+_HEADERS = [f'"?{field.header}"?' for field in SALE_FIELDS]
+# A header as other tools write it, and one that has the published names in any order.
+_LOOSE_HEADER = rf"^\uFEFF?{','.join(_HEADERS)}\z"
+_ANY_HEADER = rf"^\uFEFF?(?:(?:{'|'.join(_HEADERS)})(?:,|\z)){{{len(_HEADERS)}}}"
 _CONVERSIONS = {"date": from_iso_date, "double": to_number, "int": to_whole_number}
 
 
@@ -90,19 +95,28 @@ def read_sales_csv(spark: SparkSession, paths: Sequence[str], base_path: str | N
     return published.withColumnsRenamed({field.header: field.name for field in SALE_FIELDS})
 
 
-def load_export(spark: SparkSession, path: str) -> LoadedExport:
+def load_export(spark: SparkSession, path: str, *, loose: bool = False) -> LoadedExport:
     """Read CSV files that may have been cut or edited. A bad value becomes null; a bad line is set aside.
 
+    By default a sale is one line with every field in quotes. With ``loose``, for files that another tool has saved,
+    quotes are optional and quoted text may hold line breaks; a file whose columns were reordered is then an error.
+
     Each line's form is checked before it is parsed, since Spark's CSV reader accepts a line that was cut inside
     its last field.
     """
-    lines = spark.read.text(path).selectExpr("_metadata.file_path AS file_path", "value AS line")
     line, well_formed = F.col("line"), F.col("well_formed")
+    if loose:
+        lines, field = csv_records(spark, path), _QUOTED_OR_BARE
+        reordered = F.raise_error(F.concat("file_path", F.lit(" does not have its columns in the published order.")))
+        is_header = F.when(~line.rlike(_ANY_HEADER), False).when(line.rlike(_LOOSE_HEADER), True).otherwise(reordered)
+    else:
+        lines, field = spark.read.text(path).selectExpr("_metadata.file_path AS file_path", "value AS line"), _QUOTED
+        is_header = well_formed & line.startswith(_HEADER_START)
     fields = F.from_csv(line, ", ".join(f"{name} string" for name in SALE_COLUMNS), _DIALECT)
     typed = {f.name: _CONVERSIONS[f.type](F.col(f.name)) for f in SALE_FIELDS if f.type in _CONVERSIONS}
     return LoadedExport(
-        lines.withColumn("well_formed", computed_once(line.rlike(_WELL_FORMED)))
-        .where(~(well_formed & line.startswith(_HEADER_START)))
+        lines.withColumn("well_formed", computed_once(line.rlike(rf"^{field}(?:,{field}){{{len(SALE_FIELDS) - 1}}}\z")))
+        .where(~is_header)
         .withColumn("fields", computed_once(F.when(well_formed, fields)))
         .select("file_path", F.when(~well_formed, line).alias("line"), "fields.*")
         .withColumns(typed)

@@ -10,11 +10,11 @@ import uuid
 from collections.abc import Callable, Mapping
 from contextvars import ContextVar
 from functools import cache
-from typing import Self
+from typing import Any, Self
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` is computed from, as the planner knows it. No job runs."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches ``pattern``."""
     file_system, located = _locate(spark.sparkContext, pattern)
@@ -179,6 +185,13 @@ def scratch_table(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
+def measured_table(rows: DataFrame, label: str, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A :func:`scratch_table`, and aggregates over all its rows. They are taken during the write and cost no job."""
+    seen = Observation()
+    stored = scratch_table(rows.observe(seen, *(figure.alias(name) for name, figure in figures.items())), label)
+    return stored, seen.get
+
+
 def scratch_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns as a scratch table, and release the scratch tables that it made on the way."""
     path = scratch_path(spark, label)

@@ -5,7 +5,8 @@ import io
 import lzma
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
@@ -58,43 +59,95 @@ class _StoredFile:
             raise StorageError(str(error)) from error
 
 
-def read_archive(file: BinaryIO, size: int, piece: int = 0, pieces: int = 1) -> Iterator[Block]:
-    """Read one of ``pieces`` consecutive shares of an archive's entries, numbering its members from 1.
+class _Share(NamedTuple):
+    """A numbered entry that reaches into a piece. It spans ``parts`` pieces, of which this is the number ``part``."""
 
-    A member that is not UTF-8 is skipped. Damage ends the reading.
+    number: int
+    entry: ZipInfo
+    part: int
+    parts: int
+
+
+def lift_inner_zips(
+    file: BinaryIO, piece: int, pieces: int, write: Callable[[Iterator[bytes]], str]
+) -> Iterator[tuple[int, str]]:
+    """Copy out each inner ZIP that starts in this piece and is larger than one. Yields entry numbers and locations.
+
+    A compressed entry can be read only from its start, whereas in the copy any task can seek its own members. A damaged
+    entry is left where it is, for :func:`read_archive` to report.
+    """
+
+    def sound_chunks(entry: ZipInfo) -> Iterator[bytes]:
+        try:
+            yield from _chunks(archive, entry)
+        except _DAMAGE as error:
+            raise BadZipFile from error
+
+    try:
+        archive = ZipFile(_StoredFile(file))
+    except _DAMAGE:
+        return
+    piece_bytes = sum(entry.compress_size for entry in archive.infolist()) / pieces
+    for number, entry, part, _ in _shares(archive, piece, pieces):
+        if part == 0 and _is_zip(entry) and entry.compress_size > piece_bytes:
+            with suppress(BadZipFile):
+                yield number, write(sound_chunks(entry))
+
+
+def read_archive(
+    file: BinaryIO,
+    size: int,
+    piece: int = 0,
+    pieces: int = 1,
+    open_lifted: Callable[[int], BinaryIO | None] = lambda _: None,
+) -> Iterator[Block]:
+    """Read one of ``pieces`` consecutive shares of an archive's members, numbering them from 1.
+
+    An entry belongs to the piece that it starts in, unless ``open_lifted`` has a copy of it: then the pieces that it
+    spans share its members. A member that is not UTF-8 is skipped. Damage ends the reading.
     """
     stored = _StoredFile(file)
     entry, members = None, 0
     try:
         archive = ZipFile(io.BytesIO(stored.read()) if size <= IN_MEMORY_BYTES else stored)
-        for entry in _share(archive.infolist(), piece, pieces):
-            for holder, member in _members(archive, entry):
-                yield from _read_member(holder, member, members + 1, entry.filename)
-                members += 1
+        for number, entry, part, parts in _shares(archive, piece, pieces):
+            if lifted := open_lifted(number):
+                holder = ZipFile(_StoredFile(lifted))
+                candidates = [share.entry for share in _shares(holder, part, parts) if share.part == 0]
+            else:
+                holder, candidates = _contents(archive, entry) if part == 0 else (archive, [])
+            for member in candidates:
+                if member.filename.lower().endswith(".dat"):
+                    yield from _read_member(holder, member, members + 1, entry.filename)
+                    members += 1
     except _DAMAGE as error:
         reason, name = (BAD_ENTRY, entry.filename) if entry else (BAD_ARCHIVE, None)
         yield Block(members + 1, reason=reason, entry_name=name, detail=f"{type(error).__name__}: {error}")
 
 
-def _share(entries: list[ZipInfo], piece: int, pieces: int) -> Iterator[ZipInfo]:
-    total, start = sum(entry.compress_size for entry in entries) + 1, 0
-    for entry in entries:
-        if start * pieces // total == piece:
-            yield entry
+def _shares(archive: ZipFile, piece: int, pieces: int) -> Iterator[_Share]:
+    total, start = sum(entry.compress_size for entry in archive.infolist()) + 1, 0
+    for number, entry in enumerate(archive.infolist()):
+        first, last = start * pieces // total, (start + entry.compress_size) * pieces // total
+        if first <= piece <= last:
+            yield _Share(number, entry, piece - first, last - first + 1)
         start += entry.compress_size
 
 
-def _members(archive: ZipFile, entry: ZipInfo) -> list[tuple[ZipFile, ZipInfo]]:
-    """The data files that an entry stands for: itself, or those directly inside it if it is a ZIP."""
-    holder, candidates = archive, [entry]
-    if entry.filename.lower().endswith(".zip"):
-        if entry.file_size <= IN_MEMORY_BYTES:
-            holder = ZipFile(io.BytesIO(archive.read(entry)))
-        else:
-            _verify(archive, entry)
-            holder = ZipFile(archive.open(entry))
-        candidates = holder.infolist()
-    return [(holder, member) for member in candidates if member.filename.lower().endswith(".dat")]
+def _is_zip(entry: ZipInfo) -> bool:
+    return entry.filename.lower().endswith(".zip")
+
+
+def _contents(archive: ZipFile, entry: ZipInfo) -> tuple[ZipFile, list[ZipInfo]]:
+    """The files that an entry stands for: itself, or those directly inside it if it is a ZIP."""
+    if not _is_zip(entry):
+        return archive, [entry]
+    if entry.file_size <= IN_MEMORY_BYTES:
+        holder = ZipFile(io.BytesIO(archive.read(entry)))
+    else:
+        _verify(archive, entry)
+        holder = ZipFile(archive.open(entry))
+    return holder, holder.infolist()
 
 
 def _chunks(holder: ZipFile, entry: ZipInfo) -> Iterator[bytes]:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators.cleaning import DateRules, clean_records
-from deedflow.operators.legal import described_records
-from deedflow.plans.described_sales import DescribedSales
-from deedflow.schema import LEGAL_KEY, LINE_ORIGIN, LINE_ORIGIN_SCHEMA, SALE_SCHEMA
+from deedflow.operators.legal import described_parsed_records, parse_lines
+from deedflow.plans.described_sales import DescribedLines
+from deedflow.schema import LINE_ORIGIN, LINE_ORIGIN_SCHEMA, SALE_SCHEMA
 from deedflow.session import run_together
 from deedflow.sources.archives import REJECTS_SCHEMA, archive_lines, archive_rejects, unpack
 from deedflow.sources.batch_tables import BatchTable
@@ -24,10 +24,10 @@ class ArchiveIngest(StreamJob):
         self.rejects = BatchTable(spark, f"{folder}/rejects", REJECTS_SCHEMA)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        unpacked = unpack(rows, keep=True)
+        unpacked = unpack(rows, parse=parse_lines)
 
         def write_sales() -> None:
-            records = described_records(archive_lines(unpacked), LINE_ORIGIN, within=["source_path"])
+            records = described_parsed_records(archive_lines(unpacked), LINE_ORIGIN, within=["source_path"])
             self.sales.write(batch, clean_records(records, self._rules))
 
         run_together(self.spark, [write_sales, lambda: self.rejects.write(batch, archive_rejects(unpacked))])
@@ -41,15 +41,13 @@ class LegalJoin(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = ", ".join(f"{name} string" for name in (*LEGAL_KEY, "legal_description"))
-        self._sales = DescribedSales(spark, folder, "line_id bigint", schema)
+        self._sales = DescribedLines(spark, folder)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._sales.add(batch, rows, lambda records: records.where("layout = 'current'"))
+        self._sales.add(batch, rows)
 
     def result(self) -> DataFrame:
-        sales = self._sales.read().withColumn("legal_line_id", F.col("legal_line.line_id"))
-        return sales.select("line_id", *LEGAL_KEY, "legal_line_id", "legal_description")
+        return self._sales.read().drop("batch")
 
 
 class FeedLanding(StreamJob):

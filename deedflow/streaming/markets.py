@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from deedflow.functions.calendar import REPORTING_DELAY_DAYS
 from deedflow.operators.search import fill_missing
 from deedflow.operators.series import TREND_SALES
-from deedflow.plans.merged_sales import MergedSales
-from deedflow.plans.monthly_market import MARKET_COLUMNS, MonthlyMarket
+from deedflow.plans.merged_sales import MARKET_COLUMNS, MergedSales
+from deedflow.plans.monthly_market import MonthlyMarket
 from deedflow.scaling.ordered import first_rows
 from deedflow.sources.batch_tables import BatchTable
 from deedflow.streaming.job import StreamJob, not_yet_landed

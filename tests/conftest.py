@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from deedflow.session import build_session
-from deedflow.settings import ARCHIVE_PIECE_BYTES, MAX_BROADCAST_BYTES, MAX_GROUP_VALUES, MIN_HOT_ROWS
+from deedflow.settings import ARCHIVE_PIECE_BYTES, MAX_BROADCAST_BYTES, MAX_GROUP_VALUES, MAX_LOOKUP_KEYS, MIN_HOT_ROWS
 from deedflow.sources.tables import TABLE_SCHEMAS
 from tests.awkward import awkward_tables
 from tests.support import session_settings, write_tables
@@ -16,6 +16,7 @@ SPLIT_EVERYTHING = {
     MIN_HOT_ROWS.key: 1,
     MAX_GROUP_VALUES.key: 8,
     MAX_BROADCAST_BYTES.key: 0,
+    MAX_LOOKUP_KEYS.key: 0,
     ARCHIVE_PIECE_BYTES.key: 4096,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }

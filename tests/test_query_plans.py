@@ -5,18 +5,19 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from deedflow.operators.legal import described_records
 from deedflow.operators.search import Search
-from deedflow.operators.series import monthly_trend, with_price_trend
+from deedflow.operators.series import daily_medians, monthly_median_and_mean, monthly_trend, with_price_trend
 from deedflow.plans.area_report import report_yearly_store
+from deedflow.plans.extraction import Extraction
 from deedflow.plans.merged_sales import MergedSales
-from deedflow.plans.monthly_market import MonthlyMarket
 from deedflow.queries import cleaning, downloads, estimates, prices, searches, series
+from deedflow.queries.presets import DATE_RULES
 from deedflow.sources.tables import read_table
 from deedflow.sources.yearly_store import YearlyStore
-from deedflow.streaming.ingest import LegalJoin
-from tests.support import counting_reads, lines_of, physical_plan, session_settings
+from tests.support import column, counting_reads, physical_plan, session_settings, stop
 
 
 @pytest.fixture
@@ -55,7 +56,7 @@ def test_a_search_is_pushed_down_to_the_scan(spark, small_dir):
 
 def test_a_series_reads_only_its_two_columns(spark, small_dir, stored_plans):
     plan = "\n".join([physical_plan(series.monthly_median_price(spark, small_dir)), *stored_plans])
-    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["contract_date:date,purchase_price:double"]
+    assert re.findall(r"sale_history.*ReadSchema: struct<(.*)>", plan) == ["contract_date:date,purchase_price:double"]
 
 
 def test_cleaning_stays_in_the_jvm_and_splits_each_line_once(spark, small_dir, stored_plans):
@@ -93,30 +94,35 @@ def test_the_sales_of_a_hot_legal_key_are_split_between_tasks(spark, split_every
         assert "skew=true" in physical_plan(records)
 
 
-def test_a_small_release_reads_only_its_own_buckets_and_years(spark, small_dir, tmp_path, stored_plans):
-    history = read_table(spark, small_dir, "sale_history")
-    sales = MergedSales(spark, f"{tmp_path}/sales")
-    market = MonthlyMarket(spark, f"{tmp_path}/months", sales)
-    sales.load_history(history)
-    market.refresh()
-    stored_plans.clear()
-
-    sale = history.where("year(contract_date) = 2020").dropna(subset=["property_id", "dealing_number", "locality"])
-    correction = sale.orderBy("sale_id").limit(1).withColumnRenamed("sale_id", "feed_id")
-    sales.merge(correction.withColumn("purchase_price", correction.feed_id + 0.5))
-    market.refresh()
-    assert all(re.search(r"part#\d+ = \d\)", found) for found in partition_filters(stored_plans, "sales/batch=0"))
-    for folder in ("prices/batch=0", "figures/batch=0"):
-        assert all(re.search(r"part#\d+ = 2020", found) for found in partition_filters(stored_plans, folder))
-
-
-def test_a_late_legal_line_reads_only_its_own_bucket(spark, small_dir, tmp_path, stored_plans):
-    job = LegalJoin(spark, str(tmp_path))
-    job.process(read_table(spark, small_dir, "dat_lines"), 0)
-    stored_plans.clear()
-    job.process(lines_of(spark, "C;7;1;1;x;LOT 1"), 1)
-    for folder in ("sales/batch=0", "legal_lines/batch=0"):
-        assert all(re.search(r"part#\d+ = \d\)", found) for found in partition_filters(stored_plans, folder))
+def test_an_extraction_splits_its_lines_in_one_pass(spark, small_dir, tmp_path, stored_plans):
+    Extraction(spark, str(tmp_path)).run(read_table(spark, small_dir, "release_archives"), DATE_RULES)
+    [splitting] = [plan for plan in stored_plans if "split(line" in plan]
+    assert re.findall(r"StartsWith\(line#\d+, (.);\) THEN split\(line", splitting) == ["C", "B"]
+    assert splitting.count("split(line") == 2
+
+
+def test_a_day_with_most_sales_is_shared_between_tasks_in_two_reads(spark):
+    day = "date_add(DATE '2020-01-01', IF(id % 3 = 0, int(id % 999), 500)) AS contract_date"
+    sales, reads = counting_reads(spark.range(90_000).selectExpr("id AS sale_id", day, "1D * id AS purchase_price"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        tasks = with_price_trend(sales).groupBy(F.spark_partition_id()).agg(F.count("trend_price").alias("rows"))
+        sizes = column(tasks, "rows")
+    assert reads.value == 2 * 90_000
+    assert sum(sizes) == 90_000 - 44 and max(sizes) < 90_000 / 4
+
+
+@pytest.mark.parametrize("operator", [daily_medians, monthly_trend, monthly_median_and_mean])
+def test_a_series_of_medians_runs_no_probe(spark, stored_plans, monkeypatch, operator):
+    day = "date_add(DATE '2020-01-01', int(id % 999)) AS contract_date"
+    for action in ("collect", "toArrow"):
+        monkeypatch.setattr(type(spark.range(0)), action, stop)
+    operator(spark.range(2_000_000).selectExpr(day, "1D * (id % 100) AS purchase_price"))
+    assert len(stored_plans) == 1
+
+
+def test_a_history_without_hot_keys_is_stored_with_one_shuffle(spark, small_dir, tmp_path, stored_plans):
+    MergedSales(spark, str(tmp_path)).load_history(read_table(spark, small_dir, "sale_history"))
+    assert re.findall(r"Exchange (\w+)", "".join(stored_plans)) == ["rangepartitioning"]
 
 
 def test_a_report_on_a_period_opens_only_its_years(spark, small_dir, tmp_path, stored_plans):

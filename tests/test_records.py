@@ -6,7 +6,7 @@ import pytest
 
 from deedflow.operators.audits import count_stages, lost_lines
 from deedflow.operators.cleaning import DateRules, clean_records, conform
-from deedflow.operators.legal import described_records, reassemble_legal_texts
+from deedflow.operators.legal import described_records, parse_lines, reassemble_legal_texts
 from deedflow.operators.records import LETTER_OR_DIGIT_TAG
 from deedflow.schema import SALE_FIELDS
 from tests.support import column, lines_of
@@ -71,7 +71,7 @@ def test_clean_values(lines):
 )
 def test_date_rules_can_be_moved_and_switched_off(lines, rules, also_kept):
     assert set(clean(lines, rules)) == {"101", "102", "201", "202"} | also_kept
-    assert column(count_stages(lines, rules), "n_exported") == [4 + len(also_kept)]
+    assert column(count_stages(parse_lines(lines), rules), "n_exported") == [4 + len(also_kept)]
 
 
 def test_source_tags_with_digits_can_be_admitted(lines):
@@ -79,7 +79,7 @@ def test_source_tags_with_digits_can_be_admitted(lines):
 
 
 def test_stage_counts(lines):
-    assert count_stages(lines, DateRules(RUN_DATE)).first()[1:] == (16, 3, 4, 3, 1, 1, 1, 4)
+    assert count_stages(parse_lines(lines), DateRules(RUN_DATE)).first()[1:] == (16, 3, 4, 3, 1, 1, 1, 4)
 
 
 def test_every_lost_line_has_its_reason(lines):

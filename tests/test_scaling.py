@@ -7,16 +7,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from deedflow.scaling import quantiles, ranges
 from deedflow.scaling.components import component_roots
 from deedflow.scaling.hot_keys import SLICE, find_hot_keys, find_varied_keys, slice_hot_keys
 from deedflow.scaling.joins import SALT, lookup_join, salt, salted_join, with_key_figures
 from deedflow.scaling.kd_tree import nearest_points
 from deedflow.scaling.ordered import collapse_runs, combined_position, number_rows, with_trailing
 from deedflow.scaling.paths import shortest_paths
-from deedflow.scaling.quantiles import Quantile, summarise
+from deedflow.scaling.quantiles import Quantile, Tally, median, summarise, table_quantiles
 from deedflow.scaling.totals import running_totals
 from deedflow.settings import MAX_BROADCAST_BYTES, MAX_GROUP_VALUES
-from tests.support import assert_same_rows, column, physical_plan, session_settings
+from tests.support import assert_same_rows, column, counting_reads, lost_once, physical_plan, session_settings
 
 ROWS = 6000
 ORDER = ["day", "id"]
@@ -125,29 +126,64 @@ def test_runs_continue_across_slices(skewed, both_routes):
 
 @pytest.mark.parametrize("keys", [[], ["key"], ["key", "label"]])
 def test_quantiles_of_large_groups_are_exact(skewed, split_everything, keys):
-    quantiles = {f"q{at}": Quantile("value", share) for at, share in enumerate([0.5, 0.0, 1.0, 0.25, 0.501, 0.9])}
-    quantiles["middle_id"] = Quantile("id", 0.5)
-    plain = [F.percentile(*quantile).alias(name) for name, quantile in quantiles.items()]
+    wanted = {f"q{at}": Quantile("value", share) for at, share in enumerate([0.5, 0.0, 1.0, 0.25, 0.501, 0.9])}
+    wanted["middle_id"] = Quantile("id", 0.5)
+    plain = [F.percentile(*quantile).alias(name) for name, quantile in wanted.items()]
     assert_same_rows(
-        summarise(skewed, keys, **quantiles, total=F.sum("value")),
+        summarise(skewed, keys, **wanted, total=F.sum("value")),
         skewed.groupBy(*keys).agg(*plain, F.sum("value").alias("total")),
     )
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
-def test_brackets_are_narrowed_again_while_they_hold_too_many_values(spark, monkeypatch, keys):
-    monkeypatch.setattr("deedflow.scaling.hot_keys._MAX_SLICES", 16)
+def test_only_the_values_in_a_narrow_bracket_are_sorted(spark, monkeypatch, keys):
+    sorted_values = []
+
+    def counting_totals(tally, *arguments):
+        sorted_values.append(largest_group(tally, *keys))
+        return running_totals(tally, *arguments)
+
+    monkeypatch.setattr(quantiles, "running_totals", counting_totals)
+    monkeypatch.setattr(quantiles, "_SKETCHES_PER_TASK", 3)
     rows = spark.range(30_000).selectExpr("id % 3 = 0 AS key", "IF(id % 11 = 0, NULL, double(hash(id))) AS value")
     with session_settings(spark, {MAX_GROUP_VALUES.key: 200}):
-        found = summarise(rows, keys, low=Quantile("value", 0.3), held=F.count_distinct("_narrow_value"))
-    assert_same_rows(found.drop("held"), rows.groupBy(*keys).agg(F.percentile("value", 0.3).alias("low")))
-    assert max(column(found, "held")) < 300
+        found = summarise(rows, keys, low=Quantile("value", 0.3))
+    assert_same_rows(found, rows.groupBy(*keys).agg(F.percentile("value", 0.3).alias("low")))
+    assert len(sorted_values) == 1 and sorted_values[0] < 300
+
+
+@pytest.mark.parametrize(("size", "passes"), [(0, 1), (1, 1), (1000, 1), (3_000_000, 2)])
+def test_the_median_of_a_table_takes_two_passes_at_most(spark, size, passes):
+    rows, reads = counting_reads(spark.range(size).selectExpr("1D * id * id AS value", "double(NULL) AS missing"))
+    middle = (((size - 1) // 2) ** 2 + (size // 2) ** 2) / 2 if size else None
+    assert table_quantiles(rows, middle=median("value"), none=median("missing")) == {"middle": middle, "none": None}
+    assert reads.value == passes * size
+
 
+def test_a_bracket_that_misses_is_noticed(skewed, split_everything, monkeypatch):
+    monkeypatch.setattr(quantiles, "_RANK_MARGIN", -0.1)
+    assert table_quantiles(lost_once(skewed), middle=median("id")) == {"middle": (ROWS - 1) / 2}
 
-def test_a_frequency_counts_like_repeated_rows(skewed, both_routes):
-    tallies = skewed.groupBy("key", F.expr("floor(value / 50) AS band")).count()
+
+def test_a_tally_counts_like_repeated_rows(skewed, both_routes):
+    bands = skewed.groupBy("key", F.expr("floor(value / 50) AS band"))
+    tally = Tally(bands.agg(F.count("*").alias("repeats")), ["key"])
     plain = skewed.groupBy("key").agg(F.expr("percentile(floor(value / 50), 0.3) AS low"))
-    assert_same_rows(summarise(tallies, ["key"], "count", low=Quantile("band", 0.3)), plain)
+    assert_same_rows(tally.summarise(["key"], low=Quantile("band", 0.3)), plain)
+
+
+@pytest.mark.parametrize(("values_of_one_key", "is_split"), [(0, False), (2000, True)])
+def test_writing_a_tally_tells_one_varied_key_from_many_small_ones(spark, values_of_one_key, is_split):
+    rows = spark.range(400_000).selectExpr(f"IF(id < {values_of_one_key}, -1, id) AS key", "id", "1 AS repeats")
+    with session_settings(spark, {MAX_GROUP_VALUES.key: 100}):
+        assert ("Join" in physical_plan(Tally(rows, ["key"]).summarise(["key"], middle=median("id")))) == is_split
+
+
+def test_a_long_range_is_expanded_by_many_tasks(spark):
+    ends = spark.createDataFrame([(5, 2_000_004), (7, 7), (None, None)], "first bigint, last bigint").coalesce(1)
+    numbers = ranges.with_each_number(ends, ends["first"], ends["last"], "number")
+    assert numbers.agg(F.count("*"), F.count_distinct("number"), F.max("number")).first() == (2000002, 2000000, 2000004)
+    assert largest_group(numbers, F.spark_partition_id()) <= 400_000
 
 
 def test_key_figures_equal_a_window(skewed, split_everything):

@@ -7,6 +7,7 @@ import csv
 import gzip
 import io
 import random
+import zipfile
 from datetime import date
 from types import SimpleNamespace
 
@@ -15,6 +16,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from deedflow.schema import SALE_FIELDS
+from deedflow.settings import ARCHIVE_PIECE_BYTES
 from deedflow.sources import zip_reader
 from deedflow.sources.archives import unpack
 from deedflow.sources.batch_tables import BatchTable, RevisedTable
@@ -25,7 +27,16 @@ from deedflow.sources.storage import ScratchFolder, exists, scratch_path, scratc
 from deedflow.sources.tables import read_table
 from deedflow.sources.yearly_store import YearlyStore
 from tests.awkward import BOM, LINE_SEPARATOR, with_wrong_checksum
-from tests.support import assert_same_rows, column, files_of, physical_plan, sales_of, zip_of
+from tests.support import (
+    assert_same_rows,
+    column,
+    files_of,
+    lost_once,
+    physical_plan,
+    sales_of,
+    session_settings,
+    zip_of,
+)
 
 
 def read_blocks(content):
@@ -78,6 +89,46 @@ def test_an_archive_shared_between_tasks_gives_the_same_rows(spark, awkward_dir,
     assert_same_rows(unpack(list_files(spark, str(tmp_path))), unpack(files).collect())
 
 
+def large_inner_zip(compression=zipfile.ZIP_DEFLATED):
+    members = {f"{at}.dat": random.Random(at).randbytes(400).hex("\n", 20) for at in range(40)}
+    odd = {"3.dat": b"\xff", "4.dat": b"", "30.dat": b"MARKER", "a.txt": b"x", "deep.zip": zip_of({"a.dat": "lost"})}
+    return zip_of(members | odd, compression)
+
+
+@pytest.mark.parametrize("as_files", [False, True])
+def test_a_large_inner_zip_is_shared_between_tasks_and_gives_the_same_rows(spark, tmp_path, as_files):
+    inner, plain = large_inner_zip(), large_inner_zip(zipfile.ZIP_STORED)
+
+    def around(content, compression=zipfile.ZIP_DEFLATED):
+        return zip_of({"first.dat": "1", "year.zip": content, "again.zip": inner, "last.dat": "2"}, compression)
+
+    contents = {
+        "a/sound.zip": zip_of({"year.zip": inner}),
+        "a/stored.zip": around(inner, zipfile.ZIP_STORED),
+        "a/bad member.zip": around(plain.replace(b"MARKER", b"marker")),
+        "a/bad entry.zip": around(plain, zipfile.ZIP_STORED).replace(b"MARKER", b"marker"),
+        "a/cut.zip": around(inner[:-100]),
+        "a/small.zip": zip_of({"a.dat": "3"}),
+    }
+    files = files_of(spark, contents)
+    whole = unpack(files).toArrow()
+    if as_files:
+        copy_files(files, str(tmp_path))
+    with session_settings(spark, {ARCHIVE_PIECE_BYTES.key: len(inner) // 4}):
+        source = list_files(spark, str(tmp_path)) if as_files else lost_once(files)
+        shared = unpack(source, parse=lambda lines: lines.withColumn("task", F.spark_partition_id()))
+    assert_same_rows(shared.drop("task"), whole)
+    assert len(set(column(shared.where("source_path = 'a/sound.zip'"), "task"))) >= 3
+
+
+def test_a_failure_to_copy_an_inner_zip_is_not_taken_for_damage():
+    def write(chunks):
+        raise ConnectionResetError
+
+    with pytest.raises(ConnectionResetError):
+        list(zip_reader.lift_inner_zips(io.BytesIO(zip_of({"year.zip": large_inner_zip()})), 0, 4, write))
+
+
 def test_copies_keep_their_bytes_and_stay_inside_the_target(spark, tmp_path):
     contents = {"a/_1.zip": b"\x00\xff", "a/2.gz": b"plain", "../3.zip": b"", "/4.zip": b"4", "b c/5%20.zip": b"5"}
     target = tmp_path / "target é"
