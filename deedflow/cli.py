@@ -13,6 +13,7 @@ from deedflow.operators.records import LETTER_OR_DIGIT_TAG, LETTER_TAG
 from deedflow.operators.search import CRITERIA, Rule, Search
 from deedflow.operators.versions import with_content_ids
 from deedflow.plans.area_report import report_area, report_export, report_latest_snapshot, report_yearly_store
+from deedflow.plans.curation import curate_archives
 from deedflow.plans.extraction import Extraction
 from deedflow.plans.incremental import IncrementalExtraction
 from deedflow.plans.merged_sales import MergedSales
@@ -85,6 +86,11 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     Extraction(spark, args.output).run(_files(spark, args), _date_rules(args), archived_tag)
 
 
+def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn archives into one table with each sale once, gaps filled and joint prices split."""
+    curate_archives(_files(spark, args), args.output, _date_rules(args))
+
+
 def _clean_sales(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
@@ -127,7 +133,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.sales.endswith(".parquet") or exists(spark, Extraction(spark, args.sales).status_path):
         views = report_area(_clean_sales(spark, args.sales), *settings)
     else:
-        views = report_export(spark, args.sales, *settings)
+        views = report_export(spark, args.sales, *settings, loose=args.loose)
     _show_last_months(views["monthly"])
 
 
@@ -218,6 +224,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("output", help="receives sales, rejects and stage_counts")
     command.add_argument("--digit-tags", action="store_true", help="also read archived sales tagged like REGNET1")
 
+    command = add("curate", _curate, _source_options, _date_rule_options)
+    command.add_argument("output", help="receives sales and rejects")
+
     command = add("publish", _publish, _run_date_option)
     command.add_argument("sales", help=_SALES_HELP)
     command.add_argument("location", help="the folder of snapshots")
@@ -235,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("report", _report, _run_date_option, _search_options)
     command.add_argument("sales", help=f"a folder of snapshots, a yearly store, {_SALES_HELP}")
     command.add_argument("output", help="receives one table per view")
+    command.add_argument("--loose", action="store_true", help="CSV from another tool: optional quotes, line breaks")
 
     command = add("refresh", _refresh, _source_options, _date_rule_options, _search_options)
     command.add_argument("folder", help="receives the outputs of all stages")

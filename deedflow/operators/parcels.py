@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.general import computed_once
 from deedflow.functions.text import blank_to_null, strip
+from deedflow.scaling.ranges import LONGEST_RANGE, with_each_number
 
 _NAME = r"(?:[0-9]++[A-Z]?|[A-Z](?!\.[A-Z]))\b"
 _JOINER = r"\s*+(?:[,;&]|AND\b)\s*+"
@@ -33,7 +34,6 @@ _SHARE = r"\b[0-9]++/[0-9]++\s*+(?:SHARE|INTEREST)S?\b"
 # What is excluded runs to the end, unless it has no number and a further lot follows it.
 _EXCLUSION = rf'(?s)\bEXCL(?:UDING|UDES)?\b\.?(\s*+(?:"[^"]*+"|[^0-9,;&"]*?)(?={_JOINER}(?:{_LOT_WORD}|\w++/))|.*)'
 _LOT_RANGE = r"^([0-9]++)\s*+(?:-|TO)\s*+([0-9]++)\z"
-_LOTS_PER_ROW = 10_000
 
 
 def without_leading_zeros(number: Column | str) -> Column:
@@ -41,16 +41,6 @@ def without_leading_zeros(number: Column | str) -> Column:
     return F.regexp_replace(number, "^0+(?=[0-9])", "")
 
 
-def with_each_number(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """One row for each whole number from ``first`` to ``last``, or one with null if they are null.
-
-    A range is expanded in two steps, so that no row ever holds a long one.
-    """
-    stretches = rows.withColumn(name, F.explode_outer(F.sequence(first, last, F.lit(_LOTS_PER_ROW))))
-    stretch_end = F.col(name) + F.least(last - F.col(name), F.lit(_LOTS_PER_ROW - 1))
-    return stretches.withColumn(name, F.explode_outer(F.sequence(name, stretch_end)))
-
-
 def _without(text: Column, word: str, pattern: str) -> Column:
     """``text`` without the matches of ``pattern``, which is tried only where ``word`` occurs."""
     return F.when(text.rlike(word), F.regexp_replace(text, pattern, " ")).otherwise(text)
@@ -91,7 +81,8 @@ def split_parcels(sales: DataFrame) -> DataFrame:
     ``parcel_id`` names the parcel alike in all forms. ``is_part`` says that only a part of the lot was sold, and
     ``excluded`` holds what the description leaves out. ``is_partly_read`` marks a description that has no plan, a
     number that belongs to no parcel, or lots of which it is unclear whether they are excluded. A description in which
-    no plan can be read gives one row whose parcel columns are null; a missing one gives none.
+    no plan can be read gives one row whose parcel columns are null; a missing one gives none. A range of over ten
+    billion lots, which only a slip can make, stays one row with the range as its ``lot``, and is marked too.
     """
     carried = [name for name in sales.columns if name != "legal_description"]
     sections, item, name = F.col("clause")[0], F.col("item"), F.col("name")
@@ -110,7 +101,8 @@ def split_parcels(sales: DataFrame) -> DataFrame:
         .withColumn("section", blank_to_null(without_leading_zeros("list.section")))
         .withColumn("item", F.explode_outer(F.array_distinct(F.regexp_extract_all("list.lots", F.lit(_LOT), 0))))
         .withColumn("name", F.when(is_plain, item).otherwise(F.regexp_replace(item, f"^{_LOT_PREFIX}", "")))
-        .withColumn("range", F.when(~is_plain & (first <= last), F.array(first, last)))
+        .withColumn("is_endless", ~is_plain & name.rlike(_LOT_RANGE) & ~(last - first < LONGEST_RANGE).eqNullSafe(True))
+        .withColumn("range", F.when(~is_plain & ~F.col("is_endless") & (first <= last), F.array(first, last)))
     )
     lots = with_each_number(items, F.col("range")[0], F.col("range")[1], "number")
     return lots.withColumn("lot", F.coalesce(F.col("number").cast("string"), without_leading_zeros(name))).selectExpr(
@@ -122,5 +114,5 @@ def split_parcels(sales: DataFrame) -> DataFrame:
         "plan_kind",
         "startswith(item, 'PT') OR startswith(item, 'PART') AS is_part",
         "excluded",
-        "is_partly_read",
+        "is_partly_read OR is_endless IS TRUE AS is_partly_read",
     )

@@ -7,20 +7,21 @@ Spaces and letter case do not matter. A parcel is named ``lot/plan``, and ``SP``
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.general import computed_once
-from deedflow.operators.parcels import with_each_number
 from deedflow.scaling.joins import lookup_join
 from deedflow.scaling.paths import shortest_paths
+from deedflow.scaling.ranges import LONGEST_RANGE, with_each_number
 from deedflow.sources.storage import scratch_table
 
 _NUMBER = "[0-9]{1,18}+"
 _ITEM = f"{_NUMBER}(?:-{_NUMBER})?+"
 _GROUP = f"(?:LOTS?)?{_ITEM}(?:,{_ITEM})*+(?:/|PLAN)(?:SP)?{_NUMBER}"
 _SIDE = f"{_GROUP}(?:&{_GROUP})*+"
-_NOTICE = rf"(?i)^{_SIDE}REPLACES{_SIDE}\z"
+_NOTICE = f"{_SIDE}REPLACES{_SIDE}"
+_ALL_LOTS = 10**18
 
 
 class Notices(NamedTuple):
@@ -31,17 +32,28 @@ class Notices(NamedTuple):
 
 
 def sort_notices(notices: DataFrame) -> Notices:
-    """Set aside the notices whose ``legal_description`` is null, has another form, or has a backward range."""
-    backward = """exists(
-        regexp_extract_all(text, '[0-9]+-[0-9]+', 0),
-        lots -> bigint(substring_index(lots, '-', 1)) > bigint(substring_index(lots, '-', -1))
-    )"""
-    is_readable = F.when(F.col("text").rlike(_NOTICE), ~F.expr(backward)).otherwise(False)
-    compact = notices.withColumn("text", computed_once(F.replace("legal_description", F.lit(" "))))
+    """Set aside the notices whose ``legal_description`` is null or has another form.
+
+    So are those with a range that runs backwards, or over more than ten billion lots.
+    """
+    compact, is_readable = _with_compact_text(notices), _has_form(_NOTICE, LONGEST_RANGE)
     readable = compact.where(is_readable).withColumn("text", F.upper("text"))
     return Notices(readable, compact.where(~is_readable).drop("text"))
 
 
+def sold_parcels(sales: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row per sale and ``parcel`` that it lists, if its description has the form of one side of a notice.
+
+    Ranges are expanded only between the least and the greatest lot that ``wanted`` has on their plan.
+    """
+    plan, lot = F.substring_index("parcel", "/", -1).alias("plan"), F.substring_index("parcel", "/", 1).cast("bigint")
+    plans = scratch_table(wanted.groupBy(plan).agg(F.min(lot).alias("least"), F.max(lot).alias("greatest")), "plans")
+    items = _with_items(_with_compact_text(sales).where(_has_form(_SIDE, _ALL_LOTS)), F.upper("text"))
+    first, last = F.greatest("first", "least"), F.least("last", "greatest")
+    relevant = lookup_join(items, plans, ["plan"], "inner", spread_by=sales.columns).where(first <= last)
+    return _with_parcel(relevant, first, last).select(*sales.columns, "parcel")
+
+
 def parcel_successors(readable: DataFrame) -> DataFrame:
     """One row per ``parcel`` and different ``successor`` that a chain of readable notices leads to.
 
@@ -75,16 +87,40 @@ def parcel_successors(readable: DataFrame) -> DataFrame:
     return lookup_join(successors, standing, ["successor"], "inner", spread_by=["parcel"])
 
 
-def _parcels(notices: DataFrame) -> DataFrame:
-    """The distinct parcels of each notice, on ``side`` 0 if they are new and 1 if they are replaced."""
-    items = (
-        notices.selectExpr("notice", "registered_on", "posexplode(split(text, 'REPLACES')) AS (side, groups)")
-        .withColumn("group", F.explode(F.split(F.replace("groups", F.lit("PLAN"), F.lit("/")), "&")))
+def _with_compact_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("text", computed_once(F.replace("legal_description", F.lit(" "))))
+
+
+def _has_form(pattern: str, longest_range: int) -> Column:
+    """Whether all of ``text`` matches ``pattern``, and no range in it runs backwards or is too long."""
+    sound_ranges = f"""forall(
+        regexp_extract_all(text, '[0-9]+-[0-9]+', 0),
+        lots -> bigint(substring_index(lots, '-', -1)) - bigint(substring_index(lots, '-', 1))
+            BETWEEN 0 AND {longest_range - 1}
+    )"""
+    return F.when(F.col("text").rlike(rf"(?i)^{pattern}\z"), F.expr(sound_ranges)).otherwise(False)
+
+
+def _with_items(rows: DataFrame, side: Column) -> DataFrame:
+    """One row for each lot or range on a side, with its ``plan`` and its ``first`` and ``last`` lot."""
+    ends = {name: F.substring_index("item", "-", end).cast("bigint") for name, end in (("first", 1), ("last", -1))}
+    return (
+        rows.withColumn("group", F.explode(F.split(F.replace(side, F.lit("PLAN"), F.lit("/")), "&")))
         .withColumn("plan", F.regexp_replace(F.substring_index("group", "/", -1), "^(SP)?0+(?=[0-9])", "$1"))
         .withColumn("item", F.explode(F.split(F.btrim(F.substring_index("group", "/", 1), F.lit("LOTS")), ",")))
+        .withColumns(ends)
     )
-    lots = with_each_number(items, *(F.substring_index("item", "-", end).cast("bigint") for end in (1, -1)), "lot")
-    return lots.selectExpr("notice", "registered_on", "side", "concat(lot, '/', plan) AS parcel").distinct()
+
+
+def _with_parcel(items: DataFrame, first: Column, last: Column) -> DataFrame:
+    return with_each_number(items, first, last, "lot").withColumn("parcel", F.expr("concat(lot, '/', plan)"))
+
+
+def _parcels(notices: DataFrame) -> DataFrame:
+    """The distinct parcels of each notice, on ``side`` 0 if they are new and 1 if they are replaced."""
+    sides = notices.selectExpr("notice", "registered_on", "posexplode(split(text, 'REPLACES')) AS (side, groups)")
+    parcels = _with_parcel(_with_items(sides, F.col("groups")), F.col("first"), F.col("last"))
+    return parcels.select("notice", "registered_on", "side", "parcel").distinct()
 
 
 def _standing(new: DataFrame, old: DataFrame) -> DataFrame:

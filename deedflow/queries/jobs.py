@@ -10,6 +10,7 @@ from deedflow.operators.cleaning import clean_records, conform
 from deedflow.operators.legal import described_records
 from deedflow.operators.series import month_end
 from deedflow.plans.area_report import report_export, report_latest_snapshot, report_yearly_store
+from deedflow.plans.curation import curate_archives
 from deedflow.plans.extraction import Extraction
 from deedflow.plans.incremental import IncrementalExtraction
 from deedflow.plans.refresh import refresh
@@ -37,15 +38,25 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(clean_records(described_records(lines, LINE_ORIGIN), DATE_RULES))
 
 
-def extract_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the archives into their folders, extract the folders to CSV, and return the sales that the CSV holds."""
+def _archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the table's archives into their folders, and list those."""
     folders = scratch_path(spark, "data")
     copy_files(read_table_spread(spark, data_dir, "release_archives").where(is_archive()), folders)
+    return list_files(spark, folders)
+
+
+def extract_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the archives into their folders, extract the folders to CSV, and return the sales that the CSV holds."""
     extraction = Extraction(spark, scratch_path(spark, "extract"))
-    extraction.run(list_files(spark, folders), DATE_RULES)
+    extraction.run(_archive_files(spark, data_dir), DATE_RULES)
     return extraction.sales()
 
 
+def curate_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the folders of archives into one stored table with each sale once, gaps filled and joint prices split."""
+    return curate_archives(_archive_files(spark, data_dir), scratch_path(spark, "curated"), DATE_RULES)
+
+
 AREA_MARKET_REPORT_SQL = monthly_trend_sql(
     f"SELECT {FILLED_COLUMNS_SQL} FROM (FROM ({LOAD_EXPORT_CSV_SQL}) WHERE {BUYER_CONDITION_SQL})"
 )

@@ -6,6 +6,7 @@ from deedflow.operators.addresses import canonical_spellings, respell_addresses
 from deedflow.operators.backfill import RECORDED, backfill_attributes
 from deedflow.operators.cleaning import conform
 from deedflow.operators.comparables import compare_in_street, most_similar_sales
+from deedflow.operators.lineage import compare_across_lineage, land_sales
 from deedflow.operators.parcels import split_parcels
 from deedflow.operators.properties import (
     cluster_property_ids,
@@ -19,6 +20,7 @@ from deedflow.operators.subdivisions import parcel_successors, sort_notices
 from deedflow.operators.versions import latest_versions
 from deedflow.queries.markets import PRICED_SALES_SQL
 from deedflow.queries.presets import BUYER_SEARCH, RUN_DATE
+from deedflow.scaling.ranges import LONGEST_RANGE
 from deedflow.sources.storage import checkpointed, scratch_table
 from deedflow.sources.tables import read_table, read_table_spread
 
@@ -194,7 +196,7 @@ PARCEL_SUBDIVISIONS_SQL = rf"""
             regexp_extract(grouped, '(SP)\d+$', 1) || regexp_extract(grouped, '\d+$')::BIGINT AS plan
         FROM texts, (VALUES (1), (2)) AS sides(side), unnest(split(split(text, 'REPLACES')[side], '&')) AS g(grouped),
             unnest(split(regexp_extract(grouped, '[\d,-]+'), ',')) AS i(item)
-        QUALIFY bool_and(low <= high) OVER (PARTITION BY notice_id)
+        QUALIFY bool_and(low <= high AND high - low < {LONGEST_RANGE}) OVER (PARTITION BY notice_id)
     ), parcels AS (
         SELECT notice_id, registered_on, side, unnest(generate_series(low, high)) || '/' || plan AS parcel FROM items
     ), links AS (
@@ -223,6 +225,45 @@ def parcel_subdivisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return parcel_successors(notices.readable)
 
 
+PARCEL_SALE_LINEAGE_SQL = rf"""
+    WITH pairs AS MATERIALIZED ({PARCEL_SUBDIVISIONS_SQL}), texts AS (
+        SELECT *, translate(replace(legal_description, ' ', ''), 'alnopst', 'ALNOPST') AS text
+        FROM (
+            SELECT 0 AS list, sale_id AS id, * FROM sale_history
+            UNION ALL BY NAME SELECT 1 AS list, lot_sale_id AS id, * FROM lot_sales
+        )
+        WHERE purchase_price > 0 AND regexp_full_match(text, '{_PLAN_GROUPS_SQL}')
+    ), sold AS MATERIALIZED (
+        SELECT list, id, contract_date, purchase_price, if(area > 0, purchase_price / area, NULL) AS rate,
+            regexp_extract(item, '^\d+')::BIGINT AS low, regexp_extract(item, '\d+$')::BIGINT AS high,
+            regexp_extract(grouped, '(SP)\d+$', 1) || regexp_extract(grouped, '\d+$')::BIGINT AS plan
+        FROM texts, unnest(split(text, '&')) AS g(grouped),
+            unnest(split(regexp_extract(grouped, '[\d,-]+'), ',')) AS i(item)
+        QUALIFY bool_and(low <= high) OVER (PARTITION BY list, id)
+    ), earlier AS (
+        SELECT parcel, successor, n_links, created_on,
+            contract_date AS before_date, purchase_price AS before_price, rate AS before_rate
+        FROM pairs JOIN sold ON plan = split_part(parcel, '/', 2)
+        WHERE split_part(parcel, '/', 1)::BIGINT BETWEEN low AND high AND contract_date < created_on
+        QUALIFY 1 = row_number() OVER (PARTITION BY parcel, successor ORDER BY contract_date DESC, list DESC, id DESC)
+    ), later AS (
+        SELECT parcel, successor, contract_date AS after_date, purchase_price AS after_price, rate AS after_rate
+        FROM pairs JOIN sold ON plan = split_part(successor, '/', 2)
+        WHERE split_part(successor, '/', 1)::BIGINT BETWEEN low AND high AND contract_date >= created_on
+        QUALIFY 1 = row_number() OVER (PARTITION BY parcel, successor ORDER BY contract_date, list DESC, id DESC)
+    )
+    SELECT *, after_price / before_price AS price_ratio, after_rate / before_rate AS rate_ratio
+    FROM earlier JOIN later USING (parcel, successor)
+"""
+
+
+def parcel_sale_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare what a parcel last sold for with the first price of each parcel that later took its place."""
+    successors = parcel_successors(sort_notices(read_table(spark, data_dir, "plan_notices")).readable)
+    sales = land_sales(read_table_spread(spark, data_dir, "sale_history"), read_table(spark, data_dir, "lot_sales"))
+    return compare_across_lineage(successors, sales)
+
+
 _DONORS_SQL = " ".join(
     f"""
     LEFT JOIN (

@@ -13,6 +13,10 @@ TABLE_SCHEMAS = {
     "weekly_feed": f"feed_id bigint, release_date date, {SALE_SCHEMA}",
     "snapshot_rows": f"row_id bigint, snapshot_date date, {SALE_SCHEMA}",
     "plan_notices": "notice_id bigint, registered_on date, legal_description string",
+    "lot_sales": (
+        "lot_sale_id bigint, locality string, area double, contract_date date, purchase_price double, "
+        "legal_description string"
+    ),
     "saved_searches": (
         "search_id bigint, localities array<string>, street_names array<string>, include_purposes array<string>, "
         "exclude_zonings array<string>, exclude_purposes array<string>, post_code_min int, post_code_max int, "

@@ -212,17 +212,35 @@ def _snapshots(rng, sales):
     return [row | {"row_id": at} for at, row in enumerate(rows)]
 
 
-def _plan_notices(rng):
+def _side(rng):
     def group():
         lots = ", ".join(rng.choice(["1", "2", "03", "1-3", "2 - 2"]) for _ in range(rng.randint(1, 2)))
         plan = _hot(rng, "7", *(f"{kind}{number}" for kind in ("", "SP", "sp 0") for number in range(40)))
         return rng.choice([f"{lots}/{plan}", f"LOTS {lots} PLAN {plan}", f"lot{lots}plan{plan}"])
 
-    ordinary = [f"{group()} {_mostly(rng, '', [f'& {group()}'])} REPLACES {group()}" for _ in range(60)]
+    return f"{group()} {_mostly(rng, '', [f'& {group()}'])}"
+
+
+def _lot_sales(rng):
+    odd = [None, "", "PT 1/7", "3-1/7", "1/7 AND MORE", "1/7\t", f"0-{10**18 - 1}/7", "1/510", "2/511", "1/7 & 1/7"]
+    return [
+        {
+            "lot_sale_id": at,
+            "area": _mostly(rng, rng.randrange(1, 900) * 1.0, [0.0, -1.0, None]),
+            "contract_date": _mostly(rng, date(1990 + rng.randrange(30), 1, 1), [None]),
+            "purchase_price": _mostly(rng, rng.randrange(200, 900) * 1000.0, ODD_PRICES),
+            "legal_description": _mostly(rng, _side(rng), odd),
+        }
+        for at in range(300)
+    ]
+
+
+def _plan_notices(rng):
+    ordinary = [f"{_side(rng)} REPLACES {_side(rng)}" for _ in range(60)]
     chain = [f"1-2/{plan + 1} replaces 1/{plan}" for plan in range(500, 521)]
     odd = ["1/900 REPLACES 1/900", "1/900 REPLACES 1/521", f"{10**18 - 2}-{10**18 - 1}/9 REPLACES 0/0"]
     unreadable = [None, "", "3-1/5 REPLACES 1/7", "1/5 REPLACES", "1/5\tREPLACES 1/7", f"{10**18}/5 REPLACES 1/7"]
-    texts = [*ordinary, *chain, *odd, *unreadable, "1/5 REPLACEſ 1/7", *chain[:1] * 50]
+    texts = [*ordinary, *chain, *odd, *unreadable, "1/5 REPLACEſ 1/7", f"1-{10**17}/5 REPLACES 1/7", *chain[:1] * 50]
     return [
         {"notice_id": at, "registered_on": _mostly(rng, date(1990 + at % 30, 1, 1), [None]), "legal_description": text}
         for at, text in enumerate(texts)
@@ -243,6 +261,7 @@ def awkward_tables(seed=1):
         "saved_searches": _searches(rng),
         "snapshot_rows": _snapshots(rng, sales),
         "plan_notices": _plan_notices(rng),
+        "lot_sales": _lot_sales(rng),
         "districts": [{"district_code": code, "district_name": "Highfold"} for code in ("001", "003")],
         "zone_codes": [
             {"zoning": "R2", "zone_name": "Houses", "zone_group": "residential"},

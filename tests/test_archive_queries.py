@@ -9,10 +9,11 @@ from zipfile import ZipFile
 import pandas as pd
 import pytest
 
-from deedflow.queries import downloads, jobs, streams
+from deedflow.queries import downloads, jobs, properties, streams
 from deedflow.queries.cleaning import CLEAN_SALE_RECORDS_SQL, CONFORM_SCHEMA_SQL
 from deedflow.queries.searches import BUYER_CONDITION_SQL, FILLED_COLUMNS_SQL
 from deedflow.queries.series import monthly_trend_sql
+from deedflow.schema import SALE_COLUMNS
 from tests.support import arrow_table, assert_same_rows, duckdb_over, results_of
 
 LINE_BREAK = re.compile("\r\n|[\n\r\x0b\x0c\x1c-\x1e\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}]")
@@ -140,6 +141,32 @@ def test_extraction(folders, result):
     assert_same_rows(result, folders.over_lines(CONFORM_SCHEMA_SQL))
 
 
+@results_of(jobs.curate_sales_table, ordinary="medium")
+def test_curation_equals_its_three_steps_in_turn(folders, result):
+    def step(sql):
+        return folders.tables.sql(sql).to_arrow_table()
+
+    columns = ", ".join(SALE_COLUMNS)
+    extracted = folders.over_lines(f"SELECT line_id AS sale_id, {columns} FROM ({CLEAN_SALE_RECORDS_SQL})")
+    filled = f"""
+        SELECT sale.* REPLACE (given.area AS area, given.zoning AS zoning, given.post_code AS post_code),
+            list_count([area_from, zoning_from, post_code_from])::INT AS n_filled
+        FROM sale_history AS sale JOIN ({properties.BACKFILL_SALE_ATTRIBUTES_SQL}) AS given USING (sale_id)
+    """
+    curated = f"""
+        SELECT source_path, member_no::INT AS member_no, line_no, n_copies, n_filled,
+            if(basis IS NULL, purchase_price, allocated_price) AS allocated_price,
+            sale.* EXCLUDE (sale_id, n_copies, n_filled)
+        FROM sale_history AS sale JOIN dat_lines ON line_id = sale_id
+        LEFT JOIN ({properties.MULTI_PROPERTY_DEALINGS_SQL}) USING (sale_id)
+    """
+    folders.tables.register("sale_history", extracted)
+    for sql in (properties.DEDUPE_REPUBLISHED_SALES_SQL, filled):
+        folders.tables.register("sale_history", step(sql))
+    assert_same_rows(result, step(curated))
+    assert sum(result["n_copies"].to_pylist()) == len(extracted)
+
+
 @results_of(jobs.refresh_and_report, ordinary="medium")
 def test_refresh_reports_on_due_releases_only(folders, result):
     due = [path for path, _ in folders.tables.sql(downloads.RELEASE_SELECT_SQL).fetchall()]

@@ -55,6 +55,8 @@ PARCELS = {
 PARTLY_READ = {
     "LOT 1 DP 5 AND PORTION 17": ["1//DP5"],
     "LOT 1 DP 5 EXCL LOT 2 DP 5, LOT 3 DP 6": ["1//DP5"],
+    "LOTS 1-99999999999999999 DP 5": ["1-99999999999999999//DP5"],
+    "LOTS 1-99999999999999999999 DP 5": ["1-99999999999999999999//DP5"],
     "THE OLD MILL": [None],
     "LOTS 1, 2": [None],
     "": [None],

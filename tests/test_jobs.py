@@ -261,6 +261,24 @@ def test_the_commands_one_by_one_equal_a_refresh(spark, tmp_path, capsys):
     assert read_sales_csv(spark, [f"{tmp_path}/stored/export"]).count() == 4
 
 
+def test_curation_fills_gaps_before_it_splits_prices_and_a_rerun_replaces_it(spark, tmp_path):
+    def joint(property_id, area, price):
+        return sale_line(property_id, price=price).replace(";600;", f";{area};").replace(f";D{property_id};", ";JOINT;")
+
+    (tmp_path / "north").mkdir()
+    (tmp_path / "north/2021.zip").write_bytes(b"")
+    (tmp_path / "north/2022.zip").write_bytes(archive(sale_line(1, "20100101"), joint(1, 999, 1), joint(2, 200, 1)))
+    main(["curate", f"{tmp_path}/north", f"{tmp_path}/curated", "--flat"])
+    (tmp_path / "north/2023.zip").write_bytes(archive(joint(1, "", 800_000), joint(2, 200, 800_000)))
+    main(["curate", f"{tmp_path}/north", f"{tmp_path}/curated", "--flat"])
+    curated = spark.read.parquet(f"{tmp_path}/curated/sales")
+    assert_same_rows(
+        curated.selectExpr("right(source_path, 8)", "line_no", "n_copies", "n_filled", "area", "allocated_price"),
+        [("2022.zip", 1, 1, 0, 600.0, 5e5), ("2023.zip", 1, 2, 1, 600.0, 6e5), ("2023.zip", 2, 2, 0, 200.0, 2e5)],
+    )
+    assert column(spark.read.parquet(f"{tmp_path}/curated/rejects"), "source_path") == ["north/2021.zip"]
+
+
 def test_the_commands_for_tables(spark, small_dir, tmp_path):
     feed, history = (f"{small_dir}/{name}.parquet" for name in ("weekly_feed", "sale_history"))
     main(["merge", feed, f"{tmp_path}/merged", "--history", history, "--compact"])

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from deedflow.queries import audits, markets, properties, searches, series, stored
+from deedflow.queries import audits, jobs, markets, properties, searches, series, stored
 from tests.support import assert_same_rows, column, write_tables
 
 JAN, FEB, MAR, APR = (date(2023, month, 1) for month in range(1, 5))
@@ -15,6 +15,7 @@ ID_COLUMNS = {
     "saved_searches": "search_id",
     "snapshot_rows": "row_id",
     "plan_notices": "notice_id",
+    "lot_sales": "lot_sale_id",
 }
 
 
@@ -247,6 +248,53 @@ def test_parcels_are_followed_through_chains_and_cycles(run):
     assert_same_rows(run(properties.parcel_subdivisions, plan_notices=notices), wanted)
 
 
+def test_land_is_priced_by_the_sales_next_to_its_subdivision(run):
+    notices = table("registered_on legal_description", (MAR, "1-3/20 REPLACES 1/10"), (None, "1/30 REPLACES 1/20"))
+    columns = "contract_date purchase_price area legal_description"
+    history = table(columns, (JAN, 1, 1, "1/10"), (FEB, 0, 1, "1/10"), (FEB, 7, 1, "1/10"), (APR, 60, 0, "2/20 & 1/30"))
+    lots = table(
+        columns,
+        *[(FEB, 9, 1, "1/10"), (FEB, 100, 50, "lots 01-2 plan 10"), (MAR, 8, 1, "1/10"), (FEB, 5, 1, "PT 1/10")],
+        *[(FEB, 4, 1, "1-3/20"), (MAR, 80, 10, "1/20"), (APR, 3, 1, "1/20"), (APR, 2, 1, "3/SP20")],
+    )
+    before = 1, MAR, FEB, 100.0, 2.0
+    assert_same_rows(
+        run(properties.parcel_sale_lineage, plan_notices=notices, sale_history=history, lot_sales=lots),
+        [("1/10", "1/20", *before, MAR, 80.0, 8.0, 0.8, 4.0), ("1/10", "2/20", *before, APR, 60.0, None, 0.6, None)],
+    )
+
+
+IN_THE_AREA = {"locality": "Velmoor", "post_code": 2771, "area": 600}
+
+
+def test_a_report_on_a_period_judges_its_sales_among_themselves(run):
+    # Among 44 equal prices, a different one lies the square root of 44 deviations from the mean.
+    first, last = date(2014, 7, 1), date(2023, 6, 30)
+    sales = table(
+        "contract_date purchase_price house_number street_name area",
+        *[(last, 4600, "1", "Mill Lane", 1600), *[(first, 100)] * 44],
+        *[(date(2014, 6, 30), 9999), (date(2023, 7, 1), 9999), (None, 9999), (first, 9999, None, None, 99)],
+    )
+    wanted = [(sale_id, first, 100.0, "None", 600.0, 600.0, None, None, False) for sale_id in range(2, 46)]
+    wanted.append((1, last, 4600.0, "None", 1600.0, 601.0, "1 Mill Lane, Velmoor", 200.0, True))
+    assert_same_rows(run(jobs.yearly_store_report, sale_history=[IN_THE_AREA | sale for sale in sales]), wanted)
+
+
+def test_the_newest_snapshots_outliers_are_counted_in_their_months(run):
+    # The two dear sales among 22 lie the square root of 10 deviations from the mean.
+    old, new = date(2023, 9, 4), date(2024, 3, 4)
+    rows = table(
+        "snapshot_date contract_date purchase_price",
+        *[(new, JAN, 100)] * 19,
+        *[(new, MAR, 100), (new, MAR, 900), (new, MAR, 900), (old, FEB, 5000)],
+    )
+    months = run(jobs.latest_snapshot_report, snapshot_rows=[IN_THE_AREA | row for row in rows])
+    assert_same_rows(
+        months.selectExpr("snapshot_date", "month(month_end)", "n_sales", "n_outliers", "median_price"),
+        [(new, 1, 19, 0, 100.0), (new, 2, 0, 0, None), (new, 3, 3, 2, 900.0)],
+    )
+
+
 def test_snapshots_are_compared_by_their_last_published_versions(run):
     old, new = date(2023, 9, 4), date(2024, 3, 4)
     rows = table(
