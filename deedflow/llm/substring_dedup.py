@@ -3,15 +3,13 @@ Language Models Better" (2022), with Rabin-Karp hashes in place of their suffix
 
 Every window of words is hashed and sent to the bucket of its hash, which passes all but the first occurrence on to the
 bucket of their document. There is a window per word, so they travel in packets of about twelve bytes a window and not
-as rows. A block of documents settles its own repeats first and sends each hash once, so a very common passage makes no
-bucket hot.
+as rows. With many buckets, both ways take several levels, which keeps the packets large. A block of documents and every
+stop on the way settle the repeats that they see and send each hash on once, so a very common passage makes no task hot.
 
 Windows count as equal if they agree in the bucket and in 80 more bits of hash. Buckets do not grow with the corpus,
 so the chance that a given window is removed by mistake stays near 2^-60 at any size.
 """
 
-import math
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -21,27 +19,30 @@ from pyspark.sql import functions as F
 
 from deedflow.llm.batches import map_blocks
 from deedflow.llm.documents import KEY, key_of, unused_name, with_findings, with_sparse_version
+from deedflow.llm.routing import Butterfly, at_receivers
 from deedflow.llm.words import RabinKarp, Words, lists_of, mix, run_starts, text_blocks
 from deedflow.sources.storage import scratch_table
 
 WINDOW_WORDS = 20
 BUCKET_TEXT_BYTES = 6 << 20
+FAN_OUT = 1024
 
 _BLOCK_BYTES = 2 << 20
-_MAX_TASKS = 100_000
 # Few windows are repeats, so a task merges several buckets of them, one after another, and writes one file.
 _MERGED_BUCKETS_PER_TASK = 16
-# A window that its own block knows to be a repeat is "settled", and carries no hash.
-_WINDOW = np.dtype(
-    [("hash", "i8"), ("check", "u2"), ("settled", "?"), ("id", "i8"), ("version", "i8"), ("start", "i4")]
-)
-_PACKET_SCHEMA = "bucket int, packet binary"
+# A window that is known to be a repeat is "settled", and carries no hash. "route" has the open digits of its bucket.
+_PLACE = [("id", "i8"), ("version", "i8"), ("start", "i4")]
+_WINDOW = np.dtype([("hash", "i8"), ("check", "u2"), ("route", "u4"), ("settled", "?"), *_PLACE])
+_PACKET_SCHEMA = "receiver int, packet binary"
 _INTERVAL_SCHEMA = "id bigint, version bigint, bounds array<int>"
 _CUT_SCHEMA = "text binary, n_words bigint, n_removed bigint, removed array<struct<start: int, stop: int>>"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = WINDOW_WORDS, bucket_text_bytes: int = BUCKET_TEXT_BYTES
+    docs: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    bucket_text_bytes: int = BUCKET_TEXT_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut from ``text`` each word inside a run of ``window_words`` words that also starts earlier in the corpus.
 
@@ -51,24 +52,26 @@ def remove_repeated_passages(
 
     A null, empty or shorter text is unchanged. Identical rows are one document, so neither empties the other; the
     package's rules cover null and shared ids, other columns and empty tables. One task compares the windows of
-    about ``bucket_text_bytes`` of text at a time.
+    about ``bucket_text_bytes`` of text at a time, and sends them to at most ``fan_out`` others.
     """
     name = unused_name(docs, "_version")
     versioned = with_sparse_version(docs, name)
     key = (key_of()[0], F.col(name).alias("version"))
     [(text_bytes,)] = docs.select(F.zeroifnull(F.sum(F.octet_length("text")))).collect()
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    buckets = max(math.ceil(text_bytes / bucket_text_bytes), cores)
-    mergers = max(buckets // _MERGED_BUCKETS_PER_TASK, cores)
-
-    def per_bucket(packets: DataFrame, tasks: int, work: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
-        dealt = packets.repartitionById(min(tasks, _MAX_TASKS), "bucket").groupBy("bucket")
-        return dealt.applyInArrow(lambda bucket: work(_unpacked(bucket)), schema)
-
-    texts = versioned.select(*key, "text")
-    by_hash = map_blocks(texts, partial(_hashed_windows, window_words, buckets), _PACKET_SCHEMA, _BLOCK_BYTES)
-    by_document = per_bucket(by_hash, buckets, lambda windows: _repeats(windows, buckets), _PACKET_SCHEMA)
-    intervals = per_bucket(by_document, mergers, lambda repeats: _merged(repeats, window_words), _INTERVAL_SCHEMA)
+    routes = Butterfly(max(text_bytes / bucket_text_bytes, cores), fan_out)
+    mergers = max(routes.buckets // _MERGED_BUCKETS_PER_TASK, cores)
+
+    def relayed(packets: DataFrame, tasks: int) -> DataFrame:
+        for level in range(2, routes.levels + 1):
+            packets = at_receivers(packets, tasks, partial(_relay, routes, level), _PACKET_SCHEMA)
+        return packets
+
+    # The sort gives a task that is run again the same blocks, whatever the order in which it meets its rows.
+    texts = versioned.select(*key, "text").sortWithinPartitions(*KEY)
+    by_hash = map_blocks(texts, partial(hashed_windows, window_words, routes), _PACKET_SCHEMA, _BLOCK_BYTES)
+    repeats = at_receivers(relayed(by_hash, routes.buckets), routes.buckets, partial(_repeats, routes), _PACKET_SCHEMA)
+    intervals = at_receivers(relayed(repeats, mergers), mergers, partial(_merged, window_words), _INTERVAL_SCHEMA)
     cut = F.arrow_udf(_cut_out, _CUT_SCHEMA)
 
     def results(found: Column) -> dict[str, Column]:
@@ -79,8 +82,8 @@ def remove_repeated_passages(
     return with_findings(versioned, key, scratch_table(intervals, "repeated-passages"), results).drop(name)
 
 
-def _hashed_windows(width: int, buckets: int, block: pa.RecordBatch) -> list[pa.RecordBatch]:
-    """Hash all windows of a block of documents, and give one packet per bucket."""
+def hashed_windows(width: int, routes: Butterfly, block: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Hash all windows of a block of documents, and give one packet for each receiver of the first level."""
     words = Words(block["text"])
     text, starts, stops = words.windows(width)
     second_hash = RabinKarp(words.hashes(seed=1)).of(starts, stops).view(np.uint64)
@@ -88,30 +91,29 @@ def _hashed_windows(width: int, buckets: int, block: pa.RecordBatch) -> list[pa.
     windows["hash"], windows["check"] = RabinKarp(words.hashes()).of(starts, stops), second_hash >> 48
     windows["id"], windows["version"] = (block[name].to_numpy()[text] for name in KEY)
     windows["start"] = starts - words.first[text]
-    bucket = (second_hash >> 16).astype(np.uint32) % buckets
+    windows["route"] = (second_hash >> 16).astype(np.uint32) % routes.buckets
 
     later = _later_occurrences(windows)
-    windows[later] = _settled(windows.take(later))
-    bucket[later] = _document_buckets(windows.take(later), buckets)
-    return _packets(windows, bucket).to_batches()
+    windows[later] = _settled(windows.take(later), routes)
+    return _packets(windows, routes, int(mix(windows["id"][:1] ^ windows["version"][:1]).sum()), 1).to_batches()
 
 
-def _settled(windows: np.ndarray) -> np.ndarray:
+def _settled(windows: np.ndarray, routes: Butterfly) -> np.ndarray:
+    """Mark windows as repeats, and turn them towards the buckets of their documents."""
     windows["settled"], windows["hash"], windows["check"] = True, 0, 0
+    windows["route"] = mix(windows["id"] ^ windows["version"]) % routes.buckets
     return windows
 
 
-def _document_buckets(windows: np.ndarray, buckets: int) -> np.ndarray:
-    return mix(windows["id"] ^ windows["version"]) % buckets
-
-
-def _packets(windows: np.ndarray, bucket: np.ndarray) -> pa.Table:
-    """One packet per bucket. It has all first bytes, then all second bytes and so on, which compresses well."""
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    cuts = run_starts(bucket[order])
+def _packets(windows: np.ndarray, routes: Butterfly, sender: int, level: int) -> pa.Table:
+    """One packet per receiver. It has all first bytes, then all second bytes and so on, which compresses well."""
+    receivers = routes.receivers(windows["route"], sender, level)
+    windows["route"] %= routes.unit(level)
+    order = np.argsort(receivers.astype(np.min_scalar_type(receivers.max(initial=0))), kind="stable")
+    cuts = run_starts(receivers[order])
     window_bytes = windows.take(order).view(np.uint8).reshape(-1, _WINDOW.itemsize)
     packets = pa.array([part.T.tobytes() for part in np.split(window_bytes, cuts)[1:]], pa.binary())
-    return pa.table({"bucket": bucket[order[cuts]].astype(np.int32), "packet": packets})
+    return pa.table({"receiver": receivers[order[cuts]], "packet": packets})
 
 
 def _unpacked(packets: pa.Table) -> np.ndarray:
@@ -127,20 +129,31 @@ def _later_occurrences(windows: np.ndarray) -> np.ndarray:
     counts = np.diff(run_starts(hashes[order]), append=len(order))
     shared = open_windows[order[np.repeat(counts > 1, counts)]]
 
-    shared = shared[np.lexsort([windows[field][shared] for field in ("start", "version", "id", "check", "hash")])]
+    content = "route", "check", "hash"
+    shared = shared[np.lexsort([windows[field][shared] for field in ("start", "version", "id", *content)])]
     ranked = windows.take(shared)
-    firsts = run_starts(ranked["hash"], ranked["check"])
+    firsts = run_starts(*(ranked[field] for field in content))
     return shared[ranked != ranked.take(np.repeat(firsts, np.diff(firsts, append=len(ranked))))]
 
 
-def _repeats(windows: np.ndarray, buckets: int) -> pa.Table:
-    """A bucket's repeated windows, in packets for the buckets of their documents."""
-    repeats = _settled(windows.take(np.append(np.flatnonzero(windows["settled"]), _later_occurrences(windows))))
-    return _packets(repeats, _document_buckets(repeats, buckets))
+def _relay(routes: Butterfly, level: int, packets: pa.Table) -> pa.Table:
+    """Settle the repeats that meet at a stop, and send all windows on."""
+    windows = _unpacked(packets)
+    later = _later_occurrences(windows)
+    windows[later] = _settled(windows.take(later), routes)
+    return _packets(windows, routes, packets["receiver"][0].as_py(), level)
+
+
+def _repeats(routes: Butterfly, packets: pa.Table) -> pa.Table:
+    """A bucket's repeated windows, on their way to the buckets of their documents."""
+    windows = _unpacked(packets)
+    repeats = windows.take(np.append(np.flatnonzero(windows["settled"]), _later_occurrences(windows)))
+    return _packets(_settled(repeats, routes), routes, packets["receiver"][0].as_py(), 1)
 
 
-def _merged(repeats: np.ndarray, width: int) -> pa.Table:
+def _merged(width: int, packets: pa.Table) -> pa.Table:
     """Per document, its repeated windows as maximal intervals: start, stop, start, stop and so on."""
+    repeats = _unpacked(packets)
     repeats = repeats.take(np.lexsort([repeats[field] for field in ("start", *KEY)]))
     firsts, starts = run_starts(*(repeats[field] for field in KEY)), repeats["start"]
     opens = np.diff(starts, prepend=0) > width

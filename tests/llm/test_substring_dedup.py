@@ -2,8 +2,12 @@
 
 from hashlib import sha256
 
+import pyarrow as pa
+import pytest
+
 from deedflow.llm.queries import repeated_passages
-from deedflow.llm.substring_dedup import remove_repeated_passages
+from deedflow.llm.routing import Butterfly
+from deedflow.llm.substring_dedup import FAN_OUT, hashed_windows, remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, by_id, documents_of, kept_words, prose, texts_in, words_of
 from tests.support import assert_same_rows, lost_once
 
@@ -18,10 +22,11 @@ def test_query_equals_brute_force(spark, medium_dir):
     assert_same_rows(repeated_passages(spark, medium_dir), wanted)
 
 
-def test_dense_repeats_in_many_buckets_with_lost_tasks(spark, split_everything):
+@pytest.mark.parametrize("fan_out", [5, FAN_OUT])
+def test_dense_repeats_in_many_buckets_with_lost_tasks(spark, split_everything, fan_out):
     dense = [prose(seed, 40, vocabulary=7) for seed in range(60)]
     texts = [*ODD_TEXTS, *dense, *[prose("hot", 30)] * 40, prose("long", 400_000, vocabulary=30), "ha " * 50]
-    cut = by_id(remove_repeated_passages(lost_once(documents_of(spark, texts)), 4, bucket_text_bytes=20_000))
+    cut = by_id(remove_repeated_passages(lost_once(documents_of(spark, texts)), 4, 20_000, fan_out))
     assert {doc_id: words_of(row.text) for doc_id, row in cut.items()} == kept_words(dict(enumerate(texts)), 4)
     assert [cut[number].text for number in range(len(ODD_TEXTS))] == list(ODD_TEXTS)
     for row in cut.values():
@@ -29,6 +34,12 @@ def test_dense_repeats_in_many_buckets_with_lost_tasks(spark, split_everything):
         assert edges == sorted(set(edges)) and row.n_removed == sum(edges[1::2]) - sum(edges[::2])
 
 
+def test_a_block_makes_few_packets_however_many_buckets_there_are():
+    block = pa.record_batch({"id": [1], "version": [0], "text": [prose("block", 300_000)]})
+    [packets] = hashed_windows(20, Butterfly(16_000_000, FAN_OUT), block)
+    assert 100 < len(packets) <= FAN_OUT
+
+
 def test_layout_is_kept_and_ids_decide_who_is_first(spark):
     rows = [(None, "a b c"), (-5, "a b c"), (-5, "a b c"), (7, "x\ny  a b\tc z\n"), (7, "p q r s")]
     cut = remove_repeated_passages(documents_of(spark, rows), 3).select("doc_id", "text", "n_removed")
