@@ -220,9 +220,20 @@ def _by_document(occurrences: DataFrame, window_items: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.expr("sum(stop - start) AS n_hit"), F.expr("sort_array(collect_list(struct(start, stop))) AS hits"))
     )
-    items = (
-        lookup_join(occurrences, window_items, ["window"], "inner", spread_by=["id", "start"])
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
-    return hits.join(items, list(KEY))
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    return hits.join(document_items(occurrences, window_items).groupBy(*KEY).agg(item_ids), list(KEY))
+
+
+def document_items(occurrences: DataFrame, window_items: DataFrame) -> DataFrame:
+    """Each document with the ``item_id`` of every item that has one of its windows.
+
+    Windows that the same items have, such as those of a shared preamble, form one class. A document meets the items of
+    a class once, however many of its windows it holds and however often. A class is named by 128 bits of hash.
+    """
+    owners = window_items.distinct()
+    name = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item_id")).alias(f"half_{seed}") for seed in (0, 1)))
+    classes = scratch_table(owners.groupBy("window").agg(name.alias("class")), "window-classes")
+    examples = classes.groupBy("class").agg(F.min("window").alias("window"))
+    class_items = scratch_table(lookup_join(owners, examples, ["window"], "inner", spread_by=["item_id"]), "items")
+    met = lookup_join(occurrences, classes, ["window"], "inner", spread_by=["id", "start"]).select(*KEY, "class")
+    return lookup_join(met.distinct(), class_items, ["class"], "inner", spread_by=KEY).select(*KEY, "item_id")

@@ -2,7 +2,7 @@
 
 from hashlib import sha256
 
-from deedflow.llm.decontamination import find_contamination
+from deedflow.llm.decontamination import document_items, find_contamination
 from deedflow.llm.queries import benchmark_overlap
 from tests.llm.support import ODD_TEXTS, benchmark_hits, by_id, documents_of, prose, texts_in
 from tests.support import assert_same_rows, lost_once
@@ -37,6 +37,12 @@ def test_short_repeated_and_odd_items_with_lost_tasks(spark, split_everything):
         assert {word for start, stop in row.hits for word in range(start, stop)} == hit
 
 
+def test_a_preamble_that_many_items_share_is_joined_once_per_document(spark):
+    windows = spark.range(2_000).selectExpr("id AS item_id", "explode(array_append(sequence(1, 15), -id)) AS window")
+    occurrences = spark.range(3_000).selectExpr("id DIV 15 AS id", "0 AS version", "id % 15 + 1 AS window", "0 start")
+    assert document_items(occurrences, windows).count() == 200 * 2_000
+
+
 def test_lower_containment_tolerates_a_changed_word(spark):
     texts = ["so a b c d X f g h i j", "a b X d e f g X i j", "a b c d e f g h i"]
     benchmark = benchmark_of(spark, [(1, "a b c d e f g h i j")])
