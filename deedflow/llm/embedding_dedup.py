@@ -5,15 +5,19 @@ cut into slabs along the first axis and into tiles along the second, and only ti
 task adds up the products of two tiles a few coordinates at a time. What the remaining coordinates can add is at most
 the product of their norms, so a vector is dropped as soon as it can reach the threshold with no other.
 
-A task returns a count and one link per vector, never its pairs, and equal vectors are compared only once.
+Each tile is written once, as a file in scratch space. Only the names of tiles are dealt out, and a task reads the files
+one after another, so no vector is shuffled again however many tiles it meets. A task returns a count and one link per
+vector, never its pairs, and equal vectors are compared only once.
 """
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +26,15 @@ from deedflow.llm.documents import KEY, group_columns, key_of, with_findings, wi
 from deedflow.scaling.components import least_connected
 from deedflow.scaling.joins import lookup_join, with_key_figures
 from deedflow.scaling.totals import running_totals
-from deedflow.sources.storage import scratch_result, scratch_table
+from deedflow.sources.raw_files import open_file, write_new_file
+from deedflow.sources.storage import measured_table, qualified, scratch_path, scratch_result, scratch_table
 
 MIN_COSINE = 0.95
 TILE_ROWS = 8192
 
 _STEPS = 4
 _PATCH_ROWS = 512
+_MEETINGS_PER_TASK, _MAX_TASKS = 64, 100_000
 # Bounds are computed in single precision and given this much room. The decision is made in double precision.
 _SLACK = 1e-3
 _USABLE = "forall(embedding, part -> abs(part) < double('inf')) AND exists(embedding, part -> part <> 0)"
@@ -38,7 +44,7 @@ def find_similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, til
     """Link all vectors whose cosine, in double precision, is ``min_cosine`` or more. No link is missed.
 
     Adds ``n_links`` (other vectors linked directly), ``component_id`` (the least ``vec_id`` that links lead to) and
-    ``kept`` (it is that one). A task holds two tiles of ``tile_rows`` vectors.
+    ``kept`` (it is that one). A task holds two tiles of ``tile_rows`` vectors, which it reads with ``pyarrow.fs``.
 
     An ``embedding`` that is null, empty or zero, or has a null or non-finite part, is linked with nothing, and vectors
     of different lengths are not linked. Equal vectors always are; identical rows are one vector. The package's rules
@@ -112,42 +118,69 @@ def _tiles(nodes: DataFrame, axes: Broadcast, reach: float, tile_rows: int) -> D
     return ranked.withColumn("tile", F.expr(f"xxhash64(length, slab, (rank - 1) DIV {tile_rows})"))
 
 
-def _meetings(tiled: DataFrame, reach: float) -> DataFrame:
-    """For each ``tile``, the pairs ``(one, two)`` that it is in: tiles of adjacent slabs with boxes within reach."""
-    box = F.expr("struct(min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1)")
-    boxes = scratch_table(tiled.groupBy("length", "slab", "tile").agg(box.alias("box")), "boxes")
-    ones = boxes.toDF("length", "own_slab", "one", "box")
+def _stored_tiles(tiled: DataFrame) -> DataFrame:
+    """Write each tile to a file, and give its ``length``, ``slab``, ``location`` and two corners as its ``box``."""
+    folder = qualified(tiled.sparkSession, scratch_path(tiled.sparkSession, "tiles"))
+
+    def store(tile: pa.Table) -> pa.Table:
+        vectors, content = tile.select(["node", "copies", "embedding"]).combine_chunks(), pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, vectors.schema) as writer:
+            writer.write(vectors)
+        box = [extreme(tile[axis]).as_py() for extreme in (pc.min, pc.max) for axis in "xy"]
+        place = {name: tile[name][0].as_py() for name in ("length", "slab")}
+        return pa.Table.from_pylist([place | {"location": write_new_file(folder, [content.getvalue()]), "box": box}])
+
+    schema = "length bigint, slab bigint, location string, box array<double>"
+    return scratch_table(tiled.groupBy("tile").applyInArrow(store, schema), "boxes")
+
+
+def _meetings(tiles: DataFrame, reach: float) -> DataFrame:
+    """The locations ``(one, two)`` of the tiles of equal or adjacent slabs whose boxes are within reach."""
+    ones = tiles.toDF("length", "own_slab", "one", "box")
     ones = ones.withColumn("slab", F.expr("explode(array(own_slab, own_slab + 1))"))
-    twos = boxes.toDF("length", "slab", "two", "other")
-    gaps = (f"greatest(box.{axis}0 - other.{axis}1, other.{axis}0 - box.{axis}1, 0)" for axis in "xy")
+    twos = tiles.toDF("length", "slab", "two", "other")
+    gaps = (f"greatest(box[{axis}] - other[{axis + 2}], other[{axis}] - box[{axis + 2}], 0)" for axis in (0, 1))
     return (
         lookup_join(ones, twos, ["length", "slab"], "inner", spread_by=["one"])
         .where(f"(own_slab < slab OR one <= two) AND hypot({', '.join(gaps)}) <= {reach!r}D")
-        .selectExpr("explode(array_distinct(array(one, two))) AS tile", "one", "two")
+        .select("one", "two")
     )
 
 
+def _read_tile(location: str) -> pa.Table:
+    with open_file({"location": location}) as file:
+        return pa.ipc.open_stream(file).read_all()
+
+
 def _compare_all(nodes: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
     """Per pair of tiles and ``node`` with links there: their number, and the ``other`` node that heads its group."""
-    axes = nodes.sparkSession.sparkContext.broadcast(_principal_axes(nodes))
-    reach = math.sqrt(2 * (1 - min_cosine) + _SLACK)
-    tiled = scratch_table(_tiles(nodes, axes, reach, tile_rows), "tiles")
-    meetings = scratch_table(_meetings(tiled, reach), "meetings")
-
-    def compare(pair: pa.Table) -> pa.Table:
-        matrix, copies = _scaled(pair["embedding"].combine_chunks()), pair["copies"].to_numpy()
-        sides = (np.flatnonzero(pair["tile"].to_numpy() == pair[side].to_numpy()) for side in ("one", "two"))
-        links, roots = np.zeros(len(pair), np.int64), np.arange(len(pair))
-        for left, right in _linked_rows(matrix, axes.value, *sides, min_cosine):
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            roots = least_connected(len(pair), roots[left], roots[right])[roots]
-        linked = np.flatnonzero(links)
-        ends = {"node": pair["node"].take(linked), "other": pair["node"].take(roots[linked])}
-        return pa.table({**ends, "links": links[linked]})
-
-    visits = lookup_join(tiled.select(*nodes.columns, "tile"), meetings, ["tile"], "inner", spread_by=["node"])
-    return visits.groupBy("one", "two").applyInArrow(compare, "node bigint, other bigint, links bigint")
+    context = nodes.sparkSession.sparkContext
+    axes, reach = context.broadcast(_principal_axes(nodes)), math.sqrt(2 * (1 - min_cosine) + _SLACK)
+    tiles = _stored_tiles(_tiles(nodes, axes, reach, tile_rows))
+    meetings, seen = measured_table(_meetings(tiles, reach), "meetings", count=F.count("*"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = lru_cache(2)(_read_tile)
+        for batch in batches:
+            for one, two in zip(*batch.to_pydict().values()):
+                yield _compare_tiles(read(one), read(two), axes.value, min_cosine)
+
+    tasks = min(max(seen["count"] // _MEETINGS_PER_TASK, context.defaultParallelism), _MAX_TASKS)
+    dealt = meetings.repartitionByRange(tasks, "one", "two").sortWithinPartitions("one")
+    return dealt.mapInArrow(compare, "node bigint, other bigint, links bigint")
+
+
+def _compare_tiles(one: pa.Table, two: pa.Table, axes: np.ndarray, min_cosine: float) -> pa.RecordBatch:
+    pair = one if one is two else pa.concat_tables([one, two])
+    nodes, copies = pair["node"].to_numpy(), pair["copies"].to_numpy()
+    links, roots = np.zeros(len(pair), np.int64), np.arange(len(pair))
+    sides = roots[: len(one)], roots[-len(two) :]
+    for left, right in _linked_rows(_scaled(pair["embedding"].combine_chunks()), axes, *sides, min_cosine):
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        roots = least_connected(len(pair), roots[left], roots[right])[roots]
+    linked = np.flatnonzero(links)
+    return pa.record_batch({"node": nodes[linked], "other": nodes[roots[linked]], "links": links[linked]})
 
 
 def _linked_rows(
