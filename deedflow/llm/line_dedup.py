@@ -1,32 +1,35 @@
 """Dropping lines that many documents fill in from one template, such as bylines, notices and page counters.
 
 Lines are parsed like log messages, with the fixed-depth tree of He et al., "Drain" (2017): tokens with digits are
-masked, and a line's token count and leading tokens lead it to a leaf. Drain then merges a leaf's lines one by one,
-which depends on their order and cannot be shared between tasks. Here the leaf counts how many lines have each value in
-each field, and a field is variable in a line whose other fields are far better supported.
+masked, and a line's token count and leading tokens lead it to a leaf. A token may also take the wildcard branch, and of
+the leaves that a line can so reach, it belongs to the one that most lines can. Drain then merges a leaf's lines one by
+one, which depends on their order and cannot be shared between tasks. Here the leaf counts how many lines have each
+value in each field, and a field is variable in a line whose other fields are far better supported.
 """
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.general import let
 from deedflow.llm.batches import map_blocks
 from deedflow.llm.documents import KEY, key_of, with_findings
-from deedflow.llm.words import RabinKarp, Words, lists_of, mix, offsets_of, spread
+from deedflow.llm.sieve import sparse_join
+from deedflow.llm.words import RabinKarp, Words, lists_of, mix, offsets_of
 from deedflow.scaling.joins import lookup_join
 from deedflow.sources.storage import scratch_result, scratch_table
 
 MIN_DOCUMENTS = 10
 LEADING_TOKENS = 2
+DEPTH = 5
 MIN_SIMILARITY = 0.6
 
-# With fewer tokens of plain text than this, a line's numbers are its content and are not masked.
-_MIN_PLAIN_TOKENS = 2
-_LINE_SCHEMA = "id bigint, version bigint, line_no int, leaf bigint, shape bigint, fields array<int>"
+_LINE_SCHEMA = "id bigint, version bigint, line_no int, shape bigint, width int, lead array<int>, fields array<int>"
 
 
 def drop_template_lines(
@@ -34,35 +37,41 @@ def drop_template_lines(
     min_documents: int = MIN_DOCUMENTS,
     keep_first: bool = True,
     leading_tokens: int = LEADING_TOKENS,
+    depth: int = DEPTH,
     min_similarity: float = MIN_SIMILARITY,
+    count_copies_once: bool = False,
     dropped_column: str = "dropped_lines",
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template is in ``min_documents`` or more; ``dropped_column`` lists them.
 
     With ``keep_first``, the document with the least id keeps its lines of each template, so that a much copied text
-    survives once. Lines end at ``\\n`` and are numbered from 0; tokens are separated by ASCII white space. Each token
-    after the ``leading_tokens`` is a field. A template fixes at least ``min_similarity`` of a line's tokens, however
-    many they are.
+    survives once. Lines end at ``\\n`` and are numbered from 0; tokens are separated by ASCII white space. A template
+    fixes at least ``min_similarity`` of a line's tokens, however many they are. Among those are the ``leading_tokens``,
+    or else one more than that many of the first ``depth``. A line of nothing but numbers is compared as it stands.
+
+    With ``count_copies_once``, a document does not count if it and an earlier one mostly consist of the same lines.
+    Near copies then keep their common text, so that a later step can still tell that they are copies.
 
     Blank lines always stay, so null and empty texts are unchanged. Identical rows count as one document, and repeats
-    within a document count once. The package's rules cover null and shared ids, other columns and empty tables.
+    within a document count once. Of equally full leaves, a line takes the one whose fixed tokens come first. The
+    package's rules cover null and shared ids, other columns and empty tables.
     """
 
     def parse(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield _parsed_lines(block, leading_tokens)
+        yield _parsed_lines(block, depth)
 
     def dropped() -> DataFrame:
         lines = scratch_table(map_blocks(docs.select(*key_of(), "text"), parse, _LINE_SCHEMA), "lines")
-        leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-        crowded = lookup_join(lines, scratch_table(leaves, "leaves"), ["leaf"], "left_semi", spread_by=KEY)
-        crowded = scratch_table(crowded, "crowded")
-        templates = scratch_table(_templates(crowded, min_documents, leading_tokens, min_similarity), "templates")
-        lines = lookup_join(crowded.select(*KEY, "line_no", "shape"), templates, ["shape"], "inner", spread_by=KEY)
-        recurring = scratch_table(_recurring(lines, min_documents), "recurring")
-        lines = lookup_join(lines, recurring, ["template"], "inner", spread_by=KEY)
+        leaves = scratch_table(_leaves(lines, tree_paths(leading_tokens, depth), min_documents), "leaves")
+        placed = sparse_join(lines.select("id", "shape", "fields"), leaves, ["shape"], spread_by=["id"])
+        templates = scratch_table(_templates(placed, min_documents, min_similarity), "templates")
+        uses = lookup_join(lines.drop("lead", "fields"), templates, ["shape"], "inner", spread_by=KEY)
+        uses = _recurring(scratch_table(uses, "uses"), min_documents)
+        if count_copies_once:
+            uses = _recurring(uses.drop("first"), min_documents, _copies(uses, lines))
         if keep_first:
-            lines = lines.where(F.struct(*KEY) != F.col("first"))
-        return lines.groupBy(*KEY).agg(F.sort_array(F.collect_list("line_no")).alias("lines"))
+            uses = uses.where(F.struct(*KEY) != F.col("first"))
+        return uses.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
 
     def results(found: Column) -> dict[str, Column]:
         def without_dropped(lines: Column) -> Column:
@@ -77,8 +86,17 @@ def drop_template_lines(
     return with_findings(docs, key_of(), scratch_result(docs.sparkSession, "template-lines", dropped), results)
 
 
-def _parsed_lines(block: pa.RecordBatch, leading_tokens: int) -> pa.RecordBatch:
-    """One row per line with tokens: hashes of its ``leaf``, of its whole masked ``shape`` and of its ``fields``."""
+def tree_paths(leading_tokens: int, depth: int) -> list[tuple[int, ...]]:
+    """For each way down the tree, the places of the tokens that it follows. The others take the wildcard branch.
+
+    A way with wildcards follows one token more, since with so many to choose from, prose would fill a leaf by chance.
+    """
+    plain, detours = tuple(range(leading_tokens)), combinations(range(depth), leading_tokens + 1)
+    return [plain, *(places for places in detours if places[:-1] != plain)]
+
+
+def _parsed_lines(block: pa.RecordBatch, depth: int) -> pa.RecordBatch:
+    """One row per line with tokens: a hash of its whole masked ``shape``, and those of its tokens as ``fields``."""
     words = Words(block["text"])
     data = np.frombuffer(words.data, np.uint8)
     breaks = np.flatnonzero(data == ord("\n"))
@@ -90,25 +108,30 @@ def _parsed_lines(block: pa.RecordBatch, leading_tokens: int) -> pa.RecordBatch:
     tokens, plain = words.hashes(), np.ones(len(words.starts), bool)
     plain[np.searchsorted(words.ends, np.flatnonzero((data >= ord("0")) & (data <= ord("9"))), "right")] = False
     plain_before = offsets_of(plain)
-    tokens[~plain & np.repeat(plain_before[stops] - plain_before[starts] >= _MIN_PLAIN_TOKENS, stops - starts)] = 1
-    rolling = RabinKarp(tokens)
-
-    lead_stops = np.minimum(starts + leading_tokens, stops)
-    counts = stops - lead_stops
-    owner, field = spread(counts)
-    token_count = mix(stops - starts).view(np.int64)
+    tokens[~plain & np.repeat(plain_before[stops] > plain_before[starts], stops - starts)] = 1
+    fields = lists_of(tokens.astype(np.int32), stops - starts)
     return pa.record_batch(
         {name: block[name].take(text) for name in KEY}
         | {
             "line_no": (line - np.searchsorted(breaks, words.text_starts)[text]).astype(np.int32),
-            "leaf": rolling.of(starts, lead_stops) ^ token_count,
-            "shape": rolling.of(starts, stops) ^ token_count,
-            "fields": lists_of(tokens[lead_stops[owner] + field].astype(np.int32), counts),
+            "shape": RabinKarp(tokens).of(starts, stops) ^ mix(stops - starts).view(np.int64),
+            "width": (stops - starts).astype(np.int32),
+            "lead": pc.list_slice(fields, 0, depth),
+            "fields": fields,
         }
     )
 
 
-def _templates(lines: DataFrame, min_documents: int, leading_tokens: int, min_similarity: float) -> DataFrame:
+def _leaves(lines: DataFrame, paths: list[tuple[int, ...]], min_lines: int) -> DataFrame:
+    """The ``leaf`` of each ``shape`` that can reach one with ``min_lines`` or more."""
+    ends = (F.xxhash64(F.lit(way), "width", *(F.get("lead", at) for at in path)) for way, path in enumerate(paths))
+    reached = lines.select("id", "shape", F.posexplode(F.array(*ends)).alias("way", "leaf"))
+    full = scratch_table(reached.groupBy("leaf").count().where(F.col("count") >= min_lines), "full-leaves")
+    fullest = F.max_by("leaf", F.col("count") * len(paths) - F.col("way"))
+    return sparse_join(reached, full, ["leaf"], spread_by=["id"]).groupBy("shape").agg(fullest.alias("leaf"))
+
+
+def _templates(lines: DataFrame, min_documents: int, min_similarity: float) -> DataFrame:
     """The ``template`` of each ``shape`` that may recur: its leaf and its constant fields.
 
     The best supported fields that make up ``min_similarity`` are constant, and so is any other with over half the
@@ -117,14 +140,14 @@ def _templates(lines: DataFrame, min_documents: int, leading_tokens: int, min_si
     """
     shapes = scratch_table(lines.groupBy("leaf", "shape", "fields").count(), "shapes")
     fields = shapes.withColumn("width", F.size("fields")).select(
-        "leaf", "shape", "count", "width", F.posexplode_outer("fields").alias("place", "value")
+        "leaf", "shape", "count", "width", F.posexplode("fields").alias("place", "value")
     )
     field = ["leaf", "place", "value"]
     supports = fields.groupBy(*field).agg(F.sum("count").alias("support"))
     supports = scratch_table(supports.where(F.col("support") * 2 > min_documents), "supports")
-    supported = lookup_join(fields, supports, field, "inner", spread_by=["shape"], match_nulls=True)
+    supported = lookup_join(fields, supports, field, "inner", spread_by=["shape"])
     best_first = F.sort_array(F.collect_list(F.struct("support", "place", "value")), asc=False)
-    needed = F.ceil(F.round((F.col("width") + leading_tokens) * min_similarity, 9)) - leading_tokens
+    needed = F.ceil(F.round(F.col("width") * min_similarity, 9))
     floor = F.get("fields", F.greatest(needed, F.lit(1)).cast("int") - 1)["support"]
     constants = F.filter("fields", lambda entry: entry["support"] * 2 > F.col("floor"))
     return (
@@ -136,8 +159,24 @@ def _templates(lines: DataFrame, min_documents: int, leading_tokens: int, min_si
     )
 
 
-def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
-    """The templates that enough documents use, each with the ``first`` of those."""
-    users = lines.select("template", *KEY).distinct()
-    counted = users.groupBy("template").agg(F.count("*").alias("documents"), F.min(F.struct(*KEY)).alias("first"))
-    return counted.where(F.col("documents") >= min_documents).drop("documents")
+def _recurring(uses: DataFrame, min_documents: int, copies: DataFrame | None = None) -> DataFrame:
+    """The uses of the templates that enough documents have, not counting ``copies``, with the ``first`` document."""
+    users = uses if copies is None else lookup_join(uses, copies, KEY, "left_anti", spread_by=["line_no"])
+    documents = users.select("template", *KEY).distinct().groupBy("template")
+    counted = documents.agg(F.count("*").alias("documents"), F.min(F.struct(*KEY)).alias("first"))
+    recurring = scratch_table(counted.where(F.col("documents") >= min_documents).drop("documents"), "recurring")
+    return lookup_join(uses, recurring, ["template"], "inner", spread_by=KEY)
+
+
+def _copies(uses: DataFrame, lines: DataFrame) -> DataFrame:
+    """The documents whose lines from one ``first`` document make up over half the tokens of both."""
+
+    def tokens(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.select(*keys, "line_no", "width").distinct().groupBy(*keys).agg(F.sum("width").alias("tokens"))
+
+    sizes = scratch_table(tokens(lines, *KEY).select(F.struct(*KEY).alias("document"), "tokens"), "sizes")
+    shared = tokens(uses, *KEY, "first").withColumn("own", F.struct(*KEY)).where("own <> first")
+    for side in ("own", "first"):
+        sized = lookup_join(shared, sizes.toDF(side, "size"), [side], "inner", spread_by=KEY)
+        shared = sized.where("2 * tokens > size").drop("size")
+    return scratch_table(shared.select(*KEY), "copies")

@@ -1,13 +1,74 @@
 """Lines of recurring templates go, and prose stays."""
 
-from collections import Counter
+import math
+import re
+from collections import Counter, defaultdict
 
-from deedflow.llm.line_dedup import MIN_DOCUMENTS, drop_template_lines
+from deedflow.llm.line_dedup import DEPTH, LEADING_TOKENS, MIN_DOCUMENTS, drop_template_lines, tree_paths
 from deedflow.llm.queries import template_lines
-from tests.llm.support import ODD_TEXTS, by_id, documents_of, prose, texts_in
+from tests.llm.support import ODD_TEXTS, by_id, documents_of, prose, texts_in, words_of
 from tests.support import assert_same_rows, lost_once
 
 
+def template_tree(texts):
+    """The lines that go, as id and line number, by a tree of dictionaries that holds the tokens themselves."""
+
+    def masked(tokens):
+        plain = tuple(None if re.search("[0-9]", token) else token for token in tokens)
+        return plain if any(plain) else tuple(tokens)
+
+    def leaves(tokens):
+        paths = tree_paths(LEADING_TOKENS, DEPTH)
+        return [(len(tokens), path, *(tokens[at : at + 1] for at in path)) for path in paths]
+
+    numbered = ((doc_id, *line) for doc_id, text in texts.items() for line in enumerate(text.split("\n")))
+    lines = {(doc_id, number): masked(words_of(line)) for doc_id, number, line in numbered if words_of(line)}
+    reached = Counter(leaf for tokens in lines.values() for leaf in leaves(tokens))
+    home = {line: max(leaves(tokens), key=reached.get) for line, tokens in lines.items()}
+    support = Counter((home[line], field) for line, tokens in lines.items() for field in enumerate(tokens))
+    uses = defaultdict(list)
+    for line, tokens in lines.items():
+        supports = {field: support[home[line], field] for field in enumerate(tokens)}
+        floor = sorted(supports.values())[-math.ceil(len(tokens) * 3 / 5)]
+        uses[home[line], *(field for field in supports if 2 * supports[field] > floor)].append(line)
+    recurring = (found for found in uses.values() if len({doc_id for doc_id, _ in found}) >= MIN_DOCUMENTS)
+    return {line for found in recurring for line in found if line[0] != min(found)[0]}
+
+
+def test_query_equals_a_plain_template_tree(spark, medium_dir):
+    texts, wanted = texts_in(spark, medium_dir), []
+    dropped = template_tree(texts)
+    for doc_id, text in texts.items():
+        kept = [line for number, line in enumerate(text.split("\n")) if (doc_id, number) not in dropped]
+        wanted.append((doc_id, text.count("\n") + 1 - len(kept), "\n".join(kept)))
+    assert_same_rows(template_lines(spark, medium_dir), wanted)
+
+
+def test_dense_short_lines_equal_a_plain_template_tree(spark):
+    texts = {at: "\n".join(prose(f"{at} {size}", size, vocabulary=4) for size in range(1, 9)) for at in range(300)}
+    rows = drop_template_lines(documents_of(spark, list(texts.items()))).collect()
+    assert {(row.doc_id, number) for row in rows for number in row.dropped_lines} == template_tree(texts) != set()
+
+
+def test_leading_names_and_short_counters_are_variable(spark):
+    def lines(number):
+        first, last = prose(number, 2, vocabulary=10**6).split()
+        bylines = f"By {first} for the Daily Planet news desk", f"{first} {last} wrote this for the Daily Planet"
+        return prose(number, 12), *bylines, f"Page {number}", f"{number} comments"
+
+    cleaned = by_id(drop_template_lines(documents_of(spark, ["\n".join(lines(number)) for number in range(40)])))
+    assert [cleaned[number].dropped_lines for number in range(40)] == [[]] + [[1, 2, 3, 4]] * 39
+
+
+def test_near_copies_can_count_once_and_still_lose_what_other_texts_have(spark):
+    body = [prose(f"body {number}", 20) for number in range(8)]
+    copies = ["\n".join([*body[: at % 8], f"{body[at % 8]} w{'x' * at}", *body[at % 8 + 1 :]]) for at in range(15)]
+    texts = [*(prose(number, 30) for number in range(MIN_DOCUMENTS)), *copies]
+    docs = documents_of(spark, [f"{text}\nShare this page" for text in texts])
+    cleaned = by_id(drop_template_lines(docs, keep_first=False, count_copies_once=True))
+    assert [cleaned[number].text for number in range(len(texts))] == texts
+
+
 def test_query_drops_every_much_repeated_line_and_little_else(spark, medium_dir):
     texts = texts_in(spark, medium_dir)
     cleaned = by_id(template_lines(spark, medium_dir))
