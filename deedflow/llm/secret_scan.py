@@ -7,6 +7,7 @@ reported if some window of it is about as unpredictable as a random string of it
 import math
 import string
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +18,15 @@ from deedflow.functions.general import let
 PATTERN_KINDS = ("assign", "access", "hex")
 ENTROPY_KIND = "entropy"
 WINDOW_CHARS = 20
+MIN_TOKEN_CHARS = 16
 
 _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 _MIN_ASSIGNED_CHARS = 8
 _ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 _HEX_DIGEST = r"[0-9a-f]{32,}"
 _ALPHABET = string.ascii_letters + string.digits + "+/_-"
+# What stands before each slash of a URL, from its host on.
+_URL_STEP = r"((?:\G(?!^)|:/|\.[a-z]{2,6}+(?=/))[^/\s?#\"'<>]*+)/"
 _SPAN_FIELDS = ("kind", "start", "end", "bits")
 
 
@@ -42,16 +46,17 @@ CHARACTER_CLASSES = (
     CharacterClass("0-9A-Za-z+/_-", 3.75),
 )
 
-_NAME_PART = r"[A-Z]{0,5}[a-z]{2,}+|[A-Z][a-z](?=[A-Z][a-z]{2})|v(?=[0-9])|[+/_-]"
+_NAME_PART = r"[A-Z]{0,5}[a-z]{2,}+|[A-Z][a-z](?=[A-Z][a-z]{2})|(?<!\p{Alnum})[A-Z]++(?![a-z])|v(?=[0-9])|[+/_-]"
 
-# Candidates that look random but are no secrets.
+# Tokens and stretches of tokens that look random but are no secrets.
 ALLOW_LIST = (
     r"^[0-9+/_-]+$",  # numbers and dates
     r"^(?:[A-Z]?[a-z+/_-]+|[A-Z+/_-]+)$",  # words, constants and paths in one case
     rf"^(?:{_NAME_PART}|[0-9]++(?![A-Za-z]))++$",  # identifiers made of words, with numbers at the end of a part
+    r"(?<!\p{Alnum})(?:[a-z]{2,}+[_-]){3,}+",  # the words of a slug
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",  # UUIDs
-    r"^sha(?:1|256|384|512)-",  # integrity checksums
-    r"(?i)example|placeholder|changeme|redacted|abcdefgh|01234567",  # stand-ins and alphabets
+    r"^sha(?:1|256|384|512)-.*",  # integrity checksums
+    r"(?i)(?<!\p{Alnum})\p{Alnum}*?(?:example|placeholder|changeme|redacted|abcdefgh|01234567)\p{Alnum}*+",  # stand-ins
 )
 
 
@@ -60,13 +65,18 @@ def find_secrets(
     window_chars: int = WINDOW_CHARS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    min_token_chars: int = MIN_TOKEN_CHARS,
 ) -> DataFrame:
     """Add ``secrets``, the spans of ``text`` that hold one, as ``(kind, start, end, bits)`` in code points from 0.
 
     The kinds are ``assign`` (a name such as ``password`` with its value of eight or more characters), ``access`` (a
     cloud access key), ``hex`` (32 or more hex digits) and ``entropy``. For the last, ``bits`` is the greatest Shannon
-    entropy of any ``window_chars`` characters in a row; a Java pattern of ``allow_list`` that occurs in the token
-    suppresses it. Spans of different kinds may overlap. They are ordered by start, and ties by kind as listed.
+    entropy of any ``window_chars`` characters in a row. Spans of different kinds may overlap. They are ordered by
+    start, and ties by kind as listed.
+
+    A token has ``min_token_chars`` or more; one that is shorter than the window is measured whole, against a threshold
+    that is lower in proportion. The segments of a URL are tokens of their own. What a Java pattern of ``allow_list``
+    matches in a token is cut out, and each stretch that is left is judged like a token.
 
     Each row is scanned on its own, whatever its id and other columns, and texts of any length are read whole. A null or
     empty text has no spans, and an empty table gives an empty result.
@@ -80,7 +90,7 @@ def find_secrets(
         "assign": F.filter(_matches(text, _ASSIGNMENT), long_enough),
         "access": _matches(text, _ACCESS_KEY),
         "hex": _matches(text, _HEX_DIGEST),
-        ENTROPY_KIND: _random_looking(text, window_chars, classes, allow_list),
+        ENTROPY_KIND: _random_looking(_candidates(text, min_token_chars, allow_list), window_chars, classes),
     }
     ordered = F.sort_array(F.concat(*(_ranked(found[kind], kind, rank) for rank, kind in enumerate(found))))
     spans = F.transform(ordered, lambda span: _record(**{name: span[name] for name in _SPAN_FIELDS}))
@@ -91,51 +101,75 @@ def peak_entropy(token: Column, window_chars: int) -> Column:
     """The greatest Shannon entropy, in bits per character, of any ``window_chars`` adjacent characters of a token.
 
     The entropy of a window is ``log2(w) - sum(c * log2(c)) / w`` over its character counts ``c``. As the window slides,
-    one count rises and one falls, so the sum is updated and never counted afresh. A shorter token gives null.
+    one count rises and one falls, so the sum is updated and never counted afresh. The counts are bit fields in a few
+    numbers. A shorter token is one window.
     """
-
-    def cost(count: Column) -> Column:
-        return count * F.log2(F.greatest(count, F.lit(1)))
-
-    def slide(symbols: Column, state: Column, position: Column) -> Column:
-        # While the first window fills, the spare symbol 0 leaves it.
-        entering, leaving = F.get(symbols, position), F.zeroifnull(F.get(symbols, position - window_chars))
-        rising, falling = F.get(state["counts"], entering), F.get(state["counts"], leaving)
-        change = cost(rising + 1) - cost(rising) + cost(falling - 1) - cost(falling)
-        counts = F.transform(
-            state["counts"], lambda count, at: count + (at == entering).cast("int") - (at == leaving).cast("int")
+    bits = window_chars.bit_length()
+    per_word = 63 // bits
+    costs = [count * math.log2(count or 1) for count in range(window_chars + 2)]
+    rises = F.lit([higher - lower for lower, higher in pairwise(costs)])
+
+    def field_of(character: Column) -> Column:
+        symbol = F.position(character, F.lit(_ALPHABET))
+        unit = F.call_function("shiftleft", F.lit(1).cast("bigint"), symbol % per_word * bits)
+        return _record(word=(symbol / per_word).cast("int"), unit=unit)
+
+    def slide(fields: Column, state: Column, position: Column) -> Column:
+        # While the first window fills, nothing leaves it.
+        entering, leaving = F.get(fields, position), F.get(fields, position - window_chars)
+
+        def count(field: Column) -> Column:
+            return (F.call_function("div", F.get(state["counts"], field["word"]), field["unit"]) % 2**bits).cast("int")
+
+        def step(field: Column, word: Column) -> Column:
+            return F.when(field["word"] == word, field["unit"]).otherwise(0)
+
+        change = F.get(rises, count(entering)) - F.zeroifnull(F.get(rises, count(leaving) - 1))
+        return _record(
+            counts=F.transform(state["counts"], lambda held, word: held - step(leaving, word) + step(entering, word)),
+            total=state["total"] + F.when(entering == leaving, 0.0).otherwise(change),
+            least=F.least(state["least"], F.when(position >= window_chars, state["total"])),
         )
-        return let(
-            state["total"] + F.when(entering == leaving, 0.0).otherwise(change),
-            lambda total: _record(
-                counts=counts, total=total, least=F.least(state["least"], F.when(position >= window_chars - 1, total))
-            ),
+
+    def scan(fields: Column) -> Column:
+        blank = _record(counts=F.lit([0] * (len(_ALPHABET) // per_word + 1)), total=F.lit(0), least=F.lit(None))
+        return F.aggregate(
+            F.sequence(F.lit(0), F.size(fields) - 1),
+            blank.cast("struct<counts: array<bigint>, total: double, least: double>"),
+            lambda state, position: slide(fields, state, position),
+            lambda state: F.least(state["least"], state["total"]),
         )
 
-    def scan(symbols: Column) -> Column:
-        blank = _record(
-            counts=F.array_prepend(F.array_repeat(F.lit(0), len(_ALPHABET)), window_chars),
-            total=F.lit(window_chars * math.log2(window_chars)),
-            least=F.lit(None).cast("double"),
-        ).cast("struct<counts: array<int>, total: double, least: double>")
-        positions = F.sequence(F.lit(0), F.size(symbols) - 1)
-        return F.aggregate(positions, blank, lambda state, position: slide(symbols, state, position))["least"]
+    width = F.least(F.length(token), F.lit(window_chars))
+    return F.log2(width) - F.try_divide(let(F.transform(F.split(token, ""), field_of), scan), width)
+
+
+def _candidates(text: Column, min_chars: int, allow_list: Sequence[str]) -> Column:
+    """The tokens of a text, or what the allowed stretches leave of them."""
+    in_segments = F.when(text.contains("/"), F.regexp_replace(text, _URL_STEP, "$1 ")).otherwise(text)
+    tokens = let(in_segments, lambda text: _matches(text, f"[A-Za-z0-9+/_-]{{{min_chars},}}"))
+    if not allow_list:
+        return tokens
+    allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
+
+    def stretches(token: Column) -> Column:
+        # An allowed stretch takes a separator on either side with it, and each other one runs up to the next.
+        cut_out = f"[/_-]?(?:{allowed})[/_-]?"
+        start = token["end"] - F.length(token["value"])
+        parts = _matches(token["value"], f"{cut_out}|(?:(?!{cut_out}).)++")
+        return F.transform(parts, lambda part: part.withField("end", start + part["end"]))
 
-    symbols = F.transform(F.split(token, ""), lambda character: F.position(character, F.lit(_ALPHABET)))
-    return math.log2(window_chars) - let(symbols, scan) / window_chars
+    unsettled = F.filter(tokens, lambda token: ~token["value"].rlike(f"^(?:{allowed})$"))
+    left = F.flatten(F.transform(unsettled, stretches))
+    return F.filter(left, lambda part: (F.length(part["value"]) >= min_chars) & ~part["value"].rlike(allowed))
 
 
-def _random_looking(
-    text: Column, window_chars: int, classes: Sequence[CharacterClass], allow_list: Sequence[str]
-) -> Column:
-    """The tokens that are not allowed, and whose peak entropy reaches the threshold of the first class they fit."""
-    candidates = _matches(text, f"[A-Za-z0-9+/_-]{{{window_chars},}}")
-    if allow_list:
-        allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
-        candidates = F.filter(candidates, lambda match: ~match["value"].rlike(allowed))
+def _random_looking(candidates: Column, window_chars: int, classes: Sequence[CharacterClass]) -> Column:
+    """The candidates whose peak entropy reaches the threshold of the first class that they fit."""
 
     def threshold(token: Column) -> Column:
-        return F.coalesce(*(F.when(token.rlike(f"^[{characters}]+$"), bits) for characters, bits in classes))
+        of_window = F.coalesce(*(F.when(token.rlike(f"^[{characters}]+$"), bits) for characters, bits in classes))
+        return of_window * F.least(F.log2(F.length(token)) / math.log2(window_chars), F.lit(1))
 
     def measured(match: Column) -> Column:
         return match.withField("bits", peak_entropy(match["value"], window_chars))

@@ -8,10 +8,18 @@ from hashlib import sha256
 from random import Random
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from deedflow.llm.queries import secrets
-from deedflow.llm.secret_scan import PATTERN_KINDS, find_secrets, peak_entropy
+from deedflow.llm.secret_scan import (
+    ALLOW_LIST,
+    CHARACTER_CLASSES,
+    MIN_TOKEN_CHARS,
+    PATTERN_KINDS,
+    find_secrets,
+    peak_entropy,
+)
 from tests.llm.support import ODD_TEXTS, by_id, documents_of, listed, texts_in
 from tests.support import assert_same_rows, physical_plan
 
@@ -29,35 +37,72 @@ def pattern_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
-def test_query_equals_the_patterns_without_python_or_shuffle(spark, medium_dir):
-    def summary(spans):
-        counts = Counter(kind for kind, *_ in spans)
-        return *(counts[kind] for kind in PATTERN_KINDS), sha256(listed(spans).encode()).hexdigest()
+def peak_of(token, width):
+    windows = (token[start : start + width] for start in range(max(len(token) - width, 0) + 1))
+    return max(sum(math.log2(len(window) / window.count(sign)) for sign in window) / len(window) for window in windows)
+
+
+def all_spans(text):
+    """The spans of the patterns and of the entropy test, for a text without URLs."""
+    allowed, spans = "|".join(f"(?:{pattern})" for pattern in ALLOW_LIST), pattern_spans(text)
+    for token in re.finditer("[A-Za-z0-9+/_-]{16,}", text or ""):
+        masked = regex.sub(f"(?V1)[/_-]?(?:{allowed})[/_-]?", lambda found: " " * len(found[0]), token[0])
+        for part in re.finditer(r"\S{16,}", masked):
+            needed = next(bits for characters, bits in CHARACTER_CLASSES if re.fullmatch(f"[{characters}]+", part[0]))
+            is_random = peak_of(part[0], 20) >= needed * min(math.log(len(part[0]), 20), 1)
+            if is_random and not regex.search(f"(?V1){allowed}", part[0]):
+                spans.append(("entropy", token.start() + part.start(), token.start() + part.end()))
+    return sorted(spans, key=lambda span: span[1])
+
+
+def random_key(seed, length):
+    return "".join(Random(seed).choices(string.ascii_letters + string.digits, k=length))
+
+
+def test_query_equals_plain_python_and_uses_no_worker_or_shuffle(spark, medium_dir):
+    def summary(text):
+        counts, digest = Counter(kind for kind, *_ in pattern_spans(text)), sha256(listed(pattern_spans(text)).encode())
+        return *(counts[kind] for kind in PATTERN_KINDS), digest.hexdigest(), listed(all_spans(text))
 
     found = secrets(spark, medium_dir)
-    wanted = [(doc_id, *summary(pattern_spans(text))) for doc_id, text in texts_in(spark, medium_dir).items()]
-    assert_same_rows(found.drop("spans"), wanted)
+    assert_same_rows(found, [(doc_id, *summary(text)) for doc_id, text in texts_in(spark, medium_dir).items()])
     assert not re.search("Python|Arrow|Exchange", physical_plan(found))
 
 
 def test_patterns_on_jumbled_and_long_texts(spark):
     pieces = ["token", "API_KEY", "PassWd", "ſecret", ": ", "AKIA", "ABCD1234", "0123abcd" * 2, *"=' 😀x"]
+    pieces += ["example", "one-two-", random_key(0, 9), random_key(1, 15), *"/-"]
     jumbled = ["".join(Random(seed).choices(pieces, k=40)) for seed in range(400)]
     texts = [*ODD_TEXTS, *jumbled, "é token=abcdefgh " * 20_000, "ab" * 200_000]
     scanned = by_id(find_secrets(documents_of(spark, texts)))
     for number, text in enumerate(texts):
-        assert [span[:3] for span in scanned[number].secrets if span.kind != "entropy"] == pattern_spans(text)
+        assert [span[:3] for span in scanned[number].secrets] == all_spans(text)
 
 
 def test_incremental_entropy_equals_counting_each_window(spark):
-    def entropy(window):
-        return -sum(count / 8 * math.log2(count / 8) for count in Counter(window).values())
-
     tokens = ["".join(Random(seed).choices("aB3-_x+/Z"[: 1 + seed % 9], k=7 + seed)) for seed in range(40)]
     peaks = dict(documents_of(spark, tokens).select("text", peak_entropy(F.col("text"), 8)).collect())
-    for token in tokens:
-        wanted = max((entropy(token[start : start + 8]) for start in range(len(token) - 7)), default=None)
-        assert peaks[token] == pytest.approx(wanted, abs=1e-9)
+    assert peaks == pytest.approx({token: peak_of(token, 8) for token in tokens}, abs=1e-9)
+
+
+@pytest.mark.parametrize(("length", "least_recall"), [(12, 0.85), (16, 0.9), (24, 0.95)])
+def test_keys_shorter_than_the_window_are_measured_too(spark, length, least_recall):
+    docs = documents_of(spark, [f"key {random_key(seed, length)}." for seed in range(300)])
+    scanned = find_secrets(docs, min_token_chars=min(length, MIN_TOKEN_CHARS))
+    assert scanned.where("size(secrets) = 1").count() >= least_recall * 300
+
+
+def test_an_allowed_stretch_hides_no_key_beside_it_and_urls_are_read_by_segment(spark):
+    key, with_slash = random_key(0, 40), f"{random_key(1, 19)}/{random_key(2, 20)}"
+    cases = {
+        f"/example/{key}": [key],
+        f"9f1c2d3e-4b5a-4c6d-8e7f-a0b1c2d3e4f5-{with_slash}": [with_slash],
+        f"https://hooks.example.com/services/T024/{key}/send?sig={with_slash} {with_slash}": [key, *[with_slash] * 2],
+        "https://www.example.com/2024/03/04/us/politics/quick-vote-jumps-by-5pc.html": [],
+        "news.example.org/World/AsiaPacific/2023/Q4/x7k2p/markets-fall-again-8f3a2c1d?ref=home": [],
+    }
+    rows = find_secrets(documents_of(spark, cases)).collect()
+    assert {row.text: [row.text[span.start : span.end] for span in row.secrets] for row in rows} == cases
 
 
 def test_random_tokens_are_found_and_allowed_ones_are_not(spark):
