@@ -74,7 +74,7 @@ def redact_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     A span is ``(kind, start, end, chance)`` in code points of the original text. The matches of the strict rules are
     always there and have a null ``chance``. The model's spans are added, likeliest first, where they overlap no other.
-    Spans are ordered by kind as in ``KINDS``, then by start.
+    Ties go to the longer span, then to the earlier. Spans are ordered by kind as in ``KINDS``, then by start.
 
     Each row is read on its own and whole, whatever its id and other columns. A null or empty text is unchanged and has
     no spans, and an empty table gives an empty result.
@@ -118,7 +118,8 @@ def _selected(text: str, accepted: list[tuple]) -> Iterator[tuple]:
     """The spans of the rules, then those ``accepted`` that fall on text that is still free."""
     taken = bytearray(len(text))
     certain = [(*span, None) for span in rule_spans(text)]
-    for kind, start, end, chance in certain + sorted(accepted, key=lambda span: -span[3]):
+    ranked = sorted(accepted, key=lambda span: (-span[3], span[1] - span[2], span[1], KINDS.index(span[0])))
+    for kind, start, end, chance in certain + ranked:
         if chance is None or taken.find(1, start, end) < 0:
             taken[start:end] = b"\x01" * (end - start)
             yield kind, start, end, chance

@@ -32,14 +32,18 @@ _RULES = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 _AT, _DOT = r"(?: ?@ ?| ?[\[({]at[\])}] ?| at )", r"(?:\.| ?[\[({]dot[\])}] ?| dot )"
-_LABEL = r"[\w%+-]{1,64}+"
-_MAIL_DOMAIN = re.compile(rf"(?=[ @\[({{]){_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,5}}", re.IGNORECASE)
-_MAIL_NAME = re.compile(rf"(?<![\w%+-]){_LABEL}(?:{_DOT}{_LABEL}){{0,3}}\Z", re.IGNORECASE)
+_LABEL, _REVERSED_DOT = r"[\w%+-]++", r"(?:\.| ?[\])}]tod[\[({] ?| tod )"
+_MAIL_DOMAIN = re.compile(rf"(?=[ @\[({{]){_AT}{_LABEL}(?:{_DOT}{_LABEL})++", re.IGNORECASE)
+# The name is read backwards from its domain, so that no word of plain prose has to be tried as one.
+_REVERSED_MAIL_NAME = re.compile(rf"{_LABEL}(?:{_REVERSED_DOT}{_LABEL})*+", re.IGNORECASE)
+_WORD_AT = re.compile(r"[^\W\d_]+ at ")
 _GENERATORS = (
     ("ip", re.compile(r"(?<![0-9])(?=([0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3})(?![0-9]))")),
     ("ip", re.compile(r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?!\w)")),
-    ("iban", re.compile(r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)")),
 )
+# An account number has 15 to 34 characters, and may end after any group that leaves it that long.
+_ACCOUNT = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){10})((?: ?[A-Z0-9]){1,20})\b)")
+_ACCOUNT_GROUP = re.compile(r"[A-Z0-9]+")
 _NUMBER_RUN = re.compile(r"[+(]?[0-9]++(?:(?:\)[ -]?| ?\(|[ ./-])[0-9]++)*+")
 _NUMBER = re.compile(r"[+(]?([0-9]+)")
 _DIGITS = re.compile(r"[0-9]+")
@@ -89,9 +93,14 @@ def _passes_rule(kind: str, match: re.Match) -> bool:
 
 def candidates(text: str) -> Iterator[Span]:
     """Spans that might be personal data. They overlap, and one stretch may be proposed as several kinds."""
+    earliest = 0
     for domain in _MAIL_DOMAIN.finditer(text):
-        if name := _MAIL_NAME.search(text, max(domain.start() - 80, 0), domain.start()):
-            yield Span("email", name.start(), domain.end())
+        if name := _REVERSED_MAIL_NAME.match(text[earliest : domain.start()][::-1]):
+            yield Span("email", domain.start() - name.end(), domain.end())
+        earliest = domain.start()
+    for account in _ACCOUNT.finditer(text):
+        for last_group in _ACCOUNT_GROUP.finditer(text, *account.span(2)):
+            yield Span("iban", account.start(), last_group.end())
     for kind, generator in _GENERATORS:
         yield from (Span(kind, *match.span(1)) for match in generator.finditer(text))
     for run in _NUMBER_RUN.finditer(text):
@@ -121,6 +130,7 @@ def features(text: str, span: Span) -> list[int]:
         *map(value.count, (" ", "-", ".", "/", "+", "(", "[", "@", "dot")),
         value.count("(") == value.count(")"),
         bool(_DATE.search(value)),
+        bool(_WORD_AT.match(value)),
         not cue_words.isdisjoint(CUES[span.kind]),
         not cue_words.isdisjoint(COUNTER_CUES),
         _attachment(before[::-1]),

@@ -17,7 +17,8 @@ EXAMPLES = 4_000
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _SCHEMA = pa.schema({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
-# Ways to write each kind. "#" is a digit, "N" a digit from 2 to 9, "~" a number up to 255 and "^" a hex digit.
+# Ways to write each kind. "#" is a digit, "N" a digit from 2 to 9, "~" a number up to 255 and "^" a hex digit;
+# "&" is a capital letter.
 _FORMATS = {
     "ip": ("~.~.~.~", "~[.]~[.]~[.]~", "~.~.~[.]~", "2###:^^^^::^^^:^^", "2###:^^^:^^^^:^:^^^^:^^^^:^^^:^^^^"),
     "card": ("################", "#### #### #### ####", "####-####-####-####", "37## ###### #####", "34#############"),
@@ -25,7 +26,10 @@ _FORMATS = {
         *("(N##) N##-####", "(###) ###-####", "N##-N##-####", "N##.N##.####", "1-N##-N##-####", "+1 (###) ###-####"),
         *("+N# ## #### ####", "+N# ### #######", "+N##########", "0N ## ## ## ##", "0N# #### ####", "0N##/#######"),
     ),
-    "iban": ("DE00 #### #### #### #### ##", "ES00 #### #### #### #### ####", "FR00#######################"),
+    "iban": (
+        *("DE00 #### #### #### #### ##", "ES00 #### #### #### #### ####", "FR00#######################"),
+        *("GB00 &&&& #### #### #### ##", "NO00 #### #### ###", "&&00 &&&& #### #### #### &&&& &&&# ##&"),
+    ),
     "ssn": ("1##-N#-N###", "4##-#N-##N#", "7##-N#-###N"),
 }
 # These are personal data only when a word announces them.
@@ -44,10 +48,12 @@ _LOOK_ALIKES = (
     *("## ## ## ## ## ## ## ##", "~ ~ ~ ~ ~ ~", "19## 19## 20## 20## 20##", "1.3.6.1.~.~.~", "^^:^^:^^:^^:^^:^^"),
     *("^^^^^^^^-####-4###-####-############", "^^^^a#########b^^^^", "N#####################"),
     *("################", "#### #### #### ####", " ".join("##########"), " ".join("####################")),
+    *("&&## &&&& #### &&## ###", "&&##&#&&##&#&&&#&#"),
 )
 # These are harmless only because a word announces them.
 _REFERENCES = ("################", "N##-N##-####", "#.#.#.~", "1##-N#-N###", "####-####-####", "0N##########")
-_NAMES = ("alex", "j.doe", "kim_lee", "maria dot ruiz", "sam84", "info", "rené")
+_NAMES = ("alex", "j", "doe", "kim_lee", "maria", "ruiz", "sam84", "info", "rené", "van-berg")
+_HOSTS = ("example", "mail", "cs", "uni-example", "dept", "eu", "office365")
 _PROSE = "and are but for from here in it later more not now of on see that the then this to was we with you".split()
 
 
@@ -78,17 +84,32 @@ def _example(random: Random) -> dict:
 
 def _filled(random: Random, layout: str) -> str:
     choices = {"#": string.digits, "N": string.digits[2:], "^": string.hexdigits[:16], "~": range(256)}
+    choices["&"] = string.ascii_uppercase
     return "".join(str(random.choice(choices.get(symbol, symbol))) for symbol in layout)
 
 
+def _several(random: Random, parts: tuple[str, ...], least: int = 1) -> list[str]:
+    return random.choices(parts, k=least + random.choice((0, 0, 0, 0, 1, 1, 2, 4, 8)))
+
+
+def _domain(random: Random, dot: str) -> str:
+    return dot.join([*_several(random, _HOSTS), random.choice(("com", "org", "net", "de", "uk"))])
+
+
+def _mail_address(random: Random) -> str:
+    at = random.choice(("@", " @ ", " [at] ", "(at)", "[at]", " at ", " at "))
+    dot = random.choice((".", at.replace("at", "dot").replace("@", ".").replace(" . ", ".")))
+    # One plain word before " at example.com" is prose.
+    name = _several(random, _NAMES, least=2 if (at, dot) == (" at ", ".") else 1)
+    return random.choice((dot, ".")).join(name) + at + _domain(random, dot)
+
+
 def _personal_value(random: Random, kind: str, announced: bool) -> str:
     if kind == "email":
-        spellings = (("@", "."), (" @ ", "."), (" [at] ", " [dot] "), ("(at)", "."), ("[at]", "."), (" at ", " dot "))
-        at, dot = random.choice(spellings)
-        domain = random.choice((["example"], ["mail", "example"])) + [random.choice(("com", "org", "net"))]
-        return random.choice(_NAMES) + at + dot.join(domain)
+        return _mail_address(random)
     value = _filled(random, random.choice(_FORMATS[kind] + (_AMBIGUOUS_FORMATS.get(kind, ()) if announced else ())))
     if kind == "iban":
+        value = value.replace(" ", random.choice((" ", " ", "")))
         return f"{value[:2]}{98 - iban_remainder(value.replace(' ', '')):02}{value[4:]}"
     # A mistyped card number still gives most of the real one away, so some announced ones keep a wrong check digit.
     if kind == "card" and (not announced or random.random() < 0.5):
@@ -97,6 +118,8 @@ def _personal_value(random: Random, kind: str, announced: bool) -> str:
 
 
 def _look_alike(random: Random, announced: bool) -> str:
-    if random.random() < 0.1:
-        return random.choice(("look at example.com", "arrived at noon.Then", _filled(random, "N @ N.##")))
+    if random.random() < 0.2:
+        word, other, third = random.choices((*_PROSE, "look", "available", "downloaded"), k=3)
+        site, sentences = f"{word} at {_domain(random, '.')}", f"{word} at {other}.{third.title()}"
+        return random.choice((site, site, sentences, _filled(random, "N @ N.##"), _filled(random, f"{word} at N.##")))
     return _filled(random, random.choice(_REFERENCES if announced and random.random() < 0.7 else _LOOK_ALIKES))

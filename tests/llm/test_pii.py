@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from hashlib import sha256
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from deedflow.llm.boosting import BoostedTrees, logistic, platt_scaling
 from deedflow.llm.pii import fit_pii_model, redact_personal_data
-from deedflow.llm.pii_candidates import RULE_KINDS, Span, candidates, rule_spans
+from deedflow.llm.pii_candidates import KINDS, RULE_KINDS, Span, candidates, rule_spans
 from deedflow.llm.pii_examples import made_up_examples
 from deedflow.llm.queries import personal_data
 from tests.llm.support import ODD_TEXTS, documents_of, listed, texts_in
@@ -28,13 +29,44 @@ REDACTIONS = {
     "It came from 2001:db8::8a2e:7334 and 203[.]0[.]113[.]9 alike": "It came from [IP] and [IP] alike",
     "Pay into DE89 3704 0044 0532 0130 00 soon": "Pay into [IBAN] soon",
     "SSN 219-09-9999": "SSN [SSN]",
+    "Use MT84 MALT 0110 0001 2345 MTLC AST0 01S PLEASE": "Use [IBAN] PLEASE",
+    "Ask john.ronald.reuel.the.third [at] a.b.c.d.e.lab.example [dot] com now": "Ask [EMAIL] now",
+    f"Ask {'a' * 90} dot b at example dot org now": "Ask [EMAIL] now",
 }
 HARMLESS = (
     "On 2024-03-04 at 10:15:30 we sold 1 250 000 units for $4500000.",
     "From 1990-2001, pi was still 3.14159265358979, see ISBN 978-0-306-40615-7.",
     "The counter then stood at 4111111111111112 exactly.",
     "Your order number 7304518829610473 has shipped; look at example.com.",
+    "It is available at amazon.com",
 )
+# Written by hand and unlike the training passages, with the personal data in angle brackets.
+PASSAGES = """
+    Hi all, I moved last week. New landline is <020 7946 0321>, same e-mail as before.
+    For bookings ring <(03) 9555 0172> between 9 and 5.
+    Bitte überweisen Sie den Betrag auf <AT61 1904 3002 3457 3201>, Verwendungszweck 2024-117.
+    Mon numéro : <06 39 98 12 34>. À demain !
+    Failed password for root from <2001:db8:85a3::370:7334> port 52144
+    The implant beacons to <198.51.100[.]23> every 60 seconds.
+    Questions go to <p.okafor(at)physics.example.edu>, not to the list.
+    You can find me as <sunny dot day at example dot org> most evenings.
+    Visa <4012-8888-8888-1881>, expires 09/27
+    Her social security number, <536-22-8726>, was printed on the envelope.
+    Refunds are sent to <NL91ABNA0417164300> within ten days.
+    Text me on <415.555.0132> when you land.
+    Fax: <0221/4710123>
+    Diners Club card <3056 930902 5904> was declined.
+    The paper is hosted at arxiv.org and mirrored at example.edu.
+    We met at 10.30 and left at noon.It rained.
+    The population rose from 1 204 388 to 1 377 902 between 2001-2011.
+    Commit 4f2a9c1 fixes bug 1234567, reported on 12/03/2023.
+    Upgrade from 10.2.14 to 11.0.3 before 2025-01-31 23:59:59.
+    The parcel's tracking code is 9400 1000 0000 0000 0000 00.
+    Coordinates 51.507351, -0.127758 lie near the river.
+    Flights BA2490 LH1189 AF1680 were all late.
+    The timestamp 1709553600 is midday in March.
+    See pages 112-118, 240-251 and 377-390.
+""".strip().split("\n    ")
 
 
 def pattern_spans(text):
@@ -105,6 +137,20 @@ def test_announced_numbers_in_many_groups_are_redacted_whole(spark, model):
     assert column(redact_personal_data(documents_of(spark, cases), model), "text", "doc_id") == list(cases.values())
 
 
+def test_precision_and_recall_on_passages_written_by_hand(spark, model):
+    texts = [re.sub("[<>]", "", passage) for passage in PASSAGES]
+    marked = {value for passage in PASSAGES for value in re.findall("<(.*?)>", passage)}
+    rows = redact_personal_data(documents_of(spark, texts), model).collect()
+    found = {texts[row.doc_id][span.start : span.end] for row in rows for span in row.personal_data}
+    assert len(found & marked) >= 0.85 * max(len(marked), len(found))
+
+
+def test_of_equally_likely_spans_the_longer_and_then_the_earlier_wins(spark):
+    undecided = SimpleNamespace(chances=lambda rows: np.full(len(rows), 0.9), thresholds=dict.fromkeys(KINDS, 0.5))
+    redacted = redact_personal_data(documents_of(spark, ["1234567 7654321 1234567"]), undecided)
+    assert column(redacted, "text") == ["[CARD] [PHONE]"]
+
+
 def test_precision_and_recall_on_unseen_examples(spark, model):
     rows = redact_personal_data(made_up_examples(spark, 1_000, seed=1), model).collect()
     marked = {(number, *span) for number, row in enumerate(rows) for span in row.spans}
