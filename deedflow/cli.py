@@ -156,6 +156,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.history:
         sales.load_history(spark.read.parquet(args.history))
     sales.merge(spark.read.parquet(args.feed))
+    if args.changes:
+        write_table(sales.changes(sales.table.log.batches()[-1:]), args.changes)
     if args.compact:
         sales.table.compact()
     MonthlyMarket(spark, f"{args.folder}/months", sales).refresh()
@@ -257,6 +259,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("feed", help="a Parquet table of feed rows")
     command.add_argument("folder", help="holds the tables sales and months")
     command.add_argument("--history", help="a Parquet table of sales with which to start a new table")
+    command.add_argument("--changes", help="receives the versions that came into force, and what each replaced")
     command.add_argument("--compact", action="store_true", help="afterwards rewrite the table without replaced rows")
 
     command = add("stream", _stream, _run_date_option)

@@ -33,7 +33,7 @@ def report_area(sales: DataFrame, output: str, search: Search, run_date: date) -
     """
     counts = Observation()
     with ScratchFolder(sales.sparkSession, "report"):
-        found = search_sales(sales.observe(counts, *search_counts(search)), search)
+        found = scratch_table(search_sales(sales.observe(counts, *search_counts(search)), search), "found")
         return _write_views(found, counts, output, run_date)
 
 
@@ -89,7 +89,7 @@ def _write_views(
     found: DataFrame, counts: Observation, output: str, run_date: date, **further_views: DataFrame
 ) -> dict[str, DataFrame]:
     spark = found.sparkSession
-    found = scratch_table(found, "found") if "sale_id" in found.columns else with_content_ids(found)
+    found = found if "sale_id" in found.columns else with_content_ids(found)
     filled = fill_missing(found)
 
     def plain_views() -> dict[str, DataFrame]:

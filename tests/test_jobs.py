@@ -132,6 +132,12 @@ def test_the_report_writes_every_view(spark, tmp_path):
     assert_same_rows(views["monthly"], [(date(2024, 1, 31), 46, 5e5, None, None, True)])
 
 
+def test_a_report_whose_search_finds_nothing_still_counts_the_table(spark, tmp_path):
+    sales = sales_of(spark, locality=["Elsewhere"] * 3).drop("sale_id")
+    views = report_area(sales, str(tmp_path), Search(localities=["Velmoor"]), RUN_DATE)
+    assert_same_rows(views["counts"], [(3, 60, 0, 0)])
+
+
 def test_refresh_goes_on_after_a_stop_in_any_stage(spark, tmp_path, monkeypatch):
     stages = [
         (refresh_job, "stage_releases"),
@@ -281,12 +287,14 @@ def test_curation_fills_gaps_before_it_splits_prices_and_a_rerun_replaces_it(spa
 
 def test_the_commands_for_tables(spark, small_dir, tmp_path):
     feed, history = (f"{small_dir}/{name}.parquet" for name in ("weekly_feed", "sale_history"))
-    main(["merge", feed, f"{tmp_path}/merged", "--history", history, "--compact"])
+    main(["merge", feed, f"{tmp_path}/merged", "--history", history, "--changes", f"{tmp_path}/changes", "--compact"])
     main(["stream", "outlier-alerts", small_dir, f"{tmp_path}/stream", "--run-date", "2024-03-04"])
     main(["query", small_dir, str(tmp_path), "top_sales"])
 
     tables = duckdb_over(small_dir)
     assert_same_rows(MergedSales(spark, f"{tmp_path}/merged/sales").read(), tables.sql(UPSERT_WEEKLY_FEED_SQL))
+    from_feed = tables.sql(f"SELECT row_id FROM ({UPSERT_WEEKLY_FEED_SQL}) WHERE action <> 'kept'")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/changes").select("row_id"), from_feed)
     alerts = spark.read.parquet(f"{tmp_path}/stream/alerts").drop("batch")
     assert_same_rows(alerts, tables.sql(STREAM_OUTLIER_ALERTS_SQL))
     assert spark.read.parquet(f"{tmp_path}/top_sales").count() == 5
