@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
-_EXHAUSTED = -1
+# A code has two bytes for the place of a word in its string, and the rest for the word.
+_WORD_BYTES, _EXHAUSTED = 6, 0xFFFF
 
 
 def sort_order(strings: np.ndarray) -> np.ndarray:
@@ -34,45 +35,63 @@ def restore_prefixes(strings: np.ndarray, shared: np.ndarray) -> None:
 def merge_runs(strings: np.ndarray, shared: np.ndarray, bounds: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """Merge the sorted runs that lie between consecutive ``bounds``. Returns the order and its shared prefixes.
 
-    Each node of a tournament tree holds the loser of its game, and how much that shares with the game's winner. On the
-    way up from the run that was just taken from, all those winners are the string just taken. So of two players, the
-    one that shares more with it is the smaller, and only a draw needs their bytes, from the end of what they share on.
+    Each node of a tournament tree holds the loser of its game, as the first word in which that differs from the game's
+    winner. On the way up from the run that was just taken from, all those winners are the string just taken. So the
+    codes of two such words decide a game, and only a draw reads on, from the word after them.
     """
-    count, width = strings.shape
-    data, leaves = strings.tobytes(), len(bounds) - 1
-    sizes = np.diff(bounds)
-    first_game = np.repeat((np.arange(leaves) + leaves) // 2, sizes).tolist()
-    # What the successor of each string in its run shares with it.
-    following = np.append(shared[1:], _EXHAUSTED).astype(np.int64)
-    following[np.asarray(bounds[1:])[sizes > 0] - 1] = _EXHAUSTED
-    following = following.tolist()
-    losers: list[int | None] = [None] * leaves
-    loser_shares = [_EXHAUSTED] * leaves
-
-    def play(node: int, player: int, known: int) -> tuple[int, int]:
-        """Send a string up from ``node``. While the tree is being filled, it waits at the first empty node."""
-        while node:
-            other = loser_shares[node]
-            if other > known:
-                losers[node], loser_shares[node], player, known = player, known, losers[node], other
-            elif (rival := losers[node]) is None:
-                losers[node], loser_shares[node] = player, known
-                break
-            elif other == known != _EXHAUSTED:
-                mine, theirs = player * width + known, rival * width + known
-                while other < width and data[mine] == data[theirs]:
-                    mine, theirs, other = mine + 1, theirs + 1, other + 1
-                loser_shares[node] = other
-                if other < width and data[theirs] < data[mine]:
-                    losers[node], player = player, rival
-            node >>= 1
-        return player, known
-
-    order, merged_shares = [], []
-    for run, size in enumerate(sizes.tolist()):
-        winner, known = play((run + leaves) // 2, int(bounds[run]), 0 if size else _EXHAUSTED)
+    count, leaves, sizes = len(strings), len(bounds) - 1, np.diff(bounds)
+    table = _word_codes(strings, leaves)
+    codes, words = memoryview(table.ravel()), table.shape[1]
+    # A player is a place in the table. A run that has no more strings plays its row at the table's end.
+    players = np.append(np.arange(count) * words + shared // _WORD_BYTES, 0)
+    exhausted, following = (count + np.arange(leaves)) * words, players[1:].copy()
+    following[np.asarray(bounds[1:])[sizes > 0] - 1] = exhausted[sizes > 0]
+    ways_up = [[leaf >> height for height in range(1, leaf.bit_length())] for leaf in range(leaves, 2 * leaves)]
+    losers, loser_codes = [None] * leaves, [0] * leaves
+
+    def play(player: int, way_up: list[int]) -> int:
+        """Send a string up the tree. While that is being filled, the winner so far waits at the first empty node."""
+        code = codes[player]
+        for node in way_up:
+            other = loser_codes[node]
+            if other < code:
+                losers[node], loser_codes[node], player, code = player, code, losers[node], other
+                if player is None:
+                    break
+            elif other == code:
+                mine, theirs = player + 1, losers[node] + 1
+                while (own := codes[mine]) == (other := codes[theirs]):
+                    mine, theirs = mine + 1, theirs + 1
+                if other < own:
+                    player, theirs, other = losers[node], mine, own
+                losers[node], loser_codes[node] = theirs, other
+        return player
+
+    for first, way_up in zip(np.where(sizes > 0, np.asarray(bounds[:-1]) * words, exhausted).tolist(), ways_up):
+        winner = play(first, way_up)
+    taken, following, run_of = [], memoryview(following), memoryview(np.repeat(np.arange(leaves), sizes))
     for _ in range(count):
-        order.append(winner)
-        merged_shares.append(known)
-        winner, known = play(first_game[winner], winner + 1, following[winner])
-    return np.array(order, np.int64), np.array(merged_shares, np.int64)
+        taken.append(winner)
+        row = winner // words
+        winner = play(following[row], ways_up[run_of[row]])
+
+    order, word = np.divmod(np.array(taken, np.int64), words)
+    differing_bits = np.frexp((table[order, word] ^ table[np.roll(order, 1), word]).astype(float))[1]
+    merged_shares = np.minimum((word + 1) * _WORD_BYTES - (differing_bits + 7) // 8, strings.shape[1])
+    merged_shares[:1] = 0
+    return order, merged_shares
+
+
+def _word_codes(strings: np.ndarray, spare_rows: int) -> np.ndarray:
+    """A number for each word of each string, which is less for a later word and else for a lesser (Conner, 1977).
+
+    A last word with the row's number keeps equal strings apart. The ``spare_rows`` begin with the greatest codes.
+    """
+    count, words = len(strings), -(-strings.shape[1] // _WORD_BYTES)
+    padded = np.zeros((count + spare_rows, words * _WORD_BYTES + 8), np.uint8)
+    padded[:count, : strings.shape[1]] = strings
+    codes = np.ndarray((len(padded), words + 1), ">u8", padded, strides=(padded.shape[1], _WORD_BYTES)) >> 16
+    codes[:, -1] = np.arange(len(codes))
+    codes |= np.arange(words + 1, 0, -1, dtype=np.uint64) << 48
+    codes[count:, 0] = (_EXHAUSTED << 48) + np.arange(spare_rows, dtype=np.uint64)
+    return codes

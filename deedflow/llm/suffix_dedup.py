@@ -7,12 +7,11 @@ with a loser tree, which also yields how much neighbouring suffixes share, and r
 
 With many buckets the exchange takes several levels, each of which settles one digit of the bucket's number. So however
 large the corpus is, a task cuts its run into a bounded number of parts. Copies are settled at every level, and a very
-common passage reaches a task at most once per run.
+common passage reaches a task at most once per run. The verdicts then travel to their documents in the same way.
 """
 
-import math
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import partial
 from itertools import batched, pairwise, starmap
 
 import numpy as np
@@ -23,8 +22,9 @@ from pyspark.sql import functions as F
 
 from deedflow.llm.batches import prefer_small_batches
 from deedflow.llm.documents import KEY, key_of, unused_name, with_findings, with_sparse_version
+from deedflow.llm.routing import Butterfly, at_receivers
 from deedflow.llm.suffix_runs import Piece, Run, SuffixFormat, pack_verdicts, unpack_verdicts
-from deedflow.llm.words import lists_of, mix
+from deedflow.llm.words import lists_of, mix, run_starts
 from deedflow.sources.storage import scratch_table
 
 MATCH_BYTES = 50
@@ -32,11 +32,11 @@ TASK_TEXT_BYTES = 6 << 20
 FAN_OUT = 1024
 
 _PIECE_BYTES = 256 << 10
-_MAX_TASKS = 100_000
+# Verdicts are far smaller than suffixes, so a task takes several buckets of them, one after another.
+_VERDICT_BUCKETS_PER_TASK = 16
 # Crowded anchors are sought in this share of the texts, and noted in a table of bits with at most this many words.
 _PROBED_SHARE, _DRAWS_PER_TASK, _MAX_CROWDED_WORDS = 0.02, 64, 1 << 20
-_PACKET_SCHEMA = "task int, run binary, verdicts binary"
-_VERDICT_SCHEMA = "id bigint, version bigint, start int, stop int, echo int"
+_PACKET_SCHEMA = "receiver int, run binary, verdicts binary"
 _SPANS_TYPE = "array<struct<start: int, stop: int>>"
 
 
@@ -72,12 +72,8 @@ def remove_repeated_bytes(
     [(text_bytes,)] = docs.select(F.zeroifnull(F.sum(F.octet_length("text")))).collect()
     form = SuffixFormat(match_bytes, anchor_bytes or max(match_bytes // 3, 1))
     tasks = max(text_bytes / task_text_bytes, spark.sparkContext.defaultParallelism)
-    sort = MergeSort(form, task_text_bytes, tasks, fan_out)
-    verdicts = sort.verdicts(texts, crowded_anchors(texts, form, task_text_bytes))
-    # A document has about a verdict for each suffix, so this list is no larger than a few times its text.
-    gathered = verdicts.groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop", "echo")).alias("verdicts"))
-    covered = F.arrow_udf(lambda verdicts: _removed_spans(verdicts, match_bytes), _SPANS_TYPE)("verdicts")
-    spans = scratch_table(gathered.select(*KEY, covered.alias("spans")), "repeated-bytes").where("size(spans) > 0")
+    sort = MergeSort(form, task_text_bytes, Butterfly(tasks, fan_out))
+    spans = scratch_table(sort.removed_spans(texts, crowded_anchors(texts, form, task_text_bytes)), "repeated-bytes")
     cut = F.arrow_udf(_cut_out, "kept_bytes binary, text string")
 
     def results(found: Column) -> dict[str, Column]:
@@ -136,30 +132,29 @@ def crowded_anchors(texts: DataFrame, form: SuffixFormat, task_text_bytes: int)
 
 
 class MergeSort:
-    """An exchange between ``buckets`` tasks, after which each has all suffixes of the bucket with its number.
+    """An exchange between tasks, after which each has all suffixes of the bucket with its number.
 
     The way that a suffix or its verdict takes follows from its bytes and its input partition alone. So a task that is
     run again sends every receiver the same facts, even if it meets its rows in another order.
     """
 
-    def __init__(self, form: SuffixFormat, task_text_bytes: int, least_tasks: float, fan_out: int) -> None:
-        self._form, self._task_text_bytes = form, task_text_bytes
-        self.levels = max(math.ceil(math.log(least_tasks, fan_out)), 1)
-        self._fan = min(math.ceil(least_tasks ** (1 / self.levels)), fan_out)
-        self.buckets = self._fan**self.levels
+    def __init__(self, form: SuffixFormat, task_text_bytes: int, routes: Butterfly) -> None:
+        self._form, self._task_text_bytes, self._routes = form, task_text_bytes, routes
 
-    def verdicts(self, texts: DataFrame, is_crowded: np.ndarray | None) -> DataFrame:
-        """Sort the suffixes of ``texts``, and return the verdicts on all repeated windows."""
-
-        def merged(packets: DataFrame, level: int) -> DataFrame:
-            received = packets.repartitionById(min(self.buckets, _MAX_TASKS), "task").groupBy("task")
-            schema = _PACKET_SCHEMA if level < self.levels else _VERDICT_SCHEMA
-            return received.applyInArrow(lambda runs: self.merge(runs, level), schema)
-
-        sorted_runs = texts.mapInArrow(
+    def removed_spans(self, texts: DataFrame, is_crowded: np.ndarray | None) -> DataFrame:
+        """Sort the suffixes of ``texts``. Returns the ``KEY`` and ``spans`` of each document with repeated windows."""
+        packets = texts.mapInArrow(
             lambda batches: self.sort(batches, TaskContext.get().partitionId(), is_crowded), _PACKET_SCHEMA
         )
-        return reduce(merged, range(1, self.levels + 1), sorted_runs)
+        buckets, levels = self._routes.buckets, range(1, self._routes.levels + 1)
+        gatherers = max(buckets // _VERDICT_BUCKETS_PER_TASK, texts.sparkSession.sparkContext.defaultParallelism)
+        for level in levels:
+            packets = at_receivers(packets, buckets, partial(self._merge, level), _PACKET_SCHEMA)
+        for level in levels[1:]:
+            packets = at_receivers(packets, gatherers, partial(self._pass_on, level), _PACKET_SCHEMA)
+        schema = f"id bigint, version bigint, spans {_SPANS_TYPE}"
+        spans = at_receivers(packets, gatherers, partial(_spans_by_document, self._form.window_bytes), schema)
+        return spans.where("size(spans) > 0")
 
     def sort(
         self, batches: Iterable[pa.RecordBatch], partition: int, is_crowded: np.ndarray | None = None
@@ -167,7 +162,7 @@ class MergeSort:
         """The packets of an input partition, in one batch for each sorted run."""
         form, parts, size = self._form, [], 0
         for pieces in _pieces(batches, form.window_bytes, min(_PIECE_BYTES, self._task_text_bytes)):
-            parts.append(form.suffixes(pieces, self.buckets, is_crowded))
+            parts.append(form.suffixes(pieces, self._routes.buckets, is_crowded))
             size += len(parts[-1]) / form.suffixes_per_byte
             if size >= self._task_text_bytes:
                 yield self._packets(*form.settle_copies(form.sort(parts)), partition, level=1)
@@ -175,40 +170,45 @@ class MergeSort:
         if parts:
             yield self._packets(*form.settle_copies(form.sort(parts)), partition, level=1)
 
-    def merge(self, packets: pa.Table, level: int) -> pa.Table:
-        """Merge one task's runs. That gives the packets for the next level, or at the last all verdicts."""
+    def _merge(self, level: int, packets: pa.Table) -> pa.Table:
+        """Merge one task's runs. That gives the packets for the next level, or at the last those of all verdicts."""
         run, verdicts = self._form.settle_copies(self._form.merge(packets["run"].to_pylist()))
-        verdicts = np.append(verdicts, unpack_verdicts(packets["verdicts"].to_pylist()))
-        if level < self.levels:
-            return pa.Table.from_batches([self._packets(run, verdicts, packets["task"][0].as_py(), level + 1)])
+        verdicts, sender = np.append(verdicts, _verdicts_in(packets)), packets["receiver"][0].as_py()
+        if level < self._routes.levels:
+            return pa.table(self._packets(run, verdicts, sender, level + 1))
         verdicts = np.append(verdicts, self._form.settle_windows(run))
-        return pa.table({name: verdicts[name] for name in (*KEY, "start", "stop", "echo")})
-
-    def _packets(self, run: Run, verdicts: np.ndarray, sender: int, level: int) -> pa.RecordBatch:
-        """Cut a run by the first ``level`` digits of its buckets. A receiver's other digits are those of the sender."""
-        open_digits = self._fan ** (self.levels - level)
-        verdicts = verdicts.take(np.argsort(verdicts["bucket"]))
-        buckets = [records["bucket"].astype(np.int64) for records in (run.suffixes, verdicts)]
-        firsts = np.unique(np.concatenate(buckets) // open_digits) * open_digits
-        run_parts, verdict_parts = (
-            starmap(slice, pairwise(np.searchsorted(column, [*firsts, self.buckets]))) for column in buckets
-        )
-        return pa.record_batch(
-            {
-                "task": (firsts + sender % open_digits).astype(np.int32),
-                "run": [self._form.pack(Run(run.suffixes[part], run.shared[part])) for part in run_parts],
-                "verdicts": [pack_verdicts(verdicts[part]) for part in verdict_parts],
-            }
-        )
-
-
-def _removed_spans(verdicts: pa.Array, match_bytes: int) -> pa.Array:
-    """For each document's verdicts, the maximal spans of bytes that its repeated windows cover."""
-    facts = np.column_stack([field.to_numpy() for field in verdicts.flatten().flatten()])
-    documents = np.split(facts, np.cumsum(verdicts.value_lengths().to_numpy())[:-1])
-    spans = [_covered(document[np.argsort(document[:, 0])], match_bytes) for document in documents]
+        verdicts["bucket"] = mix(verdicts["id"] ^ verdicts["version"]) % self._routes.buckets
+        return pa.table(self._packets(None, verdicts, sender, level=1))
+
+    def _pass_on(self, level: int, packets: pa.Table) -> pa.Table:
+        return pa.table(self._packets(None, _verdicts_in(packets), packets["receiver"][0].as_py(), level))
+
+    def _packets(self, run: Run | None, verdicts: np.ndarray, sender: int, level: int) -> pa.RecordBatch:
+        """Cut a run and the verdicts into one part for each receiver of this level."""
+        verdicts = verdicts.take(np.lexsort([verdicts["id"], verdicts["bucket"]]))
+        buckets = verdicts["bucket"], run.suffixes["bucket"] if run else np.empty(0)
+        ways = [self._routes.receivers(column.astype(np.int64), sender, level) for column in buckets]
+        receivers = np.unique(np.concatenate(ways))
+        verdict_parts, run_parts = (starmap(slice, pairwise([*way.searchsorted(receivers), None])) for way in ways)
+        runs = [run and self._form.pack(Run(run.suffixes[part], run.shared[part])) for part in run_parts]
+        packed = {"run": runs, "verdicts": [pack_verdicts(verdicts[part]) for part in verdict_parts]}
+        return pa.record_batch({"receiver": receivers} | {name: pa.array(packed[name], pa.binary()) for name in packed})
+
+
+def _verdicts_in(packets: pa.Table) -> np.ndarray:
+    return unpack_verdicts(packets["verdicts"].to_pylist())
+
+
+def _spans_by_document(match_bytes: int, packets: pa.Table) -> pa.Table:
+    """For each document among the verdicts, the maximal spans of bytes that its repeated windows cover."""
+    verdicts = _verdicts_in(packets)
+    verdicts = verdicts.take(np.lexsort([verdicts[field] for field in ("start", *KEY)]))
+    firsts = run_starts(*(verdicts[field] for field in KEY))
+    facts = np.column_stack([verdicts[field] for field in ("start", "stop", "echo")])
+    spans = [_covered(document, match_bytes) for document in np.split(facts, firsts[1:])]
     listed = pa.StructArray.from_arrays(list(np.concatenate(spans, dtype=np.int32).T), ["start", "stop"])
-    return lists_of(listed, np.array([len(found) for found in spans]))
+    counts = np.array([len(found) for found in spans])
+    return pa.table({field: verdicts[field][firsts] for field in KEY} | {"spans": lists_of(listed, counts)})
 
 
 def _covered(verdicts: np.ndarray, match_bytes: int) -> np.ndarray:

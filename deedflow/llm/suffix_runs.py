@@ -16,7 +16,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from deedflow.llm.string_merge import merge_runs, restore_prefixes, shared_prefixes, sort_order
-from deedflow.llm.words import mix, offsets_of, run_starts, spread
+from deedflow.llm.words import mix, offsets_of, spread
 
 # What is known of the windows of a document that start from ``start`` to before ``stop``. With an ``echo`` of 0, an
 # earlier document has them. Otherwise each equals the window that many bytes before it, and shares its fate.

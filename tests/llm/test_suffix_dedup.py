@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deedflow.llm.queries import repeated_bytes
+from deedflow.llm.routing import Butterfly
 from deedflow.llm.string_merge import merge_runs, shared_prefixes
 from deedflow.llm.suffix_dedup import MergeSort, crowded_anchors, remove_repeated_bytes
 from deedflow.llm.suffix_runs import Piece, SuffixFormat
@@ -32,10 +33,11 @@ def batch_of(texts):
     return pa.record_batch({"id": range(len(texts)), "version": [0] * len(texts), "text": map(str.encode, texts)})
 
 
+@pytest.mark.parametrize("stretch", [1, 3, 5])
 @settings(deadline=None)
 @given(st.lists(st.lists(st.lists(st.sampled_from([0, 1, 255]), min_size=4, max_size=4), max_size=9), min_size=1))
-def test_the_loser_tree_gives_the_order_and_the_shared_prefixes(runs):
-    runs = [np.array(sorted(run), np.uint8).reshape(-1, 4) for run in runs]
+def test_the_loser_tree_gives_the_order_and_the_shared_prefixes(stretch, runs):
+    runs = [np.array(sorted(run), np.uint8).reshape(-1, 4).repeat(stretch, axis=1) for run in runs]
     strings, shared = np.concatenate(runs), np.concatenate([shared_prefixes(run) for run in runs])
     order, merged_shares = merge_runs(strings, shared, offsets_of([len(run) for run in runs]))
     wanted = sorted(strings.tolist())
@@ -91,9 +93,10 @@ def test_of_two_texts_under_one_id_one_keeps_what_they_share(spark):
 
 
 def test_a_run_is_cut_into_few_parts_however_many_buckets_there_are():
-    sort = MergeSort(FORM, task_text_bytes=6 << 20, least_tasks=16e6, fan_out=1024)
+    routes = Butterfly(16e6, fan_out=1024)
+    sort = MergeSort(FORM, 6 << 20, routes)
     [packets] = sort.sort([batch_of([prose(seed, 500) for seed in range(200)])], partition=7)
-    assert sort.buckets >= 16e6 and sort.levels == 3 and len(packets) <= 256
+    assert routes.buckets >= 16e6 and routes.levels == 3 and len(packets) <= 256
 
 
 def test_a_phrase_in_every_text_is_spread_over_the_buckets(spark):
