@@ -7,9 +7,8 @@ import json
 import os
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
-from functools import partial
-from itertools import batched, chain, count
+from collections.abc import Callable, Sequence
+from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,13 +22,15 @@ from deedflow.llm.words import lists_of, offsets_of
 
 _SPACE_MARK = "▁"
 _KNOWN_WORD_BYTES = 8 << 20
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 64
+# The bytes with which a white space character can begin in UTF-8.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class LoadedModel(NamedTuple):
     """A tokenizer at work: its function, the bytes of each id, and whether it reads the words of a text one by one."""
 
-    encode: Callable[[list[str]], Iterable[list[int]]]
+    encode: Callable[[str], list[int]]
     token_bytes: list[bytes]
     reads_words: bool
 
@@ -64,9 +65,8 @@ class ByteLevelBpe(TokenizerFile):
         entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         splitter = settings["pre_tokenizer"] or {}
 
-        def encode(texts: list[str]) -> Iterable[list[int]]:
-            spaced = [f" {text}" for text in texts]
-            return (encoding.ids for encoding in tokenizer.encode_batch_fast(spaced, add_special_tokens=False))
+        def encode(text: str) -> list[int]:
+            return tokenizer.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids
 
         return LoadedModel(
             encode,
@@ -87,7 +87,7 @@ class SentencePiece(TokenizerFile):
         ]
         keeps_spaces = model.normalize(" a  b ") == "  a  b ".replace(" ", _SPACE_MARK)
         spans_words = any(re.search(rb"[^ ] ", token) for token in token_bytes)
-        return LoadedModel(partial(model.encode, num_threads=1), token_bytes, keeps_spaces and not spans_words)
+        return LoadedModel(model.encode, token_bytes, keeps_spaces and not spans_words)
 
 
 class Tokens(NamedTuple):
@@ -97,6 +97,60 @@ class Tokens(NamedTuple):
     counts: np.ndarray
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte and for the end: whether a word starts there, with a single space before something visible."""
+    is_start, is_space = np.zeros(len(data) + 1, bool), data == ord(" ")
+    is_start[1:-2] = ~is_space[:-2] & is_space[1:-1] & ~_MAY_BEGIN_SPACE[data[2:]]
+    return is_start
+
+
+def _joined(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a new array of binary values, and where each value starts."""
+    bounds = offsets_of(pc.binary_length(values).to_numpy())
+    return np.frombuffer(values.buffers()[2] or b"", np.uint8, bounds[-1]), bounds
+
+
+def _cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+class _WordEncoder:
+    """One tokenizer, applied to columns of words that begin with their space."""
+
+    def __init__(self, model: LoadedModel) -> None:
+        self.reads_words, self._encode = model.reads_words, model.encode
+        self._token_bytes = pa.array(model.token_bytes, pa.binary())
+        self._lengths = pc.binary_length(self._token_bytes).to_numpy()
+
+    def spells(self, ids: pa.ListArray, texts: pa.Array) -> np.ndarray:
+        """Whether each list of ``ids`` stands for exactly its text."""
+        decoded = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self._token_bytes.take(ids.values)), b"")
+        return pc.equal(decoded, texts).to_numpy(zero_copy_only=False)
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word.
+
+        A call costs more than a word, so words that could follow each other in a text are encoded as one, and the ids
+        are shared out by their lengths. Where those do not spell the words, each is encoded on its own.
+        """
+        data, bounds = _joined(words)
+        opens = ~(_word_starts(data)[bounds] & self.reads_words) | (np.arange(len(bounds)) % _WORDS_PER_CALL == 0)
+        ids, is_exact = self._encode_each(_cut_at(data, bounds[opens]))
+        if not is_exact.all():
+            opens[:-1] |= np.repeat(~is_exact, np.diff(np.flatnonzero(opens)))
+            ids, _ = self._encode_each(_cut_at(data, bounds[opens]))
+        reached, row = offsets_of(self._lengths[ids.values.to_numpy()]), np.cumsum(opens) - 1
+        first_token = ids.offsets.to_numpy()[row]
+        within = np.searchsorted(reached, reached[first_token] + bounds - bounds[opens][row])
+        return lists_of(ids.values, np.diff(np.where(opens, first_token, within)))
+
+    def _encode_each(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        ids = (self._encode(text[1:].decode(errors="replace")) for text in texts.to_pylist())
+        ids = pa.array(ids, pa.list_(pa.int32()))
+        return ids, self.spells(ids, texts)
+
+
 class BlockEncoder:
     """Encodes blocks of texts with several tokenizers.
 
@@ -105,8 +159,7 @@ class BlockEncoder:
     """
 
     def __init__(self, files: Sequence[TokenizerFile]) -> None:
-        self._models = [file.load() for file in files]
-        self._token_bytes = [pa.array(model.token_bytes, pa.binary()) for model in self._models]
+        self._models = [_WordEncoder(file.load()) for file in files]
         self._forget()
 
     def encode(self, texts: pa.Array) -> list[Tokens]:
@@ -116,26 +169,20 @@ class BlockEncoder:
         words, first_words = self._words(spaced)
         numbers = self._numbers(words.dictionary)[words.indices.to_numpy()]
         encoded, is_faithful = [], np.ones(len(texts), bool)
-        for known, token_bytes in zip(self._known_ids, self._token_bytes):
+        for known, model in zip(self._known_ids, self._models):
             by_word = known.take(numbers)
             tokens = Tokens(by_word.values.to_numpy(), np.diff(by_word.offsets.to_numpy()[first_words]))
-            decoded = pc.binary_join(lists_of(token_bytes.take(tokens.ids), tokens.counts), b"")
-            is_faithful &= pc.equal(decoded, spaced).to_numpy(zero_copy_only=False)
+            is_faithful &= model.spells(lists_of(*tokens), spaced)
             encoded.append(tokens)
         return [Tokens(ids[np.repeat(is_faithful, counts)], counts * is_faithful) for ids, counts in encoded]
 
     def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The texts cut before each single space that follows a visible ASCII character, and where each text starts."""
-        bounds = offsets_of(pc.binary_length(texts).to_numpy())
-        content = texts.buffers()[2] or pa.py_buffer(b"")
-        data, is_cut = np.frombuffer(content, np.uint8, bounds[-1]), np.zeros(bounds[-1] + 1, bool)
-        if all(model.reads_words for model in self._models):
-            is_space = data == ord(" ")
-            is_cut[1:-2] = is_space[1:-1] & ~is_space[2:] & (data[:-2] > ord(" ")) & (data[:-2] <= ord("~"))
+        """The texts cut into words, if all tokenizers read those one by one, and each text's first word."""
+        data, bounds = _joined(texts)
+        is_cut = _word_starts(data) & all(model.reads_words for model in self._models)
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
-        return words.dictionary_encode(), np.searchsorted(cuts, bounds)
+        cuts = np.flatnonzero(is_cut)
+        return _cut_at(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
     def _numbers(self, distinct_words: pa.Array) -> np.ndarray:
         """The places of the words among the known ones, after the new ones have been encoded."""
@@ -146,11 +193,9 @@ class BlockEncoder:
         numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         new = distinct_words.filter(numbers < 0)
         numbers[numbers < 0] = len(self._known) + np.arange(len(new))
-        spelt = [word[1:].decode(errors="replace") for word in new.to_pylist()]
         self._known = pa.concat_arrays([self._known, new])
         for side, model in enumerate(self._models):
-            ids = chain.from_iterable(model.encode(list(words)) for words in batched(spelt, _WORDS_PER_CALL))
-            self._known_ids[side] = pa.concat_arrays([self._known_ids[side], pa.array(ids, pa.list_(pa.int32()))])
+            self._known_ids[side] = pa.concat_arrays([self._known_ids[side], model.encode(new)])
         return numbers
 
     def _forget(self) -> None:

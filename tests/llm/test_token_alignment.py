@@ -23,6 +23,7 @@ from tests.support import assert_same_rows, lost_once, physical_plan, session_se
 
 FIGURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 FRAGMENTS = [*"   \n\t\r'.,-sé1😀中\xa0\x85 \x1f\x7f\xad", "the", "'ll", "<|endoftext|>", "<s>", "<unk>", "<0x41>"]
+FRAGMENTS += [" да", "\N{IDEOGRAPHIC SPACE}", "\N{OGHAM SPACE MARK}", "\N{ZERO WIDTH NO-BREAK SPACE}", " a▁"]
 
 
 def tokenizer_files():
