@@ -102,7 +102,9 @@ def unpack(files: DataFrame, *, keep: bool = False, parse: Callable[[DataFrame],
 
     if True in sizes:
         return _join_pieces(scratch_result(spark, "unpacked", unpacked)).drop("piece")
-    return (scratch_table(unpacked(), "unpacked") if keep or parse else unpacked()).drop("piece")
+    # Left unstored, the lines of listed files would look as small to the planner as their listing.
+    keep = keep or parse or source == "location"
+    return (scratch_table(unpacked(), "unpacked") if keep else unpacked()).drop("piece")
 
 
 def _in_pieces(archives: DataFrame, total_bytes: int) -> DataFrame:
