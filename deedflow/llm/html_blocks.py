@@ -3,18 +3,22 @@
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
+
+from deedflow.llm import html_marks
+from deedflow.llm.html_marks import CAPTION, FIRM_MARKS, INNER_HEADER, MARK_NUMBERS, NO_MARK, strongest
 
 BLOCK_SCHEMA = (
-    "struct<text: string, role: int, heading: boolean, link_share: float, family_share: float, "
+    "struct<text: string, place: int, mark: int, firm: boolean, heading: int, link_share: float, family_share: float, "
     "distance: int, sibling: int>"
 )
 
-# What the markup says of a block. If the page marks its content, a block is in that or OUTSIDE of it. If not, it is
-# NEAR to or AWAY from the page's title or longest text.
-BOILERPLATE, OUTSIDE, AWAY, NEAR, CONTENT = range(5)
+# Where a block lies. If the page marks its content, a block is in that or OUTSIDE of it. If not, it is NEAR to or AWAY
+# from the page's title or longest text.
+OUTSIDE, AWAY, NEAR, CONTENT = range(4)
 
 # HTML elements, by how they affect the text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -41,21 +45,9 @@ _CLOSES = {
     "tr": ({"tr"}, ("table",)),
 }
 
-# Tags, and words in classes, ids and roles, that name a part of a page.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement alert banner breadcrumb breadcrumbs comment commentlist comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# These also name wrappers around the whole page, as in "content-sidebar-wrap".
-_LAYOUT_WORDS = frozenset("form side sidebar".split())
+# Marks that also name wrappers around the whole page, as in "content-sidebar-wrap", and words that name its content.
+_LAYOUT_MARKS = (" form", " side", " sidebar")
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-# Classes such as "has-sidebar" and "comments-open" describe the element's surroundings or state, and not the element.
-_DESCRIPTIVE_CLASS = re.compile(
-    r"(?<!\S)(?:(?:category|has|is|no|tag|with)[-_]\S*|(?:ads?|comments)[-_](?:closed|disabled|enabled|free|open)\b)"
-)
 # What pages write above reader comments and lists of other articles, in English, German, French and Spanish.
 _APPENDIX_CAPTION = re.compile(
     r"(?:\d+ )?(?:(?:reader |user )?comments?|leave a (?:comment|reply)|related (?:articles|posts|stories)"
@@ -65,12 +57,10 @@ _APPENDIX_CAPTION = re.compile(
 )
 # What they write above an advert, in the same languages.
 _ADVERT_CAPTION = re.compile("advertisement|sponsored(?: content)?|anzeige|publicité|publicidad", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_TAG = re.compile(r"</?[A-Za-z][^<>]*+\Z")
 
 _IN_MAIN, _IN_ARTICLE = 1, 2
-_MIN_ARTICLE_SHARE = 0.3
 
 
 @dataclass(eq=False)
@@ -87,19 +77,27 @@ class _Element:
     in_code: bool = False
     region: int = 0
     article: "_Element | None" = None
-    furniture: bool = False
+    mark: str = NO_MARK
+    # The id of an element that has no other mark, which may turn out to be the wording of its heading.
+    slug: str = ""
+    heads_content: bool = False
     may_be_layout: bool = False
     has_content: bool = False
     has_title: bool = False
     has_main: bool = False
     plain_chars: int = 0
 
+    @property
+    def furniture(self) -> bool:
+        return self.mark in FIRM_MARKS
+
 
 @dataclass(eq=False)
 class _Block:
     text: str
     link_share: float
     box: _Element
+    mark: str
 
     @property
     def plain_chars(self) -> int:
@@ -114,7 +112,7 @@ class _BlockReader(HTMLParser):
         self.boxes = [_Element("html", None)]
         self.blocks: list[_Block] = []
         self._open, self._places, self._begun = self.boxes[:], {}, 0
-        self._pieces, self._linked_chars = [], 0
+        self._pieces, self._linked_chars, self._inline_marks = [], 0, set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1].unseen:
@@ -137,7 +135,9 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
             self._pieces.append(data)
-            self._linked_chars += self._open[-1].linked and len(data.strip())
+            if visible := len(data.strip()):
+                self._linked_chars += self._open[-1].linked and visible
+                self._inline_marks.add(NO_MARK if self._open[-1].tag in _BLOCKS else self._open[-1].mark)
 
     def close(self) -> None:
         super().close()
@@ -150,22 +150,19 @@ class _BlockReader(HTMLParser):
         parent, box = self._open[-1], self._box()
         # In a listing, classes such as "comment" name the parts of the code.
         in_code = parent.in_code and tag not in _BLOCKS
-        words = set() if in_code else _naming_words(attributes)
+        words = set() if in_code else html_marks.naming_words(attributes)
         self._begun += 1
         element = _Element(tag, box, box.depth + 1, self._begun)
         element.linked = parent.linked or tag == "a" and "href" in attributes
         element.in_code = in_code or tag in ("code", "pre")
-        element.family = box.family if box.tag in _GROUPING else box
         element.article = parent.article or (element if tag == "article" else None)
-        marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-        heads_a_part = tag in _HEADINGS or box.tag in _HEADINGS or tag in _TABLE_HEADS or parent.region == _IN_ARTICLE
-        if marks and not (marks == {"header"} and heads_a_part) and tag not in ("html", "body", "main"):
-            element.furniture, element.may_be_layout = True, tag in _WRAPPERS and marks <= _LAYOUT_WORDS
-        named_main = tag == "main" or tag != "body" and not words.isdisjoint(_CONTENT_WORDS)
+        _mark(element, parent, words, attributes)
+        element.family = element if element.mark else box.family if box.tag in _GROUPING else box
+        named_main = tag == "main" or tag != "body" and "header" not in words and not words.isdisjoint(_CONTENT_WORDS)
         element.has_content = named_main or tag == "article"
         element.region = max(parent.region, _IN_ARTICLE * (tag == "article"), _IN_MAIN * named_main)
         hidden = "hidden" in attributes or "style" in attributes and _HIDING_STYLE.search(attributes["style"])
-        element.unseen = bool(parent.unseen or hidden or tag in _UNSEEN or element.furniture and tag not in _BLOCKS)
+        element.unseen = bool(parent.unseen or hidden or tag in _UNSEEN)
         if tag in _BLOCKS:
             element.has_title = tag == "h1"
             element.has_main = tag == "main" or tag == "h1" and element.region == _IN_ARTICLE
@@ -188,20 +185,38 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.blocks.append(_Block(text, min(self._linked_chars / len(text), 1.0), self._box()))
-        self._pieces, self._linked_chars = [], 0
+            # Inline elements mark a block only if they hold all of it.
+            box, mark = self._box(), NO_MARK if NO_MARK in self._inline_marks else min(self._inline_marks)
+            self.blocks.append(_Block(text, min(self._linked_chars / len(text), 1.0), box, mark))
+            if box.tag in _HEADINGS and box.box.slug and html_marks.words_in(box.box.slug) == html_marks.words_in(text):
+                box.box.mark = NO_MARK
+        self._pieces, self._linked_chars, self._inline_marks = [], 0, set()
 
 
-def _naming_words(attributes: dict[str, str]) -> set[str]:
+def _mark(element: _Element, parent: _Element, words: set[str], attributes: dict[str, str]) -> None:
+    """Note what an element's own tag and names say. A header of a table, a heading or the content is not the page's."""
+    tag, marks = element.tag, html_marks.marks_of(element.tag, words)
     if "aria-label" in attributes and _APPENDIX_CAPTION.fullmatch(attributes["aria-label"]):
-        return {"complementary"}
-    names = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))} if names else set()
+        marks.append(CAPTION)
+    if marks and all(mark.endswith(" header") for mark in marks):
+        element.heads_content = parent.region == _IN_ARTICLE or not words.isdisjoint(_CONTENT_WORDS - {"main"})
+        if element.heads_content or tag in _HEADINGS or element.box.tag in _HEADINGS or tag in _TABLE_HEADS:
+            marks = []
+        elif parent.region:
+            marks = [INNER_HEADER]
+    if marks and tag not in ("html", "body", "main"):
+        element.mark = strongest(*marks)
+        element.may_be_layout = tag in _WRAPPERS and all(mark.endswith(_LAYOUT_MARKS) for mark in marks)
+        if element.mark.startswith("part") and "id" in attributes and words == html_marks.words_in(attributes["id"]):
+            element.slug = attributes["id"]
+    if parent.mark and parent.tag not in _BLOCKS:
+        element.mark = strongest(element.mark, parent.mark)
 
 
 def page_blocks(html: str) -> list[tuple]:
     """The page's blocks in order, with the fields of ``BLOCK_SCHEMA``.
 
+    ``mark`` numbers the strongest mark of the elements around a block, and ``heading`` is 1 for one, or 2 for a title.
     A block's family is the blocks with the same parent, not counting lists and tables as parents. ``family_share`` is
     the share of the page's unlinked text that the family holds, and ``sibling`` the number of its last block so far, or
     -1. ``distance`` counts the steps through the element tree from the block before, up to 8.
@@ -217,36 +232,35 @@ def page_blocks(html: str) -> list[tuple]:
     total = max(families.total(), 1)
 
     rows, last_in_family, before = [], {}, reader.boxes[0]
-    for number, (block, role) in enumerate(zip(reader.blocks, _roles(reader, total))):
-        box = block.box
-        place = (families[box.family] / total, _distance(before, box), last_in_family.get(box.family, -1))
-        rows.append((block.text, role, box.tag in _HEADINGS, block.link_share, *place))
+    for number, (block, place) in enumerate(zip(reader.blocks, _places(reader, total))):
+        box, evidence = block.box, (place, MARK_NUMBERS[block.mark], block.mark in FIRM_MARKS)
+        shape = (box.tag in _HEADINGS) + (box.tag == "h1"), block.link_share, families[box.family] / total
+        rows.append((block.text, *evidence, *shape, _distance(before, box), last_in_family.get(box.family, -1)))
         last_in_family[box.family], before = number, box
     return rows
 
 
-def _roles(reader: _BlockReader, total_chars: int) -> list[int]:
-    """Each block's role."""
-    _settle_furniture(reader.boxes, total_chars)
-    boilerplate = _captioned(reader.blocks) | {block for block in reader.blocks if block.box.furniture}
-    open_blocks = [block for block in reader.blocks if block not in boilerplate]
-    enough_chars = sum(block.plain_chars for block in open_blocks) * _MIN_ARTICLE_SHARE
+def _places(reader: _BlockReader, total_chars: int) -> list[int]:
+    """Settle the blocks' marks, and give the place of each."""
+    _settle_marks(reader.boxes, total_chars)
+    captioned = _captioned(reader.blocks)
+    for block in reader.blocks:
+        block.mark = CAPTION if block in captioned else strongest(block.box.mark, block.mark)
+    open_blocks = [block for block in reader.blocks if block.mark not in FIRM_MARKS]
 
-    if chosen := _marked_content(open_blocks, enough_chars):
-        inside, outside = CONTENT, OUTSIDE
-    else:
-        anchor = max(open_blocks, key=lambda block: (block.box.tag == "h1", block.plain_chars), default=None)
-        near = _neighbourhood(anchor.box, reader.boxes, enough_chars) if anchor else ()
-        chosen, inside, outside = {block for block in open_blocks if block.box in near}, NEAR, AWAY
-    return [BOILERPLATE if block in boilerplate else inside if block in chosen else outside for block in reader.blocks]
+    if content := _marked_content(reader.blocks, open_blocks):
+        return [CONTENT if block in content else OUTSIDE for block in reader.blocks]
+    near = _neighbourhood(open_blocks, reader.boxes) if open_blocks else ()
+    return [NEAR if block.box in near or block.box.region else AWAY for block in reader.blocks]
 
 
-def _settle_furniture(boxes: list[_Element], total_chars: int) -> None:
-    """Hand ``furniture`` down to all inside it. A wrapper around the main part is none, whatever it is called."""
+def _settle_marks(boxes: list[_Element], total_chars: int) -> None:
+    """Hand each mark down to all inside it. A wrapper around the main part has none, whatever it is called."""
     page, *inner = boxes
     for box in reversed(inner):
         wrapper = box.has_main or box.has_title and 2 * box.plain_chars > total_chars
-        box.furniture &= not (wrapper and box.tag in _WRAPPERS)
+        if wrapper and box.tag in _WRAPPERS:
+            box.mark = NO_MARK
         if not box.furniture:
             box.box.plain_chars += box.plain_chars
             box.box.has_content |= box.has_content and box.plain_chars > 0
@@ -256,11 +270,11 @@ def _settle_furniture(boxes: list[_Element], total_chars: int) -> None:
     layouts = (box for box in inner if box.furniture and box.may_be_layout and box.has_content)
     layout = max(layouts, key=lambda box: box.plain_chars, default=None)
     if layout and layout.plain_chars > page.plain_chars and not (page.has_content or page.has_title):
-        layout.furniture = False
+        layout.mark = NO_MARK
         for box in _ancestors(layout):
             box.plain_chars += layout.plain_chars
     for box in inner:
-        box.furniture |= box.box.furniture
+        box.mark = strongest(box.mark, box.box.mark)
 
 
 def _captioned(blocks: list[_Block]) -> set[_Block]:
@@ -284,22 +298,37 @@ def _captioned(blocks: list[_Block]) -> set[_Block]:
     return found.union(appendix)
 
 
-def _marked_content(open_blocks: list[_Block], enough_chars: float) -> set[_Block]:
-    """The blocks that the page marks as its article or else as its main part, if those hold the title or much text."""
+def _marked_content(blocks: list[_Block], open_blocks: list[_Block]) -> set[_Block]:
+    """The blocks that the page marks as its article or else as its main part, with their title.
+
+    A region without the title counts unless more text leads up to it than it holds. What follows it, such as reader
+    comments, never counts against it.
+    """
     for region in (_IN_ARTICLE, _IN_MAIN):
         inside = [block for block in open_blocks if block.box.region >= region]
+        members = {block for block in blocks if block.box.region >= region}
         if titled := {block.box.article for block in inside if block.box.tag == "h1"}:
             # Articles beside one that has both the title and a body are teasers or remarks.
-            own = [block for block in inside if block.box.article in titled]
-            has_body = region == _IN_ARTICLE and any(block.box.tag not in _HEADINGS for block in own)
-            return set(own if has_body else inside)
-        if sum(block.plain_chars for block in inside) > enough_chars:
-            before = open_blocks[: open_blocks.index(inside[0])][-1:]
-            titles = [block for block in before if block.box.tag == "h1" and block.plain_chars]
-            return {*inside, *(title for title in titles if _holds(title.box.box, inside[0].box))}
+            has_body = any(block.box.article in titled and block.box.tag not in _HEADINGS for block in inside)
+            if has_body and region == _IN_ARTICLE:
+                return {block for block in members if block.box.article in titled}
+            return members
+        openers = (at for at, block in enumerate(open_blocks) if block.box.tag == "h1" or 0 < block.box.region < region)
+        lead = list(takewhile(lambda block: block not in members, open_blocks[next(openers, 0) :]))
+        if _plain_chars(inside) > _plain_chars(lead):
+            titles = [block for block in lead if block.box.tag == "h1" and block.plain_chars][-1:]
+            return members.union(title for title in titles if _entitles(title.box, inside[0].box))
     return set()
 
 
+def _plain_chars(blocks: Iterable[_Block]) -> int:
+    return sum(block.plain_chars for block in blocks)
+
+
+def _entitles(title: _Element, content: _Element) -> bool:
+    return bool(title.region or title.box.heads_content or _holds(title.box, content))
+
+
 def _ancestors(element: _Element) -> Iterator[_Element]:
     while element := element.box:
         yield element
@@ -309,10 +338,11 @@ def _holds(outer: _Element, inner: _Element) -> bool:
     return outer.opened <= inner.opened <= outer.closed
 
 
-def _neighbourhood(anchor: _Element, boxes: list[_Element], enough_chars: float) -> set[_Element]:
-    """The smallest element around ``anchor`` that holds enough text to be the article, and all elements inside it."""
-    container = anchor.box or anchor
-    while container.box and container.plain_chars <= enough_chars:
+def _neighbourhood(open_blocks: list[_Block], boxes: list[_Element]) -> set[_Element]:
+    """The smallest element around the title or the longest text that has at least that much text, and all inside it."""
+    anchor = max(open_blocks, key=lambda block: (block.box.tag == "h1" and not block.mark, block.plain_chars)).box
+    container, longest = anchor.box or anchor, max(block.plain_chars for block in open_blocks)
+    while container.box and container.plain_chars < longest:
         container = container.box
     inside = {container}
     for box in boxes:

@@ -1,13 +1,14 @@
 """Separating the article on a web page from its boilerplate, by a minimum cut through the page's blocks.
 
-A classifier gives each block its odds of being content. They come from the markup around the block, and from a naive
-Bayes model of the block's own shape, which is counted over all blocks of the corpus whose markup states their role and
-so carries over to pages that state nothing. The odds become the capacities to the two terminals. Blocks that follow
-each other or share a parent are joined by edges that make it costly to label them differently.
+A classifier gives each block its odds of being content, from its place on the page, the tags and names around it, and
+its own shape. The weights start from priors and are fitted to all blocks of the corpus. The odds become the capacities
+to the two terminals. Blocks that follow each other or share a parent are joined by edges that make it costly to label
+them differently. Only what is invisible is removed before the cut.
 """
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,30 +18,46 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from deedflow.functions.general import clamp, let, number_for
+from deedflow.llm import html_marks
 from deedflow.llm.batches import prefer_small_batches
+from deedflow.llm.boosting import logistic
 from deedflow.llm.documents import unused_name
-from deedflow.llm.html_blocks import AWAY, BLOCK_SCHEMA, BOILERPLATE, CONTENT, NEAR, OUTSIDE, page_blocks
+from deedflow.llm.html_blocks import AWAY, BLOCK_SCHEMA, CONTENT, NEAR, OUTSIDE, page_blocks
 from deedflow.llm.min_cut import source_side
 from deedflow.llm.words import lists_of, offsets_of, text_blocks
 from deedflow.sources.storage import scratch_table
 
 SMOOTHNESS = 2.0
 
-# Log-odds of content for each role that the markup gives.
-_ROLE_ODDS = {BOILERPLATE: -20.0, OUTSIDE: -4.0, AWAY: -2.5, NEAR: 2.0, CONTENT: 8.0}
+# Log-odds of content for each place on the page.
+_PLACE_ODDS = {OUTSIDE: -4.0, AWAY: -2.5, NEAR: 2.0, CONTENT: 5.0}
 # Log-odds of content for each level of each shape feature before any page is seen, held as firmly as _PRIOR_BLOCKS.
 _PRIOR_ODDS = {
     "length": (-1.0, -0.7, -0.3, 0.3, 1.0, 1.5),
     "links": (0.5, 0.0, -1.5, -3.0),
     "family": (-2.0, -1.0, 0.5, 1.5, 2.0),
-    "ending": (-0.5, 0.5, 0.5),
+    "kind": (-0.5, 0.5, 0.5, 1.5),
 }
 _PRIOR_BLOCKS = 200
 # The features are far from independent, so each stays within the range of its prior, and their sum within this.
 _MAX_SHAPE_ODDS = 3.0
+# A mark is fitted to labels that it has helped to make, so it can only lose weight, and this much at most.
+_MAX_MARK_SHIFT = 2.0
 _UNITS_PER_NAT = 100
 
 
+class BlockWeights(NamedTuple):
+    """The log-odds of content for each mark, and for each level of each shape feature."""
+
+    marks: np.ndarray
+    shapes: dict[str, np.ndarray]
+
+
+_PRIOR_WEIGHTS = BlockWeights(
+    np.array(list(html_marks.PRIOR_ODDS.values())), {name: np.array(odds) for name, odds in _PRIOR_ODDS.items()}
+)
+
+
 def extract_main_text(pages: DataFrame, smoothness: float = SMOOTHNESS) -> DataFrame:
     """Replace ``html`` with ``text``: the blocks of the article in page order, one per line.
 
@@ -56,29 +73,38 @@ def extract_main_text(pages: DataFrame, smoothness: float = SMOOTHNESS) -> DataF
     name = unused_name(pages, "_blocks")
     blocks = F.col(name)
     parsed = scratch_table(pages.withColumn(name, _blocks_of(F.col("html"))).drop("html"), "blocks")
-    shape_odds = fit_shape_odds(parsed.select(F.explode(blocks).alias("block")))
-    is_content = _minimum_cut(F.transform(blocks, lambda block: _node(block, shape_odds)), smoothness)
+    weights = fit_block_weights(parsed.select(F.explode(blocks).alias("block")))
+    is_content = _minimum_cut(F.transform(blocks, lambda block: _node(block, weights)), smoothness)
     kept = F.zip_with(blocks["text"], is_content, lambda text, content: F.when(content, text))
     return parsed.withColumn("text", F.array_join(kept, "\n")).drop(name)
 
 
-def fit_shape_odds(blocks: DataFrame) -> dict[str, np.ndarray]:
-    """The log-odds of content for each level of each shape feature, from every ``block`` with a stated role."""
+def fit_block_weights(blocks: DataFrame) -> BlockWeights:
+    """Fit the weights to every ``block``, by one count of each combination of features.
+
+    Shapes are fitted by naive Bayes to the blocks whose markup is clear, and so carry over to pages that state nothing.
+    A mark moves towards the odds of content among its blocks, as the priors judge those.
+    """
     block = F.col("block")
-    levels = F.posexplode(F.array(*_shape(block).values())).alias("feature", "level")
-    stated = blocks.where(block["role"].isin(BOILERPLATE, CONTENT))
-    tally = stated.select((block["role"] == CONTENT).cast("int").alias("content"), levels)
-    counts = [np.zeros((2, len(prior))) for prior in _PRIOR_ODDS.values()]
-    for content, feature, level, count in tally.groupBy(*tally.columns).count().collect():
-        counts[feature][content, level] = count
-
-    odds = {}
-    for (name, prior), seen in zip(_PRIOR_ODDS.items(), counts):
+    stated = F.when(block["firm"], 0).when((block["place"] == CONTENT) & (block["mark"] == 0), 1).otherwise(2)
+    judged = (_odds(block, _PRIOR_WEIGHTS) > 0).cast("int")
+    columns = [stated, judged, block["mark"], *_shape(block).values()]
+    cells = blocks.select(*(column.alias(f"feature_{number}") for number, column in enumerate(columns)))
+    stated, judged, marks, *levels, counts = (part.to_numpy() for part in cells.groupBy(*cells).count().toArrow())
+
+    def tally(labels: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+        return np.bincount(labels * size + values, counts, 3 * size).reshape(3, size)[:2]
+
+    shapes = {}
+    for (name, prior), level in zip(_PRIOR_WEIGHTS.shapes.items(), levels):
+        seen = tally(stated, level, len(prior))
         if_boilerplate, if_content = (seen + 1) / (seen + 1).sum(axis=1, keepdims=True)
         learned = np.log(if_content / if_boilerplate).clip(min(prior), max(prior))
         support = np.minimum(seen.sum(axis=0), seen.sum(axis=1).min())
-        odds[name] = prior + (learned - prior) * support / (support + _PRIOR_BLOCKS)
-    return odds
+        shapes[name] = prior + (learned - prior) * support / (support + _PRIOR_BLOCKS)
+    prior = _PRIOR_WEIGHTS.marks
+    boilerplate, content = tally(judged, marks, len(prior)) + _PRIOR_BLOCKS * logistic(np.stack([-prior, prior]))
+    return BlockWeights(np.log(content / boilerplate).clip(prior, np.minimum(prior + _MAX_MARK_SHIFT, 0)), shapes)
 
 
 def _blocks_of(html: Column) -> Column:
@@ -99,18 +125,25 @@ def _shape(block: Column) -> dict[str, Column]:
         "length": F.log2(F.octet_length(block["text"])) - 3,
         "links": block["link_share"] * 4,
         "family": block["family_share"] * 5,
-        "ending": F.when(block["heading"], 2).otherwise(ends_sentence.cast("int")),
+        "kind": F.when(block["heading"] > 0, block["heading"] + 1).otherwise(ends_sentence.cast("int")),
     }
     return {name: clamp(measures[name].cast("int"), 0, len(prior) - 1) for name, prior in _PRIOR_ODDS.items()}
 
 
-def _node(block: Column, shape_odds: dict[str, np.ndarray]) -> Column:
-    """The block as a node: its log-odds and its place. Links inside the article get no credit for being there."""
-    shape = sum(F.get(F.lit(shape_odds[name]), level) for name, level in _shape(block).items())
-    credit = F.when(block["role"].isin(NEAR, CONTENT) & ~block["heading"], 1 - block["link_share"]).otherwise(1)
+def _odds(block: Column, weights: BlockWeights) -> Column:
+    """The block's log-odds of content. Links inside the article get no credit for being there."""
+    shape = sum(F.get(F.lit(weights.shapes[name]), level) for name, level in _shape(block).items())
+    credit = F.when(block["place"].isin(NEAR, CONTENT) & (block["heading"] == 0), 1 - block["link_share"] ** 2)
     bounded = let(shape, lambda total: clamp(total, -_MAX_SHAPE_ODDS, _MAX_SHAPE_ODDS))
-    odds = number_for(block["role"], _ROLE_ODDS) * credit + bounded
-    return F.struct(odds.alias("odds"), *(block[name].alias(name) for name in ("role", "distance", "sibling")))
+    place = number_for(block["place"], _PLACE_ODDS) * credit.otherwise(1)
+    return place + F.get(F.lit(weights.marks), block["mark"]) + bounded
+
+
+def _node(block: Column, weights: BlockWeights) -> Column:
+    """The block as a node: its log-odds, the role that the markup gives it, and its ties."""
+    role = F.when(block["firm"], -1).otherwise(block["place"])
+    ties = (block[name].alias(name) for name in ("distance", "sibling"))
+    return F.struct(_odds(block, weights).alias("odds"), role.alias("role"), *ties)
 
 
 def _minimum_cut(nodes: Column, smoothness: float) -> Column:

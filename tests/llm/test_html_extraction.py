@@ -7,19 +7,25 @@ from itertools import product
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from deedflow.llm.html_blocks import page_blocks
-from deedflow.llm.html_extraction import extract_main_text
+from deedflow.llm.html_blocks import BLOCK_SCHEMA, page_blocks
+from deedflow.llm.html_extraction import extract_main_text, fit_block_weights
+from deedflow.llm.html_marks import PRIOR_ODDS
 from deedflow.llm.min_cut import source_side
 from deedflow.llm.queries import page_texts
 from tests.llm.support import prose
 from tests.support import assert_same_rows, column
 
 FIRST, SECOND, NOISE = (f"{prose(seed, 40)}." for seed in range(3))
-STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes</p><p>{SECOND}</p>"
+BODY = f"<p>{FIRST}</p><p>Yes</p><p>{SECOND}</p>"
+STORY = f"<h1>Title</h1>{BODY}"
 STORY_TEXT = f"Title\n{FIRST}\nYes\n{SECOND}"
 UNTITLED = STORY.replace("h1>", "h2>")
 REMARK = f"<div><div>A reader</div><p>{NOISE}</p></div>"
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>News of the day</a><li><a href=/c>About</a></ul>"
+SENTENCE = """Acme's <span class=share-price>3 dollar</span> close and its <a class=related-topic href=/m>merger</a>
+    surprised <span class=search-highlight>many</span>."""
+TOPICS = ("side effects", "binary search", "social impact", "cookie dough")
+SECTIONS = "".join(f"<section id={name.replace(' ', '-')}><h2>{name}</h2><p>It varies.</section>" for name in TOPICS)
 
 PAGES = {
     None: "",
@@ -47,6 +53,21 @@ PAGES = {
     f"<main><h1><a class=header href=#t>T</a></h1><table><tr class=header><th>A<tr><td>{FIRST}": f"T\nA\n{FIRST}",
     f"<h1>Title</h1><div class=entry-content><p>{FIRST}<p>Yes<p>{SECOND}</div><div><p>{NOISE}</div>": STORY_TEXT,
     f"<div><h1>Site</h1></div><div class=post>{UNTITLED}</div>": STORY_TEXT,
+    f"<article>{STORY}<p>{SENTENCE}</article>": f"{STORY_TEXT}\nAcme's 3 dollar close and its merger surprised many.",
+    f"<article>{STORY}{SECTIONS}</article>": "\n".join([STORY_TEXT, *(f"{name}\nIt varies." for name in TOPICS)]),
+    f"<main><h1>Title</h1><div class=elementor-widget>{BODY}</div></main>": STORY_TEXT,
+    f"<div>{LINKS}</div><div class='widget Blog'>{UNTITLED}</div><div class=widget>{NOISE}</div>": STORY_TEXT,
+    f"<main><header><h1>Title</h1></header>{BODY}</main>": STORY_TEXT,
+    f"<main><header><h1>Title</h1></header><article>{BODY}</article></main>": STORY_TEXT,
+    f"<div class=post-header><h1>Title</h1></div><div class=post-content>{BODY}</div>": STORY_TEXT,
+    f"<div><div class=post-header><h1>Title</h1></div><div>{BODY}</div></div>": STORY_TEXT,
+    f"<div class=site-header><h1>Site</h1></div><div>{UNTITLED}</div>": STORY_TEXT,
+    # Furniture inside the article, under names of several words or in an inline element.
+    f"<article>{STORY}<div class=ad-slot>{NOISE}</div><p><span class=sponsored>{NOISE}</span></article>": STORY_TEXT,
+    f"<article>{STORY}<div class=share-buttons>{LINKS}</div><div class=social-share>Like</div></article>": STORY_TEXT,
+    # Articles of any length, and teasers that are marked as articles.
+    f"<article><p>Short news.</p></article>{REMARK * 30}": "Short news.",
+    f"<article><h3><a href=/next>Teaser</a></h3><p>More</p></article><div>{STORY}</div>": STORY_TEXT,
     # Furniture that only its caption or its place gives away.
     f"<article>{STORY}<section><h2>Comments</h2>{REMARK}</section><p>End.</article>": f"{STORY_TEXT}\nEnd.",
     f"<main>{STORY}<h3>3 Kommentare</h3>{REMARK * 3}</main>": STORY_TEXT,
@@ -55,6 +76,10 @@ PAGES = {
     f"<article><div>Advertisement</div>{STORY}<section aria-label='Reader comments'>{REMARK}</section>": STORY_TEXT,
     f"<article>{STORY}</article><article><h3><a href=/next>Teaser</a></h3><p>{NOISE}</p></article>": STORY_TEXT,
 }
+FRAGMENTS = (
+    "<p>|</p>|<li>|<td>|</div>|<div>|<svg>|<a href>|<![|<!|<?|&#x;|<|>|x|x|\x1c|<h1>|<h2>|Comments|<main>|<article>|"
+    "</article>|<header>|<form>|<b class=ad>|<div id=side-x>|<div class=post>|<div class>"
+)
 
 
 def extracted(spark, pages, **settings):
@@ -75,8 +100,8 @@ def test_cut_is_the_smallest_best_labelling(gains, edges):
     assert tuple(source_side(gains, edges)) == max(product((False, True), repeat=7), key=worth)
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> </div> <div> <svg> <a\thref> <![ <! <? &#x; < > x <h1>".split())))
-@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(FRAGMENTS.split("|")), min_size=4))
+@settings(deadline=None, max_examples=1500)
 def test_any_markup_can_be_read(pieces):
     assert all(text.strip() for text, *_ in page_blocks("".join(pieces)))
 
@@ -94,11 +119,24 @@ def test_query_returns_exactly_the_articles(spark, medium_dir):
 
 def test_layouts_alone_and_among_other_pages(spark, medium_dir):
     others = column(spark.read.parquet(f"{medium_dir}/pages.parquet"), "html")
-    assert extracted(spark, PAGES) == list(PAGES.values())
-    assert extracted(spark, [*PAGES, *others * 20])[: len(PAGES)] == list(PAGES.values())
+    assert dict(zip(PAGES, extracted(spark, PAGES))) == PAGES
+    assert dict(zip(PAGES, extracted(spark, [*PAGES, *others * 20]))) == PAGES
 
 
 def test_neighbours_hold_a_block_that_alone_would_go(spark):
     page = f"<div><p>{FIRST}</p><p><a href=/x>Source</a></p><p>{SECOND}</p></div>"
     assert extracted(spark, [page]) == [f"{FIRST}\nSource\n{SECOND}"]
     assert extracted(spark, [page], smoothness=0) == [f"{FIRST}\n{SECOND}"]
+
+
+def test_the_cut_overrules_a_misleading_class_name(spark):
+    page = f"<article><p>{FIRST}</p><p class=share-price>Up 3%</p><p>{SECOND}</p></article>"
+    assert extracted(spark, [page]) == [f"{FIRST}\nUp 3%\n{SECOND}"]
+    assert extracted(spark, [page], smoothness=0) == [f"{FIRST}\n{SECOND}"]
+
+
+def test_a_name_that_the_corpus_gives_to_articles_loses_weight(spark):
+    page = f"<main><div class=elementor-widget>{BODY}</div><div class=share-buttons>{LINKS}</div></main>"
+    blocks = spark.createDataFrame([(block,) for block in page_blocks(page) * 100], f"block {BLOCK_SCHEMA}")
+    fitted = dict(zip(PRIOR_ODDS, fit_block_weights(blocks).marks))
+    assert fitted["part widget"] > PRIOR_ODDS["part widget"] == fitted["part share"]
