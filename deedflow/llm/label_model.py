@@ -1,16 +1,19 @@
 """A generative model of how noisy, correlated voters respond to a hidden yes-or-no label (Ratner et al., 2016).
 
 Given the label, the voters form trees (Chow and Liu, 1968) in which each may depend on one that tells much about it.
-Voters that fire together for the same reason are so not counted twice. The model sees only how many rows have each
-combination of votes, a table whose size does not depend on the number of rows.
+Voters that fire together for the same reason are so not counted twice. A step of the fit needs only a table of counts
+for each pair of voters, which can be summed over any number of rows and tasks.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 
-_ITERATIONS = 50
+from deedflow.llm.boosting import logistic
+
+_MAX_ITERATIONS, _TOLERANCE = 50, 1e-3
 # Before any data, a voter is thought to fire on 1% of the negative rows and 30% of the positive ones, as firmly as if
 # that had been seen on two rows of each.
 _PRIOR_RATES = np.array([[0.99, 0.01], [0.7, 0.3]])
@@ -28,38 +31,32 @@ class LabelModel:
     joint: np.ndarray
 
     @classmethod
-    def fit(
-        cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, first_guess: np.ndarray, trust: float = 0.0
-    ) -> Self:
-        """Fit by expectation maximisation to ``counts`` of each row of ``votes``. Unknown ``labels`` are NaN.
-
-        Voters that seldom fire together cannot vouch for each other. So the belief in a combination of votes stays at
-        ``trust`` times the ``first_guess`` or above, a floor that fades as labelled rows with those votes come in.
-        """
-        combination = np.unique(votes, axis=0, return_inverse=True)[1]
-        floor = trust * first_guess / (1 + np.bincount(combination, counts * ~np.isnan(labels))[combination])
-        says = np.eye(2)[votes]
-        model, belief = None, first_guess
-        for _ in range(_ITERATIONS):
-            belief = np.where(np.isnan(labels), belief, labels)
-            weights = np.stack([1 - belief, belief]) * counts
-            rows = weights.sum(axis=1) + _PRIOR_ROWS
-            seen = np.einsum("yr,ria,rjb->yijab", weights, says, says, optimize=True)
-            assumed = _PRIOR_ROWS * np.einsum("ya,yb->yab", _PRIOR_RATES, _PRIOR_RATES)[:, None, None]
-            model = cls(rows / rows.sum(), (seen + assumed) / rows.reshape(2, 1, 1, 1, 1))
-            belief = np.maximum(model.posterior(votes), floor)
+    def fit(cls, expected_counts: Callable[[Self | None], np.ndarray]) -> Self:
+        """Fit by expectation maximisation. ``expected_counts`` sums :meth:`Ballots.expected_counts` over all rows."""
+        assumed = _PRIOR_ROWS * np.einsum("ya,yb->yab", _PRIOR_RATES, _PRIOR_RATES)[:, None, None]
+        model, seen = None, np.nan
+        for _ in range(_MAX_ITERATIONS):
+            before, seen = seen, expected_counts(model) + assumed
+            rows = seen[:, 0, 0].sum(axis=(1, 2))
+            model = cls(rows / rows.sum(), seen / rows.reshape(2, 1, 1, 1, 1))
+            if np.allclose(seen, before, _TOLERANCE):
+                break
         return model
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The chance of a positive label for each row of 0/1 ``votes``."""
-        given_parent = self.joint / self.joint.sum(axis=3, keepdims=True)
-        alone, chances = self.joint[:, :, 0].sum(axis=3), np.tile(self.shares[:, None], len(votes))
+    def log_odds(self, votes: np.ndarray) -> np.ndarray:
+        """The log-odds of a positive label for each row of 0/1 ``votes``."""
+        given_parent = np.log(self.joint / self.joint.sum(axis=3, keepdims=True))
+        alone, logs = np.log(self.joint[:, :, 0].sum(axis=3)), np.tile(np.log(self.shares)[:, None], len(votes))
         for voter, parent in enumerate(self.parents()):
             if parent == _NO_PARENT:
-                chances *= alone[:, voter, votes[:, voter]]
+                logs += alone[:, voter, votes[:, voter]]
             else:
-                chances *= given_parent[:, voter, parent, votes[:, voter], votes[:, parent]]
-        return chances[1] / chances.sum(axis=0)
+                logs += given_parent[:, voter, parent, votes[:, voter], votes[:, parent]]
+        return logs[1] - logs[0]
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The chance of a positive label for each row of 0/1 ``votes``."""
+        return logistic(self.log_odds(votes))
 
     def firing_rates(self) -> np.ndarray:
         """Per label and voter, how often the voter fires: its false alarm rate and its recall."""
@@ -88,3 +85,26 @@ class LabelModel:
             parent, voter = np.unravel_index(outward.argmax(), outward.shape)
             parents[voter], placed[voter] = parent if outward.max() > 0 else _NO_PARENT, True
         return parents
+
+
+class Ballots(NamedTuple):
+    """Distinct rows of 0/1 ``votes``, each with its number of rows labelled ``no``, ``yes`` and not at all.
+
+    Voters that seldom fire together cannot vouch for each other. So the belief in a row of votes stays at ``trust``
+    times its ``first_guess`` or above, a floor that fades as labelled rows with those votes come in.
+    """
+
+    votes: np.ndarray
+    no: np.ndarray
+    yes: np.ndarray
+    unlabelled: np.ndarray
+    first_guess: np.ndarray
+    trust: float = 0.0
+
+    def expected_counts(self, model: LabelModel | None) -> np.ndarray:
+        """How many rows ``model``, or else the first guess, expects in each cell of :attr:`LabelModel.joint`."""
+        floor = self.trust * self.first_guess / (1 + self.no + self.yes)
+        belief = self.first_guess if model is None else np.maximum(model.posterior(self.votes), floor)
+        weights = np.stack([self.no + (1 - belief) * self.unlabelled, self.yes + belief * self.unlabelled])
+        says = np.eye(2)[self.votes]
+        return np.einsum("yr,ria,rjb->yijab", weights, says, says, optimize=True)

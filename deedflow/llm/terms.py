@@ -1,7 +1,6 @@
 """Terms, the features of a text: its words and their stems. Also how to find those that go with a label."""
 
-from collections.abc import Iterator
-from typing import Self
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.llm.batches import map_blocks
+from deedflow.llm.documents import KEY
 from deedflow.llm.sieve import sparse_join
 from deedflow.llm.words import ALPHANUMERIC, Words, run_starts
+from deedflow.scaling.joins import lookup_join
 
 # A term is a 64-bit hash whose lowest bit gives its form. Stems are the first bytes of a word, in several lengths.
 WORD, STEM = 0, 1
 STEM_BYTES = (4, 5, 6)
 
 _BLOCK_BYTES = 2 << 20
-_SIEVE_SIZE = 1 << 20
+_SIEVE_SIZE = 1 << 22
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
 
@@ -39,78 +40,79 @@ def _occurrences(texts: pa.Array, sieve: np.ndarray | None = None) -> tuple[np.n
     return terms[counted[numbers]], rows[numbers[counted[numbers]]]
 
 
-class Vocabulary:
-    """A set of terms, numbered in ascending order."""
+def terms_of(text: str) -> np.ndarray:
+    """The terms of a text's different words."""
+    return _occurrences(pa.array([text]))[0]
 
-    def __init__(self, terms: np.ndarray) -> None:
-        self.terms = np.unique(terms)
 
-    @classmethod
-    def of_words(cls, words: str) -> Self:
-        """The whole words of a text."""
-        terms, _ = _occurrences(pa.array([words]))
-        return cls(terms[terms % 2 == WORD])
+def find_terms(texts: DataFrame, known: DataFrame, patterns: Mapping[int, str]) -> DataFrame:
+    """Join each document's ``KEY`` to the rows of ``known`` whose ``term`` it has, with the ``hits`` of its words.
 
-    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the terms in a block of texts and their rows, once for each different word with the term."""
-        sieve = np.zeros(_SIEVE_SIZE, bool)
-        sieve[self.terms % _SIEVE_SIZE] = True
-        terms, rows = _occurrences(texts, sieve)
-        known = np.isin(terms, self.terms)
-        return np.searchsorted(self.terms, terms[known]), rows[known]
+    ``patterns`` gives further terms, which a text has if it matches their RE2 pattern. ``known`` is a stored table of
+    any size: tasks hold only a sieve of fixed size, which a very large table makes less selective.
+    """
+    bit = F.col("term").bitwiseAND(_SIEVE_SIZE - 1)
+    cells = known.groupBy(F.shiftright(bit, 6)).agg(F.expr("bit_or(shiftleft(1L, int(term & 63)))")).toArrow()
+    places, bits = (column.to_numpy() for column in cells)
+
+    def count(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sieve = np.zeros(_SIEVE_SIZE // 64, "<i8")
+        sieve[places] = bits
+        found = [_occurrences(block["text"], np.unpackbits(sieve.view(np.uint8), bitorder="little").view(bool))]
+        for term, pattern in patterns.items():
+            rows = np.flatnonzero(pc.match_substring_regex(block["text"], pattern))
+            found.append((np.full(len(rows), term), rows))
+        (terms, rows), hits = np.unique(np.hstack(found), axis=1, return_counts=True)
+        yield pa.record_batch({name: block[name].take(rows) for name in KEY} | {"term": terms, "hits": hits})
+
+    passed = map_blocks(texts.select(*KEY, "text"), count, "id bigint, version bigint, term bigint, hits bigint")
+    return lookup_join(passed, known, ["term"], "inner", spread_by=KEY)
 
 
 def telling_terms(examples: DataFrame, min_precision: float, min_evidence: float) -> DataFrame:
     """Every ``term`` that points to a ``label`` near 1 in the rows of ``examples``, with its ``evidence``.
 
     The term's occurrences must have a mean label of ``min_precision``, and their labels must be likelier under that
-    mean than under the overall one by ``min_evidence`` nats.
+    mean than under the overall one by ``min_evidence`` nats. In the means, a row counts with its ``weight``.
     """
 
     def count(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         terms, rows = _occurrences(block["text"])
-        labelled = pa.table({"term": terms, "label": block["label"].take(rows)})
-        sums = labelled.group_by("term", use_threads=False).aggregate([("label", "count"), ("label", "sum")])
-        yield from sums.rename_columns(["term", "n", "yes"]).to_batches()
+        labelled = pa.table({"term": terms} | {name: block[name].take(rows) for name in ("weight", "yes")})
+        sums = [("weight", "count"), ("weight", "sum"), ("yes", "sum")]
+        summed = labelled.group_by("term", use_threads=False).aggregate(sums)
+        yield from summed.rename_columns(["term", "n", "weight", "yes"]).to_batches()
 
     def surprise(share: Column, expected: float) -> Column:
         return F.zeroifnull(share * F.log(F.try_divide(share, F.lit(expected))))
 
-    [(overall,)] = examples.select(F.zeroifnull(F.avg("label"))).collect()
-    precision = F.sum("yes") / F.sum("n")
+    weighted = examples.selectExpr("text", "double(weight)", "weight * label AS yes")
+    precision = F.sum("yes") / F.sum("weight")
+    [(overall,)] = weighted.select(F.zeroifnull(precision)).collect()
     evidence = F.sum("n") * (surprise(precision, overall) + surprise(1 - precision, 1 - overall))
     return (
-        map_blocks(examples.select("text", "label"), count, "term bigint, n bigint, yes double", _BLOCK_BYTES)
+        map_blocks(weighted, count, "term bigint, n bigint, weight double, yes double", _BLOCK_BYTES)
         .groupBy("term")
         .agg(precision.alias("precision"), F.round(evidence, 6).alias("evidence"))
         .where((F.col("precision") >= max(min_precision, overall)) & (F.col("evidence") >= min_evidence))
     )
 
 
-def strongest_terms(telling: DataFrame, count: int) -> np.ndarray:
-    """The ``count`` of the ``telling`` terms that have the most evidence."""
-    return _collected(telling.orderBy(F.desc("evidence"), "term").limit(count))
-
-
-def explaining_terms(texts: DataFrame, telling: DataFrame) -> np.ndarray:
+def explaining_terms(texts: DataFrame, telling: DataFrame) -> DataFrame:
     """Those of the ``telling`` terms that are the strongest of their form in some text. The others only come along.
 
-    ``telling`` may have any size, and should be stored. Only the result is collected.
+    ``telling`` may have any size, and should be stored.
     """
 
-    def terms_of(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def listed(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         terms, rows = _occurrences(block["text"])
         yield pa.record_batch({"text_hash": block["text_hash"].take(rows), "term": terms})
 
     hashed = texts.select("text", F.xxhash64("text").alias("text_hash"))
-    occurrences = map_blocks(hashed, terms_of, "text_hash bigint, term bigint")
+    occurrences = map_blocks(hashed, listed, "text_hash bigint, term bigint")
     winners = (
         sparse_join(occurrences, telling, ["term"], spread_by=["text_hash"])
         .groupBy("text_hash", F.col("term").bitwiseAND(STEM))
         .agg(F.min_by("term", F.struct(-F.col("evidence"), "term")).alias("term"))
     )
-    return _collected(winners.select("term").distinct())
-
-
-def _collected(terms: DataFrame) -> np.ndarray:
-    return np.array([row["term"] for row in terms.collect()], np.int64)
+    return winners.select("term").distinct()

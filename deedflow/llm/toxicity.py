@@ -2,34 +2,32 @@
 
 Word lists and patterns vote on every document. Where some documents have labels, further lists of words and stems are
 learned from them, which carries the method to languages that the built-in lists do not know. A label model turns the
-votes into a chance that the document is toxic, and a logistic regression is trained on those chances.
+votes into a chance that the document is toxic, and a logistic regression is trained on those chances. Its inputs are
+hashed terms and votes, and the label model's own log-odds, so it also heeds voters that its examples never show.
+
+Terms stay in tables, however many there are, and only documents that have one leave their task.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSlicer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.functions.general import number_for
-from deedflow.llm.documents import with_derived
-from deedflow.llm.label_model import LabelModel
+from deedflow.llm.boosting import logistic
+from deedflow.llm.documents import KEY, key_of, unused_name, with_findings
+from deedflow.llm.label_model import Ballots, LabelModel
 from deedflow.llm.sieve import sparse_join
-from deedflow.llm.terms import STEM, WORD, Vocabulary, explaining_terms, strongest_terms, telling_terms
-from deedflow.llm.words import lists_of, spread, text_blocks
-from deedflow.scaling.joins import lookup_join
-from deedflow.sources.storage import ScratchFolder, empty_table, scratch_table
+from deedflow.llm.terms import WORD, explaining_terms, find_terms, telling_terms, terms_of
+from deedflow.scaling.joins import fits_broadcast, lookup_join
+from deedflow.sources.storage import ScratchFolder, empty_table, measured_table, scratch_result, scratch_table
 
 MAX_TRAINING_ROWS = 50_000
-MAX_TERMS = 5_000
-# The combinations of votes are collected, and this bounds how many there can be.
-MAX_VOTERS = 18
+WEIGHT_SLOTS = 1 << 18
 THRESHOLD = 0.5
 
 # Common English words of abuse, by kind. Each list is one voter.
@@ -53,91 +51,66 @@ _MIN_LEXICON_EVIDENCE, _MIN_FEATURE_EVIDENCE = 10.0, 15.0
 _TELLING_HITS = 3
 # The penalty on the weights is worth this many training rows, and this share of it is L1.
 _PENALTY_ROWS, _L1_SHARE = 0.1, 0.9
-_OPTIMISER_STEPS = 40
-
-
-class Lexicon(NamedTuple):
-    """A voter that fires on a text whose different words have ``min_hits`` of its terms."""
-
-    terms: np.ndarray
-    min_hits: int = 1
-
-
-class Voters:
-    """Lexicons and patterns. A text's votes are one number, with a bit for each voter in ``names``."""
-
-    def __init__(self, lexicons: Mapping[str, Lexicon], patterns: Mapping[str, str]) -> None:
-        self.names, self.lexicon_count = [*lexicons, *patterns], len(lexicons)
-        if len(self.names) > MAX_VOTERS:
-            raise ValueError(f"There can be {MAX_VOTERS} voters at most.")
-        self._lexicons, self._patterns = list(lexicons.values()), list(patterns.values())
-        self.vocabulary = Vocabulary(np.concatenate([lexicon.terms for lexicon in self._lexicons]))
-
-    def vote(self, texts: pa.Array, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The votes on a block of texts, given which of its ``rows`` have which ``terms`` of the lexicons."""
-        votes = np.zeros(len(texts), np.int32)
-        for bit, (listed, min_hits) in enumerate(self._lexicons):
-            votes[np.bincount(rows[np.isin(terms, listed)], minlength=len(texts)) >= min_hits] |= 1 << bit
-        for bit, pattern in enumerate(self._patterns, self.lexicon_count):
-            votes[np.flatnonzero(pc.match_substring_regex(texts, pattern))] |= 1 << bit
-        return votes
-
-    def votes_on(self, text: Column) -> Column:
-        """The votes on a column of texts."""
-
-        def on_block(texts: pa.Array) -> np.ndarray:
-            numbers, rows = self.vocabulary.find(texts)
-            return self.vote(texts, self.vocabulary.terms[numbers], rows)
-
-        def votes(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([on_block(texts[block]) for block in text_blocks(texts)]))
-
-        return F.arrow_udf(votes, "int")(text)
-
-    def as_matrix(self, votes: np.ndarray) -> np.ndarray:
-        """Votes with a 0/1 column per voter."""
-        return votes[:, None] >> np.arange(len(self.names)) & 1
+_OPTIMISER_STEPS = 80
 
 
 @dataclass(frozen=True)
-class Features:
-    """The binary inputs of the classifier: one, two and three hits of each term of a vocabulary, then the votes."""
-
-    voters: Voters
-    vocabulary: Vocabulary
-
-    def __len__(self) -> int:
-        return len(self.vocabulary.terms) * _TELLING_HITS + len(self.voters.names)
-
-    def of(self, text: Column) -> Column:
-        """The numbers of the features that each text has."""
-
-        def numbers(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._of_block(texts[block]) for block in text_blocks(texts)])
+class Voters:
+    """Lexicons and patterns. A voter fires on a text whose different words have ``min_hits`` of its terms.
 
-        return F.arrow_udf(numbers, "array<int>")(text)
+    ``terms`` has a row for each ``term`` of each ``voter``, by its place in ``min_hits``. A pattern's only term is that
+    number. A term whose voter is null is a feature of the classifier alone.
+    """
 
-    def _of_block(self, texts: pa.Array) -> pa.Array:
-        numbers, rows = self.vocabulary.find(texts)
-        votes = self.voters.vote(texts, self.vocabulary.terms[numbers], rows)
-        voting_rows, voters = np.nonzero(self.voters.as_matrix(votes))
-        (numbers, rows), hits = np.unique([numbers, rows], axis=1, return_counts=True)
-        pair, level = spread(np.minimum(hits, _TELLING_HITS))
-        numbers = np.append(numbers[pair] * _TELLING_HITS + level, len(self) - len(self.voters.names) + voters)
-        rows = np.append(rows[pair], voting_rows)
-        by_row = numbers[np.argsort(rows, kind="stable")].astype(np.int32)
-        return lists_of(by_row, np.bincount(rows, minlength=len(texts)))
+    min_hits: Mapping[str, int]
+    patterns: Mapping[int, str]
+    terms: DataFrame
+
+    def signs(self, texts: DataFrame) -> DataFrame:
+        """For each document with any term: its ``KEY``, the ``votes`` that fire, and its features as ``signs``."""
+        found = F.collect_set(F.struct("term", "voter", "hits")).alias("found")
+        hits = "aggregate(found, 0L, (total, entry) -> total + IF(entry.voter = voter, entry.hits, 0))"
+        needed = f"array({', '.join(map(str, self.min_hits.values()))})[voter]"
+        levels = f"transform(sequence(1L, least(entry.hits, {_TELLING_HITS})), level -> entry.term ^ level * 2)"
+        return find_terms(texts, self.terms, self.patterns).groupBy(*KEY).agg(found).selectExpr(
+            *KEY,
+            f"sort_array(filter(array_distinct(found.voter), voter -> {hits} >= {needed})) AS votes",
+            f"array_union(flatten(transform(found, entry -> {levels})), transform(votes, vote -> -1L - vote)) AS signs",
+        )
+
+    def as_matrix(self, votes: pa.Array) -> np.ndarray:
+        """Lists of votes with a 0/1 column per voter."""
+        matrix = np.zeros((len(votes), len(self.min_hits)), int)
+        matrix[votes.value_parent_indices().to_numpy(), votes.flatten().to_numpy()] = 1
+        return matrix
+
+    def ballots(self, tally: pa.RecordBatch) -> Ballots:
+        """Counted votes for the label model, which at first takes any lexicon's word."""
+        votes = self.as_matrix(tally["votes"])
+        first_guess = np.where(np.delete(votes, list(self.patterns), axis=1).any(axis=1), 0.95, 0.01)
+        counts = (tally[name].to_numpy() for name in ("no", "yes", "unlabelled"))
+        return Ballots(votes, *counts, first_guess, _LEXICON_TRUST)
+
+    def for_tasks(self) -> "Voters":
+        """A copy without the table, which cannot travel."""
+        return replace(self, terms=None)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier, with the label model that taught it."""
+    """A linear classifier, with the voters and the label model that taught it. The last weight is that model's."""
 
+    voters: Voters
     label_model: LabelModel
-    features: Features
     weights: np.ndarray
     intercept: float
 
+    def scores(self, votes: pa.Array, slots: pa.Array) -> np.ndarray:
+        """The chance that each text is toxic, given its votes and the distinct slots of its signs."""
+        odds = self.label_model.log_odds(self.voters.as_matrix(votes))
+        signs = np.bincount(slots.value_parent_indices(), self.weights[slots.flatten().to_numpy()], len(slots))
+        return logistic(self.intercept + signs + self.weights[-1] * odds)
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -145,116 +118,196 @@ def fit_toxicity(
     lexicons: Mapping[str, str] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS,
+    weight_slots: int = WEIGHT_SLOTS,
 ) -> ToxicityModel:
     """Learn a model from the texts of ``docs``, and from ``labels`` (``doc_id``, 0/1 ``toxic``) for some of them.
 
     The learned lexicons use all terms of all labelled texts, and count the copies of a text once. The label model uses
-    the votes on all documents. Only the classifier is fitted on a sample, of about ``max_training_rows`` distinct texts
-    at most, with up to ``max_terms`` terms besides those of the lexicons.
+    the votes of any number of voters on all documents. Only the classifier is fitted on a sample, of about
+    ``max_training_rows`` distinct texts at most, half of which goes to rare combinations of votes. Every telling term
+    of the sample reaches it, hashed to one of ``weight_slots``. The model's terms are a table in scratch space.
 
     Labels that are null or belong to no document are ignored, and of conflicting ones toxic wins. Null texts count as
-    empty. Without labels the given voters decide alone, and without documents the model calls everything clean.
+    empty. Without labels the given voters decide alone, and without documents their priors.
     """
     spark = docs.sparkSession
+    lasting = ScratchFolder(spark, "toxicity-model")
     with ScratchFolder(spark, "toxicity"):
         known = (empty_table(spark, "doc_id bigint, toxic int") if labels is None else labels).select("doc_id", "toxic")
-        known = known.dropna().groupBy("doc_id").agg(F.max(F.col("toxic").cast("double")).alias("label"))
-        texts, known = docs.select("doc_id", _readable_text()), scratch_table(known, "labels")
-
-        given = {name: Lexicon(Vocabulary.of_words(words).terms) for name, words in lexicons.items()}
-        voters = Voters(given | _learned_lexicons(texts, known), patterns)
-        votes = texts.select("doc_id", voters.votes_on(F.col("text")).alias("votes"))
-        label_model, posteriors, row_count = _fit_label_model(_with_labels(votes, known), voters)
-
-        drawn = F.xxhash64("text") / 2.0**64 + 0.5 <= max_training_rows / max(row_count, 1)
-        sample = _with_labels(texts.where(drawn), known).groupBy("text").agg(F.max("label").alias("label"))
-        posterior = F.coalesce("label", number_for(voters.votes_on(F.col("text")), posteriors))
-        examples = scratch_table(sample.withColumn("label", posterior), "examples")
-        terms = strongest_terms(telling_terms(examples, _MIN_PRECISION, _MIN_FEATURE_EVIDENCE), max_terms)
-        features = Features(voters, Vocabulary(np.append(terms, voters.vocabulary.terms)))
-        return ToxicityModel(label_model, features, *_fit_classifier(examples, features))
+        known = known.dropna().groupBy(key_of()[0]).agg(F.max(F.col("toxic").cast("double")).alias("label"))
+        texts, known = _texts(docs), scratch_table(known, "labels")
+
+        voters = _voters(lexicons, patterns, _learned_terms(texts, known))
+        votes = scratch_table(voters.signs(texts).select(*KEY, "votes").where("size(votes) > 0"), "votes")
+        voted = with_findings(texts, [*map(F.col, KEY)], votes, lambda found: {"votes": _or_none(found["votes"])})
+        counts = {"no": "label = 0", "yes": "label = 1", "unlabelled": "label IS NULL", "rows": "true"}
+        tally = _with_labels(voted.drop("text"), known).groupBy("votes")
+        tally = scratch_table(tally.agg(*(F.expr(f"count_if({counts[name]}) AS {name}") for name in counts)), "tally")
+        label_model = _fit_label_model(tally, voters)
+
+        sample = _with_labels(_stratified_sample(voted, tally, max_training_rows), known)
+        distinct = sample.groupBy("text", "votes", "weight").agg(F.max("label").alias("label"), F.min("id").alias("id"))
+        judged = distinct.withColumn("odds", _log_odds(voters, label_model)).withColumn("version", key_of()[1])
+        examples = scratch_table(judged.withColumn("label", F.expr("coalesce(label, 1 / (1 + exp(-odds)))")), "sample")
+        telling = telling_terms(examples, _MIN_PRECISION, _MIN_FEATURE_EVIDENCE).selectExpr("term", "int(NULL)")
+        voters = replace(voters, terms=lasting.table(voters.terms.union(telling), "terms"))
+        featured = examples.drop("text", "votes").join(voters.signs(examples), list(KEY), "left")
+        classifier = _fit_classifier(featured, _imagined_examples(spark, voters, label_model), weight_slots)
+        return ToxicityModel(voters, label_model, *classifier)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that ``text`` is toxic, and ``predicted``: 1 from 0.5 on, else 0.
 
-    The score depends on the whole text and on nothing else, so ids, repeated rows and other columns do not matter. A
-    null or empty text gets the score of a text without any sign of abuse. An empty table gives an empty result.
+    ``votes`` names the voters that fire. The score depends on the whole text and on nothing else, so ids, repeated rows
+    and other columns do not matter. A null or empty text gets the score of a text without any sign of abuse. An empty
+    table gives an empty result.
     """
+    scores, unremarkable = _scores(docs, model)
+    names = F.lit(list(model.voters.min_hits))
 
-    def results(score: Column) -> dict[str, Column]:
-        return {"score": score, "predicted": (score >= THRESHOLD).cast("int")}
+    def results(found: Column) -> dict[str, Column]:
+        score = F.coalesce(found["score"], F.lit(unremarkable))
+        votes = F.transform(_or_none(found["votes"]), lambda voter: F.get(names, voter))
+        return {"score": score, "predicted": (score >= THRESHOLD).cast("int"), "votes": votes}
 
-    return with_derived(docs, _score(model), results)
+    return with_findings(docs, key_of(), scores, results)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that :func:`score_toxicity` does not predict to be toxic, with their own columns."""
-    return docs.where(_score(model) < THRESHOLD)
+    (scores, unremarkable), name = _scores(docs, model), unused_name(docs, "_score")
+    scored = with_findings(docs, key_of(), scores.drop("votes"), lambda found: {name: found["score"]})
+    return scored.where(F.coalesce(name, F.lit(unremarkable)) < THRESHOLD).drop(name)
 
 
-def _readable_text() -> Column:
-    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(*key_of(), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
 
 
-def _score(model: ToxicityModel) -> Column:
-    weights = F.lit(model.weights)
-    present = model.features.of(_readable_text())
-    margin = F.aggregate(present, F.lit(model.intercept), lambda total, number: total + F.get(weights, number))
-    return 1 / (1 + F.exp(-margin))
+def _or_none(numbers: Column) -> Column:
+    return F.coalesce(numbers, F.array())
 
 
-def _with_labels(rows: DataFrame, known: DataFrame) -> DataFrame:
-    return lookup_join(rows, known, ["doc_id"], "left", spread_by=rows.columns)
+def _log_odds(voters: Voters, label_model: LabelModel) -> Column:
+    """The label model's log-odds for the ``votes``."""
+    voters = voters.for_tasks()
+    return F.arrow_udf(lambda votes: pa.array(label_model.log_odds(voters.as_matrix(votes))), "double")("votes")
+
+
+def _slots(count: int) -> Column:
+    """The distinct slots that ``HashingTF`` gives to the ``signs``."""
+    return F.sort_array(F.array_distinct(F.transform("signs", lambda sign: F.pmod(F.hash(sign), F.lit(count)))))
+
+
+def _scores(docs: DataFrame, model: ToxicityModel) -> tuple[DataFrame, float]:
+    """The stored ``votes`` and ``score`` of the documents with any sign, and the score of all others."""
+    sent, nothing = replace(model, voters=model.voters.for_tasks()), pa.array([[]], pa.list_(pa.int32()))
 
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns("slots").append_column("score", sent.scores(batch["votes"], batch["slots"]))
 
-def _labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
-    return sparse_join(texts, known, ["doc_id"], spread_by=texts.columns)
+    signs = model.voters.signs(_texts(docs)).select(*KEY, "votes", _slots(len(model.weights) - 1).alias("slots"))
+    scores = signs.mapInArrow(scored, "id bigint, version bigint, votes array<int>, score double")
+    return scratch_table(scores, "scores"), model.scores(nothing, nothing).item()
 
 
-def _learned_lexicons(texts: DataFrame, known: DataFrame) -> dict[str, Lexicon]:
-    """Voters for the words and for the stems that best explain the toxic documents."""
-    with ScratchFolder(texts.sparkSession, "lexicons"):
-        distinct = scratch_table(_labelled(texts, known).groupBy("text").agg(F.max("label").alias("label")), "texts")
+def _with_labels(rows: DataFrame, known: DataFrame) -> DataFrame:
+    return lookup_join(rows, known, ["id"], "left", spread_by=KEY)
+
+
+def _learned_terms(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The words and the stems that best explain the toxic documents."""
+
+    def explaining() -> DataFrame:
+        labelled = sparse_join(texts, known, ["id"], spread_by=KEY).groupBy("text").agg(F.max("label").alias("label"))
+        distinct = scratch_table(labelled, "texts").withColumn("weight", F.lit(1))
         telling = scratch_table(telling_terms(distinct, _MIN_PRECISION, _MIN_LEXICON_EVIDENCE), "terms")
-        terms = explaining_terms(distinct.where("label = 1"), telling)
-    words, stems = (terms[terms % 2 == form] for form in (WORD, STEM))
-    by_hits = {f"learned stems, {hits} or more": Lexicon(stems, hits) for hits in range(1, _TELLING_HITS + 1)}
-    return {"learned words": Lexicon(words), **by_hits}
+        return explaining_terms(distinct.where("label = 1"), telling)
+
+    return scratch_result(texts.sparkSession, "lexicons", explaining)
+
+
+def _voters(lexicons: Mapping[str, str], patterns: Mapping[str, str], learned: DataFrame) -> Voters:
+    """The given voters, then one for the ``learned`` words, and one for each number of words with a learned stem."""
+    min_hits = dict.fromkeys([*patterns, *lexicons, "learned words"], 1)
+    min_hits |= {f"learned stems, {hits} or more": hits for hits in range(1, _TELLING_HITS + 1)}
+    words = len(patterns) + len(lexicons)
+    if len(min_hits) != words + 1 + _TELLING_HITS:
+        raise ValueError("Every voter needs a name of its own.")
+    listed = [[number] for number in range(len(patterns))]
+    listed += [terms[terms % 2 == WORD] for terms in map(terms_of, lexicons.values())]
+    given = pa.table({"terms": pa.array(listed, pa.list_(pa.int64())), "voter": np.arange(words, dtype=np.int32)})
+    terms = learned.sparkSession.createDataFrame(given).selectExpr("explode(terms) AS term", "voter")
+    by_form = f"explode(IF(term & 1 = {WORD}, array({words}), sequence({words + 1}, {words + _TELLING_HITS})))"
+    terms = scratch_table(terms.union(learned.selectExpr("term", by_form)), "voters")
+    return Voters(min_hits, dict(enumerate(patterns.values())), terms)
+
+
+def _fit_label_model(tally: DataFrame, voters: Voters) -> LabelModel:
+    """Fit to the counts of each combination of votes: in place if they are measured to be few, else by a job a step."""
+    voters, size = voters.for_tasks(), len(voters.min_hits)
+
+    def expected(batches: Iterator[pa.RecordBatch], model: LabelModel | None) -> np.ndarray:
+        return sum((voters.ballots(batch).expected_counts(model) for batch in batches), np.zeros((2, size, size, 2, 2)))
+
+    def expected_in_tasks(model: LabelModel | None) -> np.ndarray:
+        def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = expected(batches, model).ravel()
+            yield pa.record_batch({"cell": np.arange(len(counts)), "count": counts})
+
+        sums = tally.mapInArrow(cells, "cell bigint, count double").groupBy("cell").sum("count")
+        return sums.toArrow().sort_by("cell")[1].to_numpy().reshape(2, size, size, 2, 2)
+
+    if not fits_broadcast(tally):
+        return LabelModel.fit(expected_in_tasks)
+    collected = tally.toArrow().combine_chunks().to_batches()
+    return LabelModel.fit(lambda model: expected(collected, model))
+
+
+def _stratified_sample(voted: DataFrame, tally: DataFrame, size: int) -> DataFrame:
+    """Texts drawn by their hash, each with the ``weight`` of those that it stands for.
+
+    Half of ``size`` is drawn evenly from all texts, and half is shared equally between the combinations of votes.
+    """
+    [(rows, combinations)] = tally.agg(F.greatest(F.sum("rows"), F.lit(1)), F.count("*")).collect()
+    rate = F.least(F.lit(1.0), size / 2 / rows + size / 2 / (F.col("rows") * combinations))
+    [(silent,)] = tally.where("size(votes) = 0").agg(F.zeroifnull(F.max(rate))).collect()
+    lot = F.xxhash64("text") / 2.0**64 + 0.5
+    possible = voted.where((F.size("votes") > 0) | (lot <= silent))
+    rated = lookup_join(possible, tally.select("votes", rate.alias("rate")), ["votes"], "inner", spread_by=KEY)
+    return rated.where(lot <= F.col("rate")).withColumn("weight", 1 / F.col("rate"))
 
 
-def _fit_label_model(rows: DataFrame, voters: Voters) -> tuple[LabelModel, dict[int, float], int]:
-    """The label model, its posterior for each combination of votes that occurs, and the number of rows."""
-    tally = rows.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
-    votes, labels, counts = (column.to_numpy() for column in tally.columns)
-    matrix = voters.as_matrix(votes)
-    first_guess = np.where(matrix[:, : voters.lexicon_count].any(axis=1), 0.95, 0.01)
-    model = LabelModel.fit(matrix, counts, labels, first_guess, _LEXICON_TRUST)
-    return model, dict(zip(votes.tolist(), model.posterior(matrix).tolist())), int(counts.sum())
+def _imagined_examples(spark: SparkSession, voters: Voters, label_model: LabelModel) -> DataFrame:
+    """Texts without terms on which no voter, one voter or all fire. They hold the fit where the sample is silent."""
+    count = len(voters.min_hits)
+    votes = np.vstack([np.zeros(count, int), np.eye(count, dtype=int), np.ones(count, int)])
+    return spark.createDataFrame(pa.table({"odds": label_model.log_odds(votes), "label": label_model.posterior(votes)}))
 
 
-def _fit_classifier(examples: DataFrame, features: Features) -> tuple[np.ndarray, float]:
+def _fit_classifier(examples: DataFrame, imagined: DataFrame, weight_slots: int) -> tuple[np.ndarray, float]:
     """The weights and intercept of a logistic regression, in which a text is toxic with the weight of its label."""
-    spark = examples.sparkSession
-    # One imagined text without features, almost surely clean, keeps the fit finite when a class has no example.
-    blank = spark.range(1).selectExpr("CAST(array() AS array<int>) AS present", "0.001D AS label")
     outcomes = (
-        examples.select(features.of(F.col("text")).alias("present"), "label")
-        .unionByName(blank)
-        .selectExpr("CAST(present AS array<string>)", "stack(2, 1, label, 0, 1 - label) AS (toxic, weight)")
-        .groupBy("present", "toxic")
-        .agg(F.sum("weight").alias("weight"))
-        .repartition(spark.sparkContext.defaultParallelism)
+        examples.unionByName(imagined, allowMissingColumns=True)
+        .withColumn("signs", F.sort_array(_or_none(F.col("signs"))))
+        .selectExpr("signs", "odds", "stack(2, 1, label, 0, 1 - label) AS (toxic, share)")
+        .groupBy("signs", "odds", "toxic")
+        .agg(F.sum("share").alias("share"))
+        .repartition(examples.sparkSession.sparkContext.defaultParallelism)
     )
-    names = [str(number) for number in range(len(features))]
-    encoder = CountVectorizerModel.from_vocabulary(names, "present", "features")
+    stored, seen = measured_table(outcomes, "outcomes", texts=F.sum("share"))
+    hashed = HashingTF(numFeatures=weight_slots, binary=True, inputCol="signs", outputCol="slots").transform(stored)
+    # The optimiser is spared the slots that no example has.
+    used = sorted({0, *stored.select(F.explode(_slots(weight_slots))).distinct().toArrow()[0].to_pylist()})
+    inputs = VectorSlicer(inputCol="slots", outputCol="used", indices=used).transform(hashed)
     regression = LogisticRegression(
         labelCol="toxic",
-        weightCol="weight",
-        regParam=_PENALTY_ROWS / (examples.count() + 1),
+        weightCol="share",
+        regParam=_PENALTY_ROWS / seen["texts"],
         elasticNetParam=_L1_SHARE,
         standardization=False,
         maxIter=_OPTIMISER_STEPS,
-    ).fit(encoder.transform(scratch_table(outcomes, "outcomes")))
-    return regression.coefficients.toArray(), regression.intercept
+    ).fit(VectorAssembler(inputCols=["used", "odds"], outputCol="features").transform(inputs))
+    return np.bincount([*used, weight_slots], regression.coefficients.toArray()), regression.intercept

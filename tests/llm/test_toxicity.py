@@ -3,18 +3,28 @@
 The abuse in these texts is made up for the tests.
 """
 
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from deedflow.llm.label_model import LabelModel
+from deedflow.llm.label_model import Ballots, LabelModel
 from deedflow.llm.queries import toxicity_scores, training_labels
-from deedflow.llm.toxicity import fit_toxicity, score_toxicity
+from deedflow.llm.terms import terms_of
+from deedflow.llm.toxicity import LEXICONS, PATTERNS, WEIGHT_SLOTS, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents_of, prose
 from tests.support import column
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, medium_dir):
+    """The sample documents, and a model of them."""
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    return docs, fit_toxicity(docs, training_labels(spark, medium_dir))
+
+
 def predictions(spark, model, texts):
     return column(score_toxicity(documents_of(spark, texts), model), "predicted", "doc_id")
 
@@ -26,7 +36,7 @@ def test_label_model_finds_accuracies_and_a_copying_voter_without_labels():
     votes = random.random((rows, 5)) < rates
     votes = np.column_stack([votes, votes[:, 4] ^ (random.random(rows) < 0.02)]).astype(int)
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    model = LabelModel.fit(patterns, counts, np.full(len(counts), np.nan), 0.01 + 0.9 * patterns[:, :4].any(axis=1))
+    model = LabelModel.fit(Ballots(patterns, 0, 0, counts, 0.01 + 0.9 * patterns[:, :4].any(axis=1)).expected_counts)
     assert model.accuracies() == pytest.approx((votes == truth[:, None]).mean(axis=0), abs=0.02)
     assert model.correlations()[4, 5] > 0.9 > 0.1 > abs(model.correlations()[0, 1])
     assert ((model.posterior(votes) > 0.5) == truth).mean() > 0.96
@@ -41,6 +51,43 @@ def test_query_is_accurate_on_held_out_labels(spark, medium_dir):
     assert unseen.predicted[unseen.toxic == 1].mean() >= 0.8 and unseen.predicted[unseen.toxic == 0].mean() <= 0.03
 
 
+def test_votes_and_scores_equal_a_plain_scorer(fitted):
+    docs, model = fitted
+    names, listed = list(model.voters.min_hits), model.voters.terms.collect()
+    possible = [term ^ 2 * level for term, _ in listed for level in (1, 2, 3)] + list(range(-len(names), 0))
+    hashed = docs.sparkSession.createDataFrame(possible, "bigint").selectExpr("*", f"pmod(hash(value), {WEIGHT_SLOTS})")
+    weights, slots = model.weights, dict(hashed.collect())
+
+    def judged(text):
+        words = set(re.findall(r"[^\W_]+", text.lower()))
+        hits = Counter(terms_of(text).tolist())
+        hits.update(names.index(name) for name, pattern in PATTERNS.items() if re.search(pattern, text))
+        totals = Counter(names[voter] for term, voter in listed if voter is not None for _ in range(hits[term]))
+        votes = [name for name, least in model.voters.min_hits.items() if totals[name] >= least]
+        assert all((name in votes) == bool(words & set(lexicon.split())) for name, lexicon in LEXICONS.items())
+        signs = {term ^ 2 * level for term, _ in listed for level in range(1, min(hits[term], 3) + 1)}
+        signs |= {-1 - names.index(name) for name in votes}
+        [odds] = model.label_model.log_odds(np.isin([names], votes).astype(int))
+        margin = model.intercept + weights[-1] * odds + sum(weights[list({slots[sign] for sign in signs})])
+        return votes, pytest.approx(1 / (1 + np.exp(-margin)))
+
+    for row in score_toxicity(docs, model).collect():
+        assert (row.votes, row.score) == judged(row.text)
+
+
+def test_voters_that_never_fired_in_training_still_count(spark, fitted):
+    texts = ["You fucking bastard, this is bullshit and I will kill you.", "The weather is fine."]
+    assert predictions(spark, fitted[1], texts) == [1, 0]
+
+
+def test_forty_voters_and_a_small_sample_that_keeps_rare_votes(spark):
+    words = prose("abuse", 40, vocabulary=10**9).split()
+    toxic = [f"{prose(at, 20)} {words[at]} {words[at - 1]} {words[at - 7]}" for at in range(40)]
+    docs = documents_of(spark, toxic + [prose(f"clean {number}", 20) for number in range(3_000)])
+    model = fit_toxicity(docs, lexicons={word: word for word in words}, max_training_rows=100)
+    assert predictions(spark, model, [f"{words[0]} {words[20]} {words[39]}", prose("new", 20)]) == [1, 0]
+
+
 def test_a_family_of_words_is_learned_from_dirty_labels(spark):
     def text(number):
         family = " ".join(f"grumpf{word}" for word in prose(f"abuse {number}", 3).split())
@@ -66,8 +113,7 @@ def test_the_many_words_of_a_long_toxic_text_do_not_crowd_out_rarer_abuse(spark,
 def test_copies_of_one_toxic_text_are_no_evidence_against_its_words(spark):
     docs = documents_of(spark, ["garden party, grumpf"] * 30 + [prose(number, 20) for number in range(100)])
     labels = spark.createDataFrame([(number, int(number < 30)) for number in range(130)], "doc_id bigint, toxic int")
-    learned = fit_toxicity(docs, labels, lexicons={}).features.voters.vocabulary
-    assert learned.terms.tolist() == []
+    assert fit_toxicity(docs, labels, lexicons={}, patterns={}).voters.terms.isEmpty()
 
 
 def test_the_given_voters_suffice_without_labels_and_texts_are_read_whole(spark):
