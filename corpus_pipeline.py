@@ -30,16 +30,22 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines and bring ``n_chars`` up to date. A document that consisted only of such lines goes."""
+    """Drop recurring lines and bring ``n_chars`` up to date. A document that consisted only of such lines goes.
+
+    Near copies count once. Otherwise they would lose their common text here, and pass the next stage as scraps.
+    """
     dropped = unused_name(docs, "dropped_lines")
-    cleaned, changed = drop_template_lines(docs, dropped_column=dropped), F.size(dropped) > 0
+    cleaned, changed = drop_template_lines(docs, count_copies_once=True, dropped_column=dropped), F.size(dropped) > 0
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
     return cleaned.where(~changed | F.col("text").rlike(r"\S")).drop(dropped)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles agree by 80% or more."""
+    """Keep the first document of each group whose five-word shingles agree by 80% or more.
+
+    Of rows that agree in id and text, the one stays whose other columns sort first.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -49,7 +55,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and order the documents by the curriculum, and add their ``epoch`` and ``position``."""
+    """Repeat and order the documents by the curriculum. ``epoch`` and ``position`` are added, or replaced."""
     return mix_in_training_order(docs, schedules_in_turn(docs, CURRICULUM))
 
 
