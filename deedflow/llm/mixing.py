@@ -66,6 +66,7 @@ def mix_in_training_order(
     """The mix that :func:`plan_mix` describes: a document's row once for each ``epoch``, sorted by ``position``.
 
     The sort is by ranges, so the files of the written table can be read one after another. Ties go to the smaller id.
+    Input columns named ``epoch`` or ``position`` are replaced.
     """
     plan = _stored_plan(docs, schedules, budget_ratio, max_epochs, seed).select(*KEY, "source", "positions")
     turn = unused_name(docs, "_turn")

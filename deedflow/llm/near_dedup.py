@@ -28,6 +28,7 @@ from deedflow.llm.sieve import sparse_join
 from deedflow.llm.words import portions, run_starts, spread
 from deedflow.scaling.components import component_roots
 from deedflow.scaling.joins import lookup_join, salted_join
+from deedflow.scaling.ordered import first_rows
 from deedflow.sources.storage import scratch_result, scratch_table
 
 TILE_SHINGLES = 1_000_000
@@ -59,14 +60,18 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
-    """The rows that :func:`find_near_duplicates` keeps, with their own columns. Of identical rows with words, one."""
+    """The rows that :func:`find_near_duplicates` keeps, with their own columns.
+
+    Of rows that agree in id and in a text with words, one stays: that whose columns, written as JSON, sort first.
+    """
     groups = _groups(docs, minhash, tile_shingles).withColumn("leads", F.col("leader") == F.struct(*KEY))
     exceptions = groups.selectExpr(*KEY, "IF(leads, rows, 0) AS kept_rows").where("kept_rows <> 1")
     name = unused_name(docs, "_kept_rows")
     marked = with_findings(docs, key_of(), exceptions, lambda found: {name: found["kept_rows"]})
     kept = marked.where(F.isnull(name))
     if not exceptions.where("kept_rows > 1").isEmpty():
-        kept = kept.unionByName(marked.where(F.col(name) > 1).dropDuplicates(["doc_id", "text"]))
+        repeated = marked.where(F.col(name) > 1)
+        kept = kept.union(first_rows(repeated, ["doc_id", "text"], [F.to_json(F.struct("*"))], 1, name))
     return kept.drop(name)
 
 

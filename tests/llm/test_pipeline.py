@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, mix_sources, remove_near_duplicates, remove_template_lines, run
 from deedflow.sources.storage import scratch_table
-from tests.llm.support import CLASHING_NAMES, prose
+from tests.llm.support import CLASHING_NAMES, documents_of, prose
 from tests.support import column
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -64,6 +64,24 @@ def test_the_mix_orders_and_repeats_what_is_left(stage_results):
     assert {row.epoch for row in rows} == {0, 1} and all(0 < row.position < 1 for row in rows)
 
 
+def test_many_near_copies_of_several_lines_leave_one_whole_document(spark):
+    body = [prose(f"body {number}", 25) for number in range(8)]
+    copies = ["\n".join([*body[: at % 8], prose(at, 7), *body[at % 8 :]]) for at in range(15)]
+    cleaned = scratch_table(remove_template_lines(spark, documents_of(spark, copies), ""), "cleaned")
+    assert column(remove_near_duplicates(spark, cleaned, ""), "text") == copies[:1]
+
+
+def test_of_rows_that_differ_only_in_other_columns_the_least_stays(spark):
+    rows = [(1, "the same text", lang, "web", 13) for lang in ("fr", "de", "en")]
+    assert column(remove_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), ""), "lang") == ["de"]
+
+
+def test_the_mix_replaces_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(1, "two words", "en", "web", 9)], SCHEMA)
+    mix = mix_sources(spark, docs.withColumns(dict.fromkeys(["epoch", "position"], F.lit("mine"))), "")
+    assert mix.collect() == mix_sources(spark, docs, "").collect() != []
+
+
 def test_run_on_the_sample_tables(spark, small_dir):
     positions = column(run(spark, small_dir), "position")
     assert positions and positions == sorted(positions)
