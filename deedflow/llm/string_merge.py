@@ -3,6 +3,7 @@
 Strings are the rows of a matrix of bytes. With each goes the length of the prefix that it shares with the row before.
 """
 
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
@@ -69,13 +70,13 @@ def merge_runs(strings: np.ndarray, shared: np.ndarray, bounds: Sequence[int]) -
 
     for first, way_up in zip(np.where(sizes > 0, np.asarray(bounds[:-1]) * words, exhausted).tolist(), ways_up):
         winner = play(first, way_up)
-    taken, following, run_of = [], memoryview(following), memoryview(np.repeat(np.arange(leaves), sizes))
+    taken, following, run_of = array("q"), memoryview(following), memoryview(np.repeat(np.arange(leaves), sizes))
     for _ in range(count):
         taken.append(winner)
         row = winner // words
         winner = play(following[row], ways_up[run_of[row]])
 
-    order, word = np.divmod(np.array(taken, np.int64), words)
+    order, word = np.divmod(np.asarray(taken, np.int64), words)
     differing_bits = np.frexp((table[order, word] ^ table[np.roll(order, 1), word]).astype(float))[1]
     merged_shares = np.minimum((word + 1) * _WORD_BYTES - (differing_bits + 7) // 8, strings.shape[1])
     merged_shares[:1] = 0
@@ -88,9 +89,10 @@ def _word_codes(strings: np.ndarray, spare_rows: int) -> np.ndarray:
     A last word with the row's number keeps equal strings apart. The ``spare_rows`` begin with the greatest codes.
     """
     count, words = len(strings), -(-strings.shape[1] // _WORD_BYTES)
-    padded = np.zeros((count + spare_rows, words * _WORD_BYTES + 8), np.uint8)
-    padded[:count, : strings.shape[1]] = strings
-    codes = np.ndarray((len(padded), words + 1), ">u8", padded, strides=(padded.shape[1], _WORD_BYTES)) >> 16
+    codes = np.zeros((count + spare_rows, words + 1), "<u8")
+    for byte in range(_WORD_BYTES):
+        column = strings[:, byte::_WORD_BYTES]
+        codes.view(np.uint8)[:count, _WORD_BYTES - 1 - byte :: 8][:, : column.shape[1]] = column
     codes[:, -1] = np.arange(len(codes))
     codes |= np.arange(words + 1, 0, -1, dtype=np.uint64) << 48
     codes[count:, 0] = (_EXHAUSTED << 48) + np.arange(spare_rows, dtype=np.uint64)

@@ -202,7 +202,7 @@ def _verdicts_in(packets: pa.Table) -> np.ndarray:
 def _spans_by_document(match_bytes: int, packets: pa.Table) -> pa.Table:
     """For each document among the verdicts, the maximal spans of bytes that its repeated windows cover."""
     verdicts = _verdicts_in(packets)
-    verdicts = verdicts.take(np.lexsort([verdicts[field] for field in ("start", *KEY)]))
+    verdicts = _joined(verdicts.take(np.lexsort([verdicts[field] for field in ("start", *KEY)])))
     firsts = run_starts(*(verdicts[field] for field in KEY))
     facts = np.column_stack([verdicts[field] for field in ("start", "stop", "echo")])
     spans = [_covered(document, match_bytes) for document in np.split(facts, firsts[1:])]
@@ -211,6 +211,15 @@ def _spans_by_document(match_bytes: int, packets: pa.Table) -> pa.Table:
     return pa.table({field: verdicts[field][firsts] for field in KEY} | {"spans": lists_of(listed, counts)})
 
 
+def _joined(verdicts: np.ndarray) -> np.ndarray:
+    """Sorted verdicts, with each row of alike ones that follow on each other made one."""
+    gaps = np.cumsum(verdicts["start"] != np.roll(verdicts["stop"], 1))
+    firsts = run_starts(gaps, *(verdicts[field] for field in (*KEY, "echo")))
+    joined = verdicts.take(firsts)
+    joined["stop"] = np.maximum.reduceat(verdicts["stop"], firsts)
+    return joined
+
+
 def _covered(verdicts: np.ndarray, match_bytes: int) -> np.ndarray:
     is_repeat = np.zeros(verdicts[:, 1].max() + 1, bool)
     for start, stop, echo in verdicts.tolist():

@@ -9,6 +9,7 @@ Hashes choose anchors and tasks; whether two windows are equal is decided by the
 
 import struct
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -173,15 +174,21 @@ class SuffixFormat:
 
     def merge(self, packed_runs: Sequence[bytes]) -> Run:
         """One run of all the suffixes in the results of :meth:`pack`."""
-        parts = [list(_decompressed(packed)) for packed in packed_runs]
-        numbers, texts = map(np.concatenate, zip(*parts))
-        run = Run(np.zeros(len(numbers), self.dtype), numbers[:, :2].copy().view("<u2").ravel().astype(np.int64))
-        rows = _bytes_of(run.suffixes)
-        rows[:, self._text_end :] = numbers[:, 2:]
-        rows[:, : self._text_end][self._is_sent(run)] = texts.ravel()
-        restore_prefixes(rows, np.minimum(run.shared, self._text_end))
-        order, shared = merge_runs(rows, run.shared, offsets_of(np.array([len(part[0]) for part in parts])))
-        return Run(_rows_at(run.suffixes, order), shared)
+        runs, bounds = self._unpack(packed_runs)
+        order, shared = merge_runs(_bytes_of(runs.suffixes), runs.shared, bounds)
+        return Run(_rows_at(runs.suffixes, order), shared)
+
+    def _unpack(self, packed_runs: Sequence[bytes]) -> tuple[Run, np.ndarray]:
+        """The runs one after another, and where each starts."""
+        bounds = offsets_of(np.array([struct.unpack_from(_HEADER, packed)[0] for packed in packed_runs]))
+        runs = Run(np.zeros(bounds[-1], self.dtype), np.zeros(bounds[-1], np.int64))
+        for packed, (start, stop) in zip(packed_runs, pairwise(bounds)):
+            (numbers, texts), run = _decompressed(packed), Run(runs.suffixes[start:stop], runs.shared[start:stop])
+            rows, run.shared[:] = _bytes_of(run.suffixes), numbers[:, :2].copy().view("<u2").ravel()
+            rows[:, self._text_end :] = numbers[:, 2:]
+            rows[:, : self._text_end][self._is_sent(run)] = texts.ravel()
+        restore_prefixes(_bytes_of(runs.suffixes), np.minimum(runs.shared, self._text_end))
+        return runs, bounds
 
     def settle_copies(self, run: Run) -> tuple[Run, np.ndarray]:
         """Take out the suffixes that wholly equal the one before them. Returns the others, and verdicts on these."""
