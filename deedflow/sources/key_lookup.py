@@ -29,6 +29,7 @@ def lookup_layout(spark: SparkSession) -> dict[str, str]:
     """The Parquet options for a table that is sorted by ``LOOKUP_KEY``."""
     page_rows = str(PAGE_ROWS.of(spark))
     return {
+        "compression": "zstd",
         "parquet.page.row.count.limit": page_rows,
         "parquet.page.size.row.check.min": page_rows,
         # Every wanted key is tried against a row group's filter, so false alarms must be far rarer than usual.
