@@ -146,6 +146,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract only the archives that earlier runs have not taken, into a stored table."""
     extraction = IncrementalExtraction(spark, args.folder)
     extraction.run(_files(spark, args), _date_rules(args))
+    if args.compact:
+        extraction.compact()
     if args.export:
         export_sales(extraction.sales(), f"{args.folder}/export")
 
@@ -158,9 +160,11 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     sales.merge(spark.read.parquet(args.feed))
     if args.changes:
         write_table(sales.changes(sales.table.log.batches()[-1:]), args.changes)
+    market = MonthlyMarket(spark, f"{args.folder}/months", sales)
+    market.refresh()
     if args.compact:
         sales.table.compact()
-    MonthlyMarket(spark, f"{args.folder}/months", sales).refresh()
+        market.compact()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -173,7 +177,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         inputs = [read_table(spark, args.tables, "saved_searches")]
     elif job_type is OutlierAlerts:
         inputs = [read_table(spark, args.tables, "sale_history"), date(args.run_date.year - _BASELINE_YEARS, 1, 1)]
-    job_type(spark, args.folder, *inputs).catch_up(stream_table(spark, args.tables, table))
+    job = job_type(spark, args.folder, *inputs)
+    job.catch_up(stream_table(spark, args.tables, table))
+    if args.compact:
+        job.compact()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -182,6 +189,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         write_table(all_queries()[name](spark, args.tables), f"{args.output}/{name}")
 
 
+def _compact_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--compact", action="store_true", help="afterwards condense the stored batches into one")
+
+
 def _source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("source", help="a folder of download folders, or a .parquet table of files with their content")
     command.add_argument("--flat", action="store_true", help="the source is itself the one download folder")
@@ -251,18 +262,17 @@ def _parser() -> argparse.ArgumentParser:
     command = add("refresh", _refresh, _source_options, _date_rule_options, _search_options)
     command.add_argument("folder", help="receives the outputs of all stages")
 
-    command = add("ingest", _ingest, _source_options, _date_rule_options)
+    command = add("ingest", _ingest, _source_options, _date_rule_options, _compact_option)
     command.add_argument("folder", help="holds the manifest and the stored table")
     command.add_argument("--export", action="store_true", help="also write the whole table as CSV to FOLDER/export")
 
-    command = add("merge", _merge)
+    command = add("merge", _merge, _compact_option)
     command.add_argument("feed", help="a Parquet table of feed rows")
     command.add_argument("folder", help="holds the tables sales and months")
     command.add_argument("--history", help="a Parquet table of sales with which to start a new table")
     command.add_argument("--changes", help="receives the versions that came into force, and what each replaced")
-    command.add_argument("--compact", action="store_true", help="afterwards rewrite the table without replaced rows")
 
-    command = add("stream", _stream, _run_date_option)
+    command = add("stream", _stream, _run_date_option, _compact_option)
     command.add_argument("job", choices=_STREAMS)
     command.add_argument("tables", help="the folder of the input tables")
     command.add_argument("folder", help="holds the job's tables and its checkpoint")

@@ -1,6 +1,6 @@
 """A stored table of sales whose legal descriptions stay right as more lines arrive, in any order."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from deedflow.operators.legal import last_legal_lines, parse_lines, parsed_legal
 from deedflow.scaling.joins import lookup_join
 from deedflow.scaling.ordered import latest_rows
 from deedflow.schema import LEGAL_KEY
-from deedflow.sources.batch_tables import BatchTable, RevisedTable
+from deedflow.sources.batch_tables import BatchLog, BatchTable, RevisedTable
 from deedflow.sources.key_lookup import LOOKUP_KEY, KeyLookup
 from deedflow.sources.storage import ScratchFolder, scratch_table
 
@@ -40,7 +40,7 @@ class DescribedSales:
         self._order, self._source = StructType.fromDDL(order_schema).names, [source] if source else []
         legal_schema = f"{order_schema}, legal_description string"
         sale_schema = f"{order_schema}, {sale_schema}, legal_line struct<{order_schema}>"
-        self._legal = BatchTable(spark, f"{folder}/legal_lines", legal_schema, LOOKUP_KEY, self._order)
+        self._legal = BatchLog(spark, f"{folder}/legal_lines", legal_schema, LOOKUP_KEY, self._order)
         self._sales = RevisedTable(spark, f"{folder}/sales", sale_schema, order_schema, LOOKUP_KEY)
         self._superseded = BatchTable(spark, f"{folder}/superseded", f"{source} string")
 
@@ -59,33 +59,52 @@ class DescribedSales:
         """
         legal, records = _with_key(parsed_legal_lines(parsed, self._order)), _with_key(parsed_records(parsed))
         self._legal.write(batch, last_legal_lines(legal, self._order, [LOOKUP_KEY, *self._source]))
-        new_legal, earlier = self._legal.read([batch]), self._legal.batches(before=batch)
+        new_legal = self._legal.log.read([batch])
 
         with ScratchFolder(parsed.sparkSession, "descriptions"):
-            if not earlier:
+            if not self._legal.log.batches(before=batch):
                 self._sales.write(batch, self._describe(to_sales(records), self._winners(new_legal)))
                 return
+            earlier_legal, earlier_sales = self._legal.versions(before=batch), self._sales.versions(before=batch)
             keys = new_legal.select(LOOKUP_KEY).union(records.select(LOOKUP_KEY))
             if superseded is not None:
                 self._superseded.write(batch, superseded)
-                withdrawn = KeyLookup(superseded, *self._source).find(self._legal.read(earlier))
+                withdrawn = KeyLookup(superseded, *self._source).find(earlier_legal)
                 keys = keys.union(withdrawn.select(LOOKUP_KEY))
             wanted = KeyLookup(keys.distinct())
 
             def still_counting(stored: DataFrame) -> DataFrame:
-                return self._not_superseded(wanted.find(stored), before=batch + 1)
+                return self._not_superseded(wanted.find(stored), self._superseded.batches(before=batch + 1))
 
-            winners = self._winners(still_counting(self._legal.read(earlier)).unionByName(new_legal))
-            revised = self._revise(still_counting(self._sales.versions(before=batch)), winners)
+            winners = self._winners(still_counting(earlier_legal).unionByName(new_legal))
+            revised = self._revise(still_counting(earlier_sales), winners)
             described = self._describe(to_sales(records), winners)
             self._sales.write(batch, described.unionByName(revised, allowMissingColumns=True))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The sales as they stand, or as they stood before a batch."""
-        return self._not_superseded(self._sales.read(before), before).drop(LOOKUP_KEY)
+        return self._sales_in_force(before).drop(LOOKUP_KEY)
 
-    def _not_superseded(self, stored: DataFrame, before: int | None) -> DataFrame:
-        superseded = self._superseded.read(self._superseded.batches(before))
+    def compact(self, before: int | None = None) -> None:
+        """Condense all batches, or those below ``before``, so that a key costs one page however often it came.
+
+        Replaced and superseded rows are left out. Of a key's legal lines the last of each source stays, since it wins
+        once the later sources are superseded.
+        """
+
+        def legal_lines() -> DataFrame:
+            counting = self._not_superseded(self._legal.versions(before), self._legal.recent_batches(before))
+            return latest_rows(counting, [LOOKUP_KEY, *self._source], [*self._order, "batch"])
+
+        self._legal.condense(legal_lines, before)
+        self._sales.condense(lambda: self._sales_in_force(before), before)
+
+    def _sales_in_force(self, before: int | None) -> DataFrame:
+        return self._not_superseded(self._sales.read(before), self._sales.recent_batches(before))
+
+    def _not_superseded(self, stored: DataFrame, batches: Sequence[int]) -> DataFrame:
+        """The rows whose source none of ``batches`` brought again after them."""
+        superseded = self._superseded.read(sorted(set(batches).intersection(self._superseded.batches())))
         if superseded.isEmpty():
             return stored
         since = superseded.groupBy(*self._source).agg(F.max("batch").alias("since"))
@@ -125,6 +144,10 @@ class DescribedLines:
             wanted = scratch_table(parsed.where("layout = 'current' OR legal IS NOT NULL"), "parsed")
             self._sales.add(batch, wanted, lambda records: records)
 
+    def compact(self) -> None:
+        """Condense the batches so far to the sales as they stand and the last legal line of each key."""
+        self._sales.compact()
+
     def read(self) -> DataFrame:
         """The sales as they stand, each with the ``batch`` that brought it or last changed its description."""
         legal_line_id = "legal_line.line_id AS legal_line_id"

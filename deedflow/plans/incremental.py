@@ -76,6 +76,10 @@ class IncrementalExtraction:
         sizes = lines.groupBy("source_path").agg(F.count("*").alias("n_lines"))
         self.manifest.write(run_no, archives.select(*_DOWNLOAD).join(sizes, "source_path", "left").fillna(0, "n_lines"))
 
+    def compact(self) -> None:
+        """Condense the tables of all finished runs, so that later runs and readers open one batch in their place."""
+        self._sales.compact(before=self._next_run())
+
     def sales(self) -> DataFrame:
         """The clean sales of all finished runs, each after the origin of its line."""
         stored = conform(self._sales.read(before=self._next_run()), *LINE_ORIGIN)

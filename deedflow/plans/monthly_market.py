@@ -10,7 +10,7 @@ from deedflow.operators.series import month_end, price_figures, with_trends
 from deedflow.plans.merged_sales import MARKET_COLUMNS, MergedSales
 from deedflow.scaling.ordered import latest_rows
 from deedflow.scaling.quantiles import Tally
-from deedflow.sources.batch_tables import BatchTable, RevisedTable
+from deedflow.sources.batch_tables import BatchLog, BatchTable, RevisedTable
 from deedflow.sources.key_lookup import LOOKUP_KEY, KeyLookup
 from deedflow.sources.storage import ScratchFolder
 
@@ -47,17 +47,22 @@ class MonthlyMarket:
 
     def __init__(self, spark: SparkSession, path: str, sales: MergedSales) -> None:
         self._spark, self._sales = spark, sales
-        self._prices = BatchTable(spark, f"{path}/prices", _PRICES_SCHEMA, _GROUP_KEY, ["purchase_price"])
+        self._prices = BatchLog(spark, f"{path}/prices", _PRICES_SCHEMA, _GROUP_KEY, ["purchase_price"])
         self._figures = RevisedTable(spark, f"{path}/figures", _FIGURES_SCHEMA, _GROUP_SCHEMA, _GROUP_KEY)
 
     def refresh(self) -> None:
         """Bring the figures up to date with the sales; without new batches of sales this does nothing."""
         with ScratchFolder(self._spark, "market"):
-            if batches := _pending(self._sales.table.log, self._prices):
+            if batches := _pending(self._sales.table.log, self._prices.log):
                 self._prices.write(batches[-1], self._price_changes(batches))
-            if batches := _pending(self._prices, self._figures.log):
+            if batches := _pending(self._prices.log, self._figures.log):
                 self._figures.write(batches[-1], self._moved_figures(batches))
 
+    def compact(self) -> None:
+        """Condense the log to the net count of each price, and the figures to those in force."""
+        self._prices.condense(lambda: _net_prices(self._prices.versions(), _GROUP))
+        self._figures.compact()
+
     def _price_changes(self, batches: Sequence[int]) -> DataFrame:
         """The prices of the sales that the batches added, less those of the sales that they replaced."""
         new, old = (", ".join(prefix + name for name in MARKET_COLUMNS) for prefix in ("", "previous_"))
@@ -67,10 +72,10 @@ class MonthlyMarket:
 
     def _moved_figures(self, batches: Sequence[int]) -> DataFrame:
         if not self._figures.log.batches():
-            return _figures_of(self._prices.read(), _GROUP).withColumn("n_before", F.lit(0))
+            return _figures_of(self._prices.versions(), _GROUP).withColumn("n_before", F.lit(0))
 
-        touched = KeyLookup(self._prices.read(batches).select(LOOKUP_KEY).distinct())
-        after = _figures_of(touched.find(self._prices.read()), _GROUP)
+        touched = KeyLookup(self._prices.log.read(batches).select(LOOKUP_KEY).distinct())
+        after = _figures_of(touched.find(self._prices.versions()), _GROUP)
         before = latest_rows(touched.find(self._figures.versions()), _GROUP, ["batch"]).select(
             *_GROUP,
             F.col("n_sales").alias("n_before"),
@@ -93,6 +98,6 @@ class MonthlyMarket:
 
     def trend(self, localities: Sequence[str] = ()) -> DataFrame:
         """The monthly series of some localities together, by default of all. It is exact, and reads no sale."""
-        prices = self._prices.read()
+        prices = self._prices.versions()
         prices = prices.where(F.col("locality").isin(*localities)) if localities else prices
         return with_trends(_figures_of(prices, ["month_end"]))

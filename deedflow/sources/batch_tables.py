@@ -4,7 +4,7 @@ Each batch is a folder ``batch=N`` that readers see only once it is complete. A
 leaves the table as it was, and writing the same batch again doubles nothing. One job writes a table at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,29 +62,63 @@ class BatchTable:
         return self.read(self.batches(before)[-1:]).drop("batch")
 
 
-class RevisedTable:
+class BatchLog:
+    """A :class:`BatchTable` whose batches so far can be condensed into one.
+
+    A lookup opens every batch, and reads a page in each that has the key. After a compaction it opens that alone in
+    place of all the batches that it covers. Those stay in ``log``, so earlier states can still be read. If they
+    have columns that a compaction leaves out, ``log_schema`` declares all of theirs.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str | None, ties: Sequence[str], log_schema: str = ""
+    ) -> None:
+        self.log = BatchTable(spark, path, log_schema or schema, key, ties)
+        self._compacted = BatchTable(spark, f"{path}/compacted", f"{schema}, written_in bigint", key, ties)
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        """Store a batch."""
+        self.log.write(batch, rows)
+
+    def recent_batches(self, before: int | None = None) -> list[int]:
+        """The batches that the last compaction does not cover."""
+        covered = max(self._compacted.batches(before), default=-1)
+        return [batch for batch in self.log.batches(before) if batch > covered]
+
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The last compaction's rows and those of later batches, each with the ``batch`` that wrote it."""
+        recent = self.log.read(self.recent_batches(before))
+        if not (base := self._compacted.batches(before)[-1:]):
+            return recent
+        compacted = self._compacted.read(base).drop("batch").withColumnRenamed("written_in", "batch")
+        return recent.unionByName(compacted, allowMissingColumns=True)
+
+    def condense(self, summary: Callable[[], DataFrame], before: int | None = None) -> None:
+        """Let the rows of ``summary`` stand for all batches, or those below ``before``, if any of them is recent."""
+        if recent := self.recent_batches(before):
+            self._compacted.write(recent[-1], summary().withColumnRenamed("batch", "written_in"))
+
+
+class RevisedTable(BatchLog):
     """A table whose batches may also replace earlier rows, so a change costs a write of the changed rows only.
 
     ``id_schema`` declares the columns of ``schema`` that identify a row within its batch. A row that replaces
-    another one holds the other's :meth:`address` in its column ``replaces``, and has the same ``key``.
+    another one holds the other's :meth:`address` in its column ``replaces``, and has the same ``key``. In a batch
+    without that column, all rows are new.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, id_schema: str, key: str | None = None) -> None:
         self._ids = StructType.fromDDL(id_schema).names
-        self.log = BatchTable(spark, path, f"{schema}, replaces struct<batch bigint, {id_schema}>", key, self._ids)
-        self._compacted = BatchTable(spark, f"{path}/compacted", f"{schema}, written_in bigint", key, self._ids)
+        super().__init__(spark, path, schema, key, self._ids, f"{schema}, replaces struct<batch bigint, {id_schema}>")
 
     def address(self) -> Column:
         """What identifies a row that was read from the table."""
         return F.struct("batch", *self._ids)
 
-    def write(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch. Without a column ``replaces``, all of its rows are new."""
-        self.log.write(batch, rows)
-
     def read(self, before: int | None = None) -> DataFrame:
         """The rows in force, with their ``batch``; with ``before``, as they stood before that batch."""
-        rows, revising = self._stored(before)
+        rows, first = self.versions(before), self.log.batches()[:1]
+        revising = [batch for batch in self.recent_batches(before) if batch not in first]
         if not revising:
             return rows
         replaced = self.log.read(revising).select("replaces").where("replaces.batch IS NOT NULL")
@@ -96,23 +130,11 @@ class RevisedTable:
 
         To look up a few rows, it is cheaper to pick them from here and then keep the greatest ``batch`` of each.
         """
-        return self._stored(before)[0]
+        return super().versions(before).drop("replaces")
 
     def compact(self) -> None:
         """Write the rows in force once more, so that readers need not sort out the replacements made so far.
 
         Do this between runs, when those have become too many to broadcast.
         """
-        newest = self.log.batches()[-1:]
-        if newest != self._compacted.batches()[-1:]:
-            self._compacted.write(*newest, self.read().withColumnRenamed("batch", "written_in"))
-
-    def _stored(self, before: int | None) -> tuple[DataFrame, list[int]]:
-        """The last compaction's rows with those of later batches, and the batches that may replace some of them."""
-        base = self._compacted.batches(before)[-1:]
-        later = [batch for batch in self.log.batches(before) if not base or batch > base[0]]
-        rows = self.log.read(later).drop("replaces")
-        if not base:
-            return rows, later[1:]
-        compacted = self._compacted.read(base).drop("batch").withColumnRenamed("written_in", "batch")
-        return compacted.unionByName(rows), later
+        self.condense(self.read)

@@ -46,6 +46,9 @@ class LegalJoin(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         self._sales.add(batch, rows)
 
+    def compact(self) -> None:
+        self._sales.compact()
+
     def result(self) -> DataFrame:
         return self._sales.read().drop("batch")
 

@@ -35,6 +35,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
+    def compact(self) -> None:
+        """Between runs, condense the tables in which a batch looks up its keys. Most jobs have none."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as ``"10 minutes"``; without one, take what has arrived and stop."""
 

@@ -25,6 +25,10 @@ class MarketStream(StreamJob):
         self._sales.merge(rows)
         self._market.refresh()
 
+    def compact(self) -> None:
+        self._sales.table.compact()
+        self._market.compact()
+
     def result(self) -> DataFrame:
         return self._market.read()
 

@@ -22,7 +22,18 @@ from deedflow.queries.streams import STREAM_OUTLIER_ALERTS_SQL
 from deedflow.sources.sales_csv import load_export, read_sales_csv, write_export_lines
 from deedflow.sources.snapshots import publish_snapshot, read_latest_snapshot, snapshot_dates
 from deedflow.sources.tables import read_table
-from tests.support import Stop, assert_same_rows, column, duckdb_over, files_of, lost_once, sales_of, stop, zip_of
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    column,
+    duckdb_over,
+    files_of,
+    lost_once,
+    physical_plan,
+    sales_of,
+    stop,
+    zip_of,
+)
 
 
 def sale_line(property_id, day="20230115", price=500_000):
@@ -216,6 +227,35 @@ def test_archives_that_are_fetched_again_end_as_in_a_full_extraction(spark, tmp_
     assert column(stored.describe(), "run_no", "source_path") == [1, 2, 2]
 
 
+def test_compaction_skips_a_stopped_run_and_keeps_the_lines_that_may_win_again(spark, tmp_path, monkeypatch):
+    def with_download(*lines):
+        steady = archive(sale_line(1), sale_line(2), legal_line(1, "LOSES"), legal_line(1, "RETURNS"))
+        return files_of(spark, {"a/2020.zip": steady, "b/2021.zip": archive(*lines)})
+
+    def descriptions():
+        return column(stored.sales(), "legal_description", "property_id")
+
+    stored = incremental.IncrementalExtraction(spark, str(tmp_path))
+    stored.compact()
+    stored.run(with_download(legal_line(1, "GOES"), legal_line(2, "GOES TOO"), sale_line(3)), DATE_RULES)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(stored.manifest, "write", stop)
+        stored.run(with_download(legal_line(2, "NEVER TAKEN"), sale_line(9)), DATE_RULES)
+    stored.compact()
+    assert descriptions() == ["GOES", "GOES TOO", None]
+
+    stored.run(with_download(), DATE_RULES)
+    assert descriptions() == ["RETURNS", None]
+    stored.compact()
+    assert descriptions() == ["RETURNS", None]
+    assert "Join" not in physical_plan(stored.sales())
+    assert column(spark.read.parquet(f"{tmp_path}/legal_lines/compacted/batch=2"), "legal_description") == ["RETURNS"]
+
+    written = file_names(tmp_path)
+    stored.compact()
+    assert file_names(tmp_path) == written
+
+
 def test_merging_in_any_order_and_twice_gives_the_same_tables(spark, awkward_dir, tmp_path):
     history, feed = (read_table(spark, awkward_dir, name) for name in ("sale_history", "weekly_feed"))
     sales = MergedSales(spark, f"{tmp_path}/sales")
@@ -226,6 +266,7 @@ def test_merging_in_any_order_and_twice_gives_the_same_tables(spark, awkward_dir
     market.refresh()
     sales.merge(oldest)
     sales.table.compact()
+    market.compact()
     for releases in (newest, feed):
         sales.load_history(history)
         sales.merge(releases)
@@ -257,7 +298,7 @@ def test_the_commands_one_by_one_equal_a_refresh(spark, tmp_path, capsys):
     run("report", "snapshots", "report", *search)
     run("report", "years", "report_of_years", *search)
     run("refresh", "mirror", "whole", *search)
-    run("ingest", "mirror", "stored", "--keep-future", "--export")
+    run("ingest", "mirror", "stored", "--keep-future", "--compact", "--export")
 
     monthly = spark.read.parquet(f"{tmp_path}/report/monthly")
     assert column(monthly, "median_price") == [500_000]

@@ -3,6 +3,8 @@
 The larger tables hold made-up copies of the sample rows, whose keys fall between the original ones.
 """
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from deedflow.settings import MAX_LOOKUP_KEYS, PAGE_ROWS
 from deedflow.sources.batch_tables import BatchTable
 from deedflow.sources.key_lookup import LOOKUP_KEY, KeyLookup
 from deedflow.sources.tables import read_table
-from tests.support import assert_same_rows, column, session_settings
+from tests.support import assert_same_rows, column, sales_of, session_settings, table_of
 
 STORE_SIZES = [1, 8]
 
@@ -152,3 +154,39 @@ def test_the_change_feed_replays_to_the_table(spark, awkward_dir, tmp_path):
     replayed = changes.select("row_id", *MARKET_COLUMNS).exceptAll(withdrawn)
     assert_same_rows(replayed, sales.read().select("row_id", *MARKET_COLUMNS))
     assert set(column(changes, "batch")) == {0, 1, 2}
+
+
+def test_after_compaction_a_key_that_came_often_costs_one_legal_line(spark, tmp_path, scans):
+    def add(batch, line):
+        stored.add(batch, table_of(spark, "dat_lines", [{"line_id": line_ids[batch], "line": line}]))
+
+    stored, line_ids = DescribedLines(spark, str(tmp_path)), [20, 30, 10, 5]
+    for batch, text in enumerate(["MIDDLE", "LAST", "FIRST"]):
+        add(batch, f"C;7;1;1;x;{text}")
+    stored.compact()
+    scans.found.clear()
+
+    add(3, "B;7;1;1" + ";" * 21)
+    assert not any(scans.of(tmp_path / f"legal_lines/batch={batch}") for batch in range(3))
+    assert scans.rows_read(tmp_path / "legal_lines/compacted") == 1
+    assert_same_rows(stored.read().select("line_id", "legal_line_id", "legal_description"), [(5, 30, "LAST")])
+
+
+def test_after_compaction_a_month_costs_only_the_prices_in_force(spark, tmp_path, scans):
+    def publish(feed_id, dealing, price):
+        sale = {"property_id": "1", "dealing_number": dealing, "locality": "Velmoor", "contract_date": date(2024, 1, 9)}
+        sales.merge(sales_of(spark, purchase_price=[price], **sale).withColumn("feed_id", F.lit(feed_id)))
+        market.refresh()
+
+    sales = MergedSales(spark, f"{tmp_path}/sales", MARKET_COLUMNS)
+    market = MonthlyMarket(spark, f"{tmp_path}/months", sales)
+    for feed_id, price in enumerate([900.0, 100.0]):
+        publish(feed_id, "corrected", price)
+    market.compact()
+    scans.found.clear()
+
+    publish(2, "new", 300.0)
+    assert not any(scans.of(tmp_path / f"months/prices/batch={batch}") for batch in range(2))
+    assert scans.rows_read(tmp_path / "months/prices/compacted") == 1
+    assert_same_rows(market.last_changes(), [("Velmoor", date(2024, 1, 31), 1, 2, 100.0, 200.0)])
+    assert column(market.trend(), "median_price") == column(market.read(), "median_price") == [200.0]
