@@ -47,8 +47,7 @@ def month_end() -> Column:
 
 def tally_prices(sales: DataFrame, keys: Sequence[str], finer: Sequence[str] = ()) -> Tally:
     """Count each ``purchase_price`` per key, and also by any ``finer`` columns. Both may name ``month_end``."""
-    prices = dated(sales).withColumn("month_end", month_end()).groupBy(*keys, *finer, "purchase_price")
-    return Tally(prices.agg(F.count("*").alias("repeats")), keys)
+    return Tally.count(dated(sales).withColumn("month_end", month_end()), keys, [*finer, "purchase_price"])
 
 
 def price_figures(prices: Tally, keys: Sequence[str]) -> DataFrame:
@@ -88,11 +87,13 @@ def complete_series(
         empty_months = f"array_repeat({0 if figure.startswith('n_') else 'NULL'}, {gap})"
         return f"flatten(transform(known, (month, i) -> concat({empty_months}, array(month.{figure})))) AS {figure}"
 
-    def rolling_median(figure: str) -> str:
-        recent = f"sort_array(slice({figure}, greatest(place + 2 - {length}, 1), {length}))"
-        middle = f"(get({recent}, {(length - 1) // 2}) + get({recent}, {length // 2})) / 2"
+    def recent(figure: str) -> str:
+        return f"IF(place + 1 >= {length}, sort_array(slice({figure}, place + 2 - {length}, {length})), NULL)"
+
+    def middle(values: str) -> str:
+        mean = f"(get({values}, {(length - 1) // 2}) + get({values}, {length // 2})) / 2"
         # Nulls sort first, so the first entry tells whether any value is missing.
-        return f"IF(place + 1 >= {length} AND get({recent}, 0) IS NOT NULL, {middle}, NULL)"
+        return f"IF(get({values}, 0) IS NULL, NULL, {mean})"
 
     return (
         months.groupBy(*keys)
@@ -103,8 +104,9 @@ def complete_series(
             *keys,
             "last_day(add_months(first_month, place)) AS month_end",
             *(f"{figure}[place] AS {figure}" for figure in figures),
-            *(f"{rolling_median(figure)} AS {name}" for name, figure in rolling_medians.items()),
+            *(f"{recent(figure)} AS {name}" for name, figure in rolling_medians.items()),
         )
+        .withColumns({name: F.expr(middle(name)) for name in rolling_medians})
     )
 
 

@@ -8,7 +8,7 @@ the values inside the bracket one by one, and the others only as below or above
 
 import math
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -73,6 +73,13 @@ class Tally:
             sizes = np.frombuffer(seen["lanes"][-8 * _TALLY_LANES :], ">i8")
             self._has_varied_keys = np.ptp(sizes) > MAX_GROUP_VALUES.of(counted.sparkSession)
 
+    @classmethod
+    def count(cls, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Self:
+        """Count the values of ``columns`` per key. A small table is spared the shuffle: each row counts as one."""
+        if _is_small(rows):
+            return cls(rows.selectExpr(*keys, *columns, "1L AS repeats"), keys)
+        return cls(rows.groupBy(*keys, *columns).agg(F.count("*").alias("repeats")), keys)
+
     def summarise(self, keys: Sequence[str], /, **figures: Column | Quantile) -> DataFrame:
         """:func:`summarise` by the tally's keys or by finer ones. In quantiles, a row counts ``repeats`` times."""
         if self._has_varied_keys:

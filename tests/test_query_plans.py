@@ -120,6 +120,15 @@ def test_a_series_of_medians_runs_no_probe(spark, stored_plans, monkeypatch, ope
     assert len(stored_plans) == 1
 
 
+def test_the_medians_of_a_small_table_take_one_shuffle(spark, small_dir, stored_plans):
+    plan = physical_plan(series.daily_median_price(spark, small_dir))
+    assert plan.count("Exchange") == 1 and not stored_plans
+
+
+def test_a_rolling_median_sorts_its_months_once(spark, small_dir):
+    assert physical_plan(monthly_trend(read_table(spark, small_dir, "sale_history"))).count("sort_array(slice(") == 2
+
+
 def test_a_history_without_hot_keys_is_stored_with_one_shuffle(spark, small_dir, tmp_path, stored_plans):
     MergedSales(spark, str(tmp_path)).load_history(read_table(spark, small_dir, "sale_history"))
     assert re.findall(r"Exchange (\w+)", "".join(stored_plans)) == ["rangepartitioning"]
