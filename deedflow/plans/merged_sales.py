@@ -72,7 +72,8 @@ class MergedSales:
             self.table.write(0, arrivals)
             return
         with ScratchFolder(feed.sparkSession, "merge"):
-            self.table.write(batches[-1] + 1, self._winners(KeyLookup(arrivals)))
+            lookup = KeyLookup(arrivals)
+            self.table.write(batches[-1] + 1, self._winners(lookup), drawn_from=lookup.rows)
 
     def _winners(self, arrivals: KeyLookup) -> DataFrame:
         stored = arrivals.find(self.table.versions().select(LOOKUP_KEY, "batch", "row_id", "action", *MARKET_COLUMNS))

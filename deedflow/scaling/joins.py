@@ -76,14 +76,20 @@ def with_key_figures(
     return salted_join(rows, totals, keys, "inner", spread_by=spread_by, match_nulls=True, hot=hot)
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure ``lookup`` and say whether it is small enough to send to every executor."""
+def broadcast_bytes(lookup: DataFrame) -> Column:
+    """An aggregate: about how much memory the rows of ``lookup`` take in a broadcast."""
     sizes = [str(_ROW_BYTES + _FIELD_BYTES * len(lookup.columns))] + [
         f"coalesce(octet_length(CAST({field.name} AS string)), 0)"
         for field in lookup.schema
         if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
     ]
-    [(size,)] = lookup.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").collect()
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+
+
+def fits_broadcast(lookup: DataFrame, size: int | None = None) -> bool:
+    """Whether ``lookup`` is small enough to send to every executor. Unless its ``size`` is known, a job measures it."""
+    if size is None:
+        [(size,)] = lookup.select(broadcast_bytes(lookup)).collect()
     return size <= MAX_BROADCAST_BYTES.of(lookup.sparkSession)
 
 
@@ -95,11 +101,13 @@ def lookup_join(
     *,
     spread_by: Sequence[str],
     match_nulls: bool = False,
+    size: int | None = None,
 ) -> DataFrame:
     """Join a lookup that is usually small: broadcast if its measured size allows, else by :func:`salted_join`.
 
-    Measuring reads the lookup, so it should be a stored or checkpointed table.
+    Measuring reads the lookup, so it should be a stored or checkpointed table. Pass its :func:`broadcast_bytes` as
+    ``size`` if they were taken while it was written.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, size):
         return join_on(rows, F.broadcast(lookup), keys, how, match_nulls)
     return salted_join(rows, lookup, keys, how, spread_by=spread_by, match_nulls=match_nulls)

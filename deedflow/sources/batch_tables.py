@@ -13,7 +13,10 @@ from pyspark.sql.types import StructType
 
 from deedflow.scaling.joins import fits_broadcast
 from deedflow.sources.key_lookup import LOOKUP_KEY, lookup_layout
-from deedflow.sources.storage import empty_table, finished_partitions, replacing
+from deedflow.sources.storage import empty_table, finished_partitions, input_bytes, replacing
+
+# Stored rows of this size fill about one row group.
+_ONE_FILE_BYTES = 2 << 20
 
 
 @dataclass
@@ -35,17 +38,22 @@ class BatchTable:
         numbers = sorted(int(number) for (number,) in finished_partitions(self.spark, self.path, "batch"))
         return [number for number in numbers if before is None or number < before]
 
-    def write(self, batch: int, rows: DataFrame) -> None:
-        """Store the table's columns of ``rows`` as one batch. Those that ``rows`` lacks are null."""
+    def write(self, batch: int, rows: DataFrame, drawn_from: DataFrame | None = None) -> None:
+        """Store the table's columns of ``rows`` as one batch. Those that ``rows`` lacks are null.
+
+        A small batch is sorted as one file, without cut points or a shuffle. Its size is taken to be that of all its
+        inputs, or that of ``drawn_from``, a stored table of which it is a selection.
+        """
         values = {name: name for name in rows.columns}
         columns = [
             f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in StructType.fromDDL(self.schema)
         ]
+        declared = rows.selectExpr(*columns)
         if self.key:
-            declared = rows.selectExpr(*columns, f"{self.key} AS {LOOKUP_KEY}").orderBy(LOOKUP_KEY, *self.ties)
-        else:
-            declared = rows.selectExpr(*columns)
+            keyed, order = rows.selectExpr(*columns, f"{self.key} AS {LOOKUP_KEY}"), [LOOKUP_KEY, *self.ties]
+            is_small = input_bytes(rows if drawn_from is None else drawn_from) <= _ONE_FILE_BYTES
+            declared = keyed.coalesce(1).sortWithinPartitions(order) if is_small else keyed.orderBy(order)
         layout = lookup_layout(self.spark) if self.key else {}
         replacing(declared, f"{self.path}/batch={batch}").options(**layout).save(format="parquet")
 
@@ -76,9 +84,9 @@ class BatchLog:
         self.log = BatchTable(spark, path, log_schema or schema, key, ties)
         self._compacted = BatchTable(spark, f"{path}/compacted", f"{schema}, written_in bigint", key, ties)
 
-    def write(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch."""
-        self.log.write(batch, rows)
+    def write(self, batch: int, rows: DataFrame, drawn_from: DataFrame | None = None) -> None:
+        """Store a batch, as :meth:`BatchTable.write` does."""
+        self.log.write(batch, rows, drawn_from)
 
     def recent_batches(self, before: int | None = None) -> list[int]:
         """The batches that the last compaction does not cover."""

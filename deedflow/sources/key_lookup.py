@@ -12,7 +12,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.scaling.joins import lookup_join
+from deedflow.scaling.joins import broadcast_bytes, lookup_join
 from deedflow.settings import MAX_LOOKUP_KEYS, PAGE_ROWS
 from deedflow.sources.storage import measured_table
 
@@ -51,8 +51,9 @@ class KeyLookup:
 
     def __init__(self, rows: DataFrame, column: str = LOOKUP_KEY) -> None:
         prefixes = (F.approx_count_distinct(F.left(column, F.lit(size)), _VARIETY_ERROR) for size in _PREFIX_LENGTHS)
-        self.rows, seen = measured_table(rows, "batch", count=F.count("*"), prefixes=F.array(*prefixes))
-        self._keys = self.rows.select(column)
+        figures = {"count": F.count("*"), "bytes": broadcast_bytes(rows.select(column)), "prefixes": F.array(*prefixes)}
+        self.rows, seen = measured_table(rows, "batch", **figures)
+        self._keys, self._key_bytes = self.rows.select(column), seen["bytes"]
         self._is_listed = seen["count"] <= MAX_LOOKUP_KEYS.of(rows.sparkSession)
         if self._is_listed:
             self._listed = sorted(set(self._keys.select(F.hex(column)).dropna().toArrow()[0].to_pylist()))
@@ -68,7 +69,7 @@ class KeyLookup:
             lists = batched(self._listed, _pushed_list_length(stored.sparkSession))
             return stored.where(_any_of([f"{_spanning(column, keys)} AND {_among(column, keys)}" for keys in lists]))
         nearby = stored.where(_any_of([_spanning(column, ends) for ends in self._ranges]))
-        return lookup_join(nearby, self._keys, [column], "left_semi", spread_by=stored.columns)
+        return lookup_join(nearby, self._keys, [column], "left_semi", spread_by=stored.columns, size=self._key_bytes)
 
 
 def _pushed_list_length(spark: SparkSession) -> int:

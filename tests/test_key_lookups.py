@@ -5,6 +5,7 @@ The larger tables hold made-up copies of the sample rows, whose keys fall betwee
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -190,3 +191,11 @@ def test_after_compaction_a_month_costs_only_the_prices_in_force(spark, tmp_path
     assert scans.rows_read(tmp_path / "months/prices/compacted") == 1
     assert_same_rows(market.last_changes(), [("Velmoor", date(2024, 1, 31), 1, 2, 100.0, 200.0)])
     assert column(market.trend(), "median_price") == column(market.read(), "median_price") == [200.0]
+
+
+@pytest.mark.parametrize(("count", "is_one_file"), [(1_000, True), (400_000, False)])
+def test_only_a_small_batch_is_one_file_and_files_never_overlap(spark, tmp_path, count, is_one_file):
+    BatchTable(spark, str(tmp_path), "id bigint", LOOKUP_KEY).write(0, numbered(spark, 0, count))
+    files = sorted(tmp_path.glob("batch=0/part-*"))
+    keys = [key for file in files for key in pq.read_table(file)[LOOKUP_KEY].to_pylist()]
+    assert (len(files) == 1) == is_one_file and len(keys) == count and keys == sorted(keys)
