@@ -1,5 +1,6 @@
 """The automaton finds exactly the runs that trying every period finds."""
 
+import random
 from itertools import product
 
 import pytest
@@ -65,6 +66,20 @@ def test_other_thresholds(spark, min_words, min_turns):
     assert all(found[doc_id].runs == runs_in(words_of(text), min_words, min_turns) for doc_id, text in enumerate(texts))
 
 
+def test_loops_of_loops_that_break_off_anywhere(spark):
+    draw = random.Random(0)
+
+    def loop(depth):
+        if not depth:
+            return draw.choices("abcdefgh", k=draw.randint(1, 2))
+        turn = [word for _ in range(draw.randint(1, 2)) for word in loop(draw.randrange(depth))]
+        return (turn * 6)[: draw.randint(len(turn), 6 * len(turn))]
+
+    texts = [loop(3) + loop(2) for _ in range(1500)]
+    wanted = [run_summary(doc_id, words) for doc_id, words in enumerate(texts)]
+    assert_same_rows(summarise_runs(documents_of(spark, [" ".join(words) for words in texts])), wanted)
+
+
 def test_layout_is_kept_and_periods_may_be_long(spark):
     turn = prose("turn", 30_000)
     texts = [None, " Menu\n\ngo on go on\tgo on go on go\nEnd ", "ha " * 200_000, f"{turn} " * 4 + "end", "a a a a a"]

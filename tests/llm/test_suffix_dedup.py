@@ -1,5 +1,6 @@
 """Sorting suffixes removes exactly the bytes that a scan over all strings removes."""
 
+import random
 import re
 from hashlib import sha256
 from itertools import compress
@@ -80,6 +81,24 @@ def test_dense_and_crowded_repeats_in_several_levels_with_lost_tasks(spark, spli
     assert [cut[number].text for number in range(len(ODD_TEXTS))] == list(ODD_TEXTS)
 
 
+@pytest.mark.parametrize(("match_bytes", "anchor_bytes"), [(6, 1), (9, 8), (50, 16)])
+def test_texts_spliced_from_each_other_and_from_their_own_loops(spark, match_bytes, anchor_bytes):
+    draw, texts = random.Random(match_bytes), []
+    for family in range(150):
+        letters = "".join(chr(0x100 + 3 * family + at) for at in range(3)) + "\0a"
+        parts = ["".join(draw.choices(letters, k=draw.randint(1, match_bytes))) for _ in range(3)]
+        for _ in range(6):
+            spliced = "".join(part[draw.randrange(len(part)) :] * draw.randint(1, 4) for part in draw.sample(parts, 2))
+            parts.append(spliced[: 12 * match_bytes])
+        texts += parts
+    texts = dict(zip(draw.sample(range(-(2**61), 2**61), len(texts)), texts))
+    docs = documents_of(spark, list(texts.items()))
+    sizes = {"anchor_bytes": anchor_bytes, "task_text_bytes": 300 * match_bytes, "fan_out": 8}
+    cut = by_id(remove_repeated_bytes(docs, match_bytes, **sizes))
+    for doc_id, flags in removed_bytes(dict(sorted(texts.items())), match_bytes).items():
+        assert (cut[doc_id].removed, cut[doc_id].kept_bytes) == left_of(texts[doc_id], flags)
+
+
 def test_ids_decide_who_is_first_and_split_characters_leave_the_text(spark):
     rows = [(None, "abcd"), (-5, "abcd abcd"), (-5, "abcd abcd"), (2, "xyzé"), (3, "1 xyzè 2"), (3, "other"), (4, None)]
     cut = remove_repeated_bytes(documents_of(spark, rows), 4).select("doc_id", "text", "kept_bytes")
