@@ -53,6 +53,26 @@ def test_revised_tables(spark, awkward_dir, tmp_path, job_type, table, sql):
     assert_same_rows(job.result(), duckdb_over(awkward_dir).sql(sql))
 
 
+@pytest.mark.parametrize(
+    ("job_type", "table", "sql", "stored"),
+    [
+        pytest.param(LegalJoin, "dat_lines", streams.STREAM_LEGAL_JOIN_SQL, {"sales", "legal_lines"}, id="legal_join"),
+        pytest.param(
+            MarketStream, "weekly_feed", streams.STREAM_MONTHLY_MARKET_SQL, {"sales", "prices", "figures"}, id="market"
+        ),
+    ],
+)
+def test_a_compacted_batch_may_be_delivered_again(spark, awkward_dir, tmp_path, job_type, table, sql, stored):
+    def new_job(folder):
+        job = job_type(spark, folder)
+        job.compact()
+        return job
+
+    job = run_with_a_stop_and_a_late_file(new_job, awkward_dir, table, tmp_path)
+    assert {folder.parents[1].name for folder in tmp_path.rglob("compacted/batch=1")} == stored
+    assert_same_rows(job.result(), duckdb_over(awkward_dir).sql(sql))
+
+
 def test_feed_landing(spark, awkward_dir, tmp_path):
     job = run_with_a_stop_and_a_late_file(partial(FeedLanding, spark), awkward_dir, "weekly_feed", tmp_path)
     assert_same_rows(job.result(), duckdb_over(awkward_dir).sql(streams.STREAM_DEDUPE_FEED_SQL))
