@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from deedflow.operators.markets import priced_sales
 from deedflow.operators.subdivisions import sold_parcels
-from deedflow.scaling.joins import lookup_join
+from deedflow.scaling.hot_keys import find_hot_keys
+from deedflow.scaling.joins import SALT, copy_to_salts, salt
 from deedflow.sources.storage import scratch_table
 
 _SALE_COLUMNS = ("contract_date", "purchase_price", "area", "legal_description")
@@ -27,11 +28,11 @@ def compare_across_lineage(successors: DataFrame, sales: DataFrame) -> DataFrame
     divide after by before. Pairs that lack either sale are left out.
     """
     pairs = scratch_table(successors.where("created_on IS NOT NULL").drop("is_current"), "lineage")
-    moments = pairs.select(F.explode(F.array("parcel", "successor")).alias("parcel"), "created_on").distinct()
-    around = scratch_table(_sales_around(scratch_table(moments, "moments"), sales), "sales-around")
-    for end, side, other in (("parcel", "before", "successor"), ("successor", "after", "parcel")):
-        found = around.where(F.isnotnull(side)).select(F.col("parcel").alias(end), "created_on", side)
-        pairs = lookup_join(pairs, found, [end, "created_on"], "inner", spread_by=[other])
+    of_parcels, of_successors = _sales_of_ends(pairs, sales)
+    # A pair has a null sale, so the place of nulls decides whether it sees the sales of its own day.
+    pairs = _with_last_sale(pairs, of_parcels, "parcel", "before", F.asc("created_on"), F.asc_nulls_first("sale"))
+    pairs = scratch_table(pairs, "sold-before")
+    pairs = _with_last_sale(pairs, of_successors, "successor", "after", F.desc("created_on"), F.asc_nulls_last("sale"))
     return pairs.selectExpr(
         "parcel",
         "successor",
@@ -43,23 +44,30 @@ def compare_across_lineage(successors: DataFrame, sales: DataFrame) -> DataFrame
     )
 
 
-def _sales_around(moments: DataFrame, sales: DataFrame) -> DataFrame:
-    """For each ``parcel`` and day ``created_on``, its last sale ``before`` that day and its first sale on or ``after``.
+def _sales_of_ends(pairs: DataFrame, sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``parcel``, ``contract_date`` and ``sale``: for the sales of the pairs' parcels, and of their successors."""
+    ends = pairs.selectExpr("posexplode(array(parcel, successor)) AS (role, parcel)")
+    listed = sold_parcels(sales, ends, F.expr("min(role) = 0 AS is_parcel"), F.expr("max(role) = 1 AS is_successor"))
+    sale = "struct(precedence, purchase_price AS price, IF(area > 0, purchase_price / area, NULL) AS rate) AS sale"
+    sold = scratch_table(listed.selectExpr("parcel", "contract_date", sale, "is_parcel", "is_successor"), "sold")
+    return sold.where("is_parcel"), sold.where("is_successor")
 
-    Sales and moments are first reduced to one row per parcel and day, so the calendar bounds every window.
-    """
-    rate = "IF(area > 0, purchase_price / area, NULL)"
-    sale = f"struct(precedence, contract_date AS date, purchase_price AS price, {rate} AS rate) AS sale"
-    sold = sold_parcels(sales, moments.select("parcel")).selectExpr("parcel", "contract_date AS created_on", sale)
-    days = sold.unionByName(moments, allowMissingColumns=True).groupBy(*moments.columns)
 
-    def nearest(order: Column, last_row: int) -> Column:
-        passed = Window.partitionBy("parcel").orderBy(order).rowsBetween(Window.unboundedPreceding, last_row)
-        return F.last("sale", ignorenulls=True).over(passed).dropFields("precedence")
+def _with_last_sale(pairs: DataFrame, sold: DataFrame, end: str, name: str, *order: Column) -> DataFrame:
+    """Sort each pair among the sales of the parcel at its ``end``, and add the last one ahead of it as ``name``.
 
+    Pairs without one are left out. The pairs of a hot parcel are dealt to several windows, each of which gets one of
+    its sales per day, so the calendar bounds what is copied.
+    """
+    keys, sales = [end], sold.selectExpr(f"parcel AS {end}", "contract_date AS created_on", "sale")
+    if hot := find_hot_keys(pairs.select(end).union(sales.select(end)), keys):
+        daily = sales.groupBy(end, "created_on").agg(F.max("sale").alias("sale"))
+        keys, pairs, sales = [end, SALT], salt(pairs, hot, ["parcel", "successor"]), copy_to_salts(daily, hot)
+    ahead = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dated = F.when(F.isnotnull("sale"), F.expr("struct(created_on AS date, sale.price, sale.rate)"))
     return (
-        days.agg(F.max("sale").alias("sale"), F.bool_or(F.isnull("sale")).alias("is_asked"))
-        .withColumns({"before": nearest(F.asc("created_on"), -1), "after": nearest(F.desc("created_on"), 0)})
-        .where("is_asked AND coalesce(before, after) IS NOT NULL")
-        .drop("sale", "is_asked")
+        pairs.unionByName(sales, allowMissingColumns=True)
+        .withColumn(name, F.last(dated, ignorenulls=True).over(ahead))
+        .where(F.isnull("sale") & F.isnotnull(name))
+        .drop("sale", SALT)
     )

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.general import computed_once
-from deedflow.scaling.joins import lookup_join
+from deedflow.scaling.hot_keys import find_hot_keys
+from deedflow.scaling.joins import lookup_join, salted_join, with_key_figures
 from deedflow.scaling.paths import shortest_paths
 from deedflow.scaling.ranges import LONGEST_RANGE, with_each_number
 from deedflow.sources.storage import scratch_table
@@ -41,17 +42,25 @@ def sort_notices(notices: DataFrame) -> Notices:
     return Notices(readable, compact.where(~is_readable).drop("text"))
 
 
-def sold_parcels(sales: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row per sale and ``parcel`` that it lists, if its description has the form of one side of a notice.
+def sold_parcels(sales: DataFrame, wanted: DataFrame, *figures: Column) -> DataFrame:
+    """One row per sale and ``wanted`` parcel that it lists, if its description has the form of one side of a notice.
 
-    Ranges are expanded only between the least and the greatest lot that ``wanted`` has on their plan.
+    Ranges are expanded only between the least and the greatest lot that ``wanted`` has on their plan. It is read
+    twice, so it should come from a stored table. ``figures`` add aggregates over the parcel's rows in ``wanted``.
     """
+
+    def items_of(rows: DataFrame) -> DataFrame:
+        return _with_items(_with_compact_text(rows).where(_has_form(_SIDE, _ALL_LOTS)), F.upper("text"))
+
     plan, lot = F.substring_index("parcel", "/", -1).alias("plan"), F.substring_index("parcel", "/", 1).cast("bigint")
     plans = scratch_table(wanted.groupBy(plan).agg(F.min(lot).alias("least"), F.max(lot).alias("greatest")), "plans")
-    items = _with_items(_with_compact_text(sales).where(_has_form(_SIDE, _ALL_LOTS)), F.upper("text"))
+    ranges = items_of(sales.where(F.col("legal_description").contains("-"))).where("first < last")
     first, last = F.greatest("first", "least"), F.least("last", "greatest")
-    relevant = lookup_join(items, plans, ["plan"], "inner", spread_by=sales.columns).where(first <= last)
-    return _with_parcel(relevant, first, last).select(*sales.columns, "parcel")
+    relevant = lookup_join(ranges, plans, ["plan"], "inner", spread_by=sales.columns).where(first <= last)
+    single = items_of(sales).where("first = last").select(*sales.columns, _parcel_name("first").alias("parcel"))
+    listed = single.union(_with_parcel(relevant, first, last).select(*single.columns))
+    parcels = wanted.groupBy("parcel").agg(*figures) if figures else wanted.select("parcel").distinct()
+    return salted_join(listed, parcels, ["parcel"], "inner", spread_by=sales.columns)
 
 
 def parcel_successors(readable: DataFrame) -> DataFrame:
@@ -60,31 +69,24 @@ def parcel_successors(readable: DataFrame) -> DataFrame:
     ``n_links`` is the length of the shortest chain, ``created_on`` the first date on which the successor was registered
     as new, and ``is_current`` says that nothing replaces it in turn. Chains are followed from notice to notice, and
     only the result is expanded into parcels, so a plan with hundreds of lots costs the search no more than a small one.
+
+    A pair can arise twice only if several notices list its successor as new, so no other pairs are shuffled.
     """
     distinct = readable.groupBy("text").agg(F.min("registered_on").alias("registered_on"))
     numbered = scratch_table(distinct.withColumn("notice", F.monotonically_increasing_id()), "notices")
-    parcels = scratch_table(_parcels(numbered), "parcels")
+    parcels = scratch_table(_with_standing(scratch_table(_parcels(numbered), "parcels")), "standing")
     new, old = (parcels.where(F.col("side") == side) for side in (0, 1))
+    reached = scratch_table(_notices_reached(new, old), "reached")
+    hot = find_hot_keys(reached, ["target"])
 
-    def notices_of(rows: DataFrame, notice: str, parcel: str = "parcel") -> DataFrame:
-        return rows.selectExpr(f"notice AS {notice}", f"parcel AS {parcel}")
+    def pairs_with(created: DataFrame) -> DataFrame:
+        successors = created.selectExpr("notice AS target", "parcel AS successor", "created_on", "is_current")
+        # Both sides grow with the register. Merging them keeps each notice's pairs together, where they compress well.
+        pairs = salted_join(reached, successors.hint("merge"), ["target"], "inner", spread_by=["parcel"], hot=hot)
+        return pairs.where("parcel <> successor").select("parcel", "successor", "n_links", "created_on", "is_current")
 
-    replacing = notices_of(old, "target")
-    follows = lookup_join(notices_of(new, "source"), replacing, ["parcel"], "inner", spread_by=["source"])
-    paths = shortest_paths(follows.select("source", "target"))
-    reached = (
-        lookup_join(paths, notices_of(old, "source"), ["source"], "inner", spread_by=["target"])
-        .select("parcel", "target", "steps")
-        .unionByName(replacing.withColumn("steps", F.lit(0)))
-    )
-    successors = (
-        lookup_join(reached, notices_of(new, "target", "successor"), ["target"], "inner", spread_by=["parcel"])
-        .where("parcel <> successor")
-        .groupBy("parcel", "successor")
-        .agg((F.min("steps") + 1).alias("n_links"))
-    )
-    standing = scratch_table(_standing(new, old), "standing")
-    return lookup_join(successors, standing, ["successor"], "inner", spread_by=["parcel"])
+    repeated = pairs_with(new.where("is_recreated")).groupBy("parcel", "successor", "created_on", "is_current")
+    return pairs_with(new.where("NOT is_recreated")).unionByName(repeated.agg(F.min("n_links").alias("n_links")))
 
 
 def _with_compact_text(rows: DataFrame) -> DataFrame:
@@ -112,24 +114,65 @@ def _with_items(rows: DataFrame, side: Column) -> DataFrame:
     )
 
 
+def _parcel_name(lot: str) -> Column:
+    return F.expr(f"concat({lot}, '/', plan)")
+
+
 def _with_parcel(items: DataFrame, first: Column, last: Column) -> DataFrame:
-    return with_each_number(items, first, last, "lot").withColumn("parcel", F.expr("concat(lot, '/', plan)"))
+    return with_each_number(items, first, last, "lot").withColumn("parcel", _parcel_name("lot"))
+
+
+def _sole_parcel(side: Column) -> Column:
+    """The one parcel that a side lists, however often; null if it lists several."""
+    plain = F.regexp_replace(F.replace(side, F.lit("PLAN"), F.lit("/")), "(?<![0-9])0+(?=[0-9])", "")
+    lots, plans = (F.array_distinct(F.regexp_extract_all(plain, F.lit(part))) for part in ("([0-9]+)[-,/]", "/([^&]+)"))
+    return F.when(F.size(lots) + F.size(plans) == 2, F.concat_ws("/", lots, plans))
 
 
 def _parcels(notices: DataFrame) -> DataFrame:
-    """The distinct parcels of each notice, on ``side`` 0 if they are new and 1 if they are replaced."""
-    sides = notices.selectExpr("notice", "registered_on", "posexplode(split(text, 'REPLACES')) AS (side, groups)")
+    """The parcels that each notice lists, on ``side`` 0 if they are new and 1 if they are old.
+
+    An old parcel ``is_replaced`` unless the notice only redraws it.
+    """
+    sole = _sole_parcel(F.substring_index("text", "REPLACES", 1))
+    sides = notices.withColumn("sole", computed_once(sole)).selectExpr(
+        "notice", "registered_on", "sole", "posexplode(split(text, 'REPLACES')) AS (side, groups)"
+    )
     parcels = _with_parcel(_with_items(sides, F.col("groups")), F.col("first"), F.col("last"))
-    return parcels.select("notice", "registered_on", "side", "parcel").distinct()
+    is_replaced = "side = 1 AND parcel IS DISTINCT FROM sole AS is_replaced"
+    return parcels.selectExpr("notice", "registered_on", "side", "parcel", is_replaced)
 
 
-def _standing(new: DataFrame, old: DataFrame) -> DataFrame:
-    """``created_on`` and ``is_current`` for each parcel. A notice that only redraws a parcel does not replace it."""
-    bounds = new.groupBy("notice").agg(F.min("parcel").alias("least"), F.max("parcel").alias("greatest"))
-    replaced = lookup_join(old, bounds, ["notice"], "inner", spread_by=["parcel"]).selectExpr(
-        "parcel", "parcel <> least OR parcel <> greatest AS is_replaced"
-    )
-    facts = new.selectExpr("parcel", "registered_on", "false AS is_replaced").unionByName(replaced, True)
-    return facts.groupBy(F.col("parcel").alias("successor")).agg(
-        F.min("registered_on").alias("created_on"), (~F.bool_or("is_replaced")).alias("is_current")
+def _with_standing(parcels: DataFrame) -> DataFrame:
+    """The distinct parcels on each side of each notice, with what all notices together say about the parcel.
+
+    It ``is_recreated`` if several notices list it as new, and ``is_link`` if it is listed both as new and as old.
+    """
+    figures = {
+        "created_on": F.expr("min(IF(side = 0, registered_on, NULL))"),
+        "is_current": F.expr("bool_and(NOT is_replaced)"),
+        "is_old": F.expr("bool_or(side = 1)"),
+        "first_creator": F.expr("min(IF(side = 0, notice, NULL))"),
+        "last_creator": F.expr("max(IF(side = 0, notice, NULL))"),
+    }
+    roles = "first_creator < last_creator AS is_recreated", "is_old AND first_creator IS NOT NULL AS is_link"
+    described = with_key_figures(parcels, ["parcel"], figures, spread_by=["notice"])
+    return described.selectExpr("notice", "side", "parcel", "created_on", "is_current", *roles).distinct()
+
+
+def _notices_reached(new: DataFrame, old: DataFrame) -> DataFrame:
+    """For each old ``parcel``, every notice ``target`` in which a chain from it ends, with the fewest ``n_links``."""
+
+    def notices_of(rows: DataFrame, notice: str) -> DataFrame:
+        return rows.selectExpr(f"notice AS {notice}", "parcel")
+
+    creating, replacing = notices_of(new.where("is_link"), "source"), notices_of(old.where("is_link"), "target")
+    follows = lookup_join(creating, replacing, ["parcel"], "inner", spread_by=["source"])
+    paths = shortest_paths(follows.select("source", "target"))
+    return (
+        lookup_join(paths, notices_of(old, "source"), ["source"], "inner", spread_by=["target"])
+        .select("parcel", "target", "steps")
+        .unionByName(notices_of(old, "target").withColumn("steps", F.lit(0)))
+        .groupBy("parcel", "target")
+        .agg((F.min("steps") + 1).alias("n_links"))
     )
