@@ -7,6 +7,7 @@ it the state is known whatever came before, and a stray quote cannot derail the
 A piece is a range of bytes, and holds the lines that start in it.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -73,8 +74,8 @@ def _whole_lines(file: BinaryIO, start: int, stop: int) -> Iterator[bytes]:
     if start:
         place += len(file.readline())
     while place < stop and (block := file.read(min(BLOCK_BYTES, stop - place) - 1) + file.readline()):
+        yield block if place else block.removeprefix(BOM_UTF8)
         place += len(block)
-        yield block
 
 
 def _record_ends(lines: bytes, quoted: bool) -> tuple[np.ndarray, bool]:

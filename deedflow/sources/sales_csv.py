@@ -112,13 +112,16 @@ def load_export(spark: SparkSession, path: str, *, loose: bool = False) -> Loade
     else:
         lines, field = spark.read.text(path).selectExpr("_metadata.file_path AS file_path", "value AS line"), _QUOTED
         is_header = well_formed & line.startswith(_HEADER_START)
-    fields = F.from_csv(line, ", ".join(f"{name} string" for name in SALE_COLUMNS), _DIALECT)
+    # The parser takes a U+FEFF that opens a task's first line for a byte-order mark, so an empty field goes ahead.
+    schema = ", ".join(f"{name} string" for name in ("_ahead", *SALE_COLUMNS))
+    fields = F.from_csv(F.concat(F.lit(","), line), schema, _DIALECT)
     typed = {f.name: _CONVERSIONS[f.type](F.col(f.name)) for f in SALE_FIELDS if f.type in _CONVERSIONS}
     return LoadedExport(
         lines.withColumn("well_formed", computed_once(line.rlike(rf"^{field}(?:,{field}){{{len(SALE_FIELDS) - 1}}}\z")))
         .where(~is_header)
         .withColumn("fields", computed_once(F.when(well_formed, fields)))
         .select("file_path", F.when(~well_formed, line).alias("line"), "fields.*")
+        .drop("_ahead")
         .withColumns(typed)
     )
 

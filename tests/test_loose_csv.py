@@ -82,6 +82,13 @@ def test_files_of_other_tools_come_back_unchanged(spark, tmp_path, piece_bytes):
     assert export.malformed.isEmpty()
 
 
+def test_only_the_start_of_a_file_is_a_byte_order_mark(spark, tmp_path):
+    marked, plain = sale(property_id=f"{BOM}1"), sale(property_id="2")
+    for name, rows in {"headed.csv": [HEADER, marked], "bare.csv": [plain]}.items():
+        (tmp_path / name).write_bytes(BOM.encode() + written(rows))
+        assert_same_rows(load_export(spark, str(tmp_path / name), loose=True).sales, rows[-1:])
+
+
 def test_one_file_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "sales.csv").write_bytes(written([HEADER, *[sale(legal_description="LOT 1\nPLAN 2")] * 4000]))
     with session_settings(spark, {CSV_PIECE_BYTES.key: 10_000}):
