parcel_sale_lineage: parse the sales once and reread fewer rows

Symptom: The query read 41.5 million rows for 1.8 million rows of input.
Evidence: Both sales tables were scanned and parsed four times, the parcel table was read whole eight times for small parts of it, and each pass over the paths ran two more jobs only to measure them.
Fix: Parsed sales are stored once, scratch tables get a folder for each flag that they are later filtered by, and lookup sizes are taken during the write. parcel_subdivisions shares part of this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1186 -> 1015 s, shuffle 3.84 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.87 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4596 -> 3812 s, shuffle 23.36 -> 23.16 GB, spill 0.00 -> 0.00 GB, read 26.30 -> 17.83 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1234 -> 1144 s, shuffle 3.84 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.86 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,7 +7,7 @@ from deedflow.operators.markets import priced_sales
 from deedflow.operators.subdivisions import sold_parcels
 from deedflow.scaling.hot_keys import find_hot_keys
 from deedflow.scaling.joins import SALT, copy_to_salts, salt
-from deedflow.sources.storage import scratch_table
+from deedflow.sources.storage import divided_table, scratch_table
 
 _SALE_COLUMNS = ("contract_date", "purchase_price", "area", "legal_description")
 
@@ -49,7 +49,8 @@ def _sales_of_ends(pairs: DataFrame, sales: DataFrame) -> tuple[DataFrame, DataF
     ends = pairs.selectExpr("posexplode(array(parcel, successor)) AS (role, parcel)")
     listed = sold_parcels(sales, ends, F.expr("min(role) = 0 AS is_parcel"), F.expr("max(role) = 1 AS is_successor"))
     sale = "struct(precedence, purchase_price AS price, IF(area > 0, purchase_price / area, NULL) AS rate) AS sale"
-    sold = scratch_table(listed.selectExpr("parcel", "contract_date", sale, "is_parcel", "is_successor"), "sold")
+    roles = ["is_parcel", "is_successor"]
+    sold, _ = divided_table(listed.selectExpr("parcel", "contract_date", sale, *roles), "sold", roles)
     return sold.where("is_parcel"), sold.where("is_successor")
 
 

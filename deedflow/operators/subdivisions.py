@@ -5,6 +5,7 @@
 Spaces and letter case do not matter. A parcel is named ``lot/plan``, and ``SP`` marks a plan of flats.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.general import computed_once
 from deedflow.scaling.hot_keys import find_hot_keys
-from deedflow.scaling.joins import lookup_join, salted_join, with_key_figures
+from deedflow.scaling.joins import broadcast_bytes, broadcast_bytes_where, lookup_join, salted_join, with_key_figures
 from deedflow.scaling.paths import shortest_paths
 from deedflow.scaling.ranges import LONGEST_RANGE, with_each_number
-from deedflow.sources.storage import scratch_table
+from deedflow.sources.storage import divided_table, measured_table, scratch_table
 
 _NUMBER = "[0-9]{1,18}+"
 _ITEM = f"{_NUMBER}(?:-{_NUMBER})?+"
@@ -47,20 +48,22 @@ def sold_parcels(sales: DataFrame, wanted: DataFrame, *figures: Column) -> DataF
 
     Ranges are expanded only between the least and the greatest lot that ``wanted`` has on their plan. It is read
     twice, so it should come from a stored table. ``figures`` add aggregates over the parcel's rows in ``wanted``.
+    The sales are read and parsed once, and come without their description.
     """
-
-    def items_of(rows: DataFrame) -> DataFrame:
-        return _with_items(_with_compact_text(rows).where(_has_form(_SIDE, _ALL_LOTS)), F.upper("text"))
-
+    kept = [name for name in sales.columns if name != "legal_description"]
+    parsed = _with_items(_with_compact_text(sales).where(_has_form(_SIDE, _ALL_LOTS)), F.upper("text"))
+    parsed = parsed.selectExpr(*kept, "plan", "first", "last", "first < last AS is_range")
+    items, _ = divided_table(parsed, "sold-items", ["is_range"])
     plan, lot = F.substring_index("parcel", "/", -1).alias("plan"), F.substring_index("parcel", "/", 1).cast("bigint")
-    plans = scratch_table(wanted.groupBy(plan).agg(F.min(lot).alias("least"), F.max(lot).alias("greatest")), "plans")
-    ranges = items_of(sales.where(F.col("legal_description").contains("-"))).where("first < last")
+    bounds = wanted.groupBy(plan).agg(F.min(lot).alias("least"), F.max(lot).alias("greatest"))
+    plans, seen = measured_table(bounds, "plans", size=broadcast_bytes(bounds))
     first, last = F.greatest("first", "least"), F.least("last", "greatest")
-    relevant = lookup_join(ranges, plans, ["plan"], "inner", spread_by=sales.columns).where(first <= last)
-    single = items_of(sales).where("first = last").select(*sales.columns, _parcel_name("first").alias("parcel"))
-    listed = single.union(_with_parcel(relevant, first, last).select(*single.columns))
+    ranges = lookup_join(items.where("is_range"), plans, ["plan"], "inner", spread_by=kept, size=seen["size"])
+    expanded = _with_parcel(ranges.where(first <= last), first, last).select(*kept, "parcel")
+    listed = items.where("NOT is_range").select(*kept, _parcel_name("first").alias("parcel"))
+    listed = listed.union(scratch_table(expanded, "sold-ranges"))
     parcels = wanted.groupBy("parcel").agg(*figures) if figures else wanted.select("parcel").distinct()
-    return salted_join(listed, parcels, ["parcel"], "inner", spread_by=sales.columns)
+    return salted_join(listed, parcels, ["parcel"], "inner", spread_by=kept)
 
 
 def parcel_successors(readable: DataFrame) -> DataFrame:
@@ -74,9 +77,12 @@ def parcel_successors(readable: DataFrame) -> DataFrame:
     """
     distinct = readable.groupBy("text").agg(F.min("registered_on").alias("registered_on"))
     numbered = scratch_table(distinct.withColumn("notice", F.monotonically_increasing_id()), "notices")
-    parcels = scratch_table(_with_standing(scratch_table(_parcels(numbered), "parcels")), "standing")
+    standing = _with_standing(scratch_table(_parcels(numbered), "parcels"))
+    size = partial(broadcast_bytes_where, standing.select("notice", "parcel"))
+    sizes = {"old_bytes": size("side = 1"), "link_bytes": size("side = 1 AND is_link")}
+    parcels, seen = divided_table(standing, "standing", ["side", "is_link", "is_recreated"], **sizes)
     new, old = (parcels.where(F.col("side") == side) for side in (0, 1))
-    reached = scratch_table(_notices_reached(new, old), "reached")
+    reached = scratch_table(_notices_reached(new, old, **seen), "reached")
     hot = find_hot_keys(reached, ["target"])
 
     def pairs_with(created: DataFrame) -> DataFrame:
@@ -160,17 +166,20 @@ def _with_standing(parcels: DataFrame) -> DataFrame:
     return described.selectExpr("notice", "side", "parcel", "created_on", "is_current", *roles).distinct()
 
 
-def _notices_reached(new: DataFrame, old: DataFrame) -> DataFrame:
-    """For each old ``parcel``, every notice ``target`` in which a chain from it ends, with the fewest ``n_links``."""
+def _notices_reached(new: DataFrame, old: DataFrame, old_bytes: int, link_bytes: int) -> DataFrame:
+    """For each old ``parcel``, every notice ``target`` in which a chain from it ends, with the fewest ``n_links``.
+
+    The sizes are the :func:`broadcast_bytes` of all old parcels, and of the links among them.
+    """
 
     def notices_of(rows: DataFrame, notice: str) -> DataFrame:
         return rows.selectExpr(f"notice AS {notice}", "parcel")
 
     creating, replacing = notices_of(new.where("is_link"), "source"), notices_of(old.where("is_link"), "target")
-    follows = lookup_join(creating, replacing, ["parcel"], "inner", spread_by=["source"])
+    follows = lookup_join(creating, replacing, ["parcel"], "inner", spread_by=["source"], size=link_bytes)
     paths = shortest_paths(follows.select("source", "target"))
     return (
-        lookup_join(paths, notices_of(old, "source"), ["source"], "inner", spread_by=["target"])
+        lookup_join(paths, notices_of(old, "source"), ["source"], "inner", spread_by=["target"], size=old_bytes)
         .select("parcel", "target", "steps")
         .unionByName(notices_of(old, "target").withColumn("steps", F.lit(0)))
         .groupBy("parcel", "target")

@@ -86,6 +86,12 @@ def broadcast_bytes(lookup: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
+def broadcast_bytes_where(lookup: DataFrame, condition: str) -> Column:
+    """An aggregate: the share of :func:`broadcast_bytes` that falls to the rows that meet ``condition``."""
+    share = F.try_divide(F.count_if(F.expr(condition)), F.count("*"))
+    return F.zeroifnull(F.ceil(share * broadcast_bytes(lookup)))
+
+
 def fits_broadcast(lookup: DataFrame, size: int | None = None) -> bool:
     """Whether ``lookup`` is small enough to send to every executor. Unless its ``size`` is known, a job measures it."""
     if size is None:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.scaling.joins import lookup_join
-from deedflow.sources.storage import ScratchFolder
+from deedflow.scaling.joins import broadcast_bytes_where, lookup_join
+from deedflow.sources.storage import ScratchFolder, divided_table
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -14,13 +14,19 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     known one. So a chain of a thousand edges takes ten passes, and cycles end by themselves.
     """
     folder, covered = ScratchFolder(edges.sparkSession, "paths"), 1
-    paths = folder.table(edges.distinct().withColumn("steps", F.lit(1)), "paths")
-    while not (longest := paths.where(F.col("steps") == covered)).isEmpty():
+    paths = longest = folder.table(edges.distinct().withColumn("steps", F.lit(1)), "paths")
+    size, has_longest = None, not paths.isEmpty()
+    while has_longest:
         leads = longest.selectExpr("source AS start", "target AS source")
-        joined = lookup_join(paths, leads, ["source"], "inner", spread_by=["target"])
+        joined = lookup_join(paths, leads, ["source"], "inner", spread_by=["target"], size=size)
         longer = joined.selectExpr("start AS source", "target", f"steps + {covered} AS steps")
         shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.min("steps").alias("steps"))
-        last_folder, folder = folder, ScratchFolder(edges.sparkSession, "paths")
-        paths, covered = folder.table(shortest, "paths"), 2 * covered
+        last_folder, folder, covered = folder, ScratchFolder(edges.sparkSession, "paths"), 2 * covered
+        # The next pass starts from the longest paths, so they are measured now and stored apart.
+        marked = shortest.withColumn("is_longest", F.col("steps") == covered)
+        longest_bytes = broadcast_bytes_where(shortest.drop("steps"), "is_longest")
+        stored, seen = divided_table(marked, "paths", ["is_longest"], folder, size=longest_bytes)
+        paths, longest, size = stored.drop("is_longest"), stored.where("is_longest"), seen["size"]
+        has_longest = size > 0
         last_folder.release()
     return paths

@@ -7,7 +7,8 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any, Self
@@ -23,6 +24,7 @@ _SUCCESS_MARK = "_SUCCESS"
 _OUTPUT_FILES = ("part-*", ".part-*.crc", _SUCCESS_MARK, f".{_SUCCESS_MARK}.crc", "_temporary")
 # Row groups of this size let many tasks share the reading of what one task wrote.
 _ROW_GROUP_BYTES = 16 << 20
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 _open_scratch_folder: ContextVar[str | None] = ContextVar("open_scratch_folder", default=None)
 
@@ -147,6 +149,10 @@ class ScratchFolder:
         self._context = spark.sparkContext
         self._path = scratch_path(spark, label)
 
+    def path_for(self, name: str) -> str:
+        """Where this folder keeps the table ``name``."""
+        return f"{self._path}/{name}"
+
     def table(self, rows: DataFrame, name: str) -> DataFrame:
         """Store ``rows`` in this folder."""
         return write_table(rows, f"{self._path}/{name}")
@@ -192,6 +198,37 @@ def measured_table(rows: DataFrame, label: str, **figures: Column) -> tuple[Data
     return stored, seen.get
 
 
+def divided_table(
+    rows: DataFrame, label: str, flags: Sequence[str], within: ScratchFolder | None = None, **figures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """A :func:`measured_table` with a folder for each combination of ``flags``, which are columns of two values.
+
+    A filter on the flags then reads only the rows that it keeps. The table is released with the folder ``within``.
+    """
+    spark, seen = rows.sparkSession, Observation()
+    path = within.path_for(label) if within else scratch_path(spark, label)
+    if figures:
+        rows = rows.observe(seen, *(figure.alias(name) for name, figure in figures.items()))
+    with _writing_unsorted(spark, 2 ** len(flags)):
+        replacing(rows, path).partitionBy(*flags).option("parquet.block.size", _ROW_GROUP_BYTES).save(format="parquet")
+    return spark.read.schema(rows.schema).parquet(path), seen.get if figures else {}
+
+
+@contextmanager
+def _writing_unsorted(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Let each task keep a file open in that many ``folders``. By default it would sort all its rows by folder."""
+    before = spark.conf.get(_OPEN_FILES, None)
+    # Spark starts to sort as soon as the limit is reached.
+    spark.conf.set(_OPEN_FILES, folders + 1)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_OPEN_FILES)
+        else:
+            spark.conf.set(_OPEN_FILES, before)
+
+
 def scratch_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns as a scratch table, and release the scratch tables that it made on the way."""
     path = scratch_path(spark, label)

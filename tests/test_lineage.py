@@ -6,10 +6,12 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from deedflow.operators.lineage import compare_across_lineage, land_sales
+from deedflow.operators.subdivisions import parcel_successors, sort_notices
 from deedflow.queries.properties import PARCEL_SALE_LINEAGE_SQL, parcel_sale_lineage, parcel_subdivisions
 from deedflow.settings import MAX_BROADCAST_BYTES
-from deedflow.sources.tables import TABLE_SCHEMAS
-from tests.support import assert_same_rows, duckdb_over, session_settings, write_tables
+from deedflow.sources.tables import TABLE_SCHEMAS, read_table
+from tests.support import assert_same_rows, counting_reads, duckdb_over, session_settings, write_tables
 
 LARGE_PLAN, ITS_PAIRS = "1-300/20 REPLACES 1-200/10", 300 * 200
 
@@ -67,6 +69,29 @@ def test_pairs_without_sales_are_shuffled_only_once(run_counting_shuffles, tmp_p
     assert 0 < shuffled < 1.1 * ITS_PAIRS
 
 
+def test_each_input_is_read_once(spark, tmp_path, both_routes):
+    tables = register(tmp_path, [(5, "1-3/20 REPLACES 1-2/10")], [(1, "1-2/10"), (9, "3/20")])
+    notices, notice_reads = counting_reads(read_table(spark, tables, "plan_notices"))
+    lots, lot_reads = counting_reads(read_table(spark, tables, "lot_sales"))
+    sales = land_sales(read_table(spark, tables, "sale_history"), lots)
+    assert len(compare_across_lineage(parcel_successors(sort_notices(notices).readable), sales).toArrow()) == 2
+    assert (notice_reads.value, lot_reads.value) == (1, 2)
+
+
+def test_repeated_ids_and_odd_rows_are_compared_like_any_other(spark, tmp_path):
+    # The unreadable descriptions are made up for the test.
+    texts = [None, "", "3-1/10", "1/10 &", "1-999999999999999999/99"]
+    sale = {"lot_sale_id": 1, "contract_date": day(1), "purchase_price": 2, "legal_description": "1,1-2/10"}
+    later = sale | {"contract_date": day(5), "purchase_price": 6, "area": 0, "legal_description": "lot 01 plan 20"}
+    lots = [sale, sale, later, later | {"purchase_price": 8}, later | {"contract_date": None, "lot_sale_id": 2}]
+    lots += [sale | {"contract_date": day(2), "legal_description": text} for text in texts]
+    notice = {"notice_id": 1, "registered_on": day(5), "legal_description": "1/20 REPLACES 1/10"}
+    notices = [notice, notice, notice | {"legal_description": None}, notice | {"registered_on": None}]
+    tables = write_tables(tmp_path, {"plan_notices": notices, "lot_sales": lots, "sale_history": []})
+    wanted = [("1/10", "1/20", 1, day(5), day(1), 2.0, None, day(5), 8.0, None, 4.0, None)]
+    assert_same_rows(parcel_sale_lineage(spark, tables), wanted)
+
+
 def test_a_pair_with_several_chains_comes_once_and_a_redrawn_parcel_stays_current(spark, tmp_path):
     chains = [(1, "1-2/2 REPLACES 1,1/1"), (3, "1/3 REPLACES 1-2/2 & 1/1"), (2, "1/3 REPLACES 2/2")]
     redrawn = [(4, "LOTS 01,1-1 PLAN 03 & 1/3 REPLACES 1/3"), (5, "0/9 REPLACES 1/8"), (6, "0/9 & 0/SP9 REPLACES 0/9")]

@@ -1,6 +1,7 @@
 """The skew-safe building blocks give what plain Spark gives, and really divide a hot key."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -205,6 +206,15 @@ def test_shortest_paths_around_a_ring_with_a_shortcut(spark, split_everything):
     assert column(paths.where("source = 1"), "steps", "target") == [10, 11, *range(1, 10)]
 
 
+def test_only_the_first_pass_over_the_paths_runs_a_job_to_measure_them(spark):
+    chain = [None, 1, 2, 3, 4, None]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "source int, target int")
+    with patch.object(type(edges), "collect", autospec=True, side_effect=type(edges).collect) as collect:
+        paths = shortest_paths(edges)
+    assert collect.call_count == 1
+    assert_same_rows(paths, [(chain[at], chain[to], to - at) for to in range(6) for at in range(to)])
+
+
 def test_components_of_a_long_chain_and_a_hub(spark, split_everything):
     chain = random.Random(0).sample(range(100, 400), 300)
     edges = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 800)), (1, 1), (3, 2), (2, 3)]

@@ -23,7 +23,7 @@ from deedflow.sources.batch_tables import BatchTable, RevisedTable
 from deedflow.sources.raw_files import copy_files, list_files
 from deedflow.sources.sales_csv import export_sales, load_export, read_sales_csv, write_sales_csv
 from deedflow.sources.snapshots import publish_snapshot, read_latest_snapshot, snapshot_dates
-from deedflow.sources.storage import ScratchFolder, exists, scratch_path, scratch_table
+from deedflow.sources.storage import ScratchFolder, divided_table, exists, scratch_path, scratch_table
 from deedflow.sources.tables import read_table
 from deedflow.sources.yearly_store import YearlyStore
 from tests.awkward import BOM, LINE_SEPARATOR, with_wrong_checksum
@@ -230,6 +230,16 @@ def test_replacing_a_year_touches_no_other(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(contract_year" in physical_plan(recent)
 
 
+def test_a_divided_table_is_read_by_folder(spark):
+    rows = spark.range(8, numPartitions=1).selectExpr("id", "id % 2 = 0 AS is_even", "id % 4 < 2 AS is_low")
+    settings = spark.conf.getAll
+    table, seen = divided_table(rows, "numbers", ["is_even", "is_low"], total=F.sum("id"))
+    assert seen == {"total": 28} and spark.conf.getAll == settings
+    assert_same_rows(table, rows.collect())
+    assert "PartitionFilters: [isnotnull(is_even" in physical_plan(table.where("is_even"))
+    assert divided_table(rows.where("id < 0"), "none", ["is_even"])[0].isEmpty()
+
+
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "sale_id bigint, purchase_price double")
     sales = sales_of(spark, purchase_price=[1.0])
