backfill_sale_attributes: shuffle the sales once, not three times

Symptom: The query shuffled 176 MB for 44 MB of input.
Evidence: Every sale was shuffled by day (60 MB), by dwelling (63 MB) and again for the join to its donors (53 MB), although under a quarter of the sales lack a value.
Fix: One shuffle and one sort by dwelling now serve the daily grouping and the search in both directions, and only sales with a gap are joined. Hot dwellings are still reduced to days first. curate_sales_table uses the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 444 -> 390 s, shuffle 1.85 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.75 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 772 -> 84 MB; at 6 GB of input CPU 1492 -> 1072 s, shuffle 11.45 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 4.31 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 872 -> 235 MB; with hot keys, at 1 GB of input CPU 430 -> 373 s, shuffle 1.85 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.75 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 772 -> 84 MB.

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedflow.scaling.joins import lookup_join
+from deedflow.scaling.hot_keys import HotKeys, find_hot_keys, shuffle_partitions
+from deedflow.scaling.joins import broadcast_bytes, lookup_join
 from deedflow.schema import DWELLING
-from deedflow.sources.storage import scratch_table
+from deedflow.sources.storage import measured_table
 
 # The columns that can be recovered, each with what makes its value a recorded one.
 RECORDED = {"area": "area > 0", "zoning": "zoning <> ''", "post_code": "post_code > 0"}
@@ -22,14 +23,34 @@ def backfill_attributes(sales: DataFrame) -> DataFrame:
 
     Ties go to the earlier date and then to the greater ``sale_id``. The columns ``area_from``, ``zoning_from`` and
     ``post_code_from`` name the sale that gave the value. Sales without a property id or a date neither give nor take.
+
+    Only the sales that lack a value are joined to the donors; the others are passed on without a shuffle.
     """
-    donors = scratch_table(_donors_by_day(sales), "donors")
+    takes_part = F.isnotnull("property_id") & F.isnotnull("contract_date")
+    hot = find_hot_keys(sales.where(takes_part), DWELLING)
+    donors = _donors(sales.where(takes_part), hot)
+    donors, seen = measured_table(donors, "donors", size=broadcast_bytes(donors))
     filled = {}
     for name in RECORDED:
         donor = F.when(_is_missing(name), F.col(f"{name}_donor"))
         filled |= {name: F.coalesce(donor[name], name), f"{name}_from": donor["sale_id"]}
-    joined = lookup_join(sales, donors, _DAY, "left", spread_by=["sale_id"], match_nulls=True)
-    return joined.withColumns(filled).drop(*(f"{name}_donor" for name in RECORDED))
+    takes = takes_part & F.greatest(*map(_is_missing, RECORDED))
+    # Without a hot dwelling there is no hot day, so the join need not look for one.
+    known = {"size": seen["size"], "hot": None if hot else hot}
+    joined = lookup_join(sales.where(takes), donors, _DAY, "left", spread_by=["sale_id"], match_nulls=True, **known)
+    takers = joined.withColumns(filled).drop(*(f"{name}_donor" for name in RECORDED))
+    return takers.unionByName(sales.where(~takes), allowMissingColumns=True)
+
+
+def _donors(sales: DataFrame, hot: HotKeys) -> DataFrame:
+    """:func:`_donors_by_day`, with one shuffle by dwelling for both its grouping and its windows.
+
+    The sales of ``hot`` dwellings take a shuffle by day first, so that no task gets all of them.
+    """
+    ordinary = sales.where(~hot.is_hot()) if hot else sales
+    # These rows are narrow, so partitions joined by their size would give a task more rows to sort.
+    donors = _donors_by_day(ordinary.repartition(shuffle_partitions(sales.sparkSession), *DWELLING))
+    return donors.union(_donors_by_day(sales.where(hot.is_hot()))) if hot else donors
 
 
 def _donors_by_day(sales: DataFrame) -> DataFrame:
@@ -39,15 +60,16 @@ def _donors_by_day(sales: DataFrame) -> DataFrame:
     """
     offers = (F.max(F.when(~_is_missing(name), F.struct("contract_date", "sale_id", name))) for name in RECORDED)
     days = (
-        sales.dropna(subset=["property_id", "contract_date"])
-        .groupBy(*_DAY)
+        sales.groupBy(*_DAY)
         .agg(F.bool_or(F.greatest(*map(_is_missing, RECORDED))), *offers)
         .toDF(*_DAY, "lacks_a_value", *RECORDED)
     )
 
     def nearest(name: str) -> Column:
-        so_far = Window.partitionBy(*DWELLING).rowsBetween(Window.unboundedPreceding, 0)
-        earlier, later = (F.last(name, True).over(so_far.orderBy(way("contract_date"))) for way in (F.asc, F.desc))
+        # Both directions use the order that the grouping leaves, so the days are not sorted again.
+        by_date = Window.partitionBy(*DWELLING).orderBy("contract_date")
+        earlier = F.last(name, True).over(by_date.rowsBetween(Window.unboundedPreceding, 0))
+        later = F.expr(f"lead({name}) IGNORE NULLS").over(by_date)
         back, ahead = (F.abs(F.datediff("contract_date", offer["contract_date"])) for offer in (earlier, later))
         return F.when(ahead < back, later).otherwise(F.coalesce(earlier, later)).alias(f"{name}_donor")
 

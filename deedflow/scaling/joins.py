@@ -108,12 +108,13 @@ def lookup_join(
     spread_by: Sequence[str],
     match_nulls: bool = False,
     size: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join a lookup that is usually small: broadcast if its measured size allows, else by :func:`salted_join`.
 
     Measuring reads the lookup, so it should be a stored or checkpointed table. Pass its :func:`broadcast_bytes` as
-    ``size`` if they were taken while it was written.
+    ``size`` if they were taken while it was written, and ``hot`` if the hot keys of ``rows`` are already known.
     """
     if fits_broadcast(lookup, size):
         return join_on(rows, F.broadcast(lookup), keys, how, match_nulls)
-    return salted_join(rows, lookup, keys, how, spread_by=spread_by, match_nulls=match_nulls)
+    return salted_join(rows, lookup, keys, how, spread_by=spread_by, match_nulls=match_nulls, hot=hot)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from deedflow.operators.backfill import backfill_attributes
 from deedflow.operators.legal import described_records
 from deedflow.operators.search import Search
 from deedflow.operators.series import daily_medians, monthly_median_and_mean, monthly_trend, with_price_trend
@@ -15,6 +16,7 @@ from deedflow.plans.extraction import Extraction
 from deedflow.plans.merged_sales import MergedSales
 from deedflow.queries import cleaning, downloads, estimates, prices, searches, series
 from deedflow.queries.presets import DATE_RULES
+from deedflow.settings import MAX_BROADCAST_BYTES
 from deedflow.sources.tables import read_table
 from deedflow.sources.yearly_store import YearlyStore
 from tests.support import column, counting_reads, physical_plan, session_settings, stop
@@ -134,6 +136,30 @@ def test_a_history_without_hot_keys_is_stored_with_one_shuffle(spark, small_dir,
     assert re.findall(r"Exchange (\w+)", "".join(stored_plans)) == ["rangepartitioning"]
 
 
+def sales_with_gaps(spark, property_id):
+    """60,000 sales, of which every tenth lacks its area."""
+    day = "date_add(DATE '2020-01-01', int(id % 999)) AS contract_date"
+    values = "IF(id % 10 = 0, NULL, 1D) AS area", "'R2' AS zoning", "2771 AS post_code"
+    dwelling = f"string({property_id}) AS property_id", "IF(id < 45000, NULL, '1') AS unit_number"
+    return spark.range(60_000, numPartitions=4).selectExpr("id AS sale_id", *dwelling, day, *values)
+
+
+def test_a_backfill_shuffles_all_sales_once_and_joins_only_those_with_gaps(spark, stored_plans, capsys):
+    with session_settings(spark, {MAX_BROADCAST_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        filled = backfill_attributes(sales_with_gaps(spark, "id DIV 3"))
+        assert len(filled.toArrow()) == 60_000
+    filled.explain("formatted")
+    joined = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", capsys.readouterr().out)
+    assert [(plan.count("Exchange"), plan.count("Sort [")) for plan in stored_plans] == [(1, 1)]
+    assert list(map(float, joined)) == [6_000, 6_000]
+
+
+def test_a_hot_dwelling_is_reduced_to_days_before_it_meets_in_one_task(spark, stored_plans):
+    filled = backfill_attributes(sales_with_gaps(spark, "IF(id < 30000, -1, id DIV 3)"))
+    assert filled.where("area IS NULL").isEmpty()
+    assert re.search(r"Exchange hashpartitioning\(property_id#\d+, \S+, contract_date", stored_plans[0])
+
+
 def test_a_report_on_a_period_opens_only_its_years(spark, small_dir, tmp_path, stored_plans):
     YearlyStore(spark, f"{tmp_path}/years").create(read_table(spark, small_dir, "sale_history"))
     search = Search(start_date=date(2014, 7, 1), end_date=date(2016, 6, 30))

@@ -237,6 +237,17 @@ def test_the_nearest_recorded_value_is_passed_on(run):
     assert_same_rows(run(properties.backfill_sale_attributes, sale_history=sales), wanted)
 
 
+def test_repeated_and_keyless_sales_each_stay_one_row_in_a_backfill(run, both_routes):
+    giver = {"sale_id": 1, "property_id": "1", "contract_date": date(2023, 1, 1)}
+    giver |= {"area": 5, "zoning": "A", "post_code": 7}
+    taker = giver | {"sale_id": 2, "area": None}
+    odd = [{"property_id": None}, {"property_id": ""}, {"contract_date": None}, {"unit_number": ""}]
+    sales = [giver, giver, taker, taker, *(taker | change for change in odd)]
+    wanted = [(1, 5.0, None)] * 2 + [(2, 5.0, 1)] * 2 + [(2, None, None)] * 4
+    found = run(properties.backfill_sale_attributes, sale_history=sales)
+    assert_same_rows(found, [(sale, area, "A", 7, donor, None, None) for sale, area, donor in wanted])
+
+
 def test_parcels_are_followed_through_chains_and_cycles(run):
     notices = table(
         "registered_on legal_description",
